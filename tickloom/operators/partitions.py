@@ -1,0 +1,15 @@
+"""Partitioning for steps that do much work on few bytes."""
+
+from pyspark.sql import DataFrame
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all cores.
+
+    Adaptive execution sizes partitions by their bytes and would leave such a step to a few tasks.
+    It does not merge partitions whose number was asked for.
+    """
+    spark = rows.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    count = max(spark.sparkContext.defaultParallelism, int(configured))
+    return rows.repartition(count, *keys)
