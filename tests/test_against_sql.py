@@ -1,0 +1,41 @@
+"""Every job that has plain SQL gives that SQL's result."""
+
+import importlib
+from importlib.util import find_spec
+
+import pytest
+
+from tests.awkward import Awkward
+from tests.helpers import Tables, assert_matches_sql
+from tickloom.__main__ import available_jobs
+
+
+def jobs_with_sql() -> list:
+    cases = []
+    for name, job in available_jobs().items():
+        module = f"{job.__module__}_sql"
+        sql = getattr(importlib.import_module(module), name.upper(), "") if find_spec(module) else ""
+        if sql:
+            cases.append(pytest.param(job, sql, id=name))
+    return cases
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return Tables(spark, tmp_path_factory.mktemp("awkward")).fill(**Awkward(seed=1).tables())
+
+
+@pytest.mark.parametrize(("job", "sql"), jobs_with_sql())
+def test_on_sample_tables(spark, sample_dir, job, sql, capsys):
+    result = job(spark, sample_dir)
+    result.explain()
+    plan = capsys.readouterr().out
+    for bottleneck in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
+        assert bottleneck not in plan
+    assert_matches_sql(result, sample_dir, sql)
+
+
+@pytest.mark.parametrize(("job", "sql"), jobs_with_sql())
+def test_on_odd_rows_with_series_cut_into_blocks(spark, awkward_dir, cut_series, job, sql):
+    cut_series(24)
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)

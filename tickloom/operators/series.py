@@ -106,7 +106,7 @@ class Series:
         """Drop the block number from a step's result unless the step was given one."""
         return result if self.block in given.columns else result.drop(self.block)
 
-    def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+    def running(self, rows: DataFrame, /, **folds: Fold) -> DataFrame:
         """Add one column per fold, holding its value over the series up to each row."""
         blocked, window = self.blocked(rows), self._window()
         if self.long is None:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
-from tickloom.functions.times import epoch_seconds, instant
+from tickloom.functions.times import DAY, epoch_seconds, from_epoch, instant
 from tickloom.sources.folders import Location
 from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.tables import read_table
@@ -24,12 +24,15 @@ ARRIVAL_ORDER = {
 }
 
 # A row dated here says that its feed has ended. It moves the watermark past everything still open.
-END_OF_FEED = "9999-12-01"
+END_OF_FEED = "10001-01-01"
 
 ROWS_PER_FILE = 500_000
 
 _READY = "_READY"
 
+# Spark's watermark begins at 1970 and drops anything older, so event time counts from the year 0.
+_EVENT_TIME_SHIFT = 719_528 * DAY
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -60,10 +63,22 @@ def is_end_marker(time_column: str) -> Column:
 
 def with_watermark(stream: DataFrame, time_column: str, max_delay_seconds: int = 0) -> DataFrame:
     """Add ``event_time``, in whole seconds, with a watermark that admits exactly that delay."""
-    timed = stream.withColumn("event_time", F.timestamp_seconds(epoch_seconds(time_column)))
+    event_time = F.timestamp_seconds(epoch_seconds(time_column) + _EVENT_TIME_SHIFT)
+    timed = stream.withColumn("event_time", event_time)
     return timed.withWatermark("event_time", f"{max_delay_seconds + 1} seconds")
 
 
+def event_window(seconds: int) -> Column:
+    """Groups a watermarked stream into epoch-aligned windows of so many seconds."""
+    length = f"{seconds} seconds"
+    return F.window("event_time", length, length, f"{_EVENT_TIME_SHIFT % seconds} seconds")
+
+
+def window_start() -> Column:
+    """When the :func:`event_window` of an aggregated row begins."""
+    return from_epoch(F.unix_seconds("window.start") - _EVENT_TIME_SHIFT)
+
+
 def replay(
     spark: SparkSession, data_dir: str, table: str, out_dir: str, mark_end: bool = False
 ) -> DataFrame:

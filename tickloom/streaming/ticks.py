@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MINUTE, bucket_start, from_epoch, instant
+from tickloom.functions.times import MINUTE, bucket_start, instant
 from tickloom.operators import folds
 from tickloom.operators.advice import advise
 from tickloom.operators.candles import market_series
@@ -22,7 +22,14 @@ from tickloom.sources.schemas import CANDLE_FIELDS, CANDLE_VALUES, MARKET, MARKE
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import together
 from tickloom.strategies import Strategy, StrategyRegistry
-from tickloom.streaming.feeds import ARRIVAL_ORDER, END_OF_FEED, is_end_marker, with_watermark
+from tickloom.streaming.feeds import (
+    ARRIVAL_ORDER,
+    END_OF_FEED,
+    event_window,
+    is_end_marker,
+    window_start,
+    with_watermark,
+)
 from tickloom.streaming.jobs import Reader, StreamJob
 
 CANDLES = f"{MARKET_FIELDS}, {CANDLE_FIELDS}"
@@ -40,9 +47,9 @@ def finished_candles(ticks: DataFrame, minutes: int) -> DataFrame:
     """A stream of candles from the usable, timely ticks, each emitted once it cannot change."""
     return (
         _timely_once(ticks, is_usable())
-        .groupBy(F.window("event_time", f"{minutes} minutes"), *MARKET)
+        .groupBy(event_window(minutes * MINUTE), *MARKET)
         .agg(*candle_aggregates())
-        .select(*MARKET, from_epoch(F.unix_seconds("window.start")).alias("start"), *CANDLE_VALUES)
+        .select(*MARKET, window_start().alias("start"), *CANDLE_VALUES)
     )
 
 
