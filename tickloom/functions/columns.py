@@ -1,4 +1,6 @@
-"""Lets every helper take either a column or its name."""
+"""Small tools for building column expressions."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,13 @@ ColumnLike = Column | str
 def as_column(value: ColumnLike) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` for ``withColumn``, in a form that Spark will not copy into later expressions."""
+    return F.explode(F.array(value))
+
+
+def only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """``value`` where ``condition(value)`` holds, else null, computing ``value`` only once."""
+    return F.get(F.filter(F.array(value), condition), 0)

@@ -1,11 +1,9 @@
 """Strict JSON decoding: a text either has the declared shape as a whole or is unreadable."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnLike, as_column
+from tickloom.functions.columns import ColumnLike, as_column, only_if
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -27,16 +25,6 @@ def decode(text: ColumnLike, shape: str) -> Column:
     return F.get(intact["values"], 0)
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` for ``withColumn``, in a form that Spark will not copy into later filters."""
-    return F.explode(F.array(value))
-
-
-def only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
-    """``value`` where ``condition(value)`` holds, else null, computing ``value`` only once."""
-    return F.get(F.filter(F.array(value), condition), 0)
-
-
 def has_no_nulls(elements: Column) -> Column:
     """True for a list that is present and holds no null element."""
     return elements.isNotNull() & F.forall(elements, lambda element: element.isNotNull())

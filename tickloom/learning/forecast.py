@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import month_end
 from tickloom.operators.advice import advice_where
 from tickloom.operators.backtest import Bars
 from tickloom.operators.series import Series
-from tickloom.sources.schemas import PRICES
+from tickloom.sources.schemas import PRICES, RUN
 from tickloom.sources.scratch import materialize
 
 LAGS = 3
@@ -55,7 +56,8 @@ def fit_and_test(
         .select(*keys, F.floor(F.col("count") * train_percent / 100).alias("train_rows"))
     )
     trains = F.col("example_no") <= F.col("train_rows")
-    moments = examples.join(sizes, keys).where(trains).groupBy(*keys, "train_rows").agg(*_moments())
+    training = lookup(examples, sizes, keys).where(trains)
+    moments = training.groupBy(*keys, "train_rows").agg(*_moments())
     models = materialize(_solve(moments).drop(*_MOMENTS))
 
     def root_mean_square(value: Column) -> Column:
@@ -63,7 +65,7 @@ def fit_and_test(
 
     actual = F.col("return_0")
     return (
-        examples.join(models, keys)
+        lookup(examples, models, keys)
         .where(~trains)
         .groupBy(*keys, "train_rows", *COEFFICIENTS)
         .agg(
@@ -80,7 +82,7 @@ def monthly_examples(bars: Bars) -> DataFrame:
     last_minute = F.timestamp_add("MINUTE", F.col("candle_size") - 1, "start")
     settings = bars.runs.select("run_id", "candle_size", "history_size")
     rows = with_returns(bars.rows.select("run_id", "start", *PRICES), bars.series)
-    return rows.join(settings, "run_id").withColumn("month_end", month_end(last_minute))
+    return lookup(rows, settings, RUN).withColumn("month_end", month_end(last_minute))
 
 
 def monthly_models(examples: DataFrame, min_examples: int = 20) -> DataFrame:

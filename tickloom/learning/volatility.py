@@ -1,18 +1,22 @@
 """A GARCH(1, 1) model per market: how hard a move hits its variance, and how fast that fades.
 
 With ``v`` the mean squared return, the variance is ``(1 - a - b) * v + a * r**2 + b * h`` of the
-previous return and variance. That equals ``v`` plus ``a`` times a sum of earlier ``r**2 - v`` that
-decays by ``b``, so one recurrence per ``b`` serves every ``a``, and the whole grid of hundredths
-can be searched.
+previous return and variance. That equals ``v * (1 + a * shock)``, where the shock is a sum of
+earlier ``r**2 / v - 1`` that decays by ``b``. For one ``b``, a histogram of the shocks therefore
+gives the loss of every ``a``, which makes it cheap to search the whole grid of hundredths. Losses
+add up over the blocks of a long series. A second pass evaluates the chosen setting exactly.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import decayed_sums, join_lists, split_lists
-from tickloom.operators.partitions import spread
+from tickloom.functions.columns import computed_once
+from tickloom.functions.partitions import lookup, spread
 from tickloom.operators.series import Series
 from tickloom.sources.scratch import materialize
 
@@ -23,74 +27,135 @@ GRID_STEPS = 100
 # block that sees so many earlier returns therefore has the variances of the whole history.
 _MEMORY = 2_000
 
-# So many returns at a time keep the grid's intermediate arrays inside the processor's cache.
-_STRIDE = 512
+# The distance of the histogram's nodes in log variance. Interpolating between them misjudges a
+# mean loss by at most an eighth of its square, times a factor near one.
+_NODE_DISTANCE = 0.08
+
+# Shocks are computed for as many decays at once as fit into an array of this size.
+_ARRAY_SIZE = 2**17
 
 
 def fit_volatility(candles: DataFrame, series: Series, min_returns: int = 100) -> DataFrame:
     """Per series: the best ``a`` and ``b``, their mean ``loss``, and the ``next_volatility``."""
     keys = list(series.keys)
-    log_returns = F.transform(
-        F.slice("closes", 2, F.size("closes")),
-        lambda close, index: 100 * F.log(close / F.col("closes")[index]),
-    )
-    blocks = materialize(
-        series.pack(candles.select(*keys, "start", "close"), ["close"], lookback=_MEMORY + 1)
-        .withColumn("closes", F.col("rows.close"))
-        .select(
-            *keys,
-            F.col(series.block).alias("block"),
-            F.transform(log_returns, lambda value: value * value).alias("squares"),
-            F.greatest(F.col("borrowed") - 1, F.lit(0)).cast("int").alias("borrowed"),
-            (F.lit(True) if series.long is None else ~series.long).alias("is_whole"),
-        )
-    )
+    blocks = materialize(_squared_returns(candles, series))
     own = F.slice("squares", F.col("borrowed") + 1, F.size("squares"))
     returns = F.sum(F.size(own))
     total = F.sum(F.aggregate(own, F.lit(0.0), lambda so_far, value: so_far + value))
     levels = (
         blocks.groupBy(*keys)
-        .agg(returns.alias("returns"), F.try_divide(total, returns).alias("v"))
+        .agg(
+            returns.alias("returns"),
+            F.try_divide(total, returns).alias("v"),
+            (F.count("*") == 1).alias("is_whole"),
+        )
         .where((F.col("returns") >= min_returns) & (F.col("v") > 0))
     )
 
-    @F.arrow_udf("array<struct<a double, b double, loss double, variance double>>")
-    def try_grid(squares: pa.Array, borrowed: pa.Array, v: pa.Array, whole: pa.Array) -> pa.Array:
-        settings = borrowed.to_pylist(), v.to_pylist(), whole.to_pylist()
-        return join_lists(list(map(_try_grid, split_lists(squares), *settings)))
+    @F.arrow_udf("array<struct<a double, b double, loss double>>")
+    def search(squares: pa.Array, borrowed: pa.Array, v: pa.Array, whole: pa.Array) -> pa.Array:
+        ratios = [block / level for block, level in zip(split_lists(squares), v.to_pylist())]
+        grid = _Grid(max(block.max() for block in ratios))
+        return join_lists(list(map(grid.losses, ratios, borrowed.to_pylist(), whole.to_pylist())))
+
+    @F.arrow_udf("struct<loss double, variance double>")
+    def evaluate(squares: pa.Array, settings: pa.Array) -> pa.Array:
+        pairs = zip(split_lists(squares), settings.to_pylist())
+        return pa.array([_evaluate(block, **setting) for block, setting in pairs])
 
-    fit = [*keys, "returns", "v"]
+    level = [*keys, "returns", "v"]
+    chosen = (
+        spread(lookup(blocks, levels, keys), *keys, "block")
+        .select(*level, F.inline(search("squares", "borrowed", "v", "is_whole")))
+        .groupBy(*level, "a", "b")
+        .agg(F.sum("loss").alias("loss"))
+        .groupBy(*level)
+        .agg(F.min(F.struct("loss", "a", "b")).alias("best"))
+        .select(*level, "best.a", "best.b")
+    )
     return (
-        spread(blocks.join(levels, keys), *keys, "block")
-        .select(*fit, "block", F.inline(try_grid("squares", "borrowed", "v", "is_whole")))
-        .groupBy(*fit, "a", "b")
+        lookup(blocks, chosen, keys)
+        .withColumn("fit", evaluate("squares", F.struct("borrowed", "v", "a", "b")))
+        .groupBy(*level, "a", "b")
         .agg(
-            (F.sum("loss") / F.col("returns")).alias("loss"),
-            F.sqrt(F.max_by("variance", "block")).alias("next_volatility"),
+            (F.sum("fit.loss") / F.col("returns")).alias("loss"),
+            F.sqrt(F.max_by("fit.variance", "block")).alias("next_volatility"),
         )
-        .groupBy(*fit)
-        .agg(F.min(F.struct("loss", "a", "b", "next_volatility")).alias("best"))
-        .select(*fit, "best.a", "best.b", "best.loss", "best.next_volatility")
     )
 
 
-def _try_grid(
-    squares: np.ndarray, borrowed: int, v: float, is_whole: bool
-) -> dict[str, np.ndarray]:
-    """Every setting's summed loss on a block and variance after it; of a whole series, the best."""
-    hundredths = np.arange(GRID_STEPS) / GRID_STEPS
-    own = squares[borrowed:]
-    trials = []
-    all_shocks = decayed_sums(np.append(0.0, squares - v), hundredths[:, np.newaxis])
-    for step, shocks in enumerate(all_shocks[:, borrowed:]):
-        a = hundredths[: GRID_STEPS - step]
-        loss = np.zeros(len(a))
-        for lower in range(0, len(own), _STRIDE):
-            part = own[lower : lower + _STRIDE]
-            variances = v + np.outer(a, shocks[lower : lower + len(part)])
-            loss += (np.log(variances) + part / variances).sum(axis=1)
-        trials.append([a, np.full(len(a), hundredths[step]), loss, v + a * shocks[-1]])
-    table = np.concatenate(trials, axis=1)
-    if is_whole:
-        table = table[:, [table[2].argmin()]]
-    return dict(zip(("a", "b", "loss", "variance"), table))
+class _Grid:
+    """The two parts of the loss for every setting, tabulated at the histogram's nodes.
+
+    A node stands for a variance under the largest ``a`` that a ``b`` allows. The variance under a
+    smaller ``a`` follows from it, and changes less from node to node.
+    """
+
+    def __init__(self, largest_ratio: float):
+        steps = np.arange(GRID_STEPS)
+        room = (GRID_STEPS - 1 - steps)[:, np.newaxis]
+        self.allowed = steps <= room
+        self.decays = steps[:, np.newaxis] / GRID_STEPS
+        self.largest_a = room / GRID_STEPS
+        self.floor = -math.log(GRID_STEPS) - _NODE_DISTANCE
+        ceiling = math.log1p(largest_ratio) + 2 * _NODE_DISTANCE
+        nodes = np.arange(self.floor, ceiling, _NODE_DISTANCE)
+        share = self.allowed * steps / np.maximum(room, 1)
+        variances = 1 + share[:, :, np.newaxis] * np.expm1(nodes)
+        self.logs, self.inverses = np.log(variances), 1 / variances
+
+    def losses(self, ratios: np.ndarray, borrowed: int, is_whole: bool) -> dict[str, np.ndarray]:
+        """Each setting's summed loss on a block of ``r**2 / v``; of a whole series, the best only."""
+        losses = np.empty(self.allowed.shape)
+        at_once = max(1, _ARRAY_SIZE // len(ratios))
+        for rows in (slice(b, b + at_once) for b in range(0, GRID_STEPS, at_once)):
+            shocks = _shocks(ratios, self.decays[rows])[:, borrowed:-1]
+            places = (np.log(1 + self.largest_a[rows] * shocks) - self.floor) / _NODE_DISTANCE
+            counts, weights = self._histograms(places, ratios[borrowed:])
+            losses[rows] = (self.logs[rows] @ counts + self.inverses[rows] @ weights)[:, :, 0]
+        b, a = np.nonzero(self.allowed)
+        kept = [losses[b, a].argmin()] if is_whole else slice(None)
+        return {"a": a[kept] / GRID_STEPS, "b": b[kept] / GRID_STEPS, "loss": losses[b, a][kept]}
+
+    def _histograms(self, places: np.ndarray, ratios: np.ndarray) -> list[np.ndarray]:
+        """Per row, the count and the summed ratios at each node, shared between neighbours."""
+        shape = (len(places), self.logs.shape[-1], 1)
+        below = places.astype(int)
+        nodes = (below + shape[1] * np.arange(shape[0])[:, np.newaxis]).ravel()
+        histograms = []
+        for mass in (np.ones(places.shape), np.broadcast_to(ratios, places.shape)):
+            whole = np.bincount(nodes, mass.ravel(), math.prod(shape))
+            passed_up = np.bincount(nodes, (mass * (places - below)).ravel(), math.prod(shape))
+            histograms.append((whole - passed_up + np.roll(passed_up, 1)).reshape(shape))
+        return histograms
+
+
+def _squared_returns(candles: DataFrame, series: Series) -> DataFrame:
+    """Each block's squared log returns in percent, of which the first are ``borrowed``."""
+    log_returns = F.transform(
+        F.slice("closes", 2, F.size("closes")),
+        lambda close, index: 100 * F.log(close / F.col("closes")[index]),
+    )
+    closes = candles.select(*series.keys, "start", "close")
+    return (
+        series.pack(closes, ["close"], lookback=_MEMORY + 1)
+        .where(F.size("rows") > 1)
+        .withColumn("closes", computed_once(F.col("rows.close")))
+        .select(
+            *series.keys,
+            F.col(series.block).alias("block"),
+            F.transform(log_returns, lambda value: value * value).alias("squares"),
+            F.greatest(F.col("borrowed") - 1, F.lit(0)).cast("int").alias("borrowed"),
+        )
+    )
+
+
+def _shocks(ratios: np.ndarray, decay: np.ndarray | float) -> np.ndarray:
+    """The shock before each return, and the one after the last."""
+    return decayed_sums(np.append(0.0, ratios - 1), decay)
+
+
+def _evaluate(squares: np.ndarray, borrowed: int, v: float, a: float, b: float) -> dict[str, float]:
+    variances = v * (1 + a * _shocks(squares / v, b)[borrowed:])
+    loss = np.log(variances[:-1]) + squares[borrowed:] / variances[:-1]
+    return {"loss": loss.sum(), "variance": variances[-1]}

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import join_lists, split_lists
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import day_of
 from tickloom.operators.series import Series, unpack
-from tickloom.sources.schemas import CANDLE_VALUES
+from tickloom.sources.schemas import CANDLE_VALUES, RUN
 from tickloom.strategies import HOLD, LONG, SHORT, Checksum, Strategy, StrategyRegistry
 from tickloom.strategies.base import split_advice
 from tickloom.strategies.builtin import CHECKSUM_ADVICE, CHECKSUM_NOISE
@@ -122,7 +123,7 @@ def hit_rates(
     return (
         series.sliding(advice, later_closes, before=0, after=max(horizons))
         .where(word.isin(LONG, SHORT, HOLD))
-        .join(runs.select("run_id", "strategy"), "run_id")
+        .transform(lookup, runs.select("run_id", "strategy"), RUN)
         .select("strategy", word, close, F.inline(F.array(*outcomes)))
         .where(later.isNotNull())
         .groupBy("strategy", "advice", "horizon")

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import split_lists
-from tickloom.functions.json_text import computed_once, decode, has_no_nulls, only_if
+from tickloom.functions.columns import computed_once, only_if
+from tickloom.functions.json_text import decode, has_no_nulls
 from tickloom.operators.requests import is_accepted
 from tickloom.operators.series import BORROWED, Series
 from tickloom.sources.schemas import CANDLE_VALUES

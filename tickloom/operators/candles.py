@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import DAY, HOUR, MINUTE, bucket_start, epoch_seconds, from_epoch
 from tickloom.operators import folds
 from tickloom.operators.intervals import points_within, time_extents
 from tickloom.operators.series import Series
-from tickloom.sources.schemas import CANDLE_VALUES, MARKET, PRICES
+from tickloom.sources.schemas import CANDLE_VALUES, MARKET, PRICES, RUN
 
 VERDICTS = ("missing", "bad_price", "bad_shape", "negative", "valid")
 
@@ -52,7 +53,7 @@ def in_market(exchange: str, asset: str, currency: str) -> Column:
 
 def of_markets(rows: DataFrame, markets: DataFrame) -> DataFrame:
     """The rows whose market occurs in another table."""
-    return rows.join(markets.select(*MARKET).distinct(), list(MARKET), "left_semi")
+    return lookup(rows, markets.select(*MARKET).distinct(), MARKET)
 
 
 def resample(candles: DataFrame, minutes: Column | int, keys: Sequence[str] = MARKET) -> DataFrame:
@@ -102,7 +103,7 @@ def requested_bars(candles: DataFrame, requests: DataFrame) -> DataFrame:
         bounds=("date_from", "date_to"),
         cell_seconds=8 * DAY,
     )
-    return resample(minutes, F.col("candle_size"), ["run_id"])
+    return resample(minutes, F.col("candle_size"), RUN)
 
 
 def whole_bars(candles: DataFrame, requests: DataFrame) -> DataFrame:

@@ -64,15 +64,12 @@ def discover_ranges(candles: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES)
     slot = max(MINUTE, min(HOUR, max_gap_minutes * MINUTE))
     minute = (F.pmod(epoch_seconds("start"), F.lit(slot)) / MINUTE).cast("int")
     minute_bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute)
-    slots = materialize(
-        candles.groupBy(*MARKET, bucket_start("start", slot).alias("slot")).agg(
-            F.min("start").alias("range_from"),
-            F.max("start").alias("range_to"),
-            F.bit_count(F.bit_or(minute_bit)).alias("candles"),
-        )
+    slots = candles.groupBy(*MARKET, bucket_start("start", slot).alias("slot")).agg(
+        F.min("start").alias("range_from"),
+        F.max("start").alias("range_to"),
+        F.bit_count(F.bit_or(minute_bit)).alias("candles"),
     )
-    series = Series.measure(slots, MARKET, "range_from")
-    return unite(slots, series, "candles", max_gap_minutes * MINUTE)
+    return unite(slots, market_series(candles), "candles", max_gap_minutes * MINUTE)
 
 
 def merge_ranges(ranges: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import change
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import instant, seconds_between
 from tickloom.operators import folds
 from tickloom.operators.ledger import BUY, SELL
 from tickloom.operators.ranking import last_rows
 from tickloom.operators.series import Series
 from tickloom.sources.archive import Archive
+from tickloom.sources.schemas import RUN
 
 CANDLE_KEY = ["run_id", "start"]
 CURVE_COLUMNS = ("currentBalance", "marketP", "stratP", "marketDrawdown", "stratDrawdown")
@@ -58,42 +60,39 @@ def attach_roundtrips(rows: DataFrame, trips: DataFrame) -> DataFrame:
 
 def attach_runs(rows: DataFrame, runs: DataFrame, *settings: str) -> DataFrame:
     """Keep the rows of known runs, and add their ``start_balance`` and other named settings."""
-    return rows.join(runs.select("run_id", "start_balance", *settings), "run_id")
+    return lookup(rows, runs.select("run_id", "start_balance", *settings), RUN)
 
 
 def archive_series(archive: Archive) -> Series:
     """The order of an archived run's candles once its trades are attached."""
-    return Series.measure(archive.candles, ["run_id"], "start", "trade_seq")
+    return Series.measure(archive.candles, RUN, "start", "trade_seq")
 
 
-def with_position(
-    rows: DataFrame, series: Series, state: Column | None = None, **extras: folds.Fold
-) -> DataFrame:
-    """Add ``row_no``, the run's ``startPrice``, the ``previous_close`` and the carried trade.
+def price_folds(state: Column | None = None) -> dict[str, folds.Fold]:
+    """A row's number, its run's first close and the close before it.
 
-    Action, amount and balance are carried separately, so a trade without an amount inherits the
-    one before. ``state`` continues from a struct of ``STATE_SCHEMA``, and ``extras`` are further
-    running values to compute in the same pass.
+    Here and below, ``state`` continues a run from a struct of ``STATE_SCHEMA``.
     """
-    return series.running(
-        rows,
-        row_no=folds.count().resume(state, "row_no"),
-        startPrice=folds.first("close").resume(state, "startPrice"),
-        previous_close=folds.previous("close").resume(state, "close"),
-        lastAction=folds.latest("action").resume(state, "lastAction"),
-        lastAmount=folds.latest("amount").resume(state, "lastAmount"),
-        lastBalance=folds.latest("balance").resume(state, "lastBalance"),
-        **extras,
-    )
+    return {
+        "row_no": folds.count().resume(state, "row_no"),
+        "startPrice": folds.first("close").resume(state, "startPrice"),
+        "previous_close": folds.previous("close").resume(state, "close"),
+    }
+
+
+def trade_folds(state: Column | None = None) -> dict[str, folds.Fold]:
+    """The last trade, carried field by field: a trade without an amount inherits the one before."""
+    carried = {"lastAction": "action", "lastAmount": "amount", "lastBalance": "balance"}
+    return {name: folds.latest(field).resume(state, name) for name, field in carried.items()}
 
 
 def with_balance(
     rows: DataFrame, series: Series, state: Column | None = None, **extras: folds.Fold
 ) -> DataFrame:
-    """:func:`with_position`, plus the ``currentBalance`` that the holding is worth."""
+    """Add the price and trade folds, any ``extras``, and what the holding is worth."""
     in_asset = F.col("lastAmount") * F.col("close")
     worth = F.when(F.col("lastAction") == SELL, F.col("lastBalance")).otherwise(in_asset)
-    positioned = with_position(rows, series, state, **extras)
+    positioned = series.running(rows, **price_folds(state), **trade_folds(state), **extras)
     return positioned.withColumn("currentBalance", F.coalesce(worth, "start_balance"))
 
 
@@ -111,32 +110,42 @@ def position_profit(short_ratio: Column | float) -> Column:
     )
 
 
-def equity_curve(
-    rows: DataFrame, series: Series, short_ratio: Column | float = 0.0, state: Column | None = None
+def with_performance(
+    rows: DataFrame,
+    series: Series,
+    short_ratio: Column | float = 0.0,
+    state: Column | None = None,
+    **extras: folds.Fold,
 ) -> DataFrame:
-    """Add the ``DERIVED_COLUMNS`` to candles that have their trades and ``start_balance``."""
-    relative = with_balance(series.blocked(rows), series, state).withColumns(
-        {
-            "profit": position_profit(short_ratio),
-            "marketP": F.try_divide("close", "startPrice"),
-            "stratP": F.try_divide("currentBalance", "start_balance"),
-        }
-    )
+    """Add profit, relative performance and drawdowns to rows with price folds and a balance."""
+    market = F.try_divide("close", "startPrice")
+    strategy = F.try_divide("currentBalance", "start_balance")
     peaked = series.running(
-        relative,
-        market_peak=folds.highest("marketP").resume(state, "market_peak"),
-        strat_peak=folds.highest("stratP").resume(state, "strat_peak"),
+        rows,
+        market_peak=folds.highest(market).resume(state, "market_peak"),
+        strat_peak=folds.highest(strategy).resume(state, "strat_peak"),
+        **extras,
     )
-    curve = peaked.withColumns(
+    return peaked.withColumns(
         {
-            "marketMax": F.when(F.isnotnull("marketP"), F.col("market_peak")),
-            "stratMax": F.when(F.isnotnull("stratP"), F.col("strat_peak")),
-            "marketDrawdown": change("market_peak", "marketP"),
-            "stratDrawdown": change("strat_peak", "stratP"),
+            "profit": position_profit(short_ratio),
+            "marketP": market,
+            "stratP": strategy,
+            "marketMax": F.when(market.isNotNull(), F.col("market_peak")),
+            "stratMax": F.when(strategy.isNotNull(), F.col("strat_peak")),
+            "marketDrawdown": change("market_peak", market),
+            "stratDrawdown": change("strat_peak", strategy),
             "date": F.col("start"),
         }
     )
-    return series.unblocked_like(rows, curve)
+
+
+def equity_curve(
+    rows: DataFrame, series: Series, short_ratio: float = 0.0, state: Column | None = None
+) -> DataFrame:
+    """Add the ``DERIVED_COLUMNS`` to candles that have their trades and ``start_balance``."""
+    valued = with_balance(series.blocked(rows), series, state)
+    return with_performance(valued, series, short_ratio, state).drop(series.block)
 
 
 def traded_candles(archive: Archive) -> DataFrame:
@@ -174,7 +183,7 @@ def through_day(last_day: date) -> Column:
 def extend_curves(arrivals: Archive, state: DataFrame) -> DataFrame:
     """The curve rows for candles that are newer than each run's saved ``state``."""
     saved = state.select("run_id", F.struct("*").alias("state"))
-    rows = attach_runs(traded_candles(arrivals), arrivals.runs).join(saved, "run_id", "left")
+    rows = lookup(attach_runs(traded_candles(arrivals), arrivals.runs), saved, RUN, "left")
     unseen = rows.where(F.isnull("state") | (F.col("start") > F.col("state.start")))
     curve = equity_curve(unseen, archive_series(arrivals), state=F.col("state"))
     return curve.select(*state.columns, *CURVE_COLUMNS)
@@ -182,7 +191,7 @@ def extend_curves(arrivals: Archive, state: DataFrame) -> DataFrame:
 
 def closing_state(state: DataFrame, curves: DataFrame) -> DataFrame:
     """Each run's state after the new rows of :func:`extend_curves`."""
-    return last_rows(state.unionByName(curves.select(*state.columns)), ["run_id"], "row_no")
+    return last_rows(state.unionByName(curves.select(*state.columns)), RUN, "row_no")
 
 
 def profit_by_short_ratio(archive: Archive, short_ratios: tuple[float, ...]) -> DataFrame:
@@ -191,8 +200,9 @@ def profit_by_short_ratio(archive: Archive, short_ratios: tuple[float, ...]) ->
     Profit is linear in the ratio, so two running totals serve any number of ratios.
     """
     series = archive_series(archive)
+    rows = series.blocked(traded_candles(archive))
     totals = series.running(
-        with_position(series.blocked(traded_candles(archive)), series),
+        series.running(rows, **price_folds(), **trade_folds()),
         all_long=folds.total(F.coalesce(position_profit(0.0), F.lit(0.0))),
         all_short=folds.total(F.coalesce(position_profit(1.0), F.lit(0.0))),
     )

@@ -1,15 +1,18 @@
 """Trailing-window indicators, and advice from readings that were archived earlier."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import DAY, MINUTE, epoch_seconds
 from tickloom.operators import folds
 from tickloom.operators.advice import advice_where
 from tickloom.operators.macd import MacdSettings
 from tickloom.operators.series import Series
+from tickloom.sources.schemas import RUN
 
 
 def rolling_statistics(candles: DataFrame, series: Series, size: int = 20) -> DataFrame:
@@ -22,25 +25,25 @@ def rolling_statistics(candles: DataFrame, series: Series, size: int = 20) -> Da
     coarse = F.rint(F.col("volume") * 1024) / 1024
 
     def trailing(window: WindowSpec) -> dict[str, Column]:
-        clock = window.orderBy("second")
-        recent = clock.rowsBetween(1 - size, 0)
-
         def last_day(value: Column) -> Column:
-            through_now = F.sum(value).over(clock.rowsBetween(Window.unboundedPreceding, 0))
-            expired = F.sum(value).over(clock.rangeBetween(Window.unboundedPreceding, -DAY))
+            through_now = F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
+            expired = F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, -DAY))
             return through_now - F.coalesce(expired, F.lit(0))
 
+        recent = window.rowsBetween(1 - size, 0)
         return {
             "mean_close": F.avg("close").over(recent),
             "sd_close": F.stddev_pop("close").over(recent),
             "channel_high": F.max("high").over(recent),
             "channel_low": F.min("low").over(recent),
-            "volume_24h": last_day(coarse) + last_day(F.col("volume") - coarse),
+            "volume_24h": last_day(F.col("coarse")) + last_day(F.col("rest")),
             "candles_24h": last_day(F.lit(1)),
         }
 
-    timed = candles.select(*series.keys, "start", "high", "low", "close", "volume")
-    timed = timed.withColumn("second", epoch_seconds("start"))
+    timed = candles.select(*series.keys, "start", "high", "low", "close", "volume").withColumns(
+        {"second": epoch_seconds("start"), "coarse": coarse, "rest": F.col("volume") - coarse}
+    )
+    series = replace(series, order=("second",), timed=False)
     is_full = F.col("row_no") >= size
     windowed = ("mean_close", "sd_close", "channel_high", "channel_low")
     return series.sliding(timed, trailing, before=max(size, DAY // MINUTE) - 1).select(
@@ -76,7 +79,7 @@ def threshold_advice(
     value = F.col(indicator)
     values = readings.select("run_id", "date", F.col("indicators")[indicator].alias(indicator))
     runs = values.where(value.isNotNull()).select("run_id").distinct()
-    zoned = values.join(runs, "run_id", "left_semi").withColumn(
+    zoned = lookup(values, runs, RUN).withColumn(
         "zone", F.when(value > up, "up").when(value < down, "down").otherwise("flat")
     )
 
@@ -84,5 +87,5 @@ def threshold_advice(
         lasted = F.col("streak") >= persistence
         return advice_where(lasted & (F.col("zone") == "up"), lasted & (F.col("zone") == "down"))
 
-    streaks = with_streak(zoned, Series.measure(readings, ["run_id"], "date"), "zone")
+    streaks = with_streak(zoned, Series.measure(readings, RUN, "date"), "zone")
     return streaks.withColumns({f"advice_{n}": advice(n) for n in persistences})

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import DAY, duration, epoch_seconds
 from tickloom.operators import folds
 from tickloom.operators.series import Series
@@ -37,7 +38,7 @@ def points_within(
         return F.floor(epoch_seconds(moment) / cell_seconds)
 
     cells = (
-        intervals.join(extents, keys)
+        lookup(intervals, extents, keys)
         .where(lower <= upper)
         .withColumn("_cell", F.explode(F.sequence(cell(lower), cell(upper))))
         .drop("earliest", "latest")
@@ -53,13 +54,11 @@ def points_within(
 def unite(ranges: DataFrame, series: Series, weight: str, max_gap_seconds: int = 0) -> DataFrame:
     """Unite the ranges of each series that overlap or lie at most a gap apart, also in chains.
 
-    ``ranges`` has ``range_from``, ``range_to`` and a ``weight`` column, which is summed. The
-    result numbers each series' united ranges from 0 in ``range_idx``.
+    ``ranges`` has each pair of ``range_from`` and ``range_to`` once, with a ``weight`` column that
+    is summed. The result numbers each series' united ranges from 0 in ``range_idx``.
     """
     series = series.ordered_by("range_from", "range_to")
-    bounds = [*series.keys, "range_from", "range_to"]
-    distinct = ranges.groupBy(*bounds).agg(F.sum(weight).alias(weight))
-    reached = series.running(series.blocked(distinct), reach=folds.highest("range_to").before())
+    reached = series.running(series.blocked(ranges), reach=folds.highest("range_to").before())
     is_gap = F.col("range_from") > F.col("reach") + duration(max_gap_seconds)
     return (
         series.running(reached, gaps=folds.count(is_gap))

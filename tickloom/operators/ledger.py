@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import percent_change
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import seconds_between
 from tickloom.operators import folds
 from tickloom.operators.requests import with_defaults
 from tickloom.operators.series import Series
+from tickloom.sources.schemas import RUN
 from tickloom.strategies import LONG, SHORT
 
 BUY = "buy"
@@ -25,7 +27,7 @@ _BISECTIONS = 64
 
 def run_series(rows: DataFrame) -> Series:
     """The rows of each run in time order."""
-    return Series.measure(rows, ["run_id"], "start")
+    return Series.measure(rows, RUN, "start")
 
 
 def priced_advice(advice_log: DataFrame) -> DataFrame:
@@ -66,12 +68,15 @@ def position_changes(advice: DataFrame, series: Series) -> DataFrame:
     return trade_rows(numbered.withColumn("trade_seq", F.col("trades") - 1))
 
 
-def with_trades(advice: DataFrame, series: Series, state: Column | None = None) -> DataFrame:
+def with_trades(
+    advice: DataFrame, series: Series, state: Column | None = None, **extras: folds.Fold
+) -> DataFrame:
     """Add ``trade_seq``, ``action``, ``amount`` and ``balance`` to the rows that trade.
 
     ``advice`` has ``close``, ``advice`` and the columns of :func:`accounts`. Every row also gets
     ``trades``, their number so far, and ``holding``: the asset held after a buy, or the currency
-    held after a sell. ``state`` continues from a struct of those two and ``lastAction``.
+    held after a sell. ``state`` continues from a struct of those two and ``lastAction``, and
+    ``extras`` are further running values to compute in the same pass.
     """
     action, price, keep = F.col("action"), F.col("close"), F.col("keep")
     is_first = F.isnull("action_before")
@@ -87,6 +92,7 @@ def with_trades(advice: DataFrame, series: Series, state: Column | None = None)
         trades=folds.count(action.isNotNull()).resume(state, "trades"),
         holding=holding,
         _holding_before=holding.before(),
+        **extras,
     )
     held = F.col("holding")
     sold = F.coalesce("_holding_before", "asset0")
@@ -100,6 +106,11 @@ def with_trades(advice: DataFrame, series: Series, state: Column | None = None)
     return series.unblocked_like(advice, traded.drop("_factor", "_holding_before"))
 
 
+def holds_asset() -> Column:
+    """Whether a row of :func:`with_trades` is in the asset or the currency; null before a trade."""
+    return F.coalesce("action", "action_before") == BUY
+
+
 def trade_rows(rows: DataFrame, *extras: str) -> DataFrame:
     """The rows that trade, as a table of trades."""
     return rows.where(F.isnotnull("action")).select(
@@ -114,7 +125,7 @@ def trade_rows(rows: DataFrame, *extras: str) -> DataFrame:
 
 def trade_ledger(advice: DataFrame, runs: DataFrame, series: Series) -> DataFrame:
     """Each run's trades with ``amount`` and ``balance``, net of its fee and slippage."""
-    traded = with_trades(advice.join(accounts(runs), "run_id"), series)
+    traded = with_trades(lookup(advice, accounts(runs), RUN), series)
     return trade_rows(traded, "amount", "balance")
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import decayed_sums, join_lists, split_lists
-from tickloom.functions.json_text import decode, only_if
+from tickloom.functions.columns import only_if
+from tickloom.functions.json_text import decode
+from tickloom.functions.partitions import lookup
 from tickloom.operators import folds
 from tickloom.operators.advice import advice_where
 from tickloom.operators.series import Series, unpack
@@ -78,7 +80,7 @@ def with_macd(bars: DataFrame, series: Series, state: DataFrame | None = None) -
         bars = bars.withColumn("_opening", F.lit(None).cast("array<double>"))
     else:
         opening = F.array(*[F.col(name).cast("double") for name in STATE]).alias("_opening")
-        bars = bars.join(state.select(*series.keys, opening), list(series.keys), "left")
+        bars = lookup(bars, state.select(*series.keys, opening), series.keys, "left")
     blocks = series.pack(bars, [name for name in CANDLE_VALUES if name in bars.columns])
     spans = F.array(*[F.col("settings")[span].cast("double") for span in _SPANS])
     opening = F.col("_opening")

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.partitions import lookup
+
 _SKETCH_ACCURACY = 10_000
 
 
@@ -36,7 +38,7 @@ def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
         .when(F.col(value) > F.col("bracket")[1], math.inf)
         .otherwise(F.col(value))
     )
-    tallies = rows.join(brackets, key).groupBy(key, clamped.alias("value")).count()
+    tallies = lookup(rows, brackets, [key]).groupBy(key, clamped.alias("value")).count()
 
     ascending = Window.partitionBy(key).orderBy("value")
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

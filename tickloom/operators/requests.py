@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import parse_iso
 from tickloom.operators.catalog import first_ranges
 from tickloom.sources.schemas import MARKET, SCHEMAS
@@ -58,7 +59,7 @@ def resolve_requests(runs: DataFrame, datasets: DataFrame) -> DataFrame:
     given = {"date_from": F.col("date_start"), "date_to": F.col("date_end")}
     fallback = {"date_from": F.col("range_from"), "date_to": F.col("range_to")}
     first = first_ranges(datasets).select(*MARKET, *fallback.values())
-    bounded = with_defaults(runs).join(first, list(MARKET), "left")
+    bounded = lookup(with_defaults(runs), first, MARKET, "left")
     bounded = bounded.withColumns(
         {
             bound: F.when(text.isNull(), fallback[bound]).otherwise(parse_iso(text))
@@ -94,8 +95,7 @@ def unmatched_requests(runs: DataFrame, datasets: DataFrame, strict: bool = Fals
     markets = datasets.groupBy(*MARKET).agg(F.count_if(has_range).alias("useful_entries"))
     missing = F.when(no_start & no_end, "both").when(no_start, "start").otherwise("end")
     unmatched = (
-        runs.where(no_start | no_end)
-        .join(markets, list(MARKET), "left")
+        lookup(runs.where(no_start | no_end), markets, MARKET, "left")
         .where(F.coalesce("useful_entries", F.lit(0)) == 0)
         .select(
             "run_id",

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import join_lists, split_lists
 from tickloom.functions.numbers import percent_change
+from tickloom.functions.partitions import lookup
 from tickloom.operators import folds
 from tickloom.operators.intervals import points_within, time_extents
 from tickloom.operators.ledger import BUY, SELL, run_series
 from tickloom.operators.ranking import exact_median
 from tickloom.operators.series import Series
 from tickloom.sources.archive import Archive
+from tickloom.sources.schemas import RUN
 
 # A run with more trips than this is resampled in random strata of about this size.
 STRATUM_TRIPS = 4_096
@@ -33,7 +35,7 @@ def trip_statistics(archive: Archive) -> DataFrame:
     """Per run: wins, losses, typical and extreme returns, profit factor and worst losing streak."""
     trips = priced_trips(archive.distinct().roundtrips)
     gain = F.col("gain")
-    series = Series.measure(archive.roundtrips, ["run_id"], "entry_at")
+    series = Series.measure(archive.roundtrips, RUN, "entry_at")
     # Each trip that is no loss opens a stretch, so a stretch's losses are consecutive.
     stretches = (
         series.running(trips, stretch=folds.count(gain >= 0))
@@ -70,7 +72,7 @@ def trip_excursions(archive: Archive, stop_share: float = 0.95) -> DataFrame:
     distinct = archive.distinct()
     trips = distinct.roundtrips.select(*key, "exit_at")
     closes = distinct.candles.where(F.col("close") > 0).select("run_id", "start", "close")
-    extents = time_extents(archive.candles, ["run_id"])
+    extents = time_extents(archive.candles, RUN)
     paths = points_within(closes, trips, extents, ("entry_at", "exit_at"))
     series = run_series(archive.candles).by("entry_at")
 
@@ -96,7 +98,7 @@ def audit_trips(archive: Archive) -> DataFrame:
     """Where the listed round trips disagree with those that the trades imply."""
     key = ["run_id", "entry_at"]
     distinct = archive.distinct()
-    series = Series.measure(archive.trades, ["run_id"], "trade_seq")
+    series = Series.measure(archive.trades, RUN, "trade_seq")
     before = folds.latest(F.struct("date", "action", "balance")).before()
     implied = (
         series.running(distinct.trades, entry=before)
@@ -168,7 +170,7 @@ def bootstrap_mean_return(
     )
     is_whole = F.col("strata") == 1
     totals = (
-        priced.join(runs.select("run_id", "strata"), "run_id")
+        lookup(priced, runs.select("run_id", "strata"), RUN)
         .groupBy("run_id", "strata", F.pmod(F.xxhash64("entry_at"), "strata").alias("stratum"))
         .agg(F.sort_array(F.collect_list("return")).alias("returns"))
         .select("run_id", F.inline(resample("returns", F.xxhash64("run_id", "stratum"), is_whole)))

@@ -150,8 +150,9 @@ class Series:
         """
         listed = [*self.order, *values]
         rows = self.with_neighbours(rows, lookback)
-        constants = [name for name in rows.columns if name not in (*listed, BORROWED)]
-        return rows.groupBy(*constants).agg(
+        varying = (*self._partition(), *listed, BORROWED)
+        return rows.groupBy(*self._partition()).agg(
+            *[F.first(name).alias(name) for name in rows.columns if name not in varying],
             F.sort_array(F.collect_set(F.struct(*listed)), not self.descending).alias("rows"),
             F.count(BORROWED).alias("borrowed"),
             F.coalesce(F.min(BORROWED) - 1, F.lit(0)).alias("skipped"),
@@ -161,6 +162,7 @@ class Series:
         """Copy into each block the rows around it, from however many blocks that takes.
 
         The column ``BORROWED`` holds a copy's row number in its series, and is null otherwise.
+        Rows that tie in the order count as one.
         """
         blocked = self.blocked(rows)
         own = blocked.withColumn(BORROWED, F.lit(None).cast("long"))
@@ -171,6 +173,8 @@ class Series:
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         edges = materialize(
             blocked.where(self.long)
+            .withColumn("_repeats", F.row_number().over(window) > F.rank().over(window))
+            .where(~F.col("_repeats"))
             .withColumns({"_row": F.row_number().over(window), "_size": F.count("*").over(whole)})
             .where((row <= max(after, 1)) | (row > size - before))
         )

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import join_lists
-from tickloom.operators.partitions import spread
-from tickloom.sources.schemas import MARKET
+from tickloom.functions.partitions import lookup, spread
+from tickloom.sources.schemas import MARKET, RUN
 from tickloom.sources.scratch import materialize
 
 TILE_RUNS = 128
@@ -54,7 +54,7 @@ def redundant_groups(
         .withColumn("group_id", F.coalesce("group_id", "run_id"))
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("run_id", "group_id", "group_size")
+    return lookup(members, sizes, ["group_id"])
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -75,10 +75,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
         )
         if nodes.where((F.col("lowest") < F.col("node")) & (F.col("links") > 1)).isEmpty():
             return links
-        lifted = links.join(nodes, lower == F.col("node")).select("run_id", "lowest").distinct()
+        lowest = nodes.select(F.col("node").alias("group_id"), "lowest")
+        lifted = lookup(links, lowest, ["group_id"]).select("run_id", "lowest").distinct()
         targets = lifted.groupBy("run_id").agg(F.min("lowest").alias("group_id"))
         links = (
-            lifted.join(targets, "run_id")
+            lookup(lifted, targets, RUN)
             .select(F.explode(F.array("run_id", "lowest")).alias("run_id"), "group_id")
             .where(higher != lower)
         )
@@ -111,7 +112,7 @@ def _compare_tiles(
         return F.flatten(F.collect_list(F.when(belongs, F.col("returns"))))
 
     meetings = (
-        histories.join(markets, list(MARKET))
+        lookup(histories, markets, MARKET)
         .withColumn("tile", F.pmod(F.xxhash64("run_id"), "tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumn("meeting", F.array(F.least(tile, partner), F.greatest(tile, partner)))

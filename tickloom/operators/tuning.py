@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import join_lists, split_lists
+from tickloom.functions.partitions import spread
 from tickloom.functions.times import month_end
 from tickloom.operators.macd import MacdSettings, lead_over_average
-from tickloom.operators.partitions import spread
 from tickloom.operators.ranking import top
 from tickloom.sources.schemas import MARKET
 

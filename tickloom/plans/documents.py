@@ -13,6 +13,7 @@ from tickloom.operators.reports import monthly_profits
 from tickloom.sources import documents
 from tickloom.sources.archive import Archive
 from tickloom.sources.responses import rejected
+from tickloom.sources.schemas import RUN
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import output_folder, read_table, write_table, write_tables
 
@@ -20,7 +21,7 @@ from tickloom.sources.tables import output_folder, read_table, write_table, writ
 def result_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's performance report, with the start price reset to its first candle's close."""
     decoded = documents.decode_documents(read_table(spark, data_dir, "responses"))
-    return last_rows(documents.reports(decoded), ["run_id"], "response_id")
+    return last_rows(documents.reports(decoded), RUN, "response_id")
 
 
 def result_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import day_of
 from tickloom.operators import screening, ticks
-from tickloom.sources.schemas import MARKET
+from tickloom.sources.schemas import MARKET, RUN
 from tickloom.sources.tables import output_folder, read_table, replace_days, together
 
 
@@ -44,7 +45,7 @@ def signal_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = read_table(spark, data_dir, "advice_calls").select("call_id", "run_id", "called_at")
     markets = read_table(spark, data_dir, "runs").select("run_id", *MARKET)
     return ticks.quotes_and_fills(
-        calls.distinct().join(markets, "run_id"), read_table(spark, data_dir, "ticks")
+        lookup(calls.distinct(), markets, RUN), read_table(spark, data_dir, "ticks")
     )
 
 

@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import instant
 from tickloom.operators import charts, equity, results
 from tickloom.operators.reports import monthly_profits
 from tickloom.sources import exports
 from tickloom.sources.archive import Archive
 from tickloom.sources.batches import BatchTable
-from tickloom.sources.schemas import PRICES
+from tickloom.sources.schemas import PRICES, RUN
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import output_folder, write_by_run, write_table
 
@@ -76,7 +77,7 @@ def joint_frame_days(
     in_view = equity.on_days(first_day, last_day)
     # Later candles, and runs without a candle in view, cannot affect the result.
     active = archive.candles.where(in_view).select("run_id").distinct()
-    history = archive.candles.where(equity.through_day(last_day)).join(active, "run_id", "semi")
+    history = lookup(archive.candles.where(equity.through_day(last_day)), active, RUN)
     frame = equity.archived_frame(replace(archive, candles=history))
     events = ("action", "lastAction", "profit")
     return frame.where(in_view).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import instant
 from tickloom.learning import direction, forecast, regimes, volatility
 from tickloom.operators.advice import advise_blocks
-from tickloom.operators.candles import market_history, usable_candles
+from tickloom.operators.candles import is_usable, market_history, market_series, usable_candles
 from tickloom.sources.schemas import CANDLE_VALUES, MARKET
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import output_folder, read_table, write_table
@@ -27,8 +27,9 @@ def learned_direction_strategy(
     """
     out_dir = output_folder(spark, out_dir)
     cutoff = instant(holdout_from.isoformat())
-    candles, series = market_history(read_table(spark, data_dir, "candles"))
-    blocks = materialize(series.pack(candles, CANDLE_VALUES, lookback=direction.WINDOW_SIZE))
+    stored = read_table(spark, data_dir, "candles")
+    usable = stored.where(is_usable()).drop("stored_at")
+    blocks = materialize(market_series(stored).pack(usable, CANDLE_VALUES, direction.WINDOW_SIZE))
 
     direction.train(blocks, cutoff).save(spark, f"{out_dir}/model")
     strategy = direction.DirectionStrategy.load(spark, f"{out_dir}/model")
@@ -55,7 +56,8 @@ def learned_return_forecast(
 
 def learned_volatility_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly each market's volatility fades, and its forecast for the next candle."""
-    return volatility.fit_volatility(*market_history(read_table(spark, data_dir, "candles")))
+    stored = read_table(spark, data_dir, "candles")
+    return volatility.fit_volatility(stored.where(is_usable()), market_series(stored))
 
 
 def market_regime_clusters(

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_text import computed_once, decode, has_no_nulls, is_text, only_if
+from tickloom.functions.columns import computed_once, only_if
+from tickloom.functions.json_text import decode, has_no_nulls, is_text
 from tickloom.functions.times import from_epoch, parse_report_time
 from tickloom.sources.archive import Archive
 from tickloom.sources.responses import BACKTEST_ENDPOINT, MARKET_SHAPE, market_names, of_endpoint
-from tickloom.sources.schemas import PRICE_FIELDS, PRICES
+from tickloom.sources.schemas import PRICES, PRICE_FIELDS
 
 # A document's four list sections under the server's names, and what each is called here.
 SECTIONS = {

@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import epoch_seconds
 from tickloom.sources.archive import Archive
-from tickloom.sources.schemas import PRICE_FIELDS, PRICES
+from tickloom.sources.schemas import PRICES, PRICE_FIELDS, RUN
 
 # Each section's fields after run_id, and the one that dates a record.
 SECTION_FIELDS = {
@@ -42,7 +43,8 @@ def section_records(
             F.col("exit_balance").alias("exitBalance"),
         ),
     }
-    return {name: rows.join(archive.runs, "run_id", "left_semi") for name, rows in records.items()}
+    known = archive.runs.select("run_id")
+    return {name: lookup(rows, known, RUN) for name, rows in records.items()}
 
 
 def export_archive(

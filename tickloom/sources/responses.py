@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_text import computed_once, decode, has_no_nulls, is_text, only_if
+from tickloom.functions.columns import computed_once, only_if
+from tickloom.functions.json_text import decode, has_no_nulls, is_text
 from tickloom.functions.times import MINUTE, from_epoch
 from tickloom.sources.schemas import CANDLE_VALUES, MARKET, PRICE_FIELDS, RANGES_FIELD
 

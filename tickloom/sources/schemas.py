@@ -1,6 +1,7 @@
 """The tables that the jobs read. Times are zone-less and mean UTC."""
 
 MARKET = ("exchange", "asset", "currency")
+RUN = ("run_id",)
 PRICES = ("open", "high", "low", "close")
 
 # The columns of the window that a strategy is shown, in order.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.scratch import scratch_folder
 
-RUN_BUCKETS = 16
+RUN_BUCKETS = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,11 +63,10 @@ def write_by_run(rows: DataFrame, path: str) -> DataFrame:
     """Write a table so that :func:`read_run` fetches one run without scanning the others.
 
     A folder per run would mean millions of tiny files. Runs are hashed into a few folders instead
-    and sorted inside each file, so Parquet's statistics skip the rest. Rebalancing splits a
-    folder that holds a very long run among many tasks.
+    and sorted inside each file, so that Parquet's statistics skip the rest. This needs no shuffle.
     """
     placed = rows.withColumn("run_bucket", _run_bucket(F.col("run_id")))
-    ordered = placed.hint("rebalance", "run_bucket").sortWithinPartitions("run_bucket", "run_id")
+    ordered = placed.sortWithinPartitions("run_bucket", "run_id")
     return write_table(ordered, path, ["run_bucket"]).drop("run_bucket")
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.partitions import lookup
 from tickloom.operators import folds, macd
 from tickloom.operators.advice import advice_where, advise, trailing_windows
 from tickloom.operators.candles import is_usable, of_markets
@@ -52,7 +53,7 @@ class Arrivals:
         """The rows that belong to this batch's candles, with ``kept_before`` for their market."""
         before = self.tallies.select(*MARKET, "last_start", F.col("kept").alias("kept_before"))
         return (
-            rows.join(before, list(MARKET), "left")
+            lookup(rows, before, MARKET, "left")
             .where(F.isnull("last_start") | (F.col("start") > F.col("last_start")))
             .fillna(0, ["kept_before"])
         )
@@ -98,7 +99,7 @@ def start_advice(
     def step(arrivals: Arrivals) -> None:
         number = arrivals.number
         history = buffers.read(before=number).unionByName(arrivals.candles)
-        bars = history.join(named, list(MARKET)).withColumn("history_size", F.lit(0))
+        bars = lookup(history, named, MARKET).withColumn("history_size", F.lit(0))
         forgotten = F.greatest(F.col("kept_before") - memory, F.lit(0))
         advised = arrivals.new_only(advise(bars, arrivals.series.by("strategy"), registry)).select(
             *[*MARKET, "strategy", "start"],
@@ -157,7 +158,7 @@ def _on_arrivals(
         series = Series.measure(batch, MARKET, *order)
         judged = materialize(
             series.running(
-                batch.where(is_usable()).join(state, list(MARKET), "left"),
+                lookup(batch.where(is_usable()), state, MARKET, "left"),
                 seen_to=folds.highest(arrival).before().resume(F.col("state"), "seen_to"),
                 newest=folds.highest("start").before().resume(F.col("state"), "last_start"),
             )

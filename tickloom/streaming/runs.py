@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.partitions import lookup
 from tickloom.operators import ledger
 from tickloom.operators.ranking import last_rows
 from tickloom.sources.documents import decode_documents, report_fields
 from tickloom.sources.responses import rejected
+from tickloom.sources.schemas import RUN
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import together
 from tickloom.streaming.feeds import with_watermark
@@ -38,12 +40,12 @@ def start_positions(job: StreamJob, advice_log: DataFrame, runs: DataFrame) -> R
         known = positions.read(before=number)
         unseen = (
             ledger.priced_advice(batch)
-            .join(ledger.accounts(runs), "run_id")
-            .join(known.select("run_id", state.alias("state")), "run_id", "left")
+            .transform(lookup, ledger.accounts(runs), RUN)
+            .transform(lookup, known.select("run_id", state.alias("state")), RUN, "left")
             .where(F.isnull("state") | (F.col("start") > F.col("state.last_start")))
         )
         traded = materialize(ledger.with_trades(unseen, ledger.run_series(batch), F.col("state")))
-        current = last_rows(known.unionByName(_positions(traded)), ["run_id"], "last_start")
+        current = last_rows(known.unionByName(_positions(traded)), RUN, "last_start")
         together(
             job.spark,
             lambda: trades.write(ledger.trade_rows(traded, "amount", "balance"), number),
@@ -124,14 +126,13 @@ def _positions(traded: DataFrame) -> DataFrame:
     """Where each run stands after its rows of :func:`ledger.with_trades`."""
     bought, holding = F.col("bought"), F.col("holding")
     traded_at = F.when(F.isnotnull("action"), F.col("start"))
-    is_long = F.coalesce("action", "action_before") == ledger.BUY
     asset = F.when(bought, holding).when(~bought, 0.0).otherwise(F.col("asset0"))
     currency = F.when(bought, 0.0).when(~bought, holding).otherwise(F.col("currency0"))
     return (
         traded.groupBy("run_id", "asset0", "currency0")
         .agg(
             F.max("trades").alias("trades"),
-            F.max_by(is_long, "trades").alias("bought"),
+            F.max_by(ledger.holds_asset(), "trades").alias("bought"),
             F.max_by("holding", "trades").alias("holding"),
             F.max(F.coalesce(traded_at, "state.last_trade_at")).alias("last_trade_at"),
             F.max("start").alias("last_start"),

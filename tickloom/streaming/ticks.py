@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import MINUTE, bucket_start, instant
 from tickloom.operators import folds
 from tickloom.operators.advice import advise
@@ -98,7 +99,10 @@ def start_ranges(job: StreamJob, ticks: DataFrame, max_gap_minutes: int = MAX_GA
         )
         pieces = materialize(slots.drop("slot")).unionByName(ranges.read(before=number))
         series = Series.measure(pieces, MARKET, "range_from")
-        ranges.write(unite(pieces, series, "ticks", max_gap).drop("range_idx"), number)
+        distinct = pieces.groupBy(*MARKET, "range_from", "range_to").agg(
+            F.sum("ticks").alias("ticks")
+        )
+        ranges.write(unite(distinct, series, "ticks", max_gap).drop("range_idx"), number)
 
     job.each_batch(_timely_once(ticks.where(~is_end_marker("ts")), F.lit(True)), "ranges", step)
     return ranges.read
@@ -123,10 +127,9 @@ def start_drawdown_alerts(job: StreamJob, ticks: DataFrame, floor: float = 0.97)
 
     def step(batch: DataFrame, number: int) -> None:
         known = peaks.read(before=number)
-        unseen = (
-            batch.where(is_usable())
-            .join(known.select(*MARKET, F.struct("*").dropFields(*MARKET).alias("state")), list(MARKET), "left")
-            .where(F.isnull("state") | (arrival > F.col("state.seen_to")))
+        state = known.select(*MARKET, F.struct("peak", "alerted", "seen_to").alias("state"))
+        unseen = lookup(batch.where(is_usable()), state, MARKET, "left").where(
+            F.isnull("state") | (arrival > F.col("state.seen_to"))
         )
         spells = materialize(
             Series.measure(batch, MARKET, *order)
