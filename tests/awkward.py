@@ -14,8 +14,8 @@ from tests.helpers import at, epoch
 MARKETS = [
     ("north", "AAA", "ZZZ"),
     ("North", "AAA", "ZZZ"),
-    ("süd", "AAA", "ZZZ"),
-    ("süd", "AAA", "ZZZ"),
+    ("s\u00fcd", "AAA", "ZZZ"),
+    ("su\u0308d", "AAA", "ZZZ"),
     ("north", "AAA ", "YYY"),
     ("", "B'B", "YYY"),
 ]
@@ -76,7 +76,8 @@ class Awkward:
         rows = []
         for market, begin, count in zip(MARKETS, begins, (600, 250, 60, 21, 4, 1)):
             for start, close in self.walk(begin, count, *steps):
-                prices = (close + 0.5, close + self.pick(0, 1, 1), close - self.pick(-1, 1, 1), close)
+                high, low = close + self.pick(0, 1, 1), close - self.pick(-1, 1, 1)
+                prices = (close + 0.5, high, low, close)
                 values = [self.spoil(v, chance=0.01) for v in (*prices, self.pick(0.0, 0.1, 7.25))]
                 stored = start + timedelta(minutes=self.pick(1, 1, 1, 1, 2, 3, 900))
                 rows.append((*market, start, *values, self.spoil(3, (None, 0, -2)), stored))
@@ -99,8 +100,9 @@ class Awkward:
         bad_dates = ("", "2023-02-29", "2023-10-01 24:00:00", "2023-10-1", "2023-10-01\n", "soon")
         rows = []
         for run_id in range(60):
-            limits = {"down": self.pick(-0.1, -0.4, 0.3), "up": 0.1, "persistence": self.pick(1, 2, 4)}
-            spans = {"short": self.pick(1, 3, 10), "long": self.pick(8, 21, 500), "signal": 5}
+            limits = {"down": self.pick(-0.1, -0.4, 0.3), "up": 0.1}
+            limits["persistence"] = self.pick(1, 2, 4)
+            spans = {"short": self.pick(1, 3, 10), "long": self.pick(8, 21, 500)}
             spans["signal"] = self.spoil(5, (0, 2.5, "5", None), 0.15)
             params = json.dumps({**spans, "thresholds": limits})
             rows.append(
@@ -132,8 +134,9 @@ class Awkward:
         ] + [(6, at(minute), 5.0, "hold") for minute in range(3)]
 
     def calls(self) -> list[tuple]:
+        run_ids = (None, 99, *range(12))
         return [
-            (call_id, self.pick(None, 99, *range(12)), "dummy", at(self.random.randrange(-260, 900)))
+            (call_id, self.pick(*run_ids), "dummy", at(self.random.randrange(-260, 900)))
             for call_id in range(80)
         ] + [(100 + run_id, run_id, "dummy", at(hours=-3)) for run_id in range(8)]
 

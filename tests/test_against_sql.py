@@ -1,6 +1,6 @@
 """Every job that has plain SQL gives that SQL's result."""
 
-import importlib
+from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
@@ -14,8 +14,7 @@ def jobs_with_sql() -> list:
     cases = []
     for name, job in available_jobs().items():
         module = f"{job.__module__}_sql"
-        sql = getattr(importlib.import_module(module), name.upper(), "") if find_spec(module) else ""
-        if sql:
+        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
             cases.append(pytest.param(job, sql, id=name))
     return cases
 

@@ -88,9 +88,10 @@ def test_a_rebuilt_catalog_is_json_in_epoch_seconds(spark, tables, out_dir):
 
 def test_missing_dates_come_from_the_first_range_not_the_widest(spark, tables):
     day = [epoch(at(days=n)) for n in range(90)]
+    ranges = [span(day[1], None), span(day[4], day[9]), span(day[0], day[89])]
     unlisted = {"asset": "BBB"}
     data_dir = tables.fill(
-        datasets=[(0, *HOME_KEY, [span(day[1], None), span(day[4], day[9]), span(day[0], day[89])])],
+        datasets=[(0, *HOME_KEY, ranges)],
         runs=[
             run(1, date_start=None, date_end=None),
             run(2, date_start="2023-12-01", date_end=None),

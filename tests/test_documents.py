@@ -116,7 +116,8 @@ def test_reports_pass_on_all_but_the_start_price(spark, data_dir):
     expected = []
     for run_id, row in newest_documents(data_dir).items():
         report = row["value"]["performanceReport"]
-        figures = [report.get(n) if n == "trades" else number(report.get(n)) for n in REPORT_NUMBERS]
+        figures = [number(report.get(name)) for name in REPORT_NUMBERS]
+        figures[REPORT_NUMBERS.index("trades")] = report.get("trades")
         figures.insert(REPORT_NUMBERS.index("startPrice"), first_close(row["value"]))
         period = [report_time(report.get(name)) for name in ("startTime", "endTime")]
         expected.append((run_id, row["response_id"], *period, report.get("timespan"), *figures))
@@ -170,7 +171,7 @@ def test_analysis_gives_monthly_profits_frames_and_reports(spark, data_dir, out_
                 if held.get("action") == "sell":
                     worth = held.get("balance")
                 else:
-                    worth = held["amount"] * close if "amount" in held and close is not None else None
+                    worth = None if None in (held.get("amount"), close) else held["amount"] * close
                 worth = body["performanceReport"].get("startBalance") if worth is None else worth
                 month = (moment(candle["start"]) + MonthEnd(0)).date()
                 months[run_id, month].append((number(worth), close))

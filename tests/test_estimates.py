@@ -94,7 +94,7 @@ def test_bootstrap_intervals(spark, sample_dir):
             gain = 100 * (trip["exit_balance"] / trip["entry_balance"] - 1)
             returns[trip["run_id"]][trip["entry_at"]] = gain
     rows = performance.roundtrip_bootstrap(spark, sample_dir).collect()
-    assert {row.run_id for row in rows} == {run for run, trips in returns.items() if len(trips) >= 5}
+    assert {row.run_id for row in rows} == {run for run in returns if len(returns[run]) >= 5}
     for row in rows:
         assert_interval(row, list(returns[row.run_id].values()))
 

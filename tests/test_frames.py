@@ -70,7 +70,7 @@ def test_report_figures(spark, tables):
     times = datetime(2023, 1, 1), datetime(2023, 1, 2), datetime(2023, 7, 3, 14, 54, 36)
     half_a_year = tables.fill(
         result_runs=[archived_run(500.0, history_size=2)],
-        result_candles=[(1, time, None, None, None, c) for time, c in zip(times, (7.0, 40.0, 50.0))],
+        result_candles=[(1, t, None, None, None, c) for t, c in zip(times, (7.0, 40.0, 50.0))],
         result_trades=[(1, 0, times[1], "buy", 12.0, 480.0)],
     )
     assert_rows(

@@ -26,11 +26,12 @@ def test_only_real_iso_times_are_parsed(spark):
         "2023-10-01T02:15:00.000": "2023-10-01T02:15:00",
         "2023-10-01T02:15:00.5": "2023-10-01T02:15:00.500000",
         "0001-01-01": "0001-01-01T00:00:00",
-        **dict.fromkeys(["", "2023-02-29", "0000-01-01", "2023-1-1", " 2023-01-01", "2023-01-01\n"]),
+        **dict.fromkeys(["", "2023-02-29", "0000-01-01", "2023-1-1"]),
+        **dict.fromkeys([" 2023-01-01", "2023-01-01\n"]),
         **dict.fromkeys(["2023-01-01T10:00", "2023-01-01T24:00:00", "2023-01-01T10:00:00Z"]),
         "2023-01-01T10:00:00.1234567": None,
     }
-    assert evaluate(spark, lambda text: times.format_iso(times.parse_iso(text)), expected) == expected
+    assert evaluate(spark, lambda t: times.format_iso(times.parse_iso(t)), expected) == expected
 
 
 def test_epoch_seconds_round_down_in_any_session_zone(spark):
@@ -49,7 +50,7 @@ def test_an_epoch_second_that_no_timestamp_can_hold_is_null(spark):
 
 def test_months_are_labelled_by_their_last_day(spark):
     expected = {"2024-02-01": date(2024, 2, 29), "2023-12-31 23:59:59": date(2023, 12, 31)}
-    assert evaluate(spark, lambda text: times.month_end(times.parse_iso(text)), expected) == expected
+    assert evaluate(spark, lambda t: times.month_end(times.parse_iso(t)), expected) == expected
 
 
 def test_percent_labels(spark):

@@ -99,8 +99,9 @@ def test_direction_model_beats_the_base_rate_on_later_candles(spark, data_dir, o
                 row = predictions[*market, now["start"]]
                 served.add(row[:4])
                 window = np.array([[r["close"]] * 6 for r in rows[end - 9 : end + 1]])
-                assert strategy.advice(window) == {"advice": row.advice, "p_up": pytest.approx(row.p_up)}
-                assert row.advice == ("long" if row.p_up > 0.55 else "short" if row.p_up < 0.45 else "hold")
+                word = "long" if row.p_up > 0.55 else "short" if row.p_up < 0.45 else "hold"
+                assert row.advice == word
+                assert strategy.advice(window) == {"advice": word, "p_up": pytest.approx(row.p_up)}
                 if following:
                     outcomes.append((following["close"] > now["close"], row.p_up))
     assert len(served) == len(scored)
@@ -158,7 +159,8 @@ def test_regimes_of_the_sample_markets(spark, sample_dir, out_dir):
 
 def test_regimes_of_heavy_tailed_days(spark):
     moves = np.random.default_rng(1).standard_t(2, (4_000, 2))
-    days = spark.createDataFrame([(x, abs(x) + abs(y)) for x, y in moves.tolist()], ["trend", "swing"])
+    points = [(x, abs(x) + abs(y)) for x, y in moves.tolist()]
+    days = spark.createDataFrame(points, ["trend", "swing"])
     assert_good_clusters(days.withColumn("regime", regimes.fit_regimes(days).regime()).collect())
 
 
@@ -179,7 +181,8 @@ def test_a_learned_backtest_uses_earlier_months_only(spark, tables, out_dir, cut
     stored = trending(900, step=120)
     runs = [run(1, candle_size=120, strategy="anything"), run(2, date_end="2023-10-20")]
     cut_series(200)
-    reports = backtests.learned_strategy_backtest(spark, tables.fill(candles=stored, runs=runs), out_dir)
+    data_dir = tables.fill(candles=stored, runs=runs)
+    reports = backtests.learned_strategy_backtest(spark, data_dir, out_dir)
     written = backtests.BacktestTables(spark, out_dir)
 
     returns, fits = log_returns(stored), {}
@@ -193,8 +196,8 @@ def test_a_learned_backtest_uses_earlier_months_only(spark, tables, out_dir, cut
         if row.start.month == 10:
             assert row.advice is None
         else:
-            latest = returns[index - 3 : index][::-1]
-            assert row.ind_forecast == pytest.approx(np.dot(fits[row.start.month][3:], [1, *latest]))
+            terms = [1, *returns[index - 3 : index][::-1]]
+            assert row.ind_forecast == pytest.approx(np.dot(fits[row.start.month][3:], terms))
     trades = written.read("trades").count()
     assert trades > 0
     assert_rows(reports.select("run_id", "trades"), [(1, trades), (2, 0)])

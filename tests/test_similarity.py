@@ -13,7 +13,7 @@ from tickloom.sources.tables import read_table
 
 @pytest.fixture
 def crowded_dir(tables) -> str:
-    """Forty runs on one market, each close to the one before, and one that grows at a fixed rate."""
+    """Forty runs on one market, each close to the one before, and one growing at a fixed rate."""
     random, candles = np.random.default_rng(0), []
     moves = random.normal(0, 0.02, 40)
     for run_id in random.permutation(40).tolist():
@@ -46,6 +46,6 @@ def test_long_chains_become_one_group_each(spark):
     ids = Random(0).sample(range(-200, 200), 400)
     chains = [ids[:300], ids[300:398], ids[398:]]
     links = [(max(pair), min(pair)) for chain in chains for pair in zip(chain, chain[1:])]
-    expected = [(run_id, min(chain)) for chain in chains for run_id in chain if run_id != min(chain)]
+    expected = [(run_id, min(chain)) for chain in chains for run_id in sorted(chain)[1:]]
     groups = similarity.connected_groups(spark.createDataFrame(links, ["run_id", "group_id"]))
     assert_rows(groups, expected)

@@ -80,11 +80,13 @@ def calls_dir(request, sample_dir, tables) -> str:
     # Deliberately damaged bodies and replies, made up for the test.
     sound = json.dumps([[-1, 2.5, 0, 1e-7, 1, 3]] * 5)
     bodies = [sound, sound + ",", sound[:-1], "[]", "[[]]", "[null]", f'{{"data": {sound}}}', None]
-    bodies += [sound.replace("2.5", odd, 1) for odd in ('"2.5"', "true", "null", "NaN", "[2]", "2,2")]
+    not_one_number = ('"2.5"', "true", "null", "NaN", "[2]", "2,2")
+    bodies += [sound.replace("2.5", odd, 1) for odd in not_one_number]
     replies = ['"Long "', '""', "long", "1", "null", "[]", "{}", None, '{"advice": "a"} x']
     replies += ['{"advice": 1, "b": null}', '{"Advice": "x", "é": 1, "z": {"k": 1, "k": [2]}}']
     replies += ['{"advice": "a", "n": 1, "advice": "b", "n": 2}', '{"n": NaN}', "{'advice': 'a'}"]
-    rows = [(n, 1, "dummy", at(0), *texts) for n, texts in enumerate(zip(bodies, replies, strict=True))]
+    texts = zip(bodies, replies, strict=True)
+    rows = [(n, 1, "dummy", at(0), body, reply) for n, (body, reply) in enumerate(texts)]
     odd = [*rows, rows[0], (99, None, "Dummy", at(0), None, None)]
     return sample_dir if request.param == "sample" else tables.fill(advice_calls=odd)
 
@@ -99,7 +101,8 @@ def test_a_strategy_sees_its_window_oldest_first_and_may_add_keys(spark, tables,
 
     rows = spark.read.parquet(f"{out_dir}/advice").orderBy("run_id", "start").collect()
     assert [row.advice for row in rows] == [None, "long", "long", None, None, None]
-    assert json.loads(rows[2].extras) == {"seen": [[2, 2, 2, 2, 1, 1], [3, 3, 3, 3, 1, 2]], "last": 3}
+    window = [[2, 2, 2, 2, 1, 1], [3, 3, 3, 3, 1, 2]]
+    assert json.loads(rows[2].extras) == {"seen": window, "last": 3}
     assert json.loads(rows[3].extras) == {"action": "long"}
     rejected = spark.read.parquet(f"{out_dir}/rejected_runs").select("run_id", "status")
     assert_rows(rejected, [(3, "unknown_strategy")])

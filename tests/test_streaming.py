@@ -152,7 +152,7 @@ def test_an_older_document_that_lands_later_does_not_replace_a_report(spark, tab
     landed = [
         response(n, "backtest", document(float(n)), run_id=1, received_at=at(-n)) for n in range(8)
     ]
-    cut_off = response(9, "backtest", "{", run_id=1)
-    reports = streams.stream_result_reports(spark, tables.fill(responses=[*landed, cut_off]), out_dir)
+    data_dir = tables.fill(responses=[*landed, response(9, "backtest", "{", run_id=1)])
+    reports = streams.stream_result_reports(spark, data_dir, out_dir)
     assert_rows(reports.select("response_id", "versions", "startPrice"), [(7, 8, 7.0)])
     assert BatchTable(spark, f"{out_dir}/rejected_documents").read().first().response_id == 9

@@ -39,7 +39,8 @@ def window_features(closes: np.ndarray) -> np.ndarray:
     typical = np.abs(returns).mean(axis=1, keepdims=True)
     scaled = returns / np.where(typical > 0, typical, 1.0)
     flat_share = (returns == 0).mean(axis=1)
-    return np.column_stack([scaled[:, -3:], scaled.mean(axis=1), np.sign(scaled[:, -1]), flat_share])
+    last_direction = np.sign(returns[:, -1])
+    return np.column_stack([scaled[:, -3:], scaled.mean(axis=1), last_direction, flat_share])
 
 
 class DirectionStrategy(ArrayStrategy):

@@ -29,7 +29,7 @@ _MOMENTS = [f"moment_{row}_{column}" for row, column in _TERM_PAIRS]
 
 
 def with_returns(bars: DataFrame, series: Series) -> DataFrame:
-    """Add ``row_no`` and log returns in percent: ``return_0`` is the bar's own, then earlier ones."""
+    """Add ``row_no`` and ``return_N``, the log return in percent of the bar ``N`` places back."""
 
     def returns(window: WindowSpec) -> dict[str, Column]:
         closes = [F.col("close"), *(F.lag("close", n).over(window) for n in range(1, LAGS + 2))]

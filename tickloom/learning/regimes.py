@@ -19,6 +19,12 @@ FEATURES = ("trend", "swing")
 # Histogram cells per unit of asinh(scaled value). No scaled value of n days exceeds sqrt(n), so a
 # trillion days fill at most 175 cells per axis.
 _CELLS_PER_UNIT = 6
+
+# Each cell is divided into sixteen while the cells hide more than this share of the groups' spread
+# and are no more than this many.
+_HIDDEN_SHARE = 0.05
+_MAX_CELLS_TO_DIVIDE = 2_000
+
 _RESTARTS = 32
 _MAX_STEPS = 100
 
@@ -35,9 +41,11 @@ class Regimes:
     centres: np.ndarray
 
     def scaled(self) -> list[Column]:
+        """A day's features in standard deviations from their means; a constant one is zero."""
+        scales = zip(FEATURES, self.means.tolist(), self.deviations.tolist())
         return [
             (F.col(name) - mean) / deviation if deviation > 0 else F.lit(0.0)
-            for name, mean, deviation in zip(FEATURES, self.means.tolist(), self.deviations.tolist())
+            for name, mean, deviation in scales
         ]
 
     def regime(self) -> Column:
@@ -74,47 +82,47 @@ def trading_days(candles: DataFrame, min_candles: int = 5) -> DataFrame:
 
 def fit_regimes(days: DataFrame, groups: int = 4) -> Regimes:
     """Find the regimes of :func:`trading_days`, which are read several times."""
-    moments = days.agg(*map(F.avg, FEATURES), *map(F.stddev_pop, FEATURES)).first()
+    statistics = [F.count("*"), *map(F.avg, FEATURES), *map(F.stddev_pop, FEATURES)]
+    count, *moments = days.agg(*statistics).first()
     means, deviations = np.array([value or 0.0 for value in moments]).reshape(2, -1)
     model = Regimes(means, deviations, np.empty((0, len(FEATURES))))
-    points, weights = _histogram(days, model, groups)
-    if not len(points):
+    if not count:
         return model
-    model = replace(model, centres=_best_start(points, weights, groups))
+    model = replace(model, centres=_starting_centres(days, model, groups))
 
     earlier = None
     for _ in range(_MAX_STEPS):
         moved = F.lit(True) if earlier is None else model.regime() != earlier.regime()
-        members = days.groupBy(model.regime()).agg(
-            *map(F.avg, model.scaled()), F.count_if(moved)
-        )
+        members = days.groupBy(model.regime()).agg(*map(F.avg, model.scaled()), F.count_if(moved))
         summary = np.array([row[1:] for row in members.collect()])
-        if earlier is not None and summary[:, -1].sum() <= _SETTLED_SHARE * weights.sum():
+        if earlier is not None and summary[:, -1].sum() <= _SETTLED_SHARE * count:
             return earlier
         earlier, model = model, replace(model, centres=_by_swing(summary[:, :-1]))
     return model
 
 
-def _histogram(days: DataFrame, model: Regimes, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and number of days of each cell, with finer cells if too few are filled."""
-    scaled = model.scaled()
-    for cells_per_unit in (_CELLS_PER_UNIT * 16**zoom for zoom in range(12)):
-        cells = [F.floor(F.asinh(value) * cells_per_unit) for value in scaled]
-        filled = days.groupBy(*cells).agg(*map(F.avg, scaled), F.count("*")).collect()
-        if len(filled) >= groups or all(row[-1] == 1 for row in filled):
-            break
-    table = np.array(sorted(filled)).reshape(-1, 2 * len(FEATURES) + 1)
-    return table[:, len(FEATURES) : -1], table[:, -1]
+def _starting_centres(days: DataFrame, model: Regimes, groups: int) -> np.ndarray:
+    """Cluster a histogram of the days that is fine enough to stand in for them."""
+    scaled, cells_per_unit = model.scaled(), _CELLS_PER_UNIT
+    summary = [*map(F.avg, scaled), F.count("*"), sum(map(F.var_pop, scaled))]
+    while True:
+        cells = [F.rint(F.asinh(value) * float(cells_per_unit)) for value in scaled]
+        table = np.array(sorted(days.groupBy(*cells).agg(*summary).collect()))
+        points, weights, variances = table[:, len(cells) : -2], table[:, -2], table[:, -1]
+        spread, centres = _best_restart(points, weights, groups)
+        if weights @ variances <= _HIDDEN_SHARE * spread or len(table) > _MAX_CELLS_TO_DIVIDE:
+            return _by_swing(centres)
+        cells_per_unit *= 4
 
 
-def _best_start(points: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
-    """The best centres of several weighted k-means++ runs."""
+def _best_restart(points: np.ndarray, weights: np.ndarray, groups: int) -> tuple[float, np.ndarray]:
+    """The summed squared distances and the centres of the best of several k-means++ runs."""
     random = np.random.default_rng(0)
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, np.newaxis] - centres) ** 2).sum(axis=2)
 
-    def restart() -> np.ndarray:
+    def restart() -> tuple[float, np.ndarray]:
         centres, odds = np.empty((0, points.shape[1])), weights
         while len(centres) < groups and odds.any():
             centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
@@ -125,10 +133,9 @@ def _best_start(points: np.ndarray, weights: np.ndarray, groups: int) -> np.ndar
             centres, before = shares @ points / shares.sum(axis=1, keepdims=True), centres
             if np.array_equal(centres, before):
                 break
-        return centres
+        return weights @ distances(centres).min(axis=1), centres
 
-    starts = (restart() for _ in range(_RESTARTS))
-    return _by_swing(min(starts, key=lambda centres: weights @ distances(centres).min(axis=1)))
+    return min((restart() for _ in range(_RESTARTS)), key=lambda outcome: outcome[0])
 
 
 def _by_swing(centres: np.ndarray) -> np.ndarray:

@@ -105,7 +105,7 @@ class _Grid:
         self.logs, self.inverses = np.log(variances), 1 / variances
 
     def losses(self, ratios: np.ndarray, borrowed: int, is_whole: bool) -> dict[str, np.ndarray]:
-        """Each setting's summed loss on a block of ``r**2 / v``; of a whole series, the best only."""
+        """Each setting's summed loss on a block of ``r**2 / v``; of a whole series, the best."""
         losses = np.empty(self.allowed.shape)
         at_once = max(1, _ARRAY_SIZE // len(ratios))
         for rows in (slice(b, b + at_once) for b in range(0, GRID_STEPS, at_once)):

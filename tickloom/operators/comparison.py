@@ -38,12 +38,13 @@ def summarize_months(months: DataFrame, runs: DataFrame) -> DataFrame:
         .join(runs.select("run_id", "strategy"), "run_id")
         .select("run_id", "strategy", "month_end", "marketProfit", "stratProfit")
     )
+    keys = ("strategy", "month_end")
     groups = [
         F.struct(
             F.lit(level).alias("level"),
-            *[F.when(F.lit(key in keys), F.col(key)).alias(key) for key in ("strategy", "month_end")],
+            *[F.when(F.lit(key in kept), F.col(key)).alias(key) for key in keys],
         )
-        for level, keys in SUMMARY_LEVELS.items()
+        for level, kept in SUMMARY_LEVELS.items()
     ]
     grouped = profits.withColumn("group", F.explode(F.array(*groups)))
     totals = grouped.groupBy("group").agg(
@@ -53,9 +54,8 @@ def summarize_months(months: DataFrame, runs: DataFrame) -> DataFrame:
         F.avg("marketProfit").alias("mean_market"),
         F.avg("stratProfit").alias("mean_strategy"),
     )
-    return (
-        totals.join(exact_median(grouped, "group", "stratProfit"), "group")
-        .select("group.*", *totals.columns[1:], F.col("median").alias("median_strategy"))
+    return totals.join(exact_median(grouped, "group", "stratProfit"), "group").select(
+        "group.*", *totals.columns[1:], F.col("median").alias("median_strategy")
     )
 
 

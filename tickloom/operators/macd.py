@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import decayed_sums, join_lists, split_lists
 from tickloom.functions.columns import only_if
 from tickloom.functions.json_text import decode
-from tickloom.functions.partitions import lookup
 from tickloom.operators import folds
 from tickloom.operators.advice import advice_where
 from tickloom.operators.series import Series, unpack
@@ -26,8 +25,9 @@ from tickloom.sources.scratch import materialize
 
 STRATEGY_NAME = "MACD"
 
-# What must be known of a series' last bar in order to go on from it.
+# What must be known of a series' last bar in order to continue its readings and its advice.
 STATE = ("bar_no", "close", "short_lead", "long_lead", "hist")
+STREAK_STATE = ("last_not_above", "last_not_below")
 
 _SPANS = ("short", "long", "signal")
 _PARAMS = """struct<
@@ -69,23 +69,20 @@ def parse_settings(params: Column) -> Column:
     return F.transform(F.array(only_if(decode(params, _PARAMS), is_usable)), flatten)[0]
 
 
-def with_macd(bars: DataFrame, series: Series, state: DataFrame | None = None) -> DataFrame:
+def with_macd(bars: DataFrame, series: Series, state: Column | None = None) -> DataFrame:
     """Add ``ema_short``, ``ema_long``, ``macd``, ``signal`` and the ``STATE`` columns to each bar.
 
     ``bars`` has ``close`` and a ``settings`` struct. Columns other than candle values must be
-    constant within a series. Repeated bars count once. ``state`` holds the last result row of the
-    series that are to be continued.
+    constant within a series. Repeated bars count once. ``state`` continues a series from a struct
+    of its last ``STATE`` columns.
     """
-    if state is None:
-        bars = bars.withColumn("_opening", F.lit(None).cast("array<double>"))
-    else:
-        opening = F.array(*[F.col(name).cast("double") for name in STATE]).alias("_opening")
-        bars = lookup(bars, state.select(*series.keys, opening), series.keys, "left")
     blocks = series.pack(bars, [name for name in CANDLE_VALUES if name in bars.columns])
     spans = F.array(*[F.col("settings")[span].cast("double") for span in _SPANS])
-    opening = F.col("_opening")
+    opening = _no_opening()
+    if state is not None:
+        opening = F.when(state.isNotNull(), F.array(*[state[name] for name in STATE]))
     if series.long is not None:
-        carried = materialize(_block_openings(blocks.where(series.long), series, spans))
+        carried = materialize(_block_openings(blocks.where(series.long), series, spans, opening))
         blocks = blocks.join(carried, [*series.keys, series.block], "left")
         opening = F.coalesce("_carried", opening)
     macd = F.col("long_lead") - F.col("short_lead")
@@ -97,26 +94,24 @@ def with_macd(bars: DataFrame, series: Series, state: DataFrame | None = None) -
             "signal": macd - F.col("hist"),
         }
     )
-    return series.unblocked_like(bars, readings.drop("_opening", "_carried"))
+    return series.unblocked_like(bars, readings.drop("_carried"))
 
 
-def advise_by_macd(bars: DataFrame, series: Series) -> DataFrame:
+def advise_by_macd(bars: DataFrame, series: Series, state: Column | None = None) -> DataFrame:
     """:func:`with_macd`, plus ``advice`` once the histogram has stayed beyond a threshold.
 
-    Advice is null before bar ``history_size``, though those bars count towards a streak.
+    Advice is null before bar ``history_size``, though those bars count towards a streak. A
+    ``state`` must also have the ``STREAK_STATE`` columns, which this adds.
     """
     settings, hist, bar_no = F.col("settings"), F.col("hist"), F.col("bar_no")
-    readings = series.running(
-        with_macd(series.blocked(bars), series),
-        last_not_above=folds.highest(F.when(hist > settings["up"], 0).otherwise(bar_no)),
-        last_not_below=folds.highest(F.when(hist < settings["down"], 0).otherwise(bar_no)),
-    )
-    advice = advice_where(
-        bar_no - F.col("last_not_above") >= settings["persistence"],
-        bar_no - F.col("last_not_below") >= settings["persistence"],
-    )
-    advised = readings.withColumn("advice", F.when(bar_no >= F.col("history_size"), advice))
-    return advised.drop(series.block, "last_not_above", "last_not_below")
+    beyond = dict(zip(STREAK_STATE, (hist > settings["up"], hist < settings["down"])))
+    breaks = {
+        name: folds.highest(F.when(is_beyond, 0).otherwise(bar_no)).resume(state, name)
+        for name, is_beyond in beyond.items()
+    }
+    readings = series.running(with_macd(bars, series, state), **breaks)
+    advice = advice_where(*[bar_no - F.col(name) >= settings["persistence"] for name in breaks])
+    return readings.withColumn("advice", F.when(bar_no >= F.col("history_size"), advice))
 
 
 def lead_over_average(moves: np.ndarray, span: np.ndarray | float, lead: float = 0.0) -> np.ndarray:
@@ -155,12 +150,16 @@ def _readings(closes: str, spans: Column, opening: Column) -> Column:
     return advance(closes, spans, opening)
 
 
-def _block_openings(blocks: DataFrame, series: Series, spans: Column) -> DataFrame:
+def _no_opening() -> Column:
+    return F.lit(None).cast("array<double>")
+
+
+def _block_openings(blocks: DataFrame, series: Series, spans: Column, opening: Column) -> DataFrame:
     """The state before each block, from how each block would end if the series began with it."""
-    ending = F.element_at(_readings("rows.close", spans, F.lit(None).cast("array<double>")), -1)
+    ending = F.element_at(_readings("rows.close", spans, _no_opening()), -1)
     summaries = blocks.withColumn("ending", ending).select(
         *series.keys,
-        "_opening",
+        opening.alias("opening"),
         spans.alias("spans"),
         F.struct(
             F.col(series.block).alias("block"),
@@ -176,9 +175,9 @@ def _block_openings(blocks: DataFrame, series: Series, spans: Column) -> DataFra
         openings = map(_chain, endings, split_lists(spans), states.to_pylist())
         return pa.array(list(openings), pa.list_(pa.list_(pa.float64())))
 
-    openings = F.arrays_zip(F.col("summaries.block"), chain("summaries", "spans", "_opening"))
+    openings = F.arrays_zip(F.col("summaries.block"), chain("summaries", "spans", "opening"))
     return (
-        summaries.groupBy(*series.keys, "_opening", "spans")
+        summaries.groupBy(*series.keys, "opening", "spans")
         .agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
         .select(*series.keys, F.inline(openings).alias(series.block, "_carried"))
     )

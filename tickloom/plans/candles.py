@@ -18,6 +18,7 @@ def candle_pull(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """The candles that each request asks for, at its size and within its dates.
 
     Writes ``candles``, from which ``read_run`` fetches one request, and ``rejected_runs``.
+    ``Workspace.candles`` serves a single request.
     """
     out_dir = output_folder(spark, out_dir)
     resolved = requests.resolve_requests(
@@ -60,6 +61,7 @@ def candle_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     return candles.verdict_counts(write_table(judged, path, ["verdict"]))
 
 
+@scratch_scope()
 def candle_store_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -70,16 +72,14 @@ def candle_store_upsert(
     """
     out_dir = output_folder(spark, out_dir)
     store = CandleStore(spark, f"{out_dir}/store")
-    with scratch_scope():
-        answers = responses.decode_candle_answers(read_table(spark, data_dir, "responses"))
-        answers = materialize(answers)
-        fetched, is_sound = responses.fetched_candles(answers), F.isnull("fault")
-        together(
-            spark,
-            lambda: store.upsert(fetched.where(is_sound), read_table(spark, data_dir, "candles")),
-            lambda: write_table(fetched.where(~is_sound), f"{out_dir}/rejected_candles"),
-            lambda: write_table(responses.rejected(answers), f"{out_dir}/rejected_responses"),
-        )
+    answers = materialize(responses.decode_candle_answers(read_table(spark, data_dir, "responses")))
+    fetched, is_sound = responses.fetched_candles(answers), F.isnull("fault")
+    together(
+        spark,
+        lambda: store.upsert(fetched.where(is_sound), read_table(spark, data_dir, "candles")),
+        lambda: write_table(fetched.where(~is_sound), f"{out_dir}/rejected_candles"),
+        lambda: write_table(responses.rejected(answers), f"{out_dir}/rejected_responses"),
+    )
     return store.read()
 
 

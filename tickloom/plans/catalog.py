@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import format_iso
 from tickloom.operators import catalog, requests
+from tickloom.operators.candles import of_markets
 from tickloom.sources import responses
 from tickloom.sources.schemas import MARKET
+from tickloom.sources.scratch import scratch_scope
 from tickloom.sources.tables import output_folder, read_table, write_json, write_table, write_tables
 
 
@@ -31,11 +33,18 @@ def catalog_ranges_load(
     )["ranges"]
 
 
+def market_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved catalog's ranges for just the markets that requests name."""
+    ranges = catalog.flatten_ranges(read_table(spark, data_dir, "datasets"))
+    return of_markets(ranges, read_table(spark, data_dir, "runs"))
+
+
 def first_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of each market that a request without dates is given."""
     return catalog.first_ranges(read_table(spark, data_dir, "datasets"))
 
 
+@scratch_scope()
 def catalog_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each market's unbroken stretches in the candle store. Writes them as the JSON ``catalog``."""
     ranges = catalog.discover_ranges(read_table(spark, data_dir, "candles"))
@@ -44,6 +53,7 @@ def catalog_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return catalog.flatten_ranges(written, "candles")
 
 
+@scratch_scope()
 def catalog_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The saved catalog and all new scans as disjoint ranges. Writes the nested ``catalog``."""
     saved = read_table(spark, data_dir, "datasets")

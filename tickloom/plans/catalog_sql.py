@@ -1,13 +1,17 @@
 """The catalog jobs as plain DuckDB SQL over views named after the tables."""
 
-LISTED_RANGES = """
+_SAVED_RANGES = """
 SELECT dataset_id, exchange, asset, currency, (position - 1)::INT AS range_idx,
        make_timestamp(entry."from" * 1000000) AS range_from,
        make_timestamp(entry."to" * 1000000) AS range_to
 FROM (SELECT *, unnest(ranges) AS entry, generate_subscripts(ranges, 1) AS position FROM datasets)
-WHERE entry."from" IS NOT NULL AND entry."to" IS NOT NULL
+WHERE entry IS NOT NULL
 """
 
+LISTED_RANGES = f"FROM ({_SAVED_RANGES}) WHERE range_from IS NOT NULL AND range_to IS NOT NULL"
+
+MARKET_FILTER = f"SELECT * FROM ({_SAVED_RANGES}) SEMI JOIN runs USING (exchange, asset, currency)"
+
 FIRST_RANGE = f"""
 SELECT exchange, asset, currency, dataset_id, range_idx, range_from, range_to
 FROM ({LISTED_RANGES})

@@ -14,7 +14,7 @@ from tickloom.sources import documents
 from tickloom.sources.archive import Archive
 from tickloom.sources.responses import rejected
 from tickloom.sources.schemas import RUN
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.tables import output_folder, read_table, write_table, write_tables
 
 
@@ -56,6 +56,7 @@ def indicator_flatten(spark: SparkSession, data_dir: str, out_dir: str | None =
     return results.long_indicators(readings)
 
 
+@scratch_scope()
 def result_analysis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, short_ratio: float = 0.0
 ) -> DataFrame:

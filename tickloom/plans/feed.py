@@ -12,7 +12,8 @@ from tickloom.sources.tables import output_folder, read_table, replace_days, tog
 def tick_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import the feed as one-minute candles, and return the whole candle table.
 
-    Replaces the feed's days, and no others, in ``candles`` and ``rejected_ticks``.
+    Writes ``candles`` and ``rejected_ticks`` by day. A day that gets rows is replaced as a whole,
+    and all other days stay as they are.
     """
     out_dir = output_folder(spark, out_dir)
     feed = read_table(spark, data_dir, "ticks")

@@ -15,7 +15,7 @@ from tickloom.sources import exports
 from tickloom.sources.archive import Archive
 from tickloom.sources.batches import BatchTable
 from tickloom.sources.schemas import PRICES, RUN
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.tables import output_folder, write_by_run, write_table
 
 # The indicators of the common strategies, which a joint frame always has columns for.
@@ -50,6 +50,7 @@ class CurveStore:
         return curves.select("run_id", "row_no", "start", *equity.CURVE_COLUMNS)
 
 
+@scratch_scope()
 def joint_frame(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, short_ratio: float = 0.0
 ) -> DataFrame:
@@ -85,6 +86,7 @@ def joint_frame_days(
     )
 
 
+@scratch_scope()
 def joint_frame_append(
     spark: SparkSession,
     data_dir: str,
@@ -129,6 +131,7 @@ def trade_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.trade_markers(equity.archived_frame(Archive.read(spark, data_dir)))
 
 
+@scratch_scope()
 def chart_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The points of each run's four panels. Writes ``series``, for ``read_run`` to fetch one."""
     frame = equity.archived_frame(Archive.read(spark, data_dir))

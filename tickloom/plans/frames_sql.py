@@ -1,4 +1,4 @@
-"""The candle-by-candle jobs on the archive as plain DuckDB SQL over views named after the tables."""
+"""The joint-frame jobs as plain DuckDB SQL over views named after the tables."""
 
 _CANDLES = "(SELECT DISTINCT * FROM result_candles)"
 TRADES = "(SELECT DISTINCT * FROM result_trades)"

@@ -10,7 +10,7 @@ from tickloom.learning import direction, forecast, regimes, volatility
 from tickloom.operators.advice import advise_blocks
 from tickloom.operators.candles import is_usable, market_history, market_series, usable_candles
 from tickloom.sources.schemas import CANDLE_VALUES, MARKET
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.tables import output_folder, read_table, write_table
 from tickloom.strategies import StrategyRegistry
 
@@ -46,6 +46,7 @@ def learned_direction_strategy(
     )
 
 
+@scratch_scope()
 def learned_return_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -63,7 +64,7 @@ def learned_volatility_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_regime_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each market's days sorted into four regimes. Writes their scaling and centres to ``model``."""
+    """Each market's days in four regimes. Writes their scaling and centres to ``model``."""
     days = materialize(regimes.trading_days(usable_candles(read_table(spark, data_dir, "candles"))))
     model = regimes.fit_regimes(days)
     write_table(model.as_table(spark), f"{output_folder(spark, out_dir)}/model")

@@ -24,7 +24,7 @@ def report_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's final balance and its profit in money, in percent, per year and over the market."""
+    """Each run's final balance and profit: in money, in percent, per year and over the market."""
     return reports.archived_profit_report(Archive.read(spark, data_dir)).select(
         "run_id",
         "startBalance",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.operators import advice, calls, candles, indicators, macd
 from tickloom.operators.requests import is_accepted
 from tickloom.sources.schemas import MARKET
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.tables import output_folder, read_table, write_table
 from tickloom.strategies import Confirmed, StrategyRegistry, default_registry
 
@@ -46,6 +46,7 @@ def multi_timeframe_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.confirmed_by_daily_trend(hours, candles.market_series(hours))
 
 
+@scratch_scope()
 def candle_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5
 ) -> DataFrame:

@@ -164,8 +164,11 @@ def _is_complete(document: Column) -> Column:
 
 
 def _readings(documents: DataFrame) -> DataFrame:
-    """One row per update. ``indicators`` maps every field to its number, if it is one, and
-    ``nested`` holds the JSON text of the other values."""
+    """One row per update, with its indicators and its own keys as fields.
+
+    ``indicators`` maps every field to its number, if it is one. ``nested`` holds the JSON text of
+    the other values.
+    """
 
     def entries(fields: str) -> Column:
         texts = F.transform_values(fields, lambda _, value: F.to_json(value))
@@ -177,9 +180,9 @@ def _readings(documents: DataFrame) -> DataFrame:
     # Reversed, so that the first of a name is the one that counts: an indicator before an own key.
     fields = F.reverse(F.concat(entries("own"), entries("update.indicators")))
     once_each = F.filter("fields", lambda f, i: F.array_position("fields.key", f["key"]) == i + 1)
-    own_keys = F.coalesce("update_keys", F.array())
+    own_keys = F.coalesce("update_keys", F.array()).alias("own")
     return (
-        documents.select("run_id", F.col("document.stratUpdates").alias("update"), own_keys.alias("own"))
+        documents.select("run_id", F.col("document.stratUpdates").alias("update"), own_keys)
         .select("run_id", F.posexplode(F.arrays_zip("update", "own")).alias("update_idx", "pair"))
         .select("run_id", "update_idx", "pair.*")
         .withColumn("fields", fields)

@@ -11,14 +11,14 @@ from tickloom.functions.times import epoch_seconds
 from tickloom.sources.archive import Archive
 from tickloom.sources.schemas import PRICES, PRICE_FIELDS, RUN
 
-# Each section's fields after run_id, and the one that dates a record.
+# Each section's fields after run_id, and below the one that dates its records.
 SECTION_FIELDS = {
     "stratCandles": f"start bigint, {PRICE_FIELDS}",
     "stratUpdates": "date bigint, indicators map<string, double>",
     "trades": "trade_seq bigint, date bigint, action string, amount double, balance double",
     "roundtrips": "entryAt bigint, exitAt bigint, entryBalance double, exitBalance double",
 }
-TIME_FIELDS = ("start", "date", "entryAt")
+TIME_FIELDS = dict(zip(SECTION_FIELDS, ("start", "date", "date", "entryAt")))
 ALL_SECTIONS = tuple(SECTION_FIELDS)
 
 
@@ -71,26 +71,27 @@ def export_archive(
 
 def read_section(spark: SparkSession, path: str, section: str) -> DataFrame:
     """One section of an export. Candle fields that were left out are null."""
-    records = _read(spark, path, SECTION_FIELDS[section])
+    schema = f"run_id bigint, {SECTION_FIELDS[section]}, section string"
+    records = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
     return records.where(F.col("section") == section).drop("section")
 
 
 def export_contents(runs: DataFrame, path: str, sections: Sequence[str]) -> DataFrame:
     """What the files hold: the number and period of the records per run and section."""
-    time = F.coalesce(*TIME_FIELDS)
+    times = [
+        read_section(runs.sparkSession, path, section).select(
+            "run_id", F.lit(section).alias("section"), F.col(TIME_FIELDS[section]).alias("time")
+        )
+        for section in sections
+    ]
     found = (
-        _read(runs.sparkSession, path, ", ".join(f"{name} bigint" for name in TIME_FIELDS))
+        reduce(DataFrame.unionByName, times)
         .groupBy("run_id", "section")
         .agg(
             F.count("*").alias("records"),
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
         )
     )
     expected = runs.select("run_id", F.explode(F.lit(list(sections))).alias("section"))
     return expected.join(found, ["run_id", "section"], "left").fillna(0, ["records"])
-
-
-def _read(spark: SparkSession, path: str, fields: str) -> DataFrame:
-    schema = f"run_id bigint, {fields}, section string"
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)

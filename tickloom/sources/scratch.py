@@ -20,26 +20,27 @@ _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty shared folder that lasts until the application or the scope ends."""
+    """Make a new, empty shared folder that lasts until the application ends."""
     path = f"{_shared_root(spark)}/tickloom-{uuid4().hex}"
     folder = Location(spark, path)
     folder.make_folder()
     folder.remove_at_exit()
-    if (made := _scope.get()) is not None:
-        made.append(folder)
     return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them without their lineage."""
-    path = scratch_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    if (made := _scope.get()) is not None:
+        made.append(Location(spark, path))
     rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release the scratch folders made inside the block as soon as it ends."""
+    """Release the tables materialized in a block, or in a decorated function, when it ends."""
     made: list[Location] = []
     token = _scope.set(made)
     try:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.partitions import lookup
 from tickloom.operators import folds, macd
-from tickloom.operators.advice import advice_where, advise, trailing_windows
+from tickloom.operators.advice import advise, trailing_windows
 from tickloom.operators.candles import is_usable, of_markets
 from tickloom.operators.ranking import last_rows
 from tickloom.operators.requests import DEFAULTS
@@ -35,7 +35,7 @@ ADVICE = f"""
     extras string"""
 AVERAGES = f"""
     {MARKET_FIELDS}, bar_no bigint, close double, short_lead double, long_lead double,
-    hist double"""
+    hist double, last_not_above bigint, last_not_below bigint"""
 READINGS = f"""
     {MARKET_FIELDS}, start timestamp_ntz, macd double, signal double, hist double, advice string"""
 
@@ -93,7 +93,8 @@ def start_advice(
 ) -> Reader:
     """Append to ``advice`` what each strategy that ``runs`` names for a market says per candle."""
     advice, buffers = job.table("advice", ADVICE), job.state("buffers", BUFFERS)
-    named = runs.where(F.col("strategy").isin(list(registry))).select(*MARKET, "strategy").distinct()
+    requested = runs.select(*MARKET, "strategy").distinct()
+    named = requested.where(F.col("strategy").isin(list(registry)))
     memory = registry.longest_window
 
     def step(arrivals: Arrivals) -> None:
@@ -121,23 +122,19 @@ def start_macd(
     settings: macd.MacdSettings = macd.MacdSettings(),
     history_size: int = DEFAULTS["history_size"],
 ) -> Reader:
-    """Append each candle's MACD and the advice at a persistence of one to ``readings``."""
-    if settings.persistence != 1:
-        raise ValueError("streamed MACD advice supports a persistence of 1 only")
+    """Append each candle's MACD readings and advice to ``readings``."""
     readings, averages = job.table("readings", READINGS), job.state("averages", AVERAGES)
-    hist = F.col("hist")
-    advice = advice_where(hist > settings.up, hist < settings.down)
+    carried = (*macd.STATE, *macd.STREAK_STATE)
+    constants = {"settings": settings.as_column(), "history_size": F.lit(history_size)}
 
     def step(arrivals: Arrivals) -> None:
         known = averages.read(before=arrivals.number)
-        closes = arrivals.candles.select(
-            *MARKET, "start", "close", settings.as_column().alias("settings")
-        )
-        computed = macd.with_macd(closes, arrivals.series, known).select(
-            *[*MARKET, "start", *macd.STATE, "macd", "signal"],
-            F.when(F.col("bar_no") >= history_size, advice).alias("advice"),
-        )
-        written = readings.write(computed, arrivals.number).select(*known.columns)
+        states = known.select(*MARKET, F.struct(*carried).alias("state"))
+        closes = arrivals.candles.select(*MARKET, "start", "close").withColumns(constants)
+        advised = macd.advise_by_macd(
+            lookup(closes, states, MARKET, "left"), arrivals.series, F.col("state")
+        ).select(*MARKET, "start", "macd", "signal", "advice", *carried)
+        written = readings.write(advised, arrivals.number).select(*known.columns)
         averages.write(last_rows(known.unionByName(written), MARKET, "bar_no"), arrivals.number)
 
     _on_arrivals(job, candles, "readings", step)
@@ -174,10 +171,9 @@ def _on_arrivals(
             F.col("start").alias("last_start"),
             arrival.alias("seen_to"),
         )
-        totals = known.unionByName(counted).groupBy(*MARKET).agg(
-            *[F.sum(count).alias(count) for count in ("kept", "dropped")],
-            *[F.max(mark).alias(mark) for mark in ("last_start", "seen_to")],
-        )
+        sums = [F.sum(count).alias(count) for count in ("kept", "dropped")]
+        marks = [F.max(mark).alias(mark) for mark in ("last_start", "seen_to")]
+        totals = known.unionByName(counted).groupBy(*MARKET).agg(*sums, *marks)
         kept = judged.where(is_kept).select(*MARKET, "start", *CANDLE_VALUES)
         together(
             job.spark,

@@ -71,4 +71,8 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
-        self._queries.append(writer.trigger(**self._trigger).start())
+        try:
+            self._queries.append(writer.trigger(**self._trigger).start())
+        except Exception:
+            self.stop()
+            raise

@@ -34,7 +34,9 @@ def start_positions(job: StreamJob, advice_log: DataFrame, runs: DataFrame) -> R
     trades, positions = job.table("ledger", LEDGER), job.state("positions", POSITIONS)
     bought = F.col("lastAction") == ledger.BUY
     holding = F.when(bought, F.col("asset_held")).when(~bought, F.col("currency_held"))
-    state = F.struct("trades", "lastAction", "last_trade_at", "last_start", holding.alias("holding"))
+    state = F.struct(
+        "trades", "lastAction", "last_trade_at", "last_start", holding.alias("holding")
+    )
 
     def step(batch: DataFrame, number: int) -> None:
         known = positions.read(before=number)
@@ -70,7 +72,8 @@ def start_reports(job: StreamJob, responses: DataFrame) -> Reader:
         )
         known = reports.read(before=number)
         usable = documents.where(F.isnull("fault")).select(*known.columns)
-        current = known.unionByName(usable).groupBy("run_id").agg(
+        versions = known.unionByName(usable)
+        current = versions.groupBy("run_id").agg(
             F.max("response_id").alias("response_id"),
             F.sum("versions").alias("versions"),
             *[F.max_by(name, "response_id").alias(name) for name in REPORT_FIGURES],

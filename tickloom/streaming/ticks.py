@@ -40,7 +40,8 @@ ALERTS = f"""
     tick_id bigint, {MARKET_FIELDS}, ts timestamp_ntz, price double, peak_tick_id bigint,
     peak_price double, drawdown double"""
 PEAKS = f"""
-    {MARKET_FIELDS}, peak struct<price double, head_start interval day to second, flipped_id bigint>,
+    {MARKET_FIELDS},
+    peak struct<price double, head_start interval day to second, flipped_id bigint>,
     alerted boolean, seen_to struct<received_at timestamp_ntz, tick_id bigint>"""
 
 
@@ -75,10 +76,11 @@ def start_live_advice(job: StreamJob, ticks: DataFrame, strategy: Strategy, minu
         settings = {"strategy": F.lit("live"), "history_size": F.lit(0)}
         advised = advise(history.withColumns(settings), market_series(history), registry)
         fresh = advised.join(known, [*MARKET, "start"], "left_anti")
+        recent = last_rows(history, MARKET, "start", strategy.window_size)
         together(
             job.spark,
             lambda: advice.write(fresh.select(*MARKET, "start", "close", "advice"), number),
-            lambda: buffers.write(last_rows(history, MARKET, "start", strategy.window_size), number),
+            lambda: buffers.write(recent, number),
         )
 
     _set_aside(job, ticks)
@@ -86,7 +88,9 @@ def start_live_advice(job: StreamJob, ticks: DataFrame, strategy: Strategy, minu
     return advice.read
 
 
-def start_ranges(job: StreamJob, ticks: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> Reader:
+def start_ranges(
+    job: StreamJob, ticks: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES
+) -> Reader:
     """Keep the table ``ranges`` of each market's unbroken stretches of timely ticks current."""
     ranges = job.state("ranges", RANGES)
     max_gap = max_gap_minutes * MINUTE
