@@ -60,9 +60,10 @@ def test_estimates_hold_for_one_busy_market_spread_over_many_tasks(spark):
     )
     for row in screening.trade_value_quantiles(ticks).collect():
         assert_ranks(row, list(range(1, count + 1)), screening.TRADE_VALUE_QUANTILES, 0.005)
+    estimate = screening.feed_counts(ticks.coalesce(1)).first().ticks
+    assert math.isclose(estimate, count, rel_tol=0.05)
     for row in screening.feed_counts(ticks.union(ticks)).collect():
-        assert (row.deliveries, row.markets) == (2 * count, 1)
-        assert math.isclose(row.ticks, count, rel_tol=0.05)
+        assert (row.deliveries, row.ticks, row.markets) == (2 * count, estimate, 1)
 
 
 def test_feed_counts(spark, sample_dir):

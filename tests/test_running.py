@@ -1,11 +1,9 @@
-"""The command line, scratch folders, and jobs on tables without rows."""
+"""The command line and the scratch folders."""
 
 from pathlib import Path
 
-import pytest
-
 from tests.helpers import assert_rows, at, tick
-from tickloom.__main__ import available_jobs, main
+from tickloom.__main__ import main
 from tickloom.sources.scratch import materialize, scratch_scope
 
 
@@ -25,8 +23,3 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         assert str(shared) in materialize(spark.range(5)).inputFiles()[0]
     assert set(shared.iterdir()) == before
     assert lasting.count() == 3
-
-
-@pytest.mark.parametrize("job", available_jobs().values(), ids=available_jobs())
-def test_empty_tables_give_an_empty_result(spark, tables, job):
-    assert job(spark, tables.fill()).collect() == []

@@ -49,7 +49,7 @@ def fit_and_test(
         .where(F.col("example_no") >= 1)
         .drop("start", "close", "row_no")
     )
-    sizes = (
+    sizes = materialize(
         examples.groupBy(*keys)
         .count()
         .where(F.col("count") >= min_examples)

@@ -65,7 +65,7 @@ def attach_runs(rows: DataFrame, runs: DataFrame, *settings: str) -> DataFrame:
 
 def archive_series(archive: Archive) -> Series:
     """The order of an archived run's candles once its trades are attached."""
-    return Series.measure(archive.candles, RUN, "start", "trade_seq")
+    return Series.measure(archive.candles, RUN, "start").ordered_by("start", "trade_seq")
 
 
 def price_folds(state: Column | None = None) -> dict[str, folds.Fold]:

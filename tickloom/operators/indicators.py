@@ -13,6 +13,7 @@ from tickloom.operators.advice import advice_where
 from tickloom.operators.macd import MacdSettings
 from tickloom.operators.series import Series
 from tickloom.sources.schemas import RUN
+from tickloom.sources.scratch import materialize
 
 
 def rolling_statistics(candles: DataFrame, series: Series, size: int = 20) -> DataFrame:
@@ -78,7 +79,7 @@ def threshold_advice(
     """
     value = F.col(indicator)
     values = readings.select("run_id", "date", F.col("indicators")[indicator].alias(indicator))
-    runs = values.where(value.isNotNull()).select("run_id").distinct()
+    runs = materialize(values.where(value.isNotNull()).select("run_id").distinct())
     zoned = lookup(values, runs, RUN).withColumn(
         "zone", F.when(value > up, "up").when(value < down, "down").otherwise("flat")
     )

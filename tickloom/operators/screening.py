@@ -98,12 +98,18 @@ def feed_counts(ticks: DataFrame) -> DataFrame:
         .groupBy("exchange", "hour")
         .agg(
             F.sum("deliveries").alias("deliveries"),
-            F.hll_sketch_estimate(F.hll_union_agg("ticks")).alias("ticks"),
-            F.hll_sketch_estimate(F.hll_union_agg("markets")).alias("markets"),
+            _merged_estimate("ticks").alias("ticks"),
+            _merged_estimate("markets").alias("markets"),
         )
     )
 
 
+def _merged_estimate(sketches: str) -> Column:
+    """Merging a sketch with itself makes its estimate independent of the order of its input."""
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def _quantiles(value: Column, levels: Mapping[str, float]) -> list[Column]:
     estimates = F.percentile_approx(value, list(levels.values()), _QUANTILE_ACCURACY)
     return [estimates[index].alias(name) for index, name in enumerate(levels)]

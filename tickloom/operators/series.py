@@ -23,10 +23,11 @@ from tickloom.sources.scratch import materialize
 MAX_ROWS_SETTING = "spark.tickloom.series.maxRows"
 DEFAULT_MAX_ROWS = 100_000
 
-# Up to this many long series are singled out by name. With more, every series is cut.
+# Up to this many long series are singled out by name. If there are more, all other series are cut
+# as well, at a width of their own.
 MAX_NAMED_SERIES = 1_000
 
-# However unevenly a market trades, a block holds at most this stretch: 46,080 minute candles.
+# The widest block of time. It holds at most 46,080 minute candles.
 MAX_BLOCK_SECONDS = 32 * DAY
 
 BORROWED = "_borrowed_row_no"
@@ -43,38 +44,39 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     long: Column | None = None
-    block_width: int = MAX_BLOCK_SECONDS
+    block_width: Column | int = MAX_BLOCK_SECONDS
     timed: bool = True
     descending: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], *order: str) -> "Series":
-        """Find the long series and a block width that suits the densest of them.
+        """Find the long series, and a block width at which none of their blocks is too large.
 
-        This runs one small aggregation. The outcome only decides how work is shared out, never a
-        result, so the cheapest table with about the right counts will do, repeats and all.
+        This takes one small aggregation, and a few more if a series is long. The outcome only
+        decides how work is shared out, never a result, so the cheapest table with about the right
+        rows will do, repeats and all.
         """
         max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
         timed = isinstance(rows.schema[order[0]].dataType, TimestampNTZType)
-        series = cls(tuple(keys), order, timed=timed)
-        place = series._place().cast("double")
-        long = (
-            rows.groupBy(*keys)
-            .agg(F.count("*").alias("_rows"), (F.max(place) - F.min(place)).alias("_span"))
-            .where(F.col("_rows") > max_rows)
-            .select(*keys, (F.col("_span") / F.col("_rows")).alias("_pace"))
-            .orderBy("_pace")
-            .take(MAX_NAMED_SERIES + 1)
-        )
-        if not long:
+        widest = MAX_BLOCK_SECONDS if timed else 2**62
+        series = cls(tuple(keys), order, block_width=widest, timed=timed)
+
+        sizes = rows.groupBy(*keys).count().withColumn("_hash", F.xxhash64(*keys))
+        long = sizes.where(F.col("count") > max_rows).orderBy(F.desc("count"))
+        longest = long.take(MAX_NAMED_SERIES)
+        if not longest:
             return series
-        width = max(1, int(long[0]["_pace"] * max_rows / 2))
-        if timed:
-            width = min(width, MAX_BLOCK_SECONDS)
-        if len(long) > MAX_NAMED_SERIES:
-            return replace(series, long=F.lit(True), block_width=width)
-        named = [F.col(key).isin(sorted({row[key] for row in long})) for key in keys]
-        return replace(series, long=reduce(operator.and_, named), block_width=width)
+
+        # The names let a scan skip other series, and the hash rules out other mixes of them.
+        names = (F.col(key).isin(list({row[key] for row in longest})) for key in keys)
+        hashes = F.xxhash64(*keys).isin([row["_hash"] for row in longest])
+        is_named = reduce(operator.and_, names) & hashes
+        named = replace(series, long=is_named)._narrowed(rows.where(is_named), max_rows)
+        if len(longest) < MAX_NAMED_SERIES:
+            return named
+        others = replace(series, long=F.lit(True))._narrowed(rows.where(~is_named), max_rows)
+        width = F.when(is_named, named.block_width).otherwise(others.block_width)
+        return replace(others, block_width=width)
 
     def by(self, *keys: str) -> "Series":
         """The series divided further by more key columns."""
@@ -192,6 +194,23 @@ class Series:
         )
         return own.unionByName(borrowed.select(*own.columns))
 
+    def _narrowed(self, rows: DataFrame, max_rows: int) -> "Series":
+        """Narrow the blocks until the densest burst fits. Copies of a row do not count."""
+        place = self._place().cast("double")
+        distinct = F.approx_count_distinct(F.xxhash64(*self.order))
+        (pace,) = (
+            self.blocked(rows)
+            .groupBy(*self._partition())
+            .agg(distinct.alias("_rows"), (F.max(place) - F.min(place)).alias("_span"))
+            .where((F.col("_rows") > max_rows) & (F.col("_span") > 0))
+            .agg(F.min(F.col("_span") / F.col("_rows")))
+            .first()
+        )
+        if pace is None:
+            return self
+        narrower = replace(self, block_width=max(1, int(pace * max_rows / 4)))
+        return narrower._narrowed(rows, max_rows)
+
     def _carry_in(self, blocked: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """For each block of a long series, the folds over all blocks before it."""
         window = self._window()

@@ -7,7 +7,7 @@ from tickloom.operators import catalog, requests
 from tickloom.operators.candles import of_markets
 from tickloom.sources import responses
 from tickloom.sources.schemas import MARKET
-from tickloom.sources.scratch import scratch_scope
+from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.tables import output_folder, read_table, write_json, write_table, write_tables
 
 
@@ -17,6 +17,7 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.scanned_datasets(scans)
 
 
+@scratch_scope()
 def catalog_ranges_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -24,7 +25,7 @@ def catalog_ranges_load(
 
     Writes ``ranges`` and ``rejected_responses``.
     """
-    scans = responses.decode_scans(read_table(spark, data_dir, "responses"))
+    scans = materialize(responses.decode_scans(read_table(spark, data_dir, "responses")))
     ranges = catalog.flatten_ranges(responses.scanned_datasets(scans)).select(
         "response_id", "dataset_idx", "range_idx", *MARKET, "range_from", "range_to"
     )

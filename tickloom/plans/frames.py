@@ -77,7 +77,7 @@ def joint_frame_days(
     archive = Archive.read(spark, data_dir)
     in_view = equity.on_days(first_day, last_day)
     # Later candles, and runs without a candle in view, cannot affect the result.
-    active = archive.candles.where(in_view).select("run_id").distinct()
+    active = materialize(archive.candles.where(in_view).select("run_id").distinct())
     history = lookup(archive.candles.where(equity.through_day(last_day)), active, RUN)
     frame = equity.archived_frame(replace(archive, candles=history))
     events = ("action", "lastAction", "profit")

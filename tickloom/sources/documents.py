@@ -7,7 +7,13 @@ from tickloom.functions.columns import computed_once, only_if
 from tickloom.functions.json_text import decode, has_no_nulls, is_text
 from tickloom.functions.times import from_epoch, parse_report_time
 from tickloom.sources.archive import Archive
-from tickloom.sources.responses import BACKTEST_ENDPOINT, MARKET_SHAPE, market_names, of_endpoint
+from tickloom.sources.responses import (
+    BACKTEST_ENDPOINT,
+    MARKET_SHAPE,
+    market_names,
+    of_endpoint,
+    with_fault,
+)
 from tickloom.sources.schemas import PRICES, PRICE_FIELDS
 
 # A document's four list sections under the server's names, and what each is called here.
@@ -57,8 +63,8 @@ def decode_documents(responses: DataFrame) -> DataFrame:
     return (
         of_endpoint(responses, BACKTEST_ENDPOINT)
         .withColumn("document", computed_once(document))
-        .withColumns({"fault": fault, "update_keys": own_keys})
-        .withColumn("body", F.when(F.isnotnull("fault"), F.col("body")))
+        .withColumn("update_keys", own_keys)
+        .transform(with_fault, fault)
     )
 
 

@@ -31,6 +31,11 @@ def of_endpoint(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.where(F.col("endpoint") == endpoint).repartition("response_id")
 
 
+def with_fault(decoded: DataFrame, fault: Column) -> DataFrame:
+    """Add the ``fault``, and keep the raw ``body`` only where there is one."""
+    return decoded.withColumns({"fault": fault, "body": F.when(fault.isNotNull(), F.col("body"))})
+
+
 def rejected(decoded: DataFrame) -> DataFrame:
     """The responses that cannot be used, as they came, with their ``fault``."""
     return decoded.where(F.isnotnull("fault")).select(
@@ -53,7 +58,7 @@ def decode_scans(responses: DataFrame) -> DataFrame:
     return (
         of_endpoint(responses, SCAN_ENDPOINT)
         .withColumn("datasets", computed_once(datasets))
-        .withColumn("fault", _body_fault("datasets"))
+        .transform(with_fault, _body_fault("datasets"))
     )
 
 
@@ -77,8 +82,7 @@ def decode_candle_answers(responses: DataFrame) -> DataFrame:
         .withColumn("asked", computed_once(asked))
         .withColumn("candles", computed_once(only_if(decode("body", CANDLES_SHAPE), has_no_nulls)))
         .select("*", *market_names(F.col("asked.watch")))
-        .withColumn("fault", fault)
-        .withColumn("body", F.when(F.isnotnull("fault"), F.col("body")))
+        .transform(with_fault, fault)
         .drop("asked")
     )
 

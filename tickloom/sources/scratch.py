@@ -34,7 +34,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark)
     if (made := _scope.get()) is not None:
         made.append(Location(spark, path))
-    rows.write.mode("append").parquet(path)
+    # A row may hold a whole block or document, too large to wait for a hundred between size checks.
+    rows.write.mode("append").option("parquet.page.size.row.check.min", 1).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

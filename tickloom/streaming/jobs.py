@@ -1,6 +1,8 @@
 """Starting and stopping the streaming queries that make up one job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,22 +14,32 @@ from tickloom.sources.scratch import scratch_scope
 Reader = Callable[[], DataFrame]
 
 _POLL_SECONDS = 1
+_STARTING = Lock()
 
 
 class StreamJob:
     """Streaming queries whose tables and saved progress all lie under one folder.
 
     Starting the same job on the same folder resumes it. Without ``every`` the queries work off
-    what has arrived and end; with an interval such as ``"1 minute"`` they run until stopped.
+    what has arrived and end; with an interval such as ``"1 minute"`` they run until stopped. A
+    batch is shuffled into ``partitions``, by default one per core, because each partition of a
+    state store costs files in every batch, however little it holds.
 
     Order-dependent state is kept in tables (see :meth:`each_batch`) rather than in Spark's keyed
     state store, which would give all rows of a busy market in a batch to one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        every: str | None = None,
+        partitions: int | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._partitions = partitions or spark.sparkContext.defaultParallelism
         self._queries: list[StreamingQuery] = []
 
     def append(self, stream: DataFrame, name: str) -> Reader:
@@ -72,7 +84,21 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
         try:
-            self._queries.append(writer.trigger(**self._trigger).start())
+            with _shuffle_partitions(self.spark, self._partitions):
+                self._queries.append(writer.trigger(**self._trigger).start())
         except Exception:
             self.stop()
             raise
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so this need only hold that long."""
+    setting = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
