@@ -7,7 +7,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import join_lists, split_lists
@@ -16,7 +16,7 @@ from tickloom.strategies import HOLD, LONG, SHORT, Advice
 from tickloom.strategies.builtin import CLOSE, ArrayStrategy
 
 WINDOW_SIZE = 10
-FEATURE_COUNT = 6
+FEATURES = ("third_last", "second_last", "last", "mean", "last_direction", "flat_share")
 LONG_ABOVE = 0.55
 SHORT_BELOW = 0.45
 
@@ -30,7 +30,7 @@ _PRIOR_EXAMPLES = 20.0
 
 
 def window_features(closes: np.ndarray) -> np.ndarray:
-    """Scale-free features of each row of closes, so that one model fits every market.
+    """The scale-free ``FEATURES`` of each row of closes, so that one model fits every market.
 
     They are the last three returns and the mean return, in units of the window's typical return,
     the direction of the last move, and the share of moves that were flat.
@@ -56,12 +56,10 @@ class DirectionStrategy(ArrayStrategy):
         self.weights = np.array(weights)
         self.rise_share = rise_share
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        log_odds = (features * self.weights).sum(axis=1) + self.intercept
-        return 1 / (1 + np.exp(-np.clip(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
-
     def advise_many(self, windows: np.ndarray) -> list[Advice]:
-        p_up = self.probabilities(window_features(windows[:, -WINDOW_SIZE:, CLOSE]))
+        features = window_features(windows[:, -WINDOW_SIZE:, CLOSE])
+        log_odds = (features * self.weights).sum(axis=1) + self.intercept
+        p_up = 1 / (1 + np.exp(-np.clip(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
         words = np.select([p_up > LONG_ABOVE, p_up < SHORT_BELOW], [LONG, SHORT], HOLD)
         return [{"advice": word, "p_up": p} for word, p in zip(words.tolist(), p_up.tolist())]
 
@@ -75,73 +73,55 @@ class DirectionStrategy(ArrayStrategy):
         return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(path).first())
 
 
-def rows_before(cutoff: Column) -> Column:
-    """How many of a packed block's rows start before the cutoff."""
-    return F.size(F.filter("rows.start", lambda start: start < cutoff))
+def labelled_windows(blocks: DataFrame) -> DataFrame:
+    """One row per window that has a next candle: its ``FEATURES``, and if that candle rose.
 
-
-def train(blocks: DataFrame, cutoff: Column) -> DirectionStrategy:
-    """Fit on every window whose next candle starts before the cutoff.
-
-    ``blocks`` are candles packed with a lookback of ``WINDOW_SIZE``. Without both rises and other
-    moves to learn from, the model always predicts one half.
+    ``blocks`` are candles packed with a lookback of ``WINDOW_SIZE``, so each candle is the next
+    one of a full window in exactly one block. ``start`` is that of the window's last candle.
     """
+    features = ", ".join(f"{name} double" for name in FEATURES)
 
-    @F.arrow_udf("array<struct<label double, features array<double>>>")
-    def examples(closes: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
+    @F.arrow_udf(f"array<struct<{features}, label double>>")
+    def describe(closes: pa.Array) -> pa.Array:
         tables = []
-        for block in zip(split_lists(closes), firsts.to_pylist(), ends.to_pylist()):
-            features, rises = _labelled(*block)
-            offsets = np.arange(len(rises) + 1, dtype=np.int32) * FEATURE_COUNT
-            listed = pa.ListArray.from_arrays(offsets, features.ravel())
-            tables.append({"label": rises.astype(float), "features": listed})
+        for block in split_lists(closes):
+            spans = sliding_window_view(block, WINDOW_SIZE + 1)
+            rose = (spans[:, -1] > spans[:, -2]).astype(float)
+            tables.append(dict(zip(FEATURES, window_features(spans[:, :-1]).T), label=rose))
         return join_lists(tables)
 
-    end = rows_before(cutoff)
-    closes = F.slice("rows.close", 1, end)
-    first = F.greatest("borrowed", F.lit(WINDOW_SIZE)).cast("int")
-    early = blocks.select(closes.alias("closes"), first.alias("first")).where(
-        F.size("closes") > F.col("first")
-    )
-    rises = F.filter("closes", lambda c, i: (i >= F.col("first")) & (c > F.get("closes", i - 1)))
-    windows, risen = early.agg(
-        F.sum(F.size("closes") - F.col("first")), F.sum(F.size(rises))
-    ).first()
-    if not windows or risen in (0, windows):
-        return DirectionStrategy(0.0, [0.0] * FEATURE_COUNT, risen / windows if windows else None)
-    training = early.select(F.inline(examples("closes", "first", F.size("closes"))))
-    learner = LogisticRegression(regParam=_PRIOR_EXAMPLES / windows, tol=1e-5)
-    model = learner.fit(training.withColumn("features", array_to_vector("features")))
-    return DirectionStrategy(model.intercept, model.coefficients.toArray(), risen / windows)
-
-
-def holdout_report(blocks: DataFrame, cutoff: Column, strategy: DirectionStrategy) -> DataFrame:
-    """The ``log_loss`` on labelled windows that end from the cutoff on, beside the baseline's."""
-
-    @F.arrow_udf("struct<windows bigint, rises bigint, loss double>")
-    def losses(closes: pa.Array, firsts: pa.Array) -> pa.Array:
-        totals = []
-        for block, first in zip(split_lists(closes), firsts.to_pylist()):
-            features, rises = _labelled(block, first, len(block))
-            p_up = strategy.probabilities(features)
-            loss = -np.log(np.where(rises, p_up, 1 - p_up)).sum()
-            totals.append({"windows": len(rises), "rises": rises.sum(), "loss": loss})
-        return pa.array(totals)
-
-    first = F.greatest("borrowed", F.lit(WINDOW_SIZE), rows_before(cutoff) + 1)
-    windows, rises = F.sum("totals.windows"), F.sum("totals.rises")
-    share = F.lit(strategy.rise_share).cast("double")
-    baseline = -(rises * F.log(share) + (windows - rises) * F.log(1 - share))
-    return blocks.select(losses("rows.close", first).alias("totals")).agg(
-        windows.alias("windows"),
-        F.try_divide(F.sum("totals.loss"), windows).alias("log_loss"),
-        F.try_divide(baseline, windows).alias("baseline_log_loss"),
+    count = F.size("rows") - WINDOW_SIZE
+    return (
+        blocks.where(count > 0)
+        .select(
+            F.slice("rows.start", WINDOW_SIZE, count).alias("start"),
+            F.slice("rows.start", WINDOW_SIZE + 1, count).alias("next_start"),
+            describe("rows.close").alias("example"),
+        )
+        .select(F.inline(F.arrays_zip("start", "next_start", "example")))
+        .select("start", "next_start", "example.*")
     )
 
 
-def _labelled(closes: np.ndarray, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each of ``closes[first:end]``, the features of the window before it and if it rose."""
-    if end <= first:
-        return np.empty((0, FEATURE_COUNT)), np.empty(0, dtype=bool)
-    spans = sliding_window_view(closes[first - WINDOW_SIZE : end], WINDOW_SIZE + 1)
-    return window_features(spans[:, :-1]), spans[:, -1] > spans[:, -2]
+def train(examples: DataFrame) -> DirectionStrategy:
+    """Fit on labelled windows. Without both labels, the model always predicts one half."""
+    count, rise_share = examples.agg(F.count("*"), F.avg("label")).first()
+    if rise_share in (None, 0, 1):
+        return DirectionStrategy(0.0, [0.0] * len(FEATURES), rise_share)
+    learner = LogisticRegression(regParam=_PRIOR_EXAMPLES / count, tol=1e-5)
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*FEATURES))))
+    return DirectionStrategy(model.intercept, model.coefficients.toArray(), rise_share)
+
+
+def holdout_report(examples: DataFrame, strategy: DirectionStrategy) -> DataFrame:
+    """The model's ``log_loss`` on labelled windows, beside that of always predicting one share."""
+    terms = (F.col(name) * weight for name, weight in zip(FEATURES, strategy.weights.tolist()))
+    forecasts = {
+        "log_loss": 1 / (1 + F.exp(-sum(terms, F.lit(strategy.intercept)))),
+        "baseline_log_loss": F.lit(strategy.rise_share).cast("double"),
+    }
+    losses = [
+        F.avg(-F.log(F.when(F.col("label") == 1, p_up).otherwise(1 - p_up))).alias(name)
+        for name, p_up in forecasts.items()
+    ]
+    return examples.agg(F.count("*").alias("windows"), *losses)

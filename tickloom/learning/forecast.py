@@ -102,7 +102,10 @@ def monthly_models(examples: DataFrame, min_examples: int = 20) -> DataFrame:
         .where(train_rows >= min_examples)
     )
     return _solve(history).select(
-        *["run_id", "month_end", train_rows.cast("long").alias("train_rows"), *COEFFICIENTS],
+        "run_id",
+        "month_end",
+        train_rows.cast("long").alias("train_rows"),
+        *COEFFICIENTS,
         F.sqrt(squares / train_rows).alias("typical_return"),
     )
 

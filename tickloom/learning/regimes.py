@@ -90,15 +90,18 @@ def fit_regimes(days: DataFrame, groups: int = 4) -> Regimes:
         return model
     model = replace(model, centres=_starting_centres(days, model, groups))
 
-    earlier = None
+    settled = None
     for _ in range(_MAX_STEPS):
-        moved = F.lit(True) if earlier is None else model.regime() != earlier.regime()
+        moved = F.lit(True) if settled is None else model.regime() != settled.regime()
         members = days.groupBy(model.regime()).agg(*map(F.avg, model.scaled()), F.count_if(moved))
-        summary = np.array([row[1:] for row in members.collect()])
-        if earlier is not None and summary[:, -1].sum() <= _SETTLED_SHARE * count:
-            return earlier
-        earlier, model = model, replace(model, centres=_by_swing(summary[:, :-1]))
-    return model
+        table = np.array(members.collect())
+        if table[:, -1].sum() <= _SETTLED_SHARE * count:
+            break
+        # Renumber the groups by their mean swing, then move each centre to its group's mean.
+        table = table[np.lexsort(table[:, 1:-1].T)]
+        settled = replace(model, centres=model.centres[table[:, 0].astype(int)])
+        model = replace(model, centres=table[:, 1:-1])
+    return settled
 
 
 def _starting_centres(days: DataFrame, model: Regimes, groups: int) -> np.ndarray:
@@ -111,7 +114,7 @@ def _starting_centres(days: DataFrame, model: Regimes, groups: int) -> np.ndarra
         points, weights, variances = table[:, len(cells) : -2], table[:, -2], table[:, -1]
         spread, centres = _best_restart(points, weights, groups)
         if weights @ variances <= _HIDDEN_SHARE * spread or len(table) > _MAX_CELLS_TO_DIVIDE:
-            return _by_swing(centres)
+            return centres
         cells_per_unit *= 4
 
 
@@ -136,7 +139,3 @@ def _best_restart(points: np.ndarray, weights: np.ndarray, groups: int) -> tuple
         return weights @ distances(centres).min(axis=1), centres
 
     return min((restart() for _ in range(_RESTARTS)), key=lambda outcome: outcome[0])
-
-
-def _by_swing(centres: np.ndarray) -> np.ndarray:
-    return centres[np.lexsort(centres.T)]

@@ -41,7 +41,8 @@ def advise_blocks(blocks: DataFrame, registry: StrategyRegistry) -> DataFrame:
         return join_lists(list(map(_score_block, strategies, candles, *counts)))
 
     warming_up = F.col("history_size") - F.col("skipped") - 1
-    return unpack(blocks, score("strategy", "rows", "skipped", F.greatest("borrowed", warming_up)))
+    scores = score("strategy", "rows", "skipped", F.greatest("borrowed", warming_up))
+    return unpack(blocks.withColumn("scores", scores), "scores")
 
 
 def trailing_windows(bars: DataFrame, series: Series, size: int) -> DataFrame:

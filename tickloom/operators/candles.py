@@ -139,7 +139,7 @@ def fill_gaps(bars: DataFrame, series: Series, minutes: int, max_gap_minutes: in
     )
 
 
-def judge_candles(candles: DataFrame) -> DataFrame:
+def grade_candles(candles: DataFrame) -> DataFrame:
     """Each distinct candle with its number of ``copies`` and its ``verdict``: its first fault."""
     body_top, body_bottom = F.greatest("open", "close"), F.least("open", "close")
     verdict = (
@@ -153,9 +153,9 @@ def judge_candles(candles: DataFrame) -> DataFrame:
     return distinct.withColumn("verdict", verdict)
 
 
-def verdict_counts(judged: DataFrame) -> DataFrame:
-    """Per market, how many rows there were, how many were repeats, and how the rest was judged."""
-    return judged.groupBy(*MARKET).agg(
+def verdict_counts(graded: DataFrame) -> DataFrame:
+    """Per market, how many rows there were, how many were repeats, and how the rest was graded."""
+    return graded.groupBy(*MARKET).agg(
         F.sum("copies").alias("total"),
         F.sum(F.col("copies") - 1).alias("repeats"),
         *[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS],

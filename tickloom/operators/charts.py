@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import percent_label
 
+# The titles of the panels, from top to bottom.
 MARKET_PANEL = "market"
 MONTHLY_PANEL = "Profit per month"
 RELATIVE_PANEL = "relative profit"

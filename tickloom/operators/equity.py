@@ -23,8 +23,18 @@ CANDLE_KEY = ["run_id", "start"]
 CURVE_COLUMNS = ("currentBalance", "marketP", "stratP", "marketDrawdown", "stratDrawdown")
 EVENT_COLUMNS = ("trade_seq", "action", "amount", "balance", "entryBalance", "exitBalance")
 DERIVED_COLUMNS = (
-    *("lastAction", "lastAmount", "lastBalance", "profit", "currentBalance"),
-    *("marketP", "stratP", "marketMax", "stratMax", "marketDrawdown", "stratDrawdown", "date"),
+    "lastAction",
+    "lastAmount",
+    "lastBalance",
+    "profit",
+    "currentBalance",
+    "marketP",
+    "stratP",
+    "marketMax",
+    "stratMax",
+    "marketDrawdown",
+    "stratDrawdown",
+    "date",
 )
 
 # What must be known of a run's last row in order to extend its curve.
@@ -208,7 +218,11 @@ def profit_by_short_ratio(archive: Archive, short_ratios: tuple[float, ...]) ->
     )
     ratio = F.col("short_ratio")
     return totals.withColumn("short_ratio", F.explode(F.lit(list(short_ratios)))).select(
-        *["run_id", "short_ratio", "row_no", "start", "lastAction"],
+        "run_id",
+        "short_ratio",
+        "row_no",
+        "start",
+        "lastAction",
         position_profit(ratio).alias("profit"),
         (F.col("all_long") * (1 - ratio) + F.col("all_short") * ratio).alias("cumulative_profit"),
     )

@@ -43,9 +43,10 @@ def points_within(
         .withColumn("_cell", F.explode(F.sequence(cell(lower), cell(upper))))
         .drop("earliest", "latest")
     )
+    # Pairs can far outnumber either side, so broadcasting one could leave them all to a few tasks.
     return (
         points.withColumn("_cell", cell(time))
-        .join(cells, ["_cell", *keys])
+        .join(cells.hint("shuffle_hash"), ["_cell", *keys])
         .where(F.col(time).between(F.col(bounds[0]), F.col(bounds[1])))
         .drop("_cell")
     )

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import decayed_sums, join_lists, split_lists
-from tickloom.functions.columns import only_if
 from tickloom.functions.json_text import decode
 from tickloom.operators import folds
 from tickloom.operators.advice import advice_where
@@ -29,10 +28,15 @@ STRATEGY_NAME = "MACD"
 STATE = ("bar_no", "close", "short_lead", "long_lead", "hist")
 STREAK_STATE = ("last_not_above", "last_not_below")
 
-_SPANS = ("short", "long", "signal")
 _PARAMS = """struct<
     short bigint, long bigint, signal bigint,
     thresholds struct<down double, up double, persistence bigint>>"""
+_READINGS = """array<struct<
+    bar_no bigint, short_lead double, long_lead double, hist double,
+    last_not_above bigint, last_not_below bigint>>"""
+
+# The values of STATE in that order, or None where a series begins.
+Opening = list[float] | None
 
 
 @dataclass(frozen=True)
@@ -54,67 +58,51 @@ class MacdSettings:
 def parse_settings(params: Column) -> Column:
     """The settings in a request's JSON ``params``; null unless all are present and usable."""
 
-    def is_usable(parsed: Column) -> Column:
-        limits = parsed["thresholds"]
-        usable = limits["down"].isNotNull() & limits["up"].isNotNull()
-        for count in (*(parsed[span] for span in _SPANS), limits["persistence"]):
-            usable &= count >= 1
-        return usable
-
-    def flatten(parsed: Column) -> Column:
-        spans = [parsed[name].alias(name) for name in _SPANS]
-        limits = [parsed["thresholds"][name].alias(name) for name in ("down", "up", "persistence")]
-        return F.when(parsed.isNotNull(), F.struct(*spans, *limits))
+    def if_usable(parsed: Column) -> Column:
+        fields = {name: parsed[name] for name in ("short", "long", "signal")}
+        fields |= {name: parsed["thresholds"][name] for name in ("down", "up", "persistence")}
+        usable = fields["down"].isNotNull() & fields["up"].isNotNull()
+        for count in ("short", "long", "signal", "persistence"):
+            usable &= fields[count] >= 1
+        return F.when(usable, F.struct(*[value.alias(name) for name, value in fields.items()]))
 
-    return F.transform(F.array(only_if(decode(params, _PARAMS), is_usable)), flatten)[0]
+    return F.transform(F.array(decode(params, _PARAMS)), if_usable)[0]
 
 
-def with_macd(bars: DataFrame, series: Series, state: Column | None = None) -> DataFrame:
-    """Add ``ema_short``, ``ema_long``, ``macd``, ``signal`` and the ``STATE`` columns to each bar.
+def with_macd(bars: DataFrame, series: Series) -> DataFrame:
+    """Add ``ema_short``, ``ema_long``, ``macd``, ``signal`` and ``hist`` to each bar.
 
     ``bars`` has ``close`` and a ``settings`` struct. Columns other than candle values must be
-    constant within a series. Repeated bars count once. ``state`` continues a series from a struct
-    of its last ``STATE`` columns.
+    constant within a series. Repeated bars count once.
     """
-    blocks = series.pack(bars, [name for name in CANDLE_VALUES if name in bars.columns])
-    spans = F.array(*[F.col("settings")[span].cast("double") for span in _SPANS])
-    opening = _no_opening()
-    if state is not None:
-        opening = F.when(state.isNotNull(), F.array(*[state[name] for name in STATE]))
-    if series.long is not None:
-        carried = materialize(_block_openings(blocks.where(series.long), series, spans, opening))
-        blocks = blocks.join(carried, [*series.keys, series.block], "left")
-        opening = F.coalesce("_carried", opening)
-    macd = F.col("long_lead") - F.col("short_lead")
-    readings = unpack(blocks, _readings("rows.close", spans, opening)).withColumns(
-        {
-            "ema_short": F.col("close") - F.col("short_lead"),
-            "ema_long": F.col("close") - F.col("long_lead"),
-            "macd": macd,
-            "signal": macd - F.col("hist"),
-        }
-    )
-    return series.unblocked_like(bars, readings.drop("_carried"))
+    return _per_bar(_block_readings(bars, series, None), series).drop(*STREAK_STATE)
 
 
 def advise_by_macd(bars: DataFrame, series: Series, state: Column | None = None) -> DataFrame:
     """:func:`with_macd`, plus ``advice`` once the histogram has stayed beyond a threshold.
 
-    Advice is null before bar ``history_size``, though those bars count towards a streak. A
-    ``state`` must also have the ``STREAK_STATE`` columns, which this adds.
+    Advice is null before bar ``history_size``, though those bars count towards a streak. The
+    result has the ``STATE`` and ``STREAK_STATE`` columns, and ``state`` continues a series from a
+    struct of its last ones.
     """
-    settings, hist, bar_no = F.col("settings"), F.col("hist"), F.col("bar_no")
-    beyond = dict(zip(STREAK_STATE, (hist > settings["up"], hist < settings["down"])))
-    breaks = {
-        name: folds.highest(F.when(is_beyond, 0).otherwise(bar_no)).resume(state, name)
-        for name, is_beyond in beyond.items()
-    }
-    readings = series.running(with_macd(bars, series, state), **breaks)
-    advice = advice_where(*[bar_no - F.col(name) >= settings["persistence"] for name in breaks])
-    return readings.withColumn("advice", F.when(bar_no >= F.col("history_size"), advice))
+    ending, bar_no = F.element_at("readings", -1), F.col("bar_no")
+    blocks = series.running(
+        _block_readings(bars, series, state).withColumn("start", F.col("rows")[0]["start"]),
+        **{
+            f"earlier_{mark}": folds.highest(ending[mark]).before().resume(state, mark)
+            for mark in STREAK_STATE
+        },
+    )
+    lasted = [bar_no - F.col(mark) >= F.col("settings.persistence") for mark in STREAK_STATE]
+    return (
+        _per_bar(blocks.drop("start"), series)
+        .withColumns({mark: F.greatest(mark, f"earlier_{mark}") for mark in STREAK_STATE})
+        .withColumn("advice", F.when(bar_no >= F.col("history_size"), advice_where(*lasted)))
+        .drop(*[f"earlier_{mark}" for mark in STREAK_STATE])
+    )
 
 
-def lead_over_average(moves: np.ndarray, span: np.ndarray | float, lead: float = 0.0) -> np.ndarray:
+def lead_over_average(moves: np.ndarray, span: np.ndarray | int, lead: float = 0.0) -> np.ndarray:
     """How far a value is above its average after each of its ``moves``, given its lead before."""
     decay = _decay(span)
     pushes = decay * moves
@@ -122,70 +110,98 @@ def lead_over_average(moves: np.ndarray, span: np.ndarray | float, lead: float =
     return decayed_sums(pushes, decay)
 
 
-def _decay(span: np.ndarray | float) -> np.ndarray | float:
-    return 1 - 2 / (span + 1)
+def _block_readings(bars: DataFrame, series: Series, state: Column | None) -> DataFrame:
+    blocks = series.pack(bars, [name for name in CANDLE_VALUES if name in bars.columns])
+    opening = _no_opening()
+    if state is not None:
+        opening = F.when(state.isNotNull(), F.array(*[state[name] for name in STATE]))
+    if series.long is not None:
+        carried = materialize(_block_openings(blocks.where(series.long), series, opening))
+        blocks = blocks.join(carried, [*series.keys, series.block], "left")
+        opening = F.coalesce("carried", opening)
+    return blocks.withColumn("readings", _readings(opening)).drop("carried")
 
 
-def _advance(closes: np.ndarray, spans: np.ndarray, state: list | None) -> dict[str, np.ndarray]:
-    """The state after each close, going on from ``state`` or beginning a series."""
-    bars, close, short_lead, long_lead, hist = state or (0, closes[0], 0.0, 0.0, 0.0)
-    moves = np.diff(closes, prepend=close)
-    short_leads = lead_over_average(moves, spans[0], short_lead)
-    long_leads = lead_over_average(moves, spans[1], long_lead)
-    macd_moves = np.diff(long_leads - short_leads, prepend=long_lead - short_lead)
-    return {
-        "bar_no": int(bars) + np.arange(1, len(closes) + 1),
-        "short_lead": short_leads,
-        "long_lead": long_leads,
-        "hist": lead_over_average(macd_moves, spans[2], hist),
+def _per_bar(blocks: DataFrame, series: Series) -> DataFrame:
+    macd = F.col("long_lead") - F.col("short_lead")
+    lines = {
+        "ema_short": F.col("close") - F.col("short_lead"),
+        "ema_long": F.col("close") - F.col("long_lead"),
+        "macd": macd,
+        "signal": macd - F.col("hist"),
     }
+    return unpack(blocks, "readings").withColumns(lines).drop(series.block)
 
 
-def _readings(closes: str, spans: Column, opening: Column) -> Column:
-    @F.arrow_udf("array<struct<bar_no bigint, short_lead double, long_lead double, hist double>>")
-    def advance(closes: pa.Array, spans: pa.Array, states: pa.Array) -> pa.Array:
-        blocks = map(_advance, split_lists(closes), split_lists(spans), states.to_pylist())
-        return join_lists(list(blocks))
+def _no_opening() -> Column:
+    return F.lit(None).cast("array<double>")
 
-    return advance(closes, spans, opening)
 
+def _readings(opening: Column) -> Column:
+    @F.arrow_udf(_READINGS)
+    def advance(closes: pa.Array, settings: pa.Array, openings: pa.Array) -> pa.Array:
+        chosen = [MacdSettings(**values) for values in settings.to_pylist()]
+        return join_lists(list(map(_advance, split_lists(closes), chosen, openings.to_pylist())))
 
-def _no_opening() -> Column:
-    return F.lit(None).cast("array<double>")
+    return advance("rows.close", "settings", opening)
 
 
-def _block_openings(blocks: DataFrame, series: Series, spans: Column, opening: Column) -> DataFrame:
+def _block_openings(blocks: DataFrame, series: Series, opening: Column) -> DataFrame:
     """The state before each block, from how each block would end if the series began with it."""
-    ending = F.element_at(_readings("rows.close", spans, _no_opening()), -1)
-    summaries = blocks.withColumn("ending", ending).select(
-        *series.keys,
-        opening.alias("opening"),
-        spans.alias("spans"),
-        F.struct(
-            F.col(series.block).alias("block"),
-            F.col("rows")[0]["close"].alias("first_close"),
-            F.element_at("rows", -1)["close"].alias("close"),
-            "ending.*",
-        ).alias("summary"),
-    )
 
     @F.arrow_udf("array<array<double>>")
-    def chain(summaries: pa.Array, spans: pa.Array, states: pa.Array) -> pa.Array:
+    def chain(summaries: pa.Array, settings: pa.Array, openings: pa.Array) -> pa.Array:
+        chosen = [MacdSettings(**values) for values in settings.to_pylist()]
         endings = split_lists(summaries, ["first_close", *STATE])
-        openings = map(_chain, endings, split_lists(spans), states.to_pylist())
-        return pa.array(list(openings), pa.list_(pa.list_(pa.float64())))
-
-    openings = F.arrays_zip(F.col("summaries.block"), chain("summaries", "spans", "opening"))
+        chained = map(_chain, endings, chosen, openings.to_pylist())
+        return pa.array(list(chained), pa.list_(pa.list_(pa.float64())))
+
+    summary = F.struct(
+        F.col(series.block).alias("block"),
+        F.col("rows")[0]["close"].alias("first_close"),
+        F.element_at("rows", -1)["close"].alias("close"),
+        "ending.*",
+    )
+    openings = F.arrays_zip(F.col("summaries.block"), chain("summaries", "settings", "opening"))
     return (
-        summaries.groupBy(*series.keys, "opening", "spans")
+        blocks.withColumn("ending", F.element_at(_readings(_no_opening()), -1))
+        .select(*series.keys, "settings", opening.alias("opening"), summary.alias("summary"))
+        .groupBy(*series.keys, "settings", "opening")
         .agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
-        .select(*series.keys, F.inline(openings).alias(series.block, "_carried"))
+        .select(*series.keys, F.inline(openings).alias(series.block, "carried"))
     )
 
 
-def _chain(endings: np.ndarray, spans: np.ndarray, state: list | None) -> list[list | None]:
-    """Add to each block's own ending what is left of the state before it."""
-    short, long, signal = _decay(spans)
+def _decay(span: np.ndarray | int) -> np.ndarray | float:
+    return 1 - 2 / (span + 1)
+
+
+def _advance(closes: np.ndarray, settings: MacdSettings, state: Opening) -> dict[str, np.ndarray]:
+    """The readings after each close. The streak marks look no further back than the block."""
+    bars, close, short_lead, long_lead, hist = state or (0, closes[0], 0.0, 0.0, 0.0)
+    bar_no = int(bars) + np.arange(1, len(closes) + 1)
+    moves = np.diff(closes, prepend=close)
+    short_leads = lead_over_average(moves, settings.short, short_lead)
+    long_leads = lead_over_average(moves, settings.long, long_lead)
+    macd_moves = np.diff(long_leads - short_leads, prepend=long_lead - short_lead)
+    hists = lead_over_average(macd_moves, settings.signal, hist)
+    return {
+        "bar_no": bar_no,
+        "short_lead": short_leads,
+        "long_lead": long_leads,
+        "hist": hists,
+        "last_not_above": np.maximum.accumulate(np.where(hists > settings.up, 0, bar_no)),
+        "last_not_below": np.maximum.accumulate(np.where(hists < settings.down, 0, bar_no)),
+    }
+
+
+def _chain(endings: np.ndarray, settings: MacdSettings, state: Opening) -> list[Opening]:
+    """Add to each block's own ending what is left of the state before it.
+
+    ``fade`` is what one bar without a move makes of the two leads and the histogram. The jump
+    between two blocks, which neither has seen, adds to both leads.
+    """
+    short, long, signal = map(_decay, (settings.short, settings.long, settings.signal))
     fade = np.array(
         [[short, 0, 0], [0, long, 0], [signal * (1 - short), signal * (long - 1), signal]]
     )

@@ -13,9 +13,24 @@ SECONDS_PER_YEAR = 365.2425 * DAY
 
 # The fields of a performance report, in the order in which users know them.
 REPORT_COLUMNS = (
-    *("startTime", "endTime", "timespan", "market", "balance", "profit", "relativeProfit"),
-    *("yearlyProfit", "relativeYearlyProfit", "startPrice", "report_start_price", "endPrice"),
-    *("trades", "startBalance", "exposure", "sharpe", "downside", "alpha"),
+    "startTime",
+    "endTime",
+    "timespan",
+    "market",
+    "balance",
+    "profit",
+    "relativeProfit",
+    "yearlyProfit",
+    "relativeYearlyProfit",
+    "startPrice",
+    "report_start_price",
+    "endPrice",
+    "trades",
+    "startBalance",
+    "exposure",
+    "sharpe",
+    "downside",
+    "alpha",
 )
 
 

@@ -2,12 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import join_lists, split_lists
 from tickloom.functions.numbers import percent_change
-from tickloom.functions.partitions import lookup
+from tickloom.functions.partitions import lookup, spread
 from tickloom.operators import folds
 from tickloom.operators.intervals import points_within, time_extents
 from tickloom.operators.ledger import BUY, SELL, run_series
@@ -15,6 +15,7 @@ from tickloom.operators.ranking import exact_median
 from tickloom.operators.series import Series
 from tickloom.sources.archive import Archive
 from tickloom.sources.schemas import RUN
+from tickloom.sources.scratch import materialize
 
 # A run with more trips than this is resampled in random strata of about this size.
 STRATUM_TRIPS = 4_096
@@ -58,8 +59,15 @@ def trip_statistics(archive: Archive) -> DataFrame:
         F.max("losses").alias("longest_losing_streak"),
     )
     return totals.join(exact_median(trips, "run_id", "return"), "run_id").select(
-        *["run_id", "trips", "wins", "losses", F.col("median").alias("median_return")],
-        *["best_return", "worst_return", "profit_factor", "longest_losing_streak"],
+        "run_id",
+        "trips",
+        "wins",
+        "losses",
+        F.col("median").alias("median_return"),
+        "best_return",
+        "worst_return",
+        "profit_factor",
+        "longest_losing_streak",
     )
 
 
@@ -140,24 +148,9 @@ def bootstrap_mean_return(
     and index sorted returns, so neither row order nor a retried task changes them.
     """
     tail = round(resamples * (1 - confidence) / 2)
-    ranks = {"lower": tail, "upper": resamples - 1 - tail}
-
-    @F.arrow_udf("array<struct<draw bigint, total double>>")
-    def resample(returns: pa.Array, seeds: pa.Array, alone: pa.Array) -> pa.Array:
-        strata = []
-        for values, seed, whole in zip(split_lists(returns), seeds.to_pylist(), alone.to_pylist()):
-            picks = np.random.default_rng(abs(seed)).integers(
-                len(values), size=(resamples, len(values)), dtype=np.int32
-            )
-            draws, totals = np.arange(resamples), values[picks].sum(axis=1)
-            if whole:
-                draws = np.array(list(ranks.values()))
-                totals = np.sort(totals)[draws]
-            strata.append({"draw": draws, "total": totals})
-        return join_lists(strata)
-
+    ranks = [tail, resamples - 1 - tail]
     priced = priced_trips(trips)
-    runs = (
+    runs = materialize(
         priced.groupBy("run_id")
         .agg(
             F.count("*").alias("trips"),
@@ -168,23 +161,40 @@ def bootstrap_mean_return(
         .where(F.col("trips") >= min_trips)
         .withColumn("strata", F.ceil(F.col("trips") / stratum_trips))
     )
-    is_whole = F.col("strata") == 1
     totals = (
         lookup(priced, runs.select("run_id", "strata"), RUN)
-        .groupBy("run_id", "strata", F.pmod(F.xxhash64("entry_at"), "strata").alias("stratum"))
+        .withColumn("stratum", F.pmod(F.xxhash64("entry_at"), "strata"))
+        .transform(spread, "run_id", "stratum")
+        .groupBy("run_id", "strata", "stratum")
         .agg(F.sort_array(F.collect_list("return")).alias("returns"))
-        .select("run_id", F.inline(resample("returns", F.xxhash64("run_id", "stratum"), is_whole)))
+        .select("run_id", F.inline(_resampled_totals(resamples, ranks)))
         .groupBy("run_id", "draw")
         .agg(F.sum("total").alias("total"))
         .groupBy("run_id")
         .agg(F.sort_array(F.collect_list("total")).alias("totals"))
     )
-    # A run of one stratum has sent only the two totals that bound its interval.
-    bounds = [
-        F.col("totals")[F.when(is_whole, position).otherwise(rank)] / F.col("trips")
-        for position, rank in enumerate(ranks.values())
-    ]
+
+    def bound(side: int) -> Column:
+        total = F.col("totals")[F.when(F.col("strata") == 1, side).otherwise(ranks[side])]
+        return F.greatest("worst", F.least("best", total / F.col("trips")))
+
     return runs.join(totals, "run_id").select(
-        *["run_id", "trips", "mean_return"],
-        *[F.greatest("worst", F.least("best", b)).alias(name) for name, b in zip(ranks, bounds)],
+        "run_id", "trips", "mean_return", bound(0).alias("lower"), bound(1).alias("upper")
     )
+
+
+def _resampled_totals(resamples: int, ranks: list[int]) -> Column:
+    """A stratum's summed returns per draw. A run's only stratum gives just the two at ``ranks``."""
+
+    @F.arrow_udf("array<struct<draw bigint, total double>>")
+    def resample(returns: pa.Array, seeds: pa.Array, strata: pa.Array) -> pa.Array:
+        tables = []
+        for values, seed, count in zip(split_lists(returns), seeds.to_pylist(), strata.to_pylist()):
+            drawn = np.random.default_rng(abs(seed)).choice(values, (resamples, len(values)))
+            totals = drawn.sum(axis=1)
+            if count == 1:
+                totals = np.sort(totals)[ranks]
+            tables.append({"draw": np.arange(len(totals)), "total": totals})
+        return join_lists(tables)
+
+    return resample("returns", F.xxhash64("run_id", "stratum"), "strata")

@@ -36,8 +36,15 @@ def best_markets_by_month(candles: DataFrame, count: int = 10) -> DataFrame:
     )
     order = [F.round("marketProfit", 9).desc(), F.asc("exchange"), F.asc("asset")]
     return top(months, ["currency", "month_end"], order, count).select(
-        *["currency", "month_end", "rank", "exchange", "asset"],
-        *["candles", "fclose", "lclose", "marketProfit"],
+        "currency",
+        "month_end",
+        "rank",
+        "exchange",
+        "asset",
+        "candles",
+        "fclose",
+        "lclose",
+        "marketProfit",
     )
 
 

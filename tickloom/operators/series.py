@@ -27,8 +27,8 @@ DEFAULT_MAX_ROWS = 100_000
 # as well, at a width of their own.
 MAX_NAMED_SERIES = 1_000
 
-# The widest block of time. It holds at most 46,080 minute candles.
-MAX_BLOCK_SECONDS = 32 * DAY
+# The widest block of time. It holds at most 23,040 minute candles.
+MAX_BLOCK_SECONDS = 16 * DAY
 
 BORROWED = "_borrowed_row_no"
 
@@ -240,10 +240,8 @@ class Series:
         return blocks.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def unpack(blocks: DataFrame, computed: Column) -> DataFrame:
-    """Undo :meth:`Series.pack`, adding the fields of ``computed``: one record per packed row."""
-    constants = [name for name in blocks.columns if name not in ("rows", "borrowed", "skipped")]
-    pairs = F.arrays_zip("rows", "_computed")
-    own = F.slice(pairs, F.col("borrowed").cast("int") + 1, F.size("rows"))
-    flat = blocks.withColumn("_computed", computed).select(*constants, F.inline(own))
-    return flat.select(*constants, "rows.*", "_computed.*")
+def unpack(blocks: DataFrame, computed: str) -> DataFrame:
+    """Undo :meth:`Series.pack`, adding the fields of a column with one record per packed row."""
+    constants = blocks.drop("rows", "borrowed", "skipped", computed).columns
+    own = F.slice(F.arrays_zip("rows", computed), F.col("borrowed").cast("int") + 1, F.size("rows"))
+    return blocks.select(*constants, F.inline(own)).select(*constants, "rows.*", f"{computed}.*")

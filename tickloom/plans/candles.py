@@ -56,9 +56,9 @@ def candle_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes each distinct candle to ``candles`` under its verdict: ``verdict=valid`` is the clean
     store, and the other folders are the quarantine.
     """
-    judged = candles.judge_candles(read_table(spark, data_dir, "candles"))
+    graded = candles.grade_candles(read_table(spark, data_dir, "candles"))
     path = f"{output_folder(spark, out_dir)}/candles"
-    return candles.verdict_counts(write_table(judged, path, ["verdict"]))
+    return candles.verdict_counts(write_table(graded, path, ["verdict"]))
 
 
 @scratch_scope()

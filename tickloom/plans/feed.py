@@ -51,7 +51,7 @@ def signal_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_trade_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual and the large trade value per market, to judge whether orders could be filled."""
+    """The usual and the large trade value per market, to see whether orders could be filled."""
     return screening.trade_value_quantiles(read_table(spark, data_dir, "ticks"))
 
 

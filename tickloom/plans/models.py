@@ -31,13 +31,19 @@ def learned_direction_strategy(
     usable = stored.where(is_usable()).drop("stored_at")
     blocks = materialize(market_series(stored).pack(usable, CANDLE_VALUES, direction.WINDOW_SIZE))
 
-    direction.train(blocks, cutoff).save(spark, f"{out_dir}/model")
-    strategy = direction.DirectionStrategy.load(spark, f"{out_dir}/model")
-    later = blocks.where(F.element_at("rows.start", -1) >= cutoff)
-    write_table(direction.holdout_report(later, cutoff, strategy), f"{out_dir}/holdout_report")
+    with scratch_scope():
+        examples = materialize(direction.labelled_windows(blocks))
+        trained = direction.train(examples.where(F.col("next_start") < cutoff))
+        trained.save(spark, f"{out_dir}/model")
+        strategy = direction.DirectionStrategy.load(spark, f"{out_dir}/model")
+        report = direction.holdout_report(examples.where(F.col("start") >= cutoff), strategy)
+        write_table(report, f"{out_dir}/holdout_report")
 
-    first_scored = F.col("skipped") + direction.rows_before(cutoff) + 1
-    named = later.withColumns({"strategy": F.lit("direction"), "history_size": first_scored})
+    # The candles before the cutoff serve as warm-up, and so get no advice.
+    warm_up = F.col("skipped") + F.size(F.filter("rows.start", lambda start: start < cutoff))
+    named = blocks.where(F.element_at("rows.start", -1) >= cutoff).withColumns(
+        {"strategy": F.lit("direction"), "history_size": warm_up + 1}
+    )
     p_up = F.get_json_object("extras", "$.p_up").cast("double")
     return (
         advise_blocks(named, StrategyRegistry(direction=strategy))

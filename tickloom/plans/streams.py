@@ -4,11 +4,9 @@ Run again on the same ``out_dir``, a job resumes where it stopped. To follow liv
 give the functions of :mod:`tickloom.streaming` a stream from ``read_feed``.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.tables import output_folder, read_table, together
+from tickloom.sources.tables import output_folder, read_table
 from tickloom.strategies import Checksum, Strategy, StrategyRegistry, default_registry
 from tickloom.streaming import candles, runs, ticks
 from tickloom.streaming.feeds import replay
@@ -20,7 +18,7 @@ def stream_candles(
 ) -> DataFrame:
     """Finished candles from the live trade feed."""
     job = StreamJob(spark, output_folder(spark, out_dir))
-    feed = replay(spark, data_dir, "ticks", job.folder, mark_end=True)
+    [feed] = replay(spark, data_dir, job.folder, "ticks", mark_end=True)
     return _finish(job, ticks.start_candles(job, feed, minutes))
 
 
@@ -33,14 +31,15 @@ def live_advice(
 ) -> DataFrame:
     """From the live trade feed to finished candles to a strategy's advice on each."""
     job = StreamJob(spark, output_folder(spark, out_dir))
-    feed = replay(spark, data_dir, "ticks", job.folder, mark_end=True)
+    [feed] = replay(spark, data_dir, job.folder, "ticks", mark_end=True)
     return _finish(job, ticks.start_live_advice(job, feed, strategy, minutes))
 
 
 def stream_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The catalog of recorded ranges, kept current from the live trade feed."""
     job = StreamJob(spark, output_folder(spark, out_dir))
-    return _finish(job, ticks.start_ranges(job, replay(spark, data_dir, "ticks", job.folder)))
+    [feed] = replay(spark, data_dir, job.folder, "ticks")
+    return _finish(job, ticks.start_ranges(job, feed))
 
 
 def stream_drawdown_alerts(
@@ -48,7 +47,7 @@ def stream_drawdown_alerts(
 ) -> DataFrame:
     """An alert whenever a market's live price falls three percent below its running peak."""
     job = StreamJob(spark, output_folder(spark, out_dir))
-    feed = replay(spark, data_dir, "ticks", job.folder)
+    [feed] = replay(spark, data_dir, job.folder, "ticks")
     return _finish(job, ticks.start_drawdown_alerts(job, feed))
 
 
@@ -57,7 +56,7 @@ def stream_window_state(
 ) -> DataFrame:
     """Each market's candle counts and last candles, after emitting every full window."""
     job = StreamJob(spark, output_folder(spark, out_dir))
-    feed = replay(spark, data_dir, "candles", job.folder)
+    [feed] = replay(spark, data_dir, job.folder, "candles")
     return _finish(job, candles.start_windows(job, feed, size))
 
 
@@ -69,7 +68,7 @@ def stream_advice(
 ) -> DataFrame:
     """Advice on every arriving candle, from the strategies that requests name for its market."""
     job = StreamJob(spark, output_folder(spark, out_dir))
-    feed = replay(spark, data_dir, "candles", job.folder)
+    [feed] = replay(spark, data_dir, job.folder, "candles")
     requests = read_table(spark, data_dir, "runs")
     advice = candles.start_advice(job, feed, requests, registry or default_registry())
     return _finish(job, advice).drop("extras")
@@ -78,13 +77,14 @@ def stream_advice(
 def stream_macd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The MACD indicator and its advice, kept up to date as candles arrive."""
     job = StreamJob(spark, output_folder(spark, out_dir))
-    return _finish(job, candles.start_macd(job, replay(spark, data_dir, "candles", job.folder)))
+    [feed] = replay(spark, data_dir, job.folder, "candles")
+    return _finish(job, candles.start_macd(job, feed))
 
 
 def stream_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every live run's position and holdings, kept current as its advice arrives."""
     job = StreamJob(spark, output_folder(spark, out_dir))
-    feed = replay(spark, data_dir, "advice_log", job.folder)
+    [feed] = replay(spark, data_dir, job.folder, "advice_log")
     return _finish(job, runs.start_positions(job, feed, read_table(spark, data_dir, "runs")))
 
 
@@ -93,15 +93,16 @@ def stream_result_reports(
 ) -> DataFrame:
     """The newest report of every run, loaded as the backtest documents land."""
     job = StreamJob(spark, output_folder(spark, out_dir))
-    return _finish(job, runs.start_reports(job, replay(spark, data_dir, "responses", job.folder)))
+    [feed] = replay(spark, data_dir, job.folder, "responses")
+    return _finish(job, runs.start_reports(job, feed))
 
 
 def stream_joint_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running backtests' candles joined with their indicators and trades as all three arrive."""
     job = StreamJob(spark, output_folder(spark, out_dir))
     tables = ("result_candles", "result_indicators", "result_trades")
-    replays = [partial(replay, spark, data_dir, name, job.folder, mark_end=True) for name in tables]
-    return _finish(job, runs.start_joint_rows(job, *together(spark, *replays)))
+    feeds = replay(spark, data_dir, job.folder, *tables, mark_end=True)
+    return _finish(job, runs.start_joint_rows(job, *feeds))
 
 
 def _finish(job: StreamJob, result: Reader) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that turn the advice logged by live bots into trades, and judge it."""
+"""Jobs that turn the advice logged by live bots into trades, and assess it."""
 
 from collections.abc import Sequence
 

@@ -27,8 +27,19 @@ SECTIONS = {
 # The fields of a performance report as the server sends it.
 REPORT_TEXTS = ("startTime", "endTime", "timespan")
 REPORT_NUMBERS = (
-    *("market", "balance", "profit", "relativeProfit", "yearlyProfit", "relativeYearlyProfit"),
-    *("startPrice", "endPrice", "trades", "startBalance", "exposure", "sharpe", "downside"),
+    "market",
+    "balance",
+    "profit",
+    "relativeProfit",
+    "yearlyProfit",
+    "relativeYearlyProfit",
+    "startPrice",
+    "endPrice",
+    "trades",
+    "startBalance",
+    "exposure",
+    "sharpe",
+    "downside",
     "alpha",
 )
 
@@ -88,7 +99,9 @@ def load_summary(documents: DataFrame, newest: DataFrame) -> DataFrame:
         documents.withColumns(figures)
         .join(newest.withColumn("is_newest", F.lit(True)), "response_id", "left")
         .select(
-            *["response_id", "run_id", status.alias("status")],
+            "response_id",
+            "run_id",
+            status.alias("status"),
             *[F.when(is_newest, F.col(name)).alias(name) for name in figures],
         )
     )

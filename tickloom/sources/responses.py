@@ -100,8 +100,12 @@ def fetched_candles(answers: DataFrame) -> DataFrame:
         answers.where(F.isnull("fault"))
         .select("response_id", *MARKET, F.posexplode("candles").alias("position", "candle"))
         .select(
-            *[*MARKET, start.alias("start"), *[f"candle.{name}" for name in CANDLE_VALUES]],
-            *["response_id", "position", fault.alias("fault")],
+            *MARKET,
+            start.alias("start"),
+            *[f"candle.{name}" for name in CANDLE_VALUES],
+            "response_id",
+            "position",
+            fault.alias("fault"),
         )
     )
 

@@ -103,8 +103,12 @@ def start_advice(
         bars = lookup(history, named, MARKET).withColumn("history_size", F.lit(0))
         forgotten = F.greatest(F.col("kept_before") - memory, F.lit(0))
         advised = arrivals.new_only(advise(bars, arrivals.series.by("strategy"), registry)).select(
-            *[*MARKET, "strategy", "start"],
-            *[(F.col("bar_no") + forgotten).alias("candle_no"), "advice", "extras"],
+            *MARKET,
+            "strategy",
+            "start",
+            (F.col("bar_no") + forgotten).alias("candle_no"),
+            "advice",
+            "extras",
         )
         together(
             job.spark,
@@ -146,40 +150,46 @@ def _on_arrivals(
 ) -> Reader:
     """Hand each batch's kept candles to ``step``. Returns a reader of the markets' tallies."""
     tallies = job.state("tallies", TALLIES)
-    order = ARRIVAL_ORDER["candles"]
-    arrival, is_kept = F.struct(*order), F.col("is_kept")
 
     def admit(batch: DataFrame, number: int) -> None:
         known = tallies.read(before=number)
-        state = known.select(*MARKET, F.struct("last_start", "seen_to").alias("state"))
-        series = Series.measure(batch, MARKET, *order)
-        judged = materialize(
-            series.running(
-                lookup(batch.where(is_usable()), state, MARKET, "left"),
-                seen_to=folds.highest(arrival).before().resume(F.col("state"), "seen_to"),
-                newest=folds.highest("start").before().resume(F.col("state"), "last_start"),
-            )
-            # A row that is not beyond everything seen before is a copy.
-            .where(F.isnull("seen_to") | (arrival > F.col("seen_to")))
-            .withColumn("is_kept", F.isnull("newest") | (F.col("start") > F.col("newest")))
-            .select(*MARKET, *order, *CANDLE_VALUES, "is_kept")
-        )
-        counted = judged.select(
-            *MARKET,
-            is_kept.cast("long").alias("kept"),
-            (~is_kept).cast("long").alias("dropped"),
-            F.col("start").alias("last_start"),
-            arrival.alias("seen_to"),
-        )
-        sums = [F.sum(count).alias(count) for count in ("kept", "dropped")]
-        marks = [F.max(mark).alias(mark) for mark in ("last_start", "seen_to")]
-        totals = known.unionByName(counted).groupBy(*MARKET).agg(*sums, *marks)
-        kept = judged.where(is_kept).select(*MARKET, "start", *CANDLE_VALUES)
+        series = Series.measure(batch, MARKET, *ARRIVAL_ORDER["candles"])
+        unseen = materialize(_unseen_candles(batch, known, series))
+        kept = unseen.where("is_kept").select(*MARKET, "start", *CANDLE_VALUES)
         together(
             job.spark,
-            lambda: tallies.write(totals, number),
+            lambda: tallies.write(_updated_tallies(known, unseen), number),
             lambda: step(Arrivals(number, kept, series.ordered_by("start"), known)),
         )
 
     job.each_batch(candles, name, admit)
     return tallies.read
+
+
+def _unseen_candles(batch: DataFrame, tallies: DataFrame, by_arrival: Series) -> DataFrame:
+    """A batch's usable candles without copies and redeliveries, and whether each ``is_kept``."""
+    marks = tallies.select(*MARKET, "seen_to", F.struct("last_start").alias("state"))
+    unseen = lookup(batch.where(is_usable()), marks, MARKET, "left").where(
+        F.isnull("seen_to") | (F.struct(*by_arrival.order) > F.col("seen_to"))
+    )
+    linked = by_arrival.running(
+        unseen,
+        start_before=folds.latest("start").before(),
+        newest=folds.highest("start").before().resume(F.col("state"), "last_start"),
+    )
+    is_kept = F.isnull("newest") | (F.col("start") > F.col("newest"))
+    originals = linked.where(~F.equal_null("start", "start_before"))
+    return originals.select(*batch.columns, is_kept.alias("is_kept"))
+
+
+def _updated_tallies(tallies: DataFrame, unseen: DataFrame) -> DataFrame:
+    counted = unseen.select(
+        *MARKET,
+        F.col("is_kept").cast("long").alias("kept"),
+        (~F.col("is_kept")).cast("long").alias("dropped"),
+        F.col("start").alias("last_start"),
+        F.struct(*ARRIVAL_ORDER["candles"]).alias("seen_to"),
+    )
+    sums = [F.sum(count).alias(count) for count in ("kept", "dropped")]
+    marks = [F.max(mark).alias(mark) for mark in ("last_start", "seen_to")]
+    return tallies.unionByName(counted).groupBy(*MARKET).agg(*sums, *marks)

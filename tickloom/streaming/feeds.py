@@ -2,6 +2,7 @@
 
 import math
 import time
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from tickloom.functions.times import DAY, epoch_seconds, from_epoch, instant
 from tickloom.sources.folders import Location
 from tickloom.sources.schemas import SCHEMAS
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, together
 
 # The order in which each table's rows arrive.
 ARRIVAL_ORDER = {
@@ -80,13 +81,24 @@ def window_start() -> Column:
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, out_dir: str, mark_end: bool = False
-) -> DataFrame:
-    """Stream a recorded table in the order of its arrival, in two batches or more.
+    spark: SparkSession, data_dir: str, out_dir: str, *tables: str, mark_end: bool = False
+) -> list[DataFrame]:
+    """Stream recorded tables in the order of their arrival, in two batches or more.
 
-    The table is cut into files by arrival, once: a job that resumes finds the same files.
+    All tables take about as many batches as the largest, so that none runs far ahead.
     """
-    folder = f"{out_dir}/feeds/{table}"
+    folders = [f"{out_dir}/feeds/{table}" for table in tables]
+    landings = [partial(_land, spark, data_dir, *pair, mark_end) for pair in zip(tables, folders)]
+    files = together(spark, *landings)
+    batches = max(2, math.ceil(max(files) / spark.sparkContext.defaultParallelism))
+    return [
+        read_feed(spark, folder, table, math.ceil(count / batches))
+        for folder, table, count in zip(folders, tables, files)
+    ]
+
+
+def _land(spark: SparkSession, data_dir: str, table: str, folder: str, mark_end: bool) -> int:
+    """Cut a table into files by arrival and count them. A job that resumes finds the same files."""
     ready = Location(spark, f"{folder}/{_READY}")
     if not ready.exists():
         recorded = read_table(spark, data_dir, table)
@@ -99,8 +111,7 @@ def replay(
             end_marker(spark, table).write.mode("append").parquet(folder)
             _number_new_files(spark, folder, began)
         ready.touch()
-    half = math.ceil(len(Location(spark, f"{folder}/arrival-*").matches()) / 2)
-    return read_feed(spark, folder, table, min(half, spark.sparkContext.defaultParallelism))
+    return len(Location(spark, f"{folder}/arrival-*").matches())
 
 
 def _file_count(rows: int, cores: int) -> int:

@@ -118,8 +118,14 @@ def start_joint_rows(
         .where("has_candle")
         .withColumn("trade", F.explode_outer("trades"))
         .select(
-            *["run_id", "start", "trade.trade_seq", "close", "ind_hist"],
-            *["trade.action", "trade.amount", "trade.balance"],
+            "run_id",
+            "start",
+            "trade.trade_seq",
+            "close",
+            "ind_hist",
+            "trade.action",
+            "trade.amount",
+            "trade.balance",
         )
     )
     return job.append(joined, "joint_rows")

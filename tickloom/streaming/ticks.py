@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import change
 from tickloom.functions.partitions import lookup
-from tickloom.functions.times import MINUTE, bucket_start, instant
+from tickloom.functions.times import MINUTE, bucket_start
 from tickloom.operators import folds
 from tickloom.operators.advice import advise
 from tickloom.operators.candles import market_series
@@ -25,7 +26,6 @@ from tickloom.sources.tables import together
 from tickloom.strategies import Strategy, StrategyRegistry
 from tickloom.streaming.feeds import (
     ARRIVAL_ORDER,
-    END_OF_FEED,
     event_window,
     is_end_marker,
     window_start,
@@ -40,9 +40,8 @@ ALERTS = f"""
     tick_id bigint, {MARKET_FIELDS}, ts timestamp_ntz, price double, peak_tick_id bigint,
     peak_price double, drawdown double"""
 PEAKS = f"""
-    {MARKET_FIELDS},
-    peak struct<price double, head_start interval day to second, flipped_id bigint>,
-    alerted boolean, seen_to struct<received_at timestamp_ntz, tick_id bigint>"""
+    {MARKET_FIELDS}, peak_price double, peak_tick_id bigint, alerted boolean,
+    seen_to struct<received_at timestamp_ntz, tick_id bigint>"""
 
 
 def finished_candles(ticks: DataFrame, minutes: int) -> DataFrame:
@@ -118,38 +117,18 @@ def start_drawdown_alerts(job: StreamJob, ticks: DataFrame, floor: float = 0.97)
     Only the order of arrival counts, so late ticks are used too.
     """
     alerts, peaks = job.table("alerts", ALERTS), job.state("peaks", PEAKS)
-    order = ARRIVAL_ORDER["ticks"]
-    arrival = F.struct(*order)
-    # Of equal prices the earliest arrival must be the highest, so its order is turned around.
-    claim = F.struct(
-        "price",
-        (instant(END_OF_FEED) - F.col("received_at")).alias("head_start"),
-        F.bitwise_not("tick_id").alias("flipped_id"),
-    )
-    breach = F.when(F.col("price") < floor * F.col("peak.price"), F.struct(*order, "ts", "price"))
-    was_alerted = F.col("state.alerted") & (F.col("state.peak") == F.col("peak"))
 
     def step(batch: DataFrame, number: int) -> None:
         known = peaks.read(before=number)
-        state = known.select(*MARKET, F.struct("peak", "alerted", "seen_to").alias("state"))
-        unseen = lookup(batch.where(is_usable()), state, MARKET, "left").where(
-            F.isnull("state") | (arrival > F.col("state.seen_to"))
-        )
-        spells = materialize(
-            Series.measure(batch, MARKET, *order)
-            .running(unseen, peak=folds.highest(claim).resume(F.col("state"), "peak"))
-            .groupBy(*MARKET, "peak")
-            .agg(
-                F.min(breach).alias("breach"),
-                (F.count_if(was_alerted) > 0).alias("alerted"),
-                F.max(arrival).alias("seen_to"),
-            )
-        )
+        spells = materialize(_peak_spells(batch, known, floor))
         raised = spells.where(F.isnotnull("breach") & ~F.col("alerted")).select(
-            *["breach.tick_id", *MARKET, "breach.ts", "breach.price"],
-            F.bitwise_not("peak.flipped_id").alias("peak_tick_id"),
-            F.col("peak.price").alias("peak_price"),
-            (F.col("breach.price") / F.col("peak.price") - 1).alias("drawdown"),
+            "breach.tick_id",
+            *MARKET,
+            "breach.ts",
+            "breach.price",
+            "peak_tick_id",
+            "peak_price",
+            change("peak_price", "breach.price").alias("drawdown"),
         )
         settled = spells.withColumn("alerted", F.col("alerted") | F.isnotnull("breach"))
         current = last_rows(known.unionByName(settled.drop("breach")), MARKET, "seen_to")
@@ -161,6 +140,31 @@ def start_drawdown_alerts(job: StreamJob, ticks: DataFrame, floor: float = 0.97)
     return alerts.read
 
 
+def _peak_spells(ticks: DataFrame, peaks: DataFrame, floor: float) -> DataFrame:
+    """A ``PEAKS`` row for each peak that the unseen ticks fall under, with its first ``breach``."""
+    order = ARRIVAL_ORDER["ticks"]
+    arrival, peak = F.struct(*order), F.col("peak_price")
+    marks = peaks.select(*MARKET, "seen_to", F.struct("peak_price").alias("state"))
+    unseen = lookup(ticks.where(is_usable()), marks, MARKET, "left").where(
+        F.isnull("seen_to") | (arrival > F.col("seen_to"))
+    )
+    breach = F.when(F.col("price") < floor * peak, F.struct(*order, "ts", "price"))
+    return (
+        Series.measure(ticks, MARKET, *order)
+        .running(unseen, peak_price=folds.highest("price").resume(F.col("state"), "peak_price"))
+        .groupBy(*MARKET, peak)
+        .agg(
+            F.min(arrival).alias("first"),
+            F.min(breach).alias("breach"),
+            F.max(arrival).alias("seen_to"),
+        )
+        .join(peaks.drop("seen_to"), [*MARKET, "peak_price"], "left")
+        .withColumn("peak_tick_id", F.coalesce("peak_tick_id", "first.tick_id"))
+        .fillna(False, ["alerted"])
+        .drop("first")
+    )
+
+
 def _timely_once(ticks: DataFrame, wanted: Column) -> DataFrame:
     """The wanted, timely ticks without redeliveries. No timely tick falls behind the watermark."""
     timely = ticks.where((wanted & timing_fault().isNull()) | is_end_marker("ts"))
