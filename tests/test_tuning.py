@@ -3,22 +3,29 @@
 import math
 from datetime import timedelta
 from itertools import product
+from random import Random
 
 import pytest
 from pandas.tseries.offsets import MonthEnd
 
 from tests.awkward import Awkward
-from tests.helpers import assert_rows, market_histories
+from tests.helpers import assert_rows, candle, market_histories
 from tickloom.plans import tuning
 
 GRID = list(product((5, 10, 15), (21, 42), (5, 9)))
 
 
 @pytest.fixture(params=["sample", "odd"])
-def data_dir(request, sample_dir, tables) -> str:
+def data_dir(request, sample_dir, tables, cut_series) -> str:
+    """The odd rows are cut into blocks, and one market stays flat for several blocks at a time."""
     if request.param == "sample":
         return sample_dir
-    return tables.fill(candles=Awkward(seed=2).tables()["candles"])
+    cut_series(250)
+    random, close, long = Random(0), 100.0, []
+    for hour in range(4_000):
+        close *= math.exp(random.gauss(0, 0.01)) if hour % 500 < 250 else 1
+        long.append(candle(60 * hour, close, asset="LONG"))
+    return tables.fill(candles=[*Awkward(seed=2).tables()["candles"], *long])
 
 
 @pytest.fixture

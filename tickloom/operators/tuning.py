@@ -1,12 +1,14 @@
-"""Trying MACD settings on every market's hourly closes.
+"""Trying many MACD settings on every market.
 
-Spark reduces the minute candles to hours, which is nearly all of the work and is spread over
-every task. What is left of a market is bounded by the calendar and not by its share of the data:
-87,672 closes, about a megabyte, per decade. Each market's closes therefore travel as one array,
-and all settings are scored against it at once, without copying it per setting.
+A block of closes travels as one array, and all settings are scored against it at once, so the
+data is never copied per setting. A block of a long series depends on its past in two ways. The
+averages forget exponentially, so enough borrowed closes reproduce them to the last digit. The
+position is either cash or the asset, so the block is scored for both, and a small window over the
+blocks then picks the one that applies.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -20,14 +22,26 @@ from tickloom.functions.partitions import spread
 from tickloom.functions.times import month_end
 from tickloom.operators.macd import MacdSettings, lead_over_average
 from tickloom.operators.ranking import top
-from tickloom.sources.schemas import MARKET
+from tickloom.operators.series import Series
 
 Spans = tuple[int, int, int]
 
 SPANS = ("short", "long", "signal")
 DEFAULT_GRID: tuple[Spans, ...] = tuple(product((5, 10, 15), (21, 42), (5, 9)))
 
-_SPAN_FIELDS = "short int, long int, signal int"
+# After this many spans, less than 1e-19 of an average's starting value is left in it.
+_SPANS_TO_FORGET = 22
+
+# As many settings are scored at once as fit into an array of this size.
+_ARRAY_SIZE = 2**17
+
+# Growth is compared at this many decimals, so that rounding noise never picks a setting.
+_DECIMALS = 9
+
+_OUTCOMES = """array<struct<
+    short int, long int, signal int, period int, final_stance bigint,
+    trades_from_cash bigint, gain_from_cash double,
+    trades_from_asset bigint, gain_from_asset double>>"""
 
 
 @dataclass(frozen=True)
@@ -38,186 +52,180 @@ class TradingRule:
     band_percent: float = 0.025
     keep: float = 0.997
 
-    def follow(self, closes: np.ndarray, grid: Sequence[Spans]) -> tuple[np.ndarray, np.ndarray]:
-        """Per setting, the number of trades, and the logarithm of its worth at every close."""
-        short, long, signal = np.array(grid, dtype=float).T[:, :, np.newaxis]
-        moves = np.diff(closes, prepend=closes[0])
-        macd = lead_over_average(moves, long) - lead_over_average(moves, short)
-        hist = lead_over_average(np.diff(macd, prepend=0.0), signal)
+    def stances(
+        self, closes: np.ndarray, grid: np.ndarray, skipped: int, borrowed: int
+    ) -> np.ndarray:
+        """The block's last signal per setting and own close: 1 to buy, -1 to sell, 0 for none."""
+        spans, places = np.unique(grid[:, :2], return_inverse=True)
+        leads = lead_over_average(np.diff(closes, prepend=closes[0]), spans[:, np.newaxis])
+        macd = leads[places[:, 1]] - leads[places[:, 0]]
+        hist = lead_over_average(np.diff(macd, prepend=0.0), grid[:, 2:])[:, borrowed:]
 
-        bar_no = np.arange(1, len(closes) + 1)
+        bar_no = skipped + np.arange(borrowed, len(closes)) + 1
         due = np.where(bar_no >= self.history_size, bar_no, 0)
-        band = closes * (self.band_percent / 100)
+        band = closes[borrowed:] * (self.band_percent / 100)
         last_buy = np.maximum.accumulate(due * (hist > band), axis=1)
         last_sell = np.maximum.accumulate(due * (hist < -band), axis=1)
-        invested = last_buy > last_sell
-
-        traded = np.diff(invested, prepend=False)
-        gains = traded * np.log(self.keep)
-        gains[:, 1:] += invested[:, :-1] * np.log(closes[1:] / closes[:-1])
-        return traded.sum(axis=1), np.cumsum(gains, axis=1)
+        return np.sign(last_buy - last_sell)
 
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """Where a search for better spans begins, how far one move goes, and where it must stop."""
+    """The settings that a search may visit. A move goes to the next short or the next long span."""
 
+    shorts: range = range(2, 21, 2)
+    longs: range = range(5, 62, 4)
     start: Spans = (MacdSettings.short, MacdSettings.long, MacdSettings.signal)
-    short_step: int = 2
-    long_step: int = 4
-    min_short: int = 2
-    max_short: int = 20
-    max_long: int = 61
-
-    def neighbours(self, spans: Spans) -> list[Spans]:
-        """The allowed settings one move away, lowest spans first."""
-        short, long, signal = spans
-        moved = [(short + sign * self.short_step, long) for sign in (-1, 1)]
-        moved += [(short, long + sign * self.long_step) for sign in (-1, 1)]
-        return sorted(
-            (short, long, signal)
-            for short, long in moved
-            if self.min_short <= short <= self.max_short and short < long <= self.max_long
-        )
+
+    def settings(self) -> list[Spans]:
+        """All of them, lowest spans first."""
+        combinations = product(self.shorts, self.longs, self.start[2:])
+        return [spans for spans in combinations if spans[0] < spans[1]]
+
+    def climb(self, scores: dict[Spans, float]) -> tuple[Spans, int]:
+        """Move to the best neighbour while that is better. Returns the last stop and the moves."""
+        current, moves = self.start, 0
+        while True:
+            short, long, signal = current
+            around = [(short + sign * self.shorts.step, long, signal) for sign in (-1, 1)]
+            around += [(short, long + sign * self.longs.step, signal) for sign in (-1, 1)]
+            candidates = [current, *sorted(scores.keys() & around)]
+            best = max(candidates, key=lambda spans: round(scores[spans], _DECIMALS))
+            if best == current:
+                return current, moves
+            current, moves = best, moves + 1
 
 
 def sweep(
-    hours: DataFrame, grid: Sequence[Spans] = DEFAULT_GRID, rule: TradingRule = TradingRule()
+    closes: DataFrame,
+    series: Series,
+    grid: Sequence[Spans] = DEFAULT_GRID,
+    rule: TradingRule = TradingRule(),
 ) -> DataFrame:
-    """The number of ``trades`` and the final ``growth`` of every setting on every market."""
-
-    def score(closes: np.ndarray, _months: np.ndarray) -> dict[str, np.ndarray]:
-        trades, log_worth = rule.follow(closes, grid)
-        return {**_span_columns(grid), "trades": trades, "growth": np.exp(log_worth[:, -1])}
-
-    return _per_market(hours, score, f"{_SPAN_FIELDS}, trades bigint, growth double")
+    """The number of ``trades`` and the final ``growth`` of every setting on every series."""
+    scored = _trade(closes, series, grid, rule, period=F.lit(0))
+    return scored.select(*series.keys, *SPANS, "trades", F.exp("gain").alias("growth"))
 
 
-def monthly_growth(
-    hours: DataFrame, grid: Sequence[Spans] = DEFAULT_GRID, rule: TradingRule = TradingRule()
+def walk_forward(
+    closes: DataFrame,
+    series: Series,
+    grid: Sequence[Spans] = DEFAULT_GRID,
+    rule: TradingRule = TradingRule(),
 ) -> DataFrame:
-    """The ``growth`` of every setting in each month, trading on through the whole series."""
-
-    def score(closes: np.ndarray, months: np.ndarray) -> dict[str, np.ndarray]:
-        _, log_worth = rule.follow(closes, grid)
-        closes_month = np.append(months[1:] != months[:-1], True)
-        growth = np.exp(np.diff(log_worth[:, closes_month], prepend=0.0))
-        return {
-            **_span_columns(np.repeat(grid, closes_month.sum(), axis=0)),
-            "month_end": np.tile(months[closes_month], len(grid)),
-            "growth": growth.ravel(),
-        }
-
-    return _per_market(hours, score, f"{_SPAN_FIELDS}, month_end date, growth double")
-
-
-def walk_forward(months: DataFrame) -> DataFrame:
-    """For each month of :func:`monthly_growth`, how the best setting of the month before did."""
-    history = Window.partitionBy(*MARKET, *SPANS).orderBy("month_end")
-    follows_on = F.lag("month_end").over(history) == F.last_day(F.add_months("month_end", -1))
-    trials = months.withColumn("train_growth", F.when(follows_on, F.lag("growth").over(history)))
-    preference = [F.round("train_growth", 9).desc(), *map(F.asc, SPANS)]
-    chosen = top(trials.where(F.isnotnull("train_growth")), [*MARKET, "month_end"], preference, 1)
-    return chosen.select(
-        *MARKET, "month_end", *SPANS, "train_growth", F.col("growth").alias("test_growth")
-    )
-
+    """For each month, how the setting with the best growth in the month before did.
 
-def search(
-    hours: DataFrame, space: SearchSpace = SearchSpace(), rule: TradingRule = TradingRule()
-) -> DataFrame:
-    """Move each market to its best neighbouring setting for as long as that is an improvement."""
-
-    def climb(closes: np.ndarray, _months: np.ndarray) -> dict[str, np.ndarray]:
-        current, moves = space.start, 0
-        start_score = score = rule.follow(closes, [current])[1][0, -1]
-        while candidates := space.neighbours(current):
-            scores = rule.follow(closes, candidates)[1][:, -1]
-            best = scores.round(9).argmax()
-            if scores[best].round(9) <= score.round(9):
-                break
-            current, score, moves = candidates[best], scores[best], moves + 1
-        return {
-            **_span_columns([current]),
-            "moves": np.array([moves], dtype=np.int32),
-            "start_growth": np.exp([start_score]),
-            "growth": np.exp([score]),
-        }
-
-    fields = f"{_SPAN_FIELDS}, moves int, start_growth double, growth double"
-    return _per_market(hours, climb, fields).drop("signal")
-
-
-def hindsight_growth(hours: DataFrame, keep: float = TradingRule.keep) -> DataFrame:
-    """The log growth of the best possible trading plan per market, beside that of holding.
-
-    A stretch of closes is summed up by the best log gain for each way to enter and leave it: in
-    cash or in the asset. Two such summaries combine into one, so months are solved in parallel
-    and then chained.
+    Every setting trades on through the whole series; nothing restarts with a month.
     """
-    log_keep, log_close = F.log(F.lit(keep)), F.log("close")
-    one_close = _gains(F.lit(0.0), log_keep - log_close, log_keep + log_close, F.lit(0.0))
-    stretches = hours.select(
-        *MARKET,
-        "start",
-        F.lit(1).alias("closes"),
-        F.col("close").alias("first_close"),
-        F.col("close").alias("last_close"),
-        one_close.alias("gains"),
+    history = Window.partitionBy(*series.keys, *SPANS).orderBy("month_end")
+    follows_on = F.lag("month_end").over(history) == F.last_day(F.add_months("month_end", -1))
+    trials = (
+        _trade(closes, series, grid, rule, period=F.unix_date(month_end("start")))
+        .withColumn("month_end", F.date_from_unix_date("period"))
+        .withColumn("train_growth", F.when(follows_on, F.exp(F.lag("gain").over(history))))
+        .where(F.isnotnull("train_growth"))
     )
-    months = _chain_stretches(stretches, month_end("start"), *MARKET)
-    best = F.col("gains.cash_cash")
-    hold = F.log(keep * keep * F.col("last_close") / F.col("first_close"))
-    return _chain_stretches(months, *MARKET).select(
-        *MARKET,
-        "closes",
-        F.greatest(best, hold).alias("best_log_growth"),
-        hold.alias("hold_log_growth"),
+    preference = [F.round("train_growth", _DECIMALS).desc(), *map(F.asc, SPANS)]
+    return top(trials, [*series.keys, "month_end"], preference, 1).select(
+        *series.keys, "month_end", *SPANS, "train_growth", F.exp("gain").alias("test_growth")
     )
 
 
-def _per_market(
-    hours: DataFrame, kernel: Callable[[np.ndarray, np.ndarray], dict], fields: str
+def search(
+    closes: DataFrame,
+    series: Series,
+    space: SearchSpace = SearchSpace(),
+    rule: TradingRule = TradingRule(),
 ) -> DataFrame:
-    """The records that ``kernel`` makes of each market's closes and their months, in time order."""
+    """Where each series ends up by moving to better neighbouring settings, and in how many moves.
 
-    @F.arrow_udf(f"array<struct<{fields}>>")
-    def apply(closes: pa.Array, months: pa.Array) -> pa.Array:
-        return join_lists(list(map(kernel, split_lists(closes), split_lists(months))))
-
-    hour = F.struct("start", "close", month_end("start").alias("month_end"))
+    Scoring the whole space in one pass costs less than one pass over the data per move.
+    """
+    grid = space.settings()
+
+    @F.arrow_udf("struct<short int, long int, moves int, start_growth double, growth double>")
+    def climb(gains: pa.Array) -> pa.Array:
+        ends = []
+        for scores in (dict(zip(grid, row.tolist())) for row in split_lists(gains)):
+            best, moves = space.climb(scores)
+            before, after = math.exp(scores[space.start]), math.exp(scores[best])
+            ends.append(dict(zip(SPANS[:2], best), moves=moves, start_growth=before, growth=after))
+        return pa.array(ends)
+
+    in_grid_order = F.sort_array(F.collect_list(F.struct(*SPANS, "gain")))["gain"]
     return (
-        spread(hours, *MARKET)
-        .groupBy(*MARKET)
-        .agg(F.sort_array(F.collect_list(hour)).alias("hours"))
-        .select(*MARKET, F.inline(apply("hours.close", "hours.month_end")))
+        _trade(closes, series, grid, rule, period=F.lit(0))
+        .groupBy(*series.keys)
+        .agg(in_grid_order.alias("gains"))
+        .withColumn("end", climb("gains"))
+        .select(*series.keys, "end.*")
     )
 
 
-def _span_columns(grid: Sequence[Spans] | np.ndarray) -> dict[str, np.ndarray]:
-    return dict(zip(SPANS, np.array(grid, dtype=np.int32).T))
-
-
-def _gains(*values: Column) -> Column:
-    names = ("cash_cash", "cash_asset", "asset_cash", "asset_asset")
-    return F.struct(*[value.alias(name) for name, value in zip(names, values)])
-
-
-def _chain_stretches(stretches: DataFrame, *keys: Column | str) -> DataFrame:
-    holdings = ("cash", "asset")
-
-    def then(earlier: Column, later: Column) -> Column:
-        def best(enter: str, leave: str) -> Column:
-            return F.greatest(*[earlier[f"{enter}_{h}"] + later[f"{h}_{leave}"] for h in holdings])
-
-        return _gains(*[best(enter, leave) for enter, leave in product(holdings, repeat=2)])
-
-    no_closes = _gains(*map(F.lit, (0.0, -np.inf, -np.inf, 0.0)))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "gains")))["gains"]
-    return stretches.groupBy(*keys).agg(
-        F.min("start").alias("start"),
-        F.sum("closes").alias("closes"),
-        F.min_by("first_close", "start").alias("first_close"),
-        F.max_by("last_close", "start").alias("last_close"),
-        F.aggregate(in_order, no_closes, then).alias("gains"),
+def _trade(
+    closes: DataFrame, series: Series, grid: Sequence[Spans], rule: TradingRule, period: Column
+) -> DataFrame:
+    """The ``trades`` and log ``gain`` per series, setting and ``period``, a rising number."""
+
+    @F.arrow_udf(_OUTCOMES)
+    def follow(rows: pa.Array, skipped: pa.Array, borrowed: pa.Array) -> pa.Array:
+        tables = []
+        blocks = split_lists(rows, ["close", "period"])
+        for block, *place in zip(blocks, skipped.to_pylist(), borrowed.to_pylist()):
+            at_once = max(1, _ARRAY_SIZE // len(block))
+            parts = [
+                _outcomes(rule, np.array(grid[first : first + at_once]), *block.T, *place)
+                for first in range(0, len(grid), at_once)
+            ]
+            tables.append({name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
+        return join_lists(tables)
+
+    labelled = closes.select(*series.keys, "start", "close", period.alias("period"))
+    lookback = _SPANS_TO_FORGET * max(map(max, grid))
+    blocks = series.pack(labelled, ["close", "period"], lookback)
+    outcomes = spread(blocks, *series.keys, series.block).select(
+        *series.keys, series.block, F.inline(follow("rows", "skipped", "borrowed"))
     )
+    keys = [*series.keys, *SPANS]
+    figures = ("trades", "gain")
+    if series.long is None:
+        from_cash = [F.col(f"{figure}_from_cash").alias(figure) for figure in figures]
+        return outcomes.select(*keys, "period", *from_cash)
+
+    earlier = Window.partitionBy(*keys).orderBy(series.block)
+    earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
+    stance = F.last(F.nullifzero("final_stance"), ignorenulls=True).over(earlier)
+
+    def applicable(figure: str) -> Column:
+        if_invested = F.when(F.col("stance") > 0, F.col(f"{figure}_from_asset"))
+        return F.sum(if_invested.otherwise(F.col(f"{figure}_from_cash"))).alias(figure)
+
+    entered = outcomes.withColumn("stance", stance)
+    return entered.groupBy(*keys, "period").agg(*map(applicable, figures))
+
+
+def _outcomes(
+    rule: TradingRule,
+    grid: np.ndarray,
+    closes: np.ndarray,
+    periods: np.ndarray,
+    skipped: int,
+    borrowed: int,
+) -> dict[str, np.ndarray]:
+    """A block's trades and gain per setting and period, for both ways of entering the block."""
+    stances = rule.stances(closes, grid, skipped, borrowed)
+    moves = np.diff(np.log(closes / closes[0]), prepend=0.0)[borrowed:]
+    labels, firsts = np.unique(periods[borrowed:].astype(np.int32), return_index=True)
+    table = {
+        **dict(zip(SPANS, np.repeat(grid.astype(np.int32), len(labels), axis=0).T)),
+        "period": np.tile(labels, len(grid)),
+        "final_stance": np.repeat(stances[:, -1], len(labels)),
+    }
+    for holding, enters_invested in (("cash", False), ("asset", True)):
+        invested = stances >= 0 if enters_invested else stances > 0
+        traded = np.diff(invested, prepend=enters_invested)
+        trades = np.add.reduceat(traded, firsts, axis=1).ravel()
+        earned = np.add.reduceat((invested != traded) * moves, firsts, axis=1).ravel()
+        table[f"trades_from_{holding}"] = trades
+        table[f"gain_from_{holding}"] = earned + trades * math.log(rule.keep)
+    return table

@@ -5,30 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import tuning
-from tickloom.operators.candles import hourly_closes
+from tickloom.operators.candles import hourly_closes, market_series
+from tickloom.operators.hindsight import hindsight_growth
+from tickloom.operators.series import Series
+from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import read_table
 
 
 def macd_parameter_sweep(
     spark: SparkSession, data_dir: str, grid: Sequence[tuning.Spans] = tuning.DEFAULT_GRID
 ) -> DataFrame:
-    """The trades and growth of a grid of MACD settings on every market."""
-    return tuning.sweep(hourly_closes(read_table(spark, data_dir, "candles")), grid)
+    """The trades and growth of a grid of MACD settings on every market's hourly closes."""
+    return tuning.sweep(*_hourly_history(spark, data_dir), grid)
 
 
 def walk_forward(
     spark: SparkSession, data_dir: str, grid: Sequence[tuning.Spans] = tuning.DEFAULT_GRID
 ) -> DataFrame:
     """How the best setting of each month fared in the next one."""
-    hours = hourly_closes(read_table(spark, data_dir, "candles"))
-    return tuning.walk_forward(tuning.monthly_growth(hours, grid))
+    return tuning.walk_forward(*_hourly_history(spark, data_dir), grid)
 
 
 def macd_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's MACD spans after moving to better neighbours until none is better."""
-    return tuning.search(hourly_closes(read_table(spark, data_dir, "candles")))
+    return tuning.search(*_hourly_history(spark, data_dir))
 
 
 def hindsight_best_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most that trading each market's hourly closes could have earned after costs."""
-    return tuning.hindsight_growth(hourly_closes(read_table(spark, data_dir, "candles")))
+    return hindsight_growth(hourly_closes(read_table(spark, data_dir, "candles")))
+
+
+def _hourly_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Series]:
+    hours = materialize(hourly_closes(read_table(spark, data_dir, "candles")))
+    return hours, market_series(hours)
