@@ -104,27 +104,26 @@ def price_spikes(
 
     The neighbourhood is the tick itself and up to ``reach`` ticks on each side.
     """
+    steps = {f"neighbour_{step + reach}": step for step in range(-reach, reach + 1) if step}
 
-    def neighbourhood(window: WindowSpec) -> dict[str, Column]:
-        prices = [F.lag("price", step).over(window) for step in range(-reach, reach + 1)]
-        return {"around": F.array(*prices)}
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag("price", step).over(window) for name, step in steps.items()}
 
     def stands_out(low: Column, high: Column) -> Column:
         return (F.col("price") > low * factor) | (F.col("price") < high / factor)
 
-    around, median = F.col("around"), F.col("local_median")
-    count = F.size(around)
-    middle = around[F.shiftright(count - 1, 1)] + around[F.shiftright(count, 1)]
+    around = ["price", *steps]
+    count = sum(F.isnotnull(name).cast("int") for name in around)
+    nulls_last = F.sort_array(F.array(*around), asc=False)
+    median = (nulls_last[F.shiftright(count - 1, 1)] + nulls_last[F.shiftright(count, 1)]) / 2
     priced = usable_ticks(ticks).select("tick_id", *MARKET, "ts", "price")
     return (
         tick_series(ticks)
-        .sliding(priced, neighbourhood, before=reach, after=reach)
+        .sliding(priced, neighbours, before=reach, after=reach)
         # The median lies between the extremes, so this spares nearly every tick the sort.
-        .where(stands_out(F.array_min(around), F.array_max(around)))
-        .withColumn("around", F.sort_array(F.array_compact(around)))
-        .withColumn("local_median", middle / 2)
+        .where(stands_out(F.least(*around), F.greatest(*around)))
         .where((count >= min_ticks) & stands_out(median, median))
-        .select(*priced.columns, median)
+        .select(*priced.columns, median.alias("local_median"))
     )
 
 
