@@ -25,6 +25,9 @@ _CELLS_PER_UNIT = 6
 _HIDDEN_SHARE = 0.05
 _MAX_CELLS_TO_DIVIDE = 2_000
 
+# Days that differ by no more than rounding cannot be divided.
+_ROUNDING_VARIANCE = 1e-24
+
 _RESTARTS = 32
 _MAX_STEPS = 100
 
@@ -113,7 +116,8 @@ def _starting_centres(days: DataFrame, model: Regimes, groups: int) -> np.ndarra
         table = np.array(sorted(days.groupBy(*cells).agg(*summary).collect()))
         points, weights, variances = table[:, len(cells) : -2], table[:, -2], table[:, -1]
         spread, centres = _best_restart(points, weights, groups)
-        if weights @ variances <= _HIDDEN_SHARE * spread or len(table) > _MAX_CELLS_TO_DIVIDE:
+        hidden = weights @ np.where(variances > _ROUNDING_VARIANCE, variances, 0.0)
+        if hidden <= _HIDDEN_SHARE * spread or len(table) > _MAX_CELLS_TO_DIVIDE:
             return centres
         cells_per_unit *= 4
 

@@ -172,5 +172,5 @@ def _timely_once(ticks: DataFrame, wanted: Column) -> DataFrame:
 
 
 def _set_aside(job: StreamJob, ticks: DataFrame) -> None:
-    judged = ticks.withColumn("fault", F.coalesce(value_fault(), timing_fault()))
-    job.append(judged.where(F.isnotnull("fault") & ~is_end_marker("ts")), "rejected_ticks")
+    checked = ticks.withColumn("fault", F.coalesce(value_fault(), timing_fault()))
+    job.append(checked.where(F.isnotnull("fault") & ~is_end_marker("ts")), "rejected_ticks")
