@@ -1,5 +1,6 @@
 """Batch boundaries, redeliveries, restarts and failures change no streaming result."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -10,15 +11,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from tests.awkward import Awkward
-from tests.helpers import assert_matches_sql, assert_rows, at, candle, tick, write_rows
+from tests.helpers import assert_matches_sql, assert_rows, at, candle, run, tick, write_rows
 from tests.raw_answers import document, response
-from tickloom.plans import streams, streams_sql, trading_sql
+from tickloom.operators.macd import MacdSettings
+from tickloom.operators.ticks import to_candles
+from tickloom.plans import backtests, streams, streams_sql, trading_sql
 from tickloom.sources.batches import BatchTable, StateTable
 from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.tables import read_table
 from tickloom.strategies import Checksum, default_registry
 from tickloom.streaming import candles, runs, ticks
-from tickloom.streaming.feeds import ARRIVAL_ORDER, end_marker, read_feed
+from tickloom.streaming.feeds import ARRIVAL_ORDER, end_marker, read_feed, replay
 from tickloom.streaming.jobs import StreamJob
 
 
@@ -156,3 +159,26 @@ def test_an_older_document_that_lands_later_does_not_replace_a_report(spark, tab
     reports = streams.stream_result_reports(spark, data_dir, out_dir)
     assert_rows(reports.select("response_id", "versions", "startPrice"), [(7, 8, 7.0)])
     assert BatchTable(spark, f"{out_dir}/rejected_documents").read().first().response_id == 9
+
+
+def test_streamed_candles_of_any_length_equal_imported_ones(spark, tables):
+    feed = [tick(n, at(n * 2.5), 1.0 + n % 5) for n in range(40)]
+    imported = to_candles(tables.frame("ticks", feed), minutes=13).collect()
+    assert_rows(streams.stream_candles(spark, tables.fill(), minutes=13), imported)
+
+
+def test_a_macd_streak_goes_on_across_batches_and_old_state_is_dropped(spark, tables, out_dir):
+    limits = {"down": -0.01, "up": 0.01, "persistence": 5}
+    params = json.dumps({"short": 2, "long": 9, "signal": 9, "thresholds": limits})
+    arriving = [candle(n, 100.0 + n * n) for n in range(12)]
+    data_dir = tables.fill(candles=arriving, runs=[run(strategy="MACD", params=params)])
+    expected = backtests.macd_advice(spark, data_dir).select("start", "hist", "advice").collect()
+    assert {row.advice for row in expected} == {"hold", "long"}
+
+    job = StreamJob(spark, out_dir)
+    replay(spark, data_dir, out_dir, "candles")
+    file_by_file = read_feed(spark, f"{out_dir}/feeds/candles", "candles", files_per_batch=1)
+    readings = candles.start_macd(job, file_by_file, MacdSettings(2, 9, 9, **limits), 0)
+    job.wait()
+    assert_rows(readings().select("start", "hist", "advice"), expected)
+    assert BatchTable(spark, f"{out_dir}/averages").batches() == [2, 3]

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import ColumnLike
 from tickloom.functions.partitions import lookup
 from tickloom.functions.times import DAY, duration, epoch_seconds
 from tickloom.operators import folds
@@ -34,7 +35,7 @@ def points_within(
     keys = [name for name in extents.columns if name not in ("earliest", "latest")]
     lower, upper = F.greatest(bounds[0], "earliest"), F.least(bounds[1], "latest")
 
-    def cell(moment):
+    def cell(moment: ColumnLike) -> Column:
         return F.floor(epoch_seconds(moment) / cell_seconds)
 
     cells = (

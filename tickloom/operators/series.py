@@ -101,7 +101,8 @@ class Series:
             return rows
         number = F.lit(0).cast("long")
         if self.long is not None:
-            number = F.when(self.long, F.floor(self._place() / self.block_width)).otherwise(number)
+            nulls_first = F.coalesce(F.floor(self._place() / self.block_width), F.lit(-(2**63)))
+            number = F.when(self.long, nulls_first).otherwise(number)
         return rows.withColumn(self.block, number)
 
     def unblocked_like(self, given: DataFrame, result: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import join_lists
@@ -108,7 +108,7 @@ def _compare_tiles(
     )
     tile, partner = F.col("tile"), F.col("partner")
 
-    def side(belongs):
+    def side(belongs: Column) -> Column:
         return F.flatten(F.collect_list(F.when(belongs, F.col("returns"))))
 
     meetings = (

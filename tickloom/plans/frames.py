@@ -1,10 +1,11 @@
 """Jobs that look at archived runs candle by candle."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.partitions import lookup
@@ -98,15 +99,13 @@ def joint_frame_append(
     store = CurveStore(spark, output_folder(spark, out_dir))
     boundary = instant(second_load_from.isoformat())
 
-    def load(second: bool) -> DataFrame:
-        def due(time: str):
-            return F.col(time) >= boundary if second else F.col(time) < boundary
-
-        candles, trades = archive.candles.where(due("start")), archive.trades.where(due("date"))
+    def load(compare: Callable[[Column, Column], Column]) -> DataFrame:
+        candles = archive.candles.where(compare(F.col("start"), boundary))
+        trades = archive.trades.where(compare(F.col("date"), boundary))
         return store.append(replace(archive, candles=candles, trades=trades))
 
-    load(second=False)
-    return load(second=True)
+    load(operator.lt)
+    return load(operator.ge)
 
 
 def short_ratio_profit(

@@ -43,6 +43,7 @@ class CandleStore:
             no_nan = {name: F.nanvl(name, F.lit(None)) for name in (*PRICES, "volume")}
             stored = imported.withColumns(no_nan).select(*key, *CANDLE_VALUES)
         else:
+            # As literals, the few touched months keep the scan away from all other folders.
             months = fetched.select(month_end("start")).distinct().collect()
             touched = F.col("month_end").isin([month for (month,) in months])
             stored = self._current().where(touched).drop("month_end")
