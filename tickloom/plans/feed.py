@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.partitions import lookup
-from tickloom.functions.times import day_of
 from tickloom.operators import screening, ticks
 from tickloom.sources.schemas import MARKET, RUN
 from tickloom.sources.tables import output_folder, read_table, replace_days, together
@@ -20,8 +19,8 @@ def tick_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     rejected = feed.where(~ticks.is_usable()).distinct().withColumn("fault", ticks.value_fault())
     candles, _ = together(
         spark,
-        lambda: replace_days(ticks.to_candles(feed), f"{out_dir}/candles", day_of("start")),
-        lambda: replace_days(rejected, f"{out_dir}/rejected_ticks", day_of("ts")),
+        lambda: replace_days(ticks.to_candles(feed), f"{out_dir}/candles", "start"),
+        lambda: replace_days(rejected, f"{out_dir}/rejected_ticks", "ts"),
     )
     return candles.drop("day")
 

@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import HOUR, bucket_start, day_of
 from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.scratch import scratch_folder
 
@@ -51,9 +52,13 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, together(spark, *writes)))
 
 
-def replace_days(rows: DataFrame, path: str, day: Column) -> DataFrame:
-    """Replace the days that ``rows`` covers in a table kept by day, and return the whole table."""
-    dated = rows.withColumn("day", day).hint("rebalance", "day")
+def replace_days(rows: DataFrame, path: str, time: str) -> DataFrame:
+    """Replace the days that ``rows`` covers in a table kept by day, and return the whole table.
+
+    Rows are gathered by hour, which keeps files few while one day is still written in parallel.
+    """
+    hourly = rows.withColumn("_hour", bucket_start(time, HOUR)).hint("rebalance", "_hour")
+    dated = hourly.drop("_hour").withColumn("day", day_of(time))
     writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day").parquet(path)
     return rows.sparkSession.read.schema(dated.schema).parquet(path)
