@@ -9,14 +9,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -28,15 +31,26 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` now and return them without their lineage."""
     spark = rows.sparkSession
     path = scratch_folder(spark)
+    folder = Location(spark, path)
     if (made := _scope.get()) is not None:
-        made.append(Location(spark, path))
+        made.append(folder)
     # A row may hold a whole block or document, too large to wait for a hundred between size checks.
-    rows.write.mode("append").option("parquet.page.size.row.check.min", 1).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    writer = rows.write.mode("append").option("parquet.page.size.row.check.min", 1)
+    writer.parquet(path, compression=compression)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned; other frames are left alone."""
+    for table in tables:
+        if (folder := _folders.pop(table, None)) is not None:
+            folder.remove()
 
 
 @contextmanager
@@ -52,6 +66,17 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, not at some garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
