@@ -13,6 +13,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def uri(self) -> str:
+        """The full address, with the scheme that Spark takes for a bare path."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def matches(self) -> list[str]:
         """The sorted paths that match this location read as a glob pattern."""
         found = self._files.globStatus(self._path) or []
