@@ -1,17 +1,42 @@
 """The corpus operators with production settings, each over a whole table of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnLike
-from tickloom.llm import curriculum, exact_dedup, quality_rules, simhash
+from tickloom.llm import (
+    compression_classifier,
+    curriculum,
+    encoding,
+    exact_dedup,
+    personal_data,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    token_shards,
+    url_rules,
+)
 from tickloom.llm.corpus import read_corpus_table
+from tickloom.llm.tokenizer import Tokenizer, load_tokenizer
+from tickloom.llm.url_rules import ALLOW, BLOCK, SiteRule
+from tickloom.sources.tables import output_folder
 
 EXACT_MATCH = {"keep": "largest", "fold_case": True}
 NEAR_MATCH = {"shingle_words": 3, "max_distance": 2}
 # Weights at the start, middle and end of training. They average 5, 2 and 1: the main sources gain
 # ground as training goes on, the middling ones hold theirs and the minor ones fade.
 SCHEDULES = ((4.0, 5.25, 5.5), (2.0, 2.0, 2.0), (2.0, 0.75, 0.5))
+SITE_RULES = (
+    SiteRule(BLOCK, "net", "/"),
+    SiteRule(ALLOW, "example.net", "/en/"),
+    SiteRule(BLOCK, "example.com", "/de/"),
+    SiteRule(ALLOW, "org", "/fr/"),
+)
+FOLDS, HELD_OUT_FOLD = 4, 2
+GOOD_FROM_SCORE = 0.7
+WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +66,87 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.orderBy(F.get("positions", 0).asc_nulls_last(), "row_key").drop("row_key")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learnt without a quarter of the labels."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+    held_out = fold.eqNullSafe(HELD_OUT_FOLD)
+    classifier = compression_classifier.fit_classifier(docs, labels.where(~held_out))
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
+    return compression_classifier.score_documents(docs, classifier).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the site rules or else by rules mined from labelled pages.
+
+    A page takes the labels of the document that it shows, whose id is the last number of its path.
+    It is unwanted if that document is marked toxic or of low quality.
+    """
+    pages, labels = (read_corpus_table(spark, data_dir, name) for name in ("pages", "labels"))
+    numbers = F.regexp_extract_all(url_rules.url_parts()["path"], F.lit("[0-9]+"), 0)
+    shown = pages.select("url", F.try_element_at(numbers, F.lit(-1)).try_cast("long").alias("doc_id"))
+    unwanted = F.bool_or(F.greatest(F.col("quality") == 0, F.col("toxic") == 1))
+    labelled = shown.join(labels.groupBy("doc_id").agg(unwanted.alias("unwanted")), "doc_id")
+    return url_rules.judge_urls(pages, SITE_RULES, url_rules.mine_block_rules(labelled))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once all passages of 400 bytes that repeat are cut out."""
+    cut = substring_dedup.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("remaining")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256("remaining").alias("kept_sha256"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, or terms that would disclose it."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    entities = list(personal_data.PATTERNS)
+    return personal_data.sanitize(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in entities),
+        _sha256(listed(of_kinds(*entities))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    tokenizer = named_tokenizer(WORD_TOKENIZER, tokenizer_dir)
+    return encoding.encode_documents(docs, tokenizer, decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
+    )
+
+
+def training_shards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents to ``shards`` as shuffled sequences of 2,048 tokens, and list those."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    tokenizer = named_tokenizer(BYTE_TOKENIZER, tokenizer_dir)
+    return token_shards.write_token_shards(docs, tokenizer, f"{output_folder(spark, out_dir)}/shards")
+
+
+def named_tokenizer(file_name: str, tokenizer_dir: str | None = None) -> Tokenizer:
+    """A tokenizer from ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``."""
+    return load_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file_name))
+
+
 def _sha256(content: ColumnLike) -> Column:
     return F.sha2(content, 256)
