@@ -28,7 +28,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 def labels(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """A labels table from (doc_id, quality) or (doc_id, quality, toxic)."""
-    return spark.createDataFrame([(*row, 0)[:3] for row in rows], "doc_id long, quality int, toxic int")
+    return spark.createDataFrame(
+        [(*row, 0)[:3] for row in rows], "doc_id long, quality int, toxic int"
+    )
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:
@@ -72,4 +74,6 @@ def tally(table: DataFrame, *columns: str) -> Counter:
 
 
 def runs_python(table: DataFrame) -> bool:
-    return bool(re.search("Python|Pandas|Arrow", table._jdf.queryExecution().executedPlan().toString()))
+    return bool(
+        re.search("Python|Pandas|Arrow", table._jdf.queryExecution().executedPlan().toString())
+    )

@@ -17,7 +17,9 @@ def reshared_targets(sizes: dict) -> dict:
     capped = {}
     while True:
         rate = (sum(sizes.values()) - sum(capped.values())) / sum(open_weights.values())
-        over = [source for source, weight in open_weights.items() if rate * weight > 3 * sizes[source]]
+        over = [
+            source for source, weight in open_weights.items() if rate * weight > 3 * sizes[source]
+        ]
         if not over:
             return capped | {source: rate * weight for source, weight in open_weights.items()}
         for source in over:
@@ -40,7 +42,9 @@ def test_job_meets_capped_targets_on_odd_rows(spark, tmp_path):
     )
     for source, target in reshared_targets(sizes).items():
         own = [row for row in plan if row.source == source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
+        assert all(
+            r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own
+        )
         assert abs(sum(r.taken for r in own) - target) <= max(r.size for r in own) / 2 + 1e-6
     assert all(row.taken == len(row.positions) * row.size <= 3 * row.size for row in plan)
     firsts = [row.positions[0] for row in plan if row.positions]

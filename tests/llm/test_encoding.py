@@ -72,7 +72,8 @@ def test_random_merge_lists_give_what_merging_in_order_gives():
         spellings, pairs = {0: (0,), 1: (1,)}, []
         while len(pairs) < 25:
             left, right = rng.choices(list(spellings), k=2)
-            if (new := spellings[left] + spellings[right]) not in spellings.values() and len(new) < 7:
+            new = spellings[left] + spellings[right]
+            if new not in spellings.values() and len(new) < 7:
                 spellings[SYMBOLS + len(pairs)] = new
                 pairs.append((left, right))
         words = [rng.choices([0, 1], k=rng.randint(1, 30)) for _ in range(200)]
@@ -93,7 +94,9 @@ def test_job_agrees_with_the_library_on_the_sample(spark, sample_dir):
 def test_odd_rows_survive_a_round_trip(spark):
     tokenizer = jobs.named_tokenizer(jobs.BYTE_TOKENIZER)
     encoded = encode_documents(with_clashing_columns(documents(spark, odd_rows())), tokenizer)
-    assert tally(decode_documents(encoded, tokenizer)) == Counter((r[0], r[1] or "") for r in odd_rows())
+    assert tally(decode_documents(encoded, tokenizer)) == Counter(
+        (r[0], r[1] or "") for r in odd_rows()
+    )
     assert encode_documents(documents(spark, []), tokenizer).count() == 0
 
 

@@ -43,7 +43,9 @@ def test_job_agrees_with_sql_on_the_sample(spark, sample_dir):
 
 
 def test_job_agrees_with_sql_on_odd_rows(spark, tmp_path):
-    with_clashing_columns(documents(spark, odd_rows())).write.parquet(f"{tmp_path}/documents.parquet")
+    with_clashing_columns(documents(spark, odd_rows())).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     found = tally(jobs.exact_duplicate_groups(spark, str(tmp_path)))
     assert found == by_sql(f"{tmp_path}/documents.parquet/*.parquet")
 

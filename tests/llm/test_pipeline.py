@@ -23,7 +23,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_left(spark, tmp_path):
     assert left["quality_rules"] == Counter([6, 6, 6, None, None, longest, 20, 21, 22])
     assert left["exact_dedup"] == Counter([6, 6, None, longest, 21, 22])
     assert left["simhash_near_dedup"] == Counter([6, 6, None, longest, 21])
-    assert left["source_mixing"] == left["bpe_encoding"] == Counter([6, 6, None, 21] * 3 + [longest])
+    assert left["source_mixing"] == left["bpe_encoding"] == Counter(
+        [6, 6, None, 21] * 3 + [longest]
+    )
     assert docs.where("doc_id = 21").first().ids == library_ids(jobs.WORD_TOKENIZER, text)
 
 

@@ -41,11 +41,15 @@ def test_job_agrees_with_brute_force_on_edited_copies_and_odd_rows(spark, tmp_pa
 def test_search_finds_exactly_the_close_pairs_however_crowded(spark, distance, bucket_size):
     rng = random.Random(distance)
     centres = [rng.getrandbits(64) for _ in range(3)]
-    values = {c ^ sum(1 << b for b in rng.sample(range(64), n % 4)) for c in centres for n in range(30)}
+    values = {
+        c ^ sum(1 << b for b in rng.sample(range(64), n % 4)) for c in centres for n in range(30)
+    }
     values |= {centres[0] ^ low for low in range(64)}
     signed = sorted(value - 2**64 * (value >> 63) for value in values)
     prints = spark.createDataFrame([(value,) for value in signed * 2], "fingerprint long")
-    close = {(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance}
+    close = {
+        (a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance
+    }
     assert set(tally(close_fingerprints(prints, distance, bucket_size))) == close
 
 

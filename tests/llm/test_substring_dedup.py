@@ -30,7 +30,9 @@ def test_job_agrees_with_brute_force_around_the_threshold(spark, sample_dir, tmp
     sample = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()[:120]
     passages = [random.Random(n).randbytes(500).hex()[:n] for n in (399, 400, 401, 1_000)]
     texts = [f"{edge}{passage}{edge}" for passage in passages for edge in "<>"]
-    texts += ["z" * 400, "y" * 401, "ab" * 900, "é" + passages[3][:399] + "ä", "©" + passages[3][:399]]
+    texts += [
+        "z" * 400, "y" * 401, "ab" * 900, "é" + passages[3][:399] + "ä", "©" + passages[3][:399]
+    ]
     texts += [text[:700] + "!" + text[701:] for text in sample[:20]]
     rows = odd_rows() + list(enumerate(sample + texts, 100))
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
@@ -45,7 +47,9 @@ def test_small_pieces_and_crowded_cells_change_nothing(spark):
     phrases = ["".join(rng.choices("abcdef", k=rng.randint(5, 45))) for _ in range(25)] + ["a" * 50]
     rows = [(n, "".join(rng.choices(phrases, k=rng.randrange(9)))) for n in range(120)]
     cut = remove_repeated_passages(documents(spark, rows), 43, piece_starts=17, cell_positions=400)
-    found = Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), r.remaining) for r in cut.collect())
+    found = Counter(
+        (r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), r.remaining) for r in cut.collect()
+    )
     assert found == Counter(plain_removal(rows, 43))
 
 

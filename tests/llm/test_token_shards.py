@@ -13,7 +13,9 @@ END = 50_256
 
 
 def write(docs, folder, **settings):
-    return write_token_shards(docs, jobs.named_tokenizer(jobs.BYTE_TOKENIZER), str(folder), **settings)
+    return write_token_shards(
+        docs, jobs.named_tokenizer(jobs.BYTE_TOKENIZER), str(folder), **settings
+    )
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 3, 4, 5, 16, 17, 1_000, 4_097])

@@ -58,10 +58,15 @@ def test_a_mined_combination_blocks_unseen_pages_unless_a_site_rule_allows_them(
 def test_mining_agrees_with_brute_force_even_for_long_repeated_urls(spark):
     rng = random.Random(0)
     vocabulary = [a + b for a in "abcdef" for b in "uvwxy"]
-    baskets = [sorted(rng.sample(vocabulary, rng.randint(1, 22))) for _ in range(150)] + [vocabulary] * 9
+    baskets = [sorted(rng.sample(vocabulary, rng.randint(1, 22))) for _ in range(150)]
+    baskets += [vocabulary] * 9
     marked = [(b, {"au", "cx", "fy"} <= set(b) or {"bv", "ew"} <= set(b)) for b in baskets]
-    rows = [("x:///" + "/".join(basket), unwanted) for basket, unwanted in marked] + [("x:///au", None)]
-    rules = mine_block_rules(spark.createDataFrame(rows, "url string, unwanted boolean"), min_count=8)
+    rows = [("x:///" + "/".join(basket), unwanted) for basket, unwanted in marked] + [
+        ("x:///au", None)
+    ]
+    rules = mine_block_rules(
+        spark.createDataFrame(rows, "url string, unwanted boolean"), min_count=8
+    )
 
     held, hits = Counter(), Counter()
     for basket, unwanted in marked:

@@ -2,8 +2,9 @@
 
 A token sequence is the encoding of its bytes exactly if each neighbouring pair is *compatible*:
 encoding the pair's bytes gives the pair back. So of all tokens that end a prefix, just one is
-compatible with the last token of the prefix before it. An Aho-Corasick automaton lists those tokens,
-the fitting one is stored for each prefix, and the word's ids are read backwards from its end.
+compatible with the last token of the prefix before it. An Aho-Corasick automaton lists those
+tokens, the fitting one is stored for each prefix, and the word's ids are read backwards from its
+end.
 """
 
 from collections.abc import Sequence
@@ -78,7 +79,9 @@ class Merges:
             stuck, states = stuck[missing], self.fallback[states[missing]]
         return reached
 
-    def _compatible(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int) -> np.ndarray:
+    def _compatible(
+        self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int
+    ) -> np.ndarray:
         """True where no merge earlier than ``until`` reaches across the seam of the two tokens.
 
         Their own merges are undone, latest first. At each stage the two parts at the seam must not

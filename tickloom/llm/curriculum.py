@@ -93,6 +93,7 @@ def plan_curriculum(
         F.array(*(middle + epoch * F.col("source_size") for epoch in range(max_epochs))),
         lambda demand: (demand < F.col("target")) & (F.col("size") > 0),
     )
+    positions = F.transform(demands, lambda demand: _moment_of(demand / F.col("target")))
     return lookup(placed, targets, ["source"]).select(
         "row_key.doc_id",
         "source",
@@ -100,13 +101,13 @@ def plan_curriculum(
         "source_size",
         "target",
         (F.size(demands) * F.col("size")).alias("taken"),
-        F.transform(demands, lambda demand: _moment_of(demand / F.col("target"))).alias("positions"),
+        positions.alias("positions"),
         "row_key",
     )
 
 
 def mix_documents(docs: DataFrame, schedules: DataFrame, **settings) -> DataFrame:
-    """The mix of :func:`plan_curriculum`: rows of ``docs`` with their repeats, in training order."""
+    """The mix of :func:`plan_curriculum`: rows of ``docs``, with repeats, in training order."""
     plan = plan_curriculum(docs, schedules, **settings)
     due = staged(plan.select("row_key", F.explode("positions").alias("position")))
     rows = keyed_rows(docs, "source").dropDuplicates(["row_key"])

@@ -40,7 +40,9 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": tokenizer.decode(batch["ids"])})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "text": tokenizer.decode(batch["ids"])}
+            )
 
     lists = encoded.select(F.col("doc_id").cast("long"), "ids")
     return lists.mapInArrow(decode_batches, "doc_id long, text string")

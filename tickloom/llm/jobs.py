@@ -86,7 +86,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages, labels = (read_corpus_table(spark, data_dir, name) for name in ("pages", "labels"))
     numbers = F.regexp_extract_all(url_rules.url_parts()["path"], F.lit("[0-9]+"), 0)
-    shown = pages.select("url", F.try_element_at(numbers, F.lit(-1)).try_cast("long").alias("doc_id"))
+    shown = pages.select(
+        "url", F.try_element_at(numbers, F.lit(-1)).try_cast("long").alias("doc_id")
+    )
     unwanted = F.bool_or(F.greatest(F.col("quality") == 0, F.col("toxic") == 1))
     labelled = shown.join(labels.groupBy("doc_id").agg(unwanted.alias("unwanted")), "doc_id")
     return url_rules.judge_urls(pages, SITE_RULES, url_rules.mine_block_rules(labelled))
@@ -111,7 +113,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     entities = list(personal_data.PATTERNS)
     return personal_data.sanitize(read_corpus_table(spark, data_dir, "documents")).select(
@@ -122,7 +126,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_corpus_table(spark, data_dir, "documents")
     tokenizer = named_tokenizer(WORD_TOKENIZER, tokenizer_dir)
@@ -140,7 +146,9 @@ def training_shards(
     """Write all documents to ``shards`` as shuffled sequences of 2,048 tokens, and list those."""
     docs = read_corpus_table(spark, data_dir, "documents")
     tokenizer = named_tokenizer(BYTE_TOKENIZER, tokenizer_dir)
-    return token_shards.write_token_shards(docs, tokenizer, f"{output_folder(spark, out_dir)}/shards")
+    return token_shards.write_token_shards(
+        docs, tokenizer, f"{output_folder(spark, out_dir)}/shards"
+    )
 
 
 def named_tokenizer(file_name: str, tokenizer_dir: str | None = None) -> Tokenizer:

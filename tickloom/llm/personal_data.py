@@ -2,8 +2,9 @@
 
 Patterns find the protected entities. Hiding an address is no use while a name that occurs only
 beside it stays, so each term's *disclosure* of an entity is estimated from the corpus: their
-pointwise mutual information as a share of the entity's information content. It is 0 for an unrelated
-term and 1 for a term that implies the entity. See Sánchez and Batet, "C-sanitized" (2016).
+pointwise mutual information as a share of the entity's information content. It is 0 for an
+unrelated term and 1 for a term that implies the entity. See Sánchez and Batet, "C-sanitized"
+(2016).
 """
 
 from dataclasses import dataclass
@@ -48,7 +49,9 @@ def entity_spans(text: Column) -> Column:
     """The e-mail and IP addresses and card and phone numbers in a text, by start and then kind."""
     checks = {
         "email": lambda value: F.lit(True),
-        "ip": lambda value: F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255),
+        "ip": lambda value: F.forall(
+            F.split(value, r"\."), lambda part: part.try_cast("int") <= 255
+        ),
         "card": lambda value: F.when(_has_digits(value, 14, 19), _passes_luhn(_digits(value))),
         "phone": lambda value: _has_digits(value, 10, 15),
     }
@@ -66,8 +69,8 @@ def sanitize(docs: DataFrame, settings: DisclosureSettings = DisclosureSettings(
 
     Returns ``doc_id``, ``spans`` (``start``, ``end``, ``kind`` and ``value``, sorted) and the
     ``sanitized`` text. An entity becomes its kind, as in ``[email]``; a generalised term becomes
-    ``[number]``, ``[name]`` or ``[word]``. Frequencies are counted over all rows. A document without
-    an entity is left as it is, and its text is never shuffled.
+    ``[number]``, ``[name]`` or ``[word]``. Frequencies are counted over all rows. A document
+    without an entity is left as it is, and its text is never shuffled.
 
     A null text counts as empty, and long ones are searched whole. Repeated rows are each counted
     and returned, but are one text for ``min_texts``. An entity in every document carries no
@@ -77,7 +80,9 @@ def sanitize(docs: DataFrame, settings: DisclosureSettings = DisclosureSettings(
     text, spans = F.col("text"), F.col("spans")
     marked = docs.select("doc_id", or_empty().alias("text")).withColumn("spans", entity_spans(text))
     clean = marked.where(F.size(spans) == 0).select("doc_id", "text")
-    holders = staged(marked.where(F.size(spans) > 0).withColumn("text_key", F.unhex(F.sha2(text, 256))))
+    holders = staged(
+        marked.where(F.size(spans) > 0).withColumn("text_key", F.unhex(F.sha2(text, 256)))
+    )
 
     terms = staged(_disclosing_spans(holders, clean, docs.count(), settings))
     all_spans = F.sort_array(F.concat(spans, F.coalesce("terms", F.array().cast(_SPANS))))
@@ -95,7 +100,9 @@ def _disclosing_spans(
     distinct = holders.groupBy("text_key").agg(
         F.count("*").alias("copies"), F.first("text").alias("text"), F.first("spans").alias("spans")
     )
-    blanked = replace_spans(F.col("text"), F.col("spans"), lambda _, width: F.repeat(F.lit(" "), width))
+    blanked = replace_spans(
+        F.col("text"), F.col("spans"), lambda _, width: F.repeat(F.lit(" "), width)
+    )
     texts = staged(distinct.withColumn("text", blanked))
     mentions = staged(_recurring_mentions(texts, settings.min_texts))
     relevant = texts.join(mentions, "text_key", "left_semi")
@@ -106,7 +113,9 @@ def _disclosing_spans(
     pairs = lookup(_co_occurrences(mentions, uses, settings), _document_counts(corpus), ["term"])
     information = F.log(n_documents / F.col("with_entity"))
     mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
-    scored = pairs.select("entity", "term", F.try_divide(mutual_information, information).alias("share"))
+    scored = pairs.select(
+        "entity", "term", F.try_divide(mutual_information, information).alias("share")
+    )
     risky = staged(scored.where(F.col("share") >= settings.generalise_from))
 
     held = uses.join(risky, "term").join(mentions, ["text_key", "entity"], "left_semi")
@@ -126,7 +135,9 @@ def _recurring_mentions(texts: DataFrame, min_texts: int) -> DataFrame:
     return lookup(mentions, counts, ["entity"])
 
 
-def _co_occurrences(mentions: DataFrame, uses: DataFrame, settings: DisclosureSettings) -> DataFrame:
+def _co_occurrences(
+    mentions: DataFrame, uses: DataFrame, settings: DisclosureSettings
+) -> DataFrame:
     """Count the documents in which a term stands near an entity, joining by stretches of text."""
     width = max(settings.context, 1)
 
@@ -143,7 +154,9 @@ def _co_occurrences(mentions: DataFrame, uses: DataFrame, settings: DisclosureSe
 
 def _count_texts(rows: DataFrame, keys: list[str], name: str, min_texts: int) -> DataFrame:
     once_per_text = rows.select(*keys, "text_key", "copies").distinct()
-    counts = once_per_text.groupBy(keys).agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
+    counts = once_per_text.groupBy(keys).agg(
+        F.sum("copies").alias(name), F.count("*").alias("texts")
+    )
     return counts.where(F.col("texts") >= min_texts).drop("texts")
 
 

@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs come with a guarantee on the share of good documents they reject.
 
 Every rule has a nominal limit. A *step* scales all limits by ``2 ** (step / 4)``, which gives
-nested filters from strict to loose. Each stratum tests them on its labelled documents with the exact
-binomial tail, in the manner of Angelopoulos et al., "Learn then Test" (2021).
+nested filters from strict to loose. Each stratum tests them on its labelled documents with the
+exact binomial tail, in the manner of Angelopoulos et al., "Learn then Test" (2021).
 """
 
 from dataclasses import asdict, dataclass
@@ -128,7 +128,9 @@ def binomial_allowance(strata: DataFrame, rate: float, error: float) -> DataFram
     n, k = F.col("n_good"), F.col("k")
     reach = 20 * F.sqrt(n)
     lowest = F.greatest(F.floor(n * rate - reach), F.lit(0))
-    terms = strata.withColumn("k", F.explode(F.sequence(lowest, F.least(F.ceil(n * rate + reach), n))))
+    terms = strata.withColumn(
+        "k", F.explode(F.sequence(lowest, F.least(F.ceil(n * rate + reach), n)))
+    )
     whole = Window.partitionBy("stratum")
     so_far = whole.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     log_ratio = F.when(k > lowest, F.log((n - k + 1) / k * (rate / (1 - rate)))).otherwise(0.0)

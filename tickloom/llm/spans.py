@@ -32,7 +32,9 @@ def matches(text: Column, pattern: str) -> Column:
     return bound(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def replace_spans(text: Column, spans: Column, filler: Callable[[Column, Column], Column]) -> Column:
+def replace_spans(
+    text: Column, spans: Column, filler: Callable[[Column, Column], Column]
+) -> Column:
     """Put ``filler(span, width)`` in place of each of the sorted ``spans``.
 
     ``width`` counts the code points that no earlier span covers; a span without any is skipped.
@@ -46,7 +48,9 @@ def replace_spans(text: Column, spans: Column, filler: Callable[[Column, Column]
 
         def up_to_end_of(span: Column, place: Column) -> Column:
             width = span.end - F.greatest(span.start, reach[place])
-            return F.when(width > 0, F.concat(stretch(reach[place], span.start), filler(span, width)))
+            return F.when(
+                width > 0, F.concat(stretch(reach[place], span.start), filler(span, width))
+            )
 
         rest = stretch(F.element_at(reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to_end_of), ""), rest)
@@ -75,7 +79,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def scan_all(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda x, y: combine(x, y)))
         starts = F.slice(scan(totals, F.lit(0)), 1, F.size(blocks))
-        scanned = F.zip_with(blocks, starts, lambda b, start: F.slice(scan(b, start), 2, _SCAN_BLOCK))
+        scanned = F.zip_with(
+            blocks, starts, lambda b, start: F.slice(scan(b, start), 2, _SCAN_BLOCK)
+        )
         return F.flatten(scanned)
 
     return bound(bound(values, cut), scan_all)

@@ -29,9 +29,9 @@ def remove_repeated_passages(
     """Cut out each byte under a string of ``min_bytes`` that also starts anywhere else.
 
     All occurrences go, also overlapping ones within one document; no match crosses documents.
-    Returns ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs as ``start`` and ``stop`` in
-    UTF-8 bytes) and the ``remaining`` bytes, which may begin or end inside a character. The other
-    two parameters only bound what a task holds at once.
+    Returns ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs as ``start`` and ``stop``
+    in UTF-8 bytes) and the ``remaining`` bytes, which may begin or end inside a character. The
+    other two parameters only bound what a task holds at once.
 
     A null text counts as empty. Long texts are ranked in overlapping pieces, with the same result.
     Repeated rows repeat each other and are each returned; null ids are like any others. Other
@@ -70,7 +70,9 @@ def _suspect_starts(texts: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch(columns, ["row_key", "start", "stop", "core"])
 
     key_type = texts.schema["row_key"].dataType.simpleString()
-    runs = staged(texts.mapInArrow(sample_batches, f"row_key {key_type}, start long, stop long, core long"))
+    runs = staged(
+        texts.mapInArrow(sample_batches, f"row_key {key_type}, start long, stop long, core long")
+    )
     shared = staged(runs.groupBy("core").count().where("count > 1").select("core"))
     suspects = staged(_spans_per_text(lookup(runs, shared, ["core"], "left_semi").drop("core")))
     release(runs, shared)
@@ -88,7 +90,9 @@ def _pieces(suspects: DataFrame, length: int, piece_starts: int) -> DataFrame:
     def cut(span: Column) -> Column:
         def piece(base: Column) -> Column:
             stop = F.least(base + piece_starts, span.stop) + length - 1
-            return F.struct(base.alias("base"), _between(F.col("content"), base, stop).alias("content"))
+            return F.struct(
+                base.alias("base"), _between(F.col("content"), base, stop).alias("content")
+            )
 
         return F.transform(F.sequence(span.start, span.stop - 1, F.lit(piece_starts)), piece)
 
@@ -99,7 +103,9 @@ def _pieces(suspects: DataFrame, length: int, piece_starts: int) -> DataFrame:
 def _outside(content: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["stop"], F.lit(0).cast("long"))
     stops = F.array_append(spans["start"], F.octet_length(content).cast("long"))
-    parts = F.zip_with(starts, stops, lambda start, stop: _between(content, start, stop).cast("string"))
+    parts = F.zip_with(
+        starts, stops, lambda start, stop: _between(content, start, stop).cast("string")
+    )
     return F.array_join(parts, "").cast("binary")
 
 

@@ -1,9 +1,9 @@
 """Writing a corpus as token shards that are already in training order.
 
 The documents' ids, each document closed by an end token, form one stream that is cut into sequences
-of equal length. A keyed permutation gives each sequence its *slot*. Slot ``s`` is record
-``s % shard_sequences`` of shard ``s // shard_sequences``, so a trainer reads the files front to back
-and resumes anywhere from one number.
+of equal length. A keyed permutation gives each sequence its *slot*. Slot ``s`` is record ``s %
+shard_sequences`` of shard ``s // shard_sequences``, so a trainer reads the files front to back and
+resumes anywhere from one number.
 
 A folder holds ``shard-NNNNNNNN.bin`` (little-endian ids and nothing else), the Parquet table
 ``index`` with a row per sequence, and ``manifest.json``, which is written last.
@@ -100,9 +100,9 @@ def write_token_shards(
     """Write the shards to a new or empty ``folder``, on a store that Spark and PyArrow both reach.
 
     Returns the index: ``slot``, ``sequence`` (its number in the stream), ``shard``,
-    ``byte_offset``, ``n_tokens``, ``doc_ids`` and the record's ``sha256``. The shards are written in
-    ``waves``, so that only that part of the tokens lies in shuffle files at a time. A shard gets its
-    name once it is whole, and a repeated task writes the same bytes.
+    ``byte_offset``, ``n_tokens``, ``doc_ids`` and the record's ``sha256``. The shards are written
+    in ``waves``, so that only that part of the tokens lies in shuffle files at a time. A shard gets
+    its name once it is whole, and a repeated task writes the same bytes.
 
     The files depend on the rows and the ``key``, not on row order or partitioning. A null or empty
     text is just an end token, and a long one spans sequences. The stream's last sequence is padded
@@ -195,7 +195,8 @@ def _pieces(stream: DataFrame, starts: np.ndarray, manifest: Manifest, slots: ra
             start = starts[batch["bucket"].to_numpy()] + batch["start"].to_numpy()
             stop = start + batch["n_tokens"].to_numpy()
             touched = (stop - 1) // length - start // length + 1
-            row, sequence = np.repeat(np.arange(len(batch)), touched), ranges(start // length, touched)
+            row = np.repeat(np.arange(len(batch)), touched)
+            sequence = ranges(start // length, touched)
             start = np.maximum(start[row], sequence * length)
             sizes = np.minimum(stop[row], (sequence + 1) * length) - start
             offsets = np.concatenate([[0], np.cumsum(sizes)]) * manifest.id_bytes
@@ -224,7 +225,9 @@ def _write_shards(
                 filled = sum(map(len, parts))
                 record = b"".join([*parts, padding[filled:]])
                 digest = hashlib.sha256(record).hexdigest()
-                index.append((*place, shard, out.tell(), filled // manifest.id_bytes, doc_ids, digest))
+                index.append(
+                    (*place, shard, out.tell(), filled // manifest.id_bytes, doc_ids, digest)
+                )
                 out.write(record)
         files.move(unfinished, _shard_path(root, shard))
         yield pa.record_batch(list(zip(*index)), schema=_INDEX)

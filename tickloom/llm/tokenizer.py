@@ -42,7 +42,8 @@ _PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
 class Tokenizer:
     """Encodes and decodes Arrow columns as the library does without added special tokens.
 
-    Two layouts are understood: plain byte-level, and lower-cased words. Others raise ``ValueError``.
+    Two layouts are understood: plain byte-level, and lower-cased words. Others raise
+    ``ValueError``.
     """
 
     def __init__(self, definition: str):
@@ -68,7 +69,9 @@ class Tokenizer:
         cuts = self._cuts(data, offsets)
         chunks = byte_strings(data, cuts).dictionary_encode()
         ids = self._encode_chunks(chunks.dictionary).take(chunks.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+        return pa.ListArray.from_arrays(
+            ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values
+        )
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped; a null list is empty."""
@@ -112,7 +115,9 @@ class Tokenizer:
         is_plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain, unusual = chunks.filter(is_plain), chunks.filter(~is_plain).to_pylist()
         if self._lower_words:
-            plain = pc.utf8_lower(pc.ascii_ltrim(plain.cast(pa.large_string()), " ")).cast(chunks.type)
+            plain = pc.utf8_lower(pc.ascii_ltrim(plain.cast(pa.large_string()), " ")).cast(
+                chunks.type
+            )
         split = [[] if chunk in self.special_ids else self._words_of(chunk) for chunk in unusual]
         further = pa.array([word for words in split for word in words], chunks.type)
         by_word = self._encode_words(pa.concat_arrays([plain, further]))

@@ -38,7 +38,7 @@ def url_parts(url: str = "url") -> dict[str, Column]:
 
 
 def url_tokens(url: str = "url") -> Column:
-    """A URL's sorted set of words, such as ``host:shop``. Bare numbers name pages and are left out."""
+    """A URL's sorted set of words, such as ``host:shop``. Bare numbers are left out."""
 
     def tokens(part: str, text: Column) -> Column:
         found = F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
@@ -100,8 +100,8 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFram
     """Give every page the verdict of the longest site rule that fits, else that of the mined rules.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the site rule's name or null), ``verdict``,
-    and the ``tokens`` and ``confidence`` of the surest mined rule that matches. Site rules are meant
-    to be a short list; of equally long ones the first wins.
+    and the ``tokens`` and ``confidence`` of the surest mined rule that matches. Site rules are
+    meant to be a short list; of equally long ones the first wins.
 
     A null URL, or one without ``://``, has an empty host and path, matches nothing and is allowed.
     Long URLs are read whole. Repeated rows and null ids are returned like any others. Other columns
@@ -109,7 +109,9 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFram
     """
     parts = url_parts()
     urls = pages.select(
-        "page_id", parts["host"].alias("host"), parts["path"].alias("path"), url_tokens().alias("tokens")
+        "page_id", parts["host"].alias("host"), parts["path"].alias("path"), url_tokens().alias(
+            "tokens"
+        )
     )
     matches = containing(urls.select("tokens").distinct(), mined.select("items", "confidence"))
     surest = matches.groupBy("tokens").agg(F.max(F.struct("confidence", "items")).alias("mined"))
@@ -146,13 +148,15 @@ def _frequent_sets(baskets: DataFrame, needed: int, max_tokens: int) -> DataFram
 def _short_baskets(baskets: DataFrame, max_tokens: int) -> DataFrame:
     """Replace a long basket by every choice of ``max_tokens`` groups of its tokens.
 
-    FP-growth lists all subsets of a frequent basket, which is hopeless for a long one. Any set small
-    enough to be a rule lies within one of the choices, so it stays frequent.
+    FP-growth lists all subsets of a frequent basket, which is hopeless for a long one. Any set
+    small enough to be a rule lies within one of the choices, so it stays frequent.
     """
     groups = F.greatest(F.ceil(F.size("tokens") / _TOKENS_PER_GROUP).cast("int"), F.lit(max_tokens))
     previous, chosen = F.lit(-1), []
     for left in range(max_tokens, 0, -1):
-        baskets = baskets.withColumn(f"group_{left}", F.explode(F.sequence(previous + 1, groups - left)))
+        baskets = baskets.withColumn(
+            f"group_{left}", F.explode(F.sequence(previous + 1, groups - left))
+        )
         previous = F.col(f"group_{left}")
         chosen.append(F.slice("tokens", previous * _TOKENS_PER_GROUP + 1, _TOKENS_PER_GROUP))
     return baskets.select(F.concat(*chosen).alias("tokens"))
