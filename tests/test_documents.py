@@ -4,6 +4,7 @@ import json
 from collections import Counter, defaultdict
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pandas.tseries.offsets import MonthEnd
 
@@ -17,7 +18,7 @@ from tests.raw_answers import (
     response,
     usable_documents,
 )
-from tickloom.plans import documents, streams
+from tickloom.plans import documents, frames, streams
 from tickloom.sources.archive import Archive
 from tickloom.sources.batches import BatchTable
 from tickloom.sources.documents import REPORT_NUMBERS, SECTIONS
@@ -41,7 +42,11 @@ def odd_documents() -> list[dict]:
     repeated = [{"close": 1}, {"start": day[1], "close": 4}, {"start": day[1], "close": 5}]
     report = {"startTime": "2023-10-01 02:15:00", "endTime": "2023-10-01T02:15:00", "timespan": "a"}
     sound = json.dumps(document(1.0))
+    twice = {"k": 1, "again": 2}
+    nested = [{"date": day[0], "meta": twice}, {"age": 1, "indicators": {"meta": twice, **twice}}]
     bodies = [
+        (5, json.dumps(document(1.0, stratUpdates=nested)).replace("again", "k")),
+        *[(9, sound + tail) for tail in ('],"x":[1', '],"closed":true} trailing junk')],
         (1, document(5.0)),
         (1, document(None, 10.0, 12.0, stratUpdates=updates, trades=trades, more={"x": 1})),
         (1, sound[:-1]),
@@ -156,6 +161,26 @@ def test_indicators_are_flattened_by_one_level(spark, data_dir, out_dir):
     assert {name.rstrip("_") for name in wide.columns[3:]} == {row[2] for row in expected}
 
 
+def test_there_is_no_limit_to_the_number_of_indicator_names(spark, tables, out_dir):
+    readings = {f"n{number}": float(number) for number in range(2_500)}
+    body = document(1.0, stratUpdates=[{"date": epoch(at(0)), "indicators": readings}])
+    data_dir = tables.fill(
+        responses=[response(1, "backtest", body, run_id=1)],
+        result_runs=[(1, "north", "AAA", "ZZZ", 60, "own", 0, 2.0, 5.0)],
+        result_candles=[(1, at(0))],
+        result_indicators=[(1, at(0), readings), (2, at(0), {"of_an_unknown_run": 1.0})],
+    )
+    for job, table in [
+        (documents.indicator_flatten, "indicators"),
+        (documents.result_analysis, "joint_frames"),
+        (frames.joint_frame, "joint_frames"),
+    ]:
+        job(spark, data_dir, out_dir)
+        (row,) = pq.read_table(f"{out_dir}/{table}").to_pylist()
+        assert {name: row[f"ind_{name}"] for name in readings} == readings
+        assert "ind_of_an_unknown_run" not in row
+
+
 def test_analysis_gives_monthly_profits_frames_and_reports(spark, data_dir, out_dir, cut_series):
     def gain(first: float | None, last: float | None) -> float | None:
         return (last - first) / first if first and last is not None else None

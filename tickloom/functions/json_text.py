@@ -10,6 +10,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 
 
 def decode(text: ColumnLike, shape: str) -> Column:
@@ -17,14 +18,36 @@ def decode(text: ColumnLike, shape: str) -> Column:
 
     On its own ``from_json`` keeps the readable parts of a damaged document, ignores whatever
     follows the first value, and takes an object for a list of one. Decoding the text inside an
-    envelope turns all three into failures.
+    envelope turns all three into failures. The envelope ends with a key made of the text's own
+    hash, which a text that tries to close the envelope itself cannot contain.
     """
-    envelope = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{shape}>, closed boolean, damage string", _STRICT)
-    intact = only_if(parsed, lambda p: p.closed & p.damage.isNull() & (F.size(p["values"]) == 1))
+    seal = F.xxhash64(as_column(text)).cast("string")
+    envelope = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"'), seal, F.lit('":0}'))
+    is_sealed = F.json_object_keys(envelope) == F.array(F.lit("values"), seal)
+    parsed = F.from_json(envelope, f"values array<{shape}>, damage string", _STRICT)
+    intact = only_if(parsed, lambda p: p.damage.isNull() & (F.size(p["values"]) == 1) & is_sealed)
     return F.get(intact["values"], 0)
 
 
+def members(text: Column) -> Column:
+    """The ``key`` and JSON ``text`` of each member of a well-formed object, repeated keys included.
+
+    Spark reads a member as raw JSON unless it is a string, which loses its quotes. So every string
+    is first tagged with a letter that no other value starts with.
+    """
+
+    def member(entry: Column) -> Column:
+        key, value = entry["key"], entry["value"]
+        listed = F.to_json(F.array(F.substr(value, F.lit(2))))
+        quoted = F.substr(listed, F.lit(2), F.length(listed) - 2)
+        untagged = F.regexp_replace(value, f'"s({_REST_OF_STRING})', '"$1')
+        spelt = F.when(value.startswith("s"), quoted).when(value.contains('"'), untagged)
+        return F.struct(F.substr(key, F.lit(2)).alias("key"), spelt.otherwise(value).alias("text"))
+
+    tagged = F.regexp_replace(text, f'"({_REST_OF_STRING})', '"s$1')
+    return F.transform(F.map_entries(F.from_json(tagged, "map<string, string>")), member)
+
+
 def has_no_nulls(elements: Column) -> Column:
     """True for a list that is present and holds no null element."""
     return elements.isNotNull() & F.forall(elements, lambda element: element.isNotNull())

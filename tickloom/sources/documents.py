@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import computed_once, only_if
-from tickloom.functions.json_text import decode, has_no_nulls, is_text
+from tickloom.functions.json_text import decode, has_no_nulls, is_text, members
 from tickloom.functions.times import from_epoch, parse_report_time
 from tickloom.sources.archive import Archive
 from tickloom.sources.responses import (
@@ -49,7 +49,7 @@ _REPORT_SHAPE = ", ".join(
 )
 DOCUMENT_SHAPE = f"""struct<
     stratCandles array<struct<start bigint, {PRICE_FIELDS}>>,
-    stratUpdates array<struct<date bigint, indicators map<string, variant>>>,
+    stratUpdates array<struct<date bigint, indicators struct<any_name string>>>,
     trades array<struct<date bigint, action variant, amount double, balance double>>,
     roundtrips array<struct<
         entryAt bigint, exitAt bigint, entryBalance double, exitBalance double>>,
@@ -63,18 +63,15 @@ REQUEST_SHAPE = f"""struct<
 def decode_documents(responses: DataFrame) -> DataFrame:
     """Backtest responses with their ``document``, or a ``fault`` and the ``body`` as it came.
 
-    ``update_keys`` holds each update's own keys, whose names no declared shape can know.
+    ``update_texts`` holds each update as JSON, since no declared shape can know its fields' names.
     """
-    loose = F.from_json("body", "stratUpdates array<map<string, variant>>")["stratUpdates"]
-    own_keys = F.transform(
-        loose, lambda update: F.map_filter(update, lambda key, _: ~key.isin("date", "indicators"))
-    )
+    update_texts = F.from_json("body", "stratUpdates array<string>")["stratUpdates"]
     fault = F.when(F.isnull("run_id"), "no_run").when(F.isnull("document"), "unreadable")
     document = only_if(decode("body", DOCUMENT_SHAPE), _is_complete)
     return (
         of_endpoint(responses, BACKTEST_ENDPOINT)
         .withColumn("document", computed_once(document))
-        .withColumn("update_keys", own_keys)
+        .withColumn("update_texts", update_texts)
         .transform(with_fault, fault)
     )
 
@@ -189,23 +186,18 @@ def _readings(documents: DataFrame) -> DataFrame:
     the other values.
     """
 
-    def entries(fields: str) -> Column:
-        texts = F.transform_values(fields, lambda _, value: F.to_json(value))
-        return F.coalesce(F.map_entries(texts), F.array())
-
     def is_number(text: Column) -> Column:
         return F.contains(F.lit("-0123456789"), F.left(text, F.lit(1)))
 
-    # Reversed, so that the first of a name is the one that counts: an indicator before an own key.
-    fields = F.reverse(F.concat(entries("own"), entries("update.indicators")))
-    once_each = F.filter("fields", lambda f, i: F.array_position("fields.key", f["key"]) == i + 1)
-    own_keys = F.coalesce("update_keys", F.array()).alias("own")
+    own = F.filter("members", lambda member: ~member["key"].isin("date", "indicators"))
+    sent = F.try_element_at(F.filter("members", lambda m: m["key"] == "indicators"), F.lit(-1))
+    fields = F.concat(own, F.coalesce(members(sent["text"]), F.array()))
+    updates = F.arrays_zip(F.col("document.stratUpdates.date").alias("date"), "update_texts")
     return (
-        documents.select("run_id", F.col("document.stratUpdates").alias("update"), own_keys)
-        .select("run_id", F.posexplode(F.arrays_zip("update", "own")).alias("update_idx", "pair"))
-        .select("run_id", "update_idx", "pair.*")
-        .withColumn("fields", fields)
-        .withColumn("texts", F.map_from_entries(once_each))
+        documents.select("run_id", F.posexplode(updates).alias("update_idx", "update"))
+        .withColumn("members", members(F.col("update.update_texts")))
+        .withColumn("fields", computed_once(_by_name_then_place(fields)))
+        .withColumn("texts", _last_of_each_name(F.col("fields")))
         .select(
             "run_id",
             "update_idx",
@@ -213,6 +205,19 @@ def _readings(documents: DataFrame) -> DataFrame:
             F.transform_values(
                 "texts", lambda _, text: F.when(is_number(text), text.cast("double"))
             ).alias("indicators"),
-            F.map_filter("texts", lambda _, t: ~is_number(t) & (t != "null")).alias("nested"),
+            F.map_filter("texts", lambda _, text: ~is_number(text)).alias("nested"),
         )
     )
+
+
+def _by_name_then_place(fields: Column) -> Column:
+    def placed(field: Column, place: Column) -> Column:
+        return F.struct(field["key"].alias("key"), place.alias("place"), field.alias("field"))
+
+    return F.sort_array(F.transform(fields, placed))["field"]
+
+
+def _last_of_each_name(fields: Column) -> Column:
+    """A map of sorted fields in which the later one counts: an indicator over an own key."""
+    last = F.filter(fields, lambda f, place: ~f["key"].eqNullSafe(F.get(fields, place + 1)["key"]))
+    return F.map_from_entries(last)

@@ -52,12 +52,14 @@ def decode_scans(responses: DataFrame) -> DataFrame:
     """Catalog answers with their list of ``datasets``."""
     listed = decode("body", SCAN_SHAPE)["datasets"]
     checked = only_if(listed, lambda entries: F.forall(entries, _names_are_text))
-    datasets = F.transform(
-        checked, lambda entry: F.struct(*market_names(entry), entry["ranges"].alias("ranges"))
-    )
+
+    def named(entry: Column) -> Column:
+        fields = F.struct(*market_names(entry), entry["ranges"].alias("ranges"))
+        return F.when(entry.isNotNull(), fields)
+
     return (
         of_endpoint(responses, SCAN_ENDPOINT)
-        .withColumn("datasets", computed_once(datasets))
+        .withColumn("datasets", computed_once(F.transform(checked, named)))
         .transform(with_fault, _body_fault("datasets"))
     )
 
@@ -65,7 +67,7 @@ def decode_scans(responses: DataFrame) -> DataFrame:
 def scanned_datasets(scans: DataFrame) -> DataFrame:
     """One row per market of each decoded scan, with its list position and nested ``ranges``."""
     listed = scans.select("response_id", F.posexplode("datasets").alias("dataset_idx", "entry"))
-    return listed.select("response_id", "dataset_idx", "entry.*")
+    return listed.where(F.isnotnull("entry")).select("response_id", "dataset_idx", "entry.*")
 
 
 def decode_candle_answers(responses: DataFrame) -> DataFrame:
