@@ -1,5 +1,6 @@
 """Times, labels, strict JSON and the array helpers."""
 
+import json
 from datetime import date, datetime
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.functions.arrays import decayed_sums, join_lists, split_lists
-from tickloom.functions.json_text import decode
+from tickloom.functions.json_text import decode, members
 from tickloom.functions.numbers import percent_label
 
 
@@ -61,10 +62,22 @@ def test_percent_labels(spark):
 def test_json_must_fit_its_shape_as_a_whole(spark):
     # Deliberately damaged texts, made up for the test.
     damaged = ["[1, 2", "[1] [2]", "[1], [2]", "[1]]}", '[1, "2"]', "[NaN]", '{"a": 1}', "1", ""]
+    damaged += ['[1]],"x":[1', '[1]],"closed":true} more', '[1],null],"values":[[1]', "[1]]} "]
     expected = {" [1, null, 2.5e0] ": [1.0, None, 2.5], "[]": [], **dict.fromkeys(damaged)}
     assert evaluate(spark, lambda text: decode(text, "array<double>"), expected) == expected
 
 
+def test_members_keep_the_json_of_every_kind_of_value(spark):
+    sent = {"s": "s", "": "", 'q"\\': '"1"', "n": -1.5, "o": {"s": ["\\", "s\n"]}, "t": True}
+    (found,) = evaluate(spark, members, [json.dumps(sent)]).values()
+    assert {member.key: json.loads(member.text) for member in found} == sent
+
+
+def test_dates_can_follow_a_pattern(spark):
+    expected = {"01.10.2023": datetime(2023, 10, 1), "31.02.2023": None, '"': None, "": None}
+    assert evaluate(spark, lambda t: times.parse_by_pattern(t, "dd.MM.yyyy"), expected) == expected
+
+
 @given(st.lists(st.floats(-1e3, 1e3), max_size=300), st.floats(0, 1))
 def test_decayed_sums_equal_the_recurrence(values, decay):
     expected, level = [], 0.0

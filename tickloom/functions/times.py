@@ -37,6 +37,12 @@ def epoch_seconds(time: ColumnLike) -> Column:
     return F.when(time >= instant("1970-01-01"), F.unix_timestamp(time)).otherwise(before_epoch)
 
 
+def epoch_micros(time: ColumnLike) -> Column:
+    """Microseconds since 1970-01-01."""
+    seconds = (as_column(time) - instant("1970-01-01")).cast("decimal(19, 6)")
+    return (seconds * 1_000_000).cast("long")
+
+
 def from_epoch(seconds: ColumnLike) -> Column:
     """The timestamp of an epoch second; null if no timestamp can hold it."""
     seconds = as_column(seconds)
@@ -50,6 +56,11 @@ def bucket_start(time: ColumnLike, width: Column | int) -> Column:
     return seconds - F.pmod(seconds, F.lit(width))
 
 
+def next_bucket_start(time: ColumnLike, width: Column | int) -> Column:
+    """The epoch second that opens the first such bucket at or after a time."""
+    return bucket_start(F.timestamp_add("MICROSECOND", F.lit(-1), time), width) + width
+
+
 def seconds_between(earlier: ColumnLike, later: ColumnLike) -> Column:
     """Whole seconds from one timestamp to another."""
     return (as_column(later) - as_column(earlier)).cast("long")
@@ -75,6 +86,12 @@ def parse_iso(text: ColumnLike) -> Column:
     return _parse(text, rf"{_DATE}([T ]{_CLOCK}(\.\d{{1,6}})?)?")
 
 
+def parse_by_pattern(text: ColumnLike, pattern: str) -> Column:
+    """Read a date or time by one of Spark's patterns, such as ``dd.MM.yyyy``; null if it fails."""
+    record = F.to_json(F.struct(as_column(text).alias("time")))
+    return F.from_json(record, "time timestamp_ntz", {"timestampNTZFormat": pattern})["time"]
+
+
 def parse_report_time(text: ColumnLike) -> Column:
     """Read exactly ``YYYY-MM-DD HH:MM:SS``, the form used in performance reports."""
     return _parse(text, f"{_DATE} {_CLOCK}")

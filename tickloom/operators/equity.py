@@ -154,7 +154,7 @@ def equity_curve(
     rows: DataFrame, series: Series, short_ratio: float = 0.0, state: Column | None = None
 ) -> DataFrame:
     """Add the ``DERIVED_COLUMNS`` to candles that have their trades and ``start_balance``."""
-    valued = with_balance(series.blocked(rows), series, state)
+    valued = with_balance(series.settled(rows), series, state)
     return with_performance(valued, series, short_ratio, state).drop(series.block)
 
 
@@ -210,7 +210,7 @@ def profit_by_short_ratio(archive: Archive, short_ratios: tuple[float, ...]) ->
     Profit is linear in the ratio, so two running totals serve any number of ratios.
     """
     series = archive_series(archive)
-    rows = series.blocked(traded_candles(archive))
+    rows = series.settled(traded_candles(archive))
     totals = series.running(
         series.running(rows, **price_folds(), **trade_folds()),
         all_long=folds.total(F.coalesce(position_profit(0.0), F.lit(0.0))),
@@ -236,7 +236,7 @@ def drawdown_episodes(archive: Archive) -> DataFrame:
     """
     series = archive_series(archive)
     funded = archive.runs.where(F.col("start_balance") > 0)
-    rows = with_balance(series.blocked(attach_runs(traded_candles(archive), funded)), series)
+    rows = with_balance(series.settled(attach_runs(traded_candles(archive), funded)), series)
     peak = folds.highest(F.struct("currentBalance", "row_no", "start")).before()
     is_under = F.col("currentBalance") < F.col("peak.currentBalance")
     ends_spell = F.col("row_no") > F.col("peak.row_no") + 1

@@ -4,7 +4,8 @@ A plain window puts every row of a key into one task, and one market or run may
 share of a table. :meth:`Series.measure` therefore counts the rows per key first. A short series
 stays in one piece. A long one is cut into *blocks* of time that are processed in parallel, and
 only what has to cross a cut is exchanged: one row of totals per block for running values, and the
-few rows at its edges for sliding windows. Results are those of the plain window.
+few rows at its edges for sliding windows. A block that is still too full, as in a burst of trades,
+is cut further on its own. Results are those of the plain window.
 """
 
 import operator
@@ -14,52 +15,64 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import IntegralType, TimestampNTZType
 
-from tickloom.functions.times import DAY, epoch_seconds
+from tickloom.functions.partitions import lookup
+from tickloom.functions.times import epoch_micros
 from tickloom.operators.folds import Fold
 from tickloom.sources.scratch import materialize
 
 MAX_ROWS_SETTING = "spark.tickloom.series.maxRows"
 DEFAULT_MAX_ROWS = 100_000
 
-# Up to this many long series are singled out by name. If there are more, all other series are cut
-# as well, at a width of their own.
+# Up to this many long series are singled out by name, which spares the others any extra work. If
+# there are more, every series is cut into the widest blocks.
 MAX_NAMED_SERIES = 1_000
 
-# The widest block of time. It holds at most 23,040 minute candles.
-MAX_BLOCK_SECONDS = 16 * DAY
+# Widths are powers of two, so that narrower blocks nest in wider ones. The widest block of time is
+# about 25 days of microseconds, and holds at most 36,651 minute candles.
+WIDEST_TIME_BLOCK = 2**41
+WIDEST_NUMBER_BLOCK = 2**62
 
 BORROWED = "_borrowed_row_no"
 
+_NULL_PLACE = -(2**63)
+
+# How full a narrowed block is at most, if its rows are evenly spaced.
+_FILL = 0.75
+
 
 @dataclass(frozen=True, eq=False)
 class Series:
     """How a table divides into series (``keys``), is ordered (``order``) and is cut into blocks.
 
-    The first order column is a timestamp or a number and decides the block; further ones break
-    ties. ``long`` selects the rows of the series that are cut, and is ``None`` if none is.
+    The first order column is a timestamp or a whole number and decides the block; further ones
+    break ties. ``long`` selects the rows of the series that are cut, and is ``None`` if none is.
+    Each table in ``finer`` gives a narrower width to the blocks that were too full before it, and
+    ``finer_ties`` does so by the second order column for rows that tie in the first. ``timed`` says
+    which of those two columns are timestamps.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    timed: tuple[bool, ...]
     long: Column | None = None
-    block_width: Column | int = MAX_BLOCK_SECONDS
-    timed: bool = True
+    finer: tuple[DataFrame, ...] = ()
+    finer_ties: tuple[DataFrame, ...] = ()
     descending: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], *order: str) -> "Series":
-        """Find the long series, and a block width at which none of their blocks is too large.
+        """Find the long series, and widths at which none of their blocks is too large.
 
         This takes one small aggregation, and a few more if a series is long. The outcome only
         decides how work is shared out, never a result, so the cheapest table with about the right
         rows will do, repeats and all.
         """
         max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-        timed = isinstance(rows.schema[order[0]].dataType, TimestampNTZType)
-        widest = MAX_BLOCK_SECONDS if timed else 2**62
-        series = cls(tuple(keys), order, block_width=widest, timed=timed)
+        kinds = (rows.schema[name].dataType for name in order[:2])
+        cuttable = [kind for kind in kinds if isinstance(kind, TimestampNTZType | IntegralType)]
+        series = cls(tuple(keys), order, tuple(kind == TimestampNTZType() for kind in cuttable))
 
         sizes = rows.groupBy(*keys).count().withColumn("_hash", F.xxhash64(*keys))
         long = sizes.where(F.col("count") > max_rows).orderBy(F.desc("count"))
@@ -71,12 +84,8 @@ class Series:
         names = (F.col(key).isin(list({row[key] for row in longest})) for key in keys)
         hashes = F.xxhash64(*keys).isin([row["_hash"] for row in longest])
         is_named = reduce(operator.and_, names) & hashes
-        named = replace(series, long=is_named)._narrowed(rows.where(is_named), max_rows)
-        if len(longest) < MAX_NAMED_SERIES:
-            return named
-        others = replace(series, long=F.lit(True))._narrowed(rows.where(~is_named), max_rows)
-        width = F.when(is_named, named.block_width).otherwise(others.block_width)
-        return replace(others, block_width=width)
+        is_cut = is_named if len(longest) < MAX_NAMED_SERIES else F.lit(True)
+        return replace(series, long=is_cut)._narrowed(rows.where(is_cut), max_rows)
 
     def by(self, *keys: str) -> "Series":
         """The series divided further by more key columns."""
@@ -84,7 +93,8 @@ class Series:
 
     def ordered_by(self, *order: str) -> "Series":
         """The same series in another order, led by a column of the same type."""
-        return replace(self, order=order)
+        ties = self.finer_ties if order[1:2] == self.order[1:2] else ()
+        return replace(self, order=order, finer_ties=ties)
 
     def reversed(self) -> "Series":
         """The same series from last row to first."""
@@ -96,14 +106,29 @@ class Series:
         return f"_{self.order[0]}_block"
 
     def blocked(self, rows: DataFrame) -> DataFrame:
-        """Add the block number. Steps chained after this share one shuffle and one sort."""
+        """Add where each row's block begins. Later steps then share one shuffle and one sort."""
         if self.block in rows.columns:
             return rows
-        number = F.lit(0).cast("long")
-        if self.long is not None:
-            nulls_first = F.coalesce(F.floor(self._place() / self.block_width), F.lit(-(2**63)))
-            number = F.when(self.long, nulls_first).otherwise(number)
-        return rows.withColumn(self.block, number)
+        if self.long is None:
+            return rows.withColumn(self.block, F.lit(0).cast("long"))
+        widest = WIDEST_TIME_BLOCK if self.timed[0] else WIDEST_NUMBER_BLOCK
+        begins = F.when(self.long, self._floor(0, F.lit(widest))).otherwise(0)
+        rows = rows.withColumn(self.block, begins)
+        for widths in self.finer:
+            rows = self._cut_further(rows, widths, self._floor(0, F.col("_width")))
+        if self.finer_ties:
+            rows = rows.withColumn(self.block, _with_tie(F.col(self.block), F.lit(_NULL_PLACE)))
+        for widths in self.finer_ties:
+            begins = _with_tie(F.col(self.block)["lead"], self._floor(1, F.col("_width")))
+            rows = self._cut_further(rows, widths, begins)
+        return rows
+
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """:meth:`blocked` for costly rows: each later step reads the long series once more."""
+        if self.long is None:
+            return self.blocked(rows)
+        short = rows.where(~self.long.eqNullSafe(True))
+        return self.blocked(materialize(rows.where(self.long)).unionByName(short))
 
     def unblocked_like(self, given: DataFrame, result: DataFrame) -> DataFrame:
         """Drop the block number from a step's result unless the step was given one."""
@@ -196,21 +221,40 @@ class Series:
         return own.unionByName(borrowed.select(*own.columns))
 
     def _narrowed(self, rows: DataFrame, max_rows: int) -> "Series":
-        """Narrow the blocks until the densest burst fits. Copies of a row do not count."""
-        place = self._place().cast("double")
+        """Narrow each block that is too full until it fits. Copies of a row do not count."""
+
+        def width(column: int) -> Column:
+            place = self._place(column).cast("decimal(20, 0)")
+            fitting = (F.max(place) - F.min(place)).cast("double") / distinct * max_rows * _FILL
+            power = F.floor(F.log2(fitting))
+            return F.when(fitting > 0, F.pow(2, F.least(F.greatest(power, F.lit(0)), F.lit(62))))
+
         distinct = F.approx_count_distinct(F.xxhash64(*self.order))
-        (pace,) = (
-            self.blocked(rows)
-            .groupBy(*self._partition())
-            .agg(distinct.alias("_rows"), (F.max(place) - F.min(place)).alias("_span"))
-            .where((F.col("_rows") > max_rows) & (F.col("_span") > 0))
-            .agg(F.min(F.col("_span") / F.col("_rows")))
-            .first()
-        )
-        if pace is None:
-            return self
-        narrower = replace(self, block_width=max(1, int(pace * max_rows / 4)))
-        return narrower._narrowed(rows, max_rows)
+        widths = F.array(*map(width, range(len(self.timed)))).cast("array<long>")
+        blocks = self.blocked(rows).groupBy(*self._partition())
+        first = F.min(self._floor(0, F.lit(1))).alias("_first")
+        sized = blocks.agg(distinct.alias("_rows"), widths.alias("_widths"), first)
+        full = materialize(sized.where(F.col("_rows") > max_rows))
+        lead, tie = (F.get("_widths", column).alias("_width") for column in (0, 1))
+        by_lead, by_tie = full.agg(F.count(lead), F.count(tie)).first()
+        if by_lead and not self.finer_ties:
+            table = full.select(*self._partition(), lead)
+            return replace(self, finer=(*self.finer, table))._narrowed(rows, max_rows)
+        if by_tie:
+            uncut = _with_tie(F.col("_first"), F.lit(_NULL_PLACE))
+            begins = F.col(self.block) if self.finer_ties else uncut
+            ties = (*self.finer_ties, full.select(*self.keys, begins.alias(self.block), tie))
+            # The second column only gives the order where a block is a single instant.
+            instants = full.select(*self._partition(), F.lit(1).alias("_width"))
+            finer = self.finer if self.finer_ties else (*self.finer, instants)
+            return replace(self, finer=finer, finer_ties=ties)._narrowed(rows, max_rows)
+        return self
+
+    def _cut_further(self, rows: DataFrame, widths: DataFrame, begins: Column) -> DataFrame:
+        finer = F.when(F.isnotnull("_width") & self.long, begins).otherwise(F.col(self.block))
+        place = [*widths.columns[:-2], self.block]
+        sized = lookup(rows, widths.toDF(*place, "_width"), place, "left")
+        return sized.withColumn(self.block, finer).drop("_width")
 
     def _carry_in(self, blocked: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """For each block of a long series, the folds over all blocks before it."""
@@ -224,8 +268,12 @@ class Series:
         carried = [f.aggregate(F.col(name)).over(earlier).alias(name) for name, f in folds.items()]
         return materialize(totals.where(F.col("_row") == 1).select(*self._partition(), *carried))
 
-    def _place(self) -> Column:
-        return epoch_seconds(self.order[0]) if self.timed else F.col(self.order[0])
+    def _place(self, column: int) -> Column:
+        name = self.order[column]
+        return epoch_micros(name) if self.timed[column] else F.col(name).cast("long")
+
+    def _floor(self, column: int, width: Column) -> Column:
+        return F.coalesce(self._place(column).bitwiseAND(-width), F.lit(_NULL_PLACE))
 
     def _partition(self) -> list[str]:
         return [*self.keys] if self.long is None else [*self.keys, self.block]
@@ -246,3 +294,7 @@ def unpack(blocks: DataFrame, computed: str) -> DataFrame:
     constants = blocks.drop("rows", "borrowed", "skipped", computed).columns
     own = F.slice(F.arrays_zip("rows", computed), F.col("borrowed").cast("int") + 1, F.size("rows"))
     return blocks.select(*constants, F.inline(own)).select(*constants, "rows.*", f"{computed}.*")
+
+
+def _with_tie(lead: Column, tie: Column) -> Column:
+    return F.struct(lead.alias("lead"), tie.alias("tie"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import join_lists
 from tickloom.functions.partitions import lookup, spread
 from tickloom.sources.schemas import MARKET, RUN
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, release
 
 TILE_RUNS = 128
 MIN_SHARED_DAYS = 10
@@ -65,8 +65,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     only with the logarithm of a group's size.
     """
     higher, lower = F.col("run_id"), F.col("group_id")
+    links = materialize(links.distinct())
     while True:
-        links = materialize(links.distinct())
         ends = links.select(higher.alias("node"), lower.alias("other")).unionByName(
             links.select(lower.alias("node"), higher.alias("other"))
         )
@@ -78,11 +78,13 @@ def connected_groups(links: DataFrame) -> DataFrame:
         lowest = nodes.select(F.col("node").alias("group_id"), "lowest")
         lifted = lookup(links, lowest, ["group_id"]).select("run_id", "lowest").distinct()
         targets = lifted.groupBy("run_id").agg(F.min("lowest").alias("group_id"))
-        links = (
+        relinked = (
             lookup(lifted, targets, RUN)
             .select(F.explode(F.array("run_id", "lowest")).alias("run_id"), "group_id")
             .where(higher != lower)
         )
+        earlier, links = links, materialize(relinked.distinct())
+        release(earlier)
 
 
 def _compare_tiles(
