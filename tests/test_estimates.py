@@ -100,14 +100,21 @@ def test_bootstrap_intervals(spark, sample_dir):
         assert_interval(row, list(returns[row.run_id].values()))
 
 
-def test_a_run_resampled_in_strata_is_as_accurate_and_ignores_row_order(tables):
+def test_a_run_resampled_in_parts_is_as_accurate_and_ignores_row_order(tables):
     returns = np.random.default_rng(3).standard_t(2, 900).tolist()
     trips = [(1, at(n), at(n + 1), 100.0, 100 + gain) for n, gain in enumerate(returns)]
 
     def intervals(rows: list[tuple]) -> list:
         frame = tables.frame("result_roundtrips", rows)
-        return bootstrap_mean_return(frame, stratum_trips=128).collect()
+        return bootstrap_mean_return(frame, part_trips=128).collect()
 
     in_order = intervals(trips)
     assert_interval(in_order[0], returns)
     assert_rows(intervals(trips[::-1]), in_order)
+
+
+def test_tiny_parts_still_resample_the_whole_run(tables):
+    returns = [float(n * n) for n in range(12)]
+    trips = [(1, at(n), at(n + 1), 100.0, 100 + gain) for n, gain in enumerate(returns)]
+    (row,) = bootstrap_mean_return(tables.frame("result_roundtrips", trips), part_trips=1).collect()
+    assert_interval(row, returns)

@@ -1,8 +1,8 @@
 """Kinds of trading day, found by k-means over each day's trend and swing.
 
 Daily moves have heavy tails, so k-means needs many restarts to come near its optimum. The
-restarts run on a histogram of the days, whose size hardly depends on their number. Lloyd's steps
-over all days then finish the best start.
+restarts run on a histogram of the days, which grows at worst with the square root of their number.
+The start that costs least over all days is then finished by Lloyd's steps over all days.
 """
 
 from dataclasses import dataclass, replace
@@ -20,16 +20,13 @@ FEATURES = ("trend", "swing")
 # trillion days fill at most 175 cells per axis.
 _CELLS_PER_UNIT = 6
 
-# Each cell is divided into sixteen while the cells hide more than this share of the groups' spread
-# and are no more than this many.
+# Each cell is divided into sixteen while the cells hide more than this share of the groups' spread.
 _HIDDEN_SHARE = 0.05
-_MAX_CELLS_TO_DIVIDE = 2_000
 
 # Days that differ by no more than rounding cannot be divided.
 _ROUNDING_VARIANCE = 1e-24
 
 _RESTARTS = 32
-_MAX_STEPS = 100
 
 # Lloyd's steps end once at most this share of the days would change its group.
 _SETTLED_SHARE = 0.005
@@ -91,39 +88,49 @@ def fit_regimes(days: DataFrame, groups: int = 4) -> Regimes:
     model = Regimes(means, deviations, np.empty((0, len(FEATURES))))
     if not count:
         return model
-    model = replace(model, centres=_starting_centres(days, model, groups))
+    model = replace(model, centres=_cheapest(days, model, _starts(days, model, groups)))
 
     settled = None
-    for _ in range(_MAX_STEPS):
+    while True:
         moved = F.lit(True) if settled is None else model.regime() != settled.regime()
         members = days.groupBy(model.regime()).agg(*map(F.avg, model.scaled()), F.count_if(moved))
         table = np.array(members.collect())
         if table[:, -1].sum() <= _SETTLED_SHARE * count:
-            break
+            return settled
         # Renumber the groups by their mean swing, then move each centre to its group's mean.
         table = table[np.lexsort(table[:, 1:-1].T)]
         settled = replace(model, centres=model.centres[table[:, 0].astype(int)])
         model = replace(model, centres=table[:, 1:-1])
-    return settled
 
 
-def _starting_centres(days: DataFrame, model: Regimes, groups: int) -> np.ndarray:
-    """Cluster a histogram of the days that is fine enough to stand in for them."""
+def _cheapest(days: DataFrame, model: Regimes, starts: list[np.ndarray]) -> np.ndarray:
+    """The centres with the least summed squared distance to the days, found in one pass."""
+    trend, swing = model.scaled()
+
+    def cost(centres: np.ndarray) -> Column:
+        distances = [F.hypot(trend - x, swing - y) for x, y in centres.tolist()]
+        return F.sum(F.array_min(F.array(*distances)) ** 2)
+
+    return starts[np.argmin(days.agg(*map(cost, starts)).first())]
+
+
+def _starts(days: DataFrame, model: Regimes, groups: int) -> list[np.ndarray]:
+    """The different outcomes of clustering a histogram fine enough to stand in for the days."""
     scaled, cells_per_unit = model.scaled(), _CELLS_PER_UNIT
     summary = [*map(F.avg, scaled), F.count("*"), sum(map(F.var_pop, scaled))]
     while True:
         cells = [F.rint(F.asinh(value) * float(cells_per_unit)) for value in scaled]
         table = np.array(sorted(days.groupBy(*cells).agg(*summary).collect()))
         points, weights, variances = table[:, len(cells) : -2], table[:, -2], table[:, -1]
-        spread, centres = _best_restart(points, weights, groups)
+        outcomes = _restarts(points, weights, groups)
         hidden = weights @ np.where(variances > _ROUNDING_VARIANCE, variances, 0.0)
-        if hidden <= _HIDDEN_SHARE * spread or len(table) > _MAX_CELLS_TO_DIVIDE:
-            return centres
+        if hidden <= _HIDDEN_SHARE * min(outcomes):
+            return list(outcomes.values())
         cells_per_unit *= 4
 
 
-def _best_restart(points: np.ndarray, weights: np.ndarray, groups: int) -> tuple[float, np.ndarray]:
-    """The summed squared distances and the centres of the best of several k-means++ runs."""
+def _restarts(points: np.ndarray, weights: np.ndarray, groups: int) -> dict[float, np.ndarray]:
+    """The centres of several k-means++ runs, by their summed squared distances."""
     random = np.random.default_rng(0)
 
     def distances(centres: np.ndarray) -> np.ndarray:
@@ -134,12 +141,11 @@ def _best_restart(points: np.ndarray, weights: np.ndarray, groups: int) -> tuple
         while len(centres) < groups and odds.any():
             centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_STEPS):
+        before = np.inf
+        while (cost := weights @ distances(centres).min(axis=1)) < before:
             nearest = distances(centres).argmin(axis=1)
             shares = weights * (nearest == np.unique(nearest)[:, np.newaxis])
-            centres, before = shares @ points / shares.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, before):
-                break
-        return weights @ distances(centres).min(axis=1), centres
+            centres, before = shares @ points / shares.sum(axis=1, keepdims=True), cost
+        return cost, centres
 
-    return min((restart() for _ in range(_RESTARTS)), key=lambda outcome: outcome[0])
+    return dict(restart() for _ in range(_RESTARTS))

@@ -4,14 +4,15 @@ With ``v`` the mean squared return, the variance is ``(1 - a - b) * v + a * r**2
 previous return and variance. That equals ``v * (1 + a * shock)``, where the shock is a sum of
 earlier ``r**2 / v - 1`` that decays by ``b``. For one ``b``, a histogram of the shocks therefore
 gives the loss of every ``a``, which makes it cheap to search the whole grid of hundredths. Losses
-add up over the blocks of a long series. A second pass evaluates the chosen setting exactly.
+add up over the blocks of a long series, and one shock per ``b`` is carried from block to block. A
+second pass evaluates the chosen setting exactly.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import decayed_sums, join_lists, split_lists
@@ -22,10 +23,7 @@ from tickloom.sources.scratch import materialize
 
 # a and b are multiples of one over this, and add up to less than one.
 GRID_STEPS = 100
-
-# The slowest decay that matters is 0.98, and 0.98 to this power is below a double's precision. A
-# block that sees so many earlier returns therefore has the variances of the whole history.
-_MEMORY = 2_000
+_DECAYS = np.arange(GRID_STEPS) / GRID_STEPS
 
 # The distance of the histogram's nodes in log variance. Interpolating between them misjudges a
 # mean loss by at most an eighth of its square, times a factor near one.
@@ -39,9 +37,8 @@ def fit_volatility(candles: DataFrame, series: Series, min_returns: int = 100) -
     """Per series: the best ``a`` and ``b``, their mean ``loss``, and the ``next_volatility``."""
     keys = list(series.keys)
     blocks = materialize(_squared_returns(candles, series))
-    own = F.slice("squares", F.col("borrowed") + 1, F.size("squares"))
-    returns = F.sum(F.size(own))
-    total = F.sum(F.aggregate(own, F.lit(0.0), lambda so_far, value: so_far + value))
+    returns = F.sum(F.size("squares"))
+    total = F.sum(F.aggregate("squares", F.lit(0.0), lambda so_far, value: so_far + value))
     levels = (
         blocks.groupBy(*keys)
         .agg(
@@ -53,20 +50,23 @@ def fit_volatility(candles: DataFrame, series: Series, min_returns: int = 100) -
     )
 
     @F.arrow_udf("array<struct<a double, b double, loss double>>")
-    def search(squares: pa.Array, borrowed: pa.Array, v: pa.Array, whole: pa.Array) -> pa.Array:
+    def search(squares: pa.Array, carried: pa.Array, v: pa.Array, whole: pa.Array) -> pa.Array:
         ratios = [block / level for block, level in zip(split_lists(squares), v.to_pylist())]
         grid = _Grid(max(block.max() for block in ratios))
-        return join_lists(list(map(grid.losses, ratios, borrowed.to_pylist(), whole.to_pylist())))
+        return join_lists(list(map(grid.losses, ratios, _openings(carried), whole.to_pylist())))
 
     @F.arrow_udf("struct<loss double, variance double>")
-    def evaluate(squares: pa.Array, settings: pa.Array) -> pa.Array:
-        pairs = zip(split_lists(squares), settings.to_pylist())
-        return pa.array([_evaluate(block, **setting) for block, setting in pairs])
+    def evaluate(squares: pa.Array, carried: pa.Array, settings: pa.Array) -> pa.Array:
+        blocks = zip(split_lists(squares), _openings(carried), settings.to_pylist())
+        return pa.array(
+            [_evaluate(block, opening, **setting) for block, opening, setting in blocks]
+        )
 
+    blocks = _with_carried_shocks(blocks, levels, series)
     level = [*keys, "returns", "v"]
     chosen = (
         spread(lookup(blocks, levels, keys), *keys, "block")
-        .select(*level, F.inline(search("squares", "borrowed", "v", "is_whole")))
+        .select(*level, F.inline(search("squares", "carried", "v", "is_whole")))
         .groupBy(*level, "a", "b")
         .agg(F.sum("loss").alias("loss"))
         .groupBy(*level)
@@ -75,7 +75,7 @@ def fit_volatility(candles: DataFrame, series: Series, min_returns: int = 100) -
     )
     return (
         lookup(blocks, chosen, keys)
-        .withColumn("fit", evaluate("squares", F.struct("borrowed", "v", "a", "b")))
+        .withColumn("fit", evaluate("squares", "carried", F.struct("v", "a", "b")))
         .groupBy(*level, "a", "b")
         .agg(
             (F.sum("fit.loss") / F.col("returns")).alias("loss"),
@@ -95,7 +95,6 @@ class _Grid:
         steps = np.arange(GRID_STEPS)
         room = (GRID_STEPS - 1 - steps)[:, np.newaxis]
         self.allowed = steps <= room
-        self.decays = steps[:, np.newaxis] / GRID_STEPS
         self.largest_a = room / GRID_STEPS
         self.floor = -math.log(GRID_STEPS) - _NODE_DISTANCE
         ceiling = math.log1p(largest_ratio) + 2 * _NODE_DISTANCE
@@ -104,14 +103,16 @@ class _Grid:
         variances = 1 + share[:, :, np.newaxis] * np.expm1(nodes)
         self.logs, self.inverses = np.log(variances), 1 / variances
 
-    def losses(self, ratios: np.ndarray, borrowed: int, is_whole: bool) -> dict[str, np.ndarray]:
+    def losses(
+        self, ratios: np.ndarray, opening: np.ndarray, is_whole: bool
+    ) -> dict[str, np.ndarray]:
         """Each setting's summed loss on a block of ``r**2 / v``; of a whole series, the best."""
         losses = np.empty(self.allowed.shape)
         at_once = max(1, _ARRAY_SIZE // len(ratios))
         for rows in (slice(b, b + at_once) for b in range(0, GRID_STEPS, at_once)):
-            shocks = _shocks(ratios, self.decays[rows])[:, borrowed:-1]
+            shocks = _shocks(ratios, opening, rows)[:, :-1]
             places = (np.log(1 + self.largest_a[rows] * shocks) - self.floor) / _NODE_DISTANCE
-            counts, weights = self._histograms(places, ratios[borrowed:])
+            counts, weights = self._histograms(places, ratios)
             losses[rows] = (self.logs[rows] @ counts + self.inverses[rows] @ weights)[:, :, 0]
         b, a = np.nonzero(self.allowed)
         kept = [losses[b, a].argmin()] if is_whole else slice(None)
@@ -131,31 +132,73 @@ class _Grid:
 
 
 def _squared_returns(candles: DataFrame, series: Series) -> DataFrame:
-    """Each block's squared log returns in percent, of which the first are ``borrowed``."""
+    """Each block's squared log returns in percent."""
     log_returns = F.transform(
         F.slice("closes", 2, F.size("closes")),
         lambda close, index: 100 * F.log(close / F.col("closes")[index]),
     )
     closes = candles.select(*series.keys, "start", "close")
     return (
-        series.pack(closes, ["close"], lookback=_MEMORY + 1)
+        series.pack(closes, ["close"], lookback=1)
         .where(F.size("rows") > 1)
         .withColumn("closes", computed_once(F.col("rows.close")))
         .select(
             *series.keys,
             F.col(series.block).alias("block"),
             F.transform(log_returns, lambda value: value * value).alias("squares"),
-            F.greatest(F.col("borrowed") - 1, F.lit(0)).cast("int").alias("borrowed"),
         )
     )
 
 
-def _shocks(ratios: np.ndarray, decay: np.ndarray | float) -> np.ndarray:
-    """The shock before each return, and the one after the last."""
-    return decayed_sums(np.append(0.0, ratios - 1), decay)
+def _with_carried_shocks(blocks: DataFrame, levels: DataFrame, series: Series) -> DataFrame:
+    """Add ``carried``: the shock before the block under each decay, or null for a whole series."""
+    if series.long is None:
+        return blocks.withColumn("carried", F.lit(None).cast("array<double>"))
+
+    @F.arrow_udf("array<double>")
+    def end_alone(squares: pa.Array, v: pa.Array) -> pa.Array:
+        pairs = zip(split_lists(squares), v.to_pylist())
+        return pa.array([np.polyval(block / level - 1, _DECAYS) for block, level in pairs])
+
+    def after(openings: Column, block: Column) -> Column:
+        faded = F.transform(
+            F.element_at(openings, -1), lambda shock, b: shock * F.pow(
+                b / GRID_STEPS, block.returns
+            )
+        )
+        return F.array_append(openings, F.zip_with(faded, block.ending, lambda old, new: old + new))
+
+    keys = list(series.keys)
+    summary = F.struct(
+        "block", F.size("squares").alias("returns"), end_alone("squares", "v").alias("ending")
+    )
+    openings = F.aggregate("summaries", F.array(F.array_repeat(F.lit(0.0), GRID_STEPS)), after)
+    carried = (
+        lookup(blocks.where(series.long), levels, keys)
+        .select(*keys, summary.alias("summary"))
+        .groupBy(keys)
+        .agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
+        .select(
+            *keys, F.inline(F.arrays_zip("summaries.block", openings)).alias("block", "carried")
+        )
+    )
+    return blocks.join(materialize(carried), [*keys, "block"], "left")
+
+
+def _openings(carried: pa.Array) -> list[np.ndarray]:
+    return [shocks if len(shocks) else np.zeros(GRID_STEPS) for shocks in split_lists(carried)]
+
+
+def _shocks(ratios: np.ndarray, opening: np.ndarray, decays: slice | list[int]) -> np.ndarray:
+    """For some of the decays, the shock before each return and the one after the last."""
+    pushes = np.tile(np.append(0.0, ratios - 1), (len(opening[decays]), 1))
+    pushes[:, 0] = opening[decays]
+    return decayed_sums(pushes, _DECAYS[decays, np.newaxis])
 
 
-def _evaluate(squares: np.ndarray, borrowed: int, v: float, a: float, b: float) -> dict[str, float]:
-    variances = v * (1 + a * _shocks(squares / v, b)[borrowed:])
-    loss = np.log(variances[:-1]) + squares[borrowed:] / variances[:-1]
+def _evaluate(
+    squares: np.ndarray, opening: np.ndarray, v: float, a: float, b: float
+) -> dict[str, float]:
+    variances = v * (1 + a * _shocks(squares / v, opening, [round(b * GRID_STEPS)])[0])
+    loss = np.log(variances[:-1]) + squares / variances[:-1]
     return {"loss": loss.sum(), "variance": variances[-1]}

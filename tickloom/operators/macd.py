@@ -110,6 +110,29 @@ def lead_over_average(moves: np.ndarray, span: np.ndarray | int, lead: float = 0
     return decayed_sums(pushes, decay)
 
 
+def chain_states(endings: np.ndarray, settings: MacdSettings, state: Opening) -> list[Opening]:
+    """The state before each block, given its first close and the state it would end in alone.
+
+    ``fade`` is what one bar without a move makes of the two leads and the histogram. The jump
+    between two blocks, which neither has seen, adds to both leads.
+    """
+    short, long, signal = map(_decay, (settings.short, settings.long, settings.signal))
+    fade = np.array(
+        [[short, 0, 0], [0, long, 0], [signal * (1 - short), signal * (long - 1), signal]]
+    )
+    openings = []
+    for first_close, bars, close, *leads in endings.tolist():
+        openings.append(state)
+        if state:
+            bars_before, close_before, *leads_before = state
+            jump = first_close - close_before
+            inherited = np.add(leads_before, [jump, jump, 0])
+            leads = (leads + np.linalg.matrix_power(fade, int(bars)) @ inherited).tolist()
+            bars += bars_before
+        state = [bars, close, *leads]
+    return openings
+
+
 def _block_readings(bars: DataFrame, series: Series, state: Column | None) -> DataFrame:
     blocks = series.pack(bars, [name for name in CANDLE_VALUES if name in bars.columns])
     opening = _no_opening()
@@ -153,7 +176,7 @@ def _block_openings(blocks: DataFrame, series: Series, opening: Column) -> DataF
     def chain(summaries: pa.Array, settings: pa.Array, openings: pa.Array) -> pa.Array:
         chosen = [MacdSettings(**values) for values in settings.to_pylist()]
         endings = split_lists(summaries, ["first_close", *STATE])
-        chained = map(_chain, endings, chosen, openings.to_pylist())
+        chained = map(chain_states, endings, chosen, openings.to_pylist())
         return pa.array(list(chained), pa.list_(pa.list_(pa.float64())))
 
     summary = F.struct(
@@ -193,26 +216,3 @@ def _advance(closes: np.ndarray, settings: MacdSettings, state: Opening) -> dict
         "last_not_above": np.maximum.accumulate(np.where(hists > settings.up, 0, bar_no)),
         "last_not_below": np.maximum.accumulate(np.where(hists < settings.down, 0, bar_no)),
     }
-
-
-def _chain(endings: np.ndarray, settings: MacdSettings, state: Opening) -> list[Opening]:
-    """Add to each block's own ending what is left of the state before it.
-
-    ``fade`` is what one bar without a move makes of the two leads and the histogram. The jump
-    between two blocks, which neither has seen, adds to both leads.
-    """
-    short, long, signal = map(_decay, (settings.short, settings.long, settings.signal))
-    fade = np.array(
-        [[short, 0, 0], [0, long, 0], [signal * (1 - short), signal * (long - 1), signal]]
-    )
-    openings = []
-    for first_close, bars, close, *leads in endings.tolist():
-        openings.append(state)
-        if state:
-            bars_before, close_before, *leads_before = state
-            jump = first_close - close_before
-            inherited = np.add(leads_before, [jump, jump, 0])
-            leads = (leads + np.linalg.matrix_power(fade, int(bars)) @ inherited).tolist()
-            bars += bars_before
-        state = [bars, close, *leads]
-    return openings

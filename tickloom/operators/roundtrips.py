@@ -17,8 +17,8 @@ from tickloom.sources.archive import Archive
 from tickloom.sources.schemas import RUN
 from tickloom.sources.scratch import materialize
 
-# A run with more trips than this is resampled in random strata of about this size.
-STRATUM_TRIPS = 4_096
+# A run's trips are dealt into parts of about this size, which only shares out the work.
+PART_TRIPS = 4_096
 
 
 def priced_trips(trips: DataFrame) -> DataFrame:
@@ -139,13 +139,13 @@ def bootstrap_mean_return(
     confidence: float = 0.9,
     resamples: int = 1_000,
     min_trips: int = 5,
-    stratum_trips: int = STRATUM_TRIPS,
+    part_trips: int = PART_TRIPS,
 ) -> DataFrame:
     """A resampled interval, ``lower`` to ``upper``, for each run's mean return per distinct trip.
 
-    A large run is dealt into random strata that are resampled apart and added up, which narrows
-    the interval by about one part in twice the stratum size. Draws are seeded by run and stratum
-    and index sorted returns, so neither row order nor a retried task changes them.
+    Each resample is n draws with replacement from all n trips of the run. One multinomial says how
+    many of them fall into each part, so the parts can be drawn apart and added up. Draws are seeded
+    by the run and index sorted returns, so neither row order nor a retried task changes them.
     """
     tail = round(resamples * (1 - confidence) / 2)
     ranks = [tail, resamples - 1 - tail]
@@ -159,15 +159,19 @@ def bootstrap_mean_return(
             F.max("return").alias("best"),
         )
         .where(F.col("trips") >= min_trips)
-        .withColumn("strata", F.ceil(F.col("trips") / stratum_trips))
+        .withColumn("parts", F.ceil(F.col("trips") / part_trips))
     )
+    dealt = lookup(priced, runs.select("run_id", "parts"), RUN).withColumn(
+        "part", F.pmod(F.xxhash64("entry_at"), "parts")
+    )
+    layout = F.sort_array(F.collect_list(F.struct("part", "count"))).alias("layout")
+    layouts = dealt.groupBy("run_id", "part").count().groupBy("run_id").agg(layout)
     totals = (
-        lookup(priced, runs.select("run_id", "strata"), RUN)
-        .withColumn("stratum", F.pmod(F.xxhash64("entry_at"), "strata"))
-        .transform(spread, "run_id", "stratum")
-        .groupBy("run_id", "strata", "stratum")
+        dealt.groupBy("run_id", "part")
         .agg(F.sort_array(F.collect_list("return")).alias("returns"))
-        .select("run_id", F.inline(_resampled_totals(resamples, ranks)))
+        .transform(lookup, layouts, RUN)
+        .transform(spread, "run_id", "part")
+        .select("run_id", F.inline(_resampled_totals(resamples)))
         .groupBy("run_id", "draw")
         .agg(F.sum("total").alias("total"))
         .groupBy("run_id")
@@ -175,7 +179,7 @@ def bootstrap_mean_return(
     )
 
     def bound(side: int) -> Column:
-        total = F.col("totals")[F.when(F.col("strata") == 1, side).otherwise(ranks[side])]
+        total = F.col("totals")[ranks[side]]
         return F.greatest("worst", F.least("best", total / F.col("trips")))
 
     return runs.join(totals, "run_id").select(
@@ -183,18 +187,33 @@ def bootstrap_mean_return(
     )
 
 
-def _resampled_totals(resamples: int, ranks: list[int]) -> Column:
-    """A stratum's summed returns per draw. A run's only stratum gives just the two at ``ranks``."""
+def _resampled_totals(resamples: int) -> Column:
+    """For each resample, the sum of the returns that it draws from a row's part."""
 
     @F.arrow_udf("array<struct<draw bigint, total double>>")
-    def resample(returns: pa.Array, seeds: pa.Array, strata: pa.Array) -> pa.Array:
-        tables = []
-        for values, seed, count in zip(split_lists(returns), seeds.to_pylist(), strata.to_pylist()):
-            drawn = np.random.default_rng(abs(seed)).choice(values, (resamples, len(values)))
-            totals = drawn.sum(axis=1)
-            if count == 1:
-                totals = np.sort(totals)[ranks]
-            tables.append({"draw": np.arange(len(totals)), "total": totals})
+    def resample(returns: pa.Array, sizes: pa.Array, places: pa.Array, seeds: pa.Array) -> pa.Array:
+        tables, draws = [], np.arange(resamples)
+        parts = zip(split_lists(returns), split_lists(sizes), places.to_pylist(), seeds.to_pylist())
+        for values, part_sizes, place, seed in parts:
+            counts = _draws_from_part(part_sizes, place, abs(seed), resamples)
+            drawn = np.random.default_rng([abs(seed), place, place]).choice(values, counts.sum())
+            totals = np.bincount(np.repeat(draws, counts), drawn, resamples)
+            tables.append({"draw": draws, "total": totals})
         return join_lists(tables)
 
-    return resample("returns", F.xxhash64("run_id", "stratum"), "strata")
+    place = F.array_position("layout.part", F.col("part")) - 1
+    return resample("returns", "layout.count", place, F.xxhash64("run_id"))
+
+
+def _draws_from_part(sizes: np.ndarray, place: int, seed: int, resamples: int) -> np.ndarray:
+    """One part's share of the multinomial, by halving the parts with shared binomials."""
+    counts, low, high = np.full(resamples, sizes.sum()), 0, len(sizes)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = sizes[low:middle].sum() / sizes[low:high].sum()
+        lower = np.random.default_rng([seed, low, high]).binomial(counts, share)
+        if place < middle:
+            counts, high = lower, middle
+        else:
+            counts, low = counts - lower, middle
+    return counts

@@ -2,13 +2,13 @@
 
 A block of closes travels as one array, and all settings are scored against it at once, so the
 data is never copied per setting. A block of a long series depends on its past in two ways. The
-averages forget exponentially, so enough borrowed closes reproduce them to the last digit. The
+averages are linear, so their state before it follows from one summary per earlier block. The
 position is either cash or the asset, so the block is scored for both, and a small window over the
 blocks then picks the one that applies.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -20,18 +20,16 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import join_lists, split_lists
 from tickloom.functions.partitions import spread
 from tickloom.functions.times import month_end
-from tickloom.operators.macd import MacdSettings, lead_over_average
+from tickloom.operators.macd import STATE, MacdSettings, chain_states, lead_over_average
 from tickloom.operators.ranking import top
 from tickloom.operators.series import Series
+from tickloom.sources.scratch import materialize
 
 Spans = tuple[int, int, int]
 
 SPANS = ("short", "long", "signal")
 DEFAULT_GRID: tuple[Spans, ...] = tuple(product((5, 10, 15), (21, 42), (5, 9)))
 
-# After this many spans, less than 1e-19 of an average's starting value is left in it.
-_SPANS_TO_FORGET = 22
-
 # As many settings are scored at once as fit into an array of this size.
 _ARRAY_SIZE = 2**17
 
@@ -52,18 +50,11 @@ class TradingRule:
     band_percent: float = 0.025
     keep: float = 0.997
 
-    def stances(
-        self, closes: np.ndarray, grid: np.ndarray, skipped: int, borrowed: int
-    ) -> np.ndarray:
-        """The block's last signal per setting and own close: 1 to buy, -1 to sell, 0 for none."""
-        spans, places = np.unique(grid[:, :2], return_inverse=True)
-        leads = lead_over_average(np.diff(closes, prepend=closes[0]), spans[:, np.newaxis])
-        macd = leads[places[:, 1]] - leads[places[:, 0]]
-        hist = lead_over_average(np.diff(macd, prepend=0.0), grid[:, 2:])[:, borrowed:]
-
-        bar_no = skipped + np.arange(borrowed, len(closes)) + 1
+    def stances(self, closes: np.ndarray, hist: np.ndarray, bars_before: int) -> np.ndarray:
+        """The block's last signal per setting and close: 1 to buy, -1 to sell, 0 for none."""
+        bar_no = bars_before + np.arange(1, len(closes) + 1)
         due = np.where(bar_no >= self.history_size, bar_no, 0)
-        band = closes[borrowed:] * (self.band_percent / 100)
+        band = closes * (self.band_percent / 100)
         last_buy = np.maximum.accumulate(due * (hist > band), axis=1)
         last_sell = np.maximum.accumulate(due * (hist < -band), axis=1)
         return np.sign(last_buy - last_sell)
@@ -168,23 +159,18 @@ def _trade(
     """The ``trades`` and log ``gain`` per series, setting and ``period``, a rising number."""
 
     @F.arrow_udf(_OUTCOMES)
-    def follow(rows: pa.Array, skipped: pa.Array, borrowed: pa.Array) -> pa.Array:
+    def follow(rows: pa.Array, carried: pa.Array) -> pa.Array:
         tables = []
-        blocks = split_lists(rows, ["close", "period"])
-        for block, *place in zip(blocks, skipped.to_pylist(), borrowed.to_pylist()):
-            at_once = max(1, _ARRAY_SIZE // len(block))
-            parts = [
-                _outcomes(rule, np.array(grid[first : first + at_once]), *block.T, *place)
-                for first in range(0, len(grid), at_once)
-            ]
+        for block, states in zip(split_lists(rows, ["close", "period"]), split_lists(carried)):
+            some = _some_settings(grid, block[:, 0], states)
+            parts = [_outcomes(rule, *settings, *block.T) for settings in some]
             tables.append({name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
         return join_lists(tables)
 
     labelled = closes.select(*series.keys, "start", "close", period.alias("period"))
-    lookback = _SPANS_TO_FORGET * max(map(max, grid))
-    blocks = series.pack(labelled, ["close", "period"], lookback)
+    blocks = _with_carried_states(series.pack(labelled, ["close", "period"]), series, grid)
     outcomes = spread(blocks, *series.keys, series.block).select(
-        *series.keys, series.block, F.inline(follow("rows", "skipped", "borrowed"))
+        *series.keys, series.block, F.inline(follow("rows", "carried"))
     )
     keys = [*series.keys, *SPANS]
     figures = ("trades", "gain")
@@ -204,18 +190,78 @@ def _trade(
     return entered.groupBy(*keys, "period").agg(*map(applicable, figures))
 
 
+def _with_carried_states(blocks: DataFrame, series: Series, grid: Sequence[Spans]) -> DataFrame:
+    """Add ``carried``: every setting's ``STATE`` before the block, or nothing at the beginning."""
+    if series.long is None:
+        return blocks.withColumn("carried", F.lit(None).cast("array<double>"))
+
+    @F.arrow_udf("array<double>")
+    def end_alone(closes: pa.Array) -> pa.Array:
+        return pa.array([_endings(grid, block).ravel() for block in split_lists(closes)])
+
+    @F.arrow_udf("array<array<double>>")
+    def chain(endings: pa.Array) -> pa.Array:
+        chained = []
+        for flat in split_lists(endings):
+            by_setting = flat.reshape(-1, len(grid), 1 + len(STATE)).swapaxes(0, 1)
+            states = [
+                chain_states(own, MacdSettings(*spans), None)[1:]
+                for own, spans in zip(by_setting, grid)
+            ]
+            chained.append([[], *(np.ravel(block) for block in zip(*states))])
+        return pa.array(chained, pa.list_(pa.list_(pa.float64())))
+
+    summary = F.struct(F.col(series.block).alias("block"), end_alone("rows.close").alias("ending"))
+    states = F.arrays_zip(F.col("summaries.block"), chain(F.flatten("summaries.ending")))
+    carried = (
+        blocks.where(series.long)
+        .select(*series.keys, summary.alias("summary"))
+        .groupBy(*series.keys)
+        .agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
+        .select(*series.keys, F.inline(states).alias(series.block, "carried"))
+    )
+    return blocks.join(materialize(carried), [*series.keys, series.block], "left")
+
+
+def _some_settings(
+    grid: Sequence[Spans], closes: np.ndarray, carried: Sequence[float] = ()
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The settings and their states before a block, as many at a time as fit an array."""
+    beginning = np.tile([0.0, closes[0], 0.0, 0.0, 0.0], len(grid))
+    states = np.reshape(carried if len(carried) else beginning, (len(grid), len(STATE)))
+    at_once = max(1, _ARRAY_SIZE // len(closes))
+    for first in range(0, len(grid), at_once):
+        yield np.array(grid[first : first + at_once]), states[first : first + at_once]
+
+
+def _readings(grid: np.ndarray, states: np.ndarray, closes: np.ndarray) -> list[np.ndarray]:
+    """The short lead, long lead and histogram per setting and close."""
+    close, leads, hist = states[0, 1], states[:, 2:4], states[:, 4:]
+    spans, first, places = np.unique(grid[:, :2], return_index=True, return_inverse=True)
+    moves = np.diff(closes, prepend=close)
+    by_span = lead_over_average(moves, spans[:, np.newaxis], leads.reshape(-1, 1)[first])
+    short, long = by_span[places[:, 0]], by_span[places[:, 1]]
+    macd_moves = np.diff(long - short, prepend=np.diff(leads))
+    return [short, long, lead_over_average(macd_moves, grid[:, 2:], hist)]
+
+
+def _endings(grid: Sequence[Spans], closes: np.ndarray) -> np.ndarray:
+    """Per setting, a block's first close and its last ``STATE`` if the series began with it."""
+    last = [
+        np.column_stack([reading[:, -1] for reading in _readings(*settings, closes)])
+        for settings in _some_settings(grid, closes)
+    ]
+    shared = np.tile([closes[0], len(closes), closes[-1]], (len(grid), 1))
+    return np.hstack([shared, np.vstack(last)])
+
+
 def _outcomes(
-    rule: TradingRule,
-    grid: np.ndarray,
-    closes: np.ndarray,
-    periods: np.ndarray,
-    skipped: int,
-    borrowed: int,
+    rule: TradingRule, grid: np.ndarray, states: np.ndarray, closes: np.ndarray, periods: np.ndarray
 ) -> dict[str, np.ndarray]:
     """A block's trades and gain per setting and period, for both ways of entering the block."""
-    stances = rule.stances(closes, grid, skipped, borrowed)
-    moves = np.diff(np.log(closes / closes[0]), prepend=0.0)[borrowed:]
-    labels, firsts = np.unique(periods[borrowed:].astype(np.int32), return_index=True)
+    stances = rule.stances(closes, _readings(grid, states, closes)[-1], int(states[0, 0]))
+    moves = np.diff(np.log(closes / states[0, 1]), prepend=0.0)
+    labels, firsts = np.unique(periods.astype(np.int32), return_index=True)
     table = {
         **dict(zip(SPANS, np.repeat(grid.astype(np.int32), len(labels), axis=0).T)),
         "period": np.tile(labels, len(grid)),
