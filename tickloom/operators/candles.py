@@ -10,14 +10,26 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.partitions import lookup
-from tickloom.functions.times import DAY, HOUR, MINUTE, bucket_start, epoch_seconds, from_epoch
+from tickloom.functions.times import (
+    HOUR,
+    MINUTE,
+    bucket_start,
+    epoch_seconds,
+    from_epoch,
+    next_bucket_start,
+)
 from tickloom.operators import folds
-from tickloom.operators.intervals import points_within, time_extents
+from tickloom.operators.intervals import join_by_cells, time_extents
 from tickloom.operators.series import Series
-from tickloom.sources.schemas import CANDLE_VALUES, MARKET, PRICES, RUN
+from tickloom.sources.schemas import CANDLE_VALUES, MARKET, PRICES
+from tickloom.sources.scratch import materialize
 
 VERDICTS = ("missing", "bad_price", "bad_shape", "negative", "valid")
 
+# Bars are handed to requests in tiles of this many bars by this many requests.
+_TILE_BARS, _TILE_REQUESTS = 4_096, 256
+_SIZED_MARKET = [*MARKET, "width"]
+
 
 def is_complete() -> Column:
     """True if all six values of a candle are finite."""
@@ -59,17 +71,19 @@ def of_markets(rows: DataFrame, markets: DataFrame) -> DataFrame:
 def resample(candles: DataFrame, minutes: Column | int, keys: Sequence[str] = MARKET) -> DataFrame:
     """Merge distinct candles into epoch-aligned bars of so many minutes; gaps give no bar."""
     bucket = bucket_start("start", F.lit(minutes).cast("long") * MINUTE)
-    return (
-        candles.groupBy(*keys, bucket.alias("bucket"))
-        .agg(
-            F.min_by("open", "start").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "start").alias("close"),
-            F.sum("volume").alias("volume"),
-            F.sum("trades").alias("trades"),
-        )
-        .select(*keys, from_epoch("bucket").alias("start"), *CANDLE_VALUES)
+    bars = merge_candles(candles.withColumn("bucket", bucket), [*keys, "bucket"])
+    return bars.select(*keys, from_epoch("bucket").alias("start"), *CANDLE_VALUES)
+
+
+def merge_candles(candles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The six values of the one bar that each group of distinct candles forms."""
+    return candles.groupBy(*keys).agg(
+        F.min_by("open", "start").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "start").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("trades").alias("trades"),
     )
 
 
@@ -93,30 +107,34 @@ def hourly_closes(candles: DataFrame) -> DataFrame:
 def requested_bars(candles: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, its market's candles from ``date_from`` to ``date_to`` at its size.
 
-    The bounds select minutes, so the bars at the edges may be partial.
+    The bounds select minutes, so the bars at the edges may be partial. Only those two are built
+    from minutes, once for all requests that cut them alike; the bars between them are shared.
     """
-    wanted = requests.select("run_id", *MARKET, "candle_size", "date_from", "date_to")
-    minutes = points_within(
-        usable_candles(candles),
-        wanted,
-        time_extents(candles, MARKET),
-        bounds=("date_from", "date_to"),
-        cell_seconds=8 * DAY,
+    spans = _spans(requests, MINUTE)
+    minutes = _wanted_minutes(candles, spans)
+    first, end, bucket, width = map(F.col, ("first", "end", "bucket", "width"))
+    inner = {"first": first + F.pmod(-first, width), "end": end - F.pmod(end, width)}
+    whole = _hand_out_bars(minutes, spans.withColumns(inner))
+
+    cut_bars = (F.nullif(bound - F.pmod(bound, width), bound) for bound in (first, end))
+    edges = (
+        spans.withColumn("bucket", F.explode(F.array_distinct(F.array(*cut_bars))))
+        .where(bucket.isNotNull())
+        .withColumns({"first": F.greatest(first, bucket), "end": F.least(end, bucket + width)})
     )
-    return resample(minutes, F.col("candle_size"), RUN)
+    cut = [*_SIZED_MARKET, "bucket", "first", "end"]
+    beside = minutes.join(edges.select(cut).distinct(), [*_SIZED_MARKET, "bucket"])
+    partial = merge_candles(beside.where(_within("second")), cut)
+    return whole.union(_as_run_bars(lookup(edges, partial, cut)))
 
 
 def whole_bars(candles: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request, the complete bars that start within its bounds: what a backtest sees."""
-    width = F.col("candle_size").cast("long") * MINUTE
-    just_before = F.timestamp_add("MICROSECOND", F.lit(-1), "date_from")
-    aligned = requests.withColumns(
-        {
-            "date_from": from_epoch(bucket_start(just_before, width) + width),
-            "date_to": from_epoch(bucket_start("date_to", width) + width - 1),
-        }
-    )
-    return requested_bars(candles, aligned)
+    """For each request, the complete bars that start within its bounds: what a backtest sees.
+
+    Each minute is aggregated once per size, however many requests ask for it.
+    """
+    spans = _spans(requests, F.col("width"))
+    return _hand_out_bars(_wanted_minutes(candles, spans), spans)
 
 
 def fill_gaps(bars: DataFrame, series: Series, minutes: int, max_gap_minutes: int) -> DataFrame:
@@ -160,3 +178,61 @@ def verdict_counts(graded: DataFrame) -> DataFrame:
         F.sum(F.col("copies") - 1).alias("repeats"),
         *[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS],
     )
+
+
+def _spans(requests: DataFrame, grid: Column | int) -> DataFrame:
+    """Each request's bar ``width``, and the buckets of ``grid`` seconds that start in its bounds.
+
+    Those run from the epoch second ``first`` to before ``end``.
+    """
+    # Never zero, because Spark may divide by it before it has filtered out the bad sizes.
+    width = F.greatest(F.col("candle_size").cast("long"), F.lit(1)) * MINUTE
+    first, end = next_bucket_start("date_from", grid), bucket_start("date_to", grid) + grid
+    return requests.withColumn("width", width).select(
+        "run_id", *_SIZED_MARKET, F.inline(F.array(F.struct(first, end))).alias("first", "end")
+    )
+
+
+def _wanted_minutes(candles: DataFrame, spans: DataFrame) -> DataFrame:
+    """The usable candles that the spans can need, once per ``width``, each with its ``bucket``.
+
+    The overall period reaches the scan, and other markets go before copies are looked for.
+    """
+    extremes = F.min("first").alias("first"), F.max("end").alias("end")
+    lanes = F.ceil(F.count("*") / _TILE_REQUESTS).alias("lanes")
+    sizes = materialize(spans.where("first < end").groupBy(_SIZED_MARKET).agg(*extremes, lanes))
+    first, end = (from_epoch(F.lit(bound).cast("long")) for bound in sizes.agg(*extremes).first())
+    start = F.col("start")
+    in_period = candles.where(first.isNull() | (start >= first)).where(end.isNull() | (start < end))
+
+    needed = usable_candles(lookup(in_period, sizes.select(*MARKET), MARKET, "left_semi"))
+    sized = lookup(needed.withColumn("second", epoch_seconds(start)), sizes, MARKET)
+    bucket = F.col("second") - F.pmod("second", "width")
+    return sized.where(_within("second")).withColumn("bucket", bucket).drop("first", "end")
+
+
+def _hand_out_bars(minutes: DataFrame, spans: DataFrame) -> DataFrame:
+    """Resample once per market and width, and give each request the bars that start in its span.
+
+    The requests of a crowded market are dealt into lanes, each of which gets a copy of the bars.
+    """
+    bars = materialize(merge_candles(minutes, [*_SIZED_MARKET, "lanes", "bucket"]))
+    extents = time_extents(bars, [*_SIZED_MARKET, "lanes"], "bucket")
+    near = join_by_cells(
+        bars.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))),
+        lookup(spans, extents, _SIZED_MARKET).withColumn("lane", F.pmod(F.hash("run_id"), "lanes")),
+        [*_SIZED_MARKET, "lane"],
+        place=F.col("bucket"),
+        lower=F.greatest("first", "earliest"),
+        upper=F.least(F.col("end") - 1, "latest"),
+        width=F.col("width") * _TILE_BARS,
+    )
+    return _as_run_bars(near.where(_within("bucket")))
+
+
+def _as_run_bars(bars: DataFrame) -> DataFrame:
+    return bars.select("run_id", from_epoch("bucket").alias("start"), *CANDLE_VALUES)
+
+
+def _within(second: str) -> Column:
+    return (F.col(second) >= F.col("first")) & (F.col(second) < F.col("end"))

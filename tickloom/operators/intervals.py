@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnLike
 from tickloom.functions.partitions import lookup
 from tickloom.functions.times import DAY, duration, epoch_seconds
 from tickloom.operators import folds
@@ -18,39 +17,39 @@ def time_extents(points: DataFrame, keys: Sequence[str], time: str = "start") ->
 
 
 def points_within(
-    points: DataFrame,
-    intervals: DataFrame,
-    extents: DataFrame,
-    bounds: tuple[str, str],
-    time: str = "start",
-    cell_seconds: int = DAY,
+    points: DataFrame, intervals: DataFrame, extents: DataFrame, bounds: tuple[str, str]
 ) -> DataFrame:
-    """Pair each point with the intervals of its key that contain it, both ends included.
+    """Pair each point with the intervals of its key that contain its ``start``, ends included.
 
-    Joining on the key alone would compare every point of a busy key with all of its intervals,
-    in one task. Intervals are laid on a grid of time cells instead, and the cell becomes part of
-    the join key. ``extents`` (see :func:`time_extents`) names the keys and clips the intervals
-    first, so that a request for a thousand years covers only the cells that can hold data.
+    ``extents`` (see :func:`time_extents`) names the keys and clips the intervals first, so that one
+    of a thousand years covers only the days that can hold data.
     """
     keys = [name for name in extents.columns if name not in ("earliest", "latest")]
     lower, upper = F.greatest(bounds[0], "earliest"), F.least(bounds[1], "latest")
+    clipped = lookup(intervals, extents, keys)
+    near = join_by_cells(points, clipped, keys, *map(epoch_seconds, ("start", lower, upper)), DAY)
+    return near.where(F.col("start").between(*map(F.col, bounds))).drop("earliest", "latest")
 
-    def cell(moment: ColumnLike) -> Column:
-        return F.floor(epoch_seconds(moment) / cell_seconds)
 
-    cells = (
-        lookup(intervals, extents, keys)
-        .where(lower <= upper)
-        .withColumn("_cell", F.explode(F.sequence(cell(lower), cell(upper))))
-        .drop("earliest", "latest")
-    )
+def join_by_cells(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    place: Column,
+    lower: Column,
+    upper: Column,
+    width: Column | int,
+) -> DataFrame:
+    """Pair each point with the intervals of its key that reach its cell, a stretch of ``width``.
+
+    Joining on the key alone would compare every point of a busy key with all of its intervals, in
+    one task. Intervals are laid on the grid of cells instead, and the cell joins the key.
+    """
+    covered = F.explode(F.sequence(F.floor(lower / width), F.floor(upper / width)))
+    cells = intervals.where(lower <= upper).withColumn("_cell", covered)
     # Pairs can far outnumber either side, so broadcasting one could leave them all to a few tasks.
-    return (
-        points.withColumn("_cell", cell(time))
-        .join(cells.hint("shuffle_hash"), ["_cell", *keys])
-        .where(F.col(time).between(F.col(bounds[0]), F.col(bounds[1])))
-        .drop("_cell")
-    )
+    placed = points.withColumn("_cell", F.floor(place / width))
+    return placed.join(cells.hint("merge"), ["_cell", *keys]).drop("_cell")
 
 
 def unite(ranges: DataFrame, series: Series, weight: str, max_gap_seconds: int = 0) -> DataFrame:
