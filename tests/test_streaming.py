@@ -1,6 +1,7 @@
 """Batch boundaries, redeliveries, restarts and failures change no streaming result."""
 
 import json
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.awkward import Awkward
@@ -176,9 +178,31 @@ def test_a_macd_streak_goes_on_across_batches_and_old_state_is_dropped(spark, ta
     assert {row.advice for row in expected} == {"hold", "long"}
 
     job = StreamJob(spark, out_dir)
-    replay(spark, data_dir, out_dir, "candles")
-    file_by_file = read_feed(spark, f"{out_dir}/feeds/candles", "candles", files_per_batch=1)
-    readings = candles.start_macd(job, file_by_file, MacdSettings(2, 9, 9, **limits), 0)
-    job.wait()
+    for part in range(4):
+        landing = Path(out_dir, "landing", f"{part}.parquet")
+        write_rows(landing, "candles", arriving[3 * part : 3 * part + 3])
+        feed = read_feed(spark, str(landing.parent), "candles")
+        readings = candles.start_macd(job, feed, MacdSettings(2, 9, 9, **limits), 0)
+        job.wait()
     assert_rows(readings().select("start", "hist", "advice"), expected)
     assert BatchTable(spark, f"{out_dir}/averages").batches() == [2, 3]
+
+
+def test_a_replay_does_not_depend_on_file_times(spark, sample_dir, out_dir):
+    assert len(list(replay(spark, sample_dir, out_dir, "candles"))) >= 2
+    for place, landed in enumerate(sorted(Path(out_dir, "feeds").rglob("*.parquet"))):
+        os.utime(landed, (0, 10**9 - place * 10**7))
+    assert_matches_sql(
+        streams.stream_macd(spark, sample_dir, out_dir), sample_dir, streams_sql.STREAM_MACD
+    )
+
+
+def test_a_batch_for_one_key_leaves_the_other_state_buckets_unwritten(spark, out_dir):
+    state = StateTable(spark, out_dir, "id long, seen int", ["id"])
+    state.write(spark.range(100).withColumn("seen", F.lit(0)), 0)
+    for batch in (1, 2, 3):
+        known = state.read(batch, state.touched_by(spark.range(1)))
+        state.write(known.withColumn("seen", F.col("seen") + (F.col("id") == 0).cast("int")), batch)
+    assert_rows(state.read(), [(0, 3), *((key, 0) for key in range(1, 100))])
+    assert len(list(Path(out_dir, "batch=3").glob("bucket=*"))) == 1
+    assert BatchTable(spark, out_dir).batches() == [0, 2, 3]

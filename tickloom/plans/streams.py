@@ -4,6 +4,9 @@ Run again on the same ``out_dir``, a job resumes where it stopped. To follow liv
 give the functions of :mod:`tickloom.streaming` a stream from ``read_feed``.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.tables import output_folder, read_table
@@ -17,9 +20,8 @@ def stream_candles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, minutes: int = 60
 ) -> DataFrame:
     """Finished candles from the live trade feed."""
-    job = StreamJob(spark, output_folder(spark, out_dir))
-    [feed] = replay(spark, data_dir, job.folder, "ticks", mark_end=True)
-    return _finish(job, ticks.start_candles(job, feed, minutes))
+    start = partial(ticks.start_candles, minutes=minutes)
+    return _work_off(spark, data_dir, out_dir, start, "ticks", mark_end=True)
 
 
 def live_advice(
@@ -30,34 +32,27 @@ def live_advice(
     minutes: int = 5,
 ) -> DataFrame:
     """From the live trade feed to finished candles to a strategy's advice on each."""
-    job = StreamJob(spark, output_folder(spark, out_dir))
-    [feed] = replay(spark, data_dir, job.folder, "ticks", mark_end=True)
-    return _finish(job, ticks.start_live_advice(job, feed, strategy, minutes))
+    start = partial(ticks.start_live_advice, strategy=strategy, minutes=minutes)
+    return _work_off(spark, data_dir, out_dir, start, "ticks", mark_end=True)
 
 
 def stream_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The catalog of recorded ranges, kept current from the live trade feed."""
-    job = StreamJob(spark, output_folder(spark, out_dir))
-    [feed] = replay(spark, data_dir, job.folder, "ticks")
-    return _finish(job, ticks.start_ranges(job, feed))
+    return _work_off(spark, data_dir, out_dir, ticks.start_ranges, "ticks")
 
 
 def stream_drawdown_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """An alert whenever a market's live price falls three percent below its running peak."""
-    job = StreamJob(spark, output_folder(spark, out_dir))
-    [feed] = replay(spark, data_dir, job.folder, "ticks")
-    return _finish(job, ticks.start_drawdown_alerts(job, feed))
+    return _work_off(spark, data_dir, out_dir, ticks.start_drawdown_alerts, "ticks")
 
 
 def stream_window_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5
 ) -> DataFrame:
     """Each market's candle counts and last candles, after emitting every full window."""
-    job = StreamJob(spark, output_folder(spark, out_dir))
-    [feed] = replay(spark, data_dir, job.folder, "candles")
-    return _finish(job, candles.start_windows(job, feed, size))
+    return _work_off(spark, data_dir, out_dir, partial(candles.start_windows, size=size), "candles")
 
 
 def stream_advice(
@@ -67,44 +62,46 @@ def stream_advice(
     registry: StrategyRegistry | None = None,
 ) -> DataFrame:
     """Advice on every arriving candle, from the strategies that requests name for its market."""
-    job = StreamJob(spark, output_folder(spark, out_dir))
-    [feed] = replay(spark, data_dir, job.folder, "candles")
     requests = read_table(spark, data_dir, "runs")
-    advice = candles.start_advice(job, feed, requests, registry or default_registry())
-    return _finish(job, advice).drop("extras")
+    start = partial(candles.start_advice, runs=requests, registry=registry or default_registry())
+    return _work_off(spark, data_dir, out_dir, start, "candles").drop("extras")
 
 
 def stream_macd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The MACD indicator and its advice, kept up to date as candles arrive."""
-    job = StreamJob(spark, output_folder(spark, out_dir))
-    [feed] = replay(spark, data_dir, job.folder, "candles")
-    return _finish(job, candles.start_macd(job, feed))
+    return _work_off(spark, data_dir, out_dir, candles.start_macd, "candles")
 
 
 def stream_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every live run's position and holdings, kept current as its advice arrives."""
-    job = StreamJob(spark, output_folder(spark, out_dir))
-    [feed] = replay(spark, data_dir, job.folder, "advice_log")
-    return _finish(job, runs.start_positions(job, feed, read_table(spark, data_dir, "runs")))
+    start = partial(runs.start_positions, runs=read_table(spark, data_dir, "runs"))
+    return _work_off(spark, data_dir, out_dir, start, "advice_log")
 
 
 def stream_result_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The newest report of every run, loaded as the backtest documents land."""
-    job = StreamJob(spark, output_folder(spark, out_dir))
-    [feed] = replay(spark, data_dir, job.folder, "responses")
-    return _finish(job, runs.start_reports(job, feed))
+    return _work_off(spark, data_dir, out_dir, runs.start_reports, "responses")
 
 
 def stream_joint_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running backtests' candles joined with their indicators and trades as all three arrive."""
-    job = StreamJob(spark, output_folder(spark, out_dir))
     tables = ("result_candles", "result_indicators", "result_trades")
-    feeds = replay(spark, data_dir, job.folder, *tables, mark_end=True)
-    return _finish(job, runs.start_joint_rows(job, *feeds))
+    return _work_off(spark, data_dir, out_dir, runs.start_joint_rows, *tables, mark_end=True)
 
 
-def _finish(job: StreamJob, result: Reader) -> DataFrame:
-    job.wait()
-    return result()
+def _work_off(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    start: Callable[..., Reader],
+    *tables: str,
+    mark_end: bool = False,
+) -> DataFrame:
+    """Run a job over each slice of the tables in turn, resuming from the slice before."""
+    job = StreamJob(spark, output_folder(spark, out_dir))
+    for feeds in replay(spark, data_dir, job.folder, *tables, mark_end=mark_end):
+        read_result = start(job, *feeds)
+        job.wait()
+    return read_result()

@@ -1,12 +1,15 @@
 """Tables that grow in numbered batches, so that repeating a step never doubles its rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.sources.folders import Location
 from tickloom.sources.tables import empty_table, write_table
 
+STATE_BUCKETS = 16
+
 _COMPLETE = "_COMPLETE"
 
 
@@ -50,28 +53,52 @@ class BatchTable:
         if not batches:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*map(self.folder, batches))
+        return reader.parquet(*map(self.folder, batches), mergeSchema=len(batches) > 1)
+
+    def newest_parts(self, column: str, before: int | None = None) -> dict[str, int]:
+        """For a table partitioned by ``column``: the last complete batch that has each value."""
+        counted = {n for n in self.batches() if before is None or n < before}
+        folders = Location(self.spark, f"{self.path}/batch=*/{column}=*").matches()
+        found = ([step.partition("=")[2] for step in folder.split("/")[-2:]] for folder in folders)
+        return dict(sorted((value, int(batch)) for batch, value in found if int(batch) in counted))
+
+    def read_parts(self, column: str, parts: Mapping[str, int]) -> DataFrame:
+        """The rows of some of the :meth:`newest_parts`."""
+        if not parts:
+            return empty_table(self.spark, self.schema)
+        folders = (f"{self.folder(batch)}/{column}={value}" for value, batch in parts.items())
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 class StateTable:
-    """A table that each batch replaces as a whole, starting from the version before it.
+    """State by ``keys``, hashed into buckets. A batch rewrites only the buckets that it touches.
 
-    A batch that is run again after a failure reads the same earlier version, so it arrives at
+    A batch that is run again after a failure reads the same earlier versions, so it arrives at
     the same state.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._versions = BatchTable(spark, path, schema)
-        self._written: list[int] = []
+        self._keys = keys
+        self._written: set[int] = set()
+
+    def touched_by(self, rows: DataFrame) -> set[int]:
+        """The buckets of the rows' keys. They are the same in all tables with these keys."""
+        return set(rows.agg(F.collect_set(self._bucket())).first()[0])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest version, or the one that batch ``before`` starts from; empty at first."""
-        earlier = [n for n in self._versions.batches() if before is None or n < before]
-        return self._versions.read(earlier[-1:])
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The newest state, or the one that batch ``before`` starts from; empty at first."""
+        parts = self._versions.newest_parts("bucket", before)
+        wanted = {name: n for name, n in parts.items() if buckets is None or int(name) in buckets}
+        return self._versions.read_parts("bucket", wanted)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Save the state after a batch, and drop own versions that no restart can ask for."""
-        self._versions.write(rows, batch)
-        self._written = sorted({*self._written, batch})
-        while len(self._written) > 2:
-            Location(self._versions.spark, self._versions.folder(self._written.pop(0))).remove()
+        """Replace the buckets of ``rows``, and drop own versions that no restart can ask for."""
+        self._versions.write(rows.withColumn("bucket", self._bucket()), batch, ["bucket"])
+        needed = {batch, *self._versions.newest_parts("bucket", batch).values()}
+        for version in self._written - needed:
+            Location(self._versions.spark, self._versions.folder(version)).remove()
+        self._written = self._written & needed | {batch}
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(STATE_BUCKETS))

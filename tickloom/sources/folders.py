@@ -28,13 +28,6 @@ class Location:
     def touch(self) -> None:
         self._files.create(self._path).close()
 
-    def move_to(self, target: "Location") -> None:
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self._path.toString()} to {target._path.toString()}")
-
-    def set_modified(self, epoch_millis: int) -> None:
-        self._files.setTimes(self._path, epoch_millis, -1)
-
     def remove(self) -> None:
         """Remove a folder. Only for folders that the caller made in this run."""
         self._files.cancelDeleteOnExit(self._path)

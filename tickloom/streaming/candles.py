@@ -42,9 +42,13 @@ READINGS = f"""
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The kept ``candles`` of batch ``number``, and each market's ``tallies`` before it."""
+    """The kept ``candles`` of batch ``number``, and each market's ``tallies`` before it.
+
+    The batch touches only the state in ``buckets``.
+    """
 
     number: int
+    buckets: set[int]
     candles: DataFrame
     series: Series
     tallies: DataFrame
@@ -61,11 +65,11 @@ class Arrivals:
 
 def start_windows(job: StreamJob, candles: DataFrame, size: int) -> Reader:
     """Append every full window to ``windows``. The reader gives each market's counts and buffer."""
-    windows, buffers = job.table("windows", WINDOWS), job.state("buffers", BUFFERS)
+    windows, buffers = job.table("windows", WINDOWS), job.state("buffers", BUFFERS, MARKET)
 
     def step(arrivals: Arrivals) -> None:
         number = arrivals.number
-        history = buffers.read(before=number).unionByName(arrivals.candles)
+        history = buffers.read(number, arrivals.buckets).unionByName(arrivals.candles)
         full = arrivals.new_only(trailing_windows(history, arrivals.series, size))
         together(
             job.spark,
@@ -92,14 +96,14 @@ def start_advice(
     job: StreamJob, candles: DataFrame, runs: DataFrame, registry: StrategyRegistry
 ) -> Reader:
     """Append to ``advice`` what each strategy that ``runs`` names for a market says per candle."""
-    advice, buffers = job.table("advice", ADVICE), job.state("buffers", BUFFERS)
+    advice, buffers = job.table("advice", ADVICE), job.state("buffers", BUFFERS, MARKET)
     requested = runs.select(*MARKET, "strategy").distinct()
-    named = requested.where(F.col("strategy").isin(list(registry)))
+    named = materialize(requested.where(F.col("strategy").isin(list(registry))))
     memory = registry.longest_window
 
     def step(arrivals: Arrivals) -> None:
         number = arrivals.number
-        history = buffers.read(before=number).unionByName(arrivals.candles)
+        history = buffers.read(number, arrivals.buckets).unionByName(arrivals.candles)
         bars = lookup(history, named, MARKET).withColumn("history_size", F.lit(0))
         forgotten = F.greatest(F.col("kept_before") - memory, F.lit(0))
         advised = arrivals.new_only(advise(bars, arrivals.series.by("strategy"), registry)).select(
@@ -127,12 +131,12 @@ def start_macd(
     history_size: int = DEFAULTS["history_size"],
 ) -> Reader:
     """Append each candle's MACD readings and advice to ``readings``."""
-    readings, averages = job.table("readings", READINGS), job.state("averages", AVERAGES)
+    readings, averages = job.table("readings", READINGS), job.state("averages", AVERAGES, MARKET)
     carried = (*macd.STATE, *macd.STREAK_STATE)
     constants = {"settings": settings.as_column(), "history_size": F.lit(history_size)}
 
     def step(arrivals: Arrivals) -> None:
-        known = averages.read(before=arrivals.number)
+        known = averages.read(arrivals.number, arrivals.buckets)
         states = known.select(*MARKET, F.struct(*carried).alias("state"))
         closes = arrivals.candles.select(*MARKET, "start", "close").withColumns(constants)
         advised = macd.advise_by_macd(
@@ -149,17 +153,21 @@ def _on_arrivals(
     job: StreamJob, candles: DataFrame, name: str, step: Callable[[Arrivals], None]
 ) -> Reader:
     """Hand each batch's kept candles to ``step``. Returns a reader of the markets' tallies."""
-    tallies = job.state("tallies", TALLIES)
+    tallies = job.state("tallies", TALLIES, MARKET)
 
     def admit(batch: DataFrame, number: int) -> None:
-        known = tallies.read(before=number)
-        series = Series.measure(batch, MARKET, *ARRIVAL_ORDER["candles"])
+        buckets, series = together(
+            job.spark,
+            lambda: tallies.touched_by(batch),
+            lambda: Series.measure(batch, MARKET, *ARRIVAL_ORDER["candles"]),
+        )
+        known = tallies.read(number, buckets)
         unseen = materialize(_unseen_candles(batch, known, series))
         kept = unseen.where("is_kept").select(*MARKET, "start", *CANDLE_VALUES)
         together(
             job.spark,
             lambda: tallies.write(_updated_tallies(known, unseen), number),
-            lambda: step(Arrivals(number, kept, series.ordered_by("start"), known)),
+            lambda: step(Arrivals(number, buckets, kept, series.ordered_by("start"), known)),
         )
 
     job.each_batch(candles, name, admit)

@@ -1,7 +1,7 @@
 """Streams over folders of arriving files, and replays of recorded tables through them."""
 
 import math
-import time
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from tickloom.functions.times import DAY, epoch_seconds, from_epoch, instant
 from tickloom.sources.folders import Location
 from tickloom.sources.schemas import SCHEMAS
-from tickloom.sources.tables import read_table, together
+from tickloom.sources.tables import read_table, together, write_table
 
 # The order in which each table's rows arrive.
 ARRIVAL_ORDER = {
@@ -30,6 +30,7 @@ END_OF_FEED = "10001-01-01"
 ROWS_PER_FILE = 500_000
 
 _READY = "_READY"
+_ANY_AGE = "36500d"
 
 # Spark's watermark begins at 1970 and drops anything older, so event time counts from the year 0.
 _EVENT_TIME_SHIFT = 719_528 * DAY
@@ -40,7 +41,8 @@ def read_feed(
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, oldest first, with the table's schema.
 
-    A batch takes at most so many files, by default one per core, which bounds its size.
+    A batch takes at most so many files, by default one per core, which bounds its size. Age is
+    the store's modification time, so land the files one after the other, in order of arrival.
     """
     limit = files_per_batch or spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", limit)
@@ -82,48 +84,49 @@ def window_start() -> Column:
 
 def replay(
     spark: SparkSession, data_dir: str, out_dir: str, *tables: str, mark_end: bool = False
-) -> list[DataFrame]:
-    """Stream recorded tables in the order of their arrival, in two batches or more.
+) -> Iterator[list[DataFrame]]:
+    """Recorded tables in the order of their arrival, as two slices or more of one stream each.
 
-    All tables take about as many batches as the largest, so that none runs far ahead.
+    Work a slice off before taking the next; it is one batch. The order thus rests on the slices'
+    numbers alone, and not on file times, which many stores cannot set. All tables have as many
+    slices as the largest, so that none runs far ahead. A job that resumes finds the same slices.
     """
-    folders = [f"{out_dir}/feeds/{table}" for table in tables]
-    landings = [partial(_land, spark, data_dir, *pair, mark_end) for pair in zip(tables, folders)]
-    files = together(spark, *landings)
-    batches = max(2, math.ceil(max(files) / spark.sparkContext.defaultParallelism))
-    return [
-        read_feed(spark, folder, table, math.ceil(count / batches))
-        for folder, table, count in zip(folders, tables, files)
-    ]
-
-
-def _land(spark: SparkSession, data_dir: str, table: str, folder: str, mark_end: bool) -> int:
-    """Cut a table into files by arrival and count them. A job that resumes finds the same files."""
-    ready = Location(spark, f"{folder}/{_READY}")
-    if not ready.exists():
-        recorded = read_table(spark, data_dir, table)
-        files = _file_count(recorded.count(), spark.sparkContext.defaultParallelism) - mark_end
-        in_order = recorded.repartitionByRange(files, *ARRIVAL_ORDER[table])
-        in_order.write.mode("overwrite").parquet(folder)
-        began = int(time.time() * 1000)
-        _number_new_files(spark, folder, began)
+    root = f"{out_dir}/feeds"
+    ready = Location(spark, f"{root}/{_READY}-*")
+    if not ready.matches():
+        slices = _land(spark, data_dir, root, tables, mark_end)
+        Location(spark, f"{root}/{_READY}-{slices}").touch()
+    for number in range(int(ready.matches()[0].rpartition("-")[2])):
+        yield [
+            spark.readStream.schema(SCHEMAS[table])
+            .option("maxFileAge", _ANY_AGE)
+            .parquet(f"{root}/{table}/slice={number}/*.parquet")
+            for table in tables
+        ]
+
+
+def _land(
+    spark: SparkSession, data_dir: str, root: str, tables: tuple[str, ...], mark_end: bool
+) -> int:
+    """Cut each table into a folder per slice in one job, and return the number of slices."""
+    cores = spark.sparkContext.defaultParallelism
+    recorded = [read_table(spark, data_dir, table) for table in tables]
+    files = [_file_count(rows, cores) for rows in together(spark, *(t.count for t in recorded))]
+    slices = max(2, math.ceil(max(files) / cores))
+
+    def cut(table: str, rows: DataFrame, parts: int) -> None:
+        number = F.floor(F.spark_partition_id().cast("long") * slices / parts)
+        in_order = rows.repartitionByRange(parts, *ARRIVAL_ORDER[table])
+        write_table(in_order.withColumn("slice", number), f"{root}/{table}", ["slice"])
         if mark_end:
-            end_marker(spark, table).write.mode("append").parquet(folder)
-            _number_new_files(spark, folder, began)
-        ready.touch()
-    return len(Location(spark, f"{folder}/arrival-*").matches())
+            last_slice = f"{root}/{table}/slice={slices - 1}"
+            end_marker(spark, table).write.mode("append").parquet(last_slice)
+
+    together(spark, *(partial(cut, *table) for table in zip(tables, recorded, files)))
+    return slices
 
 
 def _file_count(rows: int, cores: int) -> int:
     """Files of bounded size, and enough of them for two batches to use the cores."""
     worth_a_task = rows // (ROWS_PER_FILE // 20)
     return max(4, min(worth_a_task, 2 * cores), math.ceil(rows / ROWS_PER_FILE))
-
-
-def _number_new_files(spark: SparkSession, folder: str, began: int) -> None:
-    """Spark streams files by age, so give just-written ones rising names and ages."""
-    numbered = len(Location(spark, f"{folder}/arrival-*").matches())
-    for number, part in enumerate(Location(spark, f"{folder}/part-*").matches(), numbered):
-        arrival = Location(spark, f"{folder}/arrival-{number:09}.parquet")
-        Location(spark, part).move_to(arrival)
-        arrival.set_modified(began + number)

@@ -1,6 +1,6 @@
 """Starting and stopping the streaming queries that make up one job."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -41,6 +41,7 @@ class StreamJob:
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._partitions = partitions or spark.sparkContext.defaultParallelism
         self._queries: list[StreamingQuery] = []
+        self._states: dict[str, StateTable] = {}
 
     def append(self, stream: DataFrame, name: str) -> Reader:
         """Append a stream to the table ``name`` exactly once. Returns a reader of that table."""
@@ -66,8 +67,9 @@ class StreamJob:
     def table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def state(self, name: str, schema: str) -> StateTable:
-        return StateTable(self.spark, f"{self.folder}/{name}", schema)
+    def state(self, name: str, schema: str, keys: Sequence[str]) -> StateTable:
+        table = StateTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        return self._states.setdefault(name, table)
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise."""
@@ -78,8 +80,8 @@ class StreamJob:
             self.stop()
 
     def stop(self) -> None:
-        for query in self._queries:
-            query.stop()
+        while self._queries:
+            self._queries.pop().stop()
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")

@@ -31,7 +31,7 @@ REJECTED_DOCUMENTS = """
 
 def start_positions(job: StreamJob, advice_log: DataFrame, runs: DataFrame) -> Reader:
     """Append each run's trades to ``ledger``, and keep its holdings current in ``positions``."""
-    trades, positions = job.table("ledger", LEDGER), job.state("positions", POSITIONS)
+    trades, positions = job.table("ledger", LEDGER), job.state("positions", POSITIONS, RUN)
     bought = F.col("lastAction") == ledger.BUY
     holding = F.when(bought, F.col("asset_held")).when(~bought, F.col("currency_held"))
     state = F.struct(
@@ -39,7 +39,7 @@ def start_positions(job: StreamJob, advice_log: DataFrame, runs: DataFrame) -> R
     )
 
     def step(batch: DataFrame, number: int) -> None:
-        known = positions.read(before=number)
+        known = positions.read(number, positions.touched_by(batch))
         unseen = (
             ledger.priced_advice(batch)
             .transform(lookup, ledger.accounts(runs), RUN)
@@ -60,7 +60,7 @@ def start_positions(job: StreamJob, advice_log: DataFrame, runs: DataFrame) -> R
 
 def start_reports(job: StreamJob, responses: DataFrame) -> Reader:
     """Keep each run's newest report in ``reports``, in whatever order its documents land."""
-    reports = job.state("reports", REPORTS)
+    reports = job.state("reports", REPORTS, RUN)
     quarantine = job.table("rejected_documents", REJECTED_DOCUMENTS)
     fields = report_fields()
 
@@ -68,11 +68,11 @@ def start_reports(job: StreamJob, responses: DataFrame) -> Reader:
         documents = materialize(
             decode_documents(batch)
             .withColumns({"versions": F.lit(1), **{name: fields[name] for name in REPORT_FIGURES}})
-            .drop("document", "update_keys")
+            .drop("document", "update_texts")
         )
-        known = reports.read(before=number)
-        usable = documents.where(F.isnull("fault")).select(*known.columns)
-        versions = known.unionByName(usable)
+        usable = documents.where(F.isnull("fault"))
+        known = reports.read(number, reports.touched_by(usable))
+        versions = known.unionByName(usable.select(*known.columns))
         current = versions.groupBy("run_id").agg(
             F.max("response_id").alias("response_id"),
             F.sum("versions").alias("versions"),

@@ -63,14 +63,14 @@ def start_candles(job: StreamJob, ticks: DataFrame, minutes: int) -> Reader:
 def start_live_advice(job: StreamJob, ticks: DataFrame, strategy: Strategy, minutes: int) -> Reader:
     """Append finished candles to ``candles``, and a strategy's view of each to ``advice``."""
     candles, advice = job.table("candles", CANDLES), job.table("advice", ADVICE)
-    buffers = job.state("buffers", CANDLES)
+    buffers = job.state("buffers", CANDLES, MARKET)
     registry = StrategyRegistry(live=strategy)
 
     def step(batch: DataFrame, number: int) -> None:
         new = candles.write(batch, number)
         if new.isEmpty():
             return
-        known = buffers.read(before=number)
+        known = buffers.read(number, buffers.touched_by(new))
         history = new.unionByName(known)
         settings = {"strategy": F.lit("live"), "history_size": F.lit(0)}
         advised = advise(history.withColumns(settings), market_series(history), registry)
@@ -91,7 +91,7 @@ def start_ranges(
     job: StreamJob, ticks: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES
 ) -> Reader:
     """Keep the table ``ranges`` of each market's unbroken stretches of timely ticks current."""
-    ranges = job.state("ranges", RANGES)
+    ranges = job.state("ranges", RANGES, MARKET)
     max_gap = max_gap_minutes * MINUTE
 
     def step(batch: DataFrame, number: int) -> None:
@@ -100,7 +100,8 @@ def start_ranges(
             F.max("ts").alias("range_to"),
             F.count("*").alias("ticks"),
         )
-        pieces = materialize(slots.drop("slot")).unionByName(ranges.read(before=number))
+        new = materialize(slots.drop("slot"))
+        pieces = new.unionByName(ranges.read(number, ranges.touched_by(new)))
         series = Series.measure(pieces, MARKET, "range_from")
         distinct = pieces.groupBy(*MARKET, "range_from", "range_to").agg(
             F.sum("ticks").alias("ticks")
@@ -116,10 +117,10 @@ def start_drawdown_alerts(job: StreamJob, ticks: DataFrame, floor: float = 0.97)
 
     Only the order of arrival counts, so late ticks are used too.
     """
-    alerts, peaks = job.table("alerts", ALERTS), job.state("peaks", PEAKS)
+    alerts, peaks = job.table("alerts", ALERTS), job.state("peaks", PEAKS, MARKET)
 
     def step(batch: DataFrame, number: int) -> None:
-        known = peaks.read(before=number)
+        known = peaks.read(number, peaks.touched_by(batch))
         spells = materialize(_peak_spells(batch, known, floor))
         raised = spells.where(F.isnotnull("breach") & ~F.col("alerted")).select(
             "breach.tick_id",
