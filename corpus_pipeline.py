@@ -21,7 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts equal but for the case of A to Z, null as empty, keep one row with the largest id."""
+    """Of texts equal but for the case of A to Z, null as empty, keep the one with the last id."""
     return exact_dedup.drop_exact_duplicates(docs, **jobs.EXACT_MATCH)
 
 
