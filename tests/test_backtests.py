@@ -7,7 +7,10 @@ import pytest
 from tests.awkward import Awkward
 from tests.helpers import assert_rows, at, candle, run
 from tickloom.operators import backtest
+from tickloom.operators.parity import compare_advice
 from tickloom.plans import backtests, trading
+from tickloom.sources.schemas import SCHEMAS
+from tickloom.strategies import Momentum, default_registry
 
 TABLES = ("reports", "joint_frames", "trades", "roundtrips", "monthly_profits", "rejected_runs")
 
@@ -88,6 +91,41 @@ def test_a_stopped_backtest_finishes_the_missing_runs_once(spark, tables, tmp_pa
         assert_rows(backtests.BacktestTables(spark, resumed).read(name), expected)
 
 
+def test_a_rejected_request_is_backtested_once_its_cause_is_gone(spark, tables, out_dir):
+    wanted = [run(1), run(2, strategy="late"), run(3, candle_size=0)]
+    data_dir = tables.fill(candles=[candle(0)], runs=wanted)
+    assert_rows(backtests.backtest_report(spark, data_dir, out_dir).select("run_id"), [(1,)])
+    registry = default_registry().register("late", Momentum())
+    for _ in range(2):
+        reports = backtests.backtest_report(spark, data_dir, out_dir, registry)
+        assert_rows(reports.select("run_id"), [(1,), (2,)])
+    rejected = backtests.BacktestTables(spark, out_dir).read("rejected_runs")
+    assert_rows(rejected.select("run_id", "status"), [(3, "bad_size")])
+
+
+def test_live_and_tested_positions_also_follow_unpaired_advice(spark):
+    def side(*rows: tuple):
+        dated = [(run_id, at(minute), close, word) for run_id, minute, close, word in rows]
+        return spark.createDataFrame(dated, SCHEMAS["advice_log"])
+
+    live = side(
+        *[(1, 0, 101.0, "hold")] * 2,
+        (1, 1, 1.0, "long"),
+        (1, 2, 97.0, "hold"),
+        (1, 3, 1.0, "LONG"),
+        (1, 4, 98.0, "short"),
+        (2, 0, 1.0, "hold"),
+    )
+    tested = side(
+        *[(1, n, 100.0, "short" if n == 3 else "hold") for n in (0, 2, 3, 4)], (3, 0, 1.0, "long")
+    )
+    assert_rows(
+        compare_advice(live, tested), [
+            (1, 3, 1, 1, 2, 2, at(4), 2.0), (2, 0, 1, 0, 0, 0, None, None)
+        ]
+    )
+
+
 def test_the_joint_frame_marks_exactly_the_round_trips(spark, sample_dir, out_dir):
     backtests.backtest_report(spark, sample_dir, out_dir)
     written = backtests.BacktestTables(spark, out_dir)

@@ -56,6 +56,43 @@ def test_a_scan_also_lists_markets_without_ranges(spark, odd_dir):
     assert_rows(first.selectExpr("dataset_idx", "array_size(ranges)"), [(0, 0), (1, 6), (2, None)])
 
 
+def test_a_null_entry_is_no_market_and_an_unclosed_text_no_scan(spark, tables):
+    # Deliberately odd and damaged scans, made up for the test.
+    sound = json.dumps({"datasets": [None, {**HOME, "ranges": [span(0, 1)]}]})
+    scans = [response(1, "scansets", sound), response(2, "scansets", sound + '],"x":[1')]
+    listed = catalog.catalog_scan(spark, tables.fill(responses=scans))
+    assert_rows(listed.drop("ranges"), [(1, 1, *HOME_KEY)])
+
+
+def test_a_backfill_asks_once_for_each_minute_that_is_needed_and_missing(spark, tables, out_dir):
+    def needs(run_id: int, first: float, last: float, **changes: object) -> dict:
+        return run(
+            run_id, date_start=at(first).isoformat(), date_end=at(last).isoformat(), **changes
+        )
+
+    wanted = [needs(1, -4.5, 100), needs(2, 101, 210.5), needs(3, 212, 212), needs(4, 300, 299)]
+    data_dir = tables.fill(
+        candles=[candle(0), candle(60, None), candle(200)],
+        runs=[*wanted, needs(5, 10, 20), needs(6, 0, 1, asset="BBB"), run(7, date_end=None)],
+    )
+    assert_rows(
+        catalog.candle_backfill_plan(spark, data_dir, out_dir).drop("exchange", "currency"),
+        [
+            ("AAA", at(-4), at(-1), 4, 1),
+            ("AAA", at(61), at(199), 139, 2),
+            ("AAA", at(201), at(210), 10, 1),
+            ("AAA", at(212), at(212), 1, 1),
+            ("BBB", at(0), at(1), 2, 1),
+        ],
+    )
+    asked = [
+        json.loads(row.value) for row in spark.read.text(f"{out_dir}/fetch_requests").collect()
+    ]
+    dates = {"from": "2023-10-01T01:01:00", "to": "2023-10-01T03:19:00"}
+    assert len(asked) == 5 and {"watch": HOME, "daterange": dates, "candleSize": 1} in asked
+    assert spark.read.parquet(f"{out_dir}/rejected_runs").first().run_id == 7
+
+
 def test_merging_unites_ranges_that_overlap_or_touch(spark, data_dir, cut_series):
     ranges = {row[3:] for row in scanned_ranges(data_dir)}
     for row in load_rows(data_dir, "datasets"):

@@ -13,7 +13,14 @@ from tests.raw_answers import parse
 from tickloom.operators import calls
 from tickloom.plans import backtests, signals
 from tickloom.plans.candles_sql import HOURLY_BARS
-from tickloom.strategies import Confirmed, Momentum, Strategy, StrategyRegistry, default_registry
+from tickloom.strategies import (
+    UNLIMITED,
+    Confirmed,
+    Momentum,
+    Strategy,
+    StrategyRegistry,
+    default_registry,
+)
 
 WINDOW_SIZES = {"dummy": 5, "momentum": 10, "breakout": 20}
 
@@ -40,6 +47,7 @@ class Tally(Strategy):
     """Remembers every call that it has had."""
 
     window_size = 1
+    memory = UNLIMITED
 
     def __init__(self):
         self.calls = 0
@@ -49,6 +57,19 @@ class Tally(Strategy):
         return str(self.calls)
 
 
+class Lagged(Strategy):
+    """Takes its lag from the request, and reports the close of that long ago."""
+
+    def __init__(self, lag=0):
+        self.window_size = lag + 1
+
+    def configure(self, params):
+        return Lagged(params["lag"])
+
+    def advice(self, window):
+        return {"advice": "hold", "old.close": window[0, 3], "rows": len(window), "note": "text"}
+
+
 def by_hand(name: str, rows: list[list[float]]) -> str:
     close = rows[-1][3]
     if name == "dummy":
@@ -79,7 +100,9 @@ def distinct_calls(data_dir: str) -> list[dict]:
 def calls_dir(request, sample_dir, tables) -> str:
     # Deliberately damaged bodies and replies, made up for the test.
     sound = json.dumps([[-1, 2.5, 0, 1e-7, 1, 3]] * 5)
-    bodies = [sound, sound + ",", sound[:-1], "[]", "[[]]", "[null]", f'{{"data": {sound}}}', None]
+    bodies = [
+        sound, sound + '],"x":[1', sound[:-1], "[]", "[[]]", "[null]", f'{{"data": {sound}}}', None
+    ]
     not_one_number = ('"2.5"', "true", "null", "NaN", "[2]", "2,2")
     bodies += [sound.replace("2.5", odd, 1) for odd in not_one_number]
     replies = ['"Long "', '""', "long", "1", "null", "[]", "{}", None, '{"advice": "a"} x']
@@ -108,6 +131,36 @@ def test_a_strategy_sees_its_window_oldest_first_and_may_add_keys(spark, tables,
     assert_rows(rejected, [(3, "unknown_strategy")])
 
 
+def test_each_request_configures_its_strategy_and_gets_its_readings(
+    spark, tables, out_dir, cut_series
+):
+    cut_series(4)
+    params = ['{"lag": 1}', '{"lag": 7}', '{"lag": 10000000000}', '{"lag": -1}', "{}", "{", None]
+    data_dir = tables.fill(
+        candles=[candle(n, n + 1.0) for n in range(9)],
+        runs=[run(n, strategy="lagged", params=text) for n, text in enumerate(params)],
+    )
+    backtests.backtest_report(spark, data_dir, out_dir, StrategyRegistry(lagged=Lagged()))
+    written = backtests.BacktestTables(spark, out_dir)
+    frames = written.read("joint_frames")
+    assert [name for name in frames.columns if name.startswith("ind_")] == [
+        "ind_old.close", "ind_rows"
+    ]
+    assert_rows(
+        frames.where("ind_rows > 0").select("run_id", "close", "`ind_old.close`", "ind_rows"),
+        [(0, n + 1.0, float(n), 2.0) for n in range(1, 9)] + [
+            (1, 8.0, 1.0, 8.0), (1, 9.0, 2.0, 8.0)
+        ],
+    )
+    rejected = written.read("rejected_runs").select("run_id", "status")
+    assert_rows(rejected, [(n, "bad_params") for n in range(3, 7)])
+
+
+def test_a_replay_does_not_guess_a_strategys_memory(tables):
+    with pytest.raises(ValueError, match="memory of mute"):
+        calls.replay_calls(tables.frame("advice_calls", []), StrategyRegistry(mute=Mute()))
+
+
 def test_a_window_size_must_be_positive():
     with pytest.raises(ValueError, match="window_size"):
         StrategyRegistry(none=Momentum(0))

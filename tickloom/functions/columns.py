@@ -13,6 +13,11 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named_column(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def computed_once(value: Column) -> Column:
     """``value`` for ``withColumn``, in a form that Spark will not copy into later expressions."""
     return F.explode(F.array(value))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import join_lists, split_lists
 from tickloom.sources.tables import write_table
-from tickloom.strategies import HOLD, LONG, SHORT, Advice
+from tickloom.strategies import HOLD, LONG, SHORT
 from tickloom.strategies.builtin import CLOSE, ArrayStrategy
 
 WINDOW_SIZE = 10
@@ -56,12 +56,12 @@ class DirectionStrategy(ArrayStrategy):
         self.weights = np.array(weights)
         self.rise_share = rise_share
 
-    def advise_many(self, windows: np.ndarray) -> list[Advice]:
+    def advise_many(self, windows: np.ndarray) -> dict[str, np.ndarray]:
         features = window_features(windows[:, -WINDOW_SIZE:, CLOSE])
         log_odds = (features * self.weights).sum(axis=1) + self.intercept
         p_up = 1 / (1 + np.exp(-np.clip(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
         words = np.select([p_up > LONG_ABOVE, p_up < SHORT_BELOW], [LONG, SHORT], HOLD)
-        return [{"advice": word, "p_up": p} for word, p in zip(words.tolist(), p_up.tolist())]
+        return {"advice": words, "p_up": p_up}
 
     def save(self, spark: SparkSession, path: str) -> None:
         values = map(F.lit, (self.intercept, self.weights.tolist(), self.rise_share))

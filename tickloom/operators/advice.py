@@ -1,6 +1,7 @@
 """Running window strategies over series of candles."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from numbers import Real
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,16 @@ from tickloom.functions.times import day_of
 from tickloom.operators.series import Series, unpack
 from tickloom.sources.schemas import CANDLE_VALUES, RUN
 from tickloom.strategies import HOLD, LONG, SHORT, Checksum, Strategy, StrategyRegistry
-from tickloom.strategies.base import split_advice
+from tickloom.strategies.base import Answers, one_per_window, split_advice
 from tickloom.strategies.builtin import CHECKSUM_ADVICE, CHECKSUM_NOISE
 
+_SCORES = """array<struct<
+    bar_no bigint, advice string, extras string, indicators map<string, double>>>"""
+_INDICATORS = pa.map_(pa.string(), pa.float64())
+
 
 def advise(bars: DataFrame, series: Series, registry: StrategyRegistry) -> DataFrame:
-    """Add ``bar_no``, ``advice`` and its ``extras`` (JSON) to each bar.
+    """Add ``bar_no``, ``advice``, its ``extras`` (JSON) and the numeric ones as ``indicators``.
 
     Besides the six values, ``bars`` has two columns that are constant within a series:
     ``strategy``, a registered name, and ``history_size``. Advice is null until both the
@@ -31,18 +36,26 @@ def advise(bars: DataFrame, series: Series, registry: StrategyRegistry) -> DataF
 
 
 def advise_blocks(blocks: DataFrame, registry: StrategyRegistry) -> DataFrame:
-    """Like :func:`advise`, for bars that are already packed with enough lookback."""
+    """Like :func:`advise`, for bars that are already packed with enough lookback.
+
+    A column ``params`` configures each block's strategy, and is dropped.
+    """
 
-    @F.arrow_udf("array<struct<bar_no bigint, advice string, extras string>>")
-    def score(names: pa.Array, rows: pa.Array, skipped: pa.Array, unscored: pa.Array) -> pa.Array:
-        strategies = [registry[name] for name in names.to_pylist()]
+    @F.arrow_udf(_SCORES)
+    def score(asked: pa.Array, rows: pa.Array, skipped: pa.Array, unscored: pa.Array) -> pa.Array:
+        strategies = [
+            registry.for_request(**request) if "params" in request else registry[request["name"]]
+            for request in asked.to_pylist()
+        ]
         candles = split_lists(rows, CANDLE_VALUES)
         counts = skipped.to_pylist(), unscored.to_pylist()
         return join_lists(list(map(_score_block, strategies, candles, *counts)))
 
+    asked = F.struct(F.col("strategy").alias("name"), *({"params"} & set(blocks.columns)))
     warming_up = F.col("history_size") - F.col("skipped") - 1
-    scores = score("strategy", "rows", "skipped", F.greatest("borrowed", warming_up))
-    return unpack(blocks.withColumn("scores", scores), "scores")
+    scores = score(asked, "rows", "skipped", F.greatest("borrowed", warming_up))
+    scored = unpack(blocks.withColumn("scores", scores).drop("params"), "scores")
+    return scored.withColumn("extras", F.coalesce("extras", F.to_json("indicators")))
 
 
 def trailing_windows(bars: DataFrame, series: Series, size: int) -> DataFrame:
@@ -146,17 +159,41 @@ def _score_block(
     if first < len(candles):
         windows = sliding_window_view(candles[first - size + 1 :], size, axis=0)
         answers = strategy.advise_many(windows.swapaxes(1, 2))
-        if len(answers) != len(windows):
-            raise ValueError(f"{type(strategy).__name__} must give one answer per window")
+    columns = dict(zip(("advice", "extras", "indicators"), _answer_columns(answers)))
+    if len(columns["advice"]) != len(candles) - first:
+        raise ValueError(f"{type(strategy).__name__} must give one answer per window")
+    padded = {name: pa.concat_arrays([pa.nulls(first, c.type), c]) for name, c in columns.items()}
+    return {"bar_no": skipped + np.arange(1, len(candles) + 1), **padded}
+
+
+def _answer_columns(answers: Answers) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Words, JSON extras and numeric extras. Arrays of words and numbers are never taken apart."""
     if isinstance(answers, np.ndarray) and answers.dtype.kind == "U":
-        words, extras = pa.array(answers, pa.string()), pa.nulls(len(answers), pa.string())
-    else:
-        pairs = [split_advice(answer) for answer in answers]
-        words = pa.array([word for word, _ in pairs], pa.string())
-        extras = pa.array([extra for _, extra in pairs], pa.string())
-    silent = pa.nulls(first, pa.string())
+        answers = {"advice": answers}
+    if isinstance(answers, Mapping) and "advice" in answers:
+        extras = {key: np.asarray(column) for key, column in answers.items() if key != "advice"}
+        if all(column.ndim == 1 and column.dtype.kind in "iuf" for column in extras.values()):
+            words = pa.array(answers["advice"], pa.string())
+            return words, pa.nulls(len(words), pa.string()), _as_maps(extras, len(words))
+
+    rows = one_per_window(answers)
+    pairs = [split_advice(answer) for answer in rows]
+    words, texts = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
+    numbers = [_numeric_extras(answer) if isinstance(answer, Mapping) else None for answer in rows]
+    return words, texts, pa.array(numbers, _INDICATORS)
+
+
+def _as_maps(columns: dict[str, np.ndarray], count: int) -> pa.Array:
+    if not columns:
+        return pa.nulls(count, _INDICATORS)
+    values = np.column_stack(list(columns.values())).astype(float).ravel()
+    names = pa.array(list(columns)).take(np.tile(np.arange(len(columns)), count))
+    return pa.MapArray.from_arrays(len(columns) * np.arange(count + 1), names, values)
+
+
+def _numeric_extras(answer: Mapping[str, object]) -> dict[str, float]:
     return {
-        "bar_no": skipped + np.arange(1, len(candles) + 1),
-        "advice": pa.concat_arrays([silent, words]),
-        "extras": pa.concat_arrays([silent, extras]),
+        str(key): float(value)
+        for key, value in answer.items()
+        if key != "advice" and isinstance(value, Real) and not isinstance(value, bool)
     }

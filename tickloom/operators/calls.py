@@ -16,8 +16,8 @@ from tickloom.functions.json_text import decode, has_no_nulls
 from tickloom.operators.requests import is_accepted
 from tickloom.operators.series import BORROWED, Series
 from tickloom.sources.schemas import CANDLE_VALUES
-from tickloom.strategies import StrategyRegistry
-from tickloom.strategies.base import Advice, split_advice
+from tickloom.strategies import UNLIMITED, StrategyRegistry
+from tickloom.strategies.base import Advice, one_per_window, split_advice
 
 _ANSWER = pa.struct([("advice", pa.string()), ("extras", pa.string())])
 _REPLY = pa.struct(
@@ -75,7 +75,8 @@ def score_calls(calls: DataFrame, registry: StrategyRegistry) -> DataFrame:
         answers: list[Advice] = [None] * len(windows)
         for (name, _), indices in alike.items():
             stack = np.stack([windows[index] for index in indices])
-            for index, answer in zip(indices, registry[name].advise_many(stack), strict=True):
+            advised = one_per_window(registry[name].advise_many(stack))
+            for index, answer in zip(indices, advised, strict=True):
                 answers[index] = answer
         return pa.array([split_advice(answer) for answer in answers], _ANSWER)
 
@@ -93,11 +94,14 @@ def replay_calls(calls: DataFrame, registry: StrategyRegistry) -> DataFrame:
     """Answer distinct calls in the order they came, as one instance per strategy name would.
 
     A call that cannot be scored never reaches the instance. Calls stream through it in sorted
-    order, so they are never held in memory together. If a strategy declares a finite ``memory``,
-    a long log is also cut into blocks, and each block's instance first relives the calls before it.
+    order, so they are never held in memory together. A long log is cut into blocks, and each
+    block's instance first relives as many calls as the strategy's ``memory``. Every strategy has to
+    declare that; only one that says ``UNLIMITED`` has its whole log go through one task.
     """
+    if undeclared := [name for name, strategy in registry.items() if strategy.memory is None]:
+        raise ValueError(f"a replay needs the memory of {', '.join(undeclared)}, even if UNLIMITED")
     series = Series.measure(calls, ["strategy"], "called_at", "call_id")
-    memories = {name: s.memory for name, s in registry.items() if s.memory is not None}
+    memories = {name: s.memory for name, s in registry.items() if s.memory != UNLIMITED}
     if series.long is not None:
         series = replace(series, long=series.long & F.col("strategy").isin(list(memories)))
     instance_key = ["strategy", series.block]

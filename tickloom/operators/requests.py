@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickloom.functions.partitions import lookup
-from tickloom.functions.times import parse_iso
+from tickloom.functions.times import parse_by_pattern, parse_iso
 from tickloom.operators.catalog import first_ranges
 from tickloom.sources.schemas import MARKET, SCHEMAS
 
@@ -50,19 +50,27 @@ def with_defaults(runs: DataFrame) -> DataFrame:
     return runs.fillna(DEFAULTS).withColumn("fee", fee)
 
 
-def resolve_requests(runs: DataFrame, datasets: DataFrame) -> DataFrame:
+def resolve_requests(
+    runs: DataFrame, datasets: DataFrame, date_pattern: str | None = None
+) -> DataFrame:
     """Add defaults, the bounds ``date_from`` and ``date_to``, and a ``status`` to each request.
 
     A missing bound comes from the market's first range in the catalog. With both bounds given
     the market is not checked, and inverted bounds are accepted: such requests select nothing.
+    Dates follow ``date_pattern``, such as ``dd.MM.yyyy``, or else are ISO.
     """
+
+    def parse(text: Column) -> Column:
+        others = [parse_by_pattern(text, date_pattern)] if date_pattern else []
+        return F.coalesce(*others, parse_iso(text))
+
     given = {"date_from": F.col("date_start"), "date_to": F.col("date_end")}
     fallback = {"date_from": F.col("range_from"), "date_to": F.col("range_to")}
     first = first_ranges(datasets).select(*MARKET, *fallback.values())
     bounded = lookup(with_defaults(runs), first, MARKET, "left")
     bounded = bounded.withColumns(
         {
-            bound: F.when(text.isNull(), fallback[bound]).otherwise(parse_iso(text))
+            bound: F.when(text.isNull(), fallback[bound]).otherwise(parse(text))
             for bound, text in given.items()
         }
     )

@@ -27,18 +27,19 @@ def _number(path: str, kinds: str = "'UBIGINT'") -> str:
 
 _ANY_NUMBER = "'UBIGINT', 'BIGINT', 'DOUBLE'"
 
-_MACD_BARS = f"""
+_BARS_WITH_PARAMS = f"""
 FROM ({RUN_BARS}) JOIN (
     SELECT run_id, {_number("short")} AS short_span, {_number("long")} AS long_span,
            {_number("signal")} AS signal_span, {_number("thresholds.persistence")} AS persistence,
            {_number("thresholds.up", _ANY_NUMBER)} AS up,
            {_number("thresholds.down", _ANY_NUMBER)} AS down
-    FROM (SELECT run_id, try_cast(params AS JSON) AS doc FROM runs WHERE strategy = 'MACD')
+    FROM (SELECT run_id, try_cast(params AS JSON) AS doc FROM runs)
 ) USING (run_id)
-WHERE short_span >= 1 AND long_span >= 1 AND signal_span >= 1 AND persistence >= 1
-    AND up IS NOT NULL AND down IS NOT NULL
+WHERE short_span >= 1 AND long_span >= 1 AND up IS NOT NULL AND down IS NOT NULL
 """
 
+_MACD_BARS = f"{_BARS_WITH_PARAMS} AND strategy = 'MACD' AND signal_span >= 1 AND persistence >= 1"
+
 MACD_ADVICE = f"""
 SELECT run_id, start, close, macd, signal, hist, CASE
     WHEN bar_no < history_size THEN NULL
@@ -49,10 +50,14 @@ FROM ({macd_readings(_MACD_BARS, "run_id", "short_span", "long_span", "signal_sp
 WINDOW recent AS (PARTITION BY run_id ORDER BY start ROWS (persistence::BIGINT - 1) PRECEDING)
 """
 
-_BACKTEST = f"""
-WITH advised AS MATERIALIZED (
-    ({STRATEGY_ADVICE}) UNION ALL SELECT run_id, start, close, advice FROM ({MACD_ADVICE})
-), ledger AS MATERIALIZED ({ledger_of("FROM advised")}),
+_ALL_ADVICE = f"""
+({STRATEGY_ADVICE}) UNION ALL SELECT run_id, start, close, advice FROM ({MACD_ADVICE})
+"""
+
+
+def _backtest_of(advice: str) -> str:
+    return f"""
+WITH advised AS MATERIALIZED ({advice}), ledger AS MATERIALIZED ({ledger_of("FROM advised")}),
 openings AS (
     SELECT run_id, risk_free_return, first(start ORDER BY advice IS NULL, start) AS startTime,
            first(close ORDER BY advice IS NULL, start) AS report_start_price,
@@ -67,8 +72,9 @@ openings AS (
     ASOF LEFT JOIN ledger t ON a.run_id = t.run_id AND a.start >= t.date
 )"""
 
+
 BACKTEST_EQUITY_CURVE = f"""
-{_BACKTEST}
+{_backtest_of(_ALL_ADVICE)}
 SELECT *, marketP / max(marketP) OVER run - 1 AS marketDrawdown,
           stratP / nullif(max(stratP) OVER run, 0) - 1 AS stratDrawdown
 FROM (
@@ -80,7 +86,7 @@ FROM (
 """
 
 BACKTEST_REPORT = f"""
-{_BACKTEST}, totals AS (
+{_backtest_of(_ALL_ADVICE)}, totals AS (
     SELECT run_id, risk_free_return, startTime, report_start_price, startBalance,
            max(start) AS endTime, arg_min(close, start) AS startPrice,
            arg_max(close, start) AS endPrice, arg_max(currentBalance, start) AS balance,
@@ -102,3 +108,46 @@ SELECT run_id, startTime, endTime, date_sub('second', startTime, endTime) AS tim
        downside, profit - market AS alpha
 FROM totals LEFT JOIN trips USING (run_id)
 """
+
+_CROSSOVER_ADVICE = f"""
+SELECT run_id, start, close, if(is_due, fast, NULL) AS ind_fast, if(is_due, slow, NULL) AS ind_slow,
+       CASE WHEN NOT is_due THEN NULL WHEN round(fast - slow, 9) > up THEN 'long'
+            WHEN round(fast - slow, 9) < down THEN 'short' ELSE 'hold' END AS advice
+FROM (
+    SELECT *, row_number() OVER run >= greatest(short_span, long_span, history_size) AS is_due,
+           avg(close) OVER (run ROWS (short_span::BIGINT - 1) PRECEDING) AS fast,
+           avg(close) OVER (run ROWS (long_span::BIGINT - 1) PRECEDING) AS slow
+    FROM ({_BARS_WITH_PARAMS}) WINDOW run AS (PARTITION BY run_id ORDER BY start)
+)
+"""
+
+CONFIGURED_STRATEGY_BACKTEST = f"""
+{_backtest_of(_CROSSOVER_ADVICE)}
+SELECT run_id, start, close, ind_fast, ind_slow, advice, action, currentBalance,
+       stratP / nullif(max(stratP) OVER run, 0) - 1 AS stratDrawdown
+FROM (SELECT *, currentBalance / nullif(startBalance, 0) AS stratP FROM valued)
+WINDOW run AS (PARTITION BY run_id ORDER BY start)
+"""
+
+
+def _with_position(advice: str) -> str:
+    return f"""
+SELECT *, last(nullif(advice, 'hold') IGNORE NULLS) OVER run AS position
+FROM (
+    SELECT DISTINCT run_id, start, close, advice FROM ({advice})
+    WHERE close > 0 AND NOT isnan(close) AND advice IN ('long', 'short', 'hold')
+) WINDOW run AS (PARTITION BY run_id ORDER BY start)"""
+
+
+LIVE_BACKTEST_PARITY = f"""
+SELECT run_id, count(l.close + t.close) AS pairs, count(l.close) - pairs AS live_only,
+       count(t.close) - pairs AS backtest_only,
+       count(*) FILTER (l.advice = t.advice) AS same_advice,
+       count(l.close + t.close) FILTER (l.position IS NOT DISTINCT FROM t.position)
+           AS same_position,
+       min(start) FILTER (l.advice <> t.advice) AS first_difference,
+       avg(100 * abs(l.close / t.close - 1)) AS close_gap_pct
+FROM ({_with_position("FROM advice_log")}) l
+FULL JOIN ({_with_position(_ALL_ADVICE)}) t USING (run_id, start)
+GROUP BY run_id HAVING count(l.close) > 0
+"""

@@ -8,27 +8,41 @@ from pyspark.sql import functions as F
 from tickloom.operators import candles, requests, screening
 from tickloom.sources import responses
 from tickloom.sources.candle_store import CandleStore
+from tickloom.sources.market_data import STORE, open_candles, open_catalog
 from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.tables import output_folder, read_table, together, write_by_run, write_table
 
 BAR_SIZES = (15, 60, 360, 1440)
 
 
-def candle_pull(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@scratch_scope()
+def candle_pull(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    store_dir: str | None = None,
+    date_pattern: str | None = None,
+) -> DataFrame:
     """The candles that each request asks for, at its size and within its dates.
 
     Writes ``candles``, from which ``read_run`` fetches one request, and ``rejected_runs``.
-    ``Workspace.candles`` serves a single request.
+    ``Workspace.candles`` serves a single request. Candles and catalog come from ``store_dir`` if
+    that is given.
     """
-    out_dir = output_folder(spark, out_dir)
-    resolved = requests.resolve_requests(
-        read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "datasets")
+    out_dir, store_dir = output_folder(spark, out_dir), store_dir or data_dir
+    runs = read_table(spark, data_dir, "runs")
+    resolved = materialize(
+        requests.resolve_requests(runs, open_catalog(spark, store_dir), date_pattern)
     )
-    stored = read_table(spark, data_dir, "candles")
-    bars = candles.requested_bars(stored, resolved.where(requests.is_accepted()))
+
+    def serve() -> DataFrame:
+        accepted = resolved.where(requests.is_accepted())
+        bars = candles.requested_bars(open_candles(spark, store_dir), accepted)
+        return write_by_run(bars, f"{out_dir}/candles", runs.count())
+
     written, _ = together(
         spark,
-        lambda: write_by_run(bars, f"{out_dir}/candles"),
+        serve,
         lambda: write_table(resolved.where(~requests.is_accepted()), f"{out_dir}/rejected_runs"),
     )
     return written
@@ -71,7 +85,7 @@ def candle_store_upsert(
     ``rejected_responses`` and ``rejected_candles``.
     """
     out_dir = output_folder(spark, out_dir)
-    store = CandleStore(spark, f"{out_dir}/store")
+    store = CandleStore(spark, f"{out_dir}/{STORE}")
     answers = materialize(responses.decode_candle_answers(read_table(spark, data_dir, "responses")))
     fetched, is_sound = responses.fetched_candles(answers), F.isnull("fault")
     together(

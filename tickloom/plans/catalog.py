@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import format_iso
-from tickloom.operators import catalog, requests
+from tickloom.operators import backfill, catalog, requests
 from tickloom.operators.candles import of_markets
 from tickloom.sources import responses
+from tickloom.sources.market_data import CATALOG, open_candles, open_catalog
 from tickloom.sources.schemas import MARKET
 from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.tables import output_folder, read_table, write_json, write_table, write_tables
@@ -42,14 +43,14 @@ def market_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of each market that a request without dates is given."""
-    return catalog.first_ranges(read_table(spark, data_dir, "datasets"))
+    return catalog.first_ranges(open_catalog(spark, data_dir))
 
 
 @scratch_scope()
 def catalog_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each market's unbroken stretches in the candle store. Writes them as the JSON ``catalog``."""
-    ranges = catalog.discover_ranges(read_table(spark, data_dir, "candles"))
-    path = f"{output_folder(spark, out_dir)}/catalog"
+    ranges = catalog.discover_ranges(open_candles(spark, data_dir))
+    path = f"{output_folder(spark, out_dir)}/{CATALOG}"
     written = write_json(catalog.nest_ranges(ranges, "candles"), path)
     return catalog.flatten_ranges(written, "candles")
 
@@ -60,16 +61,14 @@ def catalog_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None
     saved = read_table(spark, data_dir, "datasets")
     entries = saved.unionByName(catalog_scan(spark, data_dir), allowMissingColumns=True)
     merged = catalog.merge_ranges(catalog.flatten_ranges(entries))
-    path = f"{output_folder(spark, out_dir)}/catalog"
+    path = f"{output_folder(spark, out_dir)}/{CATALOG}"
     written = write_table(catalog.nest_ranges(merged, "sources"), path)
     return catalog.flatten_ranges(written, "sources")
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each range in the saved catalog is really backed by stored candles."""
-    return catalog.range_coverage(
-        read_table(spark, data_dir, "datasets"), read_table(spark, data_dir, "candles")
-    )
+    return catalog.range_coverage(open_catalog(spark, data_dir), open_candles(spark, data_dir))
 
 
 def run_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,6 +99,28 @@ def run_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+@scratch_scope()
+def candle_backfill_plan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """The stretches of minutes that requests need but the store lacks, each minute only once.
+
+    Writes ``stretches``, one JSON request to the trading server for each in ``fetch_requests``, and
+    ``rejected_runs``. Candles and catalog come from ``store_dir`` if that is given.
+    """
+    out_dir, store_dir = output_folder(spark, out_dir), store_dir or data_dir
+    runs = read_table(spark, data_dir, "runs")
+    resolved = requests.resolve_requests(runs, open_catalog(spark, store_dir))
+    covered = catalog.discover_ranges(open_candles(spark, store_dir))
+    stretches = write_tables(
+        out_dir,
+        stretches=backfill.missing_stretches(resolved.where(requests.is_accepted()), covered),
+        rejected_runs=resolved.where(~requests.is_accepted()),
+    )["stretches"]
+    write_json(backfill.fetch_requests(stretches), f"{out_dir}/fetch_requests")
+    return stretches
+
+
 def unmatched_markets(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Requests that need a date from the catalog but find no range; ``strict`` raises instead."""
     return requests.unmatched_requests(

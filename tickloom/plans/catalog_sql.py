@@ -97,3 +97,34 @@ SELECT run_id, exchange, asset, currency,
 FROM runs r ANTI JOIN ({LISTED_RANGES}) USING (exchange, asset, currency)
 WHERE date_start IS NULL OR date_end IS NULL
 """
+
+CANDLE_BACKFILL_PLAN = f"""
+WITH needs AS (
+    SELECT run_id, exchange, asset, currency, date_trunc('minute', date_to) AS hi,
+           date_trunc('minute', date_from - INTERVAL 1 MICROSECOND) + INTERVAL 1 MINUTE AS lo
+    FROM ({RESOLVED_RUNS}) WHERE status = 'ok'
+), covered AS (
+    SELECT exchange, asset, currency, range_from, range_to FROM ({CATALOG_REBUILD})
+    UNION SELECT exchange, asset, currency, edge, edge
+    FROM needs, unnest(['-infinity'::TIMESTAMP, 'infinity'::TIMESTAMP]) edges(edge)
+), holes AS (
+    SELECT exchange, asset, currency, range_to + INTERVAL 1 MINUTE AS lo,
+           lead(range_from) OVER market - INTERVAL 1 MINUTE AS hi
+    FROM covered WINDOW market AS (PARTITION BY exchange, asset, currency ORDER BY range_from)
+), lacking AS (
+    SELECT run_id, exchange, asset, currency, greatest(n.lo, h.lo) AS lo, least(n.hi, h.hi) AS hi
+    FROM needs n JOIN holes h USING (exchange, asset, currency)
+    WHERE h.hi IS NOT NULL AND greatest(n.lo, h.lo) <= least(n.hi, h.hi)
+), marked AS (
+    SELECT *, if(lo <= max(hi) OVER earlier + INTERVAL 1 MINUTE, NULL, lo) AS opening FROM lacking
+    WINDOW earlier AS (
+        PARTITION BY exchange, asset, currency ORDER BY lo
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT exchange, asset, currency, fetch_from, max(hi) AS fetch_to,
+       date_sub('minute', fetch_from, fetch_to) + 1 AS minutes, count(DISTINCT run_id) AS runs
+FROM (
+    SELECT *, max(opening) OVER (PARTITION BY exchange, asset, currency ORDER BY lo) AS fetch_from
+    FROM marked
+) GROUP BY 1, 2, 3, 4
+"""

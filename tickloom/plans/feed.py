@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.partitions import lookup
+from tickloom.functions.times import day_of
 from tickloom.operators import screening, ticks
+from tickloom.sources.market_data import FEED_CANDLES
 from tickloom.sources.schemas import MARKET, RUN
 from tickloom.sources.tables import output_folder, read_table, replace_days, together
 
@@ -11,16 +13,17 @@ from tickloom.sources.tables import output_folder, read_table, replace_days, tog
 def tick_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import the feed as one-minute candles, and return the whole candle table.
 
-    Writes ``candles`` and ``rejected_ticks`` by day. A day that gets rows is replaced as a whole,
-    and all other days stay as they are.
+    Writes ``candles`` and ``rejected_ticks`` by day. Each day of the feed is replaced as a whole in
+    both, and all other days stay as they are.
     """
     out_dir = output_folder(spark, out_dir)
     feed = read_table(spark, data_dir, "ticks")
     rejected = feed.where(~ticks.is_usable()).distinct().withColumn("fault", ticks.value_fault())
+    days = feed.select(day_of("ts").alias("day"))
     candles, _ = together(
         spark,
-        lambda: replace_days(ticks.to_candles(feed), f"{out_dir}/candles", "start"),
-        lambda: replace_days(rejected, f"{out_dir}/rejected_ticks", "ts"),
+        lambda: replace_days(ticks.to_candles(feed), f"{out_dir}/{FEED_CANDLES}", "start", days),
+        lambda: replace_days(rejected, f"{out_dir}/rejected_ticks", "ts", days),
     )
     return candles.drop("day")
 

@@ -61,7 +61,8 @@ def joint_frame(
     """
     archive = Archive.read(spark, data_dir)
     frame = equity.archived_frame_with_indicators(archive, short_ratio)
-    indicators = results.indicator_columns(archive.indicators, always=USUAL_INDICATORS)
+    readings = lookup(archive.indicators, archive.runs.select("run_id"), RUN)
+    indicators = results.indicator_columns(readings, always=USUAL_INDICATORS)
     path = f"{output_folder(spark, out_dir)}/joint_frames"
     written = write_table(results.joint_frame_layout(frame, indicators), path)
     usual = [F.col(results.INDICATOR_PREFIX + name) for name in USUAL_INDICATORS]
@@ -133,12 +134,13 @@ def trade_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 @scratch_scope()
 def chart_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The points of each run's four panels. Writes ``series``, for ``read_run`` to fetch one."""
-    frame = equity.archived_frame(Archive.read(spark, data_dir))
+    archive = Archive.read(spark, data_dir)
+    frame = equity.archived_frame(archive)
     plotted = materialize(
         frame.select("run_id", "row_no", "start", "close", "action", *equity.CURVE_COLUMNS)
     )
     points = charts.chart_points(plotted, monthly_profits(plotted))
-    return write_by_run(points, f"{output_folder(spark, out_dir)}/series")
+    return write_by_run(points, f"{output_folder(spark, out_dir)}/series", archive.runs.count())
 
 
 def result_export(

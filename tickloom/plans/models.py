@@ -44,11 +44,10 @@ def learned_direction_strategy(
     named = blocks.where(F.element_at("rows.start", -1) >= cutoff).withColumns(
         {"strategy": F.lit("direction"), "history_size": warm_up + 1}
     )
-    p_up = F.get_json_object("extras", "$.p_up").cast("double")
     return (
         advise_blocks(named, StrategyRegistry(direction=strategy))
         .where(F.isnotnull("advice"))
-        .select(*MARKET, "start", p_up.alias("p_up"), "advice")
+        .select(*MARKET, "start", F.col("indicators")["p_up"].alias("p_up"), "advice")
     )
 
 

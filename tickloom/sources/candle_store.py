@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import month_end
 from tickloom.sources.batches import BatchTable
-from tickloom.sources.folders import Location
 from tickloom.sources.schemas import CANDLE_FIELDS, CANDLE_VALUES, MARKET, MARKET_FIELDS, PRICES
-from tickloom.sources.tables import empty_table
 
-SCHEMA = f"{MARKET_FIELDS}, {CANDLE_FIELDS}, response_id bigint"
+SCHEMA = f"{MARKET_FIELDS}, {CANDLE_FIELDS}, response_id bigint, from_feed boolean"
 
-_OLDER_THAN_ANY = -(2**63)
+_KEY = (*MARKET, "start")
 
 
 class CandleStore:
@@ -25,48 +23,48 @@ class CandleStore:
         self._spark = spark
         self._versions = BatchTable(spark, path, SCHEMA)
 
+    def exists(self) -> bool:
+        return bool(self._versions.batches())
+
     def read(self) -> DataFrame:
         """Every candle once, with the ``response_id`` that last set it; null if it was imported."""
-        return self._current().drop("month_end")
+        return self._current().drop("from_feed")
+
+    def feed_candles(self) -> DataFrame:
+        """The candles that came from :meth:`import_feed`."""
+        return self._current().where("from_feed").select(*_KEY, *CANDLE_VALUES)
 
     def upsert(self, fetched: DataFrame, imported: DataFrame | None = None) -> None:
         """Add or replace candles: the highest ``response_id`` wins, then the last ``position``.
 
         ``imported`` candles are what a new store starts from; a store that exists ignores them.
         """
-        key = [*MARKET, "start"]
-        incoming = fetched.groupBy(*key, "response_id").agg(
+        incoming = fetched.groupBy(*_KEY, "response_id").agg(
             *[F.max_by(name, "position").alias(name) for name in CANDLE_VALUES]
         )
-        version = self._versions.next_batch()
-        if version == 0 and imported is not None:
+        if imported is not None and not self.exists():
             no_nan = {name: F.nanvl(name, F.lit(None)) for name in (*PRICES, "volume")}
-            stored = imported.withColumns(no_nan).select(*key, *CANDLE_VALUES)
-        else:
-            # As literals, the few touched months keep the scan away from all other folders.
-            months = fetched.select(month_end("start")).distinct().collect()
-            touched = F.col("month_end").isin([month for (month,) in months])
-            stored = self._current().where(touched).drop("month_end")
-
-        age = F.coalesce("response_id", F.lit(_OLDER_THAN_ANY))
-        merged = (
-            stored.unionByName(incoming, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(*[F.max_by(name, age).alias(name) for name in (*CANDLE_VALUES, "response_id")])
-            .withColumn("month_end", month_end("start"))
+            stored = imported.withColumns(no_nan).select(*_KEY, *CANDLE_VALUES)
+            incoming = incoming.unionByName(stored, allowMissingColumns=True)
+        self._merge(incoming.withColumn("from_feed", F.lit(False)))
+
+    def import_feed(self, candles: DataFrame) -> None:
+        """Add candles built from trades. They outrank imported and fetched ones."""
+        self._merge(candles.select(*_KEY, *CANDLE_VALUES, F.lit(True).alias("from_feed")))
+
+    def _merge(self, incoming: DataFrame) -> None:
+        months = self._versions.newest_parts("month_end")
+        if months:
+            touched = incoming.select(month_end("start").cast("string")).distinct().collect()
+            months = {month: months[month] for (month,) in touched if month in months}
+        rivals = self._versions.read_parts("month_end", months).unionByName(
+            incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
         )
-        self._versions.write(merged.hint("rebalance", "month_end"), version, ["month_end"])
+        claim = F.struct("from_feed", "response_id", "is_new", *CANDLE_VALUES)
+        winners = rivals.groupBy(*_KEY).agg(F.max(claim).alias("winner"))
+        merged = winners.select(*_KEY, "winner.*", month_end("start").alias("month_end"))
+        gathered = merged.drop("is_new").hint("rebalance", "month_end")
+        self._versions.write(gathered, self._versions.next_batch(), ["month_end"])
 
     def _current(self) -> DataFrame:
-        newest = {
-            folder.rpartition("/")[2]: folder
-            for version in self._versions.batches()
-            for folder in Location(
-                self._spark, f"{self._versions.folder(version)}/month_end=*"
-            ).matches()
-        }
-        schema = f"{SCHEMA}, month_end date"
-        if not newest:
-            return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._versions.path)
-        return reader.parquet(*newest.values()).drop("batch")
+        return self._versions.read_parts("month_end", self._versions.newest_parts("month_end"))

@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, bucket_start, day_of
+from tickloom.sources.folders import Location
 from tickloom.sources.schemas import SCHEMAS
 from tickloom.sources.scratch import scratch_folder
 
-RUN_BUCKETS = 8
+RUNS_PER_BUCKET = 1_000
+
+_BUCKET_COUNT = "_BUCKETS"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,33 +55,47 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, together(spark, *writes)))
 
 
-def replace_days(rows: DataFrame, path: str, time: str) -> DataFrame:
-    """Replace the days that ``rows`` covers in a table kept by day, and return the whole table.
+def replace_days(rows: DataFrame, path: str, time: str, days: DataFrame) -> DataFrame:
+    """In a table kept by day, replace each ``day`` of ``days`` by its ``rows``, if only by none.
 
-    Rows are gathered by hour, which keeps files few while one day is still written in parallel.
+    Returns the whole table. Rows are gathered by hour, which keeps files few while one day is still
+    written in parallel.
     """
+    spark = rows.sparkSession
     hourly = rows.withColumn("_hour", bucket_start(time, HOUR)).hint("rebalance", "_hour")
     dated = hourly.drop("_hour").withColumn("day", day_of(time))
+    if stored := {name.rpartition("=")[2] for name in Location(spark, f"{path}/day=*").matches()}:
+        unfilled = days.select("day").subtract(rows.select(day_of(time)))
+        for (day,) in unfilled.select(F.col("day").cast("string")).collect():
+            if day in stored:
+                write_table(rows.limit(0), f"{path}/day={day}")
     writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day").parquet(path)
-    return rows.sparkSession.read.schema(dated.schema).parquet(path)
+    return spark.read.schema(dated.schema).parquet(path)
 
 
-def write_by_run(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table so that :func:`read_run` fetches one run without scanning the others.
+def write_by_run(rows: DataFrame, path: str, runs: int) -> DataFrame:
+    """Write the rows of about so many ``runs`` so that :func:`read_run` finds one quickly.
 
-    A folder per run would mean millions of tiny files. Runs are hashed into a few folders instead
-    and sorted inside each file, so that Parquet's statistics skip the rest. This needs no shuffle.
+    A folder per run would mean millions of tiny files. Runs are hashed into a folder per thousand
+    instead, and sorted inside each file so that Parquet's statistics skip the others.
     """
-    placed = rows.withColumn("run_bucket", _run_bucket(F.col("run_id")))
-    ordered = placed.sortWithinPartitions("run_bucket", "run_id")
-    return write_table(ordered, path, ["run_bucket"]).drop("run_bucket")
+    buckets = max(1, -(-runs // RUNS_PER_BUCKET))
+    placed = rows.withColumn("run_bucket", _run_bucket(F.col("run_id"), buckets))
+    gathered = placed.hint("rebalance", "run_bucket") if buckets > 1 else placed
+    written = write_table(
+        gathered.sortWithinPartitions("run_bucket", "run_id"), path, ["run_bucket"]
+    )
+    Location(rows.sparkSession, f"{path}/{_BUCKET_COUNT}-{buckets}").touch()
+    return written.drop("run_bucket")
 
 
 def read_run(spark: SparkSession, path: str, run_id: int) -> DataFrame:
     """One run's rows of a table made by :func:`write_by_run`."""
+    [marker] = Location(spark, f"{path}/{_BUCKET_COUNT}-*").matches()
     wanted = F.lit(run_id).cast("long")
-    in_place = (F.col("run_bucket") == _run_bucket(wanted)) & (F.col("run_id") == wanted)
+    bucket = _run_bucket(wanted, int(marker.rpartition("-")[2]))
+    in_place = (F.col("run_bucket") == bucket) & (F.col("run_id") == wanted)
     return spark.read.parquet(path).where(in_place).drop("run_bucket")
 
 
@@ -90,5 +107,5 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
-def _run_bucket(run_id: Column) -> Column:
-    return F.pmod(F.xxhash64(run_id), F.lit(RUN_BUCKETS)).cast("int")
+def _run_bucket(run_id: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(run_id), F.lit(buckets)).cast("int")

@@ -1,16 +1,33 @@
 """The interface for user strategies, their registry, and the strategies that come built in."""
 
-from tickloom.strategies.base import HOLD, LONG, SHORT, Advice, Strategy, StrategyRegistry
-from tickloom.strategies.builtin import Breakout, Checksum, Confirmed, Momentum, default_registry
+from tickloom.strategies.base import (
+    HOLD,
+    LONG,
+    SHORT,
+    UNLIMITED,
+    Advice,
+    Strategy,
+    StrategyRegistry,
+)
+from tickloom.strategies.builtin import (
+    Breakout,
+    Checksum,
+    Confirmed,
+    Crossover,
+    Momentum,
+    default_registry,
+)
 
 __all__ = [
     "HOLD",
     "LONG",
     "SHORT",
+    "UNLIMITED",
     "Advice",
     "Breakout",
     "Checksum",
     "Confirmed",
+    "Crossover",
     "Momentum",
     "Strategy",
     "StrategyRegistry",

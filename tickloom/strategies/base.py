@@ -1,6 +1,7 @@
 """What a user implements to have a strategy scored in backtests, on logs and on streams."""
 
 import json
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -10,8 +11,13 @@ LONG = "long"
 SHORT = "short"
 HOLD = "hold"
 
+UNLIMITED = math.inf
+
 Advice = str | Mapping[str, object] | None
 
+# The advice on many windows: one answer each, or a mapping with one array per key.
+Answers = Sequence[Advice] | np.ndarray | Mapping[str, np.ndarray]
+
 
 class Strategy(ABC):
     """A rule that turns the last few candles into advice for the newest one.
@@ -24,21 +30,31 @@ class Strategy(ABC):
     window_size: int
     """How many candles the rule needs."""
 
-    memory: int | None = None
-    """How many earlier calls can influence an answer; ``None`` if there is no limit.
+    memory: int | float | None = None
+    """How many earlier calls can influence an answer. A replay refuses to guess this.
 
-    A replay can share one strategy's calls among tasks only if this is a number.
+    With a whole number, the calls are shared among tasks. ``UNLIMITED`` accepts that all of them
+    pass through a single task.
     """
 
+    def configure(self, params: Mapping[str, object]) -> "Strategy":
+        """The strategy for a request with these ``params``, which may have its own window size.
+
+        Override this to receive them, and return a new instance. An error of the kinds that a wrong
+        key, type or value raises rejects the request as ``bad_params``.
+        """
+        return self
+
     @abstractmethod
     def advice(self, window: np.ndarray) -> Advice:
         """Advise on the last row of ``window``.
 
         ``window`` has at least ``window_size`` rows of open, high, low, close, volume and trades,
         oldest first. Return a word, or a mapping with the word under ``advice`` and any extras.
+        In a backtest, extras that are numbers become ``ind_`` columns of the joint frame.
         """
 
-    def advise_many(self, windows: np.ndarray) -> Sequence[Advice] | np.ndarray:
+    def advise_many(self, windows: np.ndarray) -> Answers:
         """Advise on a read-only stack of windows. Override this with array code for speed."""
         return [self.advice(window.copy()) for window in windows]
 
@@ -53,11 +69,27 @@ class StrategyRegistry(Mapping[str, Strategy]):
 
     def register(self, name: str, strategy: Strategy) -> "StrategyRegistry":
         """Add a strategy, replacing any earlier one of that name."""
-        if not isinstance(strategy.window_size, int) or strategy.window_size < 1:
+        if not _has_window(strategy):
             raise ValueError(f"strategy {name!r} needs a whole window_size of at least 1")
         self._strategies[name] = strategy
         return self
 
+    @property
+    def configurable(self) -> list[str]:
+        """The names of the strategies that read a request's parameters."""
+        return [name for name in self if type(self[name]).configure is not Strategy.configure]
+
+    def for_request(self, name: str, params: str | None) -> Strategy | None:
+        """The named strategy under a request's JSON parameters; ``None`` if it cannot use them."""
+        if name not in self.configurable:
+            return self[name]
+        try:
+            given = {} if params is None else json.loads(params, parse_constant=int)
+            configured = self[name].configure(given) if isinstance(given, dict) else None
+        except (ArithmeticError, LookupError, RecursionError, TypeError, ValueError):
+            return None
+        return configured if configured and _has_window(configured) else None
+
     @property
     def longest_window(self) -> int:
         return max((strategy.window_size for strategy in self.values()), default=1)
@@ -83,6 +115,18 @@ def split_advice(answer: Advice) -> tuple[str | None, str | None]:
     return word if isinstance(word, str) else None, _ENCODER.encode(extras) if extras else None
 
 
+def one_per_window(answers: Answers) -> Sequence[Advice]:
+    """What ``advise_many`` returned, in the form that ``advice`` gives."""
+    if not isinstance(answers, Mapping):
+        return answers
+    columns = (np.asarray(column).tolist() for column in answers.values())
+    return [dict(zip(answers, row)) for row in zip(*columns, strict=True)]
+
+
+def _has_window(strategy: Strategy) -> bool:
+    return isinstance(strategy.window_size, int) and strategy.window_size >= 1
+
+
 def _plain(value: object) -> object:
     return value.tolist() if isinstance(value, np.generic | np.ndarray) else str(value)
 

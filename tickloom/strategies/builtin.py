@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from collections import deque
+from collections.abc import Mapping
 
 import numpy as np
 
@@ -11,8 +12,10 @@ from tickloom.strategies.base import (
     LONG,
     SHORT,
     Advice,
+    Answers,
     Strategy,
     StrategyRegistry,
+    one_per_window,
     split_advice,
 )
 
@@ -31,10 +34,10 @@ class ArrayStrategy(Strategy):
     memory = 0
 
     def advice(self, window: np.ndarray) -> Advice:
-        return self.advise_many(window[np.newaxis])[0]
+        return one_per_window(self.advise_many(window[np.newaxis]))[0]
 
     @abstractmethod
-    def advise_many(self, windows: np.ndarray) -> np.ndarray | list[Advice]:
+    def advise_many(self, windows: np.ndarray) -> Answers:
         """One answer per window; ``windows`` has the shape (windows, candles, 6)."""
 
 
@@ -73,6 +76,32 @@ class Breakout(ArrayStrategy):
         return np.select([above, below], [LONG, SHORT], HOLD)
 
 
+class Crossover(ArrayStrategy):
+    """Follows the gap between a fast and a slow mean of the close, and reports both.
+
+    A request gives its own settings as ``{"short", "long", "thresholds": {"up", "down"}}``.
+    """
+
+    def __init__(self, short: int = 10, long: int = 21, up: float = 0.0, down: float = 0.0):
+        if {type(short), type(long)} != {int} or min(short, long) < 1:
+            raise ValueError("short and long must be whole numbers of at least 1")
+        if not {type(up), type(down)} <= {int, float}:
+            raise TypeError("the thresholds must be numbers")
+        self.short, self.long, self.up, self.down = short, long, float(up), float(down)
+        self.window_size = max(short, long)
+
+    def configure(self, params: Mapping[str, object]) -> "Crossover":
+        limits = params["thresholds"]
+        return Crossover(params["short"], params["long"], limits["up"], limits["down"])
+
+    def advise_many(self, windows: np.ndarray) -> dict[str, np.ndarray]:
+        fast, slow = (windows[:, -span:, CLOSE].mean(axis=1) for span in (self.short, self.long))
+        # Rounding keeps a gap that equals a threshold from passing it by noise.
+        gap = np.round(fast - slow, 9)
+        words = np.select([gap > self.up, gap < self.down], [LONG, SHORT], HOLD)
+        return {"advice": words, "fast": fast, "slow": slow}
+
+
 class Confirmed(Strategy):
     """Passes on another strategy's advice once it has been given several calls in a row.
 

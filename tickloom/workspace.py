@@ -14,9 +14,9 @@ from tickloom.operators.catalog import flatten_ranges
 from tickloom.operators.charts import chart_points
 from tickloom.operators.requests import request_table, resolve_requests
 from tickloom.plans.backtests import BacktestTables
+from tickloom.sources.market_data import open_candles, open_catalog
 from tickloom.sources.schemas import MARKET
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import read_table
 from tickloom.strategies import default_registry
 
 Market = tuple[str, str, str]
@@ -36,18 +36,19 @@ class Backtest(NamedTuple):
 
 
 class Workspace:
-    """Single requests against a folder with the tables ``datasets`` and ``candles``.
+    """Single requests against a folder with candles and a catalog, delivered or written by jobs.
 
-    A market is ``(exchange, asset, currency)``. Dates are ISO texts or Python dates and times; one
-    that is left out comes from the market's first range. A request that cannot be served raises a
-    ``ValueError``. Register your own strategies in ``strategies``.
+    A market is ``(exchange, asset, currency)``. Dates are Python dates and times, ISO texts or
+    texts in ``date_pattern``; one that is left out comes from the market's first range. A request
+    that cannot be served raises a ``ValueError``. Register your own strategies in ``strategies``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, date_pattern: str | None = None):
         self.strategies = default_registry()
         self._spark = spark
-        self._datasets = read_table(spark, data_dir, "datasets")
-        self._candles = read_table(spark, data_dir, "candles")
+        self._datasets = open_catalog(spark, data_dir)
+        self._candles = open_candles(spark, data_dir)
+        self._date_pattern = date_pattern
 
     def ranges(self) -> DataFrame:
         """The data on offer: one row per market and date range of the catalog."""
@@ -58,7 +59,8 @@ class Workspace:
     ) -> DataFrame:
         """A market's candles of so many minutes, in time order."""
         request = self._request(market, candle_size, date_start=date_start, date_end=date_end)
-        resolved = resolve_requests(request, self._datasets.where(in_market(*market)))
+        entries = self._datasets.where(in_market(*market))
+        resolved = resolve_requests(request, entries, self._date_pattern)
         bars = requested_bars(self._stored_for(market, resolved), resolved)
         return bars.drop("run_id").orderBy("start")
 
@@ -72,7 +74,8 @@ class Workspace:
     ) -> Backtest:
         """Backtest a strategy. ``settings`` are further columns of ``runs``, such as the dates."""
         request = self._request(market, candle_size, strategy=strategy, params=params, **settings)
-        checked = check_requests(request, self._datasets.where(in_market(*market)), self.strategies)
+        entries = self._datasets.where(in_market(*market))
+        checked = check_requests(request, entries, self.strategies, self._date_pattern)
         candles = self._stored_for(market, checked)
         tables = BacktestTables(self._spark, scratch_folder(self._spark))
         tables.complete(checked, candles, lambda bars: all_advice(bars, self.strategies))
