@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 import tests
 from tests.helpers import Tables
 from tickloom.operators.series import MAX_ROWS_SETTING
+from tickloom.session import session_builder
 
 # Strategies defined in tests have to reach the Python workers from any working directory.
 cloudpickle.register_pickle_by_value(tests)
@@ -19,7 +20,8 @@ cloudpickle.register_pickle_by_value(tests)
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """The time zone has daylight saving on purpose: no result may depend on it."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")

@@ -6,9 +6,10 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tickloom import plans
+from tickloom.session import session_builder
 from tickloom.sources.tables import write_table
 
 
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--out", help="keep the job's tables and its result in this folder")
     options = parser.parse_args(arguments)
 
-    spark = SparkSession.builder.appName(f"tickloom {options.job}").getOrCreate()
+    spark = session_builder().appName(f"tickloom {options.job}").getOrCreate()
     job = jobs[options.job]
     writes_tables = "out_dir" in inspect.signature(job).parameters
     result = job(spark, options.data_dir, **({"out_dir": options.out} if writes_tables else {}))

@@ -200,8 +200,9 @@ def _wanted_minutes(candles: DataFrame, spans: DataFrame) -> DataFrame:
     """
     extremes = F.min("first").alias("first"), F.max("end").alias("end")
     lanes = F.ceil(F.count("*") / _TILE_REQUESTS).alias("lanes")
-    sizes = materialize(spans.where("first < end").groupBy(_SIZED_MARKET).agg(*extremes, lanes))
-    first, end = (from_epoch(F.lit(bound).cast("long")) for bound in sizes.agg(*extremes).first())
+    spans = spans.where("first < end")
+    sizes = spans.groupBy(_SIZED_MARKET).agg(*extremes, lanes)
+    first, end = (from_epoch(F.lit(bound).cast("long")) for bound in spans.agg(*extremes).first())
     start = F.col("start")
     in_period = candles.where(first.isNull() | (start >= first)).where(end.isNull() | (start < end))
 

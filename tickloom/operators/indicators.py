@@ -1,13 +1,12 @@
 """Trailing-window indicators, and advice from readings that were archived earlier."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.partitions import lookup
-from tickloom.functions.times import DAY, MINUTE, epoch_seconds
+from tickloom.functions.times import DAY, MINUTE, epoch_micros
 from tickloom.operators import folds
 from tickloom.operators.advice import advice_where
 from tickloom.operators.macd import MacdSettings
@@ -28,7 +27,8 @@ def rolling_statistics(candles: DataFrame, series: Series, size: int = 20) -> Da
     def trailing(window: WindowSpec) -> dict[str, Column]:
         def last_day(value: Column) -> Column:
             through_now = F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
-            expired = F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, -DAY))
+            until_a_day_ago = window.rangeBetween(Window.unboundedPreceding, -DAY * 1_000_000)
+            expired = F.sum(value).over(until_a_day_ago)
             return through_now - F.coalesce(expired, F.lit(0))
 
         recent = window.rowsBetween(1 - size, 0)
@@ -42,9 +42,9 @@ def rolling_statistics(candles: DataFrame, series: Series, size: int = 20) -> Da
         }
 
     timed = candles.select(*series.keys, "start", "high", "low", "close", "volume").withColumns(
-        {"second": epoch_seconds("start"), "coarse": coarse, "rest": F.col("volume") - coarse}
+        {"micros": epoch_micros("start"), "coarse": coarse, "rest": F.col("volume") - coarse}
     )
-    series = replace(series, order=("second",), timed=False)
+    series = series.in_micros("micros")
     is_full = F.col("row_no") >= size
     windowed = ("mean_close", "sd_close", "channel_high", "channel_low")
     return series.sliding(timed, trailing, before=max(size, DAY // MINUTE) - 1).select(

@@ -56,6 +56,7 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     timed: tuple[bool, ...]
+    widest: int
     long: Column | None = None
     finer: tuple[DataFrame, ...] = ()
     finer_ties: tuple[DataFrame, ...] = ()
@@ -72,7 +73,9 @@ class Series:
         max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
         kinds = (rows.schema[name].dataType for name in order[:2])
         cuttable = [kind for kind in kinds if isinstance(kind, TimestampNTZType | IntegralType)]
-        series = cls(tuple(keys), order, tuple(kind == TimestampNTZType() for kind in cuttable))
+        timed = tuple(kind == TimestampNTZType() for kind in cuttable)
+        widest = WIDEST_TIME_BLOCK if timed[0] else WIDEST_NUMBER_BLOCK
+        series = cls(tuple(keys), order, timed, widest)
 
         sizes = rows.groupBy(*keys).count().withColumn("_hash", F.xxhash64(*keys))
         long = sizes.where(F.col("count") > max_rows).orderBy(F.desc("count"))
@@ -96,6 +99,10 @@ class Series:
         ties = self.finer_ties if order[1:2] == self.order[1:2] else ()
         return replace(self, order=order, finer_ties=ties)
 
+    def in_micros(self, column: str) -> "Series":
+        """The same series and blocks, ordered by a column with the time in epoch microseconds."""
+        return replace(self.ordered_by(column), timed=(False,))
+
     def reversed(self) -> "Series":
         """The same series from last row to first."""
         return replace(self, descending=not self.descending)
@@ -111,8 +118,7 @@ class Series:
             return rows
         if self.long is None:
             return rows.withColumn(self.block, F.lit(0).cast("long"))
-        widest = WIDEST_TIME_BLOCK if self.timed[0] else WIDEST_NUMBER_BLOCK
-        begins = F.when(self.long, self._floor(0, F.lit(widest))).otherwise(0)
+        begins = F.when(self.long, self._floor(0, F.lit(self.widest))).otherwise(0)
         rows = rows.withColumn(self.block, begins)
         for widths in self.finer:
             rows = self._cut_further(rows, widths, self._floor(0, F.col("_width")))

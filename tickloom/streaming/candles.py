@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.partitions import lookup
 from tickloom.operators import folds, macd
 from tickloom.operators.advice import advise, trailing_windows
-from tickloom.operators.candles import is_usable, of_markets
+from tickloom.operators.candles import is_usable
 from tickloom.operators.ranking import last_rows
 from tickloom.operators.requests import DEFAULTS
 from tickloom.operators.series import Series
@@ -98,7 +98,7 @@ def start_advice(
     """Append to ``advice`` what each strategy that ``runs`` names for a market says per candle."""
     advice, buffers = job.table("advice", ADVICE), job.state("buffers", BUFFERS, MARKET)
     requested = runs.select(*MARKET, "strategy").distinct()
-    named = materialize(requested.where(F.col("strategy").isin(list(registry))))
+    named = job.fixed("strategies", requested.where(F.col("strategy").isin(list(registry))))
     memory = registry.longest_window
 
     def step(arrivals: Arrivals) -> None:
@@ -120,7 +120,7 @@ def start_advice(
             lambda: buffers.write(last_rows(history, MARKET, "start", memory), number),
         )
 
-    _on_arrivals(job, of_markets(candles, named), "advice", step)
+    _on_arrivals(job, lookup(candles, named, MARKET, "left_semi"), "advice", step)
     return advice.read
 
 

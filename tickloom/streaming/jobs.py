@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.sources.batches import BatchTable, StateTable
-from tickloom.sources.scratch import scratch_scope
+from tickloom.sources.scratch import materialize, scratch_scope
 
 # Gives a job's result as it stands when called.
 Reader = Callable[[], DataFrame]
@@ -42,6 +42,7 @@ class StreamJob:
         self._partitions = partitions or spark.sparkContext.defaultParallelism
         self._queries: list[StreamingQuery] = []
         self._states: dict[str, StateTable] = {}
+        self._fixed: dict[str, DataFrame] = {}
 
     def append(self, stream: DataFrame, name: str) -> Reader:
         """Append a stream to the table ``name`` exactly once. Returns a reader of that table."""
@@ -71,6 +72,12 @@ class StreamJob:
         table = StateTable(self.spark, f"{self.folder}/{name}", schema, keys)
         return self._states.setdefault(name, table)
 
+    def fixed(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows that every batch needs, computed once however often this job is started."""
+        if name not in self._fixed:
+            self._fixed[name] = materialize(rows)
+        return self._fixed[name]
+
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise."""
         try:

@@ -16,7 +16,7 @@ from tickloom.operators.requests import request_table, resolve_requests
 from tickloom.plans.backtests import BacktestTables
 from tickloom.sources.market_data import open_candles, open_catalog
 from tickloom.sources.schemas import MARKET
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.strategies import default_registry
 
 Market = tuple[str, str, str]
@@ -60,7 +60,7 @@ class Workspace:
         """A market's candles of so many minutes, in time order."""
         request = self._request(market, candle_size, date_start=date_start, date_end=date_end)
         entries = self._datasets.where(in_market(*market))
-        resolved = resolve_requests(request, entries, self._date_pattern)
+        resolved = materialize(resolve_requests(request, entries, self._date_pattern))
         bars = requested_bars(self._stored_for(market, resolved), resolved)
         return bars.drop("run_id").orderBy("start")
 
