@@ -6,6 +6,7 @@ only its beginning would count.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ BLOCK_BYTES = 1_024
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 FOLDS = 4
+# A few bytes say little, so every text is padded with this many bytes of typical margin.
+PRIOR_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -47,11 +50,13 @@ class CompressionClassifier:
     """Dictionaries, and the logistic curve that turns their margin into a probability."""
 
     dictionaries: Dictionaries
+    typical_margin: float
     slope: float
     intercept: float
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        return _logistic(self.slope * self.dictionaries.margins(texts) + self.intercept)
+        margins = _steadied(self.dictionaries.margins(texts), texts, self.typical_margin)
+        return _logistic(self.slope * margins + self.intercept)
 
 
 @scratch_scope()
@@ -73,24 +78,25 @@ def fit_classifier(
     bad, good = _sample(docs, known, sample_rows, sample_bytes)
     if min(len(bad), len(good)) < 2:
         odds = (totals.get(1, 0) + 1) / (totals.get(0, 0) + 1)
-        return CompressionClassifier(Dictionaries(b"", b""), 0.0, float(np.log(odds)))
+        return CompressionClassifier(Dictionaries(b"", b""), 0.0, 0.0, float(np.log(odds)))
 
-    margins = [[], []]
+    margins = [np.zeros(len(bad)), np.zeros(len(good))]
     for fold in range(FOLDS):
         seen = ([t for n, t in enumerate(texts) if n % FOLDS != fold] for texts in (bad, good))
         dictionaries = Dictionaries(*map(_dictionary, seen))
         for label, texts in enumerate((bad, good)):
-            margins[label].extend(dictionaries.margins(texts[fold::FOLDS]))
-    slope, intercept = _fit_curve(*margins)
+            margins[label][fold::FOLDS] = dictionaries.margins(texts[fold::FOLDS])
+    typical = float(np.median(np.concatenate(margins)))
+    slope, intercept = _fit_curve(*map(_steadied, margins, (bad, good), repeat(typical)))
     sampling_bias = np.log(len(good) / totals[1] * totals[0] / len(bad))
     final = Dictionaries(_dictionary(bad), _dictionary(good))
-    return CompressionClassifier(final, slope, float(intercept - sampling_bias))
+    return CompressionClassifier(final, typical, slope, float(intercept - sampling_bias))
 
 
 def score_documents(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
     """``doc_id`` and ``score``, the probability of being good, from each row's text alone.
 
-    A null or empty text has margin zero and gets the curve's value there. Every block of a long
+    A null or empty text gets the score of the sample's median margin. Every block of a long
     text counts. Repeated rows and null ids are returned like any others. Other columns are ignored,
     and no rows give no rows.
     """
@@ -135,6 +141,11 @@ def _dictionary(texts: Sequence[bytes]) -> bytes:
     return trained.as_bytes()
 
 
+def _steadied(margins: np.ndarray, texts: Sequence[bytes], typical: float) -> np.ndarray:
+    sizes = np.array([len(text) for text in texts])
+    return (margins * sizes + typical * PRIOR_BYTES) / (sizes + PRIOR_BYTES)
+
+
 def _fit_curve(bad: Sequence[float], good: Sequence[float]) -> tuple[float, float]:
     """Platt scaling by Newton's method. Softened targets keep the slope finite."""
     features = np.column_stack([[*bad, *good], np.ones(len(bad) + len(good))])
