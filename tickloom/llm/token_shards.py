@@ -126,10 +126,11 @@ def write_token_shards(
     manifest = Manifest(int(totals.sum()), sequence_length, shard_sequences, dtype, end_id, key)
 
     per_wave = max(1, -(-manifest.n_shards // waves))
+    writers = min(per_wave, int(spark.conf.get("spark.sql.shuffle.partitions")))
     for first in range(0, max(1, manifest.n_shards), per_wave):
         slots = range(first * shard_sequences, (first + per_wave) * shard_sequences)
         pieces = _pieces(stream, np.cumsum(totals) - totals, manifest, slots)
-        by_shard = pieces.repartitionByRange(per_wave, F.floor(F.col("slot") / shard_sequences))
+        by_shard = pieces.repartitionByRange(writers, F.floor(F.col("slot") / shard_sequences))
         index = by_shard.sortWithinPartitions("slot", "start").mapInArrow(
             lambda batches: _write_shards(batches, uri, manifest), from_arrow_schema(_INDEX)
         )

@@ -179,9 +179,8 @@ def _check_model(spec: dict) -> None:
         raise ValueError("only plain byte-level BPE models are supported")
     for token in spec["added_tokens"]:
         is_loose = token["lstrip"] or token["rstrip"] or token["single_word"]
-        if is_loose or token["content"].lstrip()[:1].isalpha() or (
-            token["normalized"] and spec["normalizer"]
-        ):
+        is_normalized = token["normalized"] and spec["normalizer"]
+        if is_loose or is_normalized or token["content"].lstrip()[:1].isalpha():
             raise ValueError(f"added token {token['content']!r} is not a literal marker")
 
 
