@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType
 
+from tickloom.functions.columns import named_column
 from tickloom.functions.partitions import lookup
 from tickloom.functions.times import epoch_micros
 from tickloom.operators.folds import Fold
@@ -148,7 +149,7 @@ class Series:
             return self.unblocked_like(rows, result)
         carried = {f"_carried_{name}": fold for name, fold in folds.items()}
         result = blocked.join(self._carry_in(blocked, carried), self._partition(), "left")
-        result = result.withColumns(
+        result = result.select(*map(named_column, blocked.columns), *carried).withColumns(
             {name: f.running(window, F.col(f"_carried_{name}")) for name, f in folds.items()}
         )
         return self.unblocked_like(rows, result.drop(*carried))
