@@ -41,7 +41,7 @@ def remove_repeated_passages(
         raise ValueError("min_bytes must be positive and at most a mebibyte")
     texts = docs.select(row_key(), or_empty().cast("binary").alias("content"))
     suspects = _suspect_starts(texts, min_bytes)
-    pieces = staged(_pieces(texts.join(suspects, "row_key"), min_bytes, piece_starts))
+    pieces = staged(_pieces(_with_spans(texts, suspects), min_bytes, piece_starts))
     repeats = repeated_starts(pieces, min_bytes, cell_positions)
 
     covered = repeats.join(pieces.select("piece", "row_key", "base"), "piece").select(
@@ -49,10 +49,9 @@ def remove_repeated_passages(
         (F.col("base") + F.col("start")).alias("start"),
         (F.col("base") + F.col("stop") + min_bytes - 1).alias("stop"),
     )
-    removals = staged(_spans_per_text(covered.distinct()))
+    removals = staged(_spans_per_text(covered))
     release(suspects, pieces)
-    marked = texts.join(removals, "row_key", "left")
-    return marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS))).select(
+    return _with_spans(texts, removals).select(
         "row_key.doc_id",
         F.octet_length("content").cast("long").alias("n_bytes"),
         "spans",
@@ -81,7 +80,13 @@ def _suspect_starts(texts: DataFrame, length: int) -> DataFrame:
 
 def _spans_per_text(ranges: DataFrame) -> DataFrame:
     spans = F.sort_array(F.collect_list(F.struct("start", "stop")))
-    return merge_ranges(ranges, "row_key").groupBy("row_key").agg(spans.alias("spans"))
+    return merge_ranges(ranges.distinct(), "row_key").groupBy("row_key").agg(spans.alias("spans"))
+
+
+def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each text with its spans, if any. They grow with the corpus, and are never broadcast."""
+    marked = texts.join(spans.hint("merge"), "row_key", "left")
+    return marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 
 def _pieces(suspects: DataFrame, length: int, piece_starts: int) -> DataFrame:

@@ -1,20 +1,22 @@
 """Ranking the suffixes of many texts by prefix doubling, as far as needed to tell which repeat.
 
 Two positions have the same rank at length ``h`` exactly if their next ``h`` bytes are equal. The
-ranks of a position and of the one ``step`` further form a pair; sorting the pairs and reranking them
-gives the ranks at ``h + step``. A position whose rank is unique stays unique, and is dropped.
+ranks of a position and of the one ``step`` further form a pair; sorting the pairs and reranking
+them gives the ranks at ``h + step``. A position whose rank is unique stays unique, and is dropped.
 
 A row per position would be dozens of times the text. But along a repeated passage the ranks rise by
-one from byte to byte, so they are kept as *runs*: in text ``piece``, each position ``p`` from
-``start`` to before ``stop`` has the rank (``family``, ``p + shift``).
+one from byte to byte, so they are kept as *runs*: the ranks (``family``, r) for r from ``low`` to
+before ``high`` stand in the text ``piece`` at the positions r - s, for each s in ``shifts``. Text
+that repeats a short phrase thus makes one row, not one per repetition.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.partitions import lookup, spread
@@ -25,24 +27,35 @@ from tickloom.sources.scratch import release
 
 FIRST_LENGTH = 50
 _CELL_HEADROOM = 8
-_RUNS = "piece long, start long, stop long, family long, shift long"
+_PIECE_STRIDE = 1 << 32
+_RUNS = "piece long, family long, low long, high long, shifts array<long>"
+_PAIRS = "piece long, first long, second long, gap long, low long, high long, shifts array<long>"
 
 
 def repeated_starts(pieces: DataFrame, length: int, cell_positions: int = 500_000) -> DataFrame:
     """The runs of positions in each ``piece``'s ``content`` whose next ``length`` bytes repeat.
 
-    No task holds more than ``cell_positions`` positions in memory at once.
+    A task holds about ``cell_positions`` positions in memory at once.
     """
+    n_bytes = pieces.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    n_groups = n_bytes // cell_positions + 1
+
+    def by_piece(runs: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        grouped = spread(runs.withColumn("group", F.pmod(F.xxhash64("piece"), n_groups)), "group")
+        return grouped.groupBy("group").applyInArrow(lambda table: kernel(table), schema)
+
     reached = min(-(-length // 8), FIRST_LENGTH)
-    runs = _first_ranks(pieces, reached, cell_positions)
+    source = staged(_stretches(pieces, reached, _CELL_HEADROOM * n_groups))
+    runs = _first_ranks(source, reached, cell_positions)
     while reached < length:
         step = min(reached, length - reached)
-        pairs = staged(_rank_pairs(runs, step).withColumn("run", F.monotonically_increasing_id()))
-        release(runs)
-        runs = staged(_rerank(pairs))
-        release(pairs)
-        reached += step
-    return runs.select("piece", "start", "stop")
+        pairs = by_piece(runs, partial(_rank_pairs, step=step), _PAIRS)
+        earlier, source = source, staged(pairs.withColumn("run", F.monotonically_increasing_id()))
+        release(earlier)
+        runs, reached = _rerank(source), reached + step
+    starts = staged(by_piece(runs, _ranked_positions, "piece long, start long, stop long"))
+    release(source)
+    return starts
 
 
 def merge_ranges(rows: DataFrame, key: str, *alike: str) -> DataFrame:
@@ -60,30 +73,50 @@ def merge_ranges(rows: DataFrame, key: str, *alike: str) -> DataFrame:
     return united.agg(F.max("stop").alias("stop"))
 
 
-def _rank_pairs(runs: DataFrame, step: int) -> DataFrame:
-    """Lay each piece's runs over the same runs moved back by ``step``; each overlap is a run."""
+def _rank_pairs(runs: pa.Table, step: int) -> pa.Table:
+    """Lay some pieces' runs over the same runs moved back by ``step``; each overlap is a run."""
+    pieces, start, stop, family, shift = _in_text_order(runs)
+    start, stop, family, shift = _joined(start, stop, family, shift)
+    begins = np.union1d(start, start - step)
+    own, ahead = (np.searchsorted(start, begins + by, "right") - 1 for by in (0, step))
+    ends = np.minimum(stop[own], stop[ahead] - step)
+    low = begins % _PIECE_STRIDE + shift[own]
+    pairs = {
+        "piece": pieces[start[own] // _PIECE_STRIDE],
+        "first": family[own],
+        "second": family[ahead],
+        "gap": shift[ahead] - shift[own],
+        "low": low,
+        "high": low + ends - begins,
+    }
+    overlaps = pa.table(pairs | {"shift": shift[own]}).filter((own >= 0) & (begins < ends))
+    alike = overlaps.group_by(list(pairs), use_threads=False).aggregate([("shift", "list")])
+    return alike.rename_columns({"shift_list": "shifts"})
 
-    def moved(by: int) -> Column:
-        start, stop, shift = F.col("start") - by, F.col("stop") - by, F.col("shift") + by
-        rest = F.struct(stop.alias("stop"), "family", shift.alias("shift"))
-        return F.struct(start.alias("start"), F.lit(by > 0).alias("is_ahead"), rest.alias("rest"))
 
-    both = runs.repartition("piece").select("piece", F.inline(F.array(moved(0), moved(step))))
-    so_far = Window.partitionBy("piece").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    latest = {
-        "own": F.last(F.when(~F.col("is_ahead"), F.col("rest")), True).over(so_far),
-        "ahead": F.last(F.when(F.col("is_ahead"), F.col("rest")), True).over(so_far),
-    }
-    overlaps = both.withColumns(latest).where("start < own.stop AND start < ahead.stop")
-    return overlaps.select(
-        "piece",
-        "start",
-        F.least("own.stop", "ahead.stop").alias("stop"),
-        "own.shift",
-        F.col("own.family").alias("first"),
-        F.col("ahead.family").alias("second"),
-        (F.col("ahead.shift") - F.col("own.shift")).alias("gap"),
-    )
+def _ranked_positions(runs: pa.Table) -> pa.Table:
+    pieces, start, stop, *_ = _in_text_order(runs)
+    start, stop = _joined(start, stop)
+    piece = pieces[start // _PIECE_STRIDE]
+    return pa.table({"piece": piece, "start": start % _PIECE_STRIDE, "stop": stop % _PIECE_STRIDE})
+
+
+def _in_text_order(runs: pa.Table) -> tuple[np.ndarray, ...]:
+    """The pieces, and every run's start, stop, family and shift with the pieces laid far apart."""
+    shifts = runs["shifts"].combine_chunks()
+    row, shift = shifts.value_parent_indices().to_numpy(), shifts.flatten().to_numpy()
+    pieces, place = np.unique(runs["piece"].to_numpy(), return_inverse=True)
+    low, high, family = (runs[name].to_numpy()[row] for name in ("low", "high", "family"))
+    origin = place[row] * _PIECE_STRIDE - shift
+    order = np.argsort(origin + low)
+    return pieces, *(column[order] for column in (origin + low, origin + high, family, shift))
+
+
+def _joined(start: np.ndarray, stop: np.ndarray, *traits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Make one range of neighbours that touch and agree in all ``traits``."""
+    opens = np.ones(len(start), bool)
+    opens[1:] = np.any([start[1:] - stop[:-1], *map(np.diff, traits)], axis=0)
+    return start[opens], stop[np.roll(opens, -1)], *(trait[opens] for trait in traits)
 
 
 def _rerank(pairs: DataFrame) -> DataFrame:
@@ -94,10 +127,9 @@ def _rerank(pairs: DataFrame) -> DataFrame:
     at most one row per byte of a piece.
     """
     kin = ["first", "second", "gap"]
-    low, high = F.col("start") + F.col("shift"), F.col("stop") + F.col("shift")
-    ends = pairs.select(*kin, "run", F.posexplode(F.array(low, high)).alias("side", "offset"))
+    ends = pairs.select("*", F.posexplode(F.array("low", "high")).alias("side", "offset"))
     changes = ends.groupBy(*kin, "offset").agg(
-        F.sum(1 - 2 * F.col("side")).alias("change"), F.min("run").alias("run")
+        F.sum((1 - 2 * F.col("side")) * F.size("shifts")).alias("change"), F.min("run").alias("run")
     )
     copies = F.sum("change").over(Window.partitionBy(kin).orderBy("offset"))
     turns = changes.withColumn("turns", (copies > 1) != (copies - F.col("change") > 1))
@@ -105,37 +137,26 @@ def _rerank(pairs: DataFrame) -> DataFrame:
         F.min("run").alias("family"),
         F.sort_array(F.collect_list(F.when(F.col("turns"), F.col("offset")))).alias("bounds"),
     )
-
-    def shared_part(place: Column) -> Column:
-        start, stop = (F.col("bounds")[place + side] - F.col("shift") for side in (0, 1))
-        return F.struct(F.greatest("start", start).alias("start"), F.least("stop", stop).alias("stop"))
-
-    parts = F.transform(F.sequence(F.lit(0), F.size("bounds") - 2, F.lit(2)), shared_part)
     named = lookup(pairs, families.where(F.size("bounds") > 0), kin)
-    return named.select("piece", F.inline(F.filter(parts, lambda p: p.start < p.stop)), "family", "shift")
+    parts = named.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("bounds") - 2, F.lit(2))))
+    low, high = (F.col("bounds")[F.col("at") + side] for side in (0, 1))
+    shared = parts.withColumns({"low": F.greatest("low", low), "high": F.least("high", high)})
+    return shared.where("low < high").select("piece", "family", "low", "high", "shifts")
 
 
-def _first_ranks(pieces: DataFrame, length: int, cell_positions: int) -> DataFrame:
+def _first_ranks(stretches: DataFrame, length: int, cell_positions: int) -> DataFrame:
     """Rank each position's first ``length`` bytes by the earliest place where they stand.
 
     Strings are dealt into cells by their minimizer, so equal ones meet. A cell is ranked in one go,
     unless a frequent phrase has filled it beyond ``cell_positions``.
     """
-    n_bytes = pieces.agg(F.sum(F.octet_length("content"))).first()[0] or 0
-    n_cells = _CELL_HEADROOM * n_bytes // cell_positions + 1
-    stretches = staged(_stretches(spread(pieces.select("piece", "content"), "piece"), length, n_cells))
     loads = stretches.groupBy("cell").agg(F.sum("positions").alias("load"))
     crowded = staged(loads.where(F.col("load") > cell_positions).select("cell"))
-
     calm = spread(stretches.join(crowded, "cell", "left_anti"), "cell").groupBy("cell")
     runs = calm.applyInArrow(lambda cell: _rank_cell(cell, length), _RUNS)
-    if not crowded.isEmpty():
-        runs = runs.unionByName(_rank_crowded(stretches.join(crowded, "cell", "left_semi"), length))
-    short_runs = staged(runs)
-    release(stretches, crowded)
-    merged = staged(merge_ranges(short_runs, "piece", "family", "shift"))
-    release(short_runs)
-    return merged
+    if crowded.isEmpty():
+        return runs
+    return runs.unionByName(_rank_crowded(stretches.join(crowded, "cell", "left_semi"), length))
 
 
 def _stretches(pieces: DataFrame, length: int, n_cells: int) -> DataFrame:
@@ -144,22 +165,29 @@ def _stretches(pieces: DataFrame, length: int, n_cells: int) -> DataFrame:
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "content", 1 << 20):
             data, offsets = flat_bytes(batch["content"])
-            row, start, stop, core = minimizer_runs(batch["content"].to_pylist(), length, -(-length // 3))
+            texts = batch["content"].to_pylist()
+            row, start, stop, core = minimizer_runs(texts, length, -(-length // 3))
             sizes = stop - start + length - 1
-            content = byte_strings(data[ranges(offsets[row] + start, sizes)], np.r_[0, sizes.cumsum()])
-            yield pa.record_batch(
-                [core % n_cells, batch["piece"].take(row), start, stop - start, content.cast(pa.binary())],
-                ["cell", "piece", "start", "positions", "content"],
-            )
+            content = data[ranges(offsets[row] + start, sizes)]
+            stretches = {
+                "cell": core % n_cells,
+                "piece": batch["piece"].take(row),
+                "start": start,
+                "positions": stop - start,
+                "content": byte_strings(content, np.r_[0, sizes.cumsum()]).cast(pa.binary()),
+            }
+            yield pa.record_batch(stretches)
 
-    return pieces.mapInArrow(cut_batches, "cell long, piece long, start long, positions long, content binary")
+    schema = "cell long, piece long, start long, positions long, content binary"
+    return spread(pieces.select("piece", "content"), "piece").mapInArrow(cut_batches, schema)
 
 
 def _rank_cell(cell: pa.Table, length: int) -> pa.Table:
     cell = cell.sort_by([("piece", "ascending"), ("start", "ascending")])
     data, offsets = flat_bytes(cell["content"].combine_chunks())
     counts = cell["positions"].to_numpy()
-    piece, place = np.repeat(cell["piece"].to_numpy(), counts), ranges(cell["start"].to_numpy(), counts)
+    piece = np.repeat(cell["piece"].to_numpy(), counts)
+    place = ranges(cell["start"].to_numpy(), counts)
     strings = sliding_window_view(data, length)[ranges(offsets[:-1], counts)]
     column = pa.Array.from_buffers(pa.binary(length), len(strings), [None, pa.py_buffer(strings)])
     codes = column.dictionary_encode().indices.to_numpy()
@@ -167,14 +195,13 @@ def _rank_cell(cell: pa.Table, length: int) -> pa.Table:
     np.minimum.at(earliest, codes, np.arange(len(codes)))
 
     repeats = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    leader = earliest[codes[repeats]]
-    place, shift = place[repeats], place[leader] - place[repeats]
-    piece, family = piece[repeats], piece[leader]
-    traits = np.stack([piece, family, shift, place - np.arange(len(place))])
-    firsts = np.flatnonzero(np.diff(traits, prepend=-1).any(axis=0))
-    stop = place[firsts] + np.diff(firsts, append=len(place))
-    columns = [piece[firsts], place[firsts], stop, family[firsts], shift[firsts]]
-    return pa.table(columns, ["piece", "start", "stop", "family", "shift"])
+    at, leader = place[repeats], earliest[codes[repeats]]
+    start, stop, piece, family, shift = _joined(
+        at, at + 1, piece[repeats], piece[leader], place[leader] - at
+    )
+    shifts = pa.ListArray.from_arrays(np.arange(len(shift) + 1, dtype=np.int32), shift)
+    columns = [piece, family, start + shift, stop + shift, shifts]
+    return pa.table(columns, ["piece", "family", "low", "high", "shifts"])
 
 
 def _rank_crowded(stretches: DataFrame, length: int) -> DataFrame:
@@ -183,10 +210,16 @@ def _rank_crowded(stretches: DataFrame, length: int) -> DataFrame:
         F.min(F.struct("piece", "start")).alias("earliest"), F.count("*").alias("copies")
     )
     at = F.col("at")
-    strings = staged(kinds).withColumn("at", F.explode(F.sequence(F.lit(0), F.col("positions") - 1)))
-    strings = strings.withColumn("string", F.substring("content", (at + 1).cast("int"), F.lit(length)))
+    strings = staged(kinds).withColumn(
+        "at", F.explode(F.sequence(F.lit(0), F.col("positions") - 1))
+    )
+    strings = strings.withColumn(
+        "string", F.substring("content", (at + 1).cast("int"), F.lit(length))
+    )
     place = F.struct("earliest.piece", (F.col("earliest.start") + at).alias("place"))
-    ranks = strings.groupBy("string").agg(F.min(place).alias("rank"), F.sum("copies").alias("total"))
+    ranks = strings.groupBy("string").agg(
+        F.min(place).alias("rank"), F.sum("copies").alias("total")
+    )
     ranked = lookup(strings, ranks.where("total > 1"), ["string"]).select(
         "content",
         at.alias("start"),
@@ -195,11 +228,10 @@ def _rank_crowded(stretches: DataFrame, length: int) -> DataFrame:
         (F.col("rank.place") - at).alias("shift"),
     )
     within = merge_ranges(ranked, "content", "family", "shift")
-    base = F.col("base")
     return lookup(stretches.withColumnRenamed("start", "base"), within, ["content"]).select(
         "piece",
-        (base + F.col("start")).alias("start"),
-        (base + F.col("stop")).alias("stop"),
         "family",
-        (F.col("shift") - base).alias("shift"),
+        (F.col("start") + F.col("shift")).alias("low"),
+        (F.col("stop") + F.col("shift")).alias("high"),
+        F.array(F.col("shift") - F.col("base")).alias("shifts"),
     )
