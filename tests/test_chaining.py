@@ -1,8 +1,8 @@
 """Each job opens what the one before it wrote."""
 
-from tests.helpers import HOME_KEY, assert_rows, at, candle, epoch, run, tick
+from tests.helpers import HOME_KEY, assert_rows, at, candle, epoch, load_rows, run, run_sql, tick
 from tests.raw_answers import response
-from tickloom.plans import backtests, candles, catalog, feed
+from tickloom.plans import backtests, backtests_sql, candles, catalog, catalog_sql, feed, feed_sql
 from tickloom.sources.schemas import CANDLE_VALUES
 from tickloom.workspace import Workspace
 
@@ -42,3 +42,19 @@ def test_feed_candles_beat_fetched_ones_and_a_second_run_changes_nothing(spark,
     assert_rows(ranges, [(at(0), at(3)), (at(500), at(500))])
     pulled = candles.candle_pull(spark, data_dir, store_dir=out_dir, **pattern).where("run_id = 2")
     assert_rows(pulled.select("close"), [(20.0,), (30.0,), (40.0,), (10.0,)])
+
+
+def test_the_chain_gives_what_sql_gives_on_a_store_put_together_by_hand(spark, sample_dir, tables):
+    upserted = candles.candle_store_upsert(spark, sample_dir).drop("response_id").collect()
+    _, from_feed = run_sql(sample_dir, feed_sql.TICK_CANDLES)
+    store = {tuple(row[:4]): tuple(row) for row in [*upserted, *from_feed]}
+    data_dir = tables.fill(candles=store.values(), runs=load_rows(sample_dir, "runs"))
+    earliest = f"""
+        SELECT 0, exchange, asset, currency,
+               [{{'from': epoch(range_from)::BIGINT, 'to': epoch(range_to)::BIGINT}}]
+        FROM ({catalog_sql.CATALOG_REBUILD}) WHERE range_idx = 0"""
+    tables.fill(datasets=run_sql(data_dir, earliest)[1])
+
+    summaries = backtests.feed_to_backtest(spark, sample_dir)
+    reports = summaries.drop("date_from", "date_to", "bars", "feed_candles")
+    assert_rows(reports, run_sql(data_dir, backtests_sql.BACKTEST_REPORT)[1])
