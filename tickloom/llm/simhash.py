@@ -64,8 +64,8 @@ def close_fingerprints(
     if not 0 <= max_distance < BITS or bucket_size < 2 ** (2 * segments - 1):
         raise ValueError("max_distance must be under 64, and bucket_size large enough to split")
     zero = F.lit(0).cast("long")
-    distinct = spread(prints.select("fingerprint").distinct(), "fingerprint")
-    unsearched = distinct.withColumns({"mask": zero, "flipped": zero})
+    distinct = prints.select("fingerprint").distinct()
+    unsearched = staged(distinct.withColumns({"mask": zero, "flipped": zero}))
     masks, links = [0], None
     while masks:
         shared = _shared_variants(unsearched, masks, segments)
@@ -131,17 +131,20 @@ def _shared_variants(rows: DataFrame, masks: list[int], segments: int) -> DataFr
     cuts = [(mask, *variant) for mask in masks for variant in _variants(mask, segments)]
     # The ways to cut 64 bits do not depend on the number of rows, so this table is bounded.
     table = pa.table(dict(zip(("mask", "finer", "wildcard"), map(list, zip(*cuts)))))
-    variants = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "mask").select(
+    cutting = F.broadcast(rows.sparkSession.createDataFrame(table))
+    variants = spread(rows, "fingerprint").join(cutting, "mask").select(
         "fingerprint",
         F.col("finer").alias("mask"),
         F.col("flipped").bitwiseOR(F.col("wildcard")).alias("flipped"),
     )
-    bucket = ["mask", "flipped", "signature"]
-    signed = variants.withColumn("signature", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    # Should two signatures share a hash, their rows merely get compared in vain.
+    signature = F.xxhash64("mask", "flipped", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    signed = variants.withColumn("bucket", signature)
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
-    sizes = signed.groupBy(bucket).agg(F.count("*").alias("members"), varying.alias("varying"))
-    useful = sizes.where("members > 1 AND varying & flipped = flipped").drop("varying")
-    return staged(lookup(signed, staged(useful), bucket).drop("signature"))
+    can_differ = F.bit_and("flipped").bitwiseAND(F.bitwise_not(varying)) == 0
+    sizes = signed.groupBy("bucket").agg(F.when(can_differ, F.count("*")).alias("members"))
+    useful = sizes.where("members > 1")
+    return staged(lookup(signed, staged(useful), ["bucket"]).drop("bucket"))
 
 
 def _verified_pairs(variants: DataFrame, max_distance: int) -> DataFrame:
