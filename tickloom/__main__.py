@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,24 +13,35 @@ from tickloom import plans
 from tickloom.session import session_builder
 from tickloom.sources.tables import write_table
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of :mod:`tickloom.plans` that work on a data folder, by name."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's own public functions that work on a data folder, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }
+
+
+def available_jobs() -> Jobs:
+    """The jobs of :mod:`tickloom.plans`."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == found.name and not name.startswith("_")
-            if is_own and "data_dir" in inspect.signature(function).parameters:
-                jobs[name] = function
+        jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = available_jobs()
+def main(
+    arguments: Sequence[str] | None = None, jobs: Jobs | None = None, package: str = "tickloom"
+) -> None:
+    jobs = jobs or available_jobs()
     summaries = [f"  {name:30}{job.__doc__.splitlines()[0]}" for name, job in jobs.items()]
     parser = argparse.ArgumentParser(
-        prog="python -m tickloom",
+        prog=f"python -m {package}",
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
