@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, tally, with_clashing_columns
 from tickloom.llm import jobs, jobs_sql
+from tickloom.llm.corpus import one_row_each, read_corpus_table, row_key, staged
 from tickloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 
 VERDICT = ("doc_id", "keep_id", "group_size", "kept")
@@ -57,6 +58,13 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     assert tally(left, "doc_id") == Counter((i,) for i in (1, 3, 4, 6, 6, None, -7, 2**63 - 1))
 
 
+def test_applying_verdicts_shuffles_the_texts_once(spark, sample_dir, capsys):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    verdicts = staged(docs.select(row_key(), F.lit(True).alias("kept")))
+    one_row_each(docs, verdicts.hint("merge")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_exact_duplicates(documents(spark, [])).count() == 0
 

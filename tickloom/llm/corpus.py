@@ -36,7 +36,10 @@ def row_key(*columns: str) -> Column:
 
 def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:
     """``row_key`` beside the whole ``row`` as a struct, where none of its names can clash."""
-    return docs.select(row_key(*columns), F.struct("*").alias("row"))
+    keyed = docs.select(row_key(*columns), F.struct("*").alias("row"))
+    # Keys read from a table have nullable fields. Left to a join, this cast would cost a shuffle.
+    as_stored = keyed.schema["row_key"].dataType.toNullable()
+    return keyed.withColumn("row_key", F.col("row_key").cast(as_stored))
 
 
 def one_row_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
