@@ -56,7 +56,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts, and whether it passes the cutoffs certified for its language."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return quality_rules.judge_documents(docs, labels).drop("row_key")
+    return quality_rules.judge_documents(docs, labels)
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.partitions import lookup
-from tickloom.llm.corpus import agreed_labels, keyed_rows, row_key, staged
+from tickloom.llm.corpus import agreed_labels, row_key, staged
 from tickloom.llm.text import WORD, or_empty, words
 
 SYMBOL = r"[#*$%&|<>]"
@@ -49,10 +49,11 @@ class RuleSettings:
 
 
 def measure_documents(docs: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
-    """Each row's counts, ``base_failed``, and ``severity``: the strictest step that it passes."""
+    """Each ``row`` with its counts, ``base_failed`` and ``severity``: the strictest step passed."""
     lines = F.filter(F.split(or_empty(), "\n"), lambda line: line.rlike(WORD))
     parts = docs.select(
-        row_key(settings.stratum),
+        F.struct("*").alias("row"),
+        row_key(),
         F.col(settings.stratum).alias("stratum"),
         F.regexp_count(or_empty(), F.lit(SYMBOL)).alias("symbols"),
         words().alias("words"),
@@ -66,9 +67,8 @@ def measure_documents(docs: DataFrame, settings: RuleSettings = RuleSettings())
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
-    counted = parts.select(
-        "row_key", "stratum", *(count.cast("long").alias(name) for name, count in counts.items())
-    )
+    as_longs = (count.cast("long").alias(name) for name, count in counts.items())
+    counted = parts.select("row", "row_key", "stratum", *as_longs)
     repetitive = 100 * F.col("n_repeat_words") > settings.max_repeat_percent * F.col("n_words")
     return counted.withColumns(
         {
@@ -148,8 +148,8 @@ def judge_documents(
 ) -> DataFrame:
     """Measure every row and keep it if it passes the base rules and its stratum's cutoffs.
 
-    Returns ``doc_id``, the :data:`COUNTS`, ``base_failed``, ``kept``, ``severity``, the stratum's
-    ``step`` and ``row_key``. Texts are read once and never shuffled.
+    Returns ``doc_id``, the :data:`COUNTS`, ``base_failed``, ``kept``, ``severity`` and the
+    stratum's ``step``. Texts are read once and never shuffled.
 
     A null or empty text counts zero throughout and fails the base rules; long ones are measured
     whole. Null is a stratum like any other. Where labels are too few to certify a step, or absent,
@@ -157,27 +157,24 @@ def judge_documents(
     row with a null id is judged but has no label. Repeated rows are each returned. Other columns
     are ignored, and no rows give no rows.
     """
-    measured = staged(measure_documents(docs, settings))
-    cutoffs = staged(calibrate_cutoffs(measured, labels, settings).select("stratum", "step"))
-    within_cutoffs = F.col("step").isNull() | (F.col("severity") <= F.col("step"))
-    return lookup(measured, cutoffs, ["stratum"], "left").select(
-        "row_key.doc_id",
-        *COUNTS,
-        "base_failed",
-        (~F.col("base_failed") & within_cutoffs).alias("kept"),
-        "severity",
-        "step",
-        "row_key",
-    )
+    judged = _with_verdicts(measure_documents(docs, settings).drop("row"), labels, settings)
+    return judged.select("row_key.doc_id", *COUNTS, "base_failed", "kept", "severity", "step")
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
-    """The rows that :func:`judge_documents` keeps, with all their columns."""
-    rejected = judge_documents(docs, labels, settings).where(~F.col("kept")).select("row_key")
-    rows = keyed_rows(docs, settings.stratum)
-    return rows.join(staged(rejected.distinct()), "row_key", "left_anti").select("row.*")
+    """The rows that :func:`judge_documents` keeps, with all their columns and without a shuffle."""
+    judged = _with_verdicts(measure_documents(docs, settings), labels, settings)
+    return judged.where("kept").select("row.*")
+
+
+def _with_verdicts(measured: DataFrame, labels: DataFrame, settings: RuleSettings) -> DataFrame:
+    measured = staged(measured)
+    cutoffs = staged(calibrate_cutoffs(measured, labels, settings).select("stratum", "step"))
+    within_cutoffs = F.col("step").isNull() | (F.col("severity") <= F.col("step"))
+    with_cutoffs = lookup(measured, cutoffs, ["stratum"], "left")
+    return with_cutoffs.withColumn("kept", ~F.col("base_failed") & within_cutoffs)
 
 
 def _sorted_windows(all_words: Column) -> Column:
