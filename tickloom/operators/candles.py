@@ -29,6 +29,7 @@ VERDICTS = ("missing", "bad_price", "bad_shape", "negative", "valid")
 # Bars are handed to requests in tiles of this many bars by this many requests.
 _TILE_BARS, _TILE_REQUESTS = 4_096, 256
 _SIZED_MARKET = [*MARKET, "width"]
+_BAR = [*_SIZED_MARKET, "bucket"]
 
 
 def is_complete() -> Column:
@@ -107,25 +108,31 @@ def hourly_closes(candles: DataFrame) -> DataFrame:
 def requested_bars(candles: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, its market's candles from ``date_from`` to ``date_to`` at its size.
 
-    The bounds select minutes, so the bars at the edges may be partial. Only those two are built
-    from minutes, once for all requests that cut them alike; the bars between them are shared.
+    The bounds select minutes, so the bars at the edges may be partial. One pass over the minutes
+    builds the whole bars and each partial one, once for all requests that cut it alike.
     """
     spans = _spans(requests, MINUTE)
-    minutes = _wanted_minutes(candles, spans)
     first, end, bucket, width = map(F.col, ("first", "end", "bucket", "width"))
-    inner = {"first": first + F.pmod(-first, width), "end": end - F.pmod(end, width)}
-    whole = _hand_out_bars(minutes, spans.withColumns(inner))
-
     cut_bars = (F.nullif(bound - F.pmod(bound, width), bound) for bound in (first, end))
+    cut = F.struct(
+        F.greatest(first, bucket).alias("first"), F.least(end, bucket + width).alias("end")
+    )
     edges = (
         spans.withColumn("bucket", F.explode(F.array_distinct(F.array(*cut_bars))))
-        .where(bucket.isNotNull())
-        .withColumns({"first": F.greatest(first, bucket), "end": F.least(end, bucket + width)})
+        .where(bucket.isNotNull() & (first < end))
+        .select("run_id", *_BAR, cut.alias("cut"))
     )
-    cut = [*_SIZED_MARKET, "bucket", "first", "end"]
-    beside = minutes.join(edges.select(cut).distinct(), [*_SIZED_MARKET, "bucket"])
-    partial = merge_candles(beside.where(_within("second")), cut)
-    return whole.union(_as_run_bars(lookup(edges, partial, cut)))
+    # A null cut stands for the whole bar, which other requests may still want.
+    forms = edges.select(*_BAR, F.explode(F.array("cut", F.lit(None))).alias("cut")).distinct()
+    minutes = lookup(_wanted_minutes(candles, spans), forms, _BAR, "left").where(
+        "cut IS NULL OR (second >= cut.first AND second < cut.end)"
+    )
+    bars = materialize(merge_candles(minutes, [*_BAR, "lanes", "cut"]))
+
+    inner = {"first": first + F.pmod(-first, width), "end": end - F.pmod(end, width)}
+    whole = _hand_out_bars(bars.where("cut IS NULL"), spans.withColumns(inner))
+    partial = lookup(edges, bars.where("cut IS NOT NULL"), [*_BAR, "cut"])
+    return whole.union(_as_run_bars(partial))
 
 
 def whole_bars(candles: DataFrame, requests: DataFrame) -> DataFrame:
@@ -134,7 +141,8 @@ def whole_bars(candles: DataFrame, requests: DataFrame) -> DataFrame:
     Each minute is aggregated once per size, however many requests ask for it.
     """
     spans = _spans(requests, F.col("width"))
-    return _hand_out_bars(_wanted_minutes(candles, spans), spans)
+    bars = merge_candles(_wanted_minutes(candles, spans), [*_BAR, "lanes"])
+    return _hand_out_bars(materialize(bars), spans)
 
 
 def fill_gaps(bars: DataFrame, series: Series, minutes: int, max_gap_minutes: int) -> DataFrame:
@@ -212,12 +220,11 @@ def _wanted_minutes(candles: DataFrame, spans: DataFrame) -> DataFrame:
     return sized.where(_within("second")).withColumn("bucket", bucket).drop("first", "end")
 
 
-def _hand_out_bars(minutes: DataFrame, spans: DataFrame) -> DataFrame:
-    """Resample once per market and width, and give each request the bars that start in its span.
+def _hand_out_bars(bars: DataFrame, spans: DataFrame) -> DataFrame:
+    """Give each request the bars of its market and width that start in its span.
 
     The requests of a crowded market are dealt into lanes, each of which gets a copy of the bars.
     """
-    bars = materialize(merge_candles(minutes, [*_SIZED_MARKET, "lanes", "bucket"]))
     extents = time_extents(bars, [*_SIZED_MARKET, "lanes"], "bucket")
     near = join_by_cells(
         bars.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))),
