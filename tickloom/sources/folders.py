@@ -22,6 +22,11 @@ class Location:
         found = self._files.globStatus(self._path) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def extent(self) -> tuple[int, int]:
+        """How many files lie here or below, and their size in bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
