@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import curriculum, encoding, exact_dedup, jobs, quality_rules, simhash
-from tickloom.llm.corpus import read_corpus_table, staged
+from tickloom.llm.corpus import read_corpus_table, read_documents, staged
 from tickloom.sources.scratch import release
 
 
@@ -58,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Extra columns travel along until the last stage, and an empty table stays empty.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         earlier, docs = docs, staged(stage(spark, docs, sf_dir))
         release(earlier)

@@ -3,14 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.sources.folders import Location
 from tickloom.sources.scratch import materialize, transient_shuffles
 
+# The usual size of a Parquet row group, which a scan cannot split, and the least worth a task.
+ROW_GROUP_BYTES, TASK_BYTES = 128 << 20, 256 << 10
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels`` or ``pages`` from ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of ``documents``, laid out so that a pass over the texts keeps the cores busy.
+
+    A corpus whose files would occupy under half of the cores is first dealt into one file per core.
+    That copy is thus smaller than a row group per core; any other corpus is read in place.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    files, size = Location(spark, f"{data_dir}/documents.parquet").extent()
+    tasks = min(spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+    if 2 * max(files, size // ROW_GROUP_BYTES) >= tasks:
+        return docs
+    return staged(docs.repartition(tasks))
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """End a step in a compact table in shared storage, and free the shuffles that led to it."""
     with transient_shuffles(rows.sparkSession):

@@ -18,7 +18,7 @@ from tickloom.llm import (
     token_shards,
     url_rules,
 )
-from tickloom.llm.corpus import read_corpus_table
+from tickloom.llm.corpus import read_corpus_table, read_documents
 from tickloom.llm.tokenizer import Tokenizer, load_tokenizer
 from tickloom.llm.url_rules import ALLOW, BLOCK, SiteRule
 from tickloom.sources.tables import output_folder
@@ -41,34 +41,34 @@ WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the latest one whose text is the same but for the case of A to Z."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     marked = exact_dedup.exact_duplicates(docs, measures={"text_sha256": _sha256}, **EXACT_MATCH)
     return marked.drop("row_key")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its SimHash and the group that it joins by links of at most two bits."""
-    groups = simhash.near_duplicates(read_corpus_table(spark, data_dir, "documents"), **NEAR_MATCH)
+    groups = simhash.near_duplicates(read_documents(spark, data_dir), **NEAR_MATCH)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.withColumn("fingerprint", digits).drop("row_key")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts, and whether it passes the cutoffs certified for its language."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     return quality_rules.judge_documents(docs, labels)
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix takes, and when, in the order of first use."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     plan = curriculum.plan_curriculum(docs, curriculum.cycle_schedules(docs, SCHEDULES))
     return plan.orderBy(F.get("positions", 0).asc_nulls_last(), "row_key").drop("row_key")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learnt without a quarter of the labels."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
     held_out = fold.eqNullSafe(HELD_OUT_FOLD)
     classifier = compression_classifier.fit_classifier(docs, labels.where(~held_out))
@@ -96,7 +96,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once all passages of 400 bytes that repeat are cut out."""
-    cut = substring_dedup.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    cut = substring_dedup.remove_repeated_passages(read_documents(spark, data_dir))
     return cut.select(
         "doc_id",
         "n_bytes",
@@ -118,7 +118,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     entities = list(personal_data.PATTERNS)
-    return personal_data.sanitize(read_corpus_table(spark, data_dir, "documents")).select(
+    return personal_data.sanitize(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in entities),
         _sha256(listed(of_kinds(*entities))).alias("base_sha256"),
@@ -130,7 +130,7 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     tokenizer = named_tokenizer(WORD_TOKENIZER, tokenizer_dir)
     return encoding.encode_documents(docs, tokenizer, decode=True).select(
         "doc_id",
@@ -144,7 +144,7 @@ def training_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents to ``shards`` as shuffled sequences of 2,048 tokens, and list those."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     tokenizer = named_tokenizer(BYTE_TOKENIZER, tokenizer_dir)
     return token_shards.write_token_shards(
         docs, tokenizer, f"{output_folder(spark, out_dir)}/shards"
