@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, split_words, tally, with_clashing_columns
 from tickloom.llm import jobs
+from tickloom.llm.crowds import CROWD
 from tickloom.llm.curriculum import cycle_schedules, mix_documents, plan_curriculum
 
 
@@ -79,6 +80,16 @@ def test_mix_repeats_whole_rows_in_order_whatever_the_partitioning(spark):
     assert [row.doc_id for row in mixed.collect()] == [doc_id for _, doc_id in due]
 
 
+def test_a_crowd_of_one_row_is_mixed_in_among_the_others(spark):
+    rows = [(None, "again")] * (CROWD + 1) + [(n, "once") for n in range(2 * CROWD)]
+    docs = with_clashing_columns(documents(spark, rows))
+    mixed = mix_documents(docs, schedules(spark, web=[1.0])).select("doc_id", "text").collect()
+    assert Counter(map(tuple, mixed)) == Counter(rows)
+    for start in range(0, 3 * CROWD, CROWD):
+        repeats = sum(row.text == "again" for row in mixed[start : start + CROWD])
+        assert repeats == pytest.approx(CROWD / 3, rel=0.1)
+
+
 def test_no_rows_give_no_rows(spark):
     docs = documents(spark, [])
     assert not tally(mix_documents(docs, cycle_schedules(docs, jobs.SCHEDULES)))

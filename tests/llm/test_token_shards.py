@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_encoding import library_ids
 from tickloom.llm import jobs
+from tickloom.llm.crowds import CROWD
 from tickloom.llm.token_shards import permute, read_sequences, write_token_shards
 
 END = 50_256
@@ -58,6 +59,14 @@ def test_files_do_not_depend_on_partitioning_or_waves(spark, tmp_path):
     assert np.array_equal(*(list(read_sequences(str(tmp_path / name))) for name in "ab"))
 
 
+def test_a_crowd_of_one_row_is_dealt_over_the_whole_stream(spark, tmp_path):
+    rows = [(-1, "again")] * (CROWD + 1) + [(n, "once") for n in range(2 * CROWD - 1)]
+    index = write(documents(spark, rows), tmp_path).collect()
+    written = Counter(doc_id for row in index for doc_id in row.doc_ids)
+    assert written == Counter(doc_id for doc_id, _ in rows)
+    assert all(0.25 < row.doc_ids.count(-1) / len(row.doc_ids) < 0.42 for row in index)
+
+
 def test_no_rows_give_no_shards_and_a_used_folder_is_refused(spark, tmp_path):
     assert write(documents(spark, []), tmp_path).count() == 0
     assert list(read_sequences(str(tmp_path))) == []

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.partitions import lookup
 from tickloom.llm.corpus import keyed_rows, row_key, staged
+from tickloom.llm.crowds import number_crowds
 from tickloom.llm.text import words
 
 
@@ -72,15 +73,16 @@ def plan_curriculum(
     A null or empty text has size 0 and is never taken; long ones are never cut. Null is a source
     like any other, and a null id an id like any other. A source gets target 0 if its schedule is
     missing, empty, or has a null or negative weight; of several schedules the greatest counts.
-    Repeated rows are separate documents. The result does not depend on row order or partitioning.
-    Other columns are ignored, and no rows give no rows.
+    Repeated rows are separate documents, and a crowd of them is dealt over the buckets. The result
+    does not depend on row order or partitioning. Other columns are ignored; no rows give no rows.
     """
-    sized = docs.select(row_key("source"), "source", F.size(words()).cast("long").alias("size"))
-    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "row_key"))
-    rows = staged(drawn.withColumn("bucket", F.pmod("draw", F.lit(buckets))))
+    size = F.size(words()).cast("long").alias("size")
+    sized = staged(docs.select(row_key("source"), "source", size))
+    drawn = number_crowds(sized).withColumn("draw", F.xxhash64(F.lit(seed), "row_key"))
+    rows = drawn.withColumn("bucket", F.pmod("draw", F.lit(buckets)))
 
     totals = rows.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = staged(source_targets(sizes, schedules, budget_share, max_epochs))
     earlier = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
     starts = totals.select("source", "bucket", earlier.alias("bucket_start"))
@@ -110,7 +112,7 @@ def mix_documents(docs: DataFrame, schedules: DataFrame, **settings) -> DataFram
     """The mix of :func:`plan_curriculum`: rows of ``docs``, with repeats, in training order."""
     plan = plan_curriculum(docs, schedules, **settings)
     due = staged(plan.select("row_key", F.explode("positions").alias("position")))
-    rows = keyed_rows(docs, "source").dropDuplicates(["row_key"])
+    rows = number_crowds(keyed_rows(docs, "source")).dropDuplicates(["row_key"])
     return rows.join(due, "row_key").orderBy("position", "row_key").select("row.*")
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.llm.corpus import row_key, staged
+from tickloom.llm.crowds import number_crowds
 from tickloom.llm.ragged import byte_strings, flat_bytes, ranges, small_batches
 from tickloom.llm.text import or_empty
 from tickloom.llm.tokenizer import Tokenizer
@@ -106,8 +107,9 @@ def write_token_shards(
 
     The files depend on the rows and the ``key``, not on row order or partitioning. A null or empty
     text is just an end token, and a long one spans sequences. The stream's last sequence is padded
-    with end tokens, which ``n_tokens`` leaves out. Repeated rows are each written, and a null id is
-    null in ``doc_ids``. Other columns are ignored; no rows give a manifest and no shards.
+    with end tokens, which ``n_tokens`` leaves out. Repeated rows are each written, and a crowd of
+    them is dealt over the stream. A null id is null in ``doc_ids``. Other columns are ignored; no
+    rows give a manifest and no shards.
     """
     if min(sequence_length, shard_sequences, waves) < 1:
         raise ValueError("sequence_length, shard_sequences and waves must be positive")
@@ -171,7 +173,7 @@ def _closed_documents(docs: DataFrame, tokenizer: Tokenizer, end_id: int, dtype:
                 {"row_key": batch["row_key"], "n_tokens": np.diff(offsets), "ids": packed}
             )
 
-    texts = docs.select(row_key(), or_empty().cast("binary").alias("content"))
+    texts = number_crowds(docs.select(row_key(), or_empty().cast("binary").alias("content")))
     key_type = texts.schema["row_key"].dataType.simpleString()
     return texts.mapInArrow(encode_batches, f"row_key {key_type}, n_tokens long, ids binary")
 
