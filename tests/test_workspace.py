@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tests.helpers import HOME_KEY, assert_rows, at, candle, epoch
+from tickloom.sources.scratch import materialize
 from tickloom.strategies import LONG, SHORT, Strategy
 from tickloom.workspace import Workspace
 
@@ -30,12 +31,18 @@ def test_ranges(workspace):
     assert_rows(workspace.ranges(), [(0, *HOME_KEY, 0, at(0), at(days=2))])
 
 
-def test_candles_take_a_missing_date_from_the_catalog(workspace, capsys):
+def test_candles_take_a_missing_date_from_the_catalog(workspace, capsys, monkeypatch):
+    def explain_then_materialize(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr("tickloom.operators.candles.materialize", explain_then_materialize)
     bars = workspace.candles(HOME_KEY, 60, date_start=date(2023, 10, 2))
     assert [(bar.start, bar.close) for bar in bars.collect()] == [(at(1440), 80), (at(2880), 120)]
     bars.explain("formatted")
     pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
-    assert any("(asset,AAA)" in line and "GreaterThanOrEqual(start" in line for line in pushed)
+    [store_scan] = [line for line in pushed if "GreaterThan(close" in line]
+    assert "(asset,AAA)" in store_scan and "GreaterThanOrEqual(start" in store_scan
 
 
 def test_backtest_of_an_own_strategy(workspace):
