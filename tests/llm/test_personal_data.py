@@ -78,5 +78,23 @@ def test_terms_go_by_how_much_they_disclose(spark):
     ]
 
 
+def sanitized_among_others(spark, texts: list[str]) -> list[str]:
+    others = [f"Write to us at noon and note {n}" for n in range(300)]
+    cleaned = sanitize(documents(spark, enumerate(texts + others))).orderBy("doc_id").collect()
+    assert [row.sanitized for row in cleaned[len(texts) :]] == others
+    return [row.sanitized for row in cleaned[: len(texts)]]
+
+
+def test_a_name_goes_however_far_it_stands_from_its_address(spark):
+    far = " and" * 500
+    gaps = [far, far, far, " at", " to", " us"]
+    texts = [f"Quillon {n}{far} q@mail.test" for n in range(4)]
+    texts += [f"Zarnby {n}{gap} z@mail.test" for n, gap in enumerate(gaps)]
+    assert sanitized_among_others(spark, texts) == [
+        *(f" {n}{far} [email]" for n in range(4)),
+        *(f" {n}{gap} [email]" for n, gap in enumerate(gaps)),
+    ]
+
+
 def test_no_rows_give_no_rows(spark):
     assert sanitize(documents(spark, [])).count() == 0

@@ -35,13 +35,12 @@ _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, value: str
 class DisclosureSettings:
     """A term is generalised from disclosure ``generalise_from``, and removed from ``remove_from``.
 
-    It occurs with an entity if at most ``context`` code points lie between them. They must do so in
+    It occurs with an entity if a document holds both, however far apart. They must do so in
     ``min_texts`` different texts, or any rare word would seem to imply its neighbour.
     """
 
     generalise_from: float = 0.9
     remove_from: float = 0.98
-    context: int = 100
     min_texts: int = 3
 
 
@@ -105,51 +104,43 @@ def _disclosing_spans(
     )
     texts = staged(distinct.withColumn("text", blanked))
     mentions = staged(_recurring_mentions(texts, settings.min_texts))
-    relevant = texts.join(mentions, "text_key", "left_semi")
-    located = relevant.select("text_key", F.explode(matches(F.col("text"), TERM)).alias("match"))
-    uses = staged(located.withColumn("term", F.lower("match.value")))
-
     corpus = clean.select("text", F.lit(1).alias("copies")).union(texts.select("text", "copies"))
-    pairs = lookup(_co_occurrences(mentions, uses, settings), _document_counts(corpus), ["term"])
-    information = F.log(n_documents / F.col("with_entity"))
-    mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
-    scored = pairs.select(
-        "entity", "term", F.try_divide(mutual_information, information).alias("share")
+    uses = lookup(texts.select("text_key", _each_term()), _document_counts(corpus), ["term"])
+
+    # At best a pair shares all documents of its rarer half. If that is too few, it needs no count.
+    at_best = F.least("with_entity", "with_term")
+    is_possible = _disclosure(at_best, n_documents) >= settings.generalise_from
+    pairs = staged(uses.join(mentions, "text_key").where(is_possible))
+    keys = ["entity", "with_entity", "term", "with_term"]
+    scored = _count_texts(pairs, keys, "with_both", settings.min_texts).select(
+        "entity", "term", _disclosure(F.col("with_both"), n_documents).alias("share")
     )
-    risky = staged(scored.where(F.col("share") >= settings.generalise_from))
+    risky = scored.where(F.col("share") >= settings.generalise_from)
+    held = lookup(pairs, risky, ["entity", "term"])
+    worst = staged(held.groupBy("text_key", "term").agg(F.max("share").alias("share")))
 
-    held = uses.join(risky, "term").join(mentions, ["text_key", "entity"], "left_semi")
-    worst = held.groupBy("text_key", "match").agg(F.max("share").alias("share"))
+    relevant = texts.join(worst, "text_key", "left_semi")
+    located = relevant.select("text_key", F.explode(matches(F.col("text"), TERM)).alias("match"))
+    found = located.withColumn("term", F.lower("match.value")).join(worst, ["text_key", "term"])
     kind = F.when(F.col("share") >= settings.remove_from, REMOVED).otherwise(GENERALISED)
-    return worst.groupBy("text_key").agg(F.collect_list(_span(F.col("match"), kind)).alias("terms"))
+    return found.groupBy("text_key").agg(F.collect_list(_span(F.col("match"), kind)).alias("terms"))
 
 
 def _recurring_mentions(texts: DataFrame, min_texts: int) -> DataFrame:
-    """Each place of an entity that is in enough texts, with its number of documents."""
+    """Each text's distinct entities that are in enough texts, with their numbers of documents."""
     kind, value = F.col("kind"), F.col("value")
     canonical = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
     mentions = texts.select("text_key", "copies", F.inline("spans")).select(
-        "text_key", "copies", "start", "end", F.concat_ws(":", kind, canonical).alias("entity")
+        "text_key", "copies", F.concat_ws(":", kind, canonical).alias("entity")
     )
     counts = _count_texts(mentions, ["entity"], "with_entity", min_texts)
-    return lookup(mentions, counts, ["entity"])
-
-
-def _co_occurrences(
-    mentions: DataFrame, uses: DataFrame, settings: DisclosureSettings
-) -> DataFrame:
-    """Count the documents in which a term stands near an entity, joining by stretches of text."""
-    width = max(settings.context, 1)
+    return lookup(mentions.distinct(), counts, ["entity"])
 
-    def stretches(start: Column, end: Column) -> Column:
-        return F.explode(F.sequence(F.floor(start / width), F.floor(end / width)))
 
-    first, last = F.col("start") - settings.context, F.col("end") + settings.context
-    around = mentions.withColumn("stretch", stretches(first, last))
-    within = uses.withColumn("stretch", stretches(F.col("match.start"), F.col("match.end")))
-    is_near = (F.col("match.end") >= first) & (F.col("match.start") <= last)
-    near = around.join(within, ["text_key", "stretch"]).where(is_near)
-    return _count_texts(near, ["entity", "with_entity", "term"], "with_both", settings.min_texts)
+def _disclosure(with_both: Column, n_documents: int) -> Column:
+    """The share of an entity's information that a term gives away; null if it has none."""
+    information = F.log(n_documents / F.col("with_entity"))
+    return F.try_divide(F.log(with_both / F.col("with_term")) + information, information)
 
 
 def _count_texts(rows: DataFrame, keys: list[str], name: str, min_texts: int) -> DataFrame:
@@ -161,12 +152,16 @@ def _count_texts(rows: DataFrame, keys: list[str], name: str, min_texts: int) ->
 
 
 def _document_counts(corpus: DataFrame) -> DataFrame:
-    spaced = F.array_join(F.regexp_extract_all("text", F.lit(TERM), 0), " ")
-    terms = F.array_distinct(F.split(F.lower(spaced), " "))
-    per_document = corpus.select(F.explode(terms).alias("term"), "copies")
+    per_document = corpus.select(_each_term(), "copies")
     return per_document.groupBy("term").agg(F.sum("copies").alias("with_term"))
 
 
+def _each_term() -> Column:
+    """A row for each distinct ``term`` of ``text``, in lower case."""
+    spaced = F.array_join(F.regexp_extract_all("text", F.lit(TERM), 0), " ")
+    return F.explode(F.array_distinct(F.split(F.lower(spaced), " "))).alias("term")
+
+
 def _span(match: Column, kind: Column) -> Column:
     return F.struct(
         match.start.alias("start"),
