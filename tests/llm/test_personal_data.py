@@ -67,7 +67,7 @@ def test_terms_go_by_how_much_they_disclose(spark):
     sanitized = {row.doc_id: row.sanitized for row in cleaned}
     assert sanitized[0] == "Write to  of [name] at [email], note a"
     assert sanitized[10] == f"\ufeff\U0001f600 {far} [email] "
-    assert sanitized[12] == "Oddfellow has [email]"
+    assert sanitized[12] == "  [email]"
     assert sanitized[17] == "[phone] twice"
     assert all(sanitized[n] == texts[n] for n in (11, *range(18, len(texts))))
     spans = next(row.spans for row in cleaned if row.doc_id == 0)
@@ -96,5 +96,23 @@ def test_a_name_goes_however_far_it_stands_from_its_address(spark):
     ]
 
 
+def test_an_entity_in_one_or_two_texts_loses_its_name_but_not_its_one_off_words(spark):
+    texts = [
+        "Quillon at q@mail.test or 10.0.0.1",
+        "Quillon to q@mail.test, quickly",
+        *["Oddfellow at o@mail.test and 10.0.0.2"] * 2,
+        "Marmalade at m@mail.test",
+        "Zarnby at y@mail.test",
+        "Zarnby at z@mail.test",
+    ]
+    assert sanitized_among_others(spark, texts) == [
+        " at [email] or [ip]",
+        " to [email], quickly",
+        *[" at [email] and [ip]"] * 2,
+        "Marmalade at [email]",
+        *["Zarnby at [email]"] * 2,
+    ]
+
+
 def test_no_rows_give_no_rows(spark):
     assert sanitize(documents(spark, [])).count() == 0

@@ -8,6 +8,7 @@ unrelated term and 1 for a term that implies the entity. See Sánchez and Batet,
 """
 
 from dataclasses import dataclass
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +36,14 @@ _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, value: str
 class DisclosureSettings:
     """A term is generalised from disclosure ``generalise_from``, and removed from ``remove_from``.
 
-    It occurs with an entity if a document holds both, however far apart. They must do so in
-    ``min_texts`` different texts, or any rare word would seem to imply its neighbour.
+    It occurs with an entity if a document holds both, however far apart. Any one-off word seems to
+    imply its neighbour, so a disclosure must also be significant: the chance that some term of the
+    corpus shares as many documents with the entity by accident is held to ``significance``.
     """
 
     generalise_from: float = 0.9
     remove_from: float = 0.98
-    min_texts: int = 3
+    significance: float = 0.05
 
 
 def entity_spans(text: Column) -> Column:
@@ -72,9 +74,9 @@ def sanitize(docs: DataFrame, settings: DisclosureSettings = DisclosureSettings(
     without an entity is left as it is, and its text is never shuffled.
 
     A null text counts as empty, and long ones are searched whole. Repeated rows are each counted
-    and returned, but are one text for ``min_texts``. An entity in every document carries no
-    information and has no terms. Ids are only passed on, null or not. Other columns are ignored,
-    and no rows give no rows.
+    and returned, so a word found only in the copies of a text can disclose its entities. An entity
+    in every document carries no information and has no terms. Ids are only passed on, null or not.
+    Other columns are ignored, and no rows give no rows.
     """
     text, spans = F.col("text"), F.col("spans")
     marked = docs.select("doc_id", or_empty().alias("text")).withColumn("spans", entity_spans(text))
@@ -103,19 +105,25 @@ def _disclosing_spans(
         F.col("text"), F.col("spans"), lambda _, width: F.repeat(F.lit(" "), width)
     )
     texts = staged(distinct.withColumn("text", blanked))
-    mentions = staged(_recurring_mentions(texts, settings.min_texts))
+    mentions = _mentions(texts)
     corpus = clean.select("text", F.lit(1).alias("copies")).union(texts.select("text", "copies"))
-    uses = lookup(texts.select("text_key", _each_term()), _document_counts(corpus), ["term"])
+    vocabulary = staged(_document_counts(corpus))
+    uses = lookup(texts.select("text_key", _each_term()), vocabulary, ["term"])
+    least_surprise = log(max(vocabulary.count(), 1) / settings.significance)
+
+    def discloses(with_both: Column) -> Column:
+        is_telling = _disclosure(with_both, n_documents) >= settings.generalise_from
+        return is_telling & (_surprise(with_both, n_documents) >= least_surprise)
 
     # At best a pair shares all documents of its rarer half. If that is too few, it needs no count.
     at_best = F.least("with_entity", "with_term")
-    is_possible = _disclosure(at_best, n_documents) >= settings.generalise_from
-    pairs = staged(uses.join(mentions, "text_key").where(is_possible))
-    keys = ["entity", "with_entity", "term", "with_term"]
-    scored = _count_texts(pairs, keys, "with_both", settings.min_texts).select(
+    pairs = staged(lookup(uses, mentions, ["text_key"]).where(discloses(at_best)))
+    counted = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
+        F.sum("copies").alias("with_both")
+    )
+    risky = counted.where(discloses(F.col("with_both"))).select(
         "entity", "term", _disclosure(F.col("with_both"), n_documents).alias("share")
     )
-    risky = scored.where(F.col("share") >= settings.generalise_from)
     held = lookup(pairs, risky, ["entity", "term"])
     worst = staged(held.groupBy("text_key", "term").agg(F.max("share").alias("share")))
 
@@ -126,15 +134,21 @@ def _disclosing_spans(
     return found.groupBy("text_key").agg(F.collect_list(_span(F.col("match"), kind)).alias("terms"))
 
 
-def _recurring_mentions(texts: DataFrame, min_texts: int) -> DataFrame:
-    """Each text's distinct entities that are in enough texts, with their numbers of documents."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each text's distinct entities, with their numbers of documents.
+
+    Entities that stand in the very same texts have the same scores. They share one ``entity``, a
+    128-bit hash of those texts, so a list of addresses is paired with its terms only once.
+    """
     kind, value = F.col("kind"), F.col("value")
     canonical = F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-    mentions = texts.select("text_key", "copies", F.inline("spans")).select(
-        "text_key", "copies", F.concat_ws(":", kind, canonical).alias("entity")
+    found = texts.select("text_key", "copies", F.inline("spans"))
+    named = found.select("text_key", "copies", "kind", canonical.alias("value")).distinct()
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "text_key")) for seed in range(2)]
+    counts = named.groupBy("kind", "value").agg(
+        F.struct(*halves).alias("entity"), F.sum("copies").alias("with_entity")
     )
-    counts = _count_texts(mentions, ["entity"], "with_entity", min_texts)
-    return lookup(mentions.distinct(), counts, ["entity"])
+    return staged(lookup(named, counts, ["kind", "value"]).drop("kind", "value").distinct())
 
 
 def _disclosure(with_both: Column, n_documents: int) -> Column:
@@ -143,12 +157,19 @@ def _disclosure(with_both: Column, n_documents: int) -> Column:
     return F.try_divide(F.log(with_both / F.col("with_term")) + information, information)
 
 
-def _count_texts(rows: DataFrame, keys: list[str], name: str, min_texts: int) -> DataFrame:
-    once_per_text = rows.select(*keys, "text_key", "copies").distinct()
-    counts = once_per_text.groupBy(keys).agg(
-        F.sum("copies").alias(name), F.count("*").alias("texts")
-    )
-    return counts.where(F.col("texts") >= min_texts).drop("texts")
+def _surprise(with_both: Column, n_documents: int) -> Column:
+    """At least minus the log of the chance that an unrelated pair shares so many documents.
+
+    This is the Chernoff bound on the hypergeometric tail, the p-value of Fisher's exact test.
+    """
+    draws = F.least("with_entity", "with_term")
+    by_chance = draws * (F.greatest("with_entity", "with_term") / n_documents)
+
+    def divergence(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0.0)
+
+    total = divergence(with_both, by_chance) + divergence(draws - with_both, draws - by_chance)
+    return F.when(with_both > by_chance, total).otherwise(0.0)
 
 
 def _document_counts(corpus: DataFrame) -> DataFrame:
