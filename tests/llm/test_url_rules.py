@@ -55,6 +55,26 @@ def test_a_mined_combination_blocks_unseen_pages_unless_a_site_rule_allows_them(
     }
 
 
+def plain_rules(marked: list[tuple[list[str], bool]], needed: int) -> dict[tuple, int]:
+    """Try every set, of any length, whose subsets are all frequent and no rules."""
+    tokens = sorted({token for basket, _ in marked for token in basket})
+    holders = {t: {n for n, (basket, _) in enumerate(marked) if t in basket} for t in tokens}
+    unwanted = {n for n, (_, is_unwanted) in enumerate(marked) if is_unwanted}
+    rules, weak = {}, {(): set(range(len(marked)))}
+    while weak:
+        shorter, weak = weak, {}
+        for items in ((*start, t) for start in shorter for t in tokens if (t,) > start[-1:]):
+            held = shorter[items[:-1]] & holders[items[-1]]
+            hits = len(held & unwanted)
+            if hits < needed or any(s not in shorter for s in combinations(items, len(items) - 1)):
+                continue
+            if hits / len(held) >= 0.8:
+                rules[items] = hits
+            else:
+                weak[items] = held
+    return rules
+
+
 def test_mining_agrees_with_brute_force_even_for_long_repeated_urls(spark):
     rng = random.Random(0)
     vocabulary = [a + b for a in "abcdef" for b in "uvwxy"]
@@ -68,16 +88,24 @@ def test_mining_agrees_with_brute_force_even_for_long_repeated_urls(spark):
         spark.createDataFrame(rows, "url string, unwanted boolean"), min_count=8
     )
 
-    held, hits = Counter(), Counter()
-    for basket, unwanted in marked:
-        subsets = [items for size in (1, 2, 3) for items in combinations(basket, size)]
-        held.update(subsets)
-        hits.update(subsets if unwanted else ())
-    strong = {items for items, count in hits.items() if count >= 8 and count / held[items] >= 0.8}
-    minimal = {items for items in strong if not any(set(other) < set(items) for other in strong)}
     found = {tuple(item[5:] for item in row["items"]): row.support for row in rules.collect()}
-    assert found == {items: hits[items] for items in minimal}
+    assert found == plain_rules(marked, 8)
     assert ("bv", "ew") in found
+    assert max(map(len, found)) > 3
+
+
+def test_long_rules_are_found_though_none_of_their_parts_is_a_rule(spark):
+    rows = []
+    for tokens in ("abcd", "efghij"):
+        rows += [("x:///" + "/".join(tokens), True)] * 10
+        rows += [("x:///" + "/".join(tokens.replace(left, "")), False) for left in tokens] * 5
+    # Every one of this URL's 2**24 token sets is frequent, and none is a rule.
+    undecided = "x:///" + "/".join(f"t{n}" for n in range(24))
+    rows += [(undecided, True), (undecided, False)] * 10
+    rules = mine_block_rules(spark.createDataFrame(rows, "url string, unwanted boolean"))
+    assert sorted(map(tuple, rules.collect())) == [
+        ([f"path:{token}" for token in tokens], 10, 1.0) for tokens in ("abcd", "efghij")
+    ]
 
 
 def test_no_rows_give_no_rows(spark, tmp_path):

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.partitions import lookup
+from tickloom.functions.partitions import lookup, spread
 from tickloom.llm.corpus import staged
 from tickloom.llm.text import lower_ascii, or_empty
 
@@ -16,6 +18,8 @@ ALLOW, BLOCK = "allow", "block"
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
 _TOKENS_PER_GROUP = 4
+# FP-growth cannot stop at a rule, so longer sets than this are grown a token at a time.
+_SEED_TOKENS = 3
 
 
 @dataclass(frozen=True)
@@ -54,32 +58,37 @@ def mine_block_rules(
     min_support: float = 0.002,
     min_count: int = 10,
     min_confidence: float = 0.8,
-    max_tokens: int = 3,
 ) -> DataFrame:
-    """Find the sets of up to ``max_tokens`` tokens that mark a ``url`` as ``unwanted``.
+    """Find the sets of tokens, of any length, that mark a ``url`` as ``unwanted``.
 
-    FP-growth proposes the sets held by ``min_count`` unwanted URLs and by the share ``min_support``
-    of them. Each is then counted over all labelled URLs, and is kept if ``min_confidence`` of its
-    URLs are unwanted and no smaller rule covers it. Returns ``items``, ``support`` (a count) and
-    ``confidence``. Rows with a null label are ignored; repeated rows each count.
+    A set is frequent if ``min_count`` unwanted URLs and the share ``min_support`` of them hold it.
+    It is a rule if ``min_confidence`` of its labelled URLs are unwanted and no smaller rule covers
+    it. FP-growth proposes the short sets, and those that no rule covers are extended until none is
+    left. Returns ``items``, ``support`` (a count) and ``confidence``. Rows with a null label are
+    ignored; repeated rows each count.
     """
     known = labelled.where(F.col("unwanted").isNotNull())
     baskets = staged(known.select(url_tokens().alias("tokens"), "unwanted"))
     unwanted = baskets.where("unwanted").select("tokens")
     needed = max(min_count, ceil(min_support * unwanted.count()), 1)
-    candidates = staged(_frequent_sets(unwanted, needed, max_tokens))
-
-    tallies = baskets.groupBy("tokens").agg(
-        F.count("*").alias("urls"), F.count_if("unwanted").alias("hits")
-    )
-    counted = containing(tallies, candidates).groupBy("items").agg(
-        F.sum("hits").alias("support"), (F.sum("hits") / F.sum("urls")).alias("confidence")
-    )
-    is_strong = (F.col("support") >= needed) & (F.col("confidence") >= min_confidence)
-    strong = staged(counted.where(is_strong))
-    extensions = containing(strong.select(F.col("items").alias("tokens")), strong.select("items"))
-    covered = extensions.where("tokens != items").select(F.col("tokens").alias("items"))
-    return staged(strong.join(covered, "items", "left_anti"))
+    candidates = staged(_frequent_sets(unwanted, needed, _SEED_TOKENS))
+
+    labels = F.count_if("unwanted").alias("hits"), F.count_if(~F.col("unwanted")).alias("misses")
+    tallies = spread(staged(baskets.groupBy("tokens").agg(*labels)), "tokens")
+    seeds = staged(_supported(containing(tallies, candidates), needed))
+    confidence = F.col("support") / (F.col("support") + F.col("misses"))
+    levels = [seeds.where(F.size("items") == 1)]
+    for size in count(2):
+        weak = levels[-1].where(confidence < min_confidence)
+        if weak.isEmpty():
+            break
+        if size <= _SEED_TOKENS:
+            longer = seeds.where(F.size("items") == size)
+        else:
+            longer = _supported(_extensions(tallies, weak.select("items")), needed)
+        levels.append(staged(_improving(longer, weak)))
+    rules = reduce(DataFrame.unionByName, levels).where(confidence >= min_confidence)
+    return staged(rules.select("items", "support", confidence.alias("confidence")))
 
 
 def containing(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -133,6 +142,34 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFram
     )
 
 
+def _supported(held: DataFrame, needed: int) -> DataFrame:
+    """The frequent ``items``, with their unwanted (``support``) and wanted (``misses``) URLs."""
+    counted = held.groupBy("items").agg(
+        F.sum("hits").alias("support"), F.sum("misses").alias("misses")
+    )
+    return counted.where(F.col("support") >= needed)
+
+
+def _extensions(baskets: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each basket with the ``items`` that add one of its later tokens to a set that it holds."""
+    later = F.filter("tokens", lambda token: token > F.element_at("items", -1))
+    grown = containing(baskets, sets).withColumn("token", F.explode(later))
+    return grown.withColumn("items", F.array_append("items", F.col("token")))
+
+
+def _improving(longer: DataFrame, weak: DataFrame) -> DataFrame:
+    """The sets that, without any one of their tokens, are in ``weak`` and have more ``misses``.
+
+    No rule is lost by this. If a token spares no wanted URL, any set is as sure without it, so a
+    smaller rule would cover that set. That keeps tokens that always go together from multiplying.
+    """
+    subsets = F.transform("items", lambda token: F.array_remove("items", token))
+    shorter = weak.select(F.col("items").alias("subset"), F.col("misses").alias("subset_misses"))
+    met = lookup(longer.withColumn("subset", F.explode(subsets)), shorter, ["subset"])
+    improved = met.where("misses < subset_misses").groupBy(longer.columns).count()
+    return improved.where(F.col("count") == F.size("items")).drop("count")
+
+
 def _frequent_sets(baskets: DataFrame, needed: int, max_tokens: int) -> DataFrame:
     """At least all sets of up to ``max_tokens`` tokens that ``needed`` baskets hold."""
     occurrences = baskets.select(F.explode("tokens").alias("token")).groupBy("token").count()
