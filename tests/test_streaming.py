@@ -163,6 +163,22 @@ def test_an_older_document_that_lands_later_does_not_replace_a_report(spark, tab
     assert BatchTable(spark, f"{out_dir}/rejected_documents").read().first().response_id == 9
 
 
+def test_reports_and_slot_counts_are_merged_in_the_state_store(spark, tables, out_dir):
+    data_dir = tables.fill(
+        responses=[
+            response(n, "backtest", document(1.0), run_id=n % 2, received_at=at(n))
+            for n in range(8)
+        ],
+        ticks=[tick(n, at(n), received_at=at(n)) for n in range(8)],
+    )
+    reports = streams.stream_result_reports(spark, data_dir, f"{out_dir}/a")
+    assert_rows(reports.select("run_id", "response_id", "versions"), [(0, 6, 4), (1, 7, 4)])
+    ranges = streams.stream_ranges(spark, data_dir, f"{out_dir}/b")
+    assert_rows(ranges.select("range_from", "range_to", "ticks"), [(at(0), at(7), 8)])
+    for progress, groups in (("a/progress/report_updates", 2), ("b/progress/slot_updates", 1)):
+        assert spark.read.format("statestore").load(f"{out_dir}/{progress}").count() == groups
+
+
 def test_streamed_candles_of_any_length_equal_imported_ones(spark, tables):
     feed = [tick(n, at(n * 2.5), 1.0 + n % 5) for n in range(40)]
     imported = to_candles(tables.frame("ticks", feed), minutes=13).collect()

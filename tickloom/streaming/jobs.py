@@ -50,6 +50,16 @@ class StreamJob:
         self._start(stream.writeStream.format("parquet").option("path", path), name)
         return lambda: self.spark.read.schema(stream.schema).parquet(path)
 
+    def updates(self, aggregated: DataFrame, name: str, schema: str) -> Reader:
+        """Append each new value of an aggregation's groups to the table ``name`` exactly once.
+
+        The running values live in Spark's state store, so a batch writes only the groups that it
+        changes. Returns a reader of all versions.
+        """
+        table = self.table(name, schema)
+        self._start(aggregated.writeStream.outputMode("update").foreachBatch(table.write), name)
+        return table.read
+
     def each_batch(
         self, stream: DataFrame, name: str, step: Callable[[DataFrame, int], None]
     ) -> None:

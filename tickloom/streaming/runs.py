@@ -59,33 +59,22 @@ def start_positions(job: StreamJob, advice_log: DataFrame, runs: DataFrame) -> R
 
 
 def start_reports(job: StreamJob, responses: DataFrame) -> Reader:
-    """Keep each run's newest report in ``reports``, in whatever order its documents land."""
-    reports = job.state("reports", REPORTS, RUN)
+    """Follow each run's newest report in ``report_updates``, however its documents are ordered."""
     quarantine = job.table("rejected_documents", REJECTED_DOCUMENTS)
     fields = report_fields()
 
-    def step(batch: DataFrame, number: int) -> None:
-        documents = materialize(
-            decode_documents(batch)
-            .withColumns({"versions": F.lit(1), **{name: fields[name] for name in REPORT_FIGURES}})
-            .drop("document", "update_texts")
-        )
-        usable = documents.where(F.isnull("fault"))
-        known = reports.read(number, reports.touched_by(usable))
-        versions = known.unionByName(usable.select(*known.columns))
-        current = versions.groupBy("run_id").agg(
-            F.max("response_id").alias("response_id"),
-            F.sum("versions").alias("versions"),
-            *[F.max_by(name, "response_id").alias(name) for name in REPORT_FIGURES],
-        )
-        together(
-            job.spark,
-            lambda: quarantine.write(rejected(documents), number),
-            lambda: reports.write(current, number),
-        )
+    def set_aside(batch: DataFrame, number: int) -> None:
+        quarantine.write(rejected(decode_documents(batch)), number)
 
-    job.each_batch(responses, "reports", step)
-    return reports.read
+    usable = decode_documents(responses).where(F.isnull("fault"))
+    newest = usable.groupBy("run_id").agg(
+        F.max("response_id").alias("response_id"),
+        F.count("*").alias("versions"),
+        *[F.max_by(fields[name], "response_id").alias(name) for name in REPORT_FIGURES],
+    )
+    job.each_batch(responses, "rejected_documents", set_aside)
+    updates = job.updates(newest, "report_updates", REPORTS)
+    return lambda: last_rows(updates(), RUN, "versions")
 
 
 def start_joint_rows(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import change
 from tickloom.functions.partitions import lookup
-from tickloom.functions.times import MINUTE, bucket_start
+from tickloom.functions.times import MINUTE
 from tickloom.operators import folds
 from tickloom.operators.advice import advise
 from tickloom.operators.candles import market_series
@@ -35,7 +35,9 @@ from tickloom.streaming.jobs import Reader, StreamJob
 
 CANDLES = f"{MARKET_FIELDS}, {CANDLE_FIELDS}"
 ADVICE = f"{MARKET_FIELDS}, start timestamp_ntz, close double, advice string"
-RANGES = f"{MARKET_FIELDS}, range_from timestamp_ntz, range_to timestamp_ntz, ticks bigint"
+SLOTS = f"""
+    {MARKET_FIELDS}, slot timestamp_ntz, range_from timestamp_ntz, range_to timestamp_ntz,
+    ticks bigint"""
 ALERTS = f"""
     tick_id bigint, {MARKET_FIELDS}, ts timestamp_ntz, price double, peak_tick_id bigint,
     peak_price double, drawdown double"""
@@ -90,26 +92,26 @@ def start_live_advice(job: StreamJob, ticks: DataFrame, strategy: Strategy, minu
 def start_ranges(
     job: StreamJob, ticks: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES
 ) -> Reader:
-    """Keep the table ``ranges`` of each market's unbroken stretches of timely ticks current."""
-    ranges = job.state("ranges", RANGES, MARKET)
+    """Follow each market's unbroken stretches of timely ticks, by time slot in ``slot_updates``."""
     max_gap = max_gap_minutes * MINUTE
-
-    def step(batch: DataFrame, number: int) -> None:
-        slots = batch.groupBy(*MARKET, bucket_start("ts", max_gap).alias("slot")).agg(
+    slots = (
+        _timely_once(ticks.where(~is_end_marker("ts")), F.lit(True))
+        .groupBy(event_window(max_gap), *MARKET)
+        .agg(
             F.min("ts").alias("range_from"),
             F.max("ts").alias("range_to"),
             F.count("*").alias("ticks"),
         )
-        new = materialize(slots.drop("slot"))
-        pieces = new.unionByName(ranges.read(number, ranges.touched_by(new)))
+        .select(*MARKET, window_start().alias("slot"), "range_from", "range_to", "ticks")
+    )
+    updates = job.updates(slots, "slot_updates", SLOTS)
+
+    def read() -> DataFrame:
+        pieces = materialize(last_rows(updates(), [*MARKET, "slot"], "ticks").drop("slot"))
         series = Series.measure(pieces, MARKET, "range_from")
-        distinct = pieces.groupBy(*MARKET, "range_from", "range_to").agg(
-            F.sum("ticks").alias("ticks")
-        )
-        ranges.write(unite(distinct, series, "ticks", max_gap).drop("range_idx"), number)
+        return unite(pieces, series, "ticks", max_gap).drop("range_idx")
 
-    job.each_batch(_timely_once(ticks.where(~is_end_marker("ts")), F.lit(True)), "ranges", step)
-    return ranges.read
+    return read
 
 
 def start_drawdown_alerts(job: StreamJob, ticks: DataFrame, floor: float = 0.97) -> Reader:
