@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,7 +53,10 @@ def write_rows(path: Path, table: str, rows: Iterable[Mapping | Sequence]) -> No
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(named, schema), path)
+    # A running stream must not see the file before it is whole.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(named, schema), hidden)
+    hidden.replace(path)
 
 
 class Tables:
@@ -120,6 +123,8 @@ def _sort_key(row: tuple) -> tuple:
 
 
 def _same(got: object, wanted: object, tolerance: float) -> bool:
+    if isinstance(got, Row) and isinstance(wanted, dict):
+        return list(got.asDict()) == list(wanted) and _same(got, [*wanted.values()], tolerance)
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
         return len(got) == len(wanted) and all(_same(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):

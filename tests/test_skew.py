@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.helpers import run
-from tickloom.functions.partitions import lookup
+from tickloom.functions.partitions import fan_out, lookup
 from tickloom.functions.times import from_epoch
 from tickloom.operators import backtest, ledger
 from tickloom.operators.macd import MacdSettings
+from tickloom.operators.series import Series
 from tickloom.sources.schemas import CANDLE_VALUES, RUN
 from tickloom.strategies import default_registry
 
@@ -59,12 +60,21 @@ def test_a_lookup_against_an_aggregate(rows):
     assert_hot_run_is_shared(lookup(rows, rows.groupBy("run_id").count(), RUN))
 
 
+def test_a_few_rows_for_very_many_members(spark, rows):
+    few = spark.range(10, numPartitions=1).select(F.lit(HOT_RUN).cast("long").alias("run_id"), "id")
+    copied = fan_out(few, rows.select("run_id", "start"), RUN, "id")
+    assert copied.distinct().count() == copied.count() == 10 * ROWS // 3
+    assert_hot_run_is_shared(copied)
+
+
 def test_the_ledger(rows, runs):
     advice = rows.withColumn("advice", F.when(F.col("close") > 3, "long").otherwise("short"))
     assert_hot_run_is_shared(ledger.trade_ledger(advice, runs, ledger.run_series(advice)))
 
 
 def test_strategies(rows, runs):
-    bars = backtest.Bars(runs, rows, ledger.run_series(rows))
+    alone = runs.withColumns(dict.fromkeys(("span_id", "lead_id"), F.col("run_id")))
+    spans = rows.withColumnRenamed("run_id", "span_id")
+    bars = backtest.Bars(alone, spans, Series.measure(spans, ["span_id"], "start").by("run_id"))
     assert_hot_run_is_shared(backtest.macd_advice(bars))
     assert_hot_run_is_shared(backtest.window_advice(bars, default_registry()))

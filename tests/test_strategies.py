@@ -144,7 +144,7 @@ def test_each_request_configures_its_strategy_and_gets_its_readings(
     written = backtests.BacktestTables(spark, out_dir)
     frames = written.read("joint_frames")
     assert [name for name in frames.columns if name.startswith("ind_")] == [
-        "ind_old.close", "ind_rows"
+        "ind_note", "ind_old.close", "ind_rows"
     ]
     assert_rows(
         frames.where("ind_rows > 0").select("run_id", "close", "`ind_old.close`", "ind_rows"),

@@ -7,26 +7,54 @@ from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.awkward import Awkward
-from tests.helpers import assert_matches_sql, assert_rows, at, candle, run, tick, write_rows
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    candle,
+    run,
+    run_sql,
+    tick,
+    write_rows,
+)
 from tests.raw_answers import document, response
 from tickloom.operators.macd import MacdSettings
 from tickloom.operators.ticks import to_candles
 from tickloom.plans import backtests, streams, streams_sql, trading_sql
-from tickloom.sources.batches import BatchTable, StateTable
-from tickloom.sources.schemas import SCHEMAS
+from tickloom.sources.batches import BatchTable
+from tickloom.sources.schemas import MARKET, SCHEMAS
 from tickloom.sources.tables import read_table
-from tickloom.strategies import Checksum, default_registry
-from tickloom.streaming import candles, runs, ticks
-from tickloom.streaming.feeds import ARRIVAL_ORDER, end_marker, read_feed, replay
+from tickloom.sources.upserts import UpsertTable
+from tickloom.strategies import (
+    Checksum,
+    Momentum,
+    Strategy,
+    StrategyRegistry,
+    TrailingStop,
+    default_registry,
+)
+from tickloom.streaming import candles, feeds, paper, runs, ticks, windows
+from tickloom.streaming.feeds import ARRIVAL_ORDER, Replay, end_marker, read_feed
 from tickloom.streaming.jobs import StreamJob
 
 
+class WhoScores(Strategy):
+    """Names the task that scored the window."""
+
+    window_size = 3
+
+    def advice(self, window):
+        return str(TaskContext.get().partitionId())
+
+
 @dataclass
 class Case:
     start: Callable
@@ -34,6 +62,7 @@ class Case:
     sql: str
     needs_runs: bool = False
     needs_end: bool = False
+    upserted: str | None = None
 
 
 CASES = {
@@ -49,7 +78,14 @@ CASES = {
         streams_sql.LIVE_ADVICE,
         needs_end=True,
     ),
-    "ranges": Case(ticks.start_ranges, ("ticks",), streams_sql.STREAM_RANGES),
+    "ranges": Case(ticks.start_ranges, ("ticks",), streams_sql.STREAM_RANGES, upserted="ranges"),
+    "paper_trading": Case(
+        partial(paper.start_paper_trading, registry=default_registry()),
+        ("ticks",),
+        streams_sql.LIVE_PAPER_TRADING,
+        needs_runs=True,
+        needs_end=True,
+    ),
     "alerts": Case(ticks.start_drawdown_alerts, ("ticks",), streams_sql.STREAM_DRAWDOWN_ALERTS),
     "windows": Case(
         partial(candles.start_windows, size=5), ("candles",), streams_sql.STREAM_WINDOW_STATE
@@ -62,7 +98,11 @@ CASES = {
     ),
     "macd": Case(candles.start_macd, ("candles",), streams_sql.STREAM_MACD),
     "positions": Case(
-        runs.start_positions, ("advice_log",), streams_sql.STREAM_POSITIONS, needs_runs=True
+        runs.start_positions,
+        ("advice_log",),
+        streams_sql.STREAM_POSITIONS,
+        needs_runs=True,
+        upserted="positions",
     ),
     "joint_rows": Case(
         runs.start_joint_rows,
@@ -85,6 +125,11 @@ def deliveries(table: str, rows: list[tuple], cuts: tuple[float, float]) -> list
     return [named[lower:upper] + named[:lower][::-7] for lower, upper in zip(ends, ends[1:])]
 
 
+def stored_rows(folder: str) -> list[tuple]:
+    """What a reader that knows nothing of the job finds in an upserted table."""
+    return [tuple(row.values()) for row in pq.read_table(folder).drop("bucket").to_pylist()]
+
+
 @pytest.mark.parametrize("case", CASES.values(), ids=CASES)
 def test_restarting_after_every_delivery(spark, tables, out_dir, case):
     rows = Awkward(seed=4).tables()
@@ -107,21 +152,24 @@ def test_restarting_after_every_delivery(spark, tables, out_dir, case):
             if part == 2 and case.needs_end:
                 end_marker(spark, table).write.mode("append").parquet(str(landing[table]))
         result = work_off()
-    assert_matches_sql(result.drop("extras"), data_dir, case.sql)
+    columns, expected = run_sql(data_dir, case.sql)
+    assert_rows(result.select(columns), expected)
+    if case.upserted:
+        assert_rows(stored_rows(f"{out_dir}/{case.upserted}"), expected)
 
 
 def test_a_batch_that_fails_after_writing_is_redone_without_doubling(
     spark, sample_dir, out_dir, monkeypatch
 ):
-    save = StateTable.write
+    save = UpsertTable.upsert
 
-    def save_then_fail(state, rows, batch):
-        save(state, rows, batch)
+    def save_then_fail(table, rows, batch):
+        save(table, rows, batch)
         if batch == 1:
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StateTable, "write", save_then_fail)
+        patch.setattr(UpsertTable, "upsert", save_then_fail)
         streams.stream_positions(spark, sample_dir, out_dir)
 
     positions = streams.stream_positions(spark, sample_dir, out_dir)
@@ -146,9 +194,9 @@ def test_unusable_and_untimely_ticks_are_set_aside(spark, tables, out_dir):
 def test_every_full_window_is_appended_once(spark, tables, out_dir):
     arriving = [candle(n, n + 1.0) for n in range(12) if n != 3] + [candle(3, stored_at=at(99))]
     streams.stream_window_state(spark, tables.fill(candles=arriving * 2), out_dir, size=3)
-    windows = BatchTable(spark, f"{out_dir}/windows").read().collect()
+    emitted = spark.read.parquet(f"{out_dir}/windows").collect()
     closes = [row["close"] for row in arriving[:-1]]
-    assert sorted([values[3] for values in row.matrix] for row in windows) == [
+    assert sorted([values[3] for values in row.matrix] for row in emitted) == [
         closes[n : n + 3] for n in range(len(closes) - 2)
     ]
 
@@ -163,20 +211,16 @@ def test_an_older_document_that_lands_later_does_not_replace_a_report(spark, tab
     assert BatchTable(spark, f"{out_dir}/rejected_documents").read().first().response_id == 9
 
 
-def test_reports_and_slot_counts_are_merged_in_the_state_store(spark, tables, out_dir):
-    data_dir = tables.fill(
-        responses=[
-            response(n, "backtest", document(1.0), run_id=n % 2, received_at=at(n))
-            for n in range(8)
-        ],
-        ticks=[tick(n, at(n), received_at=at(n)) for n in range(8)],
-    )
-    reports = streams.stream_result_reports(spark, data_dir, f"{out_dir}/a")
-    assert_rows(reports.select("run_id", "response_id", "versions"), [(0, 6, 4), (1, 7, 4)])
-    ranges = streams.stream_ranges(spark, data_dir, f"{out_dir}/b")
-    assert_rows(ranges.select("range_from", "range_to", "ticks"), [(at(0), at(7), 8)])
-    for progress, groups in (("a/progress/report_updates", 2), ("b/progress/slot_updates", 1)):
-        assert spark.read.format("statestore").load(f"{out_dir}/{progress}").count() == groups
+def test_the_report_table_has_one_row_per_run_after_every_restart(spark, out_dir):
+    for part in range(3):
+        landed = [response(2 * part + n, "backtest", document(1.0), run_id=n) for n in (0, 1)]
+        write_rows(Path(out_dir, "landing", f"{part}.parquet"), "responses", landed[part // 2 :])
+        job = StreamJob(spark, out_dir)
+        runs.start_reports(job, read_feed(spark, f"{out_dir}/landing", "responses"))
+        job.wait()
+        expected = [(0, min(2 * part, 2), min(part + 1, 2)), (1, 2 * part + 1, part + 1)]
+        assert_rows([row[:3] for row in stored_rows(f"{out_dir}/reports")], expected)
+    assert spark.read.format("statestore").load(f"{out_dir}/progress/reports").count() == 2
 
 
 def test_streamed_candles_of_any_length_equal_imported_ones(spark, tables):
@@ -185,7 +229,7 @@ def test_streamed_candles_of_any_length_equal_imported_ones(spark, tables):
     assert_rows(streams.stream_candles(spark, tables.fill(), minutes=13), imported)
 
 
-def test_a_macd_streak_goes_on_across_batches_and_old_state_is_dropped(spark, tables, out_dir):
+def test_a_macd_streak_goes_on_across_batches(spark, tables, out_dir):
     limits = {"down": -0.01, "up": 0.01, "persistence": 5}
     params = json.dumps({"short": 2, "long": 9, "signal": 9, "thresholds": limits})
     arriving = [candle(n, 100.0 + n * n) for n in range(12)]
@@ -201,11 +245,10 @@ def test_a_macd_streak_goes_on_across_batches_and_old_state_is_dropped(spark, ta
         readings = candles.start_macd(job, feed, MacdSettings(2, 9, 9, **limits), 0)
         job.wait()
     assert_rows(readings().select("start", "hist", "advice"), expected)
-    assert BatchTable(spark, f"{out_dir}/averages").batches() == [2, 3]
 
 
 def test_a_replay_does_not_depend_on_file_times(spark, sample_dir, out_dir):
-    assert len(list(replay(spark, sample_dir, out_dir, "candles"))) >= 2
+    assert Replay(spark, sample_dir, f"{out_dir}/feeds", ["candles"]).slices >= 2
     for place, landed in enumerate(sorted(Path(out_dir, "feeds").rglob("*.parquet"))):
         os.utime(landed, (0, 10**9 - place * 10**7))
     assert_matches_sql(
@@ -213,12 +256,99 @@ def test_a_replay_does_not_depend_on_file_times(spark, sample_dir, out_dir):
     )
 
 
-def test_a_batch_for_one_key_leaves_the_other_state_buckets_unwritten(spark, out_dir):
-    state = StateTable(spark, out_dir, "id long, seen int", ["id"])
-    state.write(spark.range(100).withColumn("seen", F.lit(0)), 0)
-    for batch in (1, 2, 3):
-        known = state.read(batch, state.touched_by(spark.range(1)))
-        state.write(known.withColumn("seen", F.col("seen") + (F.col("id") == 0).cast("int")), batch)
-    assert_rows(state.read(), [(0, 3), *((key, 0) for key in range(1, 100))])
-    assert len(list(Path(out_dir, "batch=3").glob("bucket=*"))) == 1
-    assert BatchTable(spark, out_dir).batches() == [0, 2, 3]
+def test_an_upsert_rewrites_only_its_buckets_and_counts_once_if_repeated(spark, out_dir):
+    def added_up(rows):
+        return rows.groupBy("id").agg(F.sum("seen").alias("seen"))
+
+    def opened(buckets):
+        folders = f"{out_dir}/table", f"{out_dir}/pending"
+        return UpsertTable(spark, *folders, "id long, seen long", ["id"], buckets)
+
+    def files():
+        return set(Path(out_dir, "table").rglob("*.parquet"))
+
+    once = F.lit(1).cast("long").alias("seen")
+    opened(8).upsert(spark.range(100).select("id", once), 0, added_up)
+    before = files()
+    for batch in (1, 1, 2):
+        opened(5).upsert(spark.range(1).select("id", once), batch, added_up)
+    assert_rows(stored_rows(f"{out_dir}/table"), [(0, 3), *((key, 1) for key in range(1, 100))])
+    assert len(before - files()) == len(files() - before) == 1
+
+
+def test_a_busy_market_comes_in_bounded_batches_and_is_scored_by_many_tasks(
+    spark, tables, out_dir, monkeypatch
+):
+    monkeypatch.setattr(feeds, "ROWS_PER_FILE", 500)
+    monkeypatch.setattr(feeds, "KEY_ROWS_PER_BATCH", 700)
+    monkeypatch.setattr(windows, "BLOCK_CANDLES", 16)
+    busy = [candle(minute) for minute in range(1_000)]
+    later = [candle(1_000 + minute, asset=f"A{minute % 9}") for minute in range(1_000)]
+    data_dir = tables.fill(candles=busy + later, runs=[run(strategy="who")])
+    advice = streams.stream_advice(spark, data_dir, out_dir, StrategyRegistry(who=WhoScores()))
+
+    assert_rows(advice.select("start", "candle_no"), [(at(n), n + 1) for n in range(1_000)])
+    assert advice.groupBy("advice").count().agg(F.max("count")).first()[0] < 400
+    slices = list(Path(out_dir, "feeds/candles/arrived").glob("[0-9]*"))
+    assert max(pq.read_table(s)["asset"].to_pylist().count("AAA") for s in slices) <= 700
+    assert len(list(Path(out_dir, "progress/advice/commits").glob("[0-9]*"))) == len(slices)
+
+
+def test_a_replay_starts_each_query_once_and_keeps_state_in_rocksdb(
+    spark, tables, out_dir, monkeypatch
+):
+    started, start = [], StreamJob._start
+
+    def note_then_start(job, writer, name):
+        started.append(name)
+        start(job, writer, name)
+
+    monkeypatch.setattr(StreamJob, "_start", note_then_start)
+    settings = spark.conf.getAll
+    streams.stream_candles(spark, tables.fill(ticks=[tick(n, at(n)) for n in range(9)]), out_dir)
+    assert started == ["rejected_ticks", "candles"]
+    assert "RocksDBStateStoreProvider" in Path(out_dir, "progress/candles/offsets/1").read_text()
+    assert spark.conf.getAll == settings and not spark.streams.active
+
+
+def test_an_alert_keeps_ids_that_no_float_could_hold(spark, tables):
+    first = 2**62 + 1
+    feed = [tick(first + n, at(n), price) for n, price in enumerate((100.0, 96.0, 90.0))]
+    quiet = [tick(n, at(n % 3), asset=f"A{n}") for n in range(60)]
+    alerts = streams.stream_drawdown_alerts(spark, tables.fill(ticks=feed + quiet))
+    assert_rows(alerts.select("tick_id", "peak_tick_id"), [(first + 1, first)])
+
+
+def test_paper_trading_records_bars_as_they_finish_and_agrees_with_a_backtest(
+    spark, tables, out_dir
+):
+    closes = [100.0 + (7 * n) % 11 + n for n in range(60)]
+    feed = [tick(n, at(n), close) for n, close in enumerate(closes)]
+    requests = [run(1, strategy="stop"), run(2, strategy="stop", slippage=1.0, history_size=9)]
+    requests += [run(3, strategy="stop", candle_size=7), run(4, candle_size=2**31 - 1)]
+    refused = [run(5, candle_size=0), run(6, strategy="none"), run(7, strategy="MACD")]
+    registry = default_registry().register("stop", TrailingStop(Momentum(3)))
+    data_dir = tables.fill(
+        candles=[candle(n, close) for n, close in enumerate(closes)],
+        runs=[{**request, "date_start": "1970-01-01"} for request in requests + refused],
+    )
+
+    landing = Path(out_dir, "landing")
+    write_rows(landing / "0.parquet", "ticks", feed[:40])
+    with StreamJob(spark, out_dir) as job:
+        inputs = read_feed(spark, str(landing), "ticks"), read_table(spark, data_dir, "runs")
+        balances = paper.start_paper_trading(job, *inputs, registry)
+        job.catch_up()
+        assert balances().where("run_id = 1").agg(F.max("start")).first()[0] == at(27)
+        write_rows(landing / "1.parquet", "ticks", feed[35:])
+        end_marker(spark, "ticks").write.mode("append").parquet(str(landing))
+        job.catch_up()
+
+    shown = balances().drop("trade_seq")
+    tested = backtests.backtest_equity_curve(spark, data_dir, registry).select(shown.columns)
+    expected = [row if row.advice else (*row[:4], *[None] * 5) for row in tested.collect()]
+    assert_rows(shown, expected)
+    trades = BatchTable(spark, f"{out_dir}/trades").read().select("run_id", "date", "balance")
+    assert_rows(trades, [(row[0], row[1], row[6]) for row in expected if row[4]])
+    rejected = spark.read.parquet(f"{out_dir}/rejected_runs").select("run_id", "status")
+    assert_rows(rejected, [(5, "bad_size"), (6, "unknown_strategy"), (7, "bad_params")])

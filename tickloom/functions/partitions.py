@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# How many times a join may multiply the rows of one task.
+LANE_MEMBERS = 32
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table with a row or so per key onto rows of which one key may hold a large share.
@@ -19,6 +22,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(keyed, key == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
+def fan_out(rows: DataFrame, members: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
+    """Give every member all rows of its key, where one key may have very many of both.
+
+    A plain join would make such a product in one task, and adaptive execution, which sees only the
+    size of a join's inputs, would not split it. Here the rows are first dealt out by ``place``, a
+    column that tells those of a key apart, and then meet the members a small lane at a time.
+    """
+    lanes = members.groupBy(*keys).agg(F.ceil(F.count("*") / LANE_MEMBERS).alias("_lanes"))
+    own_lane = F.pmod(F.xxhash64(*members.columns), "_lanes")
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    dealt = lookup(members, lanes, keys).withColumn("_lane", own_lane).drop("_lanes")
+    copied = spread(lookup(rows, lanes, keys), *keys, place).withColumn("_lane", each_lane)
+    return lookup(copied, dealt, [*keys, "_lane"]).drop("_lanes", "_lane")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all cores, for a step that does much work on few bytes.
 

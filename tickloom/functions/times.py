@@ -50,6 +50,11 @@ def from_epoch(seconds: ColumnLike) -> Column:
     return F.when(representable, F.timestamp_add("SECOND", seconds, instant("1970-01-01")))
 
 
+def from_micros(micros: ColumnLike) -> Column:
+    """The inverse of :func:`epoch_micros`."""
+    return F.timestamp_add("MICROSECOND", as_column(micros), instant("1970-01-01"))
+
+
 def bucket_start(time: ColumnLike, width: Column | int) -> Column:
     """The epoch second that opens the half-open, epoch-aligned bucket of ``width`` seconds."""
     seconds = epoch_seconds(time)

@@ -16,7 +16,7 @@ from tickloom.functions.times import month_end
 from tickloom.operators.advice import advice_where
 from tickloom.operators.backtest import Bars
 from tickloom.operators.series import Series
-from tickloom.sources.schemas import PRICES, RUN
+from tickloom.sources.schemas import PRICES
 from tickloom.sources.scratch import materialize
 
 LAGS = 3
@@ -78,11 +78,10 @@ def fit_and_test(
 
 
 def monthly_examples(bars: Bars) -> DataFrame:
-    """Each run's bars with their returns, ``history_size`` and the month in which they close."""
+    """Each lead's bars with their returns, ``history_size`` and the month in which they close."""
     last_minute = F.timestamp_add("MINUTE", F.col("candle_size") - 1, "start")
-    settings = bars.runs.select("run_id", "candle_size", "history_size")
-    rows = with_returns(bars.rows.select("run_id", "start", *PRICES), bars.series)
-    return lookup(rows, settings, RUN).withColumn("month_end", month_end(last_minute))
+    rows = bars.seen_by(bars.leads, "candle_size", "history_size").drop("volume", "trades")
+    return with_returns(rows, bars.series).withColumn("month_end", month_end(last_minute))
 
 
 def monthly_models(examples: DataFrame, min_examples: int = 20) -> DataFrame:
@@ -121,7 +120,7 @@ def forecast_advice(examples: DataFrame, models: DataFrame, conviction: float =
         examples.join(models, ["run_id", "month_end"], "left")
         .withColumn("ind_forecast", _forecast(newest=0))
         .withColumn("advice", F.when(is_due, advice_where(forecast > band, forecast < -band)))
-        .select("run_id", "start", *PRICES, "ind_forecast", "advice")
+        .select("span_id", "run_id", "start", *PRICES, "ind_forecast", "advice")
     )
 
 

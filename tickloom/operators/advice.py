@@ -1,7 +1,6 @@
 """Running window strategies over series of candles."""
 
 from collections.abc import Mapping, Sequence
-from numbers import Real
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from tickloom.functions.times import day_of
 from tickloom.operators.series import Series, unpack
 from tickloom.sources.schemas import CANDLE_VALUES, RUN
 from tickloom.strategies import HOLD, LONG, SHORT, Checksum, Strategy, StrategyRegistry
-from tickloom.strategies.base import Answers, one_per_window, split_advice
+from tickloom.strategies.base import Answers, one_per_window, save_memory, split_advice, with_memory
 from tickloom.strategies.builtin import CHECKSUM_ADVICE, CHECKSUM_NOISE
 
 _SCORES = """array<struct<
@@ -23,39 +22,59 @@ _SCORES = """array<struct<
 _INDICATORS = pa.map_(pa.string(), pa.float64())
 
 
-def advise(bars: DataFrame, series: Series, registry: StrategyRegistry) -> DataFrame:
-    """Add ``bar_no``, ``advice``, its ``extras`` (JSON) and the numeric ones as ``indicators``.
+def advise_blocks(blocks: DataFrame, registry: StrategyRegistry) -> DataFrame:
+    """Unpack blocks of bars, adding each bar's ``bar_no``, ``advice`` and extra keys.
+
+    ``blocks`` come from :meth:`Series.pack`, with the lookback that their ``strategy``, a
+    registered name, needs. Advice is null until both its window and ``history_size`` are full. The
+    optional columns ``params`` and ``memory`` configure the strategy and say what it remembers at
+    the start of the block.
 
-    Besides the six values, ``bars`` has two columns that are constant within a series:
-    ``strategy``, a registered name, and ``history_size``. Advice is null until both the
-    strategy's window and that history are full. Windows are views into a block's array, so
-    neither the shuffle nor Python's memory grows with the window size.
+    Extra keys that a strategy returns as arrays of numbers are in the map ``indicators``, and any
+    others in the JSON object ``extras``. Windows are views into a block's array, so neither the
+    shuffle nor Python's memory grows with the window size.
     """
-    blocks = series.pack(bars, CANDLE_VALUES, lookback=max(1, registry.longest_window - 1))
-    return advise_blocks(blocks, registry).drop(series.block)
 
+    @F.arrow_udf(_SCORES)
+    def score(tasks: pa.Array, rows: pa.Array) -> pa.Array:
+        def scores(task: dict, candles: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+            strategy = with_memory(registry.for_adviser(task["adviser"]), task.get("memory"))
+            return _score_block(strategy, candles, task["skipped"], task["unscored"])
 
-def advise_blocks(blocks: DataFrame, registry: StrategyRegistry) -> DataFrame:
-    """Like :func:`advise`, for bars that are already packed with enough lookback.
+        return join_lists(list(map(scores, tasks.to_pylist(), split_lists(rows, CANDLE_VALUES))))
 
-    A column ``params`` configures each block's strategy, and is dropped.
-    """
+    scored = blocks.withColumn("scores", score(block_task(blocks), "rows"))
+    return unpack(scored.drop("params", "memory"), "scores")
 
-    @F.arrow_udf(_SCORES)
-    def score(asked: pa.Array, rows: pa.Array, skipped: pa.Array, unscored: pa.Array) -> pa.Array:
-        strategies = [
-            registry.for_request(**request) if "params" in request else registry[request["name"]]
-            for request in asked.to_pylist()
-        ]
-        candles = split_lists(rows, CANDLE_VALUES)
-        counts = skipped.to_pylist(), unscored.to_pylist()
-        return join_lists(list(map(_score_block, strategies, candles, *counts)))
-
-    asked = F.struct(F.col("strategy").alias("name"), *({"params"} & set(blocks.columns)))
+
+def all_extras() -> Column:
+    """The extra keys of a row of :func:`advise_blocks` as one JSON object; null without any."""
+    return F.coalesce("extras", F.to_json("indicators")).alias("extras")
+
+
+def adviser_of(table: DataFrame) -> Column:
+    """The fields of a row that say who advises, for :meth:`StrategyRegistry.for_adviser`."""
+    return F.struct("strategy", "history_size", *({"params"} & set(table.columns)))
+
+
+def block_task(blocks: DataFrame) -> Column:
+    """All that scoring a block takes besides its rows, of which the first go ``unscored``."""
     warming_up = F.col("history_size") - F.col("skipped") - 1
-    scores = score(asked, "rows", "skipped", F.greatest("borrowed", warming_up))
-    scored = unpack(blocks.withColumn("scores", scores).drop("params"), "scores")
-    return scored.withColumn("extras", F.coalesce("extras", F.to_json("indicators")))
+    return F.struct(
+        adviser_of(blocks).alias("adviser"),
+        "skipped",
+        F.greatest("borrowed", warming_up).alias("unscored"),
+        *({"memory"} & set(blocks.columns)),
+    )
+
+
+def memory_after(
+    strategy: Strategy, memory: bytes | None, candles: np.ndarray, unscored: int
+) -> bytes:
+    """What a strategy remembers after a block, given its ``memory`` before it."""
+    strategy = with_memory(strategy, memory)
+    _answers(strategy, candles, unscored)
+    return save_memory(strategy)
 
 
 def trailing_windows(bars: DataFrame, series: Series, size: int) -> DataFrame:
@@ -149,16 +168,20 @@ def hit_rates(
     )
 
 
+def _answers(strategy: Strategy, candles: np.ndarray, unscored: int) -> tuple[int, Answers]:
+    """The first candle after the ``unscored`` ones with a full window, and the advice from it."""
+    size = strategy.window_size
+    first = min(max(unscored, size - 1), len(candles))
+    if first == len(candles):
+        return first, []
+    windows = sliding_window_view(candles[first - size + 1 :], size, axis=0)
+    return first, strategy.advise_many(windows.swapaxes(1, 2))
+
+
 def _score_block(
     strategy: Strategy, candles: np.ndarray, skipped: int, unscored: int
 ) -> dict[str, np.ndarray | pa.Array]:
-    """Advise on a block's candles, leaving out the first ``unscored`` and any short window."""
-    size = strategy.window_size
-    first = min(max(unscored, size - 1), len(candles))
-    answers = []
-    if first < len(candles):
-        windows = sliding_window_view(candles[first - size + 1 :], size, axis=0)
-        answers = strategy.advise_many(windows.swapaxes(1, 2))
+    first, answers = _answers(strategy, candles, unscored)
     columns = dict(zip(("advice", "extras", "indicators"), _answer_columns(answers)))
     if len(columns["advice"]) != len(candles) - first:
         raise ValueError(f"{type(strategy).__name__} must give one answer per window")
@@ -167,7 +190,7 @@ def _score_block(
 
 
 def _answer_columns(answers: Answers) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """Words, JSON extras and numeric extras. Arrays of words and numbers are never taken apart."""
+    """Words, JSON extras and indicators. Arrays of words and numbers are never taken apart."""
     if isinstance(answers, np.ndarray) and answers.dtype.kind == "U":
         answers = {"advice": answers}
     if isinstance(answers, Mapping) and "advice" in answers:
@@ -176,11 +199,9 @@ def _answer_columns(answers: Answers) -> tuple[pa.Array, pa.Array, pa.Array]:
             words = pa.array(answers["advice"], pa.string())
             return words, pa.nulls(len(words), pa.string()), _as_maps(extras, len(words))
 
-    rows = one_per_window(answers)
-    pairs = [split_advice(answer) for answer in rows]
+    pairs = [split_advice(answer) for answer in one_per_window(answers)]
     words, texts = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
-    numbers = [_numeric_extras(answer) if isinstance(answer, Mapping) else None for answer in rows]
-    return words, texts, pa.array(numbers, _INDICATORS)
+    return words, texts, pa.nulls(len(words), _INDICATORS)
 
 
 def _as_maps(columns: dict[str, np.ndarray], count: int) -> pa.Array:
@@ -189,11 +210,3 @@ def _as_maps(columns: dict[str, np.ndarray], count: int) -> pa.Array:
     values = np.column_stack(list(columns.values())).astype(float).ravel()
     names = pa.array(list(columns)).take(np.tile(np.arange(len(columns)), count))
     return pa.MapArray.from_arrays(len(columns) * np.arange(count + 1), names, values)
-
-
-def _numeric_extras(answer: Mapping[str, object]) -> dict[str, float]:
-    return {
-        str(key): float(value)
-        for key, value in answer.items()
-        if key != "advice" and isinstance(value, Real) and not isinstance(value, bool)
-    }

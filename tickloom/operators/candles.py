@@ -76,7 +76,7 @@ def resample(candles: DataFrame, minutes: Column | int, keys: Sequence[str] = MA
     return bars.select(*keys, from_epoch("bucket").alias("start"), *CANDLE_VALUES)
 
 
-def merge_candles(candles: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_candles(candles: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """The six values of the one bar that each group of distinct candles forms."""
     return candles.groupBy(*keys).agg(
         F.min_by("open", "start").alias("open"),

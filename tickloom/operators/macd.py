@@ -7,7 +7,8 @@ zero. The recurrence is linear, so the state at the start of every block of a lo
 from one summary row per block, and all blocks can then be computed side by side.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,11 @@ from tickloom.operators.advice import advice_where
 from tickloom.operators.series import Series, unpack
 from tickloom.sources.schemas import CANDLE_VALUES
 from tickloom.sources.scratch import materialize
+from tickloom.strategies import HOLD, LONG, SHORT, UNLIMITED
+from tickloom.strategies.builtin import CLOSE, ArrayStrategy
 
 STRATEGY_NAME = "MACD"
+READINGS = ("macd", "signal", "hist")
 
 # What must be known of a series' last bar in order to continue its readings and its advice.
 STATE = ("bar_no", "close", "short_lead", "long_lead", "hist")
@@ -55,6 +59,39 @@ class MacdSettings:
         return F.struct(*[F.lit(value).alias(name) for name, value in vars(self).items()])
 
 
+class Macd(ArrayStrategy):
+    """:func:`advise_by_macd` as a strategy that remembers its averages, which streams can run.
+
+    The averages begin with the first bar, so it keeps its own warm-up of ``history_size`` bars.
+    """
+
+    window_size = 1
+    memory = UNLIMITED
+
+    def __init__(self, settings: MacdSettings = MacdSettings(), history_size: int = 0):
+        self.settings, self.history_size = asdict(settings), history_size
+        self.opening: Opening = None
+        self.marks = [0] * len(STREAK_STATE)
+
+    def configure(self, params: Mapping[str, object]) -> "Macd":
+        return Macd(MacdSettings(**params["settings"]), params["history_size"])
+
+    def advise_many(self, windows: np.ndarray) -> dict[str, np.ndarray]:
+        closes, settings = windows[:, -1, CLOSE], MacdSettings(**self.settings)
+        bars = _advance(closes, settings, self.opening) | {"close": closes}
+        marks = [np.maximum(bars[name], mark) for name, mark in zip(STREAK_STATE, self.marks)]
+        self.opening = [float(bars[name][-1]) for name in STATE]
+        self.marks = [int(mark[-1]) for mark in marks]
+
+        lasted = [bars["bar_no"] - mark >= settings.persistence for mark in marks]
+        words = np.select(lasted, [LONG, SHORT], HOLD)
+        line = bars["long_lead"] - bars["short_lead"]
+        return {
+            "advice": np.where(bars["bar_no"] >= self.history_size, words, None),
+            **dict(zip(READINGS, (line, line - bars["hist"], bars["hist"]))),
+        }
+
+
 def parse_settings(params: Column) -> Column:
     """The settings in a request's JSON ``params``; null unless all are present and usable."""
 
@@ -75,23 +112,18 @@ def with_macd(bars: DataFrame, series: Series) -> DataFrame:
     ``bars`` has ``close`` and a ``settings`` struct. Columns other than candle values must be
     constant within a series. Repeated bars count once.
     """
-    return _per_bar(_block_readings(bars, series, None), series).drop(*STREAK_STATE)
+    return _per_bar(_block_readings(bars, series), series).drop(*STREAK_STATE)
 
 
-def advise_by_macd(bars: DataFrame, series: Series, state: Column | None = None) -> DataFrame:
+def advise_by_macd(bars: DataFrame, series: Series) -> DataFrame:
     """:func:`with_macd`, plus ``advice`` once the histogram has stayed beyond a threshold.
 
-    Advice is null before bar ``history_size``, though those bars count towards a streak. The
-    result has the ``STATE`` and ``STREAK_STATE`` columns, and ``state`` continues a series from a
-    struct of its last ones.
+    Advice is null before bar ``history_size``, though those bars count towards a streak.
     """
     ending, bar_no = F.element_at("readings", -1), F.col("bar_no")
     blocks = series.running(
-        _block_readings(bars, series, state).withColumn("start", F.col("rows")[0]["start"]),
-        **{
-            f"earlier_{mark}": folds.highest(ending[mark]).before().resume(state, mark)
-            for mark in STREAK_STATE
-        },
+        _block_readings(bars, series).withColumn("start", F.col("rows")[0]["start"]),
+        **{f"earlier_{mark}": folds.highest(ending[mark]).before() for mark in STREAK_STATE},
     )
     lasted = [bar_no - F.col(mark) >= F.col("settings.persistence") for mark in STREAK_STATE]
     return (
@@ -133,15 +165,13 @@ def chain_states(endings: np.ndarray, settings: MacdSettings, state: Opening) ->
     return openings
 
 
-def _block_readings(bars: DataFrame, series: Series, state: Column | None) -> DataFrame:
+def _block_readings(bars: DataFrame, series: Series) -> DataFrame:
     blocks = series.pack(bars, [name for name in CANDLE_VALUES if name in bars.columns])
     opening = _no_opening()
-    if state is not None:
-        opening = F.when(state.isNotNull(), F.array(*[state[name] for name in STATE]))
     if series.long is not None:
-        carried = materialize(_block_openings(blocks.where(series.long), series, opening))
+        carried = materialize(_block_openings(blocks.where(series.long), series))
         blocks = blocks.join(carried, [*series.keys, series.block], "left")
-        opening = F.coalesce("carried", opening)
+        opening = F.col("carried")
     return blocks.withColumn("readings", _readings(opening)).drop("carried")
 
 
@@ -169,15 +199,15 @@ def _readings(opening: Column) -> Column:
     return advance("rows.close", "settings", opening)
 
 
-def _block_openings(blocks: DataFrame, series: Series, opening: Column) -> DataFrame:
+def _block_openings(blocks: DataFrame, series: Series) -> DataFrame:
     """The state before each block, from how each block would end if the series began with it."""
 
     @F.arrow_udf("array<array<double>>")
-    def chain(summaries: pa.Array, settings: pa.Array, openings: pa.Array) -> pa.Array:
+    def chain(summaries: pa.Array, settings: pa.Array) -> pa.Array:
         chosen = [MacdSettings(**values) for values in settings.to_pylist()]
         endings = split_lists(summaries, ["first_close", *STATE])
-        chained = map(chain_states, endings, chosen, openings.to_pylist())
-        return pa.array(list(chained), pa.list_(pa.list_(pa.float64())))
+        chained = [chain_states(*of_series, None) for of_series in zip(endings, chosen)]
+        return pa.array(chained, pa.list_(pa.list_(pa.float64())))
 
     summary = F.struct(
         F.col(series.block).alias("block"),
@@ -185,11 +215,11 @@ def _block_openings(blocks: DataFrame, series: Series, opening: Column) -> DataF
         F.element_at("rows", -1)["close"].alias("close"),
         "ending.*",
     )
-    openings = F.arrays_zip(F.col("summaries.block"), chain("summaries", "settings", "opening"))
+    openings = F.arrays_zip(F.col("summaries.block"), chain("summaries", "settings"))
     return (
         blocks.withColumn("ending", F.element_at(_readings(_no_opening()), -1))
-        .select(*series.keys, "settings", opening.alias("opening"), summary.alias("summary"))
-        .groupBy(*series.keys, "settings", "opening")
+        .select(*series.keys, "settings", summary.alias("summary"))
+        .groupBy(*series.keys, "settings")
         .agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
         .select(*series.keys, F.inline(openings).alias(series.block, "carried"))
     )

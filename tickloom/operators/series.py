@@ -58,6 +58,7 @@ class Series:
     order: tuple[str, ...]
     timed: tuple[bool, ...]
     widest: int
+    max_rows: int
     long: Column | None = None
     finer: tuple[DataFrame, ...] = ()
     finer_ties: tuple[DataFrame, ...] = ()
@@ -76,7 +77,7 @@ class Series:
         cuttable = [kind for kind in kinds if isinstance(kind, TimestampNTZType | IntegralType)]
         timed = tuple(kind == TimestampNTZType() for kind in cuttable)
         widest = WIDEST_TIME_BLOCK if timed[0] else WIDEST_NUMBER_BLOCK
-        series = cls(tuple(keys), order, timed, widest)
+        series = cls(tuple(keys), order, timed, widest, max_rows)
 
         sizes = rows.groupBy(*keys).count().withColumn("_hash", F.xxhash64(*keys))
         long = sizes.where(F.col("count") > max_rows).orderBy(F.desc("count"))
@@ -89,7 +90,7 @@ class Series:
         hashes = F.xxhash64(*keys).isin([row["_hash"] for row in longest])
         is_named = reduce(operator.and_, names) & hashes
         is_cut = is_named if len(longest) < MAX_NAMED_SERIES else F.lit(True)
-        return replace(series, long=is_cut)._narrowed(rows.where(is_cut), max_rows)
+        return replace(series, long=is_cut)._narrowed(rows.where(is_cut))
 
     def by(self, *keys: str) -> "Series":
         """The series divided further by more key columns."""
@@ -175,22 +176,25 @@ class Series:
         )
         return self.unblocked_like(rows, result)
 
-    def pack(self, rows: DataFrame, values: Sequence[str], lookback: int = 0) -> DataFrame:
+    def pack(self, rows: DataFrame, values: Sequence[str], lookback: Column | int = 0) -> DataFrame:
         """One row per block, for kernels that work on arrays.
 
         ``rows`` lists the block's distinct order columns and ``values`` in order. It opens with
-        ``borrowed`` rows, at most ``lookback``, from before the block, and ``skipped`` counts
-        the rows of the series before those. Both are 0 without a lookback. All other columns must
-        be constant within a series, and are kept.
+        ``borrowed`` rows from before the block, and ``skipped`` counts the rows of the series
+        before those. Both are 0 without a ``lookback``. That may differ from series to series, and
+        is ignored where a series is too short ever to fill it. All other columns must be constant
+        within a series, and are kept.
         """
         listed = [*self.order, *values]
-        rows = self.with_neighbours(rows, lookback)
-        varying = (*self._partition(), *listed, BORROWED)
+        none = F.lit(0).cast("long")
+        rows = self.blocked(rows).withColumns({"borrowed": none, "skipped": none})
+        if self.long is not None and (isinstance(lookback, Column) or lookback):
+            short = rows.where(~self.long.eqNullSafe(True)).withColumn(self.block, none)
+            rows = short.unionByName(self._overlapping(rows.where(self.long), F.lit(lookback)))
+        varying = (*self._partition(), *listed)
         return rows.groupBy(*self._partition()).agg(
             *[F.first(name).alias(name) for name in rows.columns if name not in varying],
             F.sort_array(F.collect_set(F.struct(*listed)), not self.descending).alias("rows"),
-            F.count(BORROWED).alias("borrowed"),
-            F.coalesce(F.min(BORROWED) - 1, F.lit(0)).alias("skipped"),
         )
 
     def with_neighbours(self, rows: DataFrame, before: int, after: int = 0) -> DataFrame:
@@ -227,12 +231,13 @@ class Series:
         )
         return own.unionByName(borrowed.select(*own.columns))
 
-    def _narrowed(self, rows: DataFrame, max_rows: int) -> "Series":
+    def _narrowed(self, rows: DataFrame) -> "Series":
         """Narrow each block that is too full until it fits. Copies of a row do not count."""
 
         def width(column: int) -> Column:
             place = self._place(column).cast("decimal(20, 0)")
-            fitting = (F.max(place) - F.min(place)).cast("double") / distinct * max_rows * _FILL
+            spacing = (F.max(place) - F.min(place)).cast("double") / distinct
+            fitting = spacing * self.max_rows * _FILL
             power = F.floor(F.log2(fitting))
             return F.when(fitting > 0, F.pow(2, F.least(F.greatest(power, F.lit(0)), F.lit(62))))
 
@@ -241,12 +246,12 @@ class Series:
         blocks = self.blocked(rows).groupBy(*self._partition())
         first = F.min(self._floor(0, F.lit(1))).alias("_first")
         sized = blocks.agg(distinct.alias("_rows"), widths.alias("_widths"), first)
-        full = materialize(sized.where(F.col("_rows") > max_rows))
+        full = materialize(sized.where(F.col("_rows") > self.max_rows))
         lead, tie = (F.get("_widths", column).alias("_width") for column in (0, 1))
         by_lead, by_tie = full.agg(F.count(lead), F.count(tie)).first()
         if by_lead and not self.finer_ties:
             table = full.select(*self._partition(), lead)
-            return replace(self, finer=(*self.finer, table))._narrowed(rows, max_rows)
+            return replace(self, finer=(*self.finer, table))._narrowed(rows)
         if by_tie:
             uncut = _with_tie(F.col("_first"), F.lit(_NULL_PLACE))
             begins = F.col(self.block) if self.finer_ties else uncut
@@ -254,9 +259,35 @@ class Series:
             # The second column only gives the order where a block is a single instant.
             instants = full.select(*self._partition(), F.lit(1).alias("_width"))
             finer = self.finer if self.finer_ties else (*self.finer, instants)
-            return replace(self, finer=finer, finer_ties=ties)._narrowed(rows, max_rows)
+            return replace(self, finer=finer, finer_ties=ties)._narrowed(rows)
         return self
 
+    def _overlapping(self, blocked: DataFrame, lookback: Column) -> DataFrame:
+        """Cut long series anew, by row count, and copy each block's last rows into the next.
+
+        A series' blocks are at least twice its own lookback, so copies add at most half its rows.
+        """
+        size, total, row = F.col("_size"), F.col("_total"), F.col("_row")
+        distinct = F.count_distinct(F.struct(*self.order)).alias("_size")
+        offsets = materialize(
+            blocked.groupBy(*self._partition())
+            .agg(distinct)
+            .withColumn("_offset", F.coalesce(F.sum(size).over(self._earlier_blocks()), F.lit(0)))
+            .withColumn("_total", F.sum(size).over(Window.partitionBy(*self.keys)))
+        )
+        reach = F.when(lookback < total, lookback).otherwise(0).cast("long")
+        width = F.greatest(F.lit(-(-self.max_rows // 2)), 2 * reach)
+        furthest = F.least(row + reach, total - 1)
+        homes = F.sequence(F.floor(row / width), F.floor(furthest / width))
+        return (
+            blocked.join(offsets, self._partition())
+            .withColumn("_row", F.col("_offset") + F.dense_rank().over(self._window()) - 1)
+            .withColumn(self.block, F.explode(homes))
+            .withColumn("borrowed", F.when(F.col(self.block) > 0, reach).otherwise(0))
+            .withColumn("skipped", F.col(self.block) * width - F.col("borrowed"))
+            .select(*blocked.columns)
+        )
+
     def _cut_further(self, rows: DataFrame, widths: DataFrame, begins: Column) -> DataFrame:
         finer = F.when(F.isnotnull("_width") & self.long, begins).otherwise(F.col(self.block))
         place = [*widths.columns[:-2], self.block]

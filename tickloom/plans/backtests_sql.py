@@ -13,22 +13,29 @@ FROM (
 ) WHERE start BETWEEN date_from AND date_to
 """
 
-STRATEGY_ADVICE = f"""
+
+def _window_advice_on(bars: str) -> str:
+    return f"""
 SELECT run_id, start, close,
        CASE WHEN row_number() OVER series >= history_size THEN {WINDOW_RULES} END AS advice
-FROM ({RUN_BARS}) WHERE strategy IN ('dummy', 'momentum', 'breakout')
+FROM ({bars}) WHERE strategy IN ('dummy', 'momentum', 'breakout')
 WINDOW series AS (PARTITION BY run_id ORDER BY start)
 """
 
 
+STRATEGY_ADVICE = _window_advice_on(RUN_BARS)
+
+
 def _number(path: str, kinds: str = "'UBIGINT'") -> str:
     return f"CASE WHEN json_type(doc, '$.{path}') IN ({kinds}) THEN (doc->>'$.{path}')::DOUBLE END"
 
 
 _ANY_NUMBER = "'UBIGINT', 'BIGINT', 'DOUBLE'"
 
-_BARS_WITH_PARAMS = f"""
-FROM ({RUN_BARS}) JOIN (
+
+def _with_params(bars: str) -> str:
+    return f"""
+FROM ({bars}) JOIN (
     SELECT run_id, {_number("short")} AS short_span, {_number("long")} AS long_span,
            {_number("signal")} AS signal_span, {_number("thresholds.persistence")} AS persistence,
            {_number("thresholds.up", _ANY_NUMBER)} AS up,
@@ -38,23 +45,34 @@ FROM ({RUN_BARS}) JOIN (
 WHERE short_span >= 1 AND long_span >= 1 AND up IS NOT NULL AND down IS NOT NULL
 """
 
-_MACD_BARS = f"{_BARS_WITH_PARAMS} AND strategy = 'MACD' AND signal_span >= 1 AND persistence >= 1"
 
-MACD_ADVICE = f"""
+def _macd_advice_on(bars: str) -> str:
+    ours = f"{_with_params(bars)} AND strategy = 'MACD' AND signal_span >= 1 AND persistence >= 1"
+    return f"""
 SELECT run_id, start, close, macd, signal, hist, CASE
     WHEN bar_no < history_size THEN NULL
     WHEN count(*) FILTER (hist > up) OVER recent = persistence THEN 'long'
     WHEN count(*) FILTER (hist < down) OVER recent = persistence THEN 'short'
     ELSE 'hold' END AS advice
-FROM ({macd_readings(_MACD_BARS, "run_id", "short_span", "long_span", "signal_span")})
+FROM ({macd_readings(ours, "run_id", "short_span", "long_span", "signal_span")})
 WINDOW recent AS (PARTITION BY run_id ORDER BY start ROWS (persistence::BIGINT - 1) PRECEDING)
 """
 
-_ALL_ADVICE = f"""
-({STRATEGY_ADVICE}) UNION ALL SELECT run_id, start, close, advice FROM ({MACD_ADVICE})
+
+MACD_ADVICE = _macd_advice_on(RUN_BARS)
+
+
+def advice_on(bars: str) -> str:
+    """The advice of each run's own strategy on a table of bars."""
+    return f"""
+({_window_advice_on(bars)})
+UNION ALL SELECT run_id, start, close, advice FROM ({_macd_advice_on(bars)})
 """
 
 
+_ALL_ADVICE = advice_on(RUN_BARS)
+
+
 def _backtest_of(advice: str) -> str:
     return f"""
 WITH advised AS MATERIALIZED ({advice}), ledger AS MATERIALIZED ({ledger_of("FROM advised")}),
@@ -73,8 +91,10 @@ openings AS (
 )"""
 
 
-BACKTEST_EQUITY_CURVE = f"""
-{_backtest_of(_ALL_ADVICE)}
+def equity_curve_of(advice: str) -> str:
+    """The trades, balance and drawdowns that follow from a table of advice."""
+    return f"""
+{_backtest_of(advice)}
 SELECT *, marketP / max(marketP) OVER run - 1 AS marketDrawdown,
           stratP / nullif(max(stratP) OVER run, 0) - 1 AS stratDrawdown
 FROM (
@@ -85,6 +105,9 @@ FROM (
 ) WINDOW run AS (PARTITION BY run_id ORDER BY start)
 """
 
+
+BACKTEST_EQUITY_CURVE = equity_curve_of(_ALL_ADVICE)
+
 BACKTEST_REPORT = f"""
 {_backtest_of(_ALL_ADVICE)}, totals AS (
     SELECT run_id, risk_free_return, startTime, report_start_price, startBalance,
@@ -117,7 +140,7 @@ FROM (
     SELECT *, row_number() OVER run >= greatest(short_span, long_span, history_size) AS is_due,
            avg(close) OVER (run ROWS (short_span::BIGINT - 1) PRECEDING) AS fast,
            avg(close) OVER (run ROWS (long_span::BIGINT - 1) PRECEDING) AS slow
-    FROM ({_BARS_WITH_PARAMS}) WINDOW run AS (PARTITION BY run_id ORDER BY start)
+    FROM ({_with_params(RUN_BARS)}) WINDOW run AS (PARTITION BY run_id ORDER BY start)
 )
 """
 
@@ -129,6 +152,43 @@ FROM (SELECT *, currentBalance / nullif(startBalance, 0) AS stratP FROM valued)
 WINDOW run AS (PARTITION BY run_id ORDER BY start)
 """
 
+_BREAKOUTS = _window_advice_on(f"SELECT * REPLACE ('breakout' AS strategy) FROM ({RUN_BARS})")
+
+_TRAILING_STOP_ADVICE = f"""
+WITH RECURSIVE signals AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY start) AS bar_no FROM ({_BREAKOUTS})
+), stops AS (
+    SELECT DISTINCT run_id, 0::BIGINT AS bar_no, NULL::VARCHAR AS reason, NULL::DOUBLE AS entry,
+           NULL::DOUBLE AS peak
+    FROM signals
+    UNION ALL
+    SELECT run_id, bar_no, why, if(is_open, coalesce(entry, close), NULL),
+           if(is_open, greatest(peak, close), NULL)
+    FROM (
+        SELECT s.run_id, s.bar_no, close, entry, peak,
+               CASE WHEN entry IS NULL THEN if(advice = 'long', 'entry', NULL)
+                    WHEN round(close / peak, 9) < 0.97e0 THEN 'stop'
+                    WHEN advice = 'short' THEN 'exit' END AS why,
+               coalesce(why = 'entry', entry IS NOT NULL) AS is_open
+        FROM stops p JOIN signals s ON s.run_id = p.run_id AND s.bar_no = p.bar_no + 1
+    )
+)
+SELECT run_id, start, close,
+       CASE WHEN reason = 'entry' THEN 'long' WHEN reason IS NOT NULL THEN 'short'
+            WHEN advice IS NOT NULL THEN 'hold' END AS advice,
+       reason AS ind_reason, if(signals.advice IS NULL, NULL, entry IS NOT NULL) AS ind_holding,
+       if(entry IS NULL, NULL, struct_pack(entry, peak)) AS ind_position
+FROM signals JOIN stops USING (run_id, bar_no)
+"""
+
+TRAILING_STOP_BACKTEST = f"""
+{_backtest_of(_TRAILING_STOP_ADVICE)}
+SELECT run_id, start, close, advice, ind_reason, ind_holding, ind_position, action, currentBalance,
+       stratP / nullif(max(stratP) OVER run, 0) - 1 AS stratDrawdown
+FROM (SELECT *, currentBalance / nullif(startBalance, 0) AS stratP FROM valued)
+WINDOW run AS (PARTITION BY run_id ORDER BY start)
+"""
+
 
 def _with_position(advice: str) -> str:
     return f"""

@@ -4,15 +4,16 @@ Run again on the same ``out_dir``, a job resumes where it stopped. To follow liv
 give the functions of :mod:`tickloom.streaming` a stream from ``read_feed``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.schemas import MARKET, RUN
 from tickloom.sources.tables import output_folder, read_table
 from tickloom.strategies import Checksum, Strategy, StrategyRegistry, default_registry
-from tickloom.streaming import candles, runs, ticks
-from tickloom.streaming.feeds import replay
+from tickloom.streaming import candles, paper, runs, ticks
+from tickloom.streaming.feeds import Replay
 from tickloom.streaming.jobs import Reader, StreamJob
 
 
@@ -36,6 +37,18 @@ def live_advice(
     return _work_off(spark, data_dir, out_dir, start, "ticks", mark_end=True)
 
 
+def live_paper_trading(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    registry: StrategyRegistry | None = None,
+) -> DataFrame:
+    """Every request traded on the live feed: its advice, trades and balance, bar by bar."""
+    requests, registry = read_table(spark, data_dir, "runs"), registry or default_registry()
+    start = partial(paper.start_paper_trading, runs=requests, registry=registry)
+    return _work_off(spark, data_dir, out_dir, start, "ticks", mark_end=True).drop("trade_seq")
+
+
 def stream_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The catalog of recorded ranges, kept current from the live trade feed."""
     return _work_off(spark, data_dir, out_dir, ticks.start_ranges, "ticks")
@@ -45,14 +58,15 @@ def stream_drawdown_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """An alert whenever a market's live price falls three percent below its running peak."""
-    return _work_off(spark, data_dir, out_dir, ticks.start_drawdown_alerts, "ticks")
+    return _work_off(spark, data_dir, out_dir, ticks.start_drawdown_alerts, "ticks", keys=MARKET)
 
 
 def stream_window_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5
 ) -> DataFrame:
     """Each market's candle counts and last candles, after emitting every full window."""
-    return _work_off(spark, data_dir, out_dir, partial(candles.start_windows, size=size), "candles")
+    start = partial(candles.start_windows, size=size)
+    return _work_off(spark, data_dir, out_dir, start, "candles", keys=MARKET)
 
 
 def stream_advice(
@@ -64,18 +78,18 @@ def stream_advice(
     """Advice on every arriving candle, from the strategies that requests name for its market."""
     requests = read_table(spark, data_dir, "runs")
     start = partial(candles.start_advice, runs=requests, registry=registry or default_registry())
-    return _work_off(spark, data_dir, out_dir, start, "candles").drop("extras")
+    return _work_off(spark, data_dir, out_dir, start, "candles", keys=MARKET).drop("extras")
 
 
 def stream_macd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The MACD indicator and its advice, kept up to date as candles arrive."""
-    return _work_off(spark, data_dir, out_dir, candles.start_macd, "candles")
+    return _work_off(spark, data_dir, out_dir, candles.start_macd, "candles", keys=MARKET)
 
 
 def stream_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every live run's position and holdings, kept current as its advice arrives."""
     start = partial(runs.start_positions, runs=read_table(spark, data_dir, "runs"))
-    return _work_off(spark, data_dir, out_dir, start, "advice_log")
+    return _work_off(spark, data_dir, out_dir, start, "advice_log", keys=RUN)
 
 
 def stream_result_reports(
@@ -97,11 +111,12 @@ def _work_off(
     out_dir: str | None,
     start: Callable[..., Reader],
     *tables: str,
+    keys: Sequence[str] = (),
     mark_end: bool = False,
 ) -> DataFrame:
-    """Run a job over each slice of the tables in turn, resuming from the slice before."""
-    job = StreamJob(spark, output_folder(spark, out_dir))
-    for feeds in replay(spark, data_dir, job.folder, *tables, mark_end=mark_end):
-        read_result = start(job, *feeds)
-        job.wait()
+    """Start a job once and replay the tables to it. Its state step works on them by ``keys``."""
+    with StreamJob(spark, output_folder(spark, out_dir)) as job:
+        replay = Replay(spark, data_dir, f"{job.folder}/feeds", tables, keys, mark_end)
+        read_result = start(job, *replay.streams())
+        replay.play(job.catch_up)
     return read_result()

@@ -1,6 +1,8 @@
 """The final results of the streaming jobs as plain DuckDB SQL over the recorded tables."""
 
+from tickloom.plans.backtests_sql import advice_on, equity_curve_of
 from tickloom.plans.candles_sql import USABLE_CANDLES
+from tickloom.plans.catalog_sql import RUN_SETTINGS
 from tickloom.plans.feed_sql import TICK_CANDLE_VALUES, USABLE_TICKS
 from tickloom.plans.signals_sql import BY_MARKET, WINDOW_RULES, macd_readings
 from tickloom.plans.trading_sql import OWN_COSTS, PRICED_ADVICE, ledger_of
@@ -21,6 +23,21 @@ FROM (
 ) {BY_MARKET}
 """
 
+_LIVE_BARS = f"""
+SELECT run_id, strategy, history_size,
+       time_bucket(to_minutes(greatest(candle_size, 1)), ts, TIMESTAMP '1970-01-01') AS start,
+       {TICK_CANDLE_VALUES}
+FROM ({RUN_SETTINGS}) JOIN ({USABLE_TICKS}) USING (exchange, asset, currency)
+WHERE candle_size >= 1 AND {_IS_TIMELY} GROUP BY 1, 2, 3, 4
+"""
+
+LIVE_PAPER_TRADING = f"""
+SELECT run_id, start, close, advice, action, amount, balance,
+       if(advice IS NULL, NULL, currentBalance) AS currentBalance,
+       if(advice IS NULL, NULL, stratDrawdown) AS stratDrawdown
+FROM ({equity_curve_of(advice_on(_LIVE_BARS))})
+"""
+
 STREAM_RANGES = f"""
 WITH gaps AS (
     SELECT *, ts - lag(ts) OVER (PARTITION BY exchange, asset, currency ORDER BY ts) AS gap

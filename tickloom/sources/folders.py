@@ -33,6 +33,11 @@ class Location:
     def touch(self) -> None:
         self._files.create(self._path).close()
 
+    def move_to(self, target: "Location") -> None:
+        """Give a folder another name on the same store."""
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.uri()} to {target.uri()}")
+
     def remove(self) -> None:
         """Remove a folder. Only for folders that the caller made in this run."""
         self._files.cancelDeleteOnExit(self._path)

@@ -15,6 +15,7 @@ from tickloom.strategies.builtin import (
     Confirmed,
     Crossover,
     Momentum,
+    TrailingStop,
     default_registry,
 )
 
@@ -31,5 +32,6 @@ __all__ = [
     "Momentum",
     "Strategy",
     "StrategyRegistry",
+    "TrailingStop",
     "default_registry",
 ]

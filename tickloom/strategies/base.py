@@ -1,11 +1,13 @@
 """What a user implements to have a strategy scored in backtests, on logs and on streams."""
 
+import copy
 import json
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+from pyspark import cloudpickle
 
 LONG = "long"
 SHORT = "short"
@@ -22,19 +24,23 @@ Answers = Sequence[Advice] | np.ndarray | Mapping[str, np.ndarray]
 class Strategy(ABC):
     """A rule that turns the last few candles into advice for the newest one.
 
-    Strategies are copied to executors, so they must be picklable. Backtests and streams score
-    windows in parallel and may score one twice, so there the advice must depend on the window
-    alone. Only a replay of logged calls lets a strategy keep state; see ``memory``.
+    Strategies are copied to executors, so they must be picklable. Windows are scored in parallel,
+    and may be scored twice. The advice must therefore depend on the window alone, unless the
+    strategy declares a ``memory``.
     """
 
     window_size: int
     """How many candles the rule needs."""
 
     memory: int | float | None = None
-    """How many earlier calls can influence an answer. A replay refuses to guess this.
+    """How many earlier calls can influence an answer; ``UNLIMITED`` if there is no bound.
 
-    With a whole number, the calls are shared among tasks. ``UNLIMITED`` accepts that all of them
-    pass through a single task.
+    With more than none, the strategy may remember anything in its attributes. Each run of a
+    backtest and each series of a stream then has its own copy, which sees its windows in order from
+    the end of the warm-up.
+
+    A replay of logged calls refuses to guess this. A whole number lets it share the calls among
+    tasks, while ``UNLIMITED`` accepts that all of them pass through a single one.
     """
 
     def configure(self, params: Mapping[str, object]) -> "Strategy":
@@ -51,7 +57,8 @@ class Strategy(ABC):
 
         ``window`` has at least ``window_size`` rows of open, high, low, close, volume and trades,
         oldest first. Return a word, or a mapping with the word under ``advice`` and any extras.
-        In a backtest, extras that are numbers become ``ind_`` columns of the joint frame.
+        In a backtest, each extra key becomes an ``ind_`` column of the joint frame, whether its
+        values are numbers, texts, booleans, lists or records.
         """
 
     def advise_many(self, windows: np.ndarray) -> Answers:
@@ -79,6 +86,11 @@ class StrategyRegistry(Mapping[str, Strategy]):
         """The names of the strategies that read a request's parameters."""
         return [name for name in self if type(self[name]).configure is not Strategy.configure]
 
+    @property
+    def remembering(self) -> list[str]:
+        """The names of the strategies whose advice depends on earlier calls."""
+        return [name for name in self if self[name].memory]
+
     def for_request(self, name: str, params: str | None) -> Strategy | None:
         """The named strategy under a request's JSON parameters; ``None`` if it cannot use them."""
         if name not in self.configurable:
@@ -90,9 +102,10 @@ class StrategyRegistry(Mapping[str, Strategy]):
             return None
         return configured if configured and _has_window(configured) else None
 
-    @property
-    def longest_window(self) -> int:
-        return max((strategy.window_size for strategy in self.values()), default=1)
+    def for_adviser(self, adviser: Mapping[str, object]) -> Strategy:
+        """The ``strategy`` that a row names, under its ``params`` if it has such a field."""
+        name = adviser["strategy"]
+        return self.for_request(name, adviser["params"]) if "params" in adviser else self[name]
 
     def __getitem__(self, name: str) -> Strategy:
         return self._strategies[name]
@@ -123,6 +136,30 @@ def one_per_window(answers: Answers) -> Sequence[Advice]:
     return [dict(zip(answers, row)) for row in zip(*columns, strict=True)]
 
 
+def save_memory(strategy: Strategy) -> bytes:
+    """What a strategy remembers: its attributes, and those of the strategies inside it."""
+    return cloudpickle.dumps(_attributes(strategy))
+
+
+def with_memory(strategy: Strategy, memory: bytes | None) -> Strategy:
+    """A copy of an unused strategy that goes on from a saved memory, or else from the start."""
+    if not strategy.memory:
+        return strategy
+    return _restored(copy.deepcopy(strategy), cloudpickle.loads(memory) if memory else {})
+
+
+def _attributes(strategy: Strategy) -> dict[str, object]:
+    held = vars(strategy).items()
+    return {name: _attributes(v) if isinstance(v, Strategy) else v for name, v in held}
+
+
+def _restored(strategy: Strategy, attributes: dict[str, object]) -> Strategy:
+    for name, value in attributes.items():
+        inner = getattr(strategy, name, None)
+        setattr(strategy, name, _restored(inner, value) if isinstance(inner, Strategy) else value)
+    return strategy
+
+
 def _has_window(strategy: Strategy) -> bool:
     return isinstance(strategy.window_size, int) and strategy.window_size >= 1
 

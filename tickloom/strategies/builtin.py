@@ -11,6 +11,7 @@ from tickloom.strategies.base import (
     HOLD,
     LONG,
     SHORT,
+    UNLIMITED,
     Advice,
     Answers,
     Strategy,
@@ -29,7 +30,7 @@ CHECKSUM_NOISE = 5e-7
 
 
 class ArrayStrategy(Strategy):
-    """A strategy without state whose rule is written once, over a stack of windows."""
+    """A strategy whose rule is written once, over a stack of windows."""
 
     memory = 0
 
@@ -103,10 +104,7 @@ class Crossover(ArrayStrategy):
 
 
 class Confirmed(Strategy):
-    """Passes on another strategy's advice once it has been given several calls in a row.
-
-    It remembers earlier calls, so it is meant for replays.
-    """
+    """Passes on another strategy's advice once it has been given several calls in a row."""
 
     def __init__(self, inner: Strategy, calls: int = 3):
         self.inner = inner
@@ -122,6 +120,43 @@ class Confirmed(Strategy):
         return {"advice": word if confirmed else HOLD, "proposed": word, "votes": votes}
 
 
+class TrailingStop(Strategy):
+    """Enters on a signal, and leaves on the opposite one or below ``floor`` times the peak since.
+
+    It explains itself with a ``reason``, whether it is ``holding``, and its ``position``.
+    """
+
+    memory = UNLIMITED
+
+    def __init__(self, signal: Strategy | None = None, floor: float = 0.97):
+        self.signal = signal or Breakout()
+        self.window_size = self.signal.window_size
+        self.floor = floor
+        self.position: dict[str, float] | None = None
+
+    def advice(self, window: np.ndarray) -> Advice:
+        return self._follow(self.signal.advice(window), float(window[-1, CLOSE]))
+
+    def advise_many(self, windows: np.ndarray) -> list[Advice]:
+        signals = one_per_window(self.signal.advise_many(windows))
+        return list(map(self._follow, signals, windows[:, -1, CLOSE].tolist()))
+
+    def _follow(self, signal: Advice, close: float) -> Advice:
+        word, _ = split_advice(signal)
+        held, advice, reason = self.position, HOLD, None
+        if held is None:
+            if word == LONG:
+                held, advice, reason = {"entry": close, "peak": close}, LONG, "entry"
+        elif round(close / held["peak"], 9) < self.floor:
+            held, advice, reason = None, SHORT, "stop"
+        elif word == SHORT:
+            held, advice, reason = None, SHORT, "exit"
+        elif close > held["peak"]:
+            held = {**held, "peak": close}
+        self.position = held
+        return {"advice": advice, "reason": reason, "holding": held is not None, "position": held}
+
+
 def default_registry() -> StrategyRegistry:
     """A new registry with the built-in window strategies, to which users may add their own."""
     return StrategyRegistry(dummy=Checksum(), momentum=Momentum(), breakout=Breakout())

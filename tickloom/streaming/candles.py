@@ -1,203 +1,55 @@
-"""Jobs on arriving candles: trailing windows, strategy advice and MACD.
-
-A live strategy cannot take back what it has seen, so a candle is dropped unless it starts later
-than every candle kept before for its market. Each job runs the batch operator on the kept candles
-of a batch, continued from the little that it saved of the earlier ones.
-"""
-
-from collections.abc import Callable
-from dataclasses import dataclass
+"""Jobs on arriving candles: trailing windows, strategy advice and MACD."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.partitions import lookup
-from tickloom.operators import folds, macd
-from tickloom.operators.advice import advise, trailing_windows
+from tickloom.functions.times import from_micros
+from tickloom.operators.advice import all_extras
 from tickloom.operators.candles import is_usable
-from tickloom.operators.ranking import last_rows
+from tickloom.operators.macd import READINGS, Macd, MacdSettings
 from tickloom.operators.requests import DEFAULTS
-from tickloom.operators.series import Series
-from tickloom.sources.schemas import CANDLE_FIELDS, CANDLE_VALUES, MARKET, MARKET_FIELDS
-from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import together
+from tickloom.sources.schemas import MARKET, MARKET_FIELDS
 from tickloom.strategies import StrategyRegistry
+from tickloom.streaming import windows
 from tickloom.streaming.feeds import ARRIVAL_ORDER
 from tickloom.streaming.jobs import Reader, StreamJob
 
-TALLIES = f"""
-    {MARKET_FIELDS}, kept bigint, dropped bigint, last_start timestamp_ntz,
-    seen_to struct<stored_at timestamp_ntz, start timestamp_ntz>"""
-BUFFERS = f"{MARKET_FIELDS}, {CANDLE_FIELDS}"
-WINDOWS = f"{MARKET_FIELDS}, start timestamp_ntz, matrix array<array<double>>"
-ADVICE = f"""
-    {MARKET_FIELDS}, strategy string, start timestamp_ntz, candle_no bigint, advice string,
-    extras string"""
-AVERAGES = f"""
-    {MARKET_FIELDS}, bar_no bigint, close double, short_lead double, long_lead double,
-    hist double, last_not_above bigint, last_not_below bigint"""
-READINGS = f"""
-    {MARKET_FIELDS}, start timestamp_ntz, macd double, signal double, hist double, advice string"""
-
-
-@dataclass(frozen=True)
-class Arrivals:
-    """The kept ``candles`` of batch ``number``, and each market's ``tallies`` before it.
-
-    The batch touches only the state in ``buckets``.
-    """
-
-    number: int
-    buckets: set[int]
-    candles: DataFrame
-    series: Series
-    tallies: DataFrame
-
-    def new_only(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to this batch's candles, with ``kept_before`` for their market."""
-        before = self.tallies.select(*MARKET, "last_start", F.col("kept").alias("kept_before"))
-        return (
-            lookup(rows, before, MARKET, "left")
-            .where(F.isnull("last_start") | (F.col("start") > F.col("last_start")))
-            .fillna(0, ["kept_before"])
-        )
+_ORDER = ARRIVAL_ORDER["candles"]
 
 
 def start_windows(job: StreamJob, candles: DataFrame, size: int) -> Reader:
     """Append every full window to ``windows``. The reader gives each market's counts and buffer."""
-    windows, buffers = job.table("windows", WINDOWS), job.state("buffers", BUFFERS, MARKET)
-
-    def step(arrivals: Arrivals) -> None:
-        number = arrivals.number
-        history = buffers.read(number, arrivals.buckets).unionByName(arrivals.candles)
-        full = arrivals.new_only(trailing_windows(history, arrivals.series, size))
-        together(
-            job.spark,
-            lambda: windows.write(full.select(*MARKET, "start", "matrix"), number),
-            lambda: buffers.write(last_rows(history, MARKET, "start", size), number),
-        )
-
-    def read_state() -> DataFrame:
-        values = F.array(*CANDLE_VALUES).alias("values")
-        buffer = F.sort_array(F.collect_list(F.struct("start", values)))["values"]
-        nested = buffers.read().groupBy(*MARKET).agg(buffer.alias("buffer"))
-        emitted = F.greatest(F.col("kept") - size + 1, F.lit(0)).alias("windows")
-        return (
-            read_tallies()
-            .join(nested, list(MARKET))
-            .select(*MARKET, "kept", "dropped", emitted, "last_start", "buffer")
-        )
-
-    read_tallies = _on_arrivals(job, candles, "windows", step)
-    return read_state
+    job.append(windows.full_windows(candles.where(is_usable()), MARKET, _ORDER, size), "windows")
+    return lambda: job.state("windows", f"{MARKET_FIELDS}, {windows.BUFFER_FIELDS}").select(
+        *MARKET,
+        "kept",
+        "dropped",
+        F.greatest(F.col("kept") - size + 1, F.lit(0)).alias("windows"),
+        from_micros("last_start").alias("last_start"),
+        "buffer",
+    )
 
 
 def start_advice(
     job: StreamJob, candles: DataFrame, runs: DataFrame, registry: StrategyRegistry
 ) -> Reader:
     """Append to ``advice`` what each strategy that ``runs`` names for a market says per candle."""
-    advice, buffers = job.table("advice", ADVICE), job.state("buffers", BUFFERS, MARKET)
-    requested = runs.select(*MARKET, "strategy").distinct()
-    named = job.fixed("strategies", requested.where(F.col("strategy").isin(list(registry))))
-    memory = registry.longest_window
-
-    def step(arrivals: Arrivals) -> None:
-        number = arrivals.number
-        history = buffers.read(number, arrivals.buckets).unionByName(arrivals.candles)
-        bars = lookup(history, named, MARKET).withColumn("history_size", F.lit(0))
-        forgotten = F.greatest(F.col("kept_before") - memory, F.lit(0))
-        advised = arrivals.new_only(advise(bars, arrivals.series.by("strategy"), registry)).select(
-            *MARKET,
-            "strategy",
-            "start",
-            (F.col("bar_no") + forgotten).alias("candle_no"),
-            "advice",
-            "extras",
-        )
-        together(
-            job.spark,
-            lambda: advice.write(advised, number),
-            lambda: buffers.write(last_rows(history, MARKET, "start", memory), number),
-        )
-
-    _on_arrivals(job, lookup(candles, named, MARKET, "left_semi"), "advice", step)
-    return advice.read
+    named = runs.where(F.col("strategy").isin(list(registry)))
+    advisers = named.select(*MARKET, "strategy", F.lit(0).alias("history_size")).distinct()
+    advice = windows.advise(candles.where(is_usable()), advisers, MARKET, _ORDER, registry).select(
+        *MARKET, "strategy", "start", F.col("bar_no").alias("candle_no"), "advice", all_extras()
+    )
+    return job.append(advice, "advice")
 
 
 def start_macd(
     job: StreamJob,
     candles: DataFrame,
-    settings: macd.MacdSettings = macd.MacdSettings(),
+    settings: MacdSettings = MacdSettings(),
     history_size: int = DEFAULTS["history_size"],
 ) -> Reader:
     """Append each candle's MACD readings and advice to ``readings``."""
-    readings, averages = job.table("readings", READINGS), job.state("averages", AVERAGES, MARKET)
-    carried = (*macd.STATE, *macd.STREAK_STATE)
-    constants = {"settings": settings.as_column(), "history_size": F.lit(history_size)}
-
-    def step(arrivals: Arrivals) -> None:
-        known = averages.read(arrivals.number, arrivals.buckets)
-        states = known.select(*MARKET, F.struct(*carried).alias("state"))
-        closes = arrivals.candles.select(*MARKET, "start", "close").withColumns(constants)
-        advised = macd.advise_by_macd(
-            lookup(closes, states, MARKET, "left"), arrivals.series, F.col("state")
-        ).select(*MARKET, "start", "macd", "signal", "advice", *carried)
-        written = readings.write(advised, arrivals.number).select(*known.columns)
-        averages.write(last_rows(known.unionByName(written), MARKET, "bar_no"), arrivals.number)
-
-    _on_arrivals(job, candles, "readings", step)
-    return readings.read
-
-
-def _on_arrivals(
-    job: StreamJob, candles: DataFrame, name: str, step: Callable[[Arrivals], None]
-) -> Reader:
-    """Hand each batch's kept candles to ``step``. Returns a reader of the markets' tallies."""
-    tallies = job.state("tallies", TALLIES, MARKET)
-
-    def admit(batch: DataFrame, number: int) -> None:
-        buckets, series = together(
-            job.spark,
-            lambda: tallies.touched_by(batch),
-            lambda: Series.measure(batch, MARKET, *ARRIVAL_ORDER["candles"]),
-        )
-        known = tallies.read(number, buckets)
-        unseen = materialize(_unseen_candles(batch, known, series))
-        kept = unseen.where("is_kept").select(*MARKET, "start", *CANDLE_VALUES)
-        together(
-            job.spark,
-            lambda: tallies.write(_updated_tallies(known, unseen), number),
-            lambda: step(Arrivals(number, buckets, kept, series.ordered_by("start"), known)),
-        )
-
-    job.each_batch(candles, name, admit)
-    return tallies.read
-
-
-def _unseen_candles(batch: DataFrame, tallies: DataFrame, by_arrival: Series) -> DataFrame:
-    """A batch's usable candles without copies and redeliveries, and whether each ``is_kept``."""
-    marks = tallies.select(*MARKET, "seen_to", F.struct("last_start").alias("state"))
-    unseen = lookup(batch.where(is_usable()), marks, MARKET, "left").where(
-        F.isnull("seen_to") | (F.struct(*by_arrival.order) > F.col("seen_to"))
-    )
-    linked = by_arrival.running(
-        unseen,
-        start_before=folds.latest("start").before(),
-        newest=folds.highest("start").before().resume(F.col("state"), "last_start"),
-    )
-    is_kept = F.isnull("newest") | (F.col("start") > F.col("newest"))
-    originals = linked.where(~F.equal_null("start", "start_before"))
-    return originals.select(*batch.columns, is_kept.alias("is_kept"))
-
-
-def _updated_tallies(tallies: DataFrame, unseen: DataFrame) -> DataFrame:
-    counted = unseen.select(
-        *MARKET,
-        F.col("is_kept").cast("long").alias("kept"),
-        (~F.col("is_kept")).cast("long").alias("dropped"),
-        F.col("start").alias("last_start"),
-        F.struct(*ARRIVAL_ORDER["candles"]).alias("seen_to"),
-    )
-    sums = [F.sum(count).alias(count) for count in ("kept", "dropped")]
-    marks = [F.max(mark).alias(mark) for mark in ("last_start", "seen_to")]
-    return tallies.unionByName(counted).groupBy(*MARKET).agg(*sums, *marks)
+    strategy = Macd(settings, history_size)
+    advised = windows.advise_all(candles.where(is_usable()), MARKET, _ORDER, strategy)
+    readings = (F.col("indicators")[name].alias(name) for name in READINGS)
+    return job.append(advised.select(*MARKET, "start", *readings, "advice"), "readings")

@@ -1,7 +1,7 @@
 """Streams over folders of arriving files, and replays of recorded tables through them."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,9 @@ END_OF_FEED = "10001-01-01"
 
 ROWS_PER_FILE = 500_000
 
+# The most rows that a replay gives one key in a batch. A state step holds about 200 bytes for each.
+KEY_ROWS_PER_BATCH = 2_000_000
+
 _READY = "_READY"
 _ANY_AGE = "36500d"
 
@@ -37,15 +40,15 @@ _EVENT_TIME_SHIFT = 719_528 * DAY
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = 64 << 20
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, oldest first, with the table's schema.
 
-    A batch takes at most so many files, by default one per core, which bounds its size. Age is
-    the store's modification time, so land the files one after the other, in order of arrival.
+    A batch takes files of ``batch_bytes`` in all, or a single larger one. That bounds what a state
+    step has to hold of one busy key. Age is the store's modification time, so land the files one
+    after the other, in order of arrival.
     """
-    limit = files_per_batch or spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", limit)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder)
 
 
@@ -82,48 +85,94 @@ def window_start() -> Column:
     return from_epoch(F.unix_seconds("window.start") - _EVENT_TIME_SHIFT)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, out_dir: str, *tables: str, mark_end: bool = False
-) -> Iterator[list[DataFrame]]:
-    """Recorded tables in the order of their arrival, as two slices or more of one stream each.
+class Replay:
+    """Recorded tables that arrive again, slice by slice, in a folder that running queries watch.
 
-    Work a slice off before taking the next; it is one batch. The order thus rests on the slices'
-    numbers alone, and not on file times, which many stores cannot set. All tables have as many
+    The tables are cut by their order of arrival into two slices or more. A slice is delivered by
+    renaming its folder, so the order rests on the slices' numbers and not on file times; like
+    Spark's own checkpoints, this needs a store that renames atomically. All tables have as many
     slices as the largest, so that none runs far ahead. A job that resumes finds the same slices.
+
+    No value of the columns ``keys`` has more than ``KEY_ROWS_PER_BATCH`` rows in a slice. With
+    ``mark_end``, the last slice ends each feed.
     """
-    root = f"{out_dir}/feeds"
-    ready = Location(spark, f"{root}/{_READY}-*")
-    if not ready.matches():
-        slices = _land(spark, data_dir, root, tables, mark_end)
-        Location(spark, f"{root}/{_READY}-{slices}").touch()
-    for number in range(int(ready.matches()[0].rpartition("-")[2])):
-        yield [
-            spark.readStream.schema(SCHEMAS[table])
-            .option("maxFileAge", _ANY_AGE)
-            .parquet(f"{root}/{table}/slice={number}/*.parquet")
-            for table in tables
-        ]
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        folder: str,
+        tables: Sequence[str],
+        keys: Sequence[str] = (),
+        mark_end: bool = False,
+    ):
+        self._spark, self._folder, self._tables = spark, folder, tables
+        ready = Location(spark, f"{folder}/{_READY}-*")
+        if not ready.matches():
+            slices = self._cut(data_dir, keys)
+            for table in tables:
+                Location(spark, self._arrived(table)).make_folder()
+                if mark_end:
+                    last_slice = f"{self._waiting(table)}/slice={slices - 1}"
+                    end_marker(spark, table).write.mode("append").parquet(last_slice)
+            Location(spark, f"{folder}/{_READY}-{slices}").touch()
+        self.slices = int(ready.matches()[0].rpartition("-")[2])
+
+    def streams(self) -> list[DataFrame]:
+        """A stream of each table."""
+        return [
+            self._spark.readStream.schema(SCHEMAS[table])
+            .options(maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+            .parquet(self._arrived(table))
+            for table in self._tables
+        ]
 
-def _land(
-    spark: SparkSession, data_dir: str, root: str, tables: tuple[str, ...], mark_end: bool
-) -> int:
-    """Cut each table into a folder per slice in one job, and return the number of slices."""
-    cores = spark.sparkContext.defaultParallelism
-    recorded = [read_table(spark, data_dir, table) for table in tables]
-    files = [_file_count(rows, cores) for rows in together(spark, *(t.count for t in recorded))]
-    slices = max(2, math.ceil(max(files) / cores))
-
-    def cut(table: str, rows: DataFrame, parts: int) -> None:
-        number = F.floor(F.spark_partition_id().cast("long") * slices / parts)
-        in_order = rows.repartitionByRange(parts, *ARRIVAL_ORDER[table])
-        write_table(in_order.withColumn("slice", number), f"{root}/{table}", ["slice"])
-        if mark_end:
-            last_slice = f"{root}/{table}/slice={slices - 1}"
-            end_marker(spark, table).write.mode("append").parquet(last_slice)
-
-    together(spark, *(partial(cut, *table) for table in zip(tables, recorded, files)))
-    return slices
+    def play(self, catch_up: Callable[[], None]) -> None:
+        """Deliver the slices that are left, each once ``catch_up`` has dealt with those before."""
+        catch_up()
+        for number in range(self.slices):
+            for table in self._tables:
+                waiting = Location(self._spark, f"{self._waiting(table)}/slice={number}")
+                if waiting.exists():
+                    waiting.move_to(Location(self._spark, f"{self._arrived(table)}/{number}"))
+            catch_up()
+
+    def _waiting(self, table: str) -> str:
+        return f"{self._folder}/{table}/waiting"
+
+    def _arrived(self, table: str) -> str:
+        return f"{self._folder}/{table}/arrived"
+
+    def _cut(self, data_dir: str, keys: Sequence[str]) -> int:
+        """Write each table with a folder per slice, and return the number of slices."""
+        spark, cores = self._spark, self._spark.sparkContext.defaultParallelism
+        recorded = [read_table(spark, data_dir, table) for table in self._tables]
+        sizes = together(spark, *(partial(_total_and_most, rows, keys) for rows in recorded))
+        files = [_file_count(total, cores) for total, _ in sizes]
+        busiest = max(most for _, most in sizes) if keys else 0
+        slices = max(2, math.ceil(max(files) / cores), math.ceil(busiest / KEY_ROWS_PER_BATCH))
+
+        def write(table: str, rows: DataFrame, parts: int) -> DataFrame:
+            number = F.floor(F.spark_partition_id().cast("long") * slices / parts)
+            in_order = rows.repartitionByRange(parts, *ARRIVAL_ORDER[table])
+            sliced = in_order.withColumn("slice", number)
+            return write_table(sliced, self._waiting(table), ["slice"])
+
+        writes = [partial(write, *table) for table in zip(self._tables, recorded, files)]
+        written = together(spark, *writes)
+        # A key's rows may bunch up in time, which only shows once they are cut.
+        while busiest > KEY_ROWS_PER_BATCH and slices < max(files):
+            busiest = max(_total_and_most(rows, ["slice", *keys])[1] for rows in written)
+            if busiest > KEY_ROWS_PER_BATCH:
+                slices = min(max(files), slices * math.ceil(busiest / KEY_ROWS_PER_BATCH))
+                written = together(spark, *writes)
+        return slices
+
+
+def _total_and_most(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """How many rows there are in all, and in the largest group."""
+    total, most = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    return total or 0, most or 0
 
 
 def _file_count(rows: int, cores: int) -> int:

@@ -1,18 +1,32 @@
 """Starting and stopping the streaming queries that make up one job."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.sources.batches import BatchTable, StateTable
-from tickloom.sources.scratch import materialize, scratch_scope
+from tickloom.sources.batches import BatchTable
+from tickloom.sources.folders import Location
+from tickloom.sources.scratch import scratch_scope
+from tickloom.sources.tables import empty_table
+from tickloom.sources.upserts import UpsertTable
 
 # Gives a job's result as it stands when called.
 Reader = Callable[[], DataFrame]
 
+# State lives in RocksDB, off the heap and within one memory budget per executor. A batch saves only
+# its changes to it.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _POLL_SECONDS = 1
 _STARTING = Lock()
 
@@ -20,13 +34,10 @@ _STARTING = Lock()
 class StreamJob:
     """Streaming queries whose tables and saved progress all lie under one folder.
 
-    Starting the same job on the same folder resumes it. Without ``every`` the queries work off
-    what has arrived and end; with an interval such as ``"1 minute"`` they run until stopped. A
-    batch is shuffled into ``partitions``, by default one per core, because each partition of a
-    state store costs files in every batch, however little it holds.
-
-    Order-dependent state is kept in tables (see :meth:`each_batch`) rather than in Spark's keyed
-    state store, which would give all rows of a busy market in a batch to one task.
+    Starting the same job on the same folder resumes it, and leaving a ``with`` block stops it. A
+    batch begins as soon as there are rows, or else ``every`` interval, such as ``"1 minute"``. It
+    is shuffled into ``partitions``, by default one per core, because each partition of a state
+    store costs files in every batch, however little it holds.
     """
 
     def __init__(
@@ -38,11 +49,15 @@ class StreamJob:
     ):
         self.spark = spark
         self.folder = folder
-        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._every = every
         self._partitions = partitions or spark.sparkContext.defaultParallelism
         self._queries: list[StreamingQuery] = []
-        self._states: dict[str, StateTable] = {}
-        self._fixed: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.stop()
 
     def append(self, stream: DataFrame, name: str) -> Reader:
         """Append a stream to the table ``name`` exactly once. Returns a reader of that table."""
@@ -50,74 +65,92 @@ class StreamJob:
         self._start(stream.writeStream.format("parquet").option("path", path), name)
         return lambda: self.spark.read.schema(stream.schema).parquet(path)
 
-    def updates(self, aggregated: DataFrame, name: str, schema: str) -> Reader:
-        """Append each new value of an aggregation's groups to the table ``name`` exactly once.
+    def relay(self, stream: DataFrame, name: str) -> DataFrame:
+        """:meth:`append` a stream, and return that table as a new stream of whole batches.
 
-        The running values live in Spark's state store, so a batch writes only the groups that it
-        changes. Returns a reader of all versions.
+        A query may have only one step with keyed Python state, and none after an aggregation.
         """
-        table = self.table(name, schema)
-        self._start(aggregated.writeStream.outputMode("update").foreachBatch(table.write), name)
-        return table.read
+        self.append(stream, name)
+        return self.spark.readStream.schema(stream.schema).parquet(f"{self.folder}/{name}")
 
     def each_batch(
-        self, stream: DataFrame, name: str, step: Callable[[DataFrame, int], None]
+        self,
+        stream: DataFrame,
+        name: str,
+        step: Callable[[DataFrame, int], None],
+        mode: str = "append",
     ) -> None:
-        """Call ``step`` with each batch and its number.
+        """Call ``step`` with each batch and its number. It should read the batch exactly once.
 
-        After a failure the same batch comes again under the same number. A step that writes only
-        to :meth:`table` and :meth:`state` then replaces what it wrote before.
+        After a failure the same batch comes again under the same number, which does no harm to a
+        :meth:`table` or a :meth:`keyed_table`.
         """
 
         def run(batch: DataFrame, number: int) -> None:
             with scratch_scope():
                 step(batch, number)
 
-        self._start(stream.writeStream.foreachBatch(run), name)
+        self._start(stream.writeStream.outputMode(mode).foreachBatch(run), name)
 
     def table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def state(self, name: str, schema: str, keys: Sequence[str]) -> StateTable:
-        table = StateTable(self.spark, f"{self.folder}/{name}", schema, keys)
-        return self._states.setdefault(name, table)
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
+        path, pending = f"{self.folder}/{name}", f"{self.folder}/pending/{name}"
+        return UpsertTable(self.spark, path, pending, schema, keys, self._partitions)
 
-    def fixed(self, name: str, rows: DataFrame) -> DataFrame:
-        """Rows that every batch needs, computed once however often this job is started."""
-        if name not in self._fixed:
-            self._fixed[name] = materialize(rows)
-        return self._fixed[name]
+    def state(self, name: str, schema: str) -> DataFrame:
+        """The keys and keyed state of the query ``name`` after its last finished batch."""
+        if not Location(self.spark, f"{self._progress(name)}/commits/[0-9]*").matches():
+            return empty_table(self.spark, schema)
+        saved = self.spark.read.format("statestore").load(self._progress(name))
+        return saved.select("key.*", "value.groupState.*")
+
+    def catch_up(self) -> None:
+        """Block until all that has arrived has passed through every query."""
+        for query in self._queries:
+            query.processAllAvailable()
 
     def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise."""
-        try:
+        """Run until stopped or, without an interval, until caught up. A failure stops them all."""
+        with self:
+            if self._every is None:
+                self.catch_up()
+                return
             while not all([query.awaitTermination(_POLL_SECONDS) for query in self._queries]):
                 continue
-        finally:
-            self.stop()
 
     def stop(self) -> None:
         while self._queries:
             self._queries.pop().stop()
 
+    def _progress(self, name: str) -> str:
+        return f"{self.folder}/progress/{name}"
+
     def _start(self, writer: DataStreamWriter, name: str) -> None:
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
+        writer = writer.option("checkpointLocation", self._progress(name))
+        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self._partitions)}
         try:
-            with _shuffle_partitions(self.spark, self._partitions):
-                self._queries.append(writer.trigger(**self._trigger).start())
+            with _starting_with(self.spark, settings):
+                query = writer.trigger(processingTime=self._every or "0 seconds").start()
         except Exception:
             self.stop()
             raise
+        self._queries.append(query)
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so this need only hold that long."""
-    setting = "spark.sql.shuffle.partitions"
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so these need only hold that long."""
     with _STARTING:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, count)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(setting, before)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.partitions import lookup
 from tickloom.operators import ledger
-from tickloom.operators.ranking import last_rows
 from tickloom.sources.documents import decode_documents, report_fields
 from tickloom.sources.responses import rejected
 from tickloom.sources.schemas import RUN
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import together
+from tickloom.streaming.accounts import position_updates
 from tickloom.streaming.feeds import with_watermark
 from tickloom.streaming.jobs import Reader, StreamJob
 
@@ -31,41 +31,35 @@ REJECTED_DOCUMENTS = """
 
 def start_positions(job: StreamJob, advice_log: DataFrame, runs: DataFrame) -> Reader:
     """Append each run's trades to ``ledger``, and keep its holdings current in ``positions``."""
-    trades, positions = job.table("ledger", LEDGER), job.state("positions", POSITIONS, RUN)
-    bought = F.col("lastAction") == ledger.BUY
-    holding = F.when(bought, F.col("asset_held")).when(~bought, F.col("currency_held"))
-    state = F.struct(
-        "trades", "lastAction", "last_trade_at", "last_start", holding.alias("holding")
-    )
+    trades, positions = job.table("ledger", LEDGER), job.keyed_table("positions", POSITIONS, RUN)
+    published = positions.read().columns
 
-    def step(batch: DataFrame, number: int) -> None:
-        known = positions.read(number, positions.touched_by(batch))
-        unseen = (
-            ledger.priced_advice(batch)
-            .transform(lookup, ledger.accounts(runs), RUN)
-            .transform(lookup, known.select("run_id", state.alias("state")), RUN, "left")
-            .where(F.isnull("state") | (F.col("start") > F.col("state.last_start")))
-        )
-        traded = materialize(ledger.with_trades(unseen, ledger.run_series(batch), F.col("state")))
-        current = last_rows(known.unionByName(_positions(traded)), RUN, "last_start")
+    def record(batch: DataFrame, number: int) -> None:
+        updates = materialize(batch)
+        current = updates.where("is_last").withColumnRenamed("start", "last_start")
         together(
             job.spark,
-            lambda: trades.write(ledger.trade_rows(traded, "amount", "balance"), number),
-            lambda: positions.write(current, number),
+            lambda: trades.write(ledger.trade_rows(updates, "amount", "balance"), number),
+            lambda: positions.upsert(current.select(published), number),
         )
 
-    job.each_batch(advice_log, "positions", step)
+    funded = lookup(ledger.priced_advice(advice_log), ledger.accounts(runs), RUN)
+    job.each_batch(position_updates(funded), "positions", record)
     return positions.read
 
 
 def start_reports(job: StreamJob, responses: DataFrame) -> Reader:
-    """Follow each run's newest report in ``report_updates``, however its documents are ordered."""
+    """Keep each run's newest report in ``reports``, however its documents are ordered."""
+    reports = job.keyed_table("reports", REPORTS, RUN)
     quarantine = job.table("rejected_documents", REJECTED_DOCUMENTS)
     fields = report_fields()
 
     def set_aside(batch: DataFrame, number: int) -> None:
         quarantine.write(rejected(decode_documents(batch)), number)
 
+    def upsert(changed: DataFrame, number: int) -> None:
+        reports.upsert(materialize(changed), number)
+
     usable = decode_documents(responses).where(F.isnull("fault"))
     newest = usable.groupBy("run_id").agg(
         F.max("response_id").alias("response_id"),
@@ -73,8 +67,8 @@ def start_reports(job: StreamJob, responses: DataFrame) -> Reader:
         *[F.max_by(fields[name], "response_id").alias(name) for name in REPORT_FIGURES],
     )
     job.each_batch(responses, "rejected_documents", set_aside)
-    updates = job.updates(newest, "report_updates", REPORTS)
-    return lambda: last_rows(updates(), RUN, "versions")
+    job.each_batch(newest, "reports", upsert, mode="update")
+    return reports.read
 
 
 def start_joint_rows(
@@ -118,32 +112,3 @@ def start_joint_rows(
         )
     )
     return job.append(joined, "joint_rows")
-
-
-def _positions(traded: DataFrame) -> DataFrame:
-    """Where each run stands after its rows of :func:`ledger.with_trades`."""
-    bought, holding = F.col("bought"), F.col("holding")
-    traded_at = F.when(F.isnotnull("action"), F.col("start"))
-    asset = F.when(bought, holding).when(~bought, 0.0).otherwise(F.col("asset0"))
-    currency = F.when(bought, 0.0).when(~bought, holding).otherwise(F.col("currency0"))
-    return (
-        traded.groupBy("run_id", "asset0", "currency0")
-        .agg(
-            F.max("trades").alias("trades"),
-            F.max_by(ledger.holds_asset(), "trades").alias("bought"),
-            F.max_by("holding", "trades").alias("holding"),
-            F.max(F.coalesce(traded_at, "state.last_trade_at")).alias("last_trade_at"),
-            F.max("start").alias("last_start"),
-            F.max_by("close", "start").alias("close"),
-        )
-        .select(
-            "run_id",
-            "trades",
-            F.when(bought, ledger.BUY).when(~bought, ledger.SELL).alias("lastAction"),
-            "last_trade_at",
-            "last_start",
-            asset.alias("asset_held"),
-            currency.alias("currency_held"),
-            (asset * F.col("close") + currency).alias("worth"),
-        )
-    )

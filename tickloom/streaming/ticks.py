@@ -1,17 +1,17 @@
 """Jobs on the live trade feed. Each starts its queries and returns a reader of its result."""
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import change
 from tickloom.functions.partitions import lookup
-from tickloom.functions.times import MINUTE
-from tickloom.operators import folds
-from tickloom.operators.advice import advise
-from tickloom.operators.candles import market_series
+from tickloom.functions.times import MINUTE, bucket_start, epoch_seconds, from_epoch
+from tickloom.operators.candles import merge_candles
 from tickloom.operators.catalog import MAX_GAP_MINUTES
 from tickloom.operators.intervals import unite
-from tickloom.operators.ranking import last_rows
 from tickloom.operators.series import Series
 from tickloom.operators.ticks import (
     MAX_DELAY_SECONDS,
@@ -20,10 +20,10 @@ from tickloom.operators.ticks import (
     timing_fault,
     value_fault,
 )
-from tickloom.sources.schemas import CANDLE_FIELDS, CANDLE_VALUES, MARKET, MARKET_FIELDS
+from tickloom.sources.schemas import CANDLE_VALUES, MARKET, MARKET_FIELDS
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import together
-from tickloom.strategies import Strategy, StrategyRegistry
+from tickloom.strategies import Strategy
+from tickloom.streaming import windows
 from tickloom.streaming.feeds import (
     ARRIVAL_ORDER,
     event_window,
@@ -32,86 +32,75 @@ from tickloom.streaming.feeds import (
     with_watermark,
 )
 from tickloom.streaming.jobs import Reader, StreamJob
+from tickloom.streaming.state import Arrays, in_order
+
+RANGES = f"{MARKET_FIELDS}, range_from timestamp_ntz, range_to timestamp_ntz, ticks bigint"
 
-CANDLES = f"{MARKET_FIELDS}, {CANDLE_FIELDS}"
-ADVICE = f"{MARKET_FIELDS}, start timestamp_ntz, close double, advice string"
-SLOTS = f"""
-    {MARKET_FIELDS}, slot timestamp_ntz, range_from timestamp_ntz, range_to timestamp_ntz,
-    ticks bigint"""
-ALERTS = f"""
-    tick_id bigint, {MARKET_FIELDS}, ts timestamp_ntz, price double, peak_tick_id bigint,
-    peak_price double, drawdown double"""
-PEAKS = f"""
-    {MARKET_FIELDS}, peak_price double, peak_tick_id bigint, alerted boolean,
-    seen_to struct<received_at timestamp_ntz, tick_id bigint>"""
+_PEAK = "peak_tick_id bigint, peak_price double"
 
 
 def finished_candles(ticks: DataFrame, minutes: int) -> DataFrame:
     """A stream of candles from the usable, timely ticks, each emitted once it cannot change."""
-    return (
-        _timely_once(ticks, is_usable())
-        .groupBy(event_window(minutes * MINUTE), *MARKET)
-        .agg(*candle_aggregates())
-        .select(*MARKET, window_start().alias("start"), *CANDLE_VALUES)
+    return _candle_windows(ticks, minutes).select(*MARKET, "start", *CANDLE_VALUES)
+
+
+def finished_bars(ticks: DataFrame, sizes: DataFrame) -> DataFrame:
+    """:func:`finished_candles` at each ``candle_size`` that a fixed table lists for a market.
+
+    A time window has one length for all rows, but a session has not. Each finished minute opens a
+    session that lasts to the end of its bar, so Spark emits the bar once the watermark is there.
+    """
+    minutes = _candle_windows(ticks, 1).withColumn("event_time", F.window_time("window"))
+    width = F.col("candle_size").cast("long") * MINUTE
+    sized = lookup(minutes.drop("window"), sizes, MARKET)
+    left = F.col("bucket") + width - epoch_seconds("start") - MINUTE
+    # A minute's event time is its last instant, and a session must have some length.
+    to_bar_end = F.session_window("event_time", F.make_interval(secs=left + 1))
+    bars = merge_candles(
+        sized.withColumn("bucket", bucket_start("start", width)),
+        [*MARKET, "candle_size", "bucket", to_bar_end],
     )
+    return bars.select(*MARKET, "candle_size", from_epoch("bucket").alias("start"), *CANDLE_VALUES)
 
 
 def start_candles(job: StreamJob, ticks: DataFrame, minutes: int) -> Reader:
     """Append finished candles to ``candles``, and the ticks left out to ``rejected_ticks``."""
-    _set_aside(job, ticks)
+    set_aside(job, ticks)
     return job.append(finished_candles(ticks, minutes), "candles")
 
 
 def start_live_advice(job: StreamJob, ticks: DataFrame, strategy: Strategy, minutes: int) -> Reader:
     """Append finished candles to ``candles``, and a strategy's view of each to ``advice``."""
-    candles, advice = job.table("candles", CANDLES), job.table("advice", ADVICE)
-    buffers = job.state("buffers", CANDLES, MARKET)
-    registry = StrategyRegistry(live=strategy)
-
-    def step(batch: DataFrame, number: int) -> None:
-        new = candles.write(batch, number)
-        if new.isEmpty():
-            return
-        known = buffers.read(number, buffers.touched_by(new))
-        history = new.unionByName(known)
-        settings = {"strategy": F.lit("live"), "history_size": F.lit(0)}
-        advised = advise(history.withColumns(settings), market_series(history), registry)
-        fresh = advised.join(known, [*MARKET, "start"], "left_anti")
-        recent = last_rows(history, MARKET, "start", strategy.window_size)
-        together(
-            job.spark,
-            lambda: advice.write(fresh.select(*MARKET, "start", "close", "advice"), number),
-            lambda: buffers.write(recent, number),
-        )
-
-    _set_aside(job, ticks)
-    job.each_batch(finished_candles(ticks, minutes), "advice", step)
-    return advice.read
+    set_aside(job, ticks)
+    candles = job.relay(finished_candles(ticks, minutes), "candles")
+    advised = windows.advise_all(candles, MARKET, ["start"], strategy)
+    return job.append(advised.select(*MARKET, "start", "close", "advice"), "advice")
 
 
 def start_ranges(
     job: StreamJob, ticks: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES
 ) -> Reader:
-    """Follow each market's unbroken stretches of timely ticks, by time slot in ``slot_updates``."""
+    """Keep each market's unbroken stretches of timely ticks in ``ranges``, open ones included."""
     max_gap = max_gap_minutes * MINUTE
-    slots = (
-        _timely_once(ticks.where(~is_end_marker("ts")), F.lit(True))
-        .groupBy(event_window(max_gap), *MARKET)
-        .agg(
+    ranges = job.keyed_table("ranges", RANGES, MARKET)
+
+    def united(pieces: DataFrame) -> DataFrame:
+        alike = pieces.groupBy(*MARKET, "range_from", "range_to")
+        series = Series.measure(pieces, MARKET, "range_from")
+        counted = alike.agg(F.sum("ticks").alias("ticks"))
+        return unite(counted, series, "ticks", max_gap).drop("range_idx")
+
+    def record(batch: DataFrame, number: int) -> None:
+        # No gap fits into one slot, so a slot's ticks are combined before any ordering.
+        pieces = batch.groupBy(*MARKET, bucket_start("ts", max_gap).alias("slot")).agg(
             F.min("ts").alias("range_from"),
             F.max("ts").alias("range_to"),
             F.count("*").alias("ticks"),
         )
-        .select(*MARKET, window_start().alias("slot"), "range_from", "range_to", "ticks")
-    )
-    updates = job.updates(slots, "slot_updates", SLOTS)
-
-    def read() -> DataFrame:
-        pieces = materialize(last_rows(updates(), [*MARKET, "slot"], "ticks").drop("slot"))
-        series = Series.measure(pieces, MARKET, "range_from")
-        return unite(pieces, series, "ticks", max_gap).drop("range_idx")
+        ranges.upsert(materialize(pieces.drop("slot")), number, merge=united)
 
-    return read
+    job.each_batch(_timely_once(ticks.where(~is_end_marker("ts")), F.lit(True)), "ranges", record)
+    return ranges.read
 
 
 def start_drawdown_alerts(job: StreamJob, ticks: DataFrame, floor: float = 0.97) -> Reader:
@@ -119,52 +108,45 @@ def start_drawdown_alerts(job: StreamJob, ticks: DataFrame, floor: float = 0.97)
 
     Only the order of arrival counts, so late ticks are used too.
     """
-    alerts, peaks = job.table("alerts", ALERTS), job.state("peaks", PEAKS, MARKET)
-
-    def step(batch: DataFrame, number: int) -> None:
-        known = peaks.read(number, peaks.touched_by(batch))
-        spells = materialize(_peak_spells(batch, known, floor))
-        raised = spells.where(F.isnotnull("breach") & ~F.col("alerted")).select(
-            "breach.tick_id",
-            *MARKET,
-            "breach.ts",
-            "breach.price",
-            "peak_tick_id",
-            "peak_price",
-            change("peak_price", "breach.price").alias("drawdown"),
-        )
-        settled = spells.withColumn("alerted", F.col("alerted") | F.isnotnull("breach"))
-        current = last_rows(known.unionByName(settled.drop("breach")), MARKET, "seen_to")
-        together(
-            job.spark, lambda: alerts.write(raised, number), lambda: peaks.write(current, number)
-        )
-
-    job.each_batch(ticks, "alerts", step)
-    return alerts.read
 
+    def step(_: dict, rows: Arrays, peak: dict) -> Iterator[Arrays]:
+        prices = rows["price"]
+        highest = np.maximum.accumulate(np.r_[peak.get("peak_price", 0.0), prices])
+        is_peak = prices > highest[:-1]
+        # Ticks are numbered by the peak that they follow; 0 is the last one of earlier batches.
+        spell = np.cumsum(is_peak)
+        setters = np.r_[peak.get("peak_tick_id", 0), rows["tick_id"][is_peak]]
+        below = np.flatnonzero(prices < floor * highest[1:])
+        alerted = np.r_[0 if peak.get("alerted") else -1, spell[below]]
+        raised = below[np.diff(alerted) > 0]
+        peak.update(
+            peak_tick_id=setters[-1], peak_price=highest[-1], alerted=alerted[-1] == spell[-1]
+        )
+        alerts = {name: rows[name][raised] for name in ("tick_id", "ts", "price")}
+        yield alerts | {"peak_tick_id": setters[spell[raised]], "peak_price": highest[raised + 1]}
 
-def _peak_spells(ticks: DataFrame, peaks: DataFrame, floor: float) -> DataFrame:
-    """A ``PEAKS`` row for each peak that the unseen ticks fall under, with its first ``breach``."""
     order = ARRIVAL_ORDER["ticks"]
-    arrival, peak = F.struct(*order), F.col("peak_price")
-    marks = peaks.select(*MARKET, "seen_to", F.struct("peak_price").alias("state"))
-    unseen = lookup(ticks.where(is_usable()), marks, MARKET, "left").where(
-        F.isnull("seen_to") | (arrival > F.col("seen_to"))
+    prices = ticks.where(is_usable()).select(*MARKET, *order, "ts", "price")
+    emits = f"tick_id bigint, ts timestamp_ntz, price double, {_PEAK}"
+    drawdown = change("peak_price", "price").alias("drawdown")
+    alerts = in_order(prices, MARKET, order, step, emits, f"{_PEAK}, alerted boolean").select(
+        "tick_id", *MARKET, "ts", "price", "peak_tick_id", "peak_price", drawdown
     )
-    breach = F.when(F.col("price") < floor * peak, F.struct(*order, "ts", "price"))
+    return job.append(alerts, "alerts")
+
+
+def set_aside(job: StreamJob, ticks: DataFrame) -> None:
+    """Append the unusable and untimely ticks to ``rejected_ticks``, each with its ``fault``."""
+    checked = ticks.withColumn("fault", F.coalesce(value_fault(), timing_fault()))
+    job.append(checked.where(F.isnotnull("fault") & ~is_end_marker("ts")), "rejected_ticks")
+
+
+def _candle_windows(ticks: DataFrame, minutes: int) -> DataFrame:
     return (
-        Series.measure(ticks, MARKET, *order)
-        .running(unseen, peak_price=folds.highest("price").resume(F.col("state"), "peak_price"))
-        .groupBy(*MARKET, peak)
-        .agg(
-            F.min(arrival).alias("first"),
-            F.min(breach).alias("breach"),
-            F.max(arrival).alias("seen_to"),
-        )
-        .join(peaks.drop("seen_to"), [*MARKET, "peak_price"], "left")
-        .withColumn("peak_tick_id", F.coalesce("peak_tick_id", "first.tick_id"))
-        .fillna(False, ["alerted"])
-        .drop("first")
+        _timely_once(ticks, is_usable())
+        .groupBy(event_window(minutes * MINUTE), *MARKET)
+        .agg(*candle_aggregates())
+        .withColumn("start", window_start())
     )
 
 
@@ -172,8 +154,3 @@ def _timely_once(ticks: DataFrame, wanted: Column) -> DataFrame:
     """The wanted, timely ticks without redeliveries. No timely tick falls behind the watermark."""
     timely = ticks.where((wanted & timing_fault().isNull()) | is_end_marker("ts"))
     return with_watermark(timely, "ts", MAX_DELAY_SECONDS).dropDuplicates(["tick_id", "event_time"])
-
-
-def _set_aside(job: StreamJob, ticks: DataFrame) -> None:
-    checked = ticks.withColumn("fault", F.coalesce(value_fault(), timing_fault()))
-    job.append(checked.where(F.isnotnull("fault") & ~is_end_marker("ts")), "rejected_ticks")
