@@ -11,15 +11,19 @@ from tickloom.llm import (
     curriculum,
     encoding,
     exact_dedup,
+    html_extraction,
+    merkle,
     personal_data,
     quality_rules,
     simhash,
     substring_dedup,
+    token_alignment,
     token_shards,
     url_rules,
 )
 from tickloom.llm.corpus import read_corpus_table, read_documents
 from tickloom.llm.tokenizer import Tokenizer, load_tokenizer
+from tickloom.llm.tokenizer_pair import TokenizerPair
 from tickloom.llm.url_rules import ALLOW, BLOCK, SiteRule
 from tickloom.sources.tables import output_folder
 
@@ -37,6 +41,7 @@ SITE_RULES = (
 FOLDS, HELD_OUT_FOLD = 4, 2
 GOOD_FROM_SCORE = 0.7
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +156,39 @@ def training_shards(
     )
 
 
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of all documents, and each one's proof that it belongs to them."""
+    return merkle.build_manifest(read_documents(spark, data_dir)).drop("folded_root", "verified")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without menus, adverts, comments and other clutter."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = html_extraction.extract_main_text(pages, html_extraction.fit_extractor(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual their links are."""
+    files = (_tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    pair = TokenizerPair.load(*files)
+    aligned = token_alignment.align_tokens(read_documents(spark, data_dir), pair)
+    digest = F.when(F.col("n_groups") > 0, _sha256("groups")).otherwise("")
+    digested = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return token_alignment.score_links(digested, pair).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def named_tokenizer(file_name: str, tokenizer_dir: str | None = None) -> Tokenizer:
     """A tokenizer from ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``."""
-    return load_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file_name))
+    return load_tokenizer(_tokenizer_path(file_name, tokenizer_dir))
+
+
+def _tokenizer_path(file_name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file_name)
 
 
 def _sha256(content: ColumnLike) -> Column:

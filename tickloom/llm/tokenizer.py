@@ -63,6 +63,11 @@ class Tokenizer:
         self.size = max(spellings) + 1
         self._spellings = pa.array([spellings.get(n) for n in range(self.size)], pa.binary())
 
+    @property
+    def spellings(self) -> pa.Array:
+        """The bytes that each id decodes to."""
+        return self._spellings
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text. Each distinct chunk of the column is encoded once."""
         data, offsets = flat_bytes(texts)
