@@ -7,8 +7,9 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 from pandas.tseries.offsets import MonthEnd
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, epoch, load_rows
+from tests.helpers import HOME, HOME_KEY, assert_rows, at, epoch, load_rows
 from tests.raw_answers import (
     answers,
     document,
@@ -19,9 +20,10 @@ from tests.raw_answers import (
     usable_documents,
 )
 from tickloom.plans import documents, frames, streams
+from tickloom.sources import documents as sources
 from tickloom.sources.archive import Archive
 from tickloom.sources.batches import BatchTable
-from tickloom.sources.documents import REPORT_NUMBERS, SECTIONS
+from tickloom.sources.documents import REPORT_NUMBERS, SECTIONS, decode_documents
 
 
 def odd_documents() -> list[dict]:
@@ -47,6 +49,8 @@ def odd_documents() -> list[dict]:
     bodies = [
         (5, json.dumps(document(1.0, stratUpdates=nested)).replace("again", "k")),
         *[(9, sound + tail) for tail in ('],"x":[1', '],"closed":true} trailing junk')],
+        *[(9, sound + tail) for tail in (',"x":null', "}} junk", '},"x":{"y":1')],
+        (9, 'null},"envelope":{"again":' + sound),
         (1, document(5.0)),
         (1, document(None, 10.0, 12.0, stratUpdates=updates, trades=trades, more={"x": 1})),
         (1, sound[:-1]),
@@ -63,7 +67,8 @@ def odd_documents() -> list[dict]:
         (9, document(float("nan"))),
         (9, document(1.0, trades=[{"action": 1}])),
         (9, document(1.0, trades=[None])),
-        (9, document(1.0, stratUpdates=[{"indicators": [1]}])),
+        *[(9, document(1.0, stratUpdates=[odd])) for odd in (None, "{}", [], {"indicators": [1]})],
+        *[(9, document(1.0, stratUpdates=[{"date": odd}])) for odd in (1.0, "1", True, [1])],
         (9, document(1.0, performanceReport={"trades": 1.5})),
         (9, document(1.0, performanceReport={"timespan": 3})),
     ]
@@ -228,7 +233,54 @@ def test_merged_runs_replace_all_their_old_rows(spark, data_dir):
         last = moment(max((c["start"] for c in body["stratCandles"] if "start" in c), default=None))
         balance = number(body["performanceReport"].get("startBalance"))
         expected.append((run_id, origin, balance, *[len(body[s]) for s in SECTIONS], last))
-    assert_rows(documents.result_archive_merge(spark, data_dir), expected)
+    merged = documents.result_archive_merge(spark, data_dir)
+    assert_rows(merged.select(merged.columns[:8]), expected)
+
+
+def test_a_merged_run_row_comes_from_its_request_or_is_quarantined(spark, tables, out_dir):
+    def asking(**advisor) -> str:
+        analyzer = {"riskFreeReturn": advisor.pop("risk_free", None)}
+        sections = {"watch": HOME, "tradingAdvisor": advisor, "performanceAnalyzer": analyzer}
+        return json.dumps(sections)
+
+    requests = [
+        asking(method="new", candleSize=5, historySize=7, risk_free=1),
+        asking(method="new", candleSize=5, historySize="7", risk_free="1"),
+        asking(method="new", candleSize=5.5),
+        asking(method=3, candleSize=5),
+        "{",
+    ]
+    old = ("south", "BBB", "YYY", 60, "old", 0, 9.0)
+    data_dir = tables.fill(
+        responses=[
+            response(n, "backtest", document(1.0), run_id=n, request=request)
+            for n, request in enumerate(requests)
+        ],
+        result_runs=[(n, *old, 5.0) for n in (0, 2, 8)],
+    )
+    merged = documents.result_archive_merge(spark, data_dir, out_dir)
+    sound = [(0, *HOME_KEY, 5, "new", 7, 1.0), (1, *HOME_KEY, 5, "new", 200, 2.0), (8, *old)]
+    lacking = [(2, *HOME_KEY, None, "new"), (3, *HOME_KEY, 5, None), (4, *[None] * 5)]
+    assert_rows(
+        merged.select("run_id", *merged.columns[8:]), sound + [(*row, 200, 2.0) for row in lacking]
+    )
+    assert_rows(Archive.newest(spark, out_dir).runs.drop("start_balance"), sound)
+    rejected = spark.read.parquet(f"{out_dir}/rejected_runs").select("run_id", "fault")
+    assert_rows(rejected, [(2, "no_size"), (3, "no_strategy"), (4, "no_market")])
+
+
+def test_only_an_update_that_repeats_a_key_is_kept_as_text(tables):
+    decoded = decode_documents(tables.frame("responses", odd_documents()))
+    updates = decoded.selectExpr("run_id", "inline(document.stratUpdates)")
+    assert_rows(updates.selectExpr("run_id", "text IS NULL"), [(5, False)] * 2 + [(1, True)] * 4)
+
+
+def test_a_sound_body_is_parsed_once(tables, monkeypatch):
+    monkeypatch.setattr(sources, "_with_update_texts", lambda: F.raise_error("parsed again"))
+    body = document(1.0, stratUpdates=[{"date": 1, "indicators": {"bands": [1, {"a": None}]}}])
+    decoded = decode_documents(tables.frame("responses", [response(1, "backtest", body, run_id=1)]))
+    assert decoded.select("fault").collect() == [(None,)]
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
 def test_a_stopped_merge_is_invisible_and_a_repeated_one_changes_nothing(

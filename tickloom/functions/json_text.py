@@ -10,6 +10,13 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# What Spark calls the JSON values that are written as each kind of column.
+_JSON_TYPES = {
+    "string": "^STRING",
+    "int": "^BIGINT",
+    "bigint": "^BIGINT",
+    "double": "^(BIGINT|DECIMAL|DOUBLE)",
+}
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 
 
@@ -18,15 +25,21 @@ def decode(text: ColumnLike, shape: str) -> Column:
 
     On its own ``from_json`` keeps the readable parts of a damaged document, ignores whatever
     follows the first value, and takes an object for a list of one. Decoding the text inside an
-    envelope turns all three into failures. The envelope ends with a key made of the text's own
-    hash, which a text that tries to close the envelope itself cannot contain.
+    envelope turns all three into failures, in the same single pass. The envelope is read as a map,
+    so any member that a text smuggles in shows. Its two keys are made of the text's own hash, which
+    a text that tries to close or reopen the envelope cannot contain.
     """
-    seal = F.xxhash64(as_column(text)).cast("string")
-    envelope = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"'), seal, F.lit('":0}'))
-    is_sealed = F.json_object_keys(envelope) == F.array(F.lit("values"), seal)
-    parsed = F.from_json(envelope, f"values array<{shape}>, damage string", _STRICT)
-    intact = only_if(parsed, lambda p: p.damage.isNull() & (F.size(p["values"]) == 1) & is_sealed)
-    return F.get(intact["values"], 0)
+    text = as_column(text)
+    seal = F.xxhash64(text).cast("string")
+    keys = seal, F.concat(seal, F.lit("."))
+    parts = '{"envelope":{"', keys[0], '":', text, ',"', keys[1], '":null}}'
+    schema = f"envelope map<string, {shape}>, damage string"
+
+    def is_intact(parsed: Column) -> Column:
+        return parsed["damage"].isNull() & (F.map_keys(parsed["envelope"]) == F.array(*keys))
+
+    intact = only_if(F.from_json(F.concat(*map(F.lit, parts)), schema, _STRICT), is_intact)
+    return F.get(F.map_values(intact["envelope"]), 0)
 
 
 def members(text: Column) -> Column:
@@ -58,6 +71,12 @@ def is_absent(variant: Column) -> Column:
     return variant.isNull() | F.is_variant_null(variant)
 
 
+def typed_member(holder: Column, name: str, kind: str) -> Column:
+    """A JSON object's member as a column of this kind; null if it is written as another."""
+    member = F.try_variant_get(holder, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(member).rlike(_JSON_TYPES[kind]), member.try_cast(kind))
+
+
 def is_text(variant: Column) -> Column:
     """True if a JSON value is a string, or is absent."""
     return is_absent(variant) | (F.schema_of_variant(variant) == "STRING")

@@ -21,6 +21,7 @@ from tickloom.functions.times import (
 from tickloom.operators import folds
 from tickloom.operators.intervals import join_by_cells, time_extents
 from tickloom.operators.series import Series
+from tickloom.sources.candle_store import wanted_candles
 from tickloom.sources.schemas import CANDLE_VALUES, MARKET, PRICES
 from tickloom.sources.scratch import materialize
 
@@ -204,18 +205,15 @@ def _spans(requests: DataFrame, grid: Column | int) -> DataFrame:
 def _wanted_minutes(candles: DataFrame, spans: DataFrame) -> DataFrame:
     """The usable candles that the spans can need, once per ``width``, each with its ``bucket``.
 
-    The overall period reaches the scan, and other markets go before copies are looked for.
+    The scan skips what it can, and other markets go before copies are looked for.
     """
     extremes = F.min("first").alias("first"), F.max("end").alias("end")
     lanes = F.ceil(F.count("*") / _TILE_REQUESTS).alias("lanes")
     spans = spans.where("first < end")
     sizes = spans.groupBy(_SIZED_MARKET).agg(*extremes, lanes)
-    first, end = (from_epoch(F.lit(bound).cast("long")) for bound in spans.agg(*extremes).first())
-    start = F.col("start")
-    in_period = candles.where(first.isNull() | (start >= first)).where(end.isNull() | (start < end))
-
-    needed = usable_candles(lookup(in_period, sizes.select(*MARKET), MARKET, "left_semi"))
-    sized = lookup(needed.withColumn("second", epoch_seconds(start)), sizes, MARKET)
+    scanned = wanted_candles(candles, spans)
+    needed = usable_candles(lookup(scanned, sizes.select(*MARKET), MARKET, "left_semi"))
+    sized = lookup(needed.withColumn("second", epoch_seconds("start")), sizes, MARKET)
     bucket = F.col("second") - F.pmod("second", "width")
     return sized.where(_within("second")).withColumn("bucket", bucket).drop("first", "end")
 

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import change
 from tickloom.functions.partitions import lookup
@@ -18,6 +19,7 @@ from tickloom.operators.ranking import last_rows
 from tickloom.operators.series import Series
 from tickloom.sources.archive import Archive
 from tickloom.sources.schemas import RUN
+from tickloom.sources.scratch import materialize
 
 CANDLE_KEY = ["run_id", "start"]
 CURVE_COLUMNS = ("currentBalance", "marketP", "stratP", "marketDrawdown", "stratDrawdown")
@@ -100,10 +102,9 @@ def with_balance(
     rows: DataFrame, series: Series, state: Column | None = None, **extras: folds.Fold
 ) -> DataFrame:
     """Add the price and trade folds, any ``extras``, and what the holding is worth."""
-    in_asset = F.col("lastAmount") * F.col("close")
-    worth = F.when(F.col("lastAction") == SELL, F.col("lastBalance")).otherwise(in_asset)
+    worth = _worth(F.col("lastAction"), F.col("lastBalance"), F.col("lastAmount") * F.col("close"))
     positioned = series.running(rows, **price_folds(state), **trade_folds(state), **extras)
-    return positioned.withColumn("currentBalance", F.coalesce(worth, "start_balance"))
+    return positioned.withColumn("currentBalance", worth)
 
 
 def position_profit(short_ratio: Column | float) -> Column:
@@ -151,11 +152,79 @@ def with_performance(
 
 
 def equity_curve(
-    rows: DataFrame, series: Series, short_ratio: float = 0.0, state: Column | None = None
+    rows: DataFrame,
+    series: Series,
+    short_ratio: float = 0.0,
+    state: Column | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the ``DERIVED_COLUMNS`` to candles that have their trades and ``start_balance``."""
-    valued = with_balance(series.settled(rows), series, state)
-    return with_performance(valued, series, short_ratio, state).drop(series.block)
+    """Add the ``DERIVED_COLUMNS`` to candles that have their trades and ``start_balance``.
+
+    A long run is read once more, for its :func:`block_openings`. ``outline`` may give the same rows
+    for that at a lower cost, without the columns that are only passed on.
+    """
+    rows, blocks = series.blocked(rows), series.within_blocks()
+    if series.long is not None:
+        long = (rows if outline is None else series.blocked(outline)).where(series.long)
+        rows = rows.join(materialize(block_openings(long, series, state)), [*blocks.keys], "left")
+        state = F.col("opening") if state is None else F.coalesce("opening", state)
+    valued = with_balance(rows, blocks, state)
+    return with_performance(valued, blocks, short_ratio, state).drop(series.block, "opening")
+
+
+def block_openings(rows: DataFrame, series: Series, state: Column | None = None) -> DataFrame:
+    """The ``opening`` of each block, a struct of ``STATE_SCHEMA``, from one summary per block.
+
+    The highest balance in a block depends on the trade fields that it inherits. But among rows that
+    inherit the same fields, the balance rises or falls with one known number, so a summary need
+    only keep the ``extremes`` of each such class. They are valued once the inheritance is known.
+    """
+    blocks, across = series.within_blocks(), series.across_blocks()
+    place = [*blocks.keys, "start_balance"]
+    if state is not None:
+        rows, state = rows.withColumn("saved", state), F.col("saved")
+        place.append("saved")
+
+    closing = F.struct("row_no", "close", *trade_folds())
+    numbers = {"close": F.col("close"), "in_currency": F.col("lastBalance")}
+    numbers["in_asset"] = F.col("lastAmount") * F.col("close")
+    sold = (F.col("lastAction") == SELL).alias("sold")
+    extremes = (
+        F.struct(F.first(sold).alias("sold"), *(end(n).alias(name) for name, n in numbers.items()))
+        for end in (F.min, F.max)
+    )
+    summaries = (
+        blocks.running(rows, row_no=folds.count(), opens_at=folds.first("close"), **trade_folds())
+        .groupBy(*place, "opens_at", sold, *map(F.isnull, ("close", "lastAmount", "lastBalance")))
+        .agg(F.max(closing).alias("closing"), F.array(*extremes).alias("extremes"))
+        .groupBy(*place, "opens_at")
+        .agg(F.max("closing").alias("last"), F.collect_list("extremes").alias("extremes"))
+    )
+
+    inherited = across.running(
+        summaries,
+        row_no=folds.total("last.row_no").before().resume(state, "row_no"),
+        startPrice=folds.first("opens_at").resume(state, "startPrice"),
+        close=folds.previous("last.close").resume(state, "close"),
+        **{n: folds.latest(f"last.{n}").before().resume(state, n) for n in trade_folds()},
+    )
+
+    def market(row: Column) -> Column:
+        return F.try_divide(row["close"], "startPrice")
+
+    def strategy(row: Column) -> Column:
+        action = F.when(row["sold"], SELL).when(row["sold"].isNull(), F.col("lastAction"))
+        in_asset = F.coalesce(row["in_asset"], F.col("lastAmount") * row["close"])
+        worth = _worth(action, F.coalesce(row["in_currency"], "lastBalance"), in_asset)
+        return F.try_divide(worth, "start_balance")
+
+    peaks = {}
+    for name, value in (("market_peak", market), ("strat_peak", strategy)):
+        in_block = F.array_max(F.transform(F.flatten("extremes"), value))
+        peaks[name] = folds.highest(in_block).before().resume(state, name)
+    opened = across.running(inherited, **peaks)
+    fields = [name for name in StructType.fromDDL(STATE_SCHEMA).names if name != "start"]
+    return opened.select(*blocks.keys, F.struct(fields).alias("opening"))
 
 
 def traded_candles(archive: Archive) -> DataFrame:
@@ -171,13 +240,12 @@ def archived_balances(archive: Archive) -> DataFrame:
 
 def archived_frame(archive: Archive, short_ratio: float = 0.0) -> DataFrame:
     """The archived runs' joint frame, with trades and round trips but no indicators."""
-    return _frame(traded_candles(archive), archive, short_ratio)
+    return _frame(archive, short_ratio)
 
 
 def archived_frame_with_indicators(archive: Archive, short_ratio: float = 0.0) -> DataFrame:
     """:func:`archived_frame`, with each candle's reading in the map ``indicators``."""
-    rows = attach_indicators(traded_candles(archive), archive.indicators)
-    return _frame(rows, archive, short_ratio)
+    return _frame(archive, short_ratio, archive.indicators)
 
 
 def on_days(first_day: date, last_day: date) -> Column:
@@ -282,7 +350,16 @@ def off_grid_trades(archive: Archive) -> DataFrame:
     )
 
 
-def _frame(rows: DataFrame, archive: Archive, short_ratio: float) -> DataFrame:
-    events = attach_runs(attach_roundtrips(rows, archive.distinct().roundtrips), archive.runs)
+def _worth(action: Column, in_currency: Column, in_asset: Column) -> Column:
+    """What a run holds after its last ``action``; its start balance if that is not known."""
+    return F.coalesce(F.when(action == SELL, in_currency).otherwise(in_asset), "start_balance")
+
+
+def _frame(archive: Archive, short_ratio: float, readings: DataFrame | None = None) -> DataFrame:
+    def with_events(rows: DataFrame) -> DataFrame:
+        return attach_runs(attach_roundtrips(rows, archive.distinct().roundtrips), archive.runs)
+
+    traded = traded_candles(archive)
+    rows = traded if readings is None else attach_indicators(traded, readings)
     series = archive_series(archive).ordered_by("start", "trade_seq", "entry_at")
-    return equity_curve(events, series, short_ratio)
+    return equity_curve(with_events(rows), series, short_ratio, outline=with_events(traded))

@@ -42,6 +42,9 @@ _NULL_PLACE = -(2**63)
 # How full a narrowed block is at most, if its rows are evenly spaced.
 _FILL = 0.75
 
+# Blocks are sized on a sample, which has about so many rows of a full one.
+_SAMPLED_PER_BLOCK = 32
+
 
 @dataclass(frozen=True, eq=False)
 class Series:
@@ -68,9 +71,9 @@ class Series:
     def measure(cls, rows: DataFrame, keys: Sequence[str], *order: str) -> "Series":
         """Find the long series, and widths at which none of their blocks is too large.
 
-        This takes one small aggregation, and a few more if a series is long. The outcome only
-        decides how work is shared out, never a result, so the cheapest table with about the right
-        rows will do, repeats and all.
+        This takes one small aggregation and, if a series is long, one more pass to sample it. The
+        outcome only decides how work is shared out, never a result, so the cheapest table with
+        about the right rows will do, repeats and all.
         """
         max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
         kinds = (rows.schema[name].dataType for name in order[:2])
@@ -90,7 +93,9 @@ class Series:
         hashes = F.xxhash64(*keys).isin([row["_hash"] for row in longest])
         is_named = reduce(operator.and_, names) & hashes
         is_cut = is_named if len(longest) < MAX_NAMED_SERIES else F.lit(True)
-        return replace(series, long=is_cut)._narrowed(rows.where(is_cut))
+        is_drawn = F.pmod(F.xxhash64(*keys, *order), F.lit(max_rows)) < _SAMPLED_PER_BLOCK
+        sample = materialize(rows.where(is_cut & is_drawn).select(*keys, *order).distinct())
+        return replace(series, long=is_cut)._narrowed(sample)
 
     def by(self, *keys: str) -> "Series":
         """The series divided further by more key columns."""
@@ -101,6 +106,14 @@ class Series:
         ties = self.finer_ties if order[1:2] == self.order[1:2] else ()
         return replace(self, order=order, finer_ties=ties)
 
+    def within_blocks(self) -> "Series":
+        """Each block as a series of its own, for :meth:`blocked` rows that bring their past."""
+        return replace(self, keys=tuple(self._partition()), long=None)
+
+    def across_blocks(self) -> "Series":
+        """The series of a table with one row per block, which is never long."""
+        return replace(self, order=(self.block,), long=None)
+
     def in_micros(self, column: str) -> "Series":
         """The same series and blocks, ordered by a column with the time in epoch microseconds."""
         return replace(self.ordered_by(column), timed=(False,))
@@ -232,21 +245,20 @@ class Series:
         return own.unionByName(borrowed.select(*own.columns))
 
     def _narrowed(self, rows: DataFrame) -> "Series":
-        """Narrow each block that is too full until it fits. Copies of a row do not count."""
+        """Narrow each block that is too full until it fits, given a sample of distinct rows."""
+        limit = min(self.max_rows, _SAMPLED_PER_BLOCK)
 
         def width(column: int) -> Column:
             place = self._place(column).cast("decimal(20, 0)")
-            spacing = (F.max(place) - F.min(place)).cast("double") / distinct
-            fitting = spacing * self.max_rows * _FILL
+            fitting = (F.max(place) - F.min(place)).cast("double") / F.count("*") * limit * _FILL
             power = F.floor(F.log2(fitting))
             return F.when(fitting > 0, F.pow(2, F.least(F.greatest(power, F.lit(0)), F.lit(62))))
 
-        distinct = F.approx_count_distinct(F.xxhash64(*self.order))
         widths = F.array(*map(width, range(len(self.timed)))).cast("array<long>")
         blocks = self.blocked(rows).groupBy(*self._partition())
         first = F.min(self._floor(0, F.lit(1))).alias("_first")
-        sized = blocks.agg(distinct.alias("_rows"), widths.alias("_widths"), first)
-        full = materialize(sized.where(F.col("_rows") > self.max_rows))
+        sized = blocks.agg(F.count("*").alias("_rows"), widths.alias("_widths"), first)
+        full = materialize(sized.where(F.col("_rows") > limit))
         lead, tie = (F.get("_widths", column).alias("_width") for column in (0, 1))
         by_lead, by_tie = full.agg(F.count(lead), F.count(tie)).first()
         if by_lead and not self.finer_ties:

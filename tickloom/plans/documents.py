@@ -6,6 +6,7 @@ Of several readable documents for one run, the one with the highest ``response_i
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.operators import results
 from tickloom.operators.ranking import last_rows
@@ -88,11 +89,15 @@ def result_archive_merge(
 
     The merged archive is published as a new version under ``out_dir``, where ``Archive.newest``
     finds it. The first merge starts from the archive in ``data_dir``, later ones from that version.
+    A run's row is made anew from its request, and goes to ``rejected_runs`` instead if that lacks
+    the market, the candle size or the strategy.
     """
     out_dir = output_folder(spark, out_dir)
     archive = Archive.newest(spark, out_dir) or Archive.read(spark, data_dir)
     _, newest = _load(spark, data_dir)
-    incoming = documents.split_documents(newest)
+    sections = documents.split_documents(newest)
+    incoming = replace(sections, runs=materialize(results.incoming_runs(sections)))
+    write_table(incoming.runs.where(F.isnotnull("fault")), f"{out_dir}/rejected_runs")
     merged = results.merge_archives(archive, incoming).publish(out_dir)
     return results.merge_summary(archive, incoming, merged)
 

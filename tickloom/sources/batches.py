@@ -52,16 +52,21 @@ class BatchTable:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(*map(self.folder, batches), mergeSchema=len(batches) > 1)
 
-    def newest_parts(self, column: str, before: int | None = None) -> dict[str, int]:
-        """For a table partitioned by ``column``: the last complete batch that has each value."""
-        counted = {n for n in self.batches() if before is None or n < before}
-        folders = Location(self.spark, f"{self.path}/batch=*/{column}=*").matches()
-        found = ([step.partition("=")[2] for step in folder.split("/")[-2:]] for folder in folders)
-        return dict(sorted((value, int(batch)) for batch, value in found if int(batch) in counted))
-
-    def read_parts(self, column: str, parts: Mapping[str, int]) -> DataFrame:
-        """The rows of some of the :meth:`newest_parts`."""
+    def newest_parts(self, columns: Sequence[str]) -> dict[tuple[str, ...], str]:
+        """For a table partitioned by ``columns``: the last complete folder of each partition."""
+        counted, newest = set(self.batches()), {}
+        pattern = "/".join(f"{name}=*" for name in ("batch", *columns))
+        for match in Location(self.spark, f"{self.path}/{pattern}").matches():
+            steps = match.split("/")[-len(columns) - 1 :]
+            batch, *values = (step.partition("=")[2] for step in steps)
+            if int(batch) in counted:
+                version = int(batch), "/".join([self.path, *steps])
+                newest[tuple(values)] = max(version, newest.get(tuple(values), version))
+        return {values: folder for values, (_, folder) in newest.items()}
+
+    def read_parts(self, parts: Mapping[tuple[str, ...], str]) -> DataFrame:
+        """The rows of some of the :meth:`newest_parts`, with their partition columns."""
         if not parts:
             return empty_table(self.spark, self.schema)
-        folders = (f"{self.folder(batch)}/{column}={value}" for value, batch in parts.items())
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*parts.values()).drop("batch")

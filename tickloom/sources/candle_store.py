@@ -1,26 +1,40 @@
-"""A store of one-minute candles that can be revised without being rewritten as a whole."""
+"""A store of one-minute candles that is read and revised in parts.
 
-from pyspark.sql import DataFrame, SparkSession
+A part is a folder with one month of one bucket of markets. Inside it the candles are sorted by
+market and time, so Parquet's statistics skip the other markets of the bucket.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import month_end
+from tickloom.functions.times import from_epoch, month_end
 from tickloom.sources.batches import BatchTable
 from tickloom.sources.schemas import CANDLE_FIELDS, CANDLE_VALUES, MARKET, MARKET_FIELDS, PRICES
 
-SCHEMA = f"{MARKET_FIELDS}, {CANDLE_FIELDS}, response_id bigint, from_feed boolean"
+MARKET_BUCKETS = 16
+
+# Up to this many wanted markets are named in the scan's filter.
+MAX_NAMED_MARKETS = 1_000
+
+SCHEMA = f"""
+    {MARKET_FIELDS}, {CANDLE_FIELDS}, response_id bigint, from_feed boolean,
+    month_end string, market_bucket int"""
 
 _KEY = (*MARKET, "start")
+_PART = ("month_end", "market_bucket")
+
+# Filters tell apart so many months from 1970 on. Any others count as the first or the last.
+_MONTHS = 1_200
 
 
 class CandleStore:
-    """Candles kept by month. An upsert writes new versions of just the months that it touches.
+    """Candles kept by month and market. An upsert rewrites just the parts that it touches.
 
     Nothing is changed in place, and new versions count only once all of them are written. A stop
     at any point therefore leaves the store as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._versions = BatchTable(spark, path, SCHEMA)
 
     def exists(self) -> bool:
@@ -28,11 +42,15 @@ class CandleStore:
 
     def read(self) -> DataFrame:
         """Every candle once, with the ``response_id`` that last set it; null if it was imported."""
-        return self._current().drop("from_feed")
+        return self.scan().drop("from_feed", *_PART)
+
+    def scan(self) -> DataFrame:
+        """:meth:`read`, with the columns by which :func:`wanted_candles` skips whole parts."""
+        return self._versions.read_parts(self._versions.newest_parts(_PART))
 
     def feed_candles(self) -> DataFrame:
         """The candles that came from :meth:`import_feed`."""
-        return self._current().where("from_feed").select(*_KEY, *CANDLE_VALUES)
+        return self.scan().where("from_feed")
 
     def upsert(self, fetched: DataFrame, imported: DataFrame | None = None) -> None:
         """Add or replace candles: the highest ``response_id`` wins, then the last ``position``.
@@ -53,18 +71,55 @@ class CandleStore:
         self._merge(candles.select(*_KEY, *CANDLE_VALUES, F.lit(True).alias("from_feed")))
 
     def _merge(self, incoming: DataFrame) -> None:
-        months = self._versions.newest_parts("month_end")
-        if months:
-            touched = incoming.select(month_end("start").cast("string")).distinct().collect()
-            months = {month: months[month] for (month,) in touched if month in months}
-        rivals = self._versions.read_parts("month_end", months).unionByName(
-            incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-        )
+        placing = dict(zip(_PART, (month_end("start").cast("string"), _market_bucket())))
+        incoming = incoming.withColumns({**placing, "is_new": F.lit(True)})
+        parts = self._versions.newest_parts(_PART)
+        if parts:
+            touched = incoming.select(F.col("month_end"), F.col("market_bucket").cast("string"))
+            parts = {part: parts[part] for part in touched.distinct().collect() if part in parts}
+        rivals = self._versions.read_parts(parts).unionByName(incoming, allowMissingColumns=True)
+        # Rivals for one minute meet in the ranges that cluster the store, so one shuffle does both.
+        clustered = rivals.repartitionByRange(*_PART, *_KEY).groupBy(*_PART, *_KEY)
         claim = F.struct("from_feed", "response_id", "is_new", *CANDLE_VALUES)
-        winners = rivals.groupBy(*_KEY).agg(F.max(claim).alias("winner"))
-        merged = winners.select(*_KEY, "winner.*", month_end("start").alias("month_end"))
-        gathered = merged.drop("is_new").hint("rebalance", "month_end")
-        self._versions.write(gathered, self._versions.next_batch(), ["month_end"])
+        winners = clustered.agg(F.max(claim).alias("winner")).select(*_PART, *_KEY, "winner.*")
+        in_order = winners.drop("is_new").sortWithinPartitions(*_PART, *_KEY)
+        self._versions.write(in_order, self._versions.next_batch(), _PART)
+
 
-    def _current(self) -> DataFrame:
-        return self._versions.read_parts("month_end", self._versions.newest_parts("month_end"))
+def wanted_candles(candles: DataFrame, spans: DataFrame) -> DataFrame:
+    """At least the candles within ``spans``, selected only by filters that reach the scan.
+
+    A span is a market with the epoch seconds from ``first`` to before ``end``. Any table is
+    filtered by the overall period and, if they are few, by the markets' names. A
+    :meth:`CandleStore.scan` opens only the parts that some span touches.
+    """
+    extremes = F.min("first").alias("first"), F.max("end").alias("end")
+    markets = spans.groupBy(*MARKET).agg(*extremes).take(MAX_NAMED_MARKETS + 1)
+    if len(markets) > MAX_NAMED_MARKETS:
+        markets = spans.agg(*extremes).collect()
+    else:
+        for name in MARKET:
+            candles = candles.where(F.col(name).isin(sorted({row[name] for row in markets})))
+    bounds = min((r.first for r in markets), default=0), max((r.end for r in markets), default=0)
+    first, end = (from_epoch(F.lit(bound).cast("long")) for bound in bounds)
+    start = F.col("start")
+    candles = candles.where(first.isNull() | (start >= first)).where(end.isNull() | (start < end))
+    return _in_touched_parts(candles, spans) if set(_PART) <= set(candles.columns) else candles
+
+
+def _in_touched_parts(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    first = F.coalesce(_month_no(from_epoch("first")), F.lit(0))
+    last = F.coalesce(_month_no(from_epoch(F.col("end") - 1)), F.lit(_MONTHS - 1))
+    reached = F.sequence(*(_market_bucket() * _MONTHS + month for month in (first, last)))
+    touched = [part for (part,) in spans.select(F.explode(reached)).distinct().collect()]
+    month = _month_no(F.col("month_end").cast("date"))
+    return stored.where((F.col("market_bucket") * _MONTHS + month).isin(touched))
+
+
+def _month_no(time: Column) -> Column:
+    number = (F.year(time) - 1970) * 12 + F.month(time) - 1
+    return F.when(number < 0, 0).when(number >= _MONTHS, _MONTHS - 1).otherwise(number)
+
+
+def _market_bucket() -> Column:
+    return F.pmod(F.xxhash64(*MARKET), F.lit(MARKET_BUCKETS)).cast("int")

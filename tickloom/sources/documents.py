@@ -1,20 +1,26 @@
-"""Decoding raw backtest documents and splitting them into tables."""
+"""Decoding raw backtest documents and splitting them into tables.
+
+A body is parsed once. No declared shape can know the names in its indicator updates, so these are
+kept as parsed variants. A variant cannot hold a key twice. Only a body that fails is therefore read
+again, with its updates as text, and only an update that repeats a key is taken apart as text.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import computed_once, only_if
-from tickloom.functions.json_text import decode, has_no_nulls, is_text, members
+from tickloom.functions.json_text import (
+    decode,
+    has_no_nulls,
+    is_absent,
+    is_text,
+    members,
+    typed_member,
+)
 from tickloom.functions.times import from_epoch, parse_report_time
 from tickloom.sources.archive import Archive
-from tickloom.sources.responses import (
-    BACKTEST_ENDPOINT,
-    MARKET_SHAPE,
-    market_names,
-    of_endpoint,
-    with_fault,
-)
-from tickloom.sources.schemas import PRICES, PRICE_FIELDS
+from tickloom.sources.responses import BACKTEST_ENDPOINT, of_endpoint, with_fault
+from tickloom.sources.schemas import MARKET, PRICE_FIELDS, PRICES
 
 # A document's four list sections under the server's names, and what each is called here.
 SECTIONS = {
@@ -47,31 +53,37 @@ _REPORT_SHAPE = ", ".join(
     [f"{name} variant" for name in REPORT_TEXTS]
     + [f"{name} {'bigint' if name == 'trades' else 'double'}" for name in REPORT_NUMBERS]
 )
-DOCUMENT_SHAPE = f"""struct<
+_DOCUMENT_SHAPE = f"""struct<
     stratCandles array<struct<start bigint, {PRICE_FIELDS}>>,
-    stratUpdates array<struct<date bigint, indicators struct<any_name string>>>,
+    stratUpdates array<{{update}}>,
     trades array<struct<date bigint, action variant, amount double, balance double>>,
     roundtrips array<struct<
         entryAt bigint, exitAt bigint, entryBalance double, exitBalance double>>,
     performanceReport struct<{_REPORT_SHAPE}>>"""
-REQUEST_SHAPE = f"""struct<
-    watch struct<{MARKET_SHAPE}>,
-    tradingAdvisor struct<method string, candleSize int, historySize int>,
-    performanceAnalyzer struct<riskFreeReturn double>>"""
+_UPDATE_OUTLINE = "struct<date bigint, indicators struct<any_name string>>"
+_REQUEST_SHAPE = "struct<watch variant, tradingAdvisor variant, performanceAnalyzer variant>"
+_MEMBERS = "map<string, variant>"
+
+# Where a request states the settings of its run: section, key and type.
+_RUN_SETTINGS = {
+    **{name: ("watch", name, "string") for name in MARKET},
+    "candle_size": ("tradingAdvisor", "candleSize", "int"),
+    "strategy": ("tradingAdvisor", "method", "string"),
+    "history_size": ("tradingAdvisor", "historySize", "int"),
+    "risk_free_return": ("performanceAnalyzer", "riskFreeReturn", "double"),
+}
 
 
 def decode_documents(responses: DataFrame) -> DataFrame:
     """Backtest responses with their ``document``, or a ``fault`` and the ``body`` as it came.
 
-    ``update_texts`` holds each update as JSON, since no declared shape can know its fields' names.
+    Each update has its ``date``, and either its parsed ``value`` or its ``text``.
     """
-    update_texts = F.from_json("body", "stratUpdates array<string>")["stratUpdates"]
     fault = F.when(F.isnull("run_id"), "no_run").when(F.isnull("document"), "unreadable")
-    document = only_if(decode("body", DOCUMENT_SHAPE), _is_complete)
+    document = only_if(F.coalesce(_with_parsed_updates(), _with_update_texts()), _is_complete)
     return (
         of_endpoint(responses, BACKTEST_ENDPOINT)
         .withColumn("document", computed_once(document))
-        .withColumn("update_texts", update_texts)
         .transform(with_fault, fault)
     )
 
@@ -137,15 +149,14 @@ def split_documents(documents: DataFrame) -> Archive:
         elements = F.posexplode(f"document.{name}").alias(position, "element")
         return documents.select("run_id", elements).select("run_id", position, "element.*")
 
-    asked = documents.withColumn("asked", computed_once(decode("request", REQUEST_SHAPE)))
+    asked = documents.withColumn("asked", computed_once(decode("request", _REQUEST_SHAPE)))
     return Archive(
         runs=asked.select(
             "run_id",
-            *market_names(F.col("asked.watch")),
-            F.col("asked.tradingAdvisor.candleSize").alias("candle_size"),
-            F.col("asked.tradingAdvisor.method").alias("strategy"),
-            F.col("asked.tradingAdvisor.historySize").alias("history_size"),
-            F.col("asked.performanceAnalyzer.riskFreeReturn").alias("risk_free_return"),
+            *(
+                typed_member(F.col("asked")[holder], key, kind).alias(name)
+                for name, (holder, key, kind) in _RUN_SETTINGS.items()
+            ),
             F.col("document.performanceReport.startBalance").alias("start_balance"),
         ),
         candles=section("stratCandles", "candle_idx").select(
@@ -169,6 +180,44 @@ def split_documents(documents: DataFrame) -> Archive:
     )
 
 
+def _with_parsed_updates() -> Column:
+    """The body in one pass. An update that lacks the documented shape becomes null."""
+
+    def checked(value: Column) -> Column:
+        sent, own = (F.try_variant_get(value, f"$.{k}", "variant") for k in ("indicators", "date"))
+        date = typed_member(value, "date", "bigint")
+        fits = _is_object(value) & (is_absent(sent) | _is_object(sent))
+        return F.when(fits & (is_absent(own) | date.isNotNull()), _update(date, value, F.lit(None)))
+
+    return F.transform(
+        F.array(decode("body", _DOCUMENT_SHAPE.format(update="variant"))),
+        lambda sent: sent.withField("stratUpdates", F.transform(sent["stratUpdates"], checked)),
+    )[0]
+
+
+def _with_update_texts() -> Column:
+    """The body in three passes, for updates in which a key is repeated."""
+
+    def parsed(outline: Column, text: Column) -> Column:
+        value = F.try_parse_json(text)
+        update = _update(outline["date"], value, F.when(value.isNull(), text))
+        return F.when(outline.isNotNull(), update)
+
+    texts = F.from_json("body", "stratUpdates array<string>")["stratUpdates"]
+    return F.transform(
+        F.array(decode("body", _DOCUMENT_SHAPE.format(update=_UPDATE_OUTLINE))),
+        lambda sent: sent.withField("stratUpdates", F.zip_with(sent.stratUpdates, texts, parsed)),
+    )[0]
+
+
+def _update(date: Column, value: Column, text: Column) -> Column:
+    return F.struct(date.alias("date"), value.alias("value"), text.cast("string").alias("text"))
+
+
+def _is_object(value: Column) -> Column:
+    return value.try_cast("struct<any_name string>").isNotNull()
+
+
 def _is_complete(document: Column) -> Column:
     report = document["performanceReport"]
     complete = report.isNotNull() & F.forall(document["trades"]["action"], is_text)
@@ -189,15 +238,12 @@ def _readings(documents: DataFrame) -> DataFrame:
     def is_number(text: Column) -> Column:
         return F.contains(F.lit("-0123456789"), F.left(text, F.lit(1)))
 
-    own = F.filter("members", lambda member: ~member["key"].isin("date", "indicators"))
-    sent = F.try_element_at(F.filter("members", lambda m: m["key"] == "indicators"), F.lit(-1))
-    fields = F.concat(own, F.coalesce(members(sent["text"]), F.array()))
-    updates = F.arrays_zip(F.col("document.stratUpdates.date").alias("date"), "update_texts")
+    text = F.col("update.text")
+    texts = F.when(text.isNull(), _parsed_fields(F.col("update.value"))).otherwise(_fields_of(text))
+    updates = F.posexplode("document.stratUpdates").alias("update_idx", "update")
     return (
-        documents.select("run_id", F.posexplode(updates).alias("update_idx", "update"))
-        .withColumn("members", members(F.col("update.update_texts")))
-        .withColumn("fields", computed_once(_by_name_then_place(fields)))
-        .withColumn("texts", _last_of_each_name(F.col("fields")))
+        documents.select("run_id", updates)
+        .withColumn("texts", computed_once(texts))
         .select(
             "run_id",
             "update_idx",
@@ -210,14 +256,32 @@ def _readings(documents: DataFrame) -> DataFrame:
     )
 
 
-def _by_name_then_place(fields: Column) -> Column:
+def _parsed_fields(update: Column) -> Column:
+    """The JSON text of each field of a parsed update. An indicator wins over an own key."""
+    sent = F.coalesce(F.try_variant_get(update, "$.indicators", _MEMBERS), F.create_map())
+    own = F.map_filter(
+        update.cast(_MEMBERS),
+        lambda key, _: ~key.isin("date", "indicators") & ~F.map_contains_key(sent, key),
+    )
+    return F.transform_values(
+        F.map_concat(own, sent), lambda _, value: F.when(~is_absent(value), F.to_json(value))
+    )
+
+
+def _fields_of(update: Column) -> Column:
+    """The same from an update's text. Of fields with one name, the last counts."""
+
     def placed(field: Column, place: Column) -> Column:
         return F.struct(field["key"].alias("key"), place.alias("place"), field.alias("field"))
 
-    return F.sort_array(F.transform(fields, placed))["field"]
+    def last_of_each_name(fields: Column) -> Column:
+        return F.filter(fields, lambda f, at: ~f["key"].eqNullSafe(F.get(fields, at + 1)["key"]))
 
+    def own_then_sent(listed: Column) -> Column:
+        own = F.filter(listed, lambda member: ~member["key"].isin("date", "indicators"))
+        sent = F.try_element_at(F.filter(listed, lambda m: m["key"] == "indicators"), F.lit(-1))
+        fields = F.concat(own, F.coalesce(members(sent["text"]), F.array()))
+        return F.sort_array(F.transform(fields, placed))["field"]
 
-def _last_of_each_name(fields: Column) -> Column:
-    """A map of sorted fields in which the later one counts: an indicator over an own key."""
-    last = F.filter(fields, lambda f, place: ~f["key"].eqNullSafe(F.get(fields, place + 1)["key"]))
-    return F.map_from_entries(last)
+    by_name = F.transform(F.array(members(update)), own_then_sent)
+    return F.map_from_entries(F.transform(by_name, last_of_each_name)[0])

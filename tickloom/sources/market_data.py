@@ -19,7 +19,7 @@ def open_candles(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's candle store, or else its delivered candles, or else its imported feed."""
     store = CandleStore(spark, f"{folder}/{STORE}")
     if store.exists():
-        return store.read()
+        return store.scan()
     delivered, imported = f"{folder}/candles.parquet", f"{folder}/{FEED_CANDLES}"
     if Location(spark, delivered).exists() or not Location(spark, imported).exists():
         return read_table(spark, folder, "candles")

@@ -5,9 +5,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.functions.times import format_iso, instant
 from tickloom.operators.backtest import all_advice, check_requests
 from tickloom.operators.candles import in_market, requested_bars
 from tickloom.operators.catalog import flatten_ranges
@@ -60,9 +58,8 @@ class Workspace:
         """A market's candles of so many minutes, in time order."""
         request = self._request(market, candle_size, date_start=date_start, date_end=date_end)
         entries = self._datasets.where(in_market(*market))
-        resolved = materialize(resolve_requests(request, entries, self._date_pattern))
-        bars = requested_bars(self._stored_for(market, resolved), resolved)
-        return bars.drop("run_id").orderBy("start")
+        resolved = _accepted(resolve_requests(request, entries, self._date_pattern), market)
+        return requested_bars(self._candles, resolved).drop("run_id").orderBy("start")
 
     def backtest(
         self,
@@ -76,9 +73,9 @@ class Workspace:
         request = self._request(market, candle_size, strategy=strategy, params=params, **settings)
         entries = self._datasets.where(in_market(*market))
         checked = check_requests(request, entries, self.strategies, self._date_pattern)
-        candles = self._stored_for(market, checked)
+        accepted = _accepted(checked, market)
         tables = BacktestTables(self._spark, scratch_folder(self._spark))
-        tables.complete(checked, candles, lambda bars: all_advice(bars, self.strategies))
+        tables.complete(accepted, self._candles, lambda bars: all_advice(bars, self.strategies))
         report = tables.read("reports").drop("run_id").first()
         if report is None:
             raise ValueError(f"there are no candles for {market} in that period")
@@ -92,12 +89,10 @@ class Workspace:
         names = dict(zip(MARKET, market, strict=True))
         return request_table(self._spark, [{**names, "candle_size": candle_size, **settings}])
 
-    def _stored_for(self, market: Market, request: DataFrame) -> DataFrame:
-        """The part of the store that a request can need, as filters that reach the scan."""
-        last_bar_end = F.timestamp_add("MINUTE", "candle_size", "date_to")
-        bounds = format_iso("date_from"), format_iso(last_bar_end)
-        status, lower, upper = request.select("status", *bounds).first()
-        if status != "ok":
-            raise ValueError(f"the request for {market} cannot be served: {status}")
-        in_period = F.col("start").between(instant(lower), instant(upper))
-        return self._candles.where(in_market(*market) & in_period)
+
+def _accepted(request: DataFrame, market: Market) -> DataFrame:
+    request = materialize(request)
+    (status,) = request.select("status").first()
+    if status != "ok":
+        raise ValueError(f"the request for {market} cannot be served: {status}")
+    return request
