@@ -1,4 +1,6 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
+from random import Random
 
 import duckdb
 import pytest
@@ -51,6 +53,22 @@ def test_job_agrees_with_sql_on_odd_rows(spark, tmp_path):
     assert found == by_sql(f"{tmp_path}/documents.parquet/*.parquet")
 
 
+def test_job_agrees_with_a_plain_dictionary(spark, tmp_path):
+    random = Random(0)
+    texts = [None, *("".join(random.choices("aAéÉ ", k=random.randrange(5))) for _ in range(999))]
+    rows = list(zip(random.sample(range(-2_000, 2_000), len(texts)), texts))
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[(text or "").encode().lower()].append(doc_id)
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tally(jobs.exact_duplicate_groups(spark, str(tmp_path)), *VERDICT, "text_sha256")
+    assert found == Counter(
+        (doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
+
+
 def test_dropping_leaves_one_whole_row_per_text(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     left = drop_exact_duplicates(docs, fold_case=True)

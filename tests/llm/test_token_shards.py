@@ -2,6 +2,7 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -19,6 +20,37 @@ def write(docs, folder, **settings):
     )
 
 
+def plain_slot(number: int, count: int, key: str) -> int:
+    """Eight Feistel steps with the mixer of SplitMix64, on plain integers, until in range."""
+    half = 1
+    while 4**half < count:
+        half += 1
+    secret = hashlib.shake_128(key.encode()).digest(64)
+    left, right = divmod(number, 2**half)
+    for at in range(0, 64, 8):
+        mixed = (right + int.from_bytes(secret[at : at + 8], "little")) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            mixed = (mixed ^ mixed >> shift) * factor % 2**64
+        left, right = right, left ^ mixed >> 64 - half
+    image = left * 2**half + right
+    return image if image < count else plain_slot(image, count, key)
+
+
+def test_job_lays_the_sequences_out_in_the_order_of_a_plain_feistel_network(
+    spark, sample_dir, tmp_path
+):
+    index = jobs.training_shards(spark, sample_dir, str(tmp_path)).orderBy("sequence").collect()
+    slots = [plain_slot(number, len(index), "epoch-0") for number in range(len(index))]
+    assert [row.slot for row in index] == slots != sorted(slots)
+
+    records = list(read_sequences(f"{tmp_path}/shards"))
+    stream = np.concatenate([records[slot][: row.n_tokens] for slot, row in zip(slots, index)])
+    found = np.split(stream, np.flatnonzero(stream == END) + 1)[:-1]
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    expected = [(*library_ids(jobs.BYTE_TOKENIZER, text), END) for text in texts]
+    assert Counter(tuple(ids.tolist()) for ids in found) == Counter(expected)
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 3, 4, 5, 16, 17, 1_000, 4_097])
 def test_every_sequence_gets_a_slot_of_its_own(count):
     assert sorted(permute(np.arange(count), count, "key")) == list(range(count))

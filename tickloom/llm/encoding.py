@@ -35,7 +35,8 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``doc_id`` and ``text`` for every row of ``ids``.
 
     Null lists decode to the empty text, null and unknown ids are skipped, and bytes that form no
-    character become U+FFFD.
+    character become U+FFFD. Long lists are decoded whole. Repeated rows and null ids are returned
+    like any others. Other columns are ignored, and no rows give no rows.
     """
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
