@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all rows that the stage before it left.
-All but the last return the columns of ``documents``. This file belongs with ``tickloom.llm``.
+All but the last return the columns of ``documents``. Each reads even very long texts whole, turns an
+empty table into an empty one, and is not disturbed by extra columns, whatever their names. This
+file belongs with ``tickloom.llm``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,31 +17,43 @@ from tickloom.sources.scratch import release
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what fails the quality rules, with cutoffs certified on the folder's ``labels``.
 
-    Null and empty texts go; repeated rows share their verdict.
+    Null and empty texts go, and very long ones are measured whole. A null language is a stratum of
+    its own. Repeated rows share their verdict; of equally good cutoffs the loosest applies.
     """
     return quality_rules.drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts equal but for the case of A to Z, null as empty, keep the one with the last id."""
+    """Of texts equal but for the case of A to Z, null as empty, keep the one with the last id.
+
+    Very long texts are compared whole. Of repeated rows, or rows that tie in the id, one stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs, **jobs.EXACT_MATCH)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each SimHash group keep one row with the smallest id. Wordless texts are one group."""
+    """Of each SimHash group keep one row with the smallest id.
+
+    Null, empty and wordless texts are one group, and every shingle of a very long text counts. Of
+    repeated rows, or rows that tie in the id, one stays.
+    """
     return simhash.drop_near_duplicates(docs, **jobs.NEAR_MATCH)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents to meet the sources' targets, and sort them for training.
 
-    Null is a source of its own, and wordless texts are never taken.
+    Null is a source of its own, and wordless texts are never taken. A very long text is taken whole
+    or not at all. Repeated rows each count as a document, and ties are broken by id and text.
     """
     return curriculum.mix_documents(docs, curriculum.cycle_schedules(docs, jobs.SCHEDULES))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` for every row, repeats included; null has no tokens."""
+    """``doc_id``, ``ids`` and ``n_tokens`` for every row, repeats included.
+
+    A null or empty text has no tokens, and a very long one is encoded whole.
+    """
     encoded = encoding.encode_documents(docs, jobs.named_tokenizer(jobs.WORD_TOKENIZER))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
