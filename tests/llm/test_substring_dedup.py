@@ -26,6 +26,14 @@ def plain_removal(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def plain_reports(rows: list[tuple], length: int) -> list[tuple]:
+    """Per row: its spans at this length, each with its number of words."""
+    return [
+        tuple((start, stop, len(row[1].encode()[start:stop].split())) for start, stop in spans)
+        for row, (_, _, spans, _) in zip(rows, plain_removal(rows, length))
+    ]
+
+
 def test_job_agrees_with_brute_force_around_the_threshold(spark, sample_dir, tmp_path):
     sample = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()[:120]
     passages = [random.Random(n).randbytes(500).hex()[:n] for n in (399, 400, 401, 1_000)]
@@ -34,23 +42,35 @@ def test_job_agrees_with_brute_force_around_the_threshold(spark, sample_dir, tmp
         "z" * 400, "y" * 401, "ab" * 900, "é" + passages[3][:399] + "ä", "©" + passages[3][:399]
     ]
     texts += [text[:700] + "!" + text[701:] for text in sample[:20]]
+    for n_words in (50, 51):
+        passage = " ".join(f"{n_words}{n:03d}" for n in range(n_words))
+        texts += [f"<{passage}<", f">{passage}>"]
     rows = odd_rows() + list(enumerate(sample + texts, 100))
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
-    assert tally(jobs.repeated_passages(spark, str(tmp_path))) == Counter(
-        (doc_id, size, size - len(remaining), len(spans), hashlib.sha256(remaining).hexdigest())
-        for doc_id, size, spans, remaining in plain_removal(rows, 400)
-    )
+    expected = Counter()
+    for removal, reported in zip(plain_removal(rows, 400), plain_reports(rows, 250)):
+        doc_id, size, spans, left = removal
+        cut = size - len(left), len(spans), hashlib.sha256(left).hexdigest()
+        n_long = sum(n_words > 50 for *_, n_words in reported)
+        further = n_long, cut[0] / (size or 1), left.decode(errors="replace")
+        expected[doc_id, size, *cut, *further] += 1
+    found = tally(jobs.repeated_passages(spark, str(tmp_path)).drop("spans"))
+    assert found == expected
+    flags = {row[0]: (row[2], row[5]) for row in found}
+    assert [flags[doc_id] for doc_id, _ in rows[-4:]] == [(0, 0), (0, 0), (0, 1), (0, 1)]
 
 
 def test_small_pieces_and_crowded_cells_change_nothing(spark):
     rng = random.Random(0)
     phrases = ["".join(rng.choices("abcdef", k=rng.randint(5, 45))) for _ in range(25)] + ["a" * 50]
     rows = [(n, "".join(rng.choices(phrases, k=rng.randrange(9)))) for n in range(120)]
-    cut = remove_repeated_passages(documents(spark, rows), 43, piece_starts=17, cell_positions=400)
+    sizes = {"piece_starts": 17, "cell_positions": 400}
+    cut = remove_repeated_passages(documents(spark, rows), 43, report_bytes=27, **sizes)
     found = Counter(
-        (r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), r.remaining) for r in cut.collect()
+        ((doc_id, size, tuple(spans), remaining), tuple(reported))
+        for doc_id, size, spans, remaining, reported in cut.collect()
     )
-    assert found == Counter(plain_removal(rows, 43))
+    assert found == Counter(zip(plain_removal(rows, 43), plain_reports(rows, 27)))
 
 
 def test_no_rows_give_no_rows(spark):

@@ -40,6 +40,9 @@ SITE_RULES = (
 )
 FOLDS, HELD_OUT_FOLD = 4, 2
 GOOD_FROM_SCORE = 0.7
+# Repeats too short to be cut are still flagged if they have more words than this. They are searched
+# for from five bytes a word.
+LONG_PASSAGE_WORDS = 50
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
@@ -100,14 +103,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document once all passages of 400 bytes that repeat are cut out."""
-    cut = substring_dedup.remove_repeated_passages(read_documents(spark, data_dir))
+    """What is left of each document once all passages of 400 bytes that repeat are cut out.
+
+    ``n_long_repeats`` counts its repeated passages of over fifty words, cut or not.
+    """
+    docs = read_documents(spark, data_dir)
+    cut = substring_dedup.remove_repeated_passages(docs, report_bytes=5 * LONG_PASSAGE_WORDS)
+    removed = F.col("n_bytes") - F.octet_length("remaining")
+    long = F.filter("reported", lambda passage: passage["n_words"] > LONG_PASSAGE_WORDS)
     return cut.select(
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.octet_length("remaining")).alias("n_removed"),
+        removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         _sha256("remaining").alias("kept_sha256"),
+        F.size(long).cast("long").alias("n_long_repeats"),
+        F.zeroifnull(F.try_divide(removed, "n_bytes")).alias("removed_share"),
+        "spans",
+        F.make_valid_utf8(F.col("remaining").cast("string")).alias("text"),
     )
 
 

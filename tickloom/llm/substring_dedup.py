@@ -17,45 +17,58 @@ from tickloom.llm.corpus import row_key, staged
 from tickloom.llm.minimizers import minimizer_runs
 from tickloom.llm.ragged import small_batches
 from tickloom.llm.suffix_ranks import merge_ranges, repeated_starts
-from tickloom.llm.text import or_empty
+from tickloom.llm.text import WORD, or_empty
 from tickloom.sources.scratch import release
 
-_SPANS = "array<struct<start: long, stop: long>>"
+_SPANS = "array<struct<start: long, stop: long, length: int>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 400, piece_starts: int = 16_384, cell_positions: int = 500_000
+    docs: DataFrame,
+    min_bytes: int = 400,
+    report_bytes: int | None = None,
+    piece_starts: int = 16_384,
+    cell_positions: int = 500_000,
 ) -> DataFrame:
     """Cut out each byte under a string of ``min_bytes`` that also starts anywhere else.
 
     All occurrences go, also overlapping ones within one document; no match crosses documents.
     Returns ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs as ``start`` and ``stop``
-    in UTF-8 bytes) and the ``remaining`` bytes, which may begin or end inside a character. The
-    other two parameters only bound what a task holds at once.
+    in UTF-8 bytes) and the ``remaining`` bytes, which may begin or end inside a character.
+    ``reported`` lists the runs under repeated strings of ``report_bytes``, by default the same,
+    each with its ``n_words``. The doubling passes that length on its way, so shorter repeats can be
+    flagged without being cut. The last two parameters only bound what a task holds at once.
 
     A null text counts as empty. Long texts are ranked in overlapping pieces, with the same result.
     Repeated rows repeat each other and are each returned; null ids are like any others. Other
     columns are ignored, and no rows give no rows.
     """
-    if not 0 < min_bytes <= 1 << 20:
-        raise ValueError("min_bytes must be positive and at most a mebibyte")
+    shortest = min_bytes if report_bytes is None else report_bytes
+    if not 0 < shortest <= min_bytes <= 1 << 20:
+        raise ValueError("report_bytes and min_bytes must rise from 1 to at most a mebibyte")
     texts = docs.select(row_key(), or_empty().cast("binary").alias("content"))
-    suspects = _suspect_starts(texts, min_bytes)
-    pieces = staged(_pieces(_with_spans(texts, suspects), min_bytes, piece_starts))
-    repeats = repeated_starts(pieces, min_bytes, cell_positions)
+    suspects = _suspect_starts(texts, shortest)
+    starts_each = max(piece_starts, min_bytes - shortest)
+    pieces = staged(_pieces(_with_spans(texts, suspects), shortest, starts_each))
+    repeats = repeated_starts(pieces, sorted({shortest, min_bytes}), cell_positions)
 
     covered = repeats.join(pieces.select("piece", "row_key", "base"), "piece").select(
         "row_key",
         (F.col("base") + F.col("start")).alias("start"),
-        (F.col("base") + F.col("stop") + min_bytes - 1).alias("stop"),
+        (F.col("base") + F.col("stop") + F.col("length") - 1).alias("stop"),
+        "length",
     )
     removals = staged(_spans_per_text(covered))
     release(suspects, pieces)
-    return _with_spans(texts, removals).select(
+    marked = _with_spans(texts, removals).withColumns(
+        {"spans": _spans_of(min_bytes), "reported": _spans_of(shortest)}
+    )
+    return marked.select(
         "row_key.doc_id",
         F.octet_length("content").cast("long").alias("n_bytes"),
         "spans",
         _outside(F.col("content"), F.col("spans")).alias("remaining"),
+        F.transform("reported", _with_word_count).alias("reported"),
     )
 
 
@@ -73,14 +86,26 @@ def _suspect_starts(texts: DataFrame, length: int) -> DataFrame:
         texts.mapInArrow(sample_batches, f"row_key {key_type}, start long, stop long, core long")
     )
     shared = staged(runs.groupBy("core").count().where("count > 1").select("core"))
-    suspects = staged(_spans_per_text(lookup(runs, shared, ["core"], "left_semi").drop("core")))
+    repeated = lookup(runs, shared, ["core"], "left_semi").drop("core")
+    suspects = staged(_spans_per_text(repeated.withColumn("length", F.lit(length))))
     release(runs, shared)
     return suspects
 
 
 def _spans_per_text(ranges: DataFrame) -> DataFrame:
-    spans = F.sort_array(F.collect_list(F.struct("start", "stop")))
-    return merge_ranges(ranges.distinct(), "row_key").groupBy("row_key").agg(spans.alias("spans"))
+    """Each text's ranges, united among those found for strings of the same ``length``."""
+    spans = F.sort_array(F.collect_list(F.struct("start", "stop", "length"))).alias("spans")
+    return merge_ranges(ranges.distinct(), "row_key", "length").groupBy("row_key").agg(spans)
+
+
+def _spans_of(length: int) -> Column:
+    found = F.filter("spans", lambda span: span["length"] == length)
+    return F.transform(found, lambda span: span.dropFields("length"))
+
+
+def _with_word_count(span: Column) -> Column:
+    passage = _between(F.col("content"), span["start"], span["stop"]).cast("string")
+    return span.withField("n_words", F.regexp_count(passage, F.lit(WORD)))
 
 
 def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -96,7 +121,9 @@ def _pieces(suspects: DataFrame, length: int, piece_starts: int) -> DataFrame:
         def piece(base: Column) -> Column:
             stop = F.least(base + piece_starts, span.stop) + length - 1
             return F.struct(
-                base.alias("base"), _between(F.col("content"), base, stop).alias("content")
+                base.alias("base"),
+                F.when(base > span.start, piece_starts).alias("distance"),
+                _between(F.col("content"), base, stop).alias("content"),
             )
 
         return F.transform(F.sequence(span.start, span.stop - 1, F.lit(piece_starts)), piece)

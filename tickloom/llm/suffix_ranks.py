@@ -10,8 +10,8 @@ before ``high`` stand in the text ``piece`` at the positions r - s, for each s i
 that repeats a short phrase thus makes one row, not one per repetition.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,37 +25,54 @@ from tickloom.llm.minimizers import minimizer_runs
 from tickloom.llm.ragged import byte_strings, flat_bytes, ranges, small_batches
 from tickloom.sources.scratch import release
 
-FIRST_LENGTH = 50
+FIRST_LENGTH = 64
 _CELL_HEADROOM = 8
+# A cell with no more positions than this is never worth spreading.
+_SMALL_CELL = 20_000
 _PIECE_STRIDE = 1 << 32
 _RUNS = "piece long, family long, low long, high long, shifts array<long>"
 _PAIRS = "piece long, first long, second long, gap long, low long, high long, shifts array<long>"
 
 
-def repeated_starts(pieces: DataFrame, length: int, cell_positions: int = 500_000) -> DataFrame:
+def repeated_starts(
+    pieces: DataFrame, lengths: Sequence[int], cell_positions: int = 500_000
+) -> DataFrame:
     """The runs of positions in each ``piece``'s ``content`` whose next ``length`` bytes repeat.
 
-    A task holds about ``cell_positions`` positions in memory at once.
+    The doubling passes through each of the ascending ``lengths``. Every string of the first length
+    stands in exactly one piece. A piece that goes on from the one numbered before it has the
+    ``distance`` between their starts. A task holds about ``cell_positions`` positions at once.
     """
     n_bytes = pieces.agg(F.sum(F.octet_length("content"))).first()[0] or 0
-    n_groups = n_bytes // cell_positions + 1
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = min(cell_positions, max(n_bytes // tasks, _SMALL_CELL))
+    n_groups = _CELL_HEADROOM * (n_bytes // fair_share + 1)
 
     def by_piece(runs: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         grouped = spread(runs.withColumn("group", F.pmod(F.xxhash64("piece"), n_groups)), "group")
         return grouped.groupBy("group").applyInArrow(lambda table: kernel(table), schema)
 
-    reached = min(-(-length // 8), FIRST_LENGTH)
-    source = staged(_stretches(pieces, reached, _CELL_HEADROOM * n_groups))
-    runs = _first_ranks(source, reached, cell_positions)
-    while reached < length:
-        step = min(reached, length - reached)
-        pairs = by_piece(runs, partial(_rank_pairs, step=step), _PAIRS)
-        earlier, source = source, staged(pairs.withColumn("run", F.monotonically_increasing_id()))
-        release(earlier)
-        runs, reached = _rerank(source), reached + step
-    starts = staged(by_piece(runs, _ranked_positions, "piece long, start long, stop long"))
+    reached = min(-(-lengths[0] // 4), FIRST_LENGTH)
+    source = staged(_stretches(pieces, reached, n_groups))
+    runs, found = _first_ranks(source, reached, fair_share), []
+    for length in lengths:
+        if found:
+            runs = runs.unionByName(_lent_heads(runs, pieces, length - reached))
+        while reached < length:
+            step = min(reached, length - reached)
+            pairs = by_piece(runs, partial(_rank_pairs, step=step), _PAIRS)
+            numbered = pairs.withColumn("run", F.monotonically_increasing_id())
+            earlier, source = source, staged(numbered)
+            release(earlier)
+            runs, reached = _rerank(source), reached + step
+        if length < lengths[-1]:
+            earlier, source = source, staged(runs)
+            release(earlier)
+            runs = source
+        starts = by_piece(runs, _ranked_positions, "piece long, start long, stop long")
+        found.append(staged(starts).withColumn("length", F.lit(length)))
     release(source)
-    return starts
+    return reduce(DataFrame.union, found)
 
 
 def merge_ranges(rows: DataFrame, key: str, *alike: str) -> DataFrame:
@@ -73,6 +90,19 @@ def merge_ranges(rows: DataFrame, key: str, *alike: str) -> DataFrame:
     return united.agg(F.max("stop").alias("stop"))
 
 
+def _lent_heads(runs: DataFrame, pieces: DataFrame, reach: int) -> DataFrame:
+    """The ranks of each piece's first ``reach`` positions, as seen from the piece before it."""
+    followers = pieces.where(F.isnotnull("distance")).select("piece", "distance")
+    heads = runs.join(followers, "piece").withColumn("shift", F.explode("shifts"))
+    return heads.select(
+        (F.col("piece") - 1).alias("piece"),
+        "family",
+        "low",
+        F.least("high", F.col("shift") + reach).alias("high"),
+        F.array(F.col("shift") - F.col("distance")).alias("shifts"),
+    ).where("low < high")
+
+
 def _rank_pairs(runs: pa.Table, step: int) -> pa.Table:
     """Lay some pieces' runs over the same runs moved back by ``step``; each overlap is a run."""
     pieces, start, stop, family, shift = _in_text_order(runs)
