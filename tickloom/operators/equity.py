@@ -185,7 +185,7 @@ def block_openings(rows: DataFrame, series: Series, state: Column | None = None)
         rows, state = rows.withColumn("saved", state), F.col("saved")
         place.append("saved")
 
-    closing = F.struct("row_no", "close", *trade_folds())
+    closing = F.struct("row_no", "start", "close", *trade_folds())
     numbers = {"close": F.col("close"), "in_currency": F.col("lastBalance")}
     numbers["in_asset"] = F.col("lastAmount") * F.col("close")
     sold = (F.col("lastAction") == SELL).alias("sold")
@@ -205,7 +205,7 @@ def block_openings(rows: DataFrame, series: Series, state: Column | None = None)
         summaries,
         row_no=folds.total("last.row_no").before().resume(state, "row_no"),
         startPrice=folds.first("opens_at").resume(state, "startPrice"),
-        close=folds.previous("last.close").resume(state, "close"),
+        **{n: folds.previous(f"last.{n}").resume(state, n) for n in ("start", "close")},
         **{n: folds.latest(f"last.{n}").before().resume(state, n) for n in trade_folds()},
     )
 
@@ -223,7 +223,7 @@ def block_openings(rows: DataFrame, series: Series, state: Column | None = None)
         in_block = F.array_max(F.transform(F.flatten("extremes"), value))
         peaks[name] = folds.highest(in_block).before().resume(state, name)
     opened = across.running(inherited, **peaks)
-    fields = [name for name in StructType.fromDDL(STATE_SCHEMA).names if name != "start"]
+    fields = StructType.fromDDL(STATE_SCHEMA).names
     return opened.select(*blocks.keys, F.struct(fields).alias("opening"))
 
 

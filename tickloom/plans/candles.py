@@ -31,14 +31,13 @@ def candle_pull(
     """
     out_dir, store_dir = output_folder(spark, out_dir), store_dir or data_dir
     runs = read_table(spark, data_dir, "runs")
-    resolved = materialize(
-        requests.resolve_requests(runs, open_catalog(spark, store_dir), date_pattern)
-    )
+    checked = requests.resolve_requests(runs, open_catalog(spark, store_dir), date_pattern)
+    resolved, count = together(spark, lambda: materialize(checked), runs.count)
 
     def serve() -> DataFrame:
         accepted = resolved.where(requests.is_accepted())
         bars = candles.requested_bars(open_candles(spark, store_dir), accepted)
-        return write_by_run(bars, f"{out_dir}/candles", runs.count())
+        return write_by_run(bars, f"{out_dir}/candles", count)
 
     written, _ = together(
         spark,
