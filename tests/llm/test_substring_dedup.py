@@ -27,9 +27,9 @@ def plain_removal(rows: list[tuple], length: int) -> list[tuple]:
 
 
 def plain_reports(rows: list[tuple], length: int) -> list[tuple]:
-    """Per row: its spans at this length, each with its number of words."""
+    """Per row: its spans at this length, each with its bytes."""
     return [
-        tuple((start, stop, len(row[1].encode()[start:stop].split())) for start, stop in spans)
+        tuple((start, stop, row[1].encode()[start:stop]) for start, stop in spans)
         for row, (_, _, spans, _) in zip(rows, plain_removal(rows, length))
     ]
 
@@ -51,7 +51,7 @@ def test_job_agrees_with_brute_force_around_the_threshold(spark, sample_dir, tmp
     for removal, reported in zip(plain_removal(rows, 400), plain_reports(rows, 250)):
         doc_id, size, spans, left = removal
         cut = size - len(left), len(spans), hashlib.sha256(left).hexdigest()
-        n_long = sum(n_words > 50 for *_, n_words in reported)
+        n_long = sum(len(passage.split()) > 50 for *_, passage in reported)
         further = n_long, cut[0] / (size or 1), left.decode(errors="replace")
         expected[doc_id, size, *cut, *further] += 1
     found = tally(jobs.repeated_passages(spark, str(tmp_path)).drop("spans"))

@@ -110,7 +110,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     cut = substring_dedup.remove_repeated_passages(docs, report_bytes=5 * LONG_PASSAGE_WORDS)
     removed = F.col("n_bytes") - F.octet_length("remaining")
-    long = F.filter("reported", lambda passage: passage["n_words"] > LONG_PASSAGE_WORDS)
+    more_words = rf"\A\s*+(?:\S++\s++){{{LONG_PASSAGE_WORDS}}}\S"
+    long = F.filter("reported", lambda span: span["content"].cast("string").rlike(more_words))
     return cut.select(
         "doc_id",
         "n_bytes",

@@ -2,8 +2,8 @@
 
 Most suffixes of a corpus are unique, and cheaply shown to be: a string that repeats has a minimizer
 that repeats. A sieve on hashed minimizers discards them without ever losing a repeat. The rest are
-ranked by prefix doubling (:mod:`tickloom.llm.suffix_ranks`), which compares bytes and alone decides
-what is removed.
+ranked by prefix doubling (:mod:`tickloom.llm.suffix_ranks`), which compares bytes. A passage with
+exact copies, told by its SHA-256, repeats as a whole and is ranked only once.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from tickloom.llm.corpus import row_key, staged
 from tickloom.llm.minimizers import minimizer_runs
 from tickloom.llm.ragged import small_batches
 from tickloom.llm.suffix_ranks import merge_ranges, repeated_starts
-from tickloom.llm.text import WORD, or_empty
+from tickloom.llm.text import or_empty
 from tickloom.sources.scratch import release
 
 _SPANS = "array<struct<start: long, stop: long, length: int>>"
@@ -36,7 +36,7 @@ def remove_repeated_passages(
     Returns ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs as ``start`` and ``stop``
     in UTF-8 bytes) and the ``remaining`` bytes, which may begin or end inside a character.
     ``reported`` lists the runs under repeated strings of ``report_bytes``, by default the same,
-    each with its ``n_words``. The doubling passes that length on its way, so shorter repeats can be
+    each with its ``content``. The doubling passes that length on its way, so shorter repeats can be
     flagged without being cut. The last two parameters only bound what a task holds at once.
 
     A null text counts as empty. Long texts are ranked in overlapping pieces, with the same result.
@@ -48,27 +48,36 @@ def remove_repeated_passages(
         raise ValueError("report_bytes and min_bytes must rise from 1 to at most a mebibyte")
     texts = docs.select(row_key(), or_empty().cast("binary").alias("content"))
     suspects = _suspect_starts(texts, shortest)
-    starts_each = max(piece_starts, min_bytes - shortest)
-    pieces = staged(_pieces(_with_spans(texts, suspects), shortest, starts_each))
-    repeats = repeated_starts(pieces, sorted({shortest, min_bytes}), cell_positions)
-
+    passages = staged(_passages(_with_spans(texts, suspects), shortest))
+    kinds = passages.groupBy("digest").agg(
+        F.min("serial").alias("original"), F.count("*").alias("copies")
+    )
+    marked = lookup(passages, staged(kinds.where("copies > 1")), ["digest"], "left")
+    distinct = marked.where("original IS NULL OR original = serial")
+    pieces = staged(_pieces(distinct, shortest, max(piece_starts, min_bytes - shortest)))
+    lengths = sorted({shortest, min_bytes})
+    repeats = repeated_starts(pieces, lengths, cell_positions)
+
+    copied = marked.withColumn("length", F.explode(F.lit(lengths))).where(
+        "original IS NOT NULL AND stop - start >= length"
+    )
     covered = repeats.join(pieces.select("piece", "row_key", "base"), "piece").select(
         "row_key",
         (F.col("base") + F.col("start")).alias("start"),
         (F.col("base") + F.col("stop") + F.col("length") - 1).alias("stop"),
         "length",
     )
-    removals = staged(_spans_per_text(covered))
-    release(suspects, pieces)
-    marked = _with_spans(texts, removals).withColumns(
+    removals = staged(_spans_per_text(covered.union(copied.select(covered.columns))))
+    release(suspects, passages, pieces)
+    judged = _with_spans(texts, removals).withColumns(
         {"spans": _spans_of(min_bytes), "reported": _spans_of(shortest)}
     )
-    return marked.select(
+    return judged.select(
         "row_key.doc_id",
         F.octet_length("content").cast("long").alias("n_bytes"),
         "spans",
         _outside(F.col("content"), F.col("spans")).alias("remaining"),
-        F.transform("reported", _with_word_count).alias("reported"),
+        F.transform("reported", _with_content).alias("reported"),
     )
 
 
@@ -103,9 +112,8 @@ def _spans_of(length: int) -> Column:
     return F.transform(found, lambda span: span.dropFields("length"))
 
 
-def _with_word_count(span: Column) -> Column:
-    passage = _between(F.col("content"), span["start"], span["stop"]).cast("string")
-    return span.withField("n_words", F.regexp_count(passage, F.lit(WORD)))
+def _with_content(span: Column) -> Column:
+    return span.withField("content", _between(F.col("content"), span["start"], span["stop"]))
 
 
 def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -114,21 +122,27 @@ def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     return marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 
-def _pieces(suspects: DataFrame, length: int, piece_starts: int) -> DataFrame:
-    """Numbered pieces of text, each holding whole the strings at up to ``piece_starts`` starts."""
+def _passages(suspects: DataFrame, length: int) -> DataFrame:
+    """The numbered stretches of text that the suspect strings cover, each with its ``digest``."""
+    covered = F.transform("spans", lambda s: s.withField("stop", s["stop"] + length - 1))
+    passages = suspects.select("row_key", F.inline(F.transform(covered, _with_content)))
+    return passages.drop("length").withColumns(
+        {"digest": F.unhex(F.sha2("content", 256)), "serial": F.monotonically_increasing_id()}
+    )
+
 
-    def cut(span: Column) -> Column:
-        def piece(base: Column) -> Column:
-            stop = F.least(base + piece_starts, span.stop) + length - 1
-            return F.struct(
-                base.alias("base"),
-                F.when(base > span.start, piece_starts).alias("distance"),
-                _between(F.col("content"), base, stop).alias("content"),
-            )
+def _pieces(passages: DataFrame, length: int, piece_starts: int) -> DataFrame:
+    """Numbered pieces of text, each holding whole the strings at up to ``piece_starts`` starts."""
 
-        return F.transform(F.sequence(span.start, span.stop - 1, F.lit(piece_starts)), piece)
+    def piece(offset: Column) -> Column:
+        return F.struct(
+            (F.col("start") + offset).alias("base"),
+            F.when(offset > 0, piece_starts).alias("distance"),
+            _between(F.col("content"), offset, offset + piece_starts + length - 1).alias("content"),
+        )
 
-    pieces = suspects.select("row_key", F.inline(F.flatten(F.transform("spans", cut))))
+    offsets = F.sequence(F.lit(0), F.col("stop") - F.col("start") - length, F.lit(piece_starts))
+    pieces = passages.select("row_key", F.inline(F.transform(offsets, piece)))
     return pieces.withColumn("piece", F.monotonically_increasing_id())
 
 

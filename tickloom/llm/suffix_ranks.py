@@ -29,6 +29,7 @@ FIRST_LENGTH = 64
 _CELL_HEADROOM = 8
 # A cell with no more positions than this is never worth spreading.
 _SMALL_CELL = 20_000
+_SALTS = 8
 _PIECE_STRIDE = 1 << 32
 _RUNS = "piece long, family long, low long, high long, shifts array<long>"
 _PAIRS = "piece long, first long, second long, gap long, low long, high long, shifts array<long>"
@@ -258,7 +259,10 @@ def _rank_crowded(stretches: DataFrame, length: int) -> DataFrame:
         (F.col("rank.place") - at).alias("shift"),
     )
     within = merge_ranges(ranked, "content", "family", "shift")
-    return lookup(stretches.withColumnRenamed("start", "base"), within, ["content"]).select(
+    everywhere = within.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    salted = stretches.withColumn("salt", F.pmod(F.hash("piece", "start"), F.lit(_SALTS)))
+    met = lookup(salted.withColumnRenamed("start", "base"), everywhere, ["content", "salt"])
+    return met.select(
         "piece",
         "family",
         (F.col("start") + F.col("shift")).alias("low"),
