@@ -1,7 +1,9 @@
+import math
 import zlib
 from collections import Counter
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, labels, odd_rows, prose, tally, with_clashing_columns
@@ -44,6 +46,29 @@ def test_whole_texts_count_and_odd_rows_get_scores(spark):
     assert scores[300] < 0.2 and scores[301] > 0.8 and scores[1] == scores[2]
 
 
+def test_very_long_examples_teach_and_scores_follow_from_plain_zstandard(spark):
+    long_bad = [(n, (shouted(n, 25_000) * 10)[:2_250_000]) for n in range(3)]
+    taught = long_bad + [(n, prose(n, 400)) for n in range(3, 9)]
+    marks = labels(spark, [(n, int(n >= 3)) for n, _ in taught])
+    fitted = fit_classifier(documents(spark, taught), marks)
+
+    def compressed(data: bytes, dictionary: bytes) -> int:
+        words = zstandard.ZstdCompressionDict(dictionary)
+        packer = zstandard.ZstdCompressor(level=3, dict_data=words, write_dict_id=False)
+        return sum(len(packer.compress(data[at : at + 1_024])) for at in range(0, len(data), 1_024))
+
+    def plain_score(data: bytes) -> float:
+        with_bad, with_good = (compressed(data, d) for d in vars(fitted.dictionaries).values())
+        margin = (with_bad - with_good + 128 * fitted.typical_margin) / (len(data) + 128)
+        return 1 / (1 + math.exp(-fitted.slope * margin - fitted.intercept))
+
+    unseen = [prose(50, 900), shouted(51, 900), "", "x"]
+    scored = score_documents(documents(spark, enumerate(unseen)), fitted)
+    scores = [row.score for row in sorted(scored.collect())]
+    assert scores == pytest.approx([plain_score(text.encode()) for text in unseen])
+    assert scores[0] > 0.7 and scores[1] < 0.4
+
+
 @pytest.mark.parametrize(
     ("marks", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(n, n % 2) for n in range(4)], 0.5)]
 )

@@ -11,7 +11,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import agreed_labels, staged
@@ -66,8 +66,9 @@ def fit_classifier(
     """Learn from the documents that ``labels.quality`` marks 0 or 1.
 
     Of each class, a random sample of whole texts is used: at most ``sample_rows`` of them and
-    ``sample_bytes`` in all. The curve is fitted to margins from dictionaries that have not seen the
-    text, with the classes weighted back to their shares among all labels.
+    ``sample_bytes`` in all. A text of any length is taken if it fits into what is left of these
+    bytes. The curve is fitted to margins from dictionaries that have not seen the text, with the
+    classes weighted back to their shares among all labels.
 
     Null and conflicting labels, and labels without a document, are ignored. Of several texts with
     one id the greatest is used. If a class has fewer than two texts there is nothing to compare,
@@ -119,10 +120,14 @@ def _sample(docs: DataFrame, known: DataFrame, max_rows: int, max_bytes: int) ->
     bad, good = (known.where(F.col("label") == n).orderBy(*draw).limit(max_rows) for n in (0, 1))
     picked = _contents(docs).join(F.broadcast(bad.union(good)), "doc_id")
     texts = staged(picked.groupBy("doc_id", "label").agg(F.max("content").alias("content")))
-    sizes = texts.select("doc_id", "label", F.octet_length("content").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(*draw))
-    fitting = sizes.where(F.col("size") <= max_bytes // FOLDS).withColumn("so_far", so_far)
-    chosen = texts.join(fitting.where(F.col("so_far") <= max_bytes), "doc_id", "semi")
+    sizes = texts.select(*draw, "label", F.octet_length("content"))
+    room, fitting = [max_bytes, max_bytes], []
+    for _, doc_id, label, size in sorted(sizes.collect()):
+        if size <= room[label]:
+            room[label] -= size
+            fitting.append(doc_id)
+    ids = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(fitting, pa.int64())}))
+    chosen = texts.join(ids, "doc_id", "semi")
     rows = sorted(chosen.select("label", *draw, "content").collect())
     return [[bytes(row.content) for row in rows if row.label == label] for label in (0, 1)]
 
