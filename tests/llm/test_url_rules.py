@@ -108,5 +108,16 @@ def test_long_rules_are_found_though_none_of_their_parts_is_a_rule(spark):
     ]
 
 
+def test_repeated_urls_of_a_thousand_tokens_and_tokens_that_go_together(spark):
+    unwanted, undecided = ([f"{kind}{n:03d}" for n in range(1_000)] for kind in "uv")
+    twins = [(["a", "b", "c", "d", "e"], True), (["a", "b"], False), (["c", "d", "e"], False)] * 10
+    marked = [(unwanted, True), (undecided, True), (undecided, False)] * 10 + twins
+    rows = [("x:///" + "/".join(basket), label) for basket, label in marked]
+    rules = mine_block_rules(spark.createDataFrame(rows, "url string, unwanted boolean"))
+    found = {tuple(item[5:] for item in row["items"]): row.support for row in rules.collect()}
+    assert found == {(token,): 10 for token in unwanted} | plain_rules(twins, 10)
+    assert len(found) == 1_000 + 2 * 3
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     assert verdicts(spark, tmp_path, [], [(1, 0)]).count() == 0

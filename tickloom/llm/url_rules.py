@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 from math import ceil
 
@@ -17,9 +17,8 @@ from tickloom.llm.text import lower_ascii, or_empty
 ALLOW, BLOCK = "allow", "block"
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
-_TOKENS_PER_GROUP = 4
-# FP-growth cannot stop at a rule, so longer sets than this are grown a token at a time.
-_SEED_TOKENS = 3
+# FP-growth lists every subset of a frequent basket, so it gets none with more tokens than this.
+_SHORT_BASKET = 12
 
 
 @dataclass(frozen=True)
@@ -63,32 +62,46 @@ def mine_block_rules(
 
     A set is frequent if ``min_count`` unwanted URLs and the share ``min_support`` of them hold it.
     It is a rule if ``min_confidence`` of its labelled URLs are unwanted and no smaller rule covers
-    it. FP-growth proposes the short sets, and those that no rule covers are extended until none is
-    left. Returns ``items``, ``support`` (a count) and ``confidence``. Rows with a null label are
-    ignored; repeated rows each count.
+    it. Returns ``items``, ``support`` (a count) and ``confidence``.
+
+    Tokens that stand in exactly the same URLs are mined as one, and those that are rules on their
+    own are left out. That leaves little even of a very long URL. FP-growth then gives the frequent
+    sets and their supports. A basket that is still long has too many subsets to list, so its sets
+    are grown only while no rule covers them. Rows with a null label are ignored; repeated rows each
+    count.
     """
     known = labelled.where(F.col("unwanted").isNotNull())
     baskets = staged(known.select(url_tokens().alias("tokens"), "unwanted"))
-    unwanted = baskets.where("unwanted").select("tokens")
-    needed = max(min_count, ceil(min_support * unwanted.count()), 1)
-    candidates = staged(_frequent_sets(unwanted, needed, _SEED_TOKENS))
+    needed = max(min_count, ceil(min_support * baskets.where("unwanted").count()), 1)
+    confidence = F.col("support") / (F.col("support") + F.col("misses"))
+    singles = staged(_frequent_tokens(baskets, needed))
+    levels = [singles.drop("twins")]
 
+    # No more tokens than the mean basket's length over the minimum support can be frequent.
+    undecided = singles.where(confidence < min_confidence).select(F.col("items")[0]).collect()
+    usable = F.filter("tokens", lambda token: token.isin([name for (name,) in undecided]))
+    reduced = staged(baskets.withColumn("tokens", usable))
+    is_long = F.size("tokens") > _SHORT_BASKET
     labels = F.count_if("unwanted").alias("hits"), F.count_if(~F.col("unwanted")).alias("misses")
-    tallies = spread(staged(baskets.groupBy("tokens").agg(*labels)), "tokens")
-    seeds = staged(_supported(containing(tallies, candidates), needed))
-    confidence = F.col("support") / (F.col("support") + F.col("misses"))
-    levels = [seeds.where(F.size("items") == 1)]
+    tallies = spread(staged(reduced.groupBy("tokens").agg(*labels)), "tokens")
+    grown = staged(_frequent_sets(reduced.where(F.col("unwanted") & ~is_long), needed))
+    uncounted = tallies.withColumn("hits", F.when(is_long, F.col("hits")))
+    mined = staged(_supported(needed, grown, containing(uncounted, grown.select("items"))))
+
+    long = uncounted.where("hits > 0")
+    has_long = not long.isEmpty()
     for size in count(2):
         weak = levels[-1].where(confidence < min_confidence)
         if weak.isEmpty():
             break
-        if size <= _SEED_TOKENS:
-            longer = seeds.where(F.size("items") == size)
-        else:
-            longer = _supported(_extensions(tallies, weak.select("items")), needed)
+        longer = mined.where(F.size("items") == size)
+        if has_long:
+            in_long = staged(containing(long, weak.select("items")).select("items").distinct())
+            longer = longer.union(_supported(needed, _extensions(tallies, in_long))).distinct()
         levels.append(staged(_improving(longer, weak)))
     rules = reduce(DataFrame.unionByName, levels).where(confidence >= min_confidence)
-    return staged(rules.select("items", "support", confidence.alias("confidence")))
+    scored = rules.select("items", "support", confidence.alias("confidence"))
+    return staged(_with_all_twins(scored, singles))
 
 
 def containing(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -142,10 +155,29 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFram
     )
 
 
-def _supported(held: DataFrame, needed: int) -> DataFrame:
+def _frequent_tokens(baskets: DataFrame, needed: int) -> DataFrame:
+    """Each frequent token as ``items``, standing for its ``twins``: those of the very same URLs.
+
+    A token's URLs are told by a 128-bit hash. Twins share a URL, which bounds their number.
+    """
+    halves = {f"half_{seed}": F.xxhash64(F.lit(seed), "tokens") for seed in range(2)}
+    labels = F.count_if("unwanted").alias("support"), F.count_if(~F.col("unwanted")).alias("misses")
+    distinct = baskets.groupBy("tokens").agg(*labels).withColumns(halves)
+    by_token = distinct.withColumn("token", F.explode("tokens")).groupBy("token")
+    counted = by_token.agg(
+        *(F.sum(name).alias(name) for name in ("support", "misses")),
+        F.struct(*map(F.bit_xor, halves)).alias("urls"),
+    )
+    alike = counted.where(F.col("support") >= needed).groupBy("urls", "support", "misses")
+    twins = alike.agg(F.sort_array(F.collect_list("token")).alias("twins"))
+    return twins.select(F.slice("twins", 1, 1).alias("items"), "support", "misses", "twins")
+
+
+def _supported(needed: int, *held: DataFrame) -> DataFrame:
     """The frequent ``items``, with their unwanted (``support``) and wanted (``misses``) URLs."""
-    counted = held.groupBy("items").agg(
-        F.sum("hits").alias("support"), F.sum("misses").alias("misses")
+    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), held)
+    counted = parts.groupBy("items").agg(
+        F.sum("hits").alias("support"), F.zeroifnull(F.sum("misses")).alias("misses")
     )
     return counted.where(F.col("support") >= needed)
 
@@ -170,30 +202,26 @@ def _improving(longer: DataFrame, weak: DataFrame) -> DataFrame:
     return improved.where(F.col("count") == F.size("items")).drop("count")
 
 
-def _frequent_sets(baskets: DataFrame, needed: int, max_tokens: int) -> DataFrame:
-    """At least all sets of up to ``max_tokens`` tokens that ``needed`` baskets hold."""
-    occurrences = baskets.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    # No more tokens than the mean basket's length over the minimum support can be frequent.
-    frequent = [row.token for row in occurrences.where(F.col("count") >= needed).collect()]
-    pruned = baskets.select(F.filter("tokens", lambda token: token.isin(frequent)).alias("tokens"))
-    short = staged(_short_baskets(pruned, max_tokens))
-    share = min(1.0, (needed - 0.5) / max(short.count(), 1))
-    found = FPGrowth(itemsCol="tokens", minSupport=share).fit(short).freqItemsets
-    return found.where(F.size("items") <= max_tokens).select(F.sort_array("items").alias("items"))
+def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """All ``items`` that ``needed`` baskets hold, with the number of those as ``hits``."""
+    share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
+    found = FPGrowth(itemsCol="tokens", minSupport=share).fit(baskets).freqItemsets
+    frequent = found.where(F.col("freq") >= needed)
+    return frequent.select(F.sort_array("items").alias("items"), F.col("freq").alias("hits"))
 
 
-def _short_baskets(baskets: DataFrame, max_tokens: int) -> DataFrame:
-    """Replace a long basket by every choice of ``max_tokens`` groups of its tokens.
+def _with_all_twins(rules: DataFrame, singles: DataFrame) -> DataFrame:
+    """Each rule once for every choice of twins for its tokens."""
 
-    FP-growth lists all subsets of a frequent basket, which is hopeless for a long one. Any set
-    small enough to be a rule lies within one of the choices, so it stays frequent.
-    """
-    groups = F.greatest(F.ceil(F.size("tokens") / _TOKENS_PER_GROUP).cast("int"), F.lit(max_tokens))
-    previous, chosen = F.lit(-1), []
-    for left in range(max_tokens, 0, -1):
-        baskets = baskets.withColumn(
-            f"group_{left}", F.explode(F.sequence(previous + 1, groups - left))
-        )
-        previous = F.col(f"group_{left}")
-        chosen.append(F.slice("tokens", previous * _TOKENS_PER_GROUP + 1, _TOKENS_PER_GROUP))
-    return baskets.select(F.concat(*chosen).alias("tokens"))
+    def extended(sets: Column, twins: Column) -> Column:
+        def with_each_twin(items: Column) -> Column:
+            return F.transform(twins, lambda twin: F.array_append(items, twin))
+
+        return F.flatten(F.transform(sets, with_each_twin))
+
+    twins = singles.select(F.col("items")[0].alias("token"), "twins")
+    listed = lookup(rules.withColumn("token", F.explode("items")), twins, ["token"])
+    choices = listed.groupBy(rules.columns).agg(F.collect_list("twins").alias("choices"))
+    spelt = F.aggregate("choices", F.array(F.array().cast("array<string>")), extended)
+    each = choices.withColumn("items", F.explode(spelt)).drop("choices")
+    return each.withColumn("items", F.sort_array("items"))
