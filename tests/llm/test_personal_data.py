@@ -1,9 +1,11 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
+from itertools import chain, product
 
 from tests.llm.corpora import documents, odd_rows, runs_python, tally, with_clashing_columns
 from tickloom.llm import jobs
@@ -27,16 +29,65 @@ def is_valid(kind: str, value: str) -> bool:
     return kind == "email" or 10 <= len(digits) <= 15
 
 
-def plain_result(doc_id: int | None, text: str | None) -> tuple:
-    spans = sorted(
+def plain_entities(text: str) -> list[tuple]:
+    return sorted(
         (match.start(), rank, kind, match.end())
         for rank, (kind, pattern) in enumerate(PLAIN_PATTERNS.items())
-        for match in re.finditer(pattern, text or "")
+        for match in re.finditer(pattern, text)
         if is_valid(kind, match[0])
     )
-    listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
-    counts = (sum(span[2] == kind for span in spans) for kind in PLAIN_PATTERNS)
-    return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
+
+
+def plain_disclosure(both: int, with_entity: int, with_term: int, total: int, terms: int) -> float:
+    """The share of the entity's information that the term gives away; 0 unless significant."""
+    draws, by_chance = min(with_entity, with_term), with_entity * with_term / total
+    if both <= by_chance:
+        return 0.0
+    outcomes = (both, by_chance), (draws - both, draws - by_chance)
+    surprise = sum(seen * math.log(seen / expected) for seen, expected in outcomes if seen)
+    is_significant = surprise >= math.log(terms / 0.05)
+    return is_significant * math.log(both / by_chance) / math.log(total / with_entity)
+
+
+def plain_results(rows: list[tuple]) -> Counter:
+    """What the job returns, from counting every entity of every document with each of its terms."""
+    spans, entities, words = [], [], []
+    for text in (row[1] or "" for row in rows):
+        spans.append(plain_entities(text))
+        blanked, named = list(text), set()
+        for start, _, kind, end in spans[-1]:
+            blanked[start:end] = " " * (end - start)
+            value = text[start:end].lower()
+            named.add((kind, re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value))
+        entities.append(named)
+        words.append(list(re.finditer(r"[^\W_]+", "".join(blanked))))
+    terms = [{word[0].lower() for word in found} or {""} for found in words]
+    with_entity, with_term = (Counter(chain(*side)) for side in (entities, terms))
+    with_both = Counter(pair for sides in zip(entities, terms) for pair in product(*sides))
+
+    def worst(term: str, named: set) -> float:
+        counts = ((with_both[entity, term], with_entity[entity]) for entity in named)
+        sizes = with_term[term], len(rows), len(with_term)
+        return max((plain_disclosure(*pair, *sizes) for pair in counts), default=0)
+
+    def listed(found: list[tuple]) -> str:
+        return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found))
+
+    results = Counter()
+    for row, base, named, found in zip(rows, spans, entities, words):
+        added = [
+            (word.start(), 4, "removed" if share >= 0.98 else "generalised", word.end())
+            for word in found
+            if (share := worst(word[0].lower(), named)) >= 0.9
+        ]
+        counts = (sum(span[2] == kind for span in base) for kind in PLAIN_PATTERNS)
+        digest = hashlib.sha256(listed(base).encode()).hexdigest()
+        results[row[0], *counts, digest, listed(base + added), len(base + added)] += 1
+    return results
+
+
+def entry(person: int) -> str:
+    return f"Name{person} at p{person}@mail.test"
 
 
 def test_entities_agree_with_plain_patterns(spark, tmp_path):
@@ -48,10 +99,33 @@ def test_entities_agree_with_plain_patterns(spark, tmp_path):
     rows = odd_rows() + list(enumerate(texts, 100))
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
     found = jobs.personal_data_spans(spark, str(tmp_path))
-    assert tally(found.drop("spans")) == Counter(plain_result(*row[:2]) for row in rows)
+    assert tally(found) == plain_results(rows)
     assert not runs_python(found)
 
 
+def test_overlapping_directories_agree_with_counting_every_pair(spark, tmp_path):
+    rng = random.Random(1)
+    lists = [rng.sample(range(300), size) for size in (250, 120, 110, 60, 40, 5)]
+    texts = [f"List{n}: " + ", ".join(map(entry, people)) for n, people in enumerate(lists)]
+    texts += texts[3:5] + [entry(rng.randrange(300)) for _ in range(350)]
+    texts += [f"Ask Name{rng.randrange(300)}" for _ in range(150)] + ["Nothing at all"] * 400
+    rows = list(enumerate(texts))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tally(jobs.personal_data_spans(spark, str(tmp_path)))
+    assert found == plain_results(rows)
+    spans = {row[0]: row[-2] for row in found}
+    assert "generalised" in spans[0] and spans[3].startswith("removed:0:5")
+
+
+def test_a_directory_of_twenty_thousand_people_is_not_paired_with_itself(spark):
+    entries = list(map(entry, range(20_000)))
+    cleaned = sanitize(documents(spark, enumerate(["\n".join(entries), *entries])))
+    assert tally(cleaned, "sanitized") == {
+        ("\n".join([" at [email]"] * len(entries)),): 1,
+        (" at [email]",): len(entries),
+    }
+
+
 def test_terms_go_by_how_much_they_disclose(spark):
     far = " and" * 40
     texts = [f"Write to Quillon of Zarnby at q@mail.test, note {word}" for word in "abcdefghij"]

@@ -7,13 +7,14 @@ unrelated term and 1 for a term that implies the entity. See Sánchez and Batet,
 (2016).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.partitions import lookup
+from tickloom.functions.partitions import LANE_MEMBERS, fan_out, lookup
 from tickloom.llm.corpus import staged
 from tickloom.llm.spans import matches, replace_spans
 from tickloom.llm.text import or_empty
@@ -29,6 +30,7 @@ PATTERNS = {
 GENERALISED, REMOVED = "generalised", "removed"
 KINDS = (*PATTERNS, GENERALISED, REMOVED)
 TERM = r"[\p{L}\p{M}\p{N}]+"
+_PAIR = ["text_key", "copies", "entity", "with_entity", "term", "with_term"]
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, value: string>>"
 
 
@@ -115,9 +117,7 @@ def _disclosing_spans(
         is_telling = _disclosure(with_both, n_documents) >= settings.generalise_from
         return is_telling & (_surprise(with_both, n_documents) >= least_surprise)
 
-    # At best a pair shares all documents of its rarer half. If that is too few, it needs no count.
-    at_best = F.least("with_entity", "with_term")
-    pairs = staged(lookup(uses, mentions, ["text_key"]).where(discloses(at_best)))
+    pairs = _candidate_pairs(uses, mentions, discloses)
     counted = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
         F.sum("copies").alias("with_both")
     )
@@ -134,6 +134,64 @@ def _disclosing_spans(
     return found.groupBy("text_key").agg(F.collect_list(_span(F.col("match"), kind)).alias("terms"))
 
 
+def _candidate_pairs(
+    uses: DataFrame, mentions: DataFrame, discloses: Callable[[Column], Column]
+) -> DataFrame:
+    """A row for each text that holds both halves of a pair that may turn out to disclose.
+
+    A directory would pair thousands of entities with thousands of terms. So a term proposes no
+    pairs from the texts that it :func:`_can_skip`. Those only confirm what other texts propose.
+    """
+
+    def promising(pairs: DataFrame) -> DataFrame:
+        """At best a pair shares all documents of its rarer half, and even that may be too few."""
+        return pairs.where(discloses(F.least("with_entity", "with_term"))).select(_PAIR)
+
+    sizes = mentions.groupBy("text_key", "copies").agg(F.count("*").alias("entities"))
+    rich = staged(sizes.where(F.col("entities") > LANE_MEMBERS))
+    if rich.isEmpty():
+        return staged(promising(lookup(uses, mentions, ["text_key"])))
+
+    in_rich = staged(_can_skip(staged(lookup(uses, rich, ["text_key"])), discloses))
+    skipped, kept = (in_rich.where(F.col("skips") == b).select(uses.columns) for b in (True, False))
+    from_poor = lookup(uses, mentions.join(rich, "text_key", "left_anti"), ["text_key"])
+    from_rich = fan_out(kept, mentions, ["text_key"], "term")
+    proposals = staged(promising(from_poor).union(promising(from_rich)))
+
+    proposed = proposals.select("term", "entity").distinct()
+    asked = fan_out(skipped, proposed, ["term"], "text_key")
+    confirmed = asked.join(mentions, ["text_key", "entity"])
+    # If a pair shares only the skipped text, its score depends on nothing of the entity but its
+    # number of documents. One stand-in for each such number covers all of these pairs.
+    stand_in = F.struct(*(F.xxhash64(F.lit(seed), "text_key") for seed in (2, 3)))
+    stand_ins = mentions.withColumn("entity", stand_in).distinct()
+    alone = promising(lookup(skipped, stand_ins, ["text_key"]))
+    return proposals.union(staged(confirmed.select(_PAIR).union(alone)))
+
+
+def _can_skip(uses: DataFrame, discloses: Callable[[Column], Column]) -> DataFrame:
+    """Mark where a term ``skips`` a text: prefix filtering, with the richest texts last.
+
+    A pair needs a certain number of shared documents. While a term's richest texts together are
+    fewer, every such pair also stands in another text. Texts are taken by powers of two of their
+    ``entities``, which keeps the window small. The richest one is skipped in any case.
+    """
+    ranked = uses.withColumn("level", F.floor(F.log2("entities")))
+    levels = ranked.groupBy("term", "with_term", "level").agg(
+        F.sum("copies").alias("held"), F.max(F.struct("entities", "text_key")).alias("richest")
+    )
+    from_top = Window.partitionBy("term").orderBy(F.desc("level"))
+    # For a given number of shared documents, an entity that has no others scores highest.
+    at_best = levels.withColumn("with_entity", F.sum("held").over(from_top)).select(
+        "term",
+        "level",
+        discloses(F.col("with_entity")).eqNullSafe(True).alias("enough"),
+        F.first("richest").over(from_top)["text_key"].alias("richest"),
+    )
+    skips = ~F.col("enough") | (F.col("text_key") == F.col("richest"))
+    return lookup(ranked, at_best, ["term", "level"]).withColumn("skips", skips)
+
+
 def _mentions(texts: DataFrame) -> DataFrame:
     """Each text's distinct entities, with their numbers of documents.
 
