@@ -58,7 +58,7 @@ def found(manifest) -> Counter:
 @pytest.mark.parametrize("shape", [Shape(2, 2), Shape(3, 2)])
 def test_tiles_of_any_shape_give_the_plain_tree(spark, shape):
     sizes = {"": 1, "Z": 2, "é": 4, "￿": 5, "\U0001f600": 9, "+": 16, "en": 55}
-    rows = odd_rows() + [(n, f"text {n}", lang, "web") for lang in sizes for n in range(sizes[lang])]
+    rows = odd_rows() + [(n, f"no. {n}", lang, "web") for lang in sizes for n in range(sizes[lang])]
     rows += [(9, "a crowd of one row", "de", "web")] * 40
     edited = F.when(F.col("doc_id") % 5 == 0, "edited").otherwise(F.col("text"))
     docs = with_clashing_columns(documents(spark, rows)).withColumn("digest", edited)

@@ -32,8 +32,8 @@ def fit_extractor(
 
     A sampled page is a lesson if its elements are labelled by hand (see ``dom.LABEL_ATTRIBUTE``),
     or else if it has exactly one ``article`` outside of all clutter; others are passed over. At
-    most ``sample_pages`` distinct pages are drawn, and at most ``nodes_per_page`` nodes of any page,
-    which bounds the sample. With no pages, the layouts alone are learnt.
+    most ``sample_pages`` distinct pages are drawn, and at most ``nodes_per_page`` nodes of any
+    page, which bounds the sample. With no pages, the layouts alone are learnt.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
