@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all rows that the stage before it left.
-All but the last return the columns of ``documents``. Each reads even very long texts whole, turns an
-empty table into an empty one, and is not disturbed by extra columns, whatever their names. This
+All but the last return the columns of ``documents``. Each reads even very long texts whole, turns
+an empty table into an empty one, and is not disturbed by extra columns, whatever their names. This
 file belongs with ``tickloom.llm``.
 """
 
