@@ -78,14 +78,8 @@ def with_trades(
     held after a sell. ``state`` continues from a struct of those two and ``lastAction``, and
     ``extras`` are further running values to compute in the same pass.
     """
-    action, price, keep = F.col("action"), F.col("close"), F.col("keep")
-    is_first = F.isnull("action_before")
-    factor = F.when(
-        action.isNotNull(),
-        F.when(is_first, _first_holding(action, price, keep))
-        .when(action == BUY, keep / price)
-        .otherwise(keep * price),
-    )
+    action, price = F.col("action"), F.col("close")
+    factor = trade_factor(action, F.col("action_before"), price)
     holding = folds.product("_factor").resume(state, "holding")
     compounded = series.running(
         with_actions(series.blocked(advice), series, state).withColumn("_factor", factor),
@@ -94,18 +88,34 @@ def with_trades(
         _holding_before=holding.before(),
         **extras,
     )
-    held = F.col("holding")
-    sold = F.coalesce("_holding_before", "asset0")
     traded = compounded.withColumns(
         {
             "trade_seq": F.when(action.isNotNull(), F.col("trades") - 1),
-            "amount": F.when(action == BUY, held).when(action == SELL, sold),
-            "balance": F.when(action == BUY, held * price).when(action == SELL, held),
+            **trade_sizes(action, price, F.col("_holding_before"), F.col("holding")),
         }
     )
     return series.unblocked_like(advice, traded.drop("_factor", "_holding_before"))
 
 
+def trade_factor(action: Column, action_before: Column, price: Column) -> Column:
+    """What a trade multiplies the holding by, which counts as 1 before a run's first trade."""
+    keep = F.col("keep")
+    return F.when(
+        action.isNotNull(),
+        F.when(action_before.isNull(), _first_holding(action, price, keep))
+        .when(action == BUY, keep / price)
+        .otherwise(keep * price),
+    )
+
+
+def trade_sizes(action: Column, price: Column, before: Column, after: Column) -> dict[str, Column]:
+    """A trade's ``amount`` of the asset and the ``balance`` it leaves, given the holdings."""
+    return {
+        "amount": F.when(action == BUY, after).when(action == SELL, F.coalesce(before, "asset0")),
+        "balance": F.when(action == BUY, after * price).when(action == SELL, after),
+    }
+
+
 def holds_asset() -> Column:
     """Whether a row of :func:`with_trades` is in the asset or the currency; null before a trade."""
     return F.coalesce("action", "action_before") == BUY
