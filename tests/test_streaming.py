@@ -208,7 +208,10 @@ def test_an_older_document_that_lands_later_does_not_replace_a_report(spark, tab
     data_dir = tables.fill(responses=[*landed, response(9, "backtest", "{", run_id=1)])
     reports = streams.stream_result_reports(spark, data_dir, out_dir)
     assert_rows(reports.select("response_id", "versions", "startPrice"), [(7, 8, 7.0)])
-    assert BatchTable(spark, f"{out_dir}/rejected_documents").read().first().response_id == 9
+    set_aside = BatchTable(spark, f"{out_dir}/rejected_documents").read()
+    assert_rows(set_aside.select("response_id", "fault", "body"), [(9, "unreadable", "{")])
+    decoded = spark.read.parquet(f"{out_dir}/decoded_documents").select("response_id", "body")
+    assert_rows(decoded, [*((n, None) for n in range(8)), (9, "{")])
 
 
 def test_the_report_table_has_one_row_per_run_after_every_restart(spark, out_dir):

@@ -49,24 +49,38 @@ def start_positions(job: StreamJob, advice_log: DataFrame, runs: DataFrame) -> R
 
 
 def start_reports(job: StreamJob, responses: DataFrame) -> Reader:
-    """Keep each run's newest report in ``reports``, however its documents are ordered."""
+    """Keep each run's newest report in ``reports``, however its documents are ordered.
+
+    Each body is decoded once, into the narrow table ``decoded_documents``. The reports and the
+    quarantine ``rejected_documents`` both follow that table.
+    """
     reports = job.keyed_table("reports", REPORTS, RUN)
     quarantine = job.table("rejected_documents", REJECTED_DOCUMENTS)
     fields = report_fields()
 
     def set_aside(batch: DataFrame, number: int) -> None:
-        quarantine.write(rejected(decode_documents(batch)), number)
+        quarantine.write(rejected(batch), number)
 
     def upsert(changed: DataFrame, number: int) -> None:
         reports.upsert(materialize(changed), number)
 
-    usable = decode_documents(responses).where(F.isnull("fault"))
+    outcomes = decode_documents(responses).select(
+        "response_id",
+        "run_id",
+        "received_at",
+        "fault",
+        F.when(F.isnotnull("fault"), F.col("request")).alias("request"),
+        "body",
+        *[fields[name].alias(name) for name in REPORT_FIGURES],
+    )
+    decoded = job.relay(outcomes, "decoded_documents")
+    usable = decoded.where(F.isnull("fault"))
     newest = usable.groupBy("run_id").agg(
         F.max("response_id").alias("response_id"),
         F.count("*").alias("versions"),
-        *[F.max_by(fields[name], "response_id").alias(name) for name in REPORT_FIGURES],
+        *[F.max_by(name, "response_id").alias(name) for name in REPORT_FIGURES],
     )
-    job.each_batch(responses, "rejected_documents", set_aside)
+    job.each_batch(decoded, "rejected_documents", set_aside)
     job.each_batch(newest, "reports", upsert, mode="update")
     return reports.read
 
