@@ -7,6 +7,7 @@ import pytest
 
 from tests.helpers import HOME_KEY, assert_matches_sql, assert_rows, at
 from tickloom.operators import similarity
+from tickloom.operators.components import component_roots
 from tickloom.plans import performance, performance_sql
 from tickloom.sources.tables import read_table
 
@@ -47,5 +48,5 @@ def test_long_chains_become_one_group_each(spark):
     chains = [ids[:300], ids[300:398], ids[398:]]
     links = [(max(pair), min(pair)) for chain in chains for pair in zip(chain, chain[1:])]
     expected = [(run_id, min(chain)) for chain in chains for run_id in sorted(chain)[1:]]
-    groups = similarity.connected_groups(spark.createDataFrame(links, ["run_id", "group_id"]))
+    groups = component_roots(spark.createDataFrame(links, ["run_id", "group_id"]))
     assert_rows(groups, expected)

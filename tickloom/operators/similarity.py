@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import join_lists
 from tickloom.functions.partitions import lookup, spread
-from tickloom.sources.schemas import MARKET, RUN
-from tickloom.sources.scratch import materialize, release
+from tickloom.operators.components import component_roots
+from tickloom.sources.schemas import MARKET
+from tickloom.sources.scratch import materialize
 
 TILE_RUNS = 128
 MIN_SHARED_DAYS = 10
@@ -50,43 +51,13 @@ def redundant_groups(
     found = _compare_tiles(daily, runs, tile_runs, "run_id bigint, group_id bigint", links)
     members = (
         runs.select("run_id")
-        .join(connected_groups(found), "run_id", "left")
+        .join(component_roots(found.distinct()).toDF("run_id", "group_id"), "run_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "run_id"))
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["group_id"])
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """Point every linked ``run_id`` at the lowest run it can reach, which itself gets no row.
-
-    ``links`` point from a ``run_id`` to a lower ``group_id``. This is the alternating large-star
-    and small-star contraction of Kiveris et al. (2014), which needs a number of passes that grows
-    only with the logarithm of a group's size.
-    """
-    higher, lower = F.col("run_id"), F.col("group_id")
-    links = materialize(links.distinct())
-    while True:
-        ends = links.select(higher.alias("node"), lower.alias("other")).unionByName(
-            links.select(lower.alias("node"), higher.alias("other"))
-        )
-        nodes = ends.groupBy("node").agg(
-            F.min(F.least("node", "other")).alias("lowest"), F.count("*").alias("links")
-        )
-        if nodes.where((F.col("lowest") < F.col("node")) & (F.col("links") > 1)).isEmpty():
-            return links
-        lowest = nodes.select(F.col("node").alias("group_id"), "lowest")
-        lifted = lookup(links, lowest, ["group_id"]).select("run_id", "lowest").distinct()
-        targets = lifted.groupBy("run_id").agg(F.min("lowest").alias("group_id"))
-        relinked = (
-            lookup(lifted, targets, RUN)
-            .select(F.explode(F.array("run_id", "lowest")).alias("run_id"), "group_id")
-            .where(higher != lower)
-        )
-        earlier, links = links, materialize(relinked.distinct())
-        release(earlier)
-
-
 def _compare_tiles(
     daily: DataFrame, runs: DataFrame, tile_runs: int, schema: str, finish: Callable[[Pairs], Pairs]
 ) -> DataFrame:
