@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.partitions import lookup
 from tickloom.llm.corpus import agreed_labels, row_key, staged
-from tickloom.llm.text import WORD, or_empty, words
+from tickloom.llm.text import WORD, bound, or_empty, words
 
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
@@ -20,6 +20,8 @@ STEPS_PER_DOUBLING = 4
 STRICTEST_STEP, LOOSEST_STEP = -8, 40
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_PLACE_BITS = 32
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -58,14 +60,14 @@ def measure_documents(docs: DataFrame, settings: RuleSettings = RuleSettings())
         F.regexp_count(or_empty(), F.lit(SYMBOL)).alias("symbols"),
         words().alias("words"),
         lines.alias("lines"),
-    ).withColumn("windows", _sorted_windows(F.col("words")))
+    )
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.col("symbols"),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": bound(bound(F.col("words"), _suspect_windows), _words_in_repeats),
     }
     as_longs = (count.cast("long").alias(name) for name, count in counts.items())
     counted = parts.select("row", "row_key", "stratum", *as_longs)
@@ -177,12 +179,32 @@ def _with_verdicts(measured: DataFrame, labels: DataFrame, settings: RuleSetting
     return with_cutoffs.withColumn("kept", ~F.col("base_failed") & within_cutoffs)
 
 
-def _sorted_windows(all_words: Column) -> Column:
-    """Every window as (its words, its first position), sorted so that equal ones are neighbours."""
+def _suspect_windows(all_words: Column) -> Column:
+    """The windows that share a hash, as (words, first position), with equal ones as neighbours.
+
+    Sorting structs of strings is slow. So all windows are first sorted as plain longs, with a hash
+    in the upper half and the position in the lower, and only those that tie are sorted by words.
+    """
+
+    def window(place: Column) -> list[Column]:
+        return [F.get(all_words, place + shift) for shift in range(WINDOW_WORDS)]
+
+    def pack(place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(place)), _PLACE_BITS) + place
+
+    def unpack(key: Column) -> Column:
+        place = key.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        return F.struct(F.array(*window(place)).alias("words"), place.alias("place"))
+
+    def tied(keys: Column) -> Column:
+        def ties(key: Column, rank: Column) -> Column:
+            return F.shiftright(key.bitwiseXOR(F.get(keys, rank)), _PLACE_BITS) == 0
+
+        return F.filter(keys, lambda key, rank: ties(key, rank - 1) | ties(key, rank + 1))
+
     count = F.greatest(F.size(all_words) - (WINDOW_WORDS - 1), F.lit(0))
-    shifted = [F.slice(all_words, first + 1, count) for first in range(WINDOW_WORDS)]
     places = F.slice(F.sequence(F.lit(0), count), 1, count)
-    return F.sort_array(F.arrays_zip(F.arrays_zip(*shifted).alias("words"), places.alias("place")))
+    return F.sort_array(F.transform(bound(F.sort_array(F.transform(places, pack)), tied), unpack))
 
 
 def _words_in_repeats(windows: Column) -> Column:
