@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import tally, with_clashing_columns
+from tests.llm.unmarked_pages import FAMILIES, unmarked_page
 from tests.llm.web_pages import hand_written_pages
 from tickloom.llm import jobs
 from tickloom.llm.boosting import fit_boosted_trees
@@ -49,6 +50,12 @@ def test_hand_written_kinds_of_sites(spark, model):
     assert dict(zip(cases, texts)) == {name: text for name, (_, text) in cases.items()}
 
 
+@pytest.mark.parametrize("family", FAMILIES)
+def test_pages_without_telling_markup_are_mostly_exact(spark, model, family):
+    sources, truths = zip(*(unmarked_page(family, seed) for seed in range(200)))
+    assert sum(map(str.__eq__, extracted(spark, model, sources), truths)) >= 0.95 * 200
+
+
 def test_held_out_layouts_are_mostly_exact(spark, model):
     labelled = [random_page(seed) for seed in range(10**6, 10**6 + 300)]
     truths = (

@@ -86,6 +86,10 @@ class Forest:
         """Whether each node's subtree holds the other node given for it."""
         return (self.number <= others) & (others < self.end)
 
+    def is_heading(self) -> np.ndarray:
+        """Whether a node is a heading of any level."""
+        return np.isin(self.kind, [KINDS["title"], KINDS["heading"]])
+
     def is_clutter(self) -> np.ndarray:
         """Whether a node's own markup says that it is something other than content or a header."""
         return self.cues & _CLUTTER > 0
@@ -112,7 +116,8 @@ def node_features(forest: Forest) -> np.ndarray:
         _share(forest.total(forest.controls), blocks),
         _share(forest.total(forest.chars * (forest.kind == KINDS["paragraph"])), chars),
     ]
-    markup = [forest.kind == kind for kind in KINDS.values()]
+    acts_as = np.where(_is_layout_table(forest), KINDS["box"], forest.kind)
+    markup = [acts_as == kind for kind in KINDS.values()]
     markup += [forest.is_clutter(), *(forest.cues & cue > 0 for cue in CUES.values())]
     place = [forest.depth, *(_share(at, chars[forest.root]) for at in (before, before + chars))]
     columns = [
@@ -126,6 +131,14 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.array(columns, np.float32).T.copy()
 
 
+def _is_layout_table(forest: Forest) -> np.ndarray:
+    """Marks each table with headings inside, and its rows and cells: it holds no data."""
+    is_grid = forest.kind == KINDS["table"]
+    frames = is_grid & (forest.total(forest.is_heading()) > 0)
+    rows = frames | is_grid & frames[forest.parent]
+    return rows | (forest.kind == KINDS["cell"]) & rows[forest.parent]
+
+
 def _among_siblings(forest: Forest, plain: np.ndarray) -> list[np.ndarray]:
     """How many siblings a node has, how many look like it, and how much text they hold."""
     children = forest.over_children(np.ones(len(plain)))
@@ -156,8 +169,7 @@ def _among_ancestors(forest: Forest, page_share: np.ndarray) -> list[np.ndarray]
 
     is_title = forest.kind == KINDS["title"]
     fame = 2 * is_title + 4 * forest.title_share + within["content"] - 2 * within["clutter"]
-    is_heading = is_title | (forest.kind == KINDS["heading"])
-    headline = forest.best(is_heading * (fame - _share(forest.linked, forest.chars)))
+    headline = forest.best(forest.is_heading() * (fame - _share(forest.linked, forest.chars)))
     # Clutter that holds the headline is only a wrapper with a misleading name.
     is_aside = within["clutter"] & ~forest.holds(headline)[nearest["clutter"]]
     own_text = forest.over_children((forest.chars - forest.linked) * np.where(is_aside, 0.01, 1))
@@ -175,12 +187,31 @@ def _among_ancestors(forest: Forest, page_share: np.ndarray) -> list[np.ndarray]
         forest.total(marks["content"]),
         headline == forest.root,
     ]
+    story = _story(forest, headline, is_aside)
+    is_beside = (forest.end <= story) | (forest.number >= forest.end[story])
+    is_layout = _is_layout_table(forest)
+    for place in (is_beside, (is_layout & is_beside)[forest.nearest(is_layout)]):
+        columns += [np.where(place, weight, -1) for weight in (page_share[story], fame[headline])]
     for anchor in (headline, core):
         fork = forest.depth[forest.nearest(forest.holds(anchor))]
         columns += [forest.depth[anchor] - fork, forest.depth - fork, forest.number > anchor]
     return columns
 
 
+def _story(forest: Forest, headline: np.ndarray, is_aside: np.ndarray) -> np.ndarray:
+    """For each node, the smallest whole on its page that holds the headline and running text.
+
+    A header, a section followed by its like, and a box followed by a paragraph are only openings.
+    """
+    following = np.minimum(forest.end, len(forest.nodes) - 1)
+    goes_on = (forest.kind == KINDS["section"]) & (forest.look[following] == forest.look)
+    goes_on |= (forest.kind[following] == KINDS["paragraph"]) & ~is_aside[following]
+    goes_on &= forest.end < forest.end[forest.parent]
+    is_opening = goes_on | (forest.cues & CUES["header"] > 0)
+    is_running = (forest.chars > 2 * forest.linked) & ~forest.is_heading() & ~is_aside
+    return forest.nearest((forest.total(is_running) > 0) & ~is_opening)[headline]
+
+
 def _measure(text: str, title: str) -> tuple[int, int, int, float]:
     """A text's length, stops and share of the title; 1 for a stock phrase, 2 for one in front."""
     is_short = 0 < len(text) <= _SHORT_CHARS

@@ -64,21 +64,34 @@ class _Layout:
         insets = (self._advert, self._teasers, self._notice, self._form, self._extras)
         while self._chance(self._clutter * 0.7):
             blocks.insert(self._between(0, len(blocks)), self._pick(*insets)(is_inset=True))
-        if self._chance(0.2):
-            step, tag = self._between(1, 4), self._pick("section", "div")
-            blocks = [_tag(tag, "".join(blocks[n : n + step])) for n in range(0, len(blocks), step)]
-        body = "".join(blocks)
-        body = _tag("div", body, self._name("content")) if self._chance(0.3) else body
+        story = self._story(blocks)
+        ending = (self._extras, self._footer, self._comments)
+        closing = "".join(part(is_inset=True) for part in ending if self._chance(self._clutter / 3))
+        if self._chance(0.05 if self._clutter else 0.5):
+            return story + closing
+        return self._part("content", story + closing, is_main=True)
 
+    def _story(self, blocks: list[str]) -> str:
+        """The headline and the blocks, of which the first may share a box or section with it."""
         headline = _tag(self._pick("h1", "h1", "h1", "h2"), self._headline)
         opening = (headline if self._chance(0.85) else "") + self._some(self._byline, share=0.4)
-        if self._chance(0.15):
+        if self._chance(0.1):
+            return self._grouped("section", [opening + blocks[0], *blocks[1:]])
+        has_lead = self._chance(0.2)
+        if has_lead:
+            opening, blocks = opening + blocks[0], blocks[1:]
+        if self._chance(0.5 if has_lead else 0.15):
             opening = self._part("header", opening, is_main=True)
-        ending = (self._extras, self._footer, self._comments)
-        closing = "".join(part(is_inset=True) for part in ending if self._chance(self._clutter / 3))
-        if self._chance(0.05 if self._clutter else 0.5):
-            return opening + body + closing
-        return self._part("content", opening + body + closing, is_main=True)
+        elif has_lead:
+            opening = _tag("div", opening)
+        tag = self._pick("section", "div")
+        body = self._grouped(tag, blocks) if self._chance(0.2) else "".join(blocks)
+        return opening + (_tag("div", body, self._name("content")) if self._chance(0.3) else body)
+
+    def _grouped(self, tag: str, blocks: list[str]) -> str:
+        step = self._between(1, 4)
+        groups = ("".join(blocks[n : n + step]) for n in range(0, len(blocks), step))
+        return "".join(_tag(tag, group) for group in groups)
 
     def _block(self, style: str) -> str:
         if self._chance(0.7):
