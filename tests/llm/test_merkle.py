@@ -86,6 +86,16 @@ def test_a_row_and_its_proof_verify_against_the_root_alone(spark):
     assert tally(verdicts) == Counter((n, n >= len(damage)) for n in range(12))
 
 
+def test_a_proof_with_a_slot_that_does_not_exist_is_refused(spark):
+    docs = documents(spark, [(1, "left"), (2, "right")])
+    left, right = (leaf_of(row.asDict()) for row in sorted(docs.collect()))
+    sibling = F.when(F.col("doc_id") == 1, right).otherwise(left)
+    slots = F.explode(F.lit([[-1], [0], [1], [2]]))
+    proven = docs.select("*", F.array(sibling).alias("siblings"), slots.alias("slots"))
+    verdicts = tally(verify_documents(proven, digest(left, right)))
+    assert verdicts == {(1, True): 1, (1, False): 3, (2, True): 1, (2, False): 3}
+
+
 def test_folding_resumes_the_saved_state_and_never_reads_the_left_siblings():
     nodes = [digest(str(n)).encode() for n in range(4)]
     root, levels = midstates.grow(nodes, arity=4, min_levels=0)

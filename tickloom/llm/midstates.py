@@ -26,7 +26,11 @@ Path = tuple[Slot, ...]
 
 def restore_path(places: Sequence[int], siblings: Sequence[str]) -> Path:
     """A stored proof as slots. Hash states cannot leave a process, so they are made anew."""
-    steps = zip(places, map(str.encode, siblings), strict=True)
+    steps = list(zip(places, map(str.encode, siblings), strict=True))
+    for place, others in steps:
+        count, rest = divmod(len(others), DIGEST_LENGTH)
+        if rest or not 0 <= place <= count:
+            raise ValueError("a slot must lie among whole sibling digests")
     return tuple(Slot(at, others, sha256(others[: at * DIGEST_LENGTH])) for at, others in steps)
 
 
