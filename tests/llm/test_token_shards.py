@@ -1,5 +1,6 @@
 import hashlib
 from collections import Counter
+from contextlib import suppress
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_encoding import library_ids
-from tickloom.llm import jobs
+from tickloom.llm import jobs, token_shards
 from tickloom.llm.crowds import CROWD
 from tickloom.llm.token_shards import permute, read_sequences, write_token_shards
 
@@ -91,6 +92,29 @@ def test_files_do_not_depend_on_partitioning_or_waves(spark, tmp_path):
     assert np.array_equal(*(list(read_sequences(str(tmp_path / name))) for name in "ab"))
 
 
+def test_an_attempt_lost_in_the_middle_of_a_shard_leaves_nothing(spark, tmp_path, monkeypatch):
+    write_shards = token_shards._write_shards
+
+    def lost_and_repeated(batches, **settings):
+        batches = list(batches)
+
+        def broken_off():
+            yield from batches
+            raise ConnectionError
+
+        with suppress(ConnectionError):
+            list(write_shards(broken_off(), **settings))
+        return write_shards(iter(batches), **settings)
+
+    docs = documents(spark, [(n, prose(n % 3, 20_000)) for n in range(40)])
+    write(docs, tmp_path / "a", waves=1)
+    monkeypatch.setattr(token_shards, "_write_shards", lost_and_repeated)
+    write(docs, tmp_path / "b", waves=1)
+    left = sorted(path.name for path in (tmp_path / "b").iterdir())
+    assert left == ["index", "manifest.json", "shard-00000000.bin"]
+    assert np.array_equal(*(list(read_sequences(str(tmp_path / name))) for name in "ab"))
+
+
 def test_a_crowd_of_one_row_is_dealt_over_the_whole_stream(spark, tmp_path):
     rows = [(-1, "again")] * (CROWD + 1) + [(n, "once") for n in range(2 * CROWD - 1)]
     index = write(documents(spark, rows), tmp_path).collect()

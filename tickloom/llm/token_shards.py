@@ -12,7 +12,9 @@ A folder holds ``shard-NNNNNNNN.bin`` (little-endian ids and nothing else), the
 import hashlib
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from uuid import uuid4
@@ -20,7 +22,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -103,7 +105,8 @@ def write_token_shards(
     Returns the index: ``slot``, ``sequence`` (its number in the stream), ``shard``,
     ``byte_offset``, ``n_tokens``, ``doc_ids`` and the record's ``sha256``. The shards are written
     in ``waves``, so that only that part of the tokens lies in shuffle files at a time. A shard gets
-    its name once it is whole, and a repeated task writes the same bytes.
+    its name once it is whole, a repeated task writes the same bytes, and the drafts of lost tasks
+    are removed at the end.
 
     The files depend on the rows and the ``key``, not on row order or partitioning. A null or empty
     text is just an end token, and a long one spans sequences. The stream's last sequence is padded
@@ -129,14 +132,16 @@ def write_token_shards(
 
     per_wave = max(1, -(-manifest.n_shards // waves))
     writers = min(per_wave, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    for first in range(0, max(1, manifest.n_shards), per_wave):
-        slots = range(first * shard_sequences, (first + per_wave) * shard_sequences)
-        pieces = _pieces(stream, np.cumsum(totals) - totals, manifest, slots)
-        by_shard = pieces.repartitionByRange(writers, F.floor(F.col("slot") / shard_sequences))
-        index = by_shard.sortWithinPartitions("slot", "start").mapInArrow(
-            lambda batches: _write_shards(batches, uri, manifest), from_arrow_schema(_INDEX)
-        )
-        with transient_shuffles(spark):
+    with transient_shuffles(spark), _drafts_folder(spark, folder) as drafts:
+        write = partial(_write_shards, uri=uri, drafts=drafts, manifest=manifest)
+        for first in range(0, max(1, manifest.n_shards), per_wave):
+            slots = range(first * shard_sequences, (first + per_wave) * shard_sequences)
+            pieces = _pieces(stream, np.cumsum(totals) - totals, manifest, slots)
+            # Every slot is filled, so even ranges of shards are known without sampling the pieces.
+            writer = F.expr(f"(slot div {shard_sequences} - {first}) * {writers} div {per_wave}")
+            in_ranges = pieces.repartitionById(writers, writer.cast("int"))
+            in_order = in_ranges.sortWithinPartitions("slot", "start")
+            index = in_order.mapInArrow(write, from_arrow_schema(_INDEX))
             index.write.mode("append").parquet(f"{folder}/index")
     release(stream)
 
@@ -214,14 +219,26 @@ def _pieces(stream: DataFrame, starts: np.ndarray, manifest: Manifest, slots: ra
     return stream.mapInArrow(cut_batches, _PIECES)
 
 
+@contextmanager
+def _drafts_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Name a new subfolder for unfinished shards, which is removed when the block ends."""
+    name = f"_drafts-{uuid4().hex}"
+    drafts = Location(spark, f"{folder}/{name}")
+    drafts.make_folder()
+    try:
+        yield name
+    finally:
+        drafts.remove()
+
+
 def _write_shards(
-    batches: Iterator[pa.RecordBatch], uri: str, manifest: Manifest
+    batches: Iterator[pa.RecordBatch], uri: str, drafts: str, manifest: Manifest
 ) -> Iterator[pa.RecordBatch]:
     files, root = FileSystem.from_uri(uri)
     padding = np.full(manifest.sequence_length, manifest.end_id, manifest.dtype).tobytes()
     pieces = (piece for batch in small_batches(batches, "ids") for piece in batch.to_pylist())
     for shard, in_shard in groupby(pieces, lambda piece: piece["slot"] // manifest.shard_sequences):
-        unfinished, index = f"{root}/_{uuid4().hex}.partial", []
+        unfinished, index = f"{root}/{drafts}/{uuid4().hex}", []
         with files.open_output_stream(unfinished, buffer_size=1 << 20) as out:
             for place, in_sequence in groupby(in_shard, itemgetter("slot", "sequence")):
                 doc_ids, parts = zip(*map(itemgetter("doc_id", "ids"), in_sequence))
