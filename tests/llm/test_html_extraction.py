@@ -10,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import tally, with_clashing_columns
+from tests.llm.framework_pages import framework_pages
 from tests.llm.unmarked_pages import FAMILIES, unmarked_page
 from tests.llm.web_pages import hand_written_pages
 from tickloom.llm import jobs
 from tickloom.llm.boosting import fit_boosted_trees
-from tickloom.llm.dom import LABEL_ATTRIBUTE, parse_page
+from tickloom.llm.dom import CUES, LABEL_ATTRIBUTE, parse_page
 from tickloom.llm.dom_features import Forest, node_features
 from tickloom.llm.html_extraction import decode_tree, extract_main_text, fit_extractor
 from tickloom.llm.page_layouts import random_page
@@ -44,8 +45,9 @@ def test_job_returns_the_article_of_every_sample_page(spark, sample_dir):
     assert tally(jobs.main_texts(spark, sample_dir)) == expected
 
 
-def test_hand_written_kinds_of_sites(spark, model):
-    cases = hand_written_pages()
+@pytest.mark.parametrize("written_pages", [hand_written_pages, framework_pages])
+def test_hand_written_kinds_of_sites(spark, model, written_pages):
+    cases = written_pages()
     texts = extracted(spark, model, (source for source, _ in cases.values()))
     assert dict(zip(cases, texts)) == {name: text for name, (_, text) in cases.items()}
 
@@ -104,6 +106,8 @@ def test_odd_rows(spark, model):
         ("<p title='a>b'>\t&lt;i&gt;&nbsp; &amp;amp; &eacute", ["<i> &amp; é"]),
         ("<p>a<span hidden>b</span><i style='display: none'><div>c</div></i>", ["a", "c"]),
         ("<STYLE>p{}</STYLE><svg><text>a</text></svg><select><option>b</select>c<script>d", ["c"]),
+        ("<h2>C<a>#</a></h2><h2>C#</h2><p>See <a>§</a> 4", ["C", "C#", "See § 4"]),
+        ("<p class=hidden>a<p class='hidden lg:block'>b<p class=overflow-hidden>c", ["b", "c"]),
         ("<p>&#" + "9" * 9_000 + ";&#000000000065;", ["�A"]),
     ],
 )
@@ -111,6 +115,25 @@ def test_blocks_of_text(source, blocks):
     assert [node.text for node in parse_page(source).nodes if node.text] == blocks
 
 
+@pytest.mark.parametrize(
+    ("source", "roles"),
+    [
+        ("<div class='page-bottom'>a", {"footer"}),
+        ("<div class='md:border-bottom text-sm'>a", set()),
+        ("<div class='category-menu'>a", {"menu"}),
+        ("<div class='post category-menu'>a", {"content"}),
+        ("<div id='side-effects'><h2>2. Side effects</h2>a", set()),
+        ("<div id='side-effects' class='rail'><h2>Side effects</h2>a", {"sidebar"}),
+        ("<div id='side-box'><h2>Weather</h2><h2>Side box</h2>", {"sidebar"}),
+        ("<div id='newsletter'><h2>Newsletter</h2>a", {"form"}),
+        ("<h2 id='comments'>Comments</h2>", {"comments"}),
+    ],
+)
+def test_only_names_of_roles_give_cues(source, roles):
+    cues = parse_page(source).nodes[1].cues
+    assert {role for role, cue in CUES.items() if cues & cue} == roles
+
+
 PIECES = "<p> </p> <div> </div> <a> </a> <li> <td> <b> </b> <br> <svg> <!-- < > =' &# x".split()
 
 

@@ -48,6 +48,7 @@ BLOCK_KINDS = {
 KINDS = {kind: number for number, kind in enumerate(BLOCK_KINDS)}
 
 _KIND_OF = {tag: KINDS[kind] for kind, tags in BLOCK_KINDS.items() for tag in tags.split()}
+_HEADINGS = (KINDS["title"], KINDS["heading"])
 _CUE_OF = {word: CUES[role] for role, words in CUE_WORDS.items() for word in words.split()}
 
 # Elements without an end tag, form controls, and elements whose content is not shown as text.
@@ -76,6 +77,21 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Classes of style kits: those that only set a look, that hide text or draw it as an icon, and that
+# show it again on wider screens.
+_STYLE_CLASS = re.compile(
+    r"(?:align|bg|border|margin|object|padding)-.+|(?:top|bottom)-\d+"
+    r"|text-(?:left|right|center|start|end|justify|muted|xs|sm|base|lg|\d?xl|[a-z]+-\d+)"
+)
+_HIDING_CLASSES = set(
+    "d-none hidden material-icons screen-reader-text sr-only visually-hidden".split()
+)
+_SHOWING_CLASS = re.compile(r"(?:d-\w+-|\w+:)(?:block|flex|grid|inline|table)")
+# How publishing systems begin the classes that list a post's topics.
+_TOPIC_PREFIXES = ("category-", "tag-", "topic-")
+# What site generators show as a heading's link to itself.
+_PERMALINK_SIGNS = {"#", "§", "¶", "🔗"}
+
 
 @dataclass(slots=True)
 class Node:
@@ -83,6 +99,7 @@ class Node:
 
     Nodes are listed in page order, and a subtree runs from its node to before ``end``. The counts
     leave out the descendants. ``look`` is equal for elements with the same tag and classes.
+    ``anchor_cues`` are the ``cues`` that lapse if the id in ``anchor`` only repeats a heading.
     """
 
     parent: int
@@ -91,6 +108,8 @@ class Node:
     cues: int = 0
     look: int = 0
     label: bool | None = None
+    anchor: str = ""
+    anchor_cues: int = 0
     end: int = 0
     text: str = ""
     linked: int = 0
@@ -107,7 +126,9 @@ def parse_page(html: str) -> Page:
     """Parse a page in one pass, without recursion. Its first node stands for the whole body.
 
     Character references are decoded and white space becomes single spaces. One line break is white
-    space, while two in a row end a block.
+    space, while two in a row end a block. Hidden text and the permalink signs of headings are left
+    out. Names that stand for a look or a topic, as ``border-bottom`` and ``tag-social`` do, give no
+    cues.
     """
     builder, place = _Builder(), 0
     while found := _MARKUP.search(html, place):
@@ -152,8 +173,12 @@ class _Builder:
         self._after_break = False
 
     def add_text(self, text: str) -> None:
-        if not self._open[-1].is_hidden and (self._parts or not text.isspace()):
-            self._parts.append((_decoded(text), self._open[-1]))
+        element = self._open[-1]
+        if not element.is_hidden and (self._parts or not text.isspace()):
+            shown = _decoded(text)
+            if element.is_link and shown.strip() in _PERMALINK_SIGNS and self._in_heading():
+                return
+            self._parts.append((shown, element))
             self._after_break &= text.isspace()
 
     def label_body(self, attributes: str) -> None:
@@ -178,11 +203,16 @@ class _Builder:
         if tag in _VOID or (attributes.endswith("/") and tag not in _KIND_OF and tag != "a"):
             return
 
-        cues, classes, is_hidden, label = _read_attributes(attributes)
+        cues, anchor, classes, is_hidden, label = _read_attributes(attributes)
         is_hidden = is_hidden or outer.is_hidden or tag in _UNSHOWN
         kind = _KIND_OF.get(tag, KINDS["box"] if "-" in tag else None)
         if kind is None or is_hidden:
             is_link = outer.is_link or tag == "a"
+            if anchor and not self._in_heading():
+                cues |= _cues_in(anchor)
+            # Inside a listing, a name such as "comment" is a kind of token.
+            if cues and (self._innermost("pre") or self._innermost("code")):
+                cues = 0
             inner = _Open(tag, outer.node, is_link, is_hidden, outer.cues | cues)
         else:
             self._end_text()
@@ -190,7 +220,11 @@ class _Builder:
             look = self._looks.setdefault((tag, classes), len(self._looks) + 1)
             cues |= _cues_in(tag) if "-" in tag else _CUE_OF.get(tag, 0)
             label = holder.label if label is None else label
-            self._nodes.append(Node(outer.node, holder.depth + 1, kind, cues, look, label))
+            node = Node(outer.node, holder.depth + 1, kind, cues, look, label, anchor)
+            if anchor:
+                node.cues |= _cues_in(anchor)
+                node.anchor_cues = node.cues & ~cues & ~CUES["comments"]
+            self._nodes.append(node)
         self._places[tag].append(len(self._open))
         self._open.append(inner)
 
@@ -213,6 +247,18 @@ class _Builder:
         places = self._places.get(tag)
         return places[-1] if places else 0
 
+    def _in_heading(self) -> bool:
+        return self._nodes[self._open[-1].node].kind in _HEADINGS
+
+    def _drop_topic_cues(self, heading: Node) -> None:
+        """An id that repeats its heading names a topic, unless it is a box's id of one word."""
+        for node, least_words in ((heading, 1), (self._nodes[heading.parent], 2)):
+            if node.anchor_cues:
+                words = _slug_words(node.anchor)
+                if len(words) >= least_words and words == _slug_words(heading.text):
+                    node.cues &= ~node.anchor_cues
+                node.anchor_cues = 0
+
     def _close_implied(self, tag: str) -> None:
         if tag in _KIND_OF and self._innermost("p"):
             self.close("p")
@@ -236,6 +282,8 @@ class _Builder:
                 self._nodes[node.parent].tags += node.tags
                 self._nodes[node.parent].controls += node.controls
                 self._nodes.pop()
+            elif node.kind in _HEADINGS:
+                self._drop_topic_cues(node)
         else:
             self._end_text()
         node.end = len(self._nodes)
@@ -261,19 +309,36 @@ class _Builder:
         return bool(node.text)
 
 
-def _read_attributes(attributes: str) -> tuple[int, str, bool, bool | None]:
-    """An element's cues, its classes, whether it is hidden, and its label if it has one."""
-    cues, classes, is_hidden, label = 0, "", False, None
+def _read_attributes(attributes: str) -> tuple[int, str, str, bool, bool | None]:
+    """An element's cues without its id's, that id, its classes, whether it is hidden, its label."""
+    cues, anchor, classes, is_hidden, label = 0, "", "", False, None
     for name, quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), quoted.strip("\"'")
-        if name in ("class", "id", "role", "itemprop", "aria-label"):
+        if name == "class":
+            classes, names = value, value.split()
+            cues |= _class_cues(names)
+            if not _HIDING_CLASSES.isdisjoint(names):
+                is_hidden |= not any(map(_SHOWING_CLASS.match, names))
+        elif name == "id":
+            anchor = value
+        elif name in ("role", "itemprop", "aria-label"):
             cues |= _cues_in(value)
-            classes = value if name == "class" else classes
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             is_hidden = True
         elif name == LABEL_ATTRIBUTE:
             label = value == "1"
-    return cues, classes, is_hidden, label
+    return cues, anchor, classes, is_hidden, label
+
+
+def _class_cues(names: list[str]) -> int:
+    """The cues of all classes but those for looks and, on a post, those that list its topics."""
+    names = [name for name in names if not _STYLE_CLASS.fullmatch(name.rpartition(":")[2])]
+    roles = _cues_in(" ".join(name for name in names if not name.startswith(_TOPIC_PREFIXES)))
+    return roles if roles & CUES["content"] else _cues_in(" ".join(names))
+
+
+def _slug_words(text: str) -> list[str]:
+    return re.findall("[a-z]+", text.lower())
 
 
 def _cues_in(names: str) -> int:
