@@ -8,13 +8,18 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.times import epoch_seconds
+from tickloom.operators.ticks import is_usable, timing_fault
+from tickloom.sources.market_data import open_candles
 from tickloom.sources.schemas import MARKET, RUN
 from tickloom.sources.tables import output_folder, read_table
 from tickloom.strategies import Checksum, Strategy, StrategyRegistry, default_registry
 from tickloom.streaming import candles, paper, runs, ticks
 from tickloom.streaming.feeds import Replay
 from tickloom.streaming.jobs import Reader, StreamJob
+from tickloom.streaming.warm_up import HISTORY_BARS, WarmUp
 
 
 def stream_candles(
@@ -49,6 +54,27 @@ def live_paper_trading(
     return _work_off(spark, data_dir, out_dir, start, "ticks", mark_end=True).drop("trade_seq")
 
 
+def warm_paper_trading(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    registry: StrategyRegistry | None = None,
+    store_dir: str | None = None,
+    history_bars: int = HISTORY_BARS,
+) -> DataFrame:
+    """Paper trading whose strategies warm up on stored candles, and so trade from the start.
+
+    The feed takes over in the minute of its first usable, timely tick. Writes the tables of
+    :func:`live_paper_trading`, and the history to ``stored_bars``.
+    """
+    requests, registry = read_table(spark, data_dir, "runs"), registry or default_registry()
+    timely = read_table(spark, data_dir, "ticks").where(is_usable() & timing_fault().isNull())
+    (live_from,) = timely.agg(F.zeroifnull(epoch_seconds(F.min("ts")))).first()
+    warm_up = WarmUp(open_candles(spark, store_dir or data_dir), live_from, history_bars)
+    start = partial(paper.start_paper_trading, runs=requests, registry=registry, warm_up=warm_up)
+    return _work_off(spark, data_dir, out_dir, start, "ticks", mark_end=True).drop("trade_seq")
+
+
 def stream_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The catalog of recorded ranges, kept current from the live trade feed."""
     return _work_off(spark, data_dir, out_dir, ticks.start_ranges, "ticks")

@@ -1,7 +1,7 @@
 """The final results of the streaming jobs as plain DuckDB SQL over the recorded tables."""
 
 from tickloom.plans.backtests_sql import advice_on, equity_curve_of
-from tickloom.plans.candles_sql import USABLE_CANDLES
+from tickloom.plans.candles_sql import BAR_VALUES, USABLE_CANDLES
 from tickloom.plans.catalog_sql import RUN_SETTINGS
 from tickloom.plans.feed_sql import TICK_CANDLE_VALUES, USABLE_TICKS
 from tickloom.plans.signals_sql import BY_MARKET, WINDOW_RULES, macd_readings
@@ -31,11 +31,56 @@ FROM ({RUN_SETTINGS}) JOIN ({USABLE_TICKS}) USING (exchange, asset, currency)
 WHERE candle_size >= 1 AND {_IS_TIMELY} GROUP BY 1, 2, 3, 4
 """
 
-LIVE_PAPER_TRADING = f"""
+
+def _paper_trading_on(advice: str) -> str:
+    return f"""
 SELECT run_id, start, close, advice, action, amount, balance,
        if(advice IS NULL, NULL, currentBalance) AS currentBalance,
        if(advice IS NULL, NULL, stratDrawdown) AS stratDrawdown
-FROM ({equity_curve_of(advice_on(_LIVE_BARS))})
+FROM ({equity_curve_of(advice)})
+"""
+
+
+LIVE_PAPER_TRADING = _paper_trading_on(advice_on(_LIVE_BARS))
+
+_HANDOVERS = f"""
+SELECT *, time_bucket(to_minutes(minutes), live_from, TIMESTAMP '1970-01-01') AS first_live_bar
+FROM (
+    SELECT *, greatest(candle_size, 1)::BIGINT AS minutes, (
+        SELECT date_trunc('minute', min(ts)) FROM ({USABLE_TICKS}) WHERE {_IS_TIMELY}
+    ) AS live_from
+    FROM ({RUN_SETTINGS}) WHERE candle_size >= 1
+)
+"""
+
+_STORED_THEN_LIVE_BARS = f"""
+SELECT run_id, strategy, history_size,
+       time_bucket(to_minutes(minutes), c.start, TIMESTAMP '1970-01-01') AS start, {BAR_VALUES}
+FROM ({_HANDOVERS}) JOIN (
+    SELECT *, false AS from_feed FROM ({USABLE_CANDLES})
+    UNION ALL BY NAME
+    SELECT exchange, asset, currency, date_trunc('minute', ts) AS start, {TICK_CANDLE_VALUES},
+           true AS from_feed
+    FROM ({USABLE_TICKS}) WHERE {_IS_TIMELY} GROUP BY 1, 2, 3, 4
+) c USING (exchange, asset, currency)
+WHERE from_feed
+   OR c.start < live_from AND date_diff('minute', c.start, first_live_bar) <= 1000 * minutes
+GROUP BY 1, 2, 3, 4
+"""
+
+_STANDING_ADVICE = "SELECT run_id, start, close, coalesce(standing, advice) AS advice FROM live"
+
+WARM_PAPER_TRADING = f"""
+WITH live AS MATERIALIZED (
+    SELECT run_id, start, close, advice,
+           last_value(if(advice IN ('long', 'short'), advice, NULL) IGNORE NULLS)
+               OVER (PARTITION BY run_id ORDER BY start) AS standing
+    FROM ({advice_on(_STORED_THEN_LIVE_BARS)}) JOIN ({_HANDOVERS}) USING (run_id)
+    QUALIFY start >= first_live_bar
+)
+SELECT run_id, start, live.close, live.advice, action, amount, balance, currentBalance,
+       stratDrawdown
+FROM ({_paper_trading_on(_STANDING_ADVICE)}) JOIN live USING (run_id, start)
 """
 
 STREAM_RANGES = f"""

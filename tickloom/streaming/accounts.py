@@ -42,13 +42,20 @@ def position_updates(advice: DataFrame) -> DataFrame:
 
 
 def running_balances(advice: DataFrame) -> DataFrame:
-    """Every row of ``advice`` with its trade, its ``currentBalance`` and its ``stratDrawdown``.
+    """Every live row of ``advice`` with its trade, ``currentBalance`` and ``stratDrawdown``.
 
     The opening holdings are valued at the first close that has advice. That is not known during
     the warm-up, so rows without advice have neither balance nor drawdown.
+
+    A run may begin with rows whose ``is_live`` is false. They are too old to trade on, but a
+    strategy that remembers its position will not repeat them. The first live row therefore takes up
+    the position that they ended in, unless it advises one itself.
     """
 
     def step(_: dict, rows: Arrays, account: dict) -> Iterator[Arrays]:
+        rows = _live_rows(rows, account)
+        if not len(rows["start"]):
+            return
         advised = rows["close"][np.not_equal(rows["advice"], None)]
         if account.get("start_balance") is None and len(advised):
             account["start_balance"] = rows["asset0"][0] * advised[0] + rows["currency0"][0]
@@ -63,8 +70,9 @@ def running_balances(advice: DataFrame) -> DataFrame:
     curve = "start_balance double, peak double"
     balance = F.when(F.col("trades") > 0, F.col("worth")).otherwise(F.col("start_balance"))
     growth = F.try_divide("currentBalance", "start_balance")
+    emits, keeps = f"advice string, {curve}", f"{curve}, owed_side bigint"
     return (
-        _follow(advice, step, f"advice string, {curve}", curve, "advice")
+        _follow(advice, step, emits, keeps, "advice", "is_live")
         .withColumn("currentBalance", F.when(F.isnotnull("advice"), balance))
         .withColumn("stratDrawdown", change("peak", growth))
     )
@@ -95,6 +103,19 @@ def _follow(advice: DataFrame, step: Step, emits: str, keeps: str, *shown: str)
     )
 
 
+def _live_rows(rows: Arrays, account: dict) -> Arrays:
+    """The live rows. The side of the last signal before them is owed until the first one comes."""
+    is_live = rows["is_live"]
+    signalled = rows["side"][~is_live & (rows["side"] != 0)]
+    if len(signalled):
+        account["owed_side"] = signalled[-1]
+    live = {name: column[is_live] for name, column in rows.items()}
+    if is_live.any():
+        owed = account.pop("owed_side", 0)
+        live["side"][0] = live["side"][0] or owed
+    return live
+
+
 def _trade(rows: Arrays, account: dict) -> Arrays:
     """The account after each row. ``account`` is brought up to the last one."""
     keep, side = rows["keep"][0], account.get("side", 0)

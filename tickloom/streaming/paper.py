@@ -19,6 +19,7 @@ from tickloom.streaming import accounts, windows
 from tickloom.streaming.jobs import Reader, StreamJob
 from tickloom.streaming.runs import LEDGER
 from tickloom.streaming.ticks import finished_bars, set_aside
+from tickloom.streaming.warm_up import WarmUp, warmed_bars
 
 BALANCES = """
     run_id bigint, start timestamp_ntz, close double, advice string, trade_seq bigint,
@@ -29,12 +30,20 @@ _ADVISER = [*_SERIES, "strategy", "params", "history_size"]
 
 
 def start_paper_trading(
-    job: StreamJob, ticks: DataFrame, runs: DataFrame, registry: StrategyRegistry
+    job: StreamJob,
+    ticks: DataFrame,
+    runs: DataFrame,
+    registry: StrategyRegistry,
+    warm_up: WarmUp | None = None,
 ) -> Reader:
     """Append to ``bars``, ``advice``, ``balances`` and ``trades`` as the bars finish.
 
     Requests that cannot trade go to ``rejected_runs``, and ticks that cannot be used to
     ``rejected_ticks``. A request's dates play no part. The reader gives the balances.
+
+    With a ``warm_up``, the strategies first see its stored bars, whose advice is marked as not
+    ``is_live``. Every account still opens on its first live bar, and there takes up the position
+    that this advice ended in.
     """
     sized = F.when(F.col("candle_size") < 1, "bad_size").otherwise("ok")
     checked = check_strategies(with_defaults(runs).withColumn("status", sized), registry)
@@ -54,9 +63,13 @@ def start_paper_trading(
         trades.write(ledger.trade_rows(written, "amount", "balance"), number)
 
     set_aside(job, ticks)
-    bars = job.relay(finished_bars(ticks, sizes), "bars")
+    if warm_up is None:
+        bars, is_live = job.relay(finished_bars(ticks, sizes), "bars"), F.lit(True)
+    else:
+        bars, is_live = warmed_bars(job, ticks, sizes, warm_up)
     advised = windows.advise(bars, advisers, _SERIES, ["start"], strategies)
-    advice = job.relay(advised.select("adviser_id", "start", "close", "advice"), "advice")
+    narrow = advised.select("adviser_id", "start", "close", "advice", is_live.alias("is_live"))
+    advice = job.relay(narrow, "advice")
     funded = lookup(advice, ledger.accounts(traders, "adviser_id"), ["adviser_id"])
     job.each_batch(accounts.running_balances(funded), "balances", record)
     return balances.read

@@ -31,15 +31,16 @@ def in_order(
 
     Rows that tie in the order are copies, and one that is not later than all rows of the earlier
     batches is a redelivery. ``emits`` declares the columns that follow the keys in the result, and
-    ``keeps`` the fields of the state, which is empty at first. Times are epoch microseconds inside
-    the step.
+    ``keeps`` the fields of the state, each of which is absent until it is set. Times are epoch
+    microseconds inside the step.
     """
     emitted = StructType.fromDDL(emits)
     kept = StructType.fromDDL(f"{keeps}, seen_to array<bigint>")
     values = [name for name in stream.columns if name not in keys]
 
     def advance(key: tuple, chunks: Iterator, group: GroupState) -> Iterator[pd.DataFrame]:
-        state = dict(zip(kept.names, group.get)) if group.exists else {}
+        saved = zip(kept.names, group.get) if group.exists else ()
+        state = {name: value for name, value in saved if value is not None}
         rows = _unseen(chunks, values, order, list(state.get("seen_to", ())))
         if not len(rows[order[0]]):
             return
