@@ -35,7 +35,8 @@ _TEMPLATES = {
     "topics as classes": """{menu}<main><h1 class="page-title">[Pier to be rebuilt]</h1>
         <div class="post-71 post type-post category-legal tag-advertising tag-social-media">
         <p>[{one}]</p><p>[{two}]</p></div>
-        <div id="comments"><h2>Comments</h2><div class="comment"><p>{remark}</p></div></div></main>""",
+        <div id="comments"><h2>Comments</h2><div class="comment"><p>{remark}</p></div></div>
+        </main>""",
     "anchored headings": """{menu}<article class="markdown-body"><h1 id="pier">[Pier]</h1>
         <p>[{one}]</p><h2 id="social-impact">[Social impact]</h2><p>[{two}]</p>
         <h2 id="cookies">[Cookies]</h2><p>[{three}]</p></article>""",
@@ -59,7 +60,8 @@ _TEMPLATES = {
         <p>[{two}]</p></article>""",
     "remarks named after their heading": """{menu}<article><h1>[Pier to be rebuilt]</h1>
         <p>[{one}]</p><p>[{two}]</p>
-        <section id="reader-comments"><h2>Reader comments</h2><p>{remark}</p></section></article>""",
+        <section id="reader-comments"><h2>Reader comments</h2><p>{remark}</p></section>
+        </article>""",
 }
 
 
