@@ -51,7 +51,7 @@ def live_paper_trading(
     """Every request traded on the live feed: its advice, trades and balance, bar by bar."""
     requests, registry = read_table(spark, data_dir, "runs"), registry or default_registry()
     start = partial(paper.start_paper_trading, runs=requests, registry=registry)
-    return _work_off(spark, data_dir, out_dir, start, "ticks", mark_end=True).drop("trade_seq")
+    return _trade_on_paper(spark, data_dir, out_dir, start)
 
 
 def warm_paper_trading(
@@ -72,7 +72,7 @@ def warm_paper_trading(
     (live_from,) = timely.agg(F.zeroifnull(epoch_seconds(F.min("ts")))).first()
     warm_up = WarmUp(open_candles(spark, store_dir or data_dir), live_from, history_bars)
     start = partial(paper.start_paper_trading, runs=requests, registry=registry, warm_up=warm_up)
-    return _work_off(spark, data_dir, out_dir, start, "ticks", mark_end=True).drop("trade_seq")
+    return _trade_on_paper(spark, data_dir, out_dir, start)
 
 
 def stream_ranges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,6 +131,14 @@ def stream_joint_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _work_off(spark, data_dir, out_dir, runs.start_joint_rows, *tables, mark_end=True)
 
 
+def _trade_on_paper(
+    spark: SparkSession, data_dir: str, out_dir: str | None, start: Callable[..., Reader]
+) -> DataFrame:
+    """Replay the ticks in large slices: every batch visits each run, but only with its bars."""
+    balances = _work_off(spark, data_dir, out_dir, start, "ticks", mark_end=True, files_per_core=4)
+    return balances.drop("trade_seq")
+
+
 def _work_off(
     spark: SparkSession,
     data_dir: str,
@@ -139,10 +147,12 @@ def _work_off(
     *tables: str,
     keys: Sequence[str] = (),
     mark_end: bool = False,
+    files_per_core: int = 1,
 ) -> DataFrame:
     """Start a job once and replay the tables to it. Its state step works on them by ``keys``."""
     with StreamJob(spark, output_folder(spark, out_dir)) as job:
-        replay = Replay(spark, data_dir, f"{job.folder}/feeds", tables, keys, mark_end)
+        folder = f"{job.folder}/feeds"
+        replay = Replay(spark, data_dir, folder, tables, keys, mark_end, files_per_core)
         read_result = start(job, *replay.streams())
         replay.play(job.catch_up)
     return read_result()

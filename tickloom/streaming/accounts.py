@@ -90,7 +90,8 @@ def _follow(advice: DataFrame, step: Step, emits: str, keeps: str, *shown: str)
     )
     last_action = F.when(F.col("side") > 0, BUY).when(F.col("side") < 0, SELL)
     worth = F.col("asset_held") * F.col("close") + F.col("currency_held")
-    rows = in_order(narrow, RUN, ["start"], step, f"{_ROW}, {emits}", f"{_ACCOUNT}, {keeps}")
+    emits, keeps = f"{_ROW}, {emits}", f"{_ACCOUNT}, {keeps}"
+    rows = in_order(narrow, RUN, ["start"], step, emits, keeps, pooled=True)
     return rows.withColumns(
         {
             "lastAction": last_action,

@@ -94,7 +94,8 @@ class Replay:
     slices as the largest, so that none runs far ahead. A job that resumes finds the same slices.
 
     No value of the columns ``keys`` has more than ``KEY_ROWS_PER_BATCH`` rows in a slice. With
-    ``mark_end``, the last slice ends each feed.
+    ``mark_end``, the last slice ends each feed. A slice has at most ``files_per_core`` files for
+    each core; a job that visits very many keys in every batch does better with fewer, larger ones.
     """
 
     def __init__(
@@ -105,11 +106,12 @@ class Replay:
         tables: Sequence[str],
         keys: Sequence[str] = (),
         mark_end: bool = False,
+        files_per_core: int = 1,
     ):
         self._spark, self._folder, self._tables = spark, folder, tables
         ready = Location(spark, f"{folder}/{_READY}-*")
         if not ready.matches():
-            slices = self._cut(data_dir, keys)
+            slices = self._cut(data_dir, keys, files_per_core)
             for table in tables:
                 Location(spark, self._arrived(table)).make_folder()
                 if mark_end:
@@ -143,14 +145,15 @@ class Replay:
     def _arrived(self, table: str) -> str:
         return f"{self._folder}/{table}/arrived"
 
-    def _cut(self, data_dir: str, keys: Sequence[str]) -> int:
+    def _cut(self, data_dir: str, keys: Sequence[str], files_per_core: int) -> int:
         """Write each table with a folder per slice, and return the number of slices."""
         spark, cores = self._spark, self._spark.sparkContext.defaultParallelism
         recorded = [read_table(spark, data_dir, table) for table in self._tables]
         sizes = together(spark, *(partial(_total_and_most, rows, keys) for rows in recorded))
         files = [_file_count(total, cores) for total, _ in sizes]
         busiest = max(most for _, most in sizes) if keys else 0
-        slices = max(2, math.ceil(max(files) / cores), math.ceil(busiest / KEY_ROWS_PER_BATCH))
+        by_size = math.ceil(max(files) / (cores * files_per_core))
+        slices = max(2, by_size, math.ceil(busiest / KEY_ROWS_PER_BATCH))
 
         def write(table: str, rows: DataFrame, parts: int) -> DataFrame:
             number = F.floor(F.spark_partition_id().cast("long") * slices / parts)

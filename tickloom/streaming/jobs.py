@@ -18,13 +18,14 @@ from tickloom.sources.upserts import UpsertTable
 Reader = Callable[[], DataFrame]
 
 # State lives in RocksDB, off the heap and within one memory budget per executor. A batch saves only
-# its changes to it.
+# its changes to it. Counting its rows for the progress reports would cost a read for every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _POLL_SECONDS = 1

@@ -3,82 +3,165 @@
 Spark gives a key's rows to one task, in no particular order. A step is therefore kept small: it
 sees a few columns as arrays, updates its state, and leaves costly work to the tasks after it. Its
 memory follows the rows of one key in one batch, which :mod:`tickloom.streaming.feeds` bounds.
+
+Spark takes milliseconds to hand one group and its state to Python, in every batch. Where there are
+very many keys with a few rows each, the keys are therefore hashed into *pools* that share a group.
 """
 
+import pickle
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
+from tickloom.functions.partitions import lookup
 from tickloom.functions.times import epoch_micros, from_micros
 
 Arrays = dict[str, np.ndarray]
 
+# Columns by name. Each is an array, a list, or one value for all rows.
+Table = Mapping[str, object]
+
 # Takes a key's values, its new rows and its state, which it changes in place. Yields tables.
-Step = Callable[[dict, Arrays, dict], Iterable[Mapping[str, object]]]
+Step = Callable[[dict, Arrays, dict], Iterable[Table]]
+
+# Part of the layout of saved state: a job cannot resume under another number.
+POOLS = 512
 
 _ROWS_PER_MESSAGE = 10_000
 
 
 def in_order(
-    stream: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step, emits: str, keeps: str
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    step: Step,
+    emits: str,
+    keeps: str,
+    pooled: bool = False,
 ) -> DataFrame:
     """The rows that ``step`` emits when it is shown each key's rows once each, sorted by ``order``.
 
     Rows that tie in the order are copies, and one that is not later than all rows of the earlier
     batches is a redelivery. ``emits`` declares the columns that follow the keys in the result, and
     ``keeps`` the fields of the state, each of which is absent until it is set. Times are epoch
-    microseconds inside the step.
+    microseconds inside the step. ``pooled`` keys give the same rows at a lower cost per key, but
+    their saved state cannot be read as a table.
     """
     emitted = StructType.fromDDL(emits)
     kept = StructType.fromDDL(f"{keeps}, seen_to array<bigint>")
     values = [name for name in stream.columns if name not in keys]
 
-    def advance(key: tuple, chunks: Iterator, group: GroupState) -> Iterator[pd.DataFrame]:
-        saved = zip(kept.names, group.get) if group.exists else ()
-        state = {name: value for name, value in saved if value is not None}
-        rows = _unseen(chunks, values, order, list(state.get("seen_to", ())))
+    def follow(key: tuple, rows: Arrays, saved: dict[tuple, tuple]) -> Iterator[Table]:
+        fields = zip(kept.names, saved.get(key, ()))
+        state = {name: value for name, value in fields if value is not None}
+        _keep_unseen(rows, order, list(state.get("seen_to", ())))
         if not len(rows[order[0]]):
             return
         named = dict(zip(keys, key))
         for table in step(named, rows, state):
-            frame = pd.DataFrame({**named, **table}, copy=False)
-            for first in range(0, len(frame), _ROWS_PER_MESSAGE):
-                yield frame[first : first + _ROWS_PER_MESSAGE]
+            yield {**named, **table}
         state["seen_to"] = [int(rows[name][-1]) for name in order]
-        group.update(tuple(map(state.get, kept.names)))
-
+        saved[key] = tuple(_plain(state.get(name)) for name in kept.names)
+
+    def advance_key(key: tuple, chunks: Iterator, group: GroupState) -> Iterator[pd.DataFrame]:
+        saved = {key: group.get} if group.exists else {}
+        yield from _messages(follow(key, _arrays(chunks, values), saved))
+        group.update(saved[key])
+
+    def advance_pool(_: tuple, chunks: Iterator, group: GroupState) -> Iterator[pd.DataFrame]:
+        saved = pickle.loads(group.get[0]) if group.exists else {}
+        arrivals = _by_key(_arrays(chunks, [*keys, *values]), keys)
+        yield from _messages(table for key, rows in arrivals for table in follow(key, rows, saved))
+        group.update((pickle.dumps(saved),))
+
+    pool = F.pmod(F.xxhash64(*keys), F.lit(POOLS))
+    timed = stream.withColumns({name: epoch_micros(name) for name in _times(stream.schema)})
+    groups = timed.withColumn("_pool", pool).groupBy("_pool") if pooled else timed.groupBy(*keys)
     times = _times(emitted)
     sent = [StructField(f.name, LongType()) if f.name in times else f for f in emitted]
-    return (
-        stream.withColumns({name: epoch_micros(name) for name in _times(stream.schema)})
-        .groupBy(*keys)
-        .applyInPandasWithState(
-            advance,
-            StructType([*(stream.schema[key] for key in keys), *sent]).toNullable(),
-            kept,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        .withColumns({name: from_micros(name) for name in times})
-    )
-
-
-def _unseen(
-    chunks: Iterator[pd.DataFrame], names: Sequence[str], order: Sequence[str], seen_to: list[int]
-) -> Arrays:
-    """The named columns of the distinct rows that come after ``seen_to``, in order."""
-    parts = [[chunk[name].to_numpy(copy=True) for name in names] for chunk in chunks]
-    rows = dict(zip(names, map(np.concatenate, zip(*parts))))
+    return groups.applyInPandasWithState(
+        advance_pool if pooled else advance_key,
+        StructType([*(stream.schema[key] for key in keys), *sent]).toNullable(),
+        "states binary" if pooled else kept,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    ).withColumns({name: from_micros(name) for name in times})
+
+
+def lookup_after_state(stream: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a fixed table onto the rows that a stateful step emits.
+
+    Spark sizes those rows by the batch's input, which is empty when a watermark releases them. Left
+    to itself, it would broadcast them all through the driver, and join them in a single task.
+    """
+    return lookup(stream, table.hint("shuffle_hash"), keys)
+
+
+def _arrays(chunks: Iterator[pd.DataFrame], names: Sequence[str]) -> Arrays:
+    """The named columns, put together one at a time so that only one is ever held twice."""
+    parts = {name: [] for name in names}
+    for chunk in chunks:
+        for name in names:
+            parts[name].append(chunk[name].to_numpy(copy=True))
+    return {name: np.concatenate(parts.pop(name)) for name in names}
+
+
+def _by_key(rows: Arrays, keys: Sequence[str]) -> Iterator[tuple[tuple, Arrays]]:
+    """Each key with the other columns of its rows."""
+    codes = np.array([pd.factorize(rows[name])[0] for name in keys], np.int32)
+    ranked = np.lexsort(codes)
+    for own in np.split(ranked, np.flatnonzero(np.diff(codes[:, ranked]).any(axis=0)) + 1):
+        key = tuple(_plain(rows[name][own[0]]) for name in keys)
+        yield key, {name: column[own] for name, column in rows.items() if name not in keys}
+
+
+def _keep_unseen(rows: Arrays, order: Sequence[str], seen_to: list[int]) -> None:
+    """Reduce ``rows`` to the distinct ones that come after ``seen_to``, in order."""
     ranked = np.lexsort([rows[name] for name in reversed(order)])
     places = np.column_stack([rows[name][ranked] for name in order])
-    is_new = np.r_[True, (places[1:] != places[:-1]).any(axis=1)]
+    is_new = np.concatenate([[True], (places[1:] != places[:-1]).any(axis=1)])
     is_new[: bisect_right(places, seen_to, key=np.ndarray.tolist)] = False
-    return {name: column[ranked[is_new]] for name, column in rows.items()}
+    chosen = ranked[is_new]
+    for name in rows:
+        rows[name] = rows[name][chosen]
+
+
+def _messages(tables: Iterable[Table]) -> Iterator[pd.DataFrame]:
+    """The tables' rows in frames of bounded length. Small tables share one, as frames are slow."""
+    waiting, lengths, total = [], [], 0
+    for table in tables:
+        waiting.append(table)
+        lengths.append(next(len(c) for c in table.values() if isinstance(c, np.ndarray | list)))
+        total += lengths[-1]
+        if total >= _ROWS_PER_MESSAGE:
+            yield from _frames(waiting, lengths)
+            waiting, lengths, total = [], [], 0
+    if total:
+        yield from _frames(waiting, lengths)
+
+
+def _frames(tables: list[Table], lengths: list[int]) -> Iterator[pd.DataFrame]:
+    def column(parts: list) -> np.ndarray | list:
+        if isinstance(parts[0], np.ndarray):
+            return np.concatenate(parts)
+        if isinstance(parts[0], list):
+            return [value for part in parts for value in part]
+        return pd.Series(parts).to_numpy().repeat(lengths)
+
+    columns = {name: column([table[name] for table in tables]) for name in tables[0]}
+    frame = pd.DataFrame(columns, copy=False)
+    for first in range(0, len(frame), _ROWS_PER_MESSAGE):
+        yield frame[first : first + _ROWS_PER_MESSAGE]
+
+
+def _plain(value: object) -> object:
+    return value.item() if isinstance(value, np.generic) else value
 
 
 def _times(schema: StructType) -> list[str]:

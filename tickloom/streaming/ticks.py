@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import change
-from tickloom.functions.partitions import lookup
 from tickloom.functions.times import MINUTE, bucket_start, epoch_seconds, from_epoch
 from tickloom.operators.candles import merge_candles
 from tickloom.operators.catalog import MAX_GAP_MINUTES
@@ -32,7 +31,7 @@ from tickloom.streaming.feeds import (
     with_watermark,
 )
 from tickloom.streaming.jobs import Reader, StreamJob
-from tickloom.streaming.state import Arrays, in_order
+from tickloom.streaming.state import Arrays, in_order, lookup_after_state
 
 RANGES = f"{MARKET_FIELDS}, range_from timestamp_ntz, range_to timestamp_ntz, ticks bigint"
 
@@ -52,7 +51,7 @@ def finished_bars(ticks: DataFrame, sizes: DataFrame) -> DataFrame:
     """
     minutes = _candle_windows(ticks, 1).withColumn("event_time", F.window_time("window"))
     width = F.col("candle_size").cast("long") * MINUTE
-    sized = lookup(minutes.drop("window"), sizes, MARKET)
+    sized = lookup_after_state(minutes.drop("window"), sizes, MARKET)
     left = F.col("bucket") + width - epoch_seconds("start") - MINUTE
     # A minute's event time is its last instant, and a session must have some length.
     to_bar_end = F.session_window("event_time", F.make_interval(secs=left + 1))

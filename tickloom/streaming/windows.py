@@ -23,7 +23,7 @@ from tickloom.sources.schemas import CANDLE_VALUES
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import together
 from tickloom.strategies import Strategy, StrategyRegistry
-from tickloom.streaming.state import Arrays, Step, in_order
+from tickloom.streaming.state import Arrays, Step, in_order, lookup_after_state
 
 BLOCK_CANDLES = 2_048
 
@@ -86,8 +86,8 @@ def advise(
         adviser = json.loads(key["owner"])
         return _own_blocks(rows, state, registry.for_adviser(adviser), adviser["history_size"])
 
-    blocks = _packed(lookup(candles, owners, keys), state_key, order, step)
-    asked = lookup(blocks, advisers, state_key).drop("owner")
+    blocks = _packed(lookup(candles, owners, keys), state_key, order, step, pooled=True)
+    asked = lookup_after_state(blocks, advisers, state_key).drop("owner")
     dealt = asked.repartition(*advisers.drop("owner").columns, "skipped")
     return advise_blocks(dealt, registry)
 
@@ -101,11 +101,13 @@ def advise_all(
     return advise_blocks(asked.repartition(*keys, "skipped"), StrategyRegistry(only=strategy))
 
 
-def _packed(candles: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step) -> DataFrame:
+def _packed(
+    candles: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step, pooled: bool = False
+) -> DataFrame:
     """The blocks that ``step`` emits, in the form that ``Series.pack`` gives them."""
     narrow = candles.select(*dict.fromkeys([*keys, *order, "start", *CANDLE_VALUES]))
     return (
-        in_order(narrow, keys, order, step, _BLOCKS, BUFFER_FIELDS)
+        in_order(narrow, keys, order, step, _BLOCKS, BUFFER_FIELDS, pooled)
         .withColumn("start", F.transform("start", from_micros))
         .withColumn("rows", F.arrays_zip("start", *CANDLE_VALUES))
         .drop("start", *CANDLE_VALUES)
