@@ -28,6 +28,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Tests read the figures of stages, and Spark forgets skipped ones first, however recent.
+        .config("spark.ui.retainedStages", "100000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

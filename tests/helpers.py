@@ -94,6 +94,11 @@ def market_histories(data_dir: str) -> dict[tuple, list[dict]]:
 
 def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many records the Spark jobs of some work take from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
+
+
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's figures for each stage of some work."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -104,7 +109,7 @@ def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return list(map(store.lastStageAttempt, stages))
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -30,12 +30,7 @@ _MOMENTS = [f"moment_{row}_{column}" for row, column in _TERM_PAIRS]
 
 def with_returns(bars: DataFrame, series: Series) -> DataFrame:
     """Add ``row_no`` and ``return_N``, the log return in percent of the bar ``N`` places back."""
-
-    def returns(window: WindowSpec) -> dict[str, Column]:
-        closes = [F.col("close"), *(F.lag("close", n).over(window) for n in range(1, LAGS + 2))]
-        return {f"return_{n}": 100 * F.log(closes[n] / closes[n + 1]) for n in range(LAGS + 1)}
-
-    return series.sliding(bars, returns, before=LAGS + 1)
+    return series.sliding(bars, _returns, before=LAGS + 1)
 
 
 def fit_and_test(
@@ -80,8 +75,8 @@ def fit_and_test(
 def monthly_examples(bars: Bars) -> DataFrame:
     """Each lead's bars with their returns, ``history_size`` and the month in which they close."""
     last_minute = F.timestamp_add("MINUTE", F.col("candle_size") - 1, "start")
-    rows = bars.seen_by(bars.leads, "candle_size", "history_size").drop("volume", "trades")
-    return with_returns(rows, bars.series).withColumn("month_end", month_end(last_minute))
+    blocks = bars.blocks(bars.leads, PRICES, LAGS + 1, "candle_size", "history_size")
+    return with_returns(blocks, bars.dealt).withColumn("month_end", month_end(last_minute))
 
 
 def monthly_models(examples: DataFrame, min_examples: int = 20) -> DataFrame:
@@ -109,7 +104,9 @@ def monthly_models(examples: DataFrame, min_examples: int = 20) -> DataFrame:
     )
 
 
-def forecast_advice(examples: DataFrame, models: DataFrame, conviction: float = 0.1) -> DataFrame:
+def forecast_advice(
+    examples: DataFrame, models: DataFrame, series: Series, conviction: float = 0.1
+) -> DataFrame:
     """Follow each month's forecast where it exceeds ``conviction`` times the typical return.
 
     Advice is null during a run's warm-up and until it has a model.
@@ -120,10 +117,15 @@ def forecast_advice(examples: DataFrame, models: DataFrame, conviction: float =
         examples.join(models, ["run_id", "month_end"], "left")
         .withColumn("ind_forecast", _forecast(newest=0))
         .withColumn("advice", F.when(is_due, advice_where(forecast > band, forecast < -band)))
-        .select("span_id", "run_id", "start", *PRICES, "ind_forecast", "advice")
+        .select(*series.keys, series.block, "start", *PRICES, "ind_forecast", "advice")
     )
 
 
+def _returns(window: WindowSpec) -> dict[str, Column]:
+    closes = [F.col("close"), *(F.lag("close", n).over(window) for n in range(1, LAGS + 2))]
+    return {f"return_{n}": 100 * F.log(closes[n] / closes[n + 1]) for n in range(LAGS + 1)}
+
+
 def _forecast(newest: int) -> Column:
     """The forecast of the return that follows ``return_<newest>``."""
     terms = (F.col(f"lag{n + 1}") * F.col(f"return_{newest + n}") for n in range(LAGS))
