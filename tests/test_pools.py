@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, at, run, tick, write_rows
+from tests.helpers import assert_matches_sql, at, candle, run, tick, write_rows
 from tickloom.plans import streams, streams_sql
 from tickloom.sources.schemas import MARKET
 from tickloom.streaming import state, ticks
@@ -47,3 +47,12 @@ def test_finished_minutes_are_not_broadcast(spark, tables, out_dir, capsys):
         spark.streams.active[0].explain()
     assert bars().agg(F.count_distinct("asset")).first()[0] == MARKETS
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_warmed_runs_share_a_bounded_number_of_groups(spark, tables, out_dir, monkeypatch):
+    monkeypatch.setattr(state, "POOLS", POOLS)
+    stored = [candle(n // MARKETS, 90.0 + n % 17, asset=f"A{n % MARKETS}") for n in range(240)]
+    data_dir = tables.fill(candles=stored, **busy_feed(first_minute=20))
+    balances = streams.warm_paper_trading(spark, data_dir, out_dir)
+    assert_matches_sql(balances, data_dir, streams_sql.WARM_PAPER_TRADING)
+    assert saved_groups(spark, out_dir) == [POOLS, POOLS]
