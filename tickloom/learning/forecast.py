@@ -113,8 +113,14 @@ def forecast_advice(
     """
     forecast, band = F.col("ind_forecast"), conviction * F.col("typical_return")
     is_due = forecast.isNotNull() & (F.col("row_no") >= F.col("history_size"))
+    model = F.struct(*COEFFICIENTS, "typical_return")
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_end", model))).alias("models")
+    months = examples.select(*series.keys, series.block, "month_end").distinct()
+    of_blocks = months.join(models, ["run_id", "month_end"]).groupBy(*series.keys, series.block)
     return (
-        examples.join(models, ["run_id", "month_end"], "left")
+        series.attach(examples, materialize(of_blocks.agg(by_month)))
+        .withColumn("model", F.try_element_at("models", F.col("month_end")))
+        .select("*", "model.*")
         .withColumn("ind_forecast", _forecast(newest=0))
         .withColumn("advice", F.when(is_due, advice_where(forecast > band, forecast < -band)))
         .select(*series.keys, series.block, "start", *PRICES, "ind_forecast", "advice")
