@@ -28,6 +28,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A row may hold a whole block of candles, so what Python gets at a time is bounded by its bytes.
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 _POLL_SECONDS = 1
 _STARTING = Lock()
 
@@ -130,7 +133,8 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", self._progress(name))
-        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self._partitions)}
+        partitions = {"spark.sql.shuffle.partitions": str(self._partitions)}
+        settings = STATE_SETTINGS | ARROW_SETTINGS | partitions
         try:
             with _starting_with(self.spark, settings):
                 query = writer.trigger(processingTime=self._every or "0 seconds").start()
