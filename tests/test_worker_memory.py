@@ -5,8 +5,9 @@ from traceback import walk_stack
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tests.helpers import HOME, run
+from tests.helpers import HOME, candle, run
 from tickloom.functions.times import from_epoch
+from tickloom.plans.backtests import strategy_advice
 from tickloom.sources.schemas import CANDLE_VALUES
 from tickloom.strategies import Momentum, StrategyRegistry
 from tickloom.streaming.candles import start_advice
@@ -43,3 +44,20 @@ def test_a_stream_is_scored_a_few_megabytes_at_a_time(spark, tables, out_dir):
     job.wait()
     assert advice().count() == 200_000
     assert most_advised(advice()) < 5 << 20
+
+
+class CopiedRows(Momentum):
+    """Advises the length of the matrix that its windows are a view of."""
+
+    def advise_many(self, windows):
+        matrix = windows
+        while matrix.base is not None:
+            matrix = matrix.base
+        return [str(len(matrix))] * len(windows)
+
+
+def test_blocks_are_copied_out_of_arrow_one_at_a_time(spark, tables):
+    requests = [run(n, history_size=n) for n in range(40)]
+    data_dir = tables.fill(candles=map(candle, range(100)), runs=requests)
+    registry = StrategyRegistry(dummy=CopiedRows())
+    assert most_advised(strategy_advice(spark, data_dir, registry=registry)) == 100

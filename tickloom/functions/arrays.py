@@ -1,6 +1,6 @@
 """Bridges between Arrow list columns and the NumPy arrays that numeric kernels work on."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +20,14 @@ def split_lists(lists: pa.ListArray, fields: Sequence[str] = ()) -> list[np.ndar
     return [values[lower:upper] for lower, upper in pairwise(offsets - offsets[0])]
 
 
+def each_matrix(lists: pa.ListArray, fields: Sequence[str]) -> Iterator[np.ndarray]:
+    """The matrices of :func:`split_lists`, each copied out of Arrow only when its turn comes."""
+    flat, offsets = lists.flatten(), lists.offsets.to_numpy()
+    columns = [flat.field(name).to_numpy(zero_copy_only=False) for name in fields]
+    for lower, upper in pairwise(offsets - offsets[0]):
+        yield np.column_stack([column[lower:upper] for column in columns])
+
+
 def join_lists(tables: Sequence[Mapping[str, np.ndarray | pa.Array]]) -> pa.ListArray:
     """One list of records per table, where a table maps field names to equally long arrays."""
     names = list(tables[0])

@@ -8,7 +8,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import join_lists, split_lists
+from tickloom.functions.arrays import each_matrix, join_lists
 from tickloom.functions.partitions import lookup
 from tickloom.functions.times import day_of
 from tickloom.operators.series import Series, unpack
@@ -41,7 +41,7 @@ def advise_blocks(blocks: DataFrame, registry: StrategyRegistry) -> DataFrame:
             strategy = with_memory(registry.for_adviser(task["adviser"]), task.get("memory"))
             return _score_block(strategy, candles, task["skipped"], task["unscored"])
 
-        return join_lists(list(map(scores, tasks.to_pylist(), split_lists(rows, CANDLE_VALUES))))
+        return join_lists(list(map(scores, tasks.to_pylist(), each_matrix(rows, CANDLE_VALUES))))
 
     scored = blocks.withColumn("scores", score(block_task(blocks), "rows"))
     return unpack(scored.drop("params", "memory"), "scores")
