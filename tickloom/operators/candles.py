@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.partitions import lookup
+from tickloom.functions.partitions import lookup, spread
 from tickloom.functions.times import (
+    DAY,
     HOUR,
     MINUTE,
     bucket_start,
@@ -32,6 +33,9 @@ _TILE_BARS, _TILE_REQUESTS = 4_096, 256
 _SIZED_MARKET = [*MARKET, "width"]
 _BAR = [*_SIZED_MARKET, "bucket"]
 
+# A market's minutes are resampled in periods of this length, which take turns among so many slots.
+_PERIOD, _SLOTS = 28 * DAY, 256
+
 
 def is_complete() -> Column:
     """True if all six values of a candle are finite."""
@@ -77,8 +81,8 @@ def resample(candles: DataFrame, minutes: Column | int, keys: Sequence[str] = MA
     return bars.select(*keys, from_epoch("bucket").alias("start"), *CANDLE_VALUES)
 
 
-def merge_candles(candles: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """The six values of the one bar that each group of distinct candles forms."""
+def merge_candles(candles: DataFrame, keys: Sequence[Column | str], *extras: Column) -> DataFrame:
+    """The six values of the one bar that each group of distinct candles forms, and any extras."""
     return candles.groupBy(*keys).agg(
         F.min_by("open", "start").alias("open"),
         F.max("high").alias("high"),
@@ -86,6 +90,7 @@ def merge_candles(candles: DataFrame, keys: Sequence[Column | str]) -> DataFrame
         F.max_by("close", "start").alias("close"),
         F.sum("volume").alias("volume"),
         F.sum("trades").alias("trades"),
+        *extras,
     )
 
 
@@ -151,9 +156,8 @@ def pooled_bars(candles: DataFrame, requests: DataFrame) -> DataFrame:
 
     The bars carry the lowest ``run_id`` among the requests that can want any.
     """
-    minutes = _wanted_minutes(candles, _spans(requests, F.col("width")))
-    bars = merge_candles(minutes, [F.col("first_run").alias("run_id"), "bucket"])
-    return _as_run_bars(bars)
+    bars = _sized_bars(candles, _spans(requests, F.col("width")))
+    return _as_run_bars(bars.withColumnRenamed("first_run", "run_id"))
 
 
 def fill_gaps(bars: DataFrame, series: Series, minutes: int, max_gap_minutes: int) -> DataFrame:
@@ -217,15 +221,55 @@ def _wanted_minutes(candles: DataFrame, spans: DataFrame) -> DataFrame:
 
     The scan skips what it can, and other markets go before copies are looked for.
     """
-    extremes = F.min("first").alias("first"), F.max("end").alias("end")
-    lanes = F.ceil(F.count("*") / _TILE_REQUESTS).alias("lanes")
     spans = spans.where("first < end")
-    sizes = spans.groupBy(_SIZED_MARKET).agg(*extremes, lanes, F.min("run_id").alias("first_run"))
-    scanned = wanted_candles(candles, spans)
+    sizes, scanned = _sizes(spans), wanted_candles(candles, spans)
     needed = usable_candles(lookup(scanned, sizes.select(*MARKET), MARKET, "left_semi"))
-    sized = lookup(needed.withColumn("second", epoch_seconds("start")), sizes, MARKET)
+    return _in_buckets(lookup(needed, sizes, MARKET))
+
+
+def _sized_bars(candles: DataFrame, spans: DataFrame) -> DataFrame:
+    """The bars of each of the spans' :func:`_sizes`, from a single shuffle of the minutes.
+
+    Within a market's period, copies are dropped, the sizes joined and the bars built. Only a width
+    that does not divide the period leaves bars in pieces, which a second step puts together.
+    """
+
+    def period(second: Column) -> Column:
+        return F.floor(second / _PERIOD)
+
+    def place(number: Column) -> Column:
+        return F.struct(*MARKET, F.pmod(number, F.lit(_SLOTS)).alias("slot")).alias("place")
+
+    spans = spans.where("first < end")
+    first, last = period(F.col("first")), period(F.col("end") - 1)
+    reached = F.explode(F.sequence(first, F.least(last, first + _SLOTS - 1)))
+    sizes = _sizes(spans).withColumn("period", reached).withColumn("place", place(F.col("period")))
+
+    usable = wanted_candles(candles, spans).where(is_usable())
+    placed = usable.select(place(period(epoch_seconds("start"))), "start", *CANDLE_VALUES)
+    minutes = spread(placed, "place").dropDuplicates(["place", "start"])
+    sized = minutes.join(sizes.drop(*MARKET, "period").hint("shuffle_hash"), "place")
+
+    bar = ["width", "bucket", "lanes", "first_run"]
+    pieces = merge_candles(_in_buckets(sized), ["place", *bar], F.min("start").alias("start"))
+    pieces = pieces.select("place.*", *bar, "start", *CANDLE_VALUES).drop("slot")
+    is_whole = _PERIOD % F.col("width") == 0
+    joined = merge_candles(pieces.where(~is_whole), [*MARKET, *bar])
+    return pieces.where(is_whole).drop("start").unionByName(joined)
+
+
+def _sizes(spans: DataFrame) -> DataFrame:
+    """Each market and ``width`` once, with its outer bounds, ``lanes`` and ``first_run``."""
+    extremes = F.min("first").alias("first"), F.max("end").alias("end")
+    lanes = F.ceil(F.count("*") / _TILE_REQUESTS).alias("lanes")
+    return spans.groupBy(_SIZED_MARKET).agg(*extremes, lanes, F.min("run_id").alias("first_run"))
+
+
+def _in_buckets(sized: DataFrame) -> DataFrame:
+    """Of candles joined to their :func:`_sizes`, those within bounds, each with its ``bucket``."""
+    timed = sized.withColumn("second", epoch_seconds("start"))
     bucket = F.col("second") - F.pmod("second", "width")
-    return sized.where(_within("second")).withColumn("bucket", bucket).drop("first", "end")
+    return timed.where(_within("second")).withColumn("bucket", bucket).drop("first", "end")
 
 
 def _hand_out_bars(bars: DataFrame, spans: DataFrame) -> DataFrame:

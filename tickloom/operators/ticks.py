@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite, is_positive
+from tickloom.functions.partitions import spread
 from tickloom.functions.times import (
+    HOUR,
     MINUTE,
     bucket_start,
     day_of,
@@ -66,10 +68,17 @@ def candle_aggregates() -> list[Column]:
 
 
 def to_candles(ticks: DataFrame, minutes: int = 1) -> DataFrame:
-    """One candle per market and bucket of trading time that has a usable tick."""
+    """One candle per market and bucket of trading time that has a usable tick.
+
+    The ticks are shuffled once, by market and about an hour of whole buckets. That brings together
+    both the copies of a tick and the ticks of a candle.
+    """
+    width, place = minutes * MINUTE, ["period", *MARKET]
+    period = bucket_start("ts", width * max(HOUR // width, 1))
     return (
-        usable_ticks(ticks)
-        .groupBy(bucket_start("ts", minutes * MINUTE).alias("bucket"), *MARKET)
+        spread(ticks.where(is_usable()).withColumn("period", period), *place)
+        .dropDuplicates(["tick_id", *place])
+        .groupBy(bucket_start("ts", width).alias("bucket"), *place)
         .agg(*candle_aggregates())
         .select(*MARKET, from_epoch("bucket").alias("start"), *CANDLE_VALUES)
     )
