@@ -49,7 +49,7 @@ def finished_bars(ticks: DataFrame, sizes: DataFrame) -> DataFrame:
     A time window has one length for all rows, but a session has not. Each finished minute opens a
     session that lasts to the end of its bar, so Spark emits the bar once the watermark is there.
     """
-    minutes = _candle_windows(ticks, 1).withColumn("event_time", F.window_time("window"))
+    minutes = _minute_windows(ticks).withColumn("event_time", F.window_time("window"))
     width = F.col("candle_size").cast("long") * MINUTE
     sized = lookup_after_state(minutes.drop("window"), sizes, MARKET)
     left = F.col("bucket") + width - epoch_seconds("start") - MINUTE
@@ -149,7 +149,38 @@ def _candle_windows(ticks: DataFrame, minutes: int) -> DataFrame:
     )
 
 
+def _minute_windows(ticks: DataFrame) -> DataFrame:
+    """:func:`_candle_windows` of a minute, with an entry of state per candle and none per tick.
+
+    An open minute holds its ticks as a set, which absorbs redeliveries. That saves a shuffle, and
+    the lookup, write and removal that each tick costs in a state store. Longer windows would hold
+    too many ticks in one entry.
+    """
+    trade, traded = F.struct("ts", "tick_id", "price", "size"), F.col("traded")
+    return (
+        _timely(ticks, is_usable())
+        .groupBy(event_window(MINUTE), *MARKET)
+        .agg(F.sort_array(F.collect_set(trade)).alias("traded"))
+        .select(
+            "window",
+            *MARKET,
+            window_start().alias("start"),
+            F.element_at(traded, 1)["price"].alias("open"),
+            F.array_max(traded["price"]).alias("high"),
+            F.array_min(traded["price"]).alias("low"),
+            F.element_at(traded, -1)["price"].alias("close"),
+            F.aggregate(traded["size"], F.lit(0.0), lambda sum_, size: sum_ + size).alias("volume"),
+            F.size(traded).cast("long").alias("trades"),
+        )
+    )
+
+
 def _timely_once(ticks: DataFrame, wanted: Column) -> DataFrame:
-    """The wanted, timely ticks without redeliveries. No timely tick falls behind the watermark."""
+    """:func:`_timely` ticks without redeliveries."""
+    return _timely(ticks, wanted).dropDuplicates(["tick_id", "event_time"])
+
+
+def _timely(ticks: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted, timely ticks. No timely tick falls behind the watermark."""
     timely = ticks.where((wanted & timing_fault().isNull()) | is_end_marker("ts"))
-    return with_watermark(timely, "ts", MAX_DELAY_SECONDS).dropDuplicates(["tick_id", "event_time"])
+    return with_watermark(timely, "ts", MAX_DELAY_SECONDS)
