@@ -19,9 +19,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Parquet options for tables in which run after run repeats the same bars. Long pages of plain
-# values let the compression find those repeats.
+# values let the compression find those repeats. Version 2 keeps times and counters as differences.
 COMPACT = {
     "compression": "zstd",
+    "parquet.writer.version": "v2",
     "parquet.enable.dictionary": "false",
     "parquet.page.size": str(2 << 20),
     "parquet.page.row.count.limit": str(1 << 18),
