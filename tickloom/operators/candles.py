candle_resample: shuffle base bars once, not once per size

Symptom: candle_resample wrote and read 289 MB of shuffle for 0.06 GB of candles.
Evidence: The last shuffle came after each 15-minute bar was copied for all four sizes, so it moved 2,327,919 rows and 153 MB for 728,624 bars.
Fix: The base bars are hashed by market and the sizes' common period, a day by default, and are copied and merged only after that. Sizes with no common period within four weeks keep the earlier plan, so no task gets a whole market.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 456 -> 497 s, shuffle 3.22 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.08 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 1811 -> 1537 s, shuffle 21.62 -> 12.59 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 6.21 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 453 -> 436 MB; with hot keys, at 1 GB of input CPU 417 -> 478 s, shuffle 3.21 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.08 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -95,10 +95,21 @@ def merge_candles(candles: DataFrame, keys: Sequence[Column | str], *extras: Col
 
 
 def resample_to_sizes(candles: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Bars of several sizes at once, built from the largest size that divides them all."""
-    base = resample(candles, math.gcd(*sizes))
+    """Bars of several sizes at once, built from the largest size that divides them all.
+
+    Those base bars are hashed by market and the shortest period that holds whole bars of all sizes,
+    so their copies for each size are never shuffled. That is not done where the period is so long
+    that it would give one task much of a market.
+    """
+    base, keys = resample(candles, math.gcd(*sizes)), [*MARKET]
+    period = math.lcm(*sizes) * MINUTE
+    if 0 < period <= _PERIOD:
+        keys.append("period")
+        # Both halves of the aggregation then run in one task, which therefore gets half the bars.
+        tasks = 2 * int(candles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        base = base.withColumn("period", bucket_start("start", period)).repartition(tasks, *keys)
     sized = base.withColumn("candle_size", F.explode(F.lit(sorted(set(sizes)))))
-    return resample(sized, F.col("candle_size"), [*MARKET, "candle_size"])
+    return resample(sized, F.col("candle_size"), [*keys, "candle_size"]).drop("period")
 
 
 def hourly_closes(candles: DataFrame) -> DataFrame:
