@@ -76,20 +76,28 @@ def candle_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @scratch_scope()
 def candle_store_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: DataFrame | None = None
 ) -> DataFrame:
     """The store after merging in the fetched one-minute candles.
 
     Upserts into ``store``, which begins as a copy of the stored candles, and writes
-    ``rejected_responses`` and ``rejected_candles``.
+    ``rejected_responses`` and ``rejected_candles``. Any ``feed`` of candles built from trades is
+    imported in the same write.
     """
     out_dir = output_folder(spark, out_dir)
     store = CandleStore(spark, f"{out_dir}/{STORE}")
     answers = materialize(responses.decode_candle_answers(read_table(spark, data_dir, "responses")))
     fetched, is_sound = responses.fetched_candles(answers), F.isnull("fault")
+
+    def update_store() -> None:
+        with store.single_write():
+            store.upsert(fetched.where(is_sound), read_table(spark, data_dir, "candles"))
+            if feed is not None:
+                store.import_feed(feed)
+
     together(
         spark,
-        lambda: store.upsert(fetched.where(is_sound), read_table(spark, data_dir, "candles")),
+        update_store,
         lambda: write_table(fetched.where(~is_sound), f"{out_dir}/rejected_candles"),
         lambda: write_table(responses.rejected(answers), f"{out_dir}/rejected_responses"),
     )
